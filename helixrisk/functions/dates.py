@@ -2,19 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from helixrisk.functions.text import ColumnOrName
+from helixrisk.functions.expressions import column_function
 
 SECONDS_PER_DAY = 86_400
 
 
-def utc_day(moment: ColumnOrName) -> Column:
+@column_function
+def utc_day(moment: str) -> str:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({moment}) / {SECONDS_PER_DAY})))"
 
 
-def utc_midnight(day: date) -> Column:
+@column_function
+def utc_midnight(day: date) -> str:
     """The timestamp at which ``day`` starts in UTC."""
-    return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * SECONDS_PER_DAY))
+    return f"TIMESTAMP '{day:%Y-%m-%d} 00:00:00Z'"

@@ -1,47 +1,55 @@
 """Ids of gene-drug pairs and of publications. Ids are always text, so leading zeros survive."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from helixrisk.functions.text import ColumnOrName, clean_or_null, or_empty
+from helixrisk.functions.expressions import column_function, literal
+from helixrisk.functions.text import clean_or_null, or_empty
 
 # Where a publication's page is found unless a job is given another address.
 DEFAULT_LINK_BASE = "https://literature.example/"
 # Stands in a list of literature ids that has no entries.
 NO_IDS = "-"
 
-_PAIR_ID_DIGITS = 16
-_ID_SEPARATORS = r"(?U)[;,|\s]+"
-_STRICT_ID = r"[0-9]{5,}"
+_STRICT_ID = literal("[0-9]{5,}")
 
 
-def pair_id(gene: ColumnOrName, drug: ColumnOrName, own_id: ColumnOrName | None = None) -> Column:
+@column_function
+def pair_id(gene: str, drug: str, own_id: str | None = None) -> str:
     """The curator's own id if there is one, else the first 16 hex digits of SHA-1 over ``gene||drug``."""
-    derived = F.substring(F.sha1(F.concat_ws("||", gene, drug)), 1, _PAIR_ID_DIGITS)
-    return derived if own_id is None else F.coalesce(clean_or_null(own_id), derived)
+    derived = f"substring(sha1(concat({gene}, '||', {drug})), 1, 16)"
+    return derived if own_id is None else f"coalesce({clean_or_null.sql(own_id)}, {derived})"
 
 
-def strict_ids(text: ColumnOrName) -> Column:
+@column_function
+def strict_ids(text: str) -> str:
     """Every maximal run of five or more digits, left to right, repeats included."""
-    return F.regexp_extract_all(or_empty(text), F.lit(_STRICT_ID), 0)
+    return f"regexp_extract_all({or_empty.sql(f'string({text})')}, {_STRICT_ID}, 0)"
 
 
-def first_strict_id(*texts: ColumnOrName) -> Column:
+@column_function
+def first_strict_id(*texts: str) -> str:
     """The first strict id in the first text that has one, else ``''``."""
-    return F.coalesce(*(F.regexp_substr(text, F.lit(_STRICT_ID)) for text in texts), F.lit(""))
+    return f"regexp_extract(concat_ws(' ', {', '.join(texts)}), {_STRICT_ID}, 0)"
 
 
-def lenient_id(text: ColumnOrName) -> Column:
+@column_function
+def lenient_id(text: str) -> str:
     """The digits of a text such as ``PMID:123``; null for a lone ``0`` and for placeholders, which have no digits."""
-    return F.nullif(F.regexp_replace(text, r"(?U)\A\s*+0\s*+\z|[^0-9]+", ""), F.lit(""))
+    return rf"nullif(regexp_replace({text}, r'(?U)\A\s*+0\s*+\z|[^0-9]+', ''), '')"
+
+
+@column_function
+def listed_items(text: str) -> str:
+    """The items of a list that may be separated by semicolons, commas, bars or white space."""
+    return rf"regexp_extract_all({or_empty.sql(text)}, r'(?U)[^;,|\s]+', 0)"
 
 
-def lenient_ids(primary: ColumnOrName, others: ColumnOrName) -> Column:
+@column_function
+def lenient_ids(primary: str, others: str) -> str:
     """The lenient id of ``primary`` followed by those listed in ``others``, each once."""
-    texts = F.concat(F.array(primary), F.split(or_empty(others), _ID_SEPARATORS))
-    return F.array_distinct(F.array_compact(F.transform(texts, lenient_id)))
+    ids = f"transform(concat(array({primary}), {listed_items.sql(others)}), item -> {lenient_id.sql('item')})"
+    return f"array_except({ids}, array(string(NULL)))"
 
 
-def publication_link(pmid: ColumnOrName, base: str = DEFAULT_LINK_BASE) -> Column:
+@column_function
+def publication_link(pmid: str, base: str = DEFAULT_LINK_BASE) -> str:
     """The address of a publication's page; null without an id."""
-    return F.concat(F.lit(base), pmid, F.lit("/"))
+    return f"concat({literal(base)}, {pmid}, '/')"

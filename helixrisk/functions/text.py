@@ -8,85 +8,94 @@ Inputs are hand-curated and all text. Three readings are used throughout the lib
 * *number*: a finite decimal numeral in ASCII digits, with optional sign and exponent.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from helixrisk.functions.expressions import column_function, literal, literals
 
-ColumnOrName = Column | str
-
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
+# The code points with the Unicode White_Space property.
+WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 # What spreadsheet and data-frame exports write for a missing cell.
 MISSING_CELLS = ("NA", "NaN", "nan")
 
-_BLANK = r"(?iU)\A\s*+(?:na|nan|none)?\s*+\z"
-_NUMERAL = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
-
-
-def as_column(value: ColumnOrName) -> Column:
-    """Accept a column or its name, as Spark's own functions do."""
-    return F.col(value) if isinstance(value, str) else value
+_SPACES = "'" + "".join(f"\\u{point:04x}" for point in WHITE_SPACE) + "'"
+_BLANK = literal(r"(?iU)\A\s*+(?:na|nan|none)?\s*+\z")
+_NUMERAL = literal(r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z")
 
 
-def or_empty(value: ColumnOrName) -> Column:
+@column_function
+def or_empty(value: str) -> str:
     """The text, or ``''`` for null."""
-    return F.coalesce(value, F.lit(""))
+    return f"coalesce({value}, '')"
 
 
-def trimmed(value: ColumnOrName) -> Column:
-    """The text without Unicode white space at either end; null stays null."""
-    return F.btrim(value, F.lit(WHITE_SPACE))
+@column_function
+def trimmed(value: str) -> str:
+    """The text without Unicode white space at either end, ``''`` for null."""
+    return or_empty.sql(f"trim(BOTH {_SPACES} FROM {value})")
 
 
-def squeezed(value: ColumnOrName) -> Column:
+@column_function
+def squeezed(value: str) -> str:
     """The trimmed text with one space for every run of white space; null stays null."""
-    return F.trim(F.regexp_replace(value, r"(?U)\s+", " "))
+    return rf"trim(regexp_replace({value}, r'(?U)\s+', ' '))"
 
 
-def as_read(value: ColumnOrName) -> Column:
+@column_function
+def as_read(value: str) -> str:
     """The cell as a reader of the source file takes it. Inner white space is left alone."""
-    cell = as_column(value)
-    return or_empty(F.when(~cell.isin(*MISSING_CELLS), trimmed(cell)))
+    return f"if({value} IN ({literals(*MISSING_CELLS)}), '', {trimmed.sql(value)})"
 
 
-def is_blank(value: ColumnOrName) -> Column:
+@column_function
+def is_blank(value: str) -> str:
     """Whether the value is missing in any of its spellings. Never null, and cheap on long texts."""
-    return F.rlike(or_empty(value), F.lit(_BLANK))
+    return f"coalesce({value} RLIKE {_BLANK}, true)"
 
 
-def clean_or_null(value: ColumnOrName) -> Column:
+@column_function
+def clean_or_null(value: str) -> str:
     """The clean text, or null if it is blank."""
-    return F.when(~F.rlike(value, F.lit(_BLANK)), squeezed(value))
+    return f"if({value} RLIKE {_BLANK}, NULL, {squeezed.sql(value)})"
 
 
-def first_clean(*values: ColumnOrName) -> Column:
+@column_function
+def first_clean(*values: str) -> str:
     """The first value that is not blank, clean; ``''`` if there is none."""
-    return F.coalesce(*map(clean_or_null, values), F.lit(""))
+    return f"coalesce({''.join(clean_or_null.sql(value) + ', ' for value in values)}'')"
 
 
-def clean(value: ColumnOrName) -> Column:
+@column_function
+def clean(value: str) -> str:
     """The clean text, never null."""
-    return first_clean(value)
+    return first_clean.sql(value)
 
 
-def name_key(value: ColumnOrName) -> Column:
+@column_function
+def name_key(value: str) -> str:
     """The form in which requested names are compared: clean and lower-cased."""
-    return F.lower(clean(value))
+    return f"lower({clean.sql(value)})"
+
+
+@column_function
+def token_key(value: str) -> str:
+    """The form in which genes, variants and alleles are compared with a genome's: clean and upper-cased."""
+    return f"upper({clean.sql(value)})"
 
 
-def number(value: ColumnOrName) -> Column:
+@column_function
+def number(value: str) -> str:
     """The value as a double, or null if it is no number. A bare cast would also take ``1d``, ``inf`` and ``nan``."""
-    parsed = F.when(F.rlike(value, F.lit(_NUMERAL)), trimmed(value).try_cast("double"))
+    parsed = f"if({value} RLIKE {_NUMERAL}, try_cast({trimmed.sql(value)} AS DOUBLE), NULL)"
     # The remainder leaves finite values as they are and turns an overflow such as 1e999 into NaN.
-    return F.nanvl(parsed % float("inf"), F.lit(None))
+    return f"nanvl({parsed} % double('Infinity'), NULL)"
 
 
-def number_or_zero(value: ColumnOrName) -> Column:
+@column_function
+def number_or_zero(value: str) -> str:
     """The value as a double, 0 if it is no number."""
-    return F.coalesce(number(value), F.lit(0.0))
+    return f"coalesce({number.sql(value)}, 0D)"
 
 
-def zero_or_one(value: ColumnOrName) -> Column:
-    """A label or vote as an integer if it is a number equal to 0 or 1, else null."""
-    return F.try_element_at(F.create_map(F.lit(0.0), F.lit(0), F.lit(1.0), F.lit(1)), number(value))
+@column_function
+def zero_or_one(value: str) -> str:
+    """A label or vote as an integer if it is a number equal to 0 or 1, else null. The usual spellings skip the parser."""
+    parsed = f"try_element_at(map(0D, 0, 1D, 1), {number.sql(value)})"
+    return f"CASE string({value}) WHEN '0' THEN 0 WHEN '1' THEN 1 ELSE {parsed} END"

@@ -4,8 +4,7 @@ The functions expect fields that are already clean and upper-cased, so single sp
 use ``regexp_extract_all`` rather than ``split`` and lambdas: it compiles its pattern once and stays in generated code.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from helixrisk.functions.expressions import column_function, literal, literals
 
 # INFO keys under which annotation tools write genes, rs ids and star alleles.
 GENE_KEYS = "GENE|GENES|GENE_NAME|GENE_SYMBOL|GENENAME|GENESYMBOL|SYMBOL|HGNC|HGNC_ID|GENEINFO"
@@ -20,72 +19,82 @@ STAR_ALLELE = r"[A-Z0-9]+\*[A-Z0-9.+-]+"
 BLANK_PIECES = ("NA", "NAN", "NONE")
 
 
-def _matches(text: Column, pattern: str, group: int = 1) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), group)
+def _matches(text: str, pattern: str, group: int = 1) -> str:
+    return f"regexp_extract_all({text}, {literal(pattern)}, {group})"
 
 
-def _only_if(condition: Column, tokens: Column) -> Column:
-    return F.when(condition, tokens).otherwise(F.array())
+def _if_contains(text: str, hints: str, tokens: str) -> str:
+    """``tokens``, unless ``text`` has none of the space-separated ``hints``: a byte search spares most lines a pattern."""
+    return f"if({' OR '.join(f'contains({text}, {literal(hint)})' for hint in hints.split())}, {tokens}, array())"
 
 
-def all_pieces(text: Column, separators: str) -> Column:
+@column_function
+def all_pieces(text: str, separators: str) -> str:
     """The trimmed, non-empty pieces between ``separators``, repeats and :data:`BLANK_PIECES` included."""
     return _matches(text, f"[^{separators} ](?:[^{separators}]*[^{separators} ])?", 0)
 
 
-def pieces(text: Column, separators: str, *placeholders: str) -> Column:
-    """The distinct pieces between ``separators``, without blanks and ``placeholders``."""
-    return F.array_except(all_pieces(text, separators), F.lit([*BLANK_PIECES, *placeholders]))
+def _pieces(text: str, separators: str, *placeholders: str) -> str:
+    return f"array_except({all_pieces.sql(text, separators)}, array({literals(*BLANK_PIECES, *placeholders)}))"
 
 
-def _pieces_shaped(text: Column, separators: str, shape: str) -> Column:
-    return _matches(text, f"(?:^|[{separators}]) ?({shape}) ?(?![^{separators}])")
+def _pieces_shaped(text: str, separators: str, shape: str) -> str:
+    return _matches(text, f"(?:^|[{separators}]) ?+({shape}) ?(?![^{separators}])")
 
 
-def _info_values(info: Column, keys: str) -> Column:
+def _info_values(info: str, keys: str) -> str:
     """The values of all INFO entries with one of ``keys``, as one comma-separated text."""
-    return F.array_join(_matches(F.concat(F.lit(";"), info), f";(?:{keys})=([^;]*)"), ",")
+    entries = f"concat(';', ltrim({info}))"
+    return f"array_join({_matches(entries, f';(?:{keys})=([^;]*)')}, ',')"
 
 
-def gene_tokens(info: Column) -> Column:
+@column_function
+def whole_field(field: str) -> str:
+    """A field that is used as a whole: trimmed, and ``''`` if it spells a missing value."""
+    return f"if(trim({field}) IN ({literals(*BLANK_PIECES)}), '', trim({field}))"
+
+
+@column_function
+def short_chromosome(chrom: str) -> str:
+    """The chromosome without one leading ``CHR``."""
+    return f"if(startswith({chrom}, 'CHR'), substring({chrom}, 4), {chrom})"
+
+
+@column_function
+def gene_tokens(info: str) -> str:
     """Genes named by INFO keys and markers, and by the fourth and fifth part of each ANN or CSQ annotation."""
-    marked = [F.regexp_extract(info, f"{marker}=([^;]+)", 1) for marker in GENE_MARKERS]
-    named = pieces(F.concat_ws(",", *marked, _info_values(info, GENE_KEYS)), "|,", ".")
-    annotations = F.when(info.contains("ANN="), F.regexp_extract(info, "ANN=([^;]*)", 1)).otherwise(
-        F.regexp_extract(info, "CSQ=([^;]*)", 1)
-    )
-    gene_parts = _matches(annotations, r"(?:^|,)(?:[^,|]*+\|){3}([^,|]*+\|?[^,|]*+)")
-    return F.concat(
-        _only_if(info.contains("GENE") | info.contains("SYMBOL=") | info.contains("HGNC"), named),
-        _only_if(info.contains("|"), pieces(F.array_join(gene_parts, "|"), "|")),
-    )
+    marked = ", ".join(f"regexp_extract({info}, '{marker}=([^;]+)', 1)" for marker in GENE_MARKERS)
+    named = _pieces(f"concat_ws(',', {marked}, {_info_values(info, GENE_KEYS)})", "|,", ".")
+    ann, csq = (f"regexp_extract({info}, '{key}=([^;]*)', 1)" for key in ("ANN", "CSQ"))
+    gene_parts = _matches(f"if(contains({info}, 'ANN='), {ann}, {csq})", r"(?:^|,)(?:[^,|]*+\|){3}([^,|]*+\|?[^,|]*+)")
+    annotated = _pieces(f"array_join({gene_parts}, '|')", "|")
+    return f"concat({_if_contains(info, 'GENE SYMBOL= HGNC', named)}, {_if_contains(info, '|', annotated)})"
 
 
-def variant_tokens(
-    chrom: Column, chrom_short: Column, pos: Column, ids: Column, ref: Column, alt: Column, info: Column, calls: Column
-) -> Column:
+@column_function
+def variant_tokens(chrom: str, pos: str, ids: str, ref: str, alt: str, info: str, calls: str) -> str:
     """Every spelling under which the evidence may list the record: ids, coordinates and base changes."""
-    spellings = [F.concat_ws(":", chrom, pos), F.concat_ws(":", chrom_short, pos)]
-
-    def change_spellings(allele: Column) -> Column:
-        change = F.concat_ws(">", ref, allele)
-        return F.array(change, *(F.concat_ws(":", site, change) for site in spellings))
-
-    return F.concat(
-        _pieces_shaped(ids, ";,", f"{RS_ID}|(?! )[^;,:]*+:(?:[^;,]*[^;, ])?"),
-        _only_if(ids.contains("CHR"), _matches(ids, "(?:^|[;,]) ?CHR([^;,:]*[^;,: ]) ?(?![^;,])")),
-        _only_if((chrom != "") & (pos != ""), F.array(*spellings)),
-        F.flatten(F.transform(pieces(alt, ","), change_spellings)),
-        _only_if(info.contains("RS") | info.contains("SNP"), pieces(_info_values(info, RS_KEYS), ",", ".", "-")),
-        _only_if(calls.contains("R"), _pieces_shaped(calls, "/:", RS_ID)),
+    site, short_site = (f"{name}, ':', {pos}" for name in (chrom, short_chromosome.sql(chrom)))
+    change = f"{ref}, '>', allele"
+    changes = f"array(concat({change}), concat({site}, ':', {change}), concat({short_site}, ':', {change}))"
+    spellings = (
+        _pieces_shaped(ids, ";,", f"{RS_ID}|[^;,:]*+:(?:[^;,]*[^;, ])?"),
+        _if_contains(ids, "CHR", _matches(ids, "(?:^|[;,]) ?CHR([^;,:]*[^;,: ]) ?(?![^;,])")),
+        f"if({chrom} != '' AND {pos} != '', array(concat({site}), concat({short_site})), array())",
+        f"flatten(transform({_pieces(alt, ',')}, allele -> {changes}))",
+        _if_contains(info, "RS SNP", _pieces(_info_values(info, RS_KEYS), ",", ".", "-")),
+        _if_contains(calls, "R", _pieces_shaped(calls, "/:", RS_ID)),
     )
+    return f"concat({', '.join(spellings)})"
 
 
-def allele_tokens(ids: Column, alt: Column, info: Column, calls: Column) -> Column:
+@column_function
+def allele_tokens(ids: str, alt: str, info: str, calls: str) -> str:
     """Star alleles among the ids, the alternative alleles, the allele entries of INFO and the sample calls."""
-    return F.concat(
-        _only_if(ids.contains("*"), _pieces_shaped(ids, ";,", STAR_ALLELE)),
-        _only_if(alt.contains("*"), _pieces_shaped(alt, ",", STAR_ALLELE)),
-        _only_if(info.contains("*"), _pieces_shaped(_info_values(info, ALLELE_KEYS), ",", STAR_ALLELE)),
-        _only_if(calls.contains("*"), _pieces_shaped(calls, "/:", STAR_ALLELE)),
+    places = (
+        _if_contains(ids, "*", _pieces_shaped(ids, ";,", STAR_ALLELE)),
+        _if_contains(alt, "*", _pieces_shaped(alt, ",", STAR_ALLELE)),
+        _if_contains(info, "*", _pieces_shaped(_info_values(info, ALLELE_KEYS), ",", STAR_ALLELE)),
+        _if_contains(calls, "*", _pieces_shaped(calls, "/:", STAR_ALLELE)),
     )
+    return f"concat({', '.join(places)})"

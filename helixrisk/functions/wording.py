@@ -3,11 +3,9 @@
 from collections.abc import Collection
 from string import Formatter
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from helixrisk.functions.identifiers import NO_IDS
-from helixrisk.functions.text import ColumnOrName, as_column, clean_or_null, first_clean, is_blank
+from helixrisk.functions.expressions import column_function, literal
+from helixrisk.functions.identifiers import NO_IDS, listed_items
+from helixrisk.functions.text import clean_or_null, first_clean, is_blank
 
 # The fixed wording of summaries, evidence lines and chat answers.
 SUMMARY = (
@@ -27,94 +25,100 @@ DOWNLOAD_REPLY = (
 )
 
 
-def fill_template(template: str, **values: Column) -> Column:
-    """``template`` with each ``{name}`` replaced by that column, as one concatenation."""
+@column_function
+def fill_template(template: str, **values: str) -> str:
+    """``template`` with each ``{name}`` replaced by that expression, as one concatenation."""
     parts = []
-    for literal, name, _, _ in Formatter().parse(template):
-        parts += [F.lit(literal)] if name is None else [F.lit(literal), values[name]]
-    return F.concat(*parts)
+    for text, name, _, _ in Formatter().parse(template):
+        parts += [literal(text)] if name is None else [literal(text), values[name]]
+    return f"concat({', '.join(parts)})"
 
 
-def percent(probability: ColumnOrName) -> Column:
-    """``probability * 100`` as a decimal with two places, rounded from the double's exact value, halves to even.
+@column_function
+def percent(probability: str) -> str:
+    """``probability * 100`` rounded to two places from that double's exact value, halves to even.
 
     Spark's ``round`` and ``format_string`` start from the shortest decimal text and so print 2.675 as 2.68, although
     that double lies below the half. Splitting the value into its leading 24 bits and the rest makes both products
     exact, so the sign of their distance from the half is exact too.
     """
-    value = as_column(probability) * 100
-    head = value.cast("float").cast("double")
-    half = F.floor(value * 100) + 0.5
-    side = F.signum((head * 100 - half) + (value - head) * 100)
-    return (F.rint(half + side / 4) / 100).cast("decimal(18,2)")
+    value = f"({probability} * 100D)"
+    head, half = f"double(float({value}))", f"(floor({value} * 100D) + 0.5D)"
+    side = f"signum(({head} * 100D - {half}) + ({value} - {head}) * 100D)"
+    return f"(rint({half} + {side} * 0.25D) / 100D)"
 
 
-def percent_text(probability: ColumnOrName) -> Column:
+@column_function
+def percent_text(probability: str) -> str:
     """A probability as it is printed, such as ``81.25%``."""
-    return F.concat(percent(probability).cast("string"), F.lit("%"))
+    return f"concat(string(cast({percent.sql(probability)} AS DECIMAL(18, 2))), '%')"
 
 
-def display_gene(gene: ColumnOrName) -> Column:
+@column_function
+def display_gene(gene: str) -> str:
     """A symbol typed without capitals is shown in capitals; any other spelling is kept."""
-    name = as_column(gene)
-    return F.when(name == F.lower(name), F.upper(name)).otherwise(name)
+    return f"if({gene} = lower({gene}), upper({gene}), {gene})"
 
 
-def display_drug(drug: ColumnOrName) -> Column:
+@column_function
+def display_drug(drug: str) -> str:
     """In a name without capitals every run of letters gets one: ``4-hydroxy/abc`` becomes ``4-Hydroxy/Abc``."""
-    name = as_column(drug)
-    runs = F.regexp_extract_all(name, F.lit(r"\p{L}+|\P{L}+"), 0)
-    capitalised = F.transform(runs, lambda run: F.overlay(run, F.initcap(F.substring(run, 1, 1)), 1, 1))
-    return F.when(name == F.lower(name), F.array_join(capitalised, "")).otherwise(name)
+    runs = rf"regexp_extract_all({drug}, r'\pL+|\PL+', 0)"
+    capitalised = f"transform({runs}, run -> concat(upper(substring(run, 1, 1)), substring(run, 2)))"
+    return f"if({drug} = lower({drug}), array_join({capitalised}, ''), {drug})"
 
 
-def _by_flag(flag: str, if_toxic: str, otherwise: str) -> Column:
-    return F.when(F.col(flag) == 1, if_toxic).otherwise(otherwise)
+@column_function
+def listed_ids(pmids: str) -> str:
+    """A list of ids in any separator style, printed once each with ``', '`` between them."""
+    return f"if({is_blank.sql(pmids)}, {literal(NO_IDS)}, array_join(array_distinct({listed_items.sql(pmids)}), ', '))"
 
 
-def listed_ids(pmids: ColumnOrName) -> Column:
-    """A list of ids in any separator style, printed once each with ``', '`` between them."""
-    ids = F.array_distinct(F.regexp_extract_all(pmids, F.lit(r"(?U)[^;,|\s]+"), 0))
-    return F.when(is_blank(pmids), NO_IDS).otherwise(F.array_join(ids, ", "))
+def _by_flag(flag: str, if_toxic: str, otherwise: str) -> str:
+    return f"if({flag} = 1, {literal(if_toxic)}, {literal(otherwise)})"
 
 
-def summary_text(pmids: ColumnOrName) -> Column:
-    """The five-sentence summary of a row that has names, model scores and the ensemble decision."""
-    return fill_template(
+@column_function
+def summary_text(columns: Collection[str]) -> str:
+    """The five-sentence summary of a scored row. Without ``pmids`` among the ``columns`` it cites no ids."""
+    return fill_template.sql(
         SUMMARY,
-        gene=display_gene("gene"),
-        drug=display_drug("drug_name"),
+        gene=display_gene.sql("gene"),
+        drug=display_drug.sql("drug_name"),
         outlook=_by_flag("weighted_pred", "likely", "not expected"),
-        ids=listed_ids(pmids),
-        **{name: percent_text(name) for name in ("p_tree_a", "p_tree_b", "p_net", "weighted_prob")},
+        ids=listed_ids.sql("pmids") if "pmids" in columns else literal(NO_IDS),
+        **{name: percent_text.sql(name) for name in ("p_tree_a", "p_tree_b", "p_net", "weighted_prob")},
         **{name: _by_flag(name, "toxic", "non-toxic") for name in ("y_tree_a", "y_tree_b", "y_net", "weighted_pred")},
     )
 
 
-def support_text(columns: Collection[str]) -> Column:
-    """One line on what backs a row: its ids, else its prose, else its strength. Absent columns are skipped."""
+@column_function
+def support_text(columns: Collection[str]) -> str:
+    """One line on what backs a row: its ids, else its prose, else its strength. Absent ``columns`` are skipped."""
     prefixes = {"pmids": "PMID: ", "best_pmid": "PMID: ", "sentence": "", "notes": "", "evidence_strength": ""}
     options = [
-        F.concat(F.lit(prefix), F.nullif(clean_or_null(name), F.lit(NO_IDS)))
+        rf"if({name} RLIKE r'(?U)\A\s*+{NO_IDS}\s*+\z', NULL, concat({literal(prefix)}, {clean_or_null.sql(name)}))"
         for name, prefix in prefixes.items()
         if name in columns
     ]
-    return F.coalesce(*options, F.lit(DEFAULT_SUPPORT))
+    return f"coalesce({', '.join([*options, literal(DEFAULT_SUPPORT)])})"
 
 
-def snippet_text() -> Column:
+@column_function
+def snippet_text() -> str:
     """The prose to quote for a summarised row."""
-    return first_clean("sentence", "notes", "evidence_support")
+    return first_clean.sql("sentence", "notes", "evidence_support")
 
 
-def answer_text() -> Column:
+@column_function
+def answer_text() -> str:
     """The two paragraphs that a chat answer spends on one summarised row."""
-    return fill_template(
+    return fill_template.sql(
         ANSWER,
-        gene=F.col("gene"),
-        drug=F.col("drug_name"),
+        gene="gene",
+        drug="drug_name",
         risk=_by_flag("weighted_pred", "likely toxic", "not expected to be toxic"),
-        percent=percent_text("weighted_prob"),
-        summary=F.col("summary"),
-        snippet=snippet_text(),
+        percent=percent_text.sql("weighted_prob"),
+        summary="summary",
+        snippet=snippet_text.sql(),
     )

@@ -63,7 +63,7 @@ def feature_importance(examples: DataFrame, scorer: Scorer, weights: Weights = D
             F.count("*").alias("n_examples"),
             F.avg(F.abs(actual - without)).alias("importance"),
             F.avg(actual - without).alias("mean_effect"),
-            F.avg((decision(actual) != decision(without)).cast("int")).alias("flip_share"),
+            F.avg((decision("actual") != decision("without")).cast("int")).alias("flip_share"),
         )
     )
     level = F.when(F.isnull("row_id"), "all").otherwise("pair")

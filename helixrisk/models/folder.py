@@ -4,7 +4,6 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError, MissingInputError
 from helixrisk.models.network import Network
@@ -34,7 +33,7 @@ class Scorer:
         """Add each model's probability ``p_*`` and vote ``y_*`` to rows that have ``features``."""
         for name, classifier in self.classifiers.items():
             rows = classifier.score(rows, f"p_{name}")
-        return rows.withColumns({f"y_{name}": decision(F.col(f"p_{name}")) for name in self.classifiers})
+        return rows.withColumns({f"y_{name}": decision(f"p_{name}") for name in self.classifiers})
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Encode usable examples with the stored schema and score them."""

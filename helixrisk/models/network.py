@@ -168,7 +168,7 @@ def _measure(data: TrainingSet, networks: Sequence[Network]) -> list[dict]:
     def scored(rows: DataFrame) -> DataFrame:
         return rows.select("label", F.posexplode_outer(_scores(networks)).alias("network", "score"))
 
-    losses = scored(data.train).groupBy("network").agg(F.avg(log_loss(F.col("score"), F.col("label"))).alias("train_loss"))
+    losses = scored(data.train).groupBy("network").agg(F.avg(log_loss("score", "label")).alias("train_loss"))
     names = ("auc", "accuracy", "log_loss")
     results = together(
         losses.sparkSession,

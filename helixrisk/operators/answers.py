@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.functions.identifiers import DEFAULT_LINK_BASE, NO_IDS
-from helixrisk.functions.text import or_empty, trimmed
+from helixrisk.functions.text import trimmed
 from helixrisk.functions.wording import DOWNLOAD_REPLY, answer_text
 from helixrisk.operators.cards import resolved_citations, with_card, with_citations
 from helixrisk.operators.frames import first_that_holds
@@ -18,15 +18,14 @@ CITATIONS_PER_RECORD = 3
 def route_questions(questions: DataFrame, register: DataFrame) -> DataFrame:
     """Each distinct question with its ``status`` and, if it has an analysis, that one's route, scope and size."""
     analyses = register.where(F.col("status") == "ok").select("upload_id", "route", "scope", "n_records")
-    invalid = F.isnull("upload_id") | (or_empty(trimmed("message")) == "")
-    status = first_that_holds(
-        {"invalid": invalid, "not_found": F.isnull("scope"), "download": F.lower("message").contains("download")}
-    )
+    invalid = f"upload_id IS NULL OR {trimmed.sql('message')} = ''"
+    detours = {"invalid": invalid, "not_found": "scope IS NULL", "download": "contains(lower(message), 'download')"}
     return (
         questions.select("question_id", "upload_id", "message")
         .distinct()
         .join(analyses, "upload_id", "left")
-        .withColumns({"status": status.otherwise("answered"), "n_records": F.when(~invalid, F.col("n_records"))})
+        .withColumn("status", first_that_holds(detours, "answered"))
+        .withColumn("n_records", F.expr("if(status = 'invalid', NULL, n_records)"))
     )
 
 

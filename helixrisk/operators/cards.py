@@ -1,10 +1,11 @@
 """Nested views of summarised rows for a front end: evidence cards and whole records."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.functions.expressions import literal
 from helixrisk.functions.identifiers import DEFAULT_LINK_BASE, lenient_ids, publication_link
-from helixrisk.functions.text import clean, clean_or_null, or_empty
+from helixrisk.functions.text import clean, first_clean, or_empty
 from helixrisk.functions.wording import percent, snippet_text
 from helixrisk.operators.ensemble import MODELS
 from helixrisk.operators.frames import with_text_columns
@@ -40,31 +41,25 @@ def with_citations(release: DataFrame, citations: DataFrame) -> DataFrame:
 
 def with_card(rows: DataFrame) -> DataFrame:
     """Add the ``card`` struct to summarised rows. Rows without literature get a card without citations."""
-    none = F.array().cast(CITATIONS_TYPE)
-    citations = F.coalesce("citations", none) if "citations" in rows.columns else none
-    primary = F.get(citations, 0)
-    headline = F.coalesce(
-        clean_or_null("phenotype_category"), clean_or_null("phenotype_dominant"), F.lit(DEFAULT_HEADLINE)
-    )
-    card = F.struct(
-        headline.alias("headline"),
-        snippet_text().alias("snippet"),
-        clean("notes").alias("notes"),
-        clean("evidence_strength").alias("strength"),
-        clean("significance").alias("significance"),
-        citations["pmid"].alias("pmids"),
-        or_empty(primary["pmid"]).alias("primary_pmid"),
-        F.coalesce(clean_or_null("best_title"), primary["title"], F.lit("")).alias("title"),
-        F.coalesce(clean_or_null("best_year"), primary["year"], F.lit("")).alias("year"),
-        or_empty(primary["journal"]).alias("journal"),
-        primary["url"].alias("link"),
-        citations.alias("citations"),
-    )
-    return with_text_columns(rows, ["best_title", "best_year"]).select(*rows.columns, card.alias("card"))
-
-
-def _shown(probability: str) -> Column:
-    return percent(probability).cast("double")
+    found = "citations" if "citations" in rows.columns else "NULL"
+    citations = f"coalesce({found}, cast(array() AS {CITATIONS_TYPE}))"
+    primary = f"get({citations}, 0)"
+    fields = {
+        "headline": first_clean.sql("phenotype_category", "phenotype_dominant", literal(DEFAULT_HEADLINE)),
+        "snippet": snippet_text.sql(),
+        "notes": clean.sql("notes"),
+        "strength": clean.sql("evidence_strength"),
+        "significance": clean.sql("significance"),
+        "pmids": f"{citations}.pmid",
+        "primary_pmid": or_empty.sql(f"{primary}.pmid"),
+        "title": f"coalesce(nullif(best_title, ''), {primary}.title, '')",
+        "year": f"coalesce(nullif(best_year, ''), {primary}.year, '')",
+        "journal": or_empty.sql(f"{primary}.journal"),
+        "link": f"{primary}.url",
+        "citations": citations,
+    }
+    card = F.expr("struct(" + ", ".join(f"{value} AS {name}" for name, value in fields.items()) + ")")
+    return with_text_columns(rows, ["best_title", "best_year"]).withColumn("card", card)
 
 
 def nested_records(rows: DataFrame) -> DataFrame:
@@ -75,11 +70,11 @@ def nested_records(rows: DataFrame) -> DataFrame:
         "gene",
         F.col("drug_name").alias("drug"),
         "summary",
-        _shown("weighted_prob").alias("ensemble_probability"),
+        percent("weighted_prob").alias("ensemble_probability"),
         F.struct(F.col("weighted_pred").alias("ensemble"), *(F.col(f"y_{name}").alias(name) for name in MODELS)).alias(
             "decisions"
         ),
-        F.struct(*(_shown(f"p_{name}").alias(name) for name in MODELS)).alias("probabilities"),
+        F.struct(*(percent(f"p_{name}").alias(name) for name in MODELS)).alias("probabilities"),
         F.col("evidence_support").alias("evidence"),
         F.array("card").alias("evidence_details"),
         *(clean(name).alias(name) for name in texts),

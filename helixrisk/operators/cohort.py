@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from helixrisk.functions.text import clean
+from helixrisk.functions.text import or_empty, token_key
 from helixrisk.functions.vcf import BLANK_PIECES, all_pieces
 from helixrisk.operators.evidence import evidence_score
 from helixrisk.operators.findings import TOKEN_KEY, curated_tokens, known_tokens
@@ -35,16 +35,16 @@ def evidence_matches(lines: DataFrame, evidence: DataFrame) -> DataFrame:
     """
     alike = ["row_id", "variant_haplotypes", "alleles"]
     # Plain genotypes can never equal a star allele and need not be told apart.
-    star_allele = F.when(F.col("alleles").contains("*"), F.upper(clean("alleles"))).otherwise("")
+    star_allele = F.when(F.col("alleles").contains("*"), token_key("alleles")).otherwise("")
     groups = staged(
-        evidence.withColumns({"variant_haplotypes": F.upper(clean("variant_haplotypes")), "alleles": star_allele})
+        evidence.withColumns({"variant_haplotypes": token_key("variant_haplotypes"), "alleles": star_allele})
         .groupBy(alike)
         .agg(F.count("*").alias("n"), F.min(F.struct((0 - evidence_score()).alias("weakness"), "evidence_no")).alias("best"))
     )
     kind = F.col("kind")
     return (
         _curated_signals(lines, known_tokens(groups))
-        .join(curated_tokens(groups, F.col), TOKEN_KEY)
+        .join(curated_tokens(groups, or_empty), TOKEN_KEY)
         .groupBy("upload_id", *alike, "n", "best")
         .agg(F.bool_or(kind == "variant").alias("by_variant"), F.bool_or(kind == "allele").alias("by_allele"))
         .groupBy("upload_id", "row_id")
@@ -73,7 +73,7 @@ def variant_frequency(lines: DataFrame, evidence: DataFrame) -> DataFrame:
 def distinct_variants(lines: DataFrame) -> DataFrame:
     """Calls, and sketched numbers of distinct variants and genomes, per chromosome and overall."""
     located = (F.col("chrom_short") != "") & (F.col("pos") != "")
-    alleles = F.explode(F.when(located, all_pieces(F.upper("alt"), ",")))
+    alleles = F.explode(F.when(located, all_pieces("upper(alt)", ",")))
     calls = vcf_records(lines).withColumn("allele", alleles).where(~F.col("allele").isin(*BLANK_PIECES))
     sketches = staged(
         calls.groupBy("chrom_short").agg(

@@ -42,21 +42,20 @@ def _near_pairs(queries: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def _may_be_similar() -> Column:
+def _may_be_similar() -> str:
     """Two necessary conditions for the ratio, so that Python only sees the few pairs that can reach it.
 
     The ratio is 2M/T for M matched characters and T characters in all. M cannot exceed the characters of one text
     that occur in the other. And as each of the T-2M unmatched characters breaks at most one of the M+1 bigrams along
     the match, at least 3M+1-T of those are shared.
     """
-    total = F.length("name") + F.length("query")
-    needed = F.ceil(total * MIN_RATIO / 2 - 1e-9)
+    total = "(length(name) + length(query))"
+    needed = f"ceil({total} * {MIN_RATIO} / 2)"
 
-    def common(text: str, other: str) -> Column:
-        return F.length(text) - F.length(F.call_function("translate", F.col(text), F.col(other), F.lit("")))
+    def common(text: str, other: str) -> str:
+        return f"length({text}) - length(translate({text}, {other}, ''))"
 
-    enough_bigrams = F.col("shared") >= 3 * needed + 1 - total
-    return enough_bigrams & (common("name", "query") >= needed) & (common("query", "name") >= needed)
+    return f"shared >= 3 * {needed} + 1 - {total} AND least({common('name', 'query')}, {common('query', 'name')}) >= {needed}"
 
 
 def match_names(queries: DataFrame, names: DataFrame) -> DataFrame:
@@ -74,8 +73,8 @@ def match_names(queries: DataFrame, names: DataFrame) -> DataFrame:
     near = _near_pairs(queries.where(query != "").join(names, query == name, "left_anti"), names)
     rated = keep_where(near, _may_be_similar()).withColumn("ratio", F.arrow_udf(_ratios, "double")(name, query))
     options = (
-        offers(keep_where(rated, F.col("ratio") >= MIN_RATIO), F.lit("similar"), ratio=F.col("ratio"))
-        .unionByName(offers(keep_where(near, name.contains(query) & (F.col("shared") > 0)), F.lit("substring")))
+        offers(keep_where(rated, f"ratio >= {MIN_RATIO}D"), F.lit("similar"), ratio=F.col("ratio"))
+        .unionByName(offers(keep_where(near, "shared > 0 AND contains(name, query)"), F.lit("substring")))
         .unionByName(offers(queries.join(names, query == name), F.lit("exact")))
         .unionByName(offers(queries, F.when(query == "", "blank").otherwise("none"), F.lit(ANY_DRUG)))
     )

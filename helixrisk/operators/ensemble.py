@@ -1,12 +1,11 @@
 """Validating the three models' scores and combining them into one decision."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.functions.expressions import column_function, quoted
 from helixrisk.functions.identifiers import pair_id
 from helixrisk.functions.text import clean, is_blank, number, zero_or_one
 from helixrisk.operators.frames import first_that_holds, keep_where, with_text_columns
@@ -24,39 +23,46 @@ THRESHOLD = 0.5
 DECISION_COLUMNS = ("weighted_prob", "weighted_pred", "majority_pred")
 SCORE_COLUMNS = ("true_label", *PROBABILITIES, *VOTES, *DECISION_COLUMNS)
 
+_VOTE_COUNT = " + ".join(VOTES)
 
-def weighted_score(weights: Sequence[float | Column]) -> Column:
+
+@column_function
+def weighted_score(weights: Sequence[float | str]) -> str:
     """The probabilities times their weights, added left to right. The weights are not normalised."""
-    return reduce(add, (F.col(name) * weight for name, weight in zip(PROBABILITIES, weights, strict=True)))
+    factors = (weight if isinstance(weight, str) else f"{float(weight)!r}D" for weight in weights)
+    return "(" + " + ".join(f"{name} * ({factor})" for name, factor in zip(PROBABILITIES, factors, strict=True)) + ")"
 
 
-def decision(score: Column) -> Column:
+@column_function
+def decision(score: str) -> str:
     """1 if the score calls the pair toxic, else 0."""
-    return (score >= THRESHOLD).cast("int")
+    return f"int({score} >= {THRESHOLD}D)"
 
 
 def with_ensemble(scores: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Add the weighted probability, its decision and the two-of-three vote to typed scores."""
-    probability = weighted_score(weights)
-    majority = (reduce(add, map(F.col, VOTES)) >= 2).cast("int")
     return scores.withColumns(
-        {"weighted_prob": probability, "weighted_pred": decision(probability), "majority_pred": majority}
+        {
+            "weighted_prob": weighted_score(weights),
+            "weighted_pred": decision(weighted_score.sql(weights)),
+            "majority_pred": F.expr(f"int({_VOTE_COUNT} >= 2)"),
+        }
     )
 
 
 def _screened(delivered: DataFrame) -> DataFrame:
     """The delivered rows with their parsed scores in ``_``-prefixed columns, and a ``reason`` where they are invalid."""
-    parsed = {f"_{name}": number(name) for name in PROBABILITIES} | {f"_{name}": zero_or_one(name) for name in VOTES}
-    in_range = reduce(and_, (F.col(f"_{name}").between(0, 1) for name in PROBABILITIES))
     reason = first_that_holds(
         {
-            "gene_blank": is_blank("gene"),
-            "drug_blank": is_blank("drug_name"),
-            "bad_probability": ~in_range.eqNullSafe(True),
-            "bad_vote": reduce(add, (F.col(f"_{name}") for name in VOTES)).isNull(),
+            "gene_blank": is_blank.sql("gene"),
+            "drug_blank": is_blank.sql("drug_name"),
+            "bad_probability": " OR ".join(f"(_{name} >= 0 AND _{name} <= 1) IS NOT TRUE" for name in PROBABILITIES),
+            "bad_vote": " OR ".join(f"_{name} IS NULL" for name in VOTES),
         }
     )
-    return delivered.withColumns(parsed).withColumn("reason", reason)
+    probabilities = (f"{number.sql(name)} AS _{name}" for name in PROBABILITIES)
+    votes = (f"{zero_or_one.sql(name)} AS _{name}" for name in VOTES)
+    return delivered.selectExpr("*", *probabilities, *votes).withColumn("reason", reason)
 
 
 def valid_predictions(delivered: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
@@ -64,21 +70,20 @@ def valid_predictions(delivered: DataFrame, weights: Weights = DEFAULT_WEIGHTS)
 
     Delivered votes are kept as they are, even where they contradict their probability.
     """
-    valid = keep_where(_screened(with_text_columns(delivered, ["row_id", "true_label"])), F.isnull("reason"))
-    replaced = {"gene", "drug_name", *SCORE_COLUMNS}
-    typed = valid.select(
-        *(name for name in dict.fromkeys([*delivered.columns, "row_id"]) if name not in replaced),
-        clean("gene").alias("gene"),
-        clean("drug_name").alias("drug_name"),
-        zero_or_one("true_label").alias("true_label"),
-        *(F.col(f"_{name}").alias(name) for name in (*PROBABILITIES, *VOTES)),
+    complete = with_text_columns(delivered, ["row_id", "true_label"])
+    typed = keep_where(_screened(complete), "reason IS NULL").selectExpr(
+        *(quoted(name) for name in complete.columns if name not in ("gene", "drug_name", *SCORE_COLUMNS)),
+        *(f"{clean.sql(name)} AS {name}" for name in ("gene", "drug_name")),
+        f"{zero_or_one.sql('true_label')} AS true_label",
+        *(f"_{name} AS {name}" for name in (*PROBABILITIES, *VOTES)),
     )
     return with_ensemble(typed.withColumn("row_id", pair_id("gene", "drug_name", "row_id")), weights)
 
 
 def invalid_predictions(delivered: DataFrame) -> DataFrame:
     """The rows that :func:`valid_predictions` leaves out, unchanged, with a ``reason``."""
-    return keep_where(_screened(delivered), F.isnotnull("reason")).select(*delivered.columns, "reason")
+    invalid = keep_where(_screened(delivered), "reason IS NOT NULL")
+    return invalid.drop(*(f"_{name}" for name in (*PROBABILITIES, *VOTES)))
 
 
 def strongest_first() -> list[Column]:

@@ -1,13 +1,11 @@
 """Curated evidence: which pair a row is about, and how strong it is."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError
+from helixrisk.functions.expressions import column_function
 from helixrisk.functions.identifiers import pair_id
 from helixrisk.functions.text import first_clean, is_blank, number_or_zero
 from helixrisk.operators.frames import first_that_holds, with_text_columns
@@ -26,13 +24,8 @@ def name_columns(evidence: DataFrame, candidates: Sequence[str]) -> list[str]:
     return present
 
 
-def _all_blank(names: Sequence[str]) -> Column:
-    return reduce(and_, map(is_blank, names))
-
-
-def _reject_reason(evidence: DataFrame) -> Column:
-    genes, drugs = name_columns(evidence, GENE_COLUMNS), name_columns(evidence, DRUG_COLUMNS)
-    return first_that_holds({"gene_blank": _all_blank(genes), "drug_blank": _all_blank(drugs)})
+def _all_blank(names: Sequence[str]) -> str:
+    return "(" + " AND ".join(map(is_blank.sql, names)) + ")"
 
 
 def resolve_evidence(evidence: DataFrame) -> DataFrame:
@@ -43,7 +36,7 @@ def resolve_evidence(evidence: DataFrame) -> DataFrame:
     genes, drugs = name_columns(evidence, GENE_COLUMNS), name_columns(evidence, DRUG_COLUMNS)
     return (
         with_text_columns(evidence, EVIDENCE_TEXT)
-        .where(_reject_reason(evidence).isNull())
+        .where(f"NOT {_all_blank(genes)} AND NOT {_all_blank(drugs)}")
         .withColumns({"gene": first_clean(*genes), "drug_name": first_clean(*drugs)})
         .withColumn("row_id", pair_id("gene", "drug_name", "row_id"))
     )
@@ -51,21 +44,24 @@ def resolve_evidence(evidence: DataFrame) -> DataFrame:
 
 def unresolved_evidence(evidence: DataFrame) -> DataFrame:
     """The rows that :func:`resolve_evidence` leaves out, unchanged, with a ``reason``."""
-    return evidence.withColumn("reason", _reject_reason(evidence)).dropna(subset=["reason"])
+    no_gene, no_drug = (_all_blank(name_columns(evidence, names)) for names in (GENE_COLUMNS, DRUG_COLUMNS))
+    reason = first_that_holds({"gene_blank": no_gene}, "drug_blank")
+    return evidence.where(f"{no_gene} OR {no_drug}").withColumn("reason", reason)
 
 
 def with_name_sources(evidence: DataFrame) -> DataFrame:
     """Note on raw rows which columns their names will be taken from, as ``gene_source`` and ``drug_source``."""
 
     def source(candidates: Sequence[str]) -> Column:
-        return first_that_holds({name: ~is_blank(name) for name in name_columns(evidence, candidates)})
+        return first_that_holds({name: f"NOT {is_blank.sql(name)}" for name in name_columns(evidence, candidates)})
 
     return evidence.withColumns({"gene_source": source(GENE_COLUMNS), "drug_source": source(DRUG_COLUMNS)})
 
 
-def evidence_score() -> Column:
+@column_function
+def evidence_score() -> str:
     """How strong a row is: its strength grade first, its number of papers second."""
-    return number_or_zero("evidence_strength_num") * 1000 + number_or_zero("pmid_n")
+    return f"({number_or_zero.sql('evidence_strength_num')} * 1000D + {number_or_zero.sql('pmid_n')})"
 
 
 def evidence_title() -> Column:

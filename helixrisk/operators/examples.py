@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError
+from helixrisk.functions.expressions import quoted
 from helixrisk.functions.identifiers import pair_id
 from helixrisk.functions.text import clean_or_null, is_blank, number, zero_or_one
-from helixrisk.operators.frames import first_that_holds, keep_where
+from helixrisk.operators.frames import first_that_holds
 from helixrisk.operators.payload import PAIR_KEY
 from helixrisk.operators.ranking import with_position
 
@@ -18,6 +19,7 @@ TRAIN, VALIDATION = "train", "validation"
 
 # Per kind of entity, the column with its code and the column with its name.
 _ENTITY_COLUMNS = {"gene": ("gene_enc", "gene"), "drug": ("drug_enc", "drug_name")}
+_IS_NAMED = "gene IS NOT NULL AND drug_name IS NOT NULL"
 
 
 def decode_examples(examples: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -29,30 +31,30 @@ def decode_examples(examples: DataFrame, lookup: DataFrame) -> DataFrame:
     for kind, (code, name) in _ENTITY_COLUMNS.items():
         if name in examples.columns:
             decoded = decoded.withColumn(name, clean_or_null(name))
-            problems[f"{kind}_blank"] = F.isnull(name)
+            problems[f"{kind}_blank"] = f"{name} IS NULL"
         elif code in examples.columns:
             names = lookup.where(F.col("kind") == kind).groupBy("code").agg(F.min(clean_or_null("name")))
             decoded = decoded.withColumn("_code", number(code).try_cast("bigint"))
             decoded = decoded.join(names.toDF("_code", name), "_code", "left").drop("_code")
-            problems[f"{kind}_blank"] = F.isnull(name) & is_blank(code)
-            problems[f"{kind}_not_number"] = F.isnull(name) & F.isnull(number(code))
-            problems[f"{kind}_unknown"] = F.isnull(name)
+            problems[f"{kind}_blank"] = f"{name} IS NULL AND {is_blank.sql(code)}"
+            problems[f"{kind}_not_number"] = f"{name} IS NULL AND {number.sql(code)} IS NULL"
+            problems[f"{kind}_unknown"] = f"{name} IS NULL"
         else:
             raise InvalidInputError(f"The examples need a column {code} or {name}")
     own_id = "row_id" if "row_id" in examples.columns else None
-    row_id = F.when(F.isnotnull("gene") & F.isnotnull("drug_name"), pair_id("gene", "drug_name", own_id))
-    return decoded.withColumns({"row_id": row_id, "status": first_that_holds(problems).otherwise("ok")})
+    row_id = F.when(F.expr(_IS_NAMED), pair_id("gene", "drug_name", own_id))
+    return decoded.withColumns({"row_id": row_id, "status": first_that_holds(problems, "ok")})
 
 
 def usable_examples(decoded: DataFrame) -> DataFrame:
     """The decoded rows that have both names."""
-    return keep_where(decoded, F.col("status") == "ok").drop("status")
+    return decoded.where(_IS_NAMED).drop("status")
 
 
 def undecodable_examples(examples: DataFrame, lookup: DataFrame) -> DataFrame:
     """The rows whose codes give no pair, with a ``reason``."""
-    failed = keep_where(decode_examples(examples, lookup), F.col("status") != "ok")
-    return failed.select(*examples.columns, F.col("status").alias("reason"))
+    failed = decode_examples(examples, lookup).where(f"NOT ({_IS_NAMED})")
+    return failed.select(*map(quoted, examples.columns), F.col("status").alias("reason"))
 
 
 def label_column(examples: DataFrame) -> str:
@@ -70,14 +72,14 @@ def with_label(examples: DataFrame) -> DataFrame:
 
 def labelled_examples(examples: DataFrame) -> DataFrame:
     """The rows that have a valid ``label``."""
-    return keep_where(with_label(examples), F.isnotnull("label"))
+    return with_label(examples).where("label IS NOT NULL")
 
 
 def unlabelled_examples(examples: DataFrame) -> DataFrame:
     """The rows that training cannot use for want of a label, with a ``reason``."""
     source = label_column(examples)
     reason = F.when(is_blank(source), "label_blank").otherwise("label_invalid")
-    return keep_where(examples, F.isnull(zero_or_one(source))).withColumn("reason", reason)
+    return examples.where(F.isnull(zero_or_one(source))).withColumn("reason", reason)
 
 
 def audit_labels(examples: DataFrame) -> DataFrame:

@@ -56,14 +56,12 @@ def request_status(requests: DataFrame, release: DataFrame) -> DataFrame:
         .where(F.col("gene_key") != "")
     )
     genes = sizes.where(whole_gene).select("gene_key", F.lit(True).alias("gene_known"))
-    status = first_that_holds(
-        {
-            "invalid": F.col("gene_key") == "",
-            "gene_not_found": F.isnull("gene_known"),
-            "pair_not_found": F.isnull("n_rows"),
-            "empty": F.col("n_rows") == 0,
-        }
-    ).otherwise("ok")
+    problems = {
+        "invalid": "gene_key = ''",
+        "gene_not_found": "gene_known IS NULL",
+        "pair_not_found": "n_rows IS NULL",
+        "empty": "n_rows = 0",
+    }
     stem = F.concat_ws("_", F.lit("export"), "gene_key", F.when(whole_gene, "toxic").otherwise(F.col("drug_key")))
     return (
         _keyed(requests)
@@ -72,7 +70,7 @@ def request_status(requests: DataFrame, release: DataFrame) -> DataFrame:
         .select(
             "request_id",
             F.when(whole_gene, "toxic").otherwise("detail").alias("mode"),
-            status.alias("status"),
+            first_that_holds(problems, "ok").alias("status"),
             or_zero("n_rows"),
             F.when(F.isnotnull("n_rows"), F.concat(F.translate(stem, " ", "_"), F.lit(".csv"))).alias("file_name"),
         )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError
+from helixrisk.functions.expressions import literal, quoted
 from helixrisk.functions.text import clean, clean_or_null, number, number_or_zero
 from helixrisk.operators.examples import LABEL_COLUMNS
 from helixrisk.operators.frames import with_text_columns
@@ -51,7 +52,7 @@ def feature_columns(examples: DataFrame, exclude: Collection[str] = (), with_row
 
 def infer_fields(examples: DataFrame, names: Sequence[str]) -> list[Field]:
     """Decide the kind of all ``names`` in one pass."""
-    counts = examples.agg(*(F.count_if(F.isnull(number(name))) for name in names)).first()
+    counts = examples.agg(*(F.expr(f"count_if({number.sql(quoted(name))} IS NULL)") for name in names)).first()
     return [Field(name, CATEGORICAL if count else NUMERIC, count) for name, count in zip(names, counts, strict=True)]
 
 
@@ -64,9 +65,9 @@ def category_codes(examples: DataFrame, names: Sequence[str]) -> DataFrame:
     """Number each field's non-blank values from 1 in order of first appearance, so appended rows move no code."""
     if not names:
         return examples.sparkSession.createDataFrame([], CATEGORIES_SCHEMA)
-    values = examples.select("example_no", *(clean_or_null(name).alias(name) for name in names))
+    cells = ", ".join(f"{literal(name)}, {clean_or_null.sql(quoted(name))}" for name in names)
     firsts = (
-        values.unpivot("example_no", list(names), "field", "value")
+        examples.selectExpr("example_no", f"stack({len(names)}, {cells}) AS (field, value)")
         .dropna()
         .groupBy("field", "value")
         .agg(F.min("example_no").alias("first_example_no"))
@@ -83,17 +84,14 @@ def infer_schema(examples: DataFrame, exclude: Collection[str] = (), with_row_id
 
 def describe_schema(schema: FeatureSchema) -> DataFrame:
     """One row per field with its position, its kind and the counts behind that."""
-    rows = [
-        F.struct(
-            F.lit(field.name).alias("name"),
-            F.lit(position).alias("position"),
-            F.lit(field.kind).alias("kind"),
-            F.lit(field.n_not_number).cast("bigint").alias("n_not_number"),
-            F.when(F.lit(field.kind == CATEGORICAL), F.count_if(F.col("field") == field.name)).alias("n_categories"),
-        )
-        for position, field in enumerate(schema.fields, 1)
-    ]
-    return schema.categories.agg(F.array(rows).alias("fields")).select(F.inline("fields"))
+
+    def row(position: int, field: Field) -> str:
+        size = f"count_if(field = {literal(field.name)})" if field.kind == CATEGORICAL else "bigint(NULL)"
+        return f"{literal(field.name)}, {position}, {literal(field.kind)}, {field.n_not_number}L, {size}"
+
+    rows = [row(position, field) for position, field in enumerate(schema.fields, 1)]
+    table = F.expr(f"stack({len(rows)}, {', '.join(rows)}) AS (name, position, kind, n_not_number, n_categories)")
+    return schema.categories.agg(table, F.count("*").alias("_all")).drop("_all")
 
 
 def encode(examples: DataFrame, schema: FeatureSchema) -> DataFrame:
@@ -102,15 +100,15 @@ def encode(examples: DataFrame, schema: FeatureSchema) -> DataFrame:
     Blanks, unseen categories, non-numbers and absent columns all give 0.
     """
     rows = with_text_columns(examples, schema.names)
-    elements, unseen = [], F.lit(0)
+    elements, unseen = [], ["0"]
     for position, field in enumerate(schema.fields):
         if field.kind == NUMERIC:
-            elements.append(number_or_zero(field.name))
+            elements.append(number_or_zero.sql(quoted(field.name)))
             continue
         value, code = f"_value_{position}", f"_code_{position}"
-        codes = schema.categories.where(F.col("field") == field.name).select("value", "code").toDF(value, code)
-        rows = rows.withColumn(value, clean(field.name)).join(codes, value, "left")
-        elements.append(F.coalesce(code, F.lit(0)))
-        unseen += ((F.col(value) != "") & F.isnull(code)).cast("int")
-    features = F.array([element.cast("float") for element in elements])
-    return rows.select(*examples.columns, features.alias("features"), unseen.alias("n_unseen"))
+        codes = schema.categories.where(f"field = {literal(field.name)}").selectExpr(f"value {value}", f"code {code}")
+        rows = rows.withColumn(value, clean(quoted(field.name))).join(codes, value, "left")
+        elements.append(f"coalesce({code}, 0)")
+        unseen.append(f"int({value} != '' AND {code} IS NULL)")
+    features = ", ".join(f"float({element})" for element in elements)
+    return rows.selectExpr(*map(quoted, examples.columns), f"array({features}) AS features", f"{' + '.join(unseen)} AS n_unseen")

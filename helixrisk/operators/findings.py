@@ -4,12 +4,12 @@ All genomes are analysed at once, so "if the file names no gene" and "if any var
 upload rather than branches. Only keys travel through these joins; texts are joined on at the end.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.functions.expressions import ColumnFunction
 from helixrisk.functions.text import clean, or_empty, squeezed, trimmed
 from helixrisk.operators.ensemble import DECISION_COLUMNS
 from helixrisk.operators.frames import first_that_holds, or_zero
@@ -30,14 +30,14 @@ def is_genome_file() -> Column:
 
 def genome_requests(uploads: DataFrame) -> DataFrame:
     """The uploads that are genome files, with their trimmed ``drug_query``; ``''`` asks for all drugs."""
-    return uploads.where(is_genome_file()).select("upload_id", or_empty(trimmed("drug_query")).alias("drug_query"))
+    return uploads.where(is_genome_file()).select("upload_id", trimmed("drug_query").alias("drug_query"))
 
 
-def curated_tokens(rows: DataFrame, reading: Callable[[str], Column] = clean) -> DataFrame:
+def curated_tokens(rows: DataFrame, reading: ColumnFunction = clean) -> DataFrame:
     """Each row once for its variant and once for its allele, if filled, with the ``kind`` and ``token`` that match it."""
-    variant, allele = F.upper(reading("variant_haplotypes")), F.upper(reading("alleles"))
-    both = F.stack(F.lit(2), F.lit("variant"), variant, F.lit("allele"), allele)
-    return rows.select("*", both.alias(*TOKEN_KEY)).where(F.col("token") != "")
+    variant, allele = reading.sql("variant_haplotypes"), reading.sql("alleles")
+    both = f"stack(2, 'variant', upper({variant}), 'allele', upper({allele})) AS (kind, token)"
+    return rows.selectExpr("*", both).where("token != ''")
 
 
 def known_tokens(evidence: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ class Genomes:
             F.explode(F.array(F.upper("drug_name"), F.lit(""))).alias("drug_key"),
         )
         hits = staged(
-            self.signals.join(curated_tokens(offers, F.col), TOKEN_KEY)
+            self.signals.join(curated_tokens(offers, or_empty), TOKEN_KEY)
             .join(self.genes, ["upload_id", *wanted], "left_semi")
             .select("upload_id", "row_id", "gene", F.lit(True).alias("variant_hit"))
             .distinct()
@@ -124,10 +124,10 @@ class Genomes:
                 F.array_join(F.sort_array(F.collect_list("gene")), ", ").alias("gene_display"),
             )
         )
-        status = first_that_holds({"no_genes": F.isnull("gene_display"), "no_interactions": F.isnull("n_records")})
+        status = first_that_holds({"no_genes": "gene_display IS NULL", "no_interactions": "n_records IS NULL"}, "ok")
         return self.requests.join(totals, "upload_id", "left").select(
             "upload_id",
-            status.otherwise("ok").alias("status"),
+            status.alias("status"),
             or_zero("n_records"),
             or_empty("gene_display").alias("gene_display"),
             F.col("drug_query").alias("drug_used"),
@@ -151,7 +151,6 @@ def finding_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     def side(findings: DataFrame, name: str) -> DataFrame:
         return findings.select(*key, "weighted_prob", "weighted_pred").toDF(*key, f"{name}_prob", f"{name}_pred")
 
-    before, after = F.col("old_pred"), F.col("new_pred")
-    change = first_that_holds({"added": before.isNull(), "removed": after.isNull(), "flipped": before != after})
+    change = first_that_holds({"added": "old_pred IS NULL", "removed": "new_pred IS NULL", "flipped": "old_pred != new_pred"})
     compared = side(old, "old").join(side(new, "new"), key, "full").withColumn("change", change)
-    return compared.dropna(subset=["change"]).select(*key, "change", "old_prob", "new_prob", before, after)
+    return compared.dropna(subset=["change"]).select(*key, "change", "old_prob", "new_prob", "old_pred", "new_pred")

@@ -5,32 +5,32 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.functions.expressions import column_function, literal
 
-def keep_where(frame: DataFrame, condition: Column) -> DataFrame:
+
+def keep_where(frame: DataFrame, condition: str) -> DataFrame:
     """``frame.where(condition)`` for conditions on columns that were costly to compute.
 
     Catalyst pushes a filter below the projection that it depends on by repeating the projection's expressions, so
     every value would be parsed twice or more. A generator is not pushed down.
     """
-    return frame.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+    return frame.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
 
 
 def with_text_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add those of ``names`` that ``frame`` lacks as null text, so that an absent column reads like a blank one."""
-    present = set(frame.columns)
-    absent = {name: F.lit(None).cast("string") for name in names if name not in present}
-    return frame.withColumns(absent) if absent else frame
+    present = {name.lower() for name in frame.columns}
+    absent = [name for name in names if name.lower() not in present]
+    return frame.withColumns(dict.fromkeys(absent, F.expr("string(NULL)"))) if absent else frame
 
 
-def first_that_holds(cases: Mapping[str, Column]) -> Column:
-    """The name of the first case whose condition is true, else null; ``otherwise`` may be chained on."""
-    (name, condition), *rest = cases.items()
-    choice = F.when(condition, name)
-    for name, condition in rest:
-        choice = choice.when(condition, name)
-    return choice
+@column_function
+def first_that_holds(cases: Mapping[str, str], otherwise: str | None = None) -> str:
+    """The name of the first case whose condition is true, else ``otherwise``."""
+    branches = " ".join(f"WHEN {condition} THEN {literal(name)}" for name, condition in cases.items())
+    return f"CASE {branches} ELSE {literal(otherwise) if otherwise else 'NULL'} END"
 
 
 def or_zero(count: str) -> Column:
     """A count from the optional side of a join, 0 where that side is absent."""
-    return F.coalesce(count, F.lit(0)).alias(count)
+    return F.expr(f"coalesce({count}, 0)").alias(count)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.functions.dates import utc_day
+from helixrisk.functions.expressions import quoted
 from helixrisk.functions.identifiers import (
     DEFAULT_LINK_BASE,
     NO_IDS,
@@ -29,17 +30,17 @@ LITERATURE_COLUMNS = ("pmids", *BEST_COLUMNS)
 
 def id_columns(evidence: DataFrame) -> list[str]:
     """The columns that hold literature ids, by name. ``pmid_n`` is a count of papers and never an id."""
-    return [name for name in evidence.columns if name.lower().startswith("pmid") and name.lower() != "pmid_n"]
+    return [quoted(name) for name in evidence.columns if name.lower().startswith("pmid") and name.lower() != "pmid_n"]
 
 
 def year_columns(evidence: DataFrame) -> list[str]:
     """The columns that hold a year, by name."""
-    return [name for name in evidence.columns if "year" in name.lower()]
+    return [quoted(name) for name in evidence.columns if "year" in name.lower()]
 
 
 def citations(evidence: DataFrame) -> DataFrame:
     """Every occurrence of an id in resolved evidence: ``row_id``, ``pmid`` and ``seen``, its place in reading order."""
-    texts = F.array(*id_columns(evidence)).cast("array<string>")
+    texts = F.array([F.expr(f"string({name})") for name in id_columns(evidence)])
     return (
         evidence.select("row_id", "evidence_no", F.posexplode(texts).alias("column_no", "text"))
         .select("row_id", "column_no", "evidence_no", F.posexplode(strict_ids("text")).alias("offset", "pmid"))
@@ -101,11 +102,9 @@ def fill_from_searches(payload: DataFrame, hits: DataFrame, metadata: DataFrame,
 
     sources = {"pmids": "pmid", "best_pmid": "pmid", "best_title": "title", "best_year": "pub_year"}
     updates = {
-        name: F.when(F.col("filled") & (F.col("_found")[source] != ""), F.col("_found")[source]).otherwise(F.col(name))
-        for name, source in sources.items()
+        name: F.expr(f"if(filled AND _found.{source} != '', _found.{source}, {name})") for name, source in sources.items()
     }
-    columns = dict.fromkeys([*payload.columns, "filled"])
-    return joined.withColumn("filled", filled).withColumns(updates).select(*columns)
+    return joined.withColumn("filled", filled).withColumns(updates).drop("_found", "_turn")
 
 
 def listed_publications(payload: DataFrame) -> DataFrame:
@@ -130,7 +129,7 @@ def search_backlog(payload: DataFrame, searches: DataFrame) -> DataFrame:
     """
     attempts = searches.groupBy(clean("gene").alias("gene"), clean("drug_name").alias("drug_name")).agg(
         F.count_distinct("search_id").alias("n_attempts"),
-        utc_day(F.max("searched_at")).alias("last_attempt_day"),
+        utc_day("max(searched_at)").alias("last_attempt_day"),
         F.bool_or(F.isnotnull("pmid")).alias("found"),
     )
     return (
@@ -141,7 +140,7 @@ def search_backlog(payload: DataFrame, searches: DataFrame) -> DataFrame:
             "row_id",
             "gene",
             "drug_name",
-            fill_template(SEARCH_TERM, gene=F.col("gene"), drug=F.col("drug_name")).alias("term"),
+            fill_template(SEARCH_TERM, gene="gene", drug="drug_name").alias("term"),
             or_zero("n_attempts"),
             "last_attempt_day",
         )

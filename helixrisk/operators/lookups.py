@@ -43,11 +43,10 @@ def extend_lookup(stored: DataFrame, evidence: DataFrame) -> DataFrame:
 
 def lookup_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """How each name's code differs between two lookups, and what its stored code would now decode to."""
-    old, new = F.col("stored_code"), F.col("rebuilt_code")
-    change = first_that_holds({"added": old.isNull(), "dropped": new.isNull(), "moved": old != new}).otherwise("same")
+    changes = {"added": "stored_code IS NULL", "dropped": "rebuilt_code IS NULL", "moved": "stored_code != rebuilt_code"}
     decoded = stored.join(rebuilt.withColumnRenamed("name", "decodes_to"), ["kind", "code"], "left")
     return (
         decoded.withColumnRenamed("code", "stored_code")
         .join(rebuilt.withColumnRenamed("code", "rebuilt_code"), _ENTITY, "full")
-        .select(*_ENTITY, old, new, change.alias("change"), "decodes_to")
+        .select(*_ENTITY, "stored_code", "rebuilt_code", first_that_holds(changes, "same").alias("change"), "decodes_to")
     )

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from helixrisk.functions.expressions import ColumnFunction, column_function
 from helixrisk.operators.ensemble import MODELS, PROBABILITIES, VOTES, decision
-from helixrisk.operators.frames import keep_where, or_zero
+from helixrisk.operators.frames import or_zero
 from helixrisk.operators.ranking import running_totals
 from helixrisk.staging import checkpointed
 
@@ -25,24 +26,27 @@ RISK_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 2_000
 
 
-def limited(score: Column) -> Column:
+@column_function
+def limited(score: str) -> str:
     """The score kept :data:`LOSS_MARGIN` away from 0 and 1."""
-    return F.least(F.greatest(score, F.lit(LOSS_MARGIN)), F.lit(1 - LOSS_MARGIN))
+    return f"least(greatest({score}, {LOSS_MARGIN}D), {1 - LOSS_MARGIN}D)"
 
 
-def log_loss(score: Column, label: Column) -> Column:
+@column_function
+def log_loss(score: str, label: str) -> str:
     """One row's logistic loss; null without a label."""
-    return -F.log(F.abs(1 - label - limited(score)))
+    return f"-ln(abs(1 - {label} - {limited.sql(score)}))"
 
 
-def is_right(score: Column, label: Column) -> Column:
+@column_function
+def is_right(score: str, label: str) -> str:
     """1 if the score's decision is the label, 0 if not; null without a label."""
-    return (decision(score) == label).cast("int")
+    return f"int({decision.sql(score)} = {label})"
 
 
 def with_outcome(predictions: DataFrame) -> DataFrame:
     """The predictions whose outcome was observed."""
-    return keep_where(predictions, F.isnotnull("true_label"))
+    return predictions.where("true_label IS NOT NULL")
 
 
 def scores_by_model(predictions: DataFrame, *keys: str) -> DataFrame:
@@ -53,30 +57,29 @@ def scores_by_model(predictions: DataFrame, *keys: str) -> DataFrame:
 
 
 def _class_counts() -> list[Column]:
-    return [F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")]
+    return [F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")]
 
 
-def _couple_share(couples_per_positive: Column) -> Column:
-    couples = F.sum("positives").cast("double") * F.sum("negatives")
-    return F.try_divide(F.sum(F.col("positives") * couples_per_positive.cast("double")), couples)
+def _couple_share(beaten_negatives: str) -> Column:
+    """The share of all couples of a positive and a negative, given how many negatives each positive beats."""
+    return F.expr(f"try_divide(sum(positives * double({beaten_negatives})), double(sum(positives)) * sum(negatives))")
 
 
 def binary_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:data:`METRIC_COLUMNS` per key for rows with a ``label`` and a ``score``. The AUC is exact; ties count half."""
-    score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
-    counts = scores.groupBy(*keys, "score").agg(*_class_counts())
-    rows = F.sum(positives + negatives)
 
-    def mean(measure) -> Column:
-        return F.sum(positives * measure(score, F.lit(1)) + negatives * measure(score, F.lit(0))) / rows
+    def mean(measure: ColumnFunction) -> Column:
+        total = f"positives * {measure.sql('score', '1')} + negatives * {measure.sql('score', '0')}"
+        return F.expr(f"sum({total}) / sum(positives + negatives)")
 
+    counts = scores.groupBy(*keys, "score").agg(*_class_counts())
     return (
-        running_totals(counts, keys, ["score"], {"negatives_up_to": negatives})
+        running_totals(counts, keys, ["score"], {"negatives_up_to": F.col("negatives")})
         .groupBy(*keys)
         .agg(
-            rows.alias("n_rows"),
-            F.sum(positives).alias("n_positive"),
-            _couple_share(F.col("negatives_up_to") - negatives / 2).alias("auc"),
+            F.expr("sum(positives + negatives) AS n_rows"),
+            F.expr("sum(positives) AS n_positive"),
+            _couple_share("negatives_up_to - negatives / 2").alias("auc"),
             mean(is_right).alias("accuracy"),
             mean(log_loss).alias("log_loss"),
         )
@@ -107,8 +110,8 @@ def bounded_auc(predictions: DataFrame, max_gap: float = MAX_AUC_GAP) -> DataFra
     the bounds are more than ``max_gap`` apart, that model is measured exactly instead.
     """
     scores = scores_by_model(with_outcome(predictions))
-    odds = limited(F.col("score")) / (1 - limited(F.col("score")))
-    negatives, tied = F.col("negatives"), F.col("tied")
+    odds = limited("score") / (1 - limited("score"))
+    negatives = F.col("negatives")
     earlier = Window.partitionBy("model").orderBy("bin")
     bounds = checkpointed(
         scores.groupBy("model", F.floor(F.log(odds) * BINS_PER_LOGIT).alias("bin"))
@@ -117,8 +120,8 @@ def bounded_auc(predictions: DataFrame, max_gap: float = MAX_AUC_GAP) -> DataFra
         .groupBy("model")
         .agg(
             F.sum(F.col("positives") + negatives).alias("n_rows"),
-            _couple_share(F.col("below") + negatives * tied / 2).alias("auc_low"),
-            _couple_share(F.col("below") + negatives * (1 - tied / 2)).alias("auc_high"),
+            _couple_share("below + negatives * tied / 2").alias("auc_low"),
+            _couple_share("below + negatives * (1 - tied / 2)").alias("auc_high"),
         )
     )
     vague = [row.model for row in bounds.where(F.col("auc_high") - F.col("auc_low") > max_gap).collect()]

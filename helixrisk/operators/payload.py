@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helixrisk.functions.identifiers import NO_IDS, pair_id
+from helixrisk.functions.identifiers import pair_id
 from helixrisk.functions.text import as_read, clean, number, number_or_zero
 from helixrisk.functions.wording import summary_text, support_text
 from helixrisk.operators.ensemble import PROBABILITIES, SCORE_COLUMNS, VOTES, best_predictions
@@ -48,7 +48,7 @@ def with_evidence(pairs: DataFrame, evidence: DataFrame) -> DataFrame:
     # Both sides arrive partitioned by the id. As an equality the names would join the key and cost two more shuffles.
     same_names = F.array("gene", "drug_name").between(F.col("_names"), F.col("_names"))
     joined = pairs.join(first, (F.col("row_id") == F.col("_row_id")) & same_names, "left")
-    return joined.select(*pairs.columns, "evidence_no", *(as_read(name).alias(name) for name in EVIDENCE_DETAILS))
+    return joined.selectExpr(*pairs.columns, "evidence_no", *(f"{as_read.sql(name)} AS {name}" for name in EVIDENCE_DETAILS))
 
 
 def build_payload(predictions: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -59,8 +59,7 @@ def build_payload(predictions: DataFrame, evidence: DataFrame) -> DataFrame:
 def summarise(payload: DataFrame) -> DataFrame:
     """Write, or rewrite, each row's ``summary`` and ``evidence_support``. Without a ``pmids`` column no ids are cited."""
     columns = payload.columns
-    summary = summary_text("pmids" if "pmids" in columns else F.lit(NO_IDS))
-    return payload.withColumns({"summary": summary, "evidence_support": support_text(columns)})
+    return payload.withColumns({"summary": summary_text(columns), "evidence_support": support_text(columns)})
 
 
 def build_release(predictions: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def typed_payload(payload: DataFrame) -> DataFrame:
         for name in (*VOTES, "weighted_pred", "majority_pred")
         if name in text
     }
-    ids = {} if "row_id" in text else {"row_id": pair_id(clean("gene"), clean("drug_name"))}
+    ids = {} if "row_id" in text else {"row_id": pair_id(clean.sql("gene"), clean.sql("drug_name"))}
     return payload.withColumns(scores | flags | ids)
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.functions.expressions import literal, literals, quoted
 from helixrisk.functions.identifiers import strict_ids
-from helixrisk.functions.text import as_read, clean, clean_or_null, name_key, number
+from helixrisk.functions.text import as_read, clean, clean_or_null, name_key, number, token_key
 from helixrisk.operators.components import connected_components
 from helixrisk.operators.evidence import GENE_COLUMNS, evidence_score, name_columns
 from helixrisk.operators.frames import or_zero
@@ -19,30 +20,28 @@ def column_profile(table: DataFrame) -> DataFrame:
     Equal cells are counted before the shuffle, so each distinct value is examined once.
     """
     names = [name for name, kind in table.dtypes if kind == "string"]
-    cells = table.unpivot([], names, "column_name", "raw").groupBy("column_name", "raw").agg(F.count("*").alias("n"))
+    stacked = ", ".join(f"{literal(name)}, {quoted(name)}" for name in names)
+    cells = table.selectExpr(f"stack({len(names)}, {stacked}) AS (column_name, raw)").groupBy("column_name", "raw").count()
     # A weightless cell per column keeps the column in the report when the table has no rows.
-    weightless = table.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(names)).alias("column_name"), F.lit(None).alias("raw"), F.lit(0).alias("n")
-    )
-    value = F.col("value")
+    weightless = table.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode(array({literals(*names)}))", "NULL", "0")
     conditions = {
-        "n_rows": F.lit(True),
-        "n_null": F.isnull("raw"),
-        "n_empty_as_read": (value == "") & (as_read("raw") == ""),
-        "n_blank": value == "",
-        "n_untidy": (value != "") & (value != F.col("raw")),
-        "n_number": F.isnotnull(number(value)),
+        "n_rows": "true",
+        "n_null": "raw IS NULL",
+        "n_empty_as_read": f"value = '' AND {as_read.sql('raw')} = ''",
+        "n_blank": "value = ''",
+        "n_untidy": "value != '' AND value != raw",
+        "n_number": f"{number.sql('value')} IS NOT NULL",
     }
     return (
-        cells.unionByName(weightless)
+        cells.union(weightless)
         .withColumn("value", clean("raw"))
         .groupBy("column_name", "value")
-        .agg(*(F.sum(F.col("n") * holds.cast("int")).alias(name) for name, holds in conditions.items()))
+        .agg(*(F.expr(f"sum(if({holds}, count, 0)) AS {name}") for name, holds in conditions.items()))
         .groupBy("column_name")
         .agg(
             *(F.sum(name).alias(name) for name in conditions),
-            F.count_if(value != "").alias("n_distinct"),
-            F.max(F.length(value)).alias("max_length"),
+            F.expr("count_if(value != '') AS n_distinct"),
+            F.expr("max(length(value)) AS max_length"),
         )
     )
 
@@ -51,7 +50,7 @@ def pair_profile(evidence: DataFrame) -> DataFrame:
     """Per pair of resolved evidence: how much there is, whether it conflicts, and its first and strongest row."""
     significance = F.col("significance")
     rows = (
-        evidence.withColumns({"score": evidence_score(), "significance": name_key(significance)})
+        evidence.withColumns({"score": evidence_score(), "significance": name_key("significance")})
         .groupBy("row_id")
         .agg(
             F.min_by("gene", "evidence_no").alias("gene"),
@@ -64,7 +63,7 @@ def pair_profile(evidence: DataFrame) -> DataFrame:
         )
     )
     variants = F.array(F.upper(clean_or_null("variant_haplotypes")))
-    pmids = strict_ids(F.concat_ws(" ", *id_columns(evidence)))
+    pmids = F.concat(*map(strict_ids, id_columns(evidence)))
     distinct = (
         evidence.select("row_id", F.explode(F.create_map(F.lit(True), variants, F.lit(False), pmids)))
         .select("row_id", F.col("key").alias("is_variant"), F.explode("value").alias("value"))
@@ -107,7 +106,7 @@ def id_conflicts(predictions: DataFrame, evidence: DataFrame) -> DataFrame:
 
 def gene_spellings(evidence: DataFrame) -> DataFrame:
     """Per raw evidence row the array ``names``: its distinct symbols, aliases and registry ids, upper-cased."""
-    names = F.array(*(F.upper(clean(name)) for name in name_columns(evidence, GENE_COLUMNS)))
+    names = F.array(*(token_key(name) for name in name_columns(evidence, GENE_COLUMNS)))
     return evidence.select(F.array_except(names, F.lit([""])).alias("names"))
 
 

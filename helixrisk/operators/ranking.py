@@ -5,11 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from helixrisk.functions.text import ColumnOrName
 from helixrisk.staging import checkpointed
 
 
-def top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:
+def top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each key in ``order``, with their ``rank``.
 
     Spark plans a filtered ``row_number`` as a group limit on both sides of the shuffle, so a hot key sends at most
@@ -19,14 +18,14 @@ def top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
     return frame.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
-def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in ``order``, reduced before the shuffle like :func:`top_per_key`."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def running_totals(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], totals: Mapping[str, Column]
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Column]
 ) -> DataFrame:
     """Add, for each of ``totals``, its sum over the key's rows up to and including this one.
 
@@ -50,6 +49,6 @@ def running_totals(
     return sliced.join(F.broadcast(carried), cell, "left").withColumns(sums).select(*frame.columns, *totals)
 
 
-def with_position(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def with_position(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each key from 1 in ``order``, however large a key is."""
     return running_totals(frame, keys, order, {name: F.lit(1)})

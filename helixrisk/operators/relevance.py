@@ -57,7 +57,7 @@ class RecordIndex:
             "row_id",
             "prediction_no",
             "weighted_pred",
-            percent("weighted_prob").cast("double").alias("percent"),
+            percent("weighted_prob").alias("percent"),
             *(F.lower(clean_or_null(name)).alias(name) for name in TRAIT_POINTS),
         )
         trait_terms = traits.unpivot([], list(TRAIT_POINTS), "field", "term").dropna()

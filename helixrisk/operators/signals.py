@@ -2,64 +2,55 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helixrisk.functions.text import clean, trimmed
-from helixrisk.functions.vcf import BLANK_PIECES, allele_tokens, gene_tokens, variant_tokens
+from helixrisk.functions.text import clean, token_key, trimmed
+from helixrisk.functions.vcf import allele_tokens, gene_tokens, short_chromosome, variant_tokens, whole_field
 from helixrisk.operators.frames import keep_where, or_zero
 
 KINDS = ("gene", "variant", "allele")
 SIGNAL_COLUMNS = ("upload_id", "kind", "token")
 
-# Where the fields stand in a VCF record, from 0. A record has at least the fields up to INFO.
-CHROM, POS, ID, REF, ALT, INFO, FIRST_SAMPLE = 0, 1, 2, 3, 4, 7, 9
+# Where the fields stand in a VCF record. A record has at least the eight fields up to INFO.
+CHROM, POS, ID, REF, ALT, INFO = (f"fields[{at}]" for at in (0, 1, 2, 3, 4, 7))
+SAMPLES = "slice(fields, 10, size(fields))"
+MIN_FIELDS = 8
 
+_IS_HEADER = "startswith(line, '#')"
+_IS_RECORD = f"size(fields) >= {MIN_FIELDS}"
 
-def _is_header() -> Column:
-    return F.col("line").startswith("#")
 
-
-def _with_fields(lines: DataFrame, text: Column) -> DataFrame:
+def _with_fields(lines: DataFrame, text: str) -> DataFrame:
     """Add ``fields``: ``text`` split at tabs or, if that gives too few, at any white space."""
-    tabbed = F.col("_tabbed")
-    fields = F.when(F.size(tabbed) > INFO, tabbed).otherwise(F.regexp_extract_all("_text", F.lit(r"(?U)\S+"), 0))
+    fields = rf"if(size(tabbed) >= {MIN_FIELDS}, tabbed, regexp_extract_all(text, r'(?U)\S+', 0))"
     return (
-        lines.withColumn("_text", trimmed(text))
-        .withColumn("_tabbed", F.split("_text", "\t"))
-        .select(*lines.columns, fields.alias("fields"))
+        lines.withColumn("text", trimmed(text))
+        .withColumn("tabbed", F.split("text", "\t"))
+        .selectExpr(*lines.columns, f"{fields} AS fields")
     )
 
 
-def _records(lines: DataFrame, text: Column) -> DataFrame:
-    return keep_where(_with_fields(lines.where(~_is_header()), text), F.size("fields") > INFO)
-
-
-def _samples() -> Column:
-    return F.slice("fields", FIRST_SAMPLE + 1, F.size("fields"))
-
-
-def _without_chr(chrom: str) -> Column:
-    return F.when(F.col(chrom).startswith("CHR"), F.substr(F.col(chrom), F.lit(4))).otherwise(F.col(chrom))
+def _records(lines: DataFrame, text: str) -> DataFrame:
+    return keep_where(_with_fields(lines.where(f"NOT {_IS_HEADER}"), text), _IS_RECORD)
 
 
 def vcf_records(lines: DataFrame) -> DataFrame:
     """One row per line that is a variant record; a line delivered twice counts once."""
-    field = F.col("fields")
     return (
-        _records(lines.select("upload_id", "line_no", "line").distinct(), F.col("line"))
-        .withColumn("chrom", F.upper(clean(field[CHROM])))
+        _records(lines.select("upload_id", "line_no", "line").distinct(), "line")
+        .withColumn("chrom", token_key(CHROM))
         .select(
             "upload_id",
             "line_no",
             "chrom",
-            _without_chr("chrom").alias("chrom_short"),
-            clean(field[POS]).alias("pos"),
-            clean(field[ID]).alias("id"),
-            F.upper(clean(field[REF])).alias("ref"),
-            clean(field[ALT]).alias("alt"),
-            clean(field[INFO]).alias("info"),
-            _samples().alias("samples"),
+            short_chromosome("chrom").alias("chrom_short"),
+            clean(POS).alias("pos"),
+            clean(ID).alias("id"),
+            token_key(REF).alias("ref"),
+            clean(ALT).alias("alt"),
+            clean(INFO).alias("info"),
+            F.expr(SAMPLES).alias("samples"),
         )
     )
 
@@ -67,30 +58,22 @@ def vcf_records(lines: DataFrame) -> DataFrame:
 def line_tokens(lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """``upload_id``, ``line_no``, ``kind`` and upper-cased ``token`` for every mention. Needs no shuffle and streams."""
     if tuple(kinds) == ("allele",):
-        lines = lines.where(F.col("line").contains("*"))
+        lines = lines.where("contains(line, '*')")
     # Case and inner white space are settled once for the line instead of once for every field and piece.
-    records = _records(lines, F.upper(F.regexp_replace("line", r"(?U)[\s&&[^\t]]+", " ")))
-    field = F.col("fields")
-
-    def whole(index: int) -> Column:
-        value = F.trim(field[index])
-        return F.when(value.isin(*BLANK_PIECES), "").otherwise(value)
-
-    named = records.withColumns(
-        {"chrom": whole(CHROM), "pos": whole(POS), "ref": whole(REF), "calls": F.array_join(_samples(), ":")}
-    )
-    chrom, pos, ref, calls = map(F.col, ("chrom", "pos", "ref", "calls"))
-    ids, alt, info = field[ID], field[ALT], field[INFO]
-    extractors = {
-        "gene": lambda: gene_tokens(F.trim(info)),
-        "variant": lambda: variant_tokens(chrom, _without_chr("chrom"), pos, ids, ref, alt, F.trim(info), calls),
-        "allele": lambda: allele_tokens(ids, alt, F.trim(info), calls),
+    records = _records(lines, r"upper(regexp_replace(line, r'(?U)[\s&&[^\t]]+', ' '))")
+    parts = {"chrom": whole_field(CHROM), "pos": whole_field(POS), "ref": whole_field(REF)}
+    tokens = {
+        "gene": gene_tokens.sql(INFO),
+        "variant": variant_tokens.sql("chrom", "pos", ID, "ref", ALT, INFO, "calls"),
+        "allele": allele_tokens.sql(ID, ALT, INFO, "calls"),
     }
-    by_kind = F.stack(F.lit(len(kinds)), *(part for kind in kinds for part in (F.lit(kind), F.col(kind))))
+    by_kind = ", ".join(f"'{kind}', {kind}_tokens" for kind in kinds)
+    line = ("upload_id", "line_no")
     return (
-        named.withColumns({kind: extractors[kind]() for kind in kinds})
-        .select("upload_id", "line_no", by_kind.alias("kind", "tokens"))
-        .select("upload_id", "line_no", "kind", F.explode("tokens").alias("token"))
+        records.withColumns(parts | {"calls": F.expr(f"array_join({SAMPLES}, ':')")})
+        .selectExpr(*line, *(f"{tokens[kind]} AS {kind}_tokens" for kind in kinds))
+        .selectExpr(*line, f"stack({len(kinds)}, {by_kind}) AS (kind, tokens)")
+        .selectExpr(*line, "kind", "explode(tokens) AS token")
     )
 
 
@@ -101,10 +84,9 @@ def signals(lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
 
 def signal_counts(lines: DataFrame) -> DataFrame:
     """Per genome: what became of its lines, and how many distinct tokens of each kind they gave."""
-    header = _is_header().eqNullSafe(True)
-    record = ~header & (F.size("fields") > INFO).eqNullSafe(True)
+    header, record = F.expr(f"{_IS_HEADER} IS TRUE"), F.expr(f"(NOT {_IS_HEADER} AND {_IS_RECORD}) IS TRUE")
     line_counts = (
-        _with_fields(lines, F.col("line"))
+        _with_fields(lines, "line")
         .groupBy("upload_id", "line_no")
         .agg(F.count("*").alias("copies"), F.max(header).alias("header"), F.max(record).alias("record"))
         .groupBy("upload_id")

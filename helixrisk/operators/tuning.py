@@ -1,5 +1,6 @@
 """Choosing the ensemble's weights from observed outcomes."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement
@@ -27,25 +28,23 @@ _AXIS_PAIRS = list(combinations_with_replacement(_AXES, 2))
 def weight_grid(predictions: DataFrame) -> DataFrame:
     """Accuracy, log loss and changed decisions for all 66 weightings in tenths, from one pass over the rows."""
     # A weighting is coded as 11 * tenths_a + tenths_b, which keeps the aggregation key a single integer.
-    codes = F.explode(F.lit([11 * a + b for a in range(11) for b in range(11 - a)])).alias("code")
-    a, b = (F.col("code") / 11).cast("int"), F.col("code") % 11
-    tenths = (a, b, 10 - a - b)
-    score, label = F.col("score"), F.col("true_label")
+    codes = f"explode(array({', '.join(str(11 * a + b) for a in range(11) for b in range(11 - a))})) AS code"
+    tenths = ("int(code div 11)", "(code % 11)", "int(10 - code div 11 - code % 11)")
     measured = (
         with_outcome(predictions)
-        .select("*", codes)
-        .withColumn("score", weighted_score([share / 10 for share in tenths]))
+        .selectExpr("*", codes)
+        .withColumn("score", weighted_score([f"{share} / 10" for share in tenths]))
         .groupBy("code")
         .agg(
             F.count("*").alias("n_rows"),
-            F.avg(is_right(score, label)).alias("accuracy"),
-            F.avg(log_loss(score, label)).alias("log_loss"),
-            F.count_if(decision(score) != F.col("weighted_pred")).alias("n_changed"),
+            F.avg(is_right("score", "true_label")).alias("accuracy"),
+            F.avg(log_loss("score", "true_label")).alias("log_loss"),
+            F.count_if(decision("score") != F.col("weighted_pred")).alias("n_changed"),
         )
     )
-    grid = predictions.sparkSession.range(0, 1, 1, 1).select(codes)
+    grid = predictions.sparkSession.range(0, 1, 1, 1).selectExpr(codes)
     return grid.join(measured, "code", "left").select(
-        *(share.alias(name) for share, name in zip(tenths, GRID_COLUMNS, strict=True)),
+        *(F.expr(share).alias(name) for share, name in zip(tenths, GRID_COLUMNS, strict=True)),
         or_zero("n_rows"),
         "accuracy",
         "log_loss",
@@ -69,25 +68,26 @@ class _Point:
 
 def _measure(rows: DataFrame, candidates: Sequence[np.ndarray]) -> list[_Point]:
     """Evaluate several weightings in one aggregation."""
-    score, label, slope = F.col("score"), F.col("true_label"), F.col("slope")
-    inputs = [F.col(name) for name in PROBABILITIES]
+    gradient = ", ".join(f"avg(slope * {name})" for name in PROBABILITIES)
+    curvature = ", ".join(f"avg(slope * slope * {PROBABILITIES[i]} * {PROBABILITIES[j]})" for i, j in _AXIS_PAIRS)
+    weightings = F.from_json(F.lit(json.dumps(np.array(candidates).tolist())), "array<array<double>>")
     measured = (
-        rows.select("*", F.posexplode(F.lit([weights.tolist() for weights in candidates])).alias("candidate", "weights"))
-        .withColumn("score", weighted_score([F.col("weights")[axis] for axis in _AXES]))
-        .withColumn("slope", F.when(score == limited(score), 1 / (1 - label - score)).otherwise(0.0))
+        rows.select("*", F.posexplode(weightings).alias("candidate", "weights"))
+        .withColumn("score", weighted_score([f"weights[{axis}]" for axis in _AXES]))
+        .withColumn("slope", F.expr(f"if(score = {limited.sql('score')}, 1 / (1 - true_label - score), 0)"))
         .groupBy("candidate")
         .agg(
-            F.avg(log_loss(score, label)).alias("loss"),
-            F.array([F.avg(slope * value) for value in inputs]).alias("gradient"),
-            F.array([F.avg(slope * slope * inputs[i] * inputs[j]) for i, j in _AXIS_PAIRS]).alias("curvature"),
+            F.avg(log_loss("score", "true_label")).alias("loss"),
+            F.expr(f"array({gradient}) AS gradient"),
+            F.expr(f"array({curvature}) AS curvature"),
         )
     )
     points = []
     for row in measured.collect():
-        curvature = np.zeros((len(_AXES), len(_AXES)))
+        matrix = np.zeros((len(_AXES), len(_AXES)))
         for (i, j), value in zip(_AXIS_PAIRS, row.curvature, strict=True):
-            curvature[i, j] = curvature[j, i] = value
-        points.append(_Point(candidates[row.candidate], row.loss, np.array(row.gradient), curvature))
+            matrix[i, j] = matrix[j, i] = value
+        points.append(_Point(candidates[row.candidate], row.loss, np.array(row.gradient), matrix))
     return points
 
 

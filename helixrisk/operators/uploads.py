@@ -38,7 +38,7 @@ class StoredSelections:
     @classmethod
     def resolve(cls, uploads: DataFrame, payload: DataFrame) -> "StoredSelections":
         """Match every distinct drug query once against the payload's distinct drug names."""
-        typed = or_empty(trimmed("drug_query"))
+        typed = trimmed("drug_query")
         requests = uploads.where(~is_genome_file()).select("upload_id", typed.alias("typed"), F.lower(typed).alias("query"))
         drugs = staged(
             _by_drug_name(payload)

@@ -1,65 +1,57 @@
 """The last gate before a payload is used: every row has its names and a summary that mentions them."""
 
-from functools import reduce
-from operator import add, or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.functions.expressions import literal, quoted
 from helixrisk.functions.text import clean, name_key
 
 # What a summary contains when a name was replaced by its row number upstream.
 PLACEHOLDERS = ("gene (row", "drug (row")
-RULES = ("gene_blank", "drug_blank", "summary_blank", "summary_missing_gene", "summary_missing_drug", "placeholder")
+# Each rule with the condition that breaks it, over the clean names and the clean, lower-cased summary.
+RULES = {
+    "gene_blank": "gene = ''",
+    "drug_blank": "drug_name = ''",
+    "summary_blank": "summary = ''",
+    "summary_missing_gene": "summary != '' AND NOT contains(summary, lower(gene))",
+    "summary_missing_drug": "summary != '' AND NOT contains(summary, lower(drug_name))",
+    "placeholder": " OR ".join(f"contains(summary, {literal(text)})" for text in PLACEHOLDERS),
+}
 ALL_RULES = "all"
 
+_DETAILS = {"summary_missing_gene": "gene", "summary_missing_drug": "drug_name"}
+
 
 def _checked(payload: DataFrame, key: str) -> DataFrame:
-    """The key, the clean names and one boolean column per rule, true where the row breaks it."""
-    gene, drug, summary = F.col("gene"), F.col("drug_name"), F.col("summary")
-    written = summary != ""
+    """The row's ``key``, its clean names and one boolean column per rule, true where the row breaks it."""
     texts = payload.select(
-        key, clean(gene).alias("gene"), clean(drug).alias("drug_name"), name_key(summary).alias("summary")
-    )
-    return texts.withColumns(
-        {
-            "gene_blank": gene == "",
-            "drug_blank": drug == "",
-            "summary_blank": ~written,
-            "summary_missing_gene": written & ~summary.contains(F.lower(gene)),
-            "summary_missing_drug": written & ~summary.contains(F.lower(drug)),
-            "placeholder": reduce(or_, map(summary.contains, PLACEHOLDERS)),
-        }
+        F.col(quoted(key)).alias("key"),
+        clean("gene").alias("gene"),
+        clean("drug_name").alias("drug_name"),
+        name_key("summary").alias("summary"),
     )
+    return texts.selectExpr("*", *(f"{condition} AS {rule}" for rule, condition in RULES.items()))
 
 
 def violations(payload: DataFrame, key: str = "row_id") -> DataFrame:
     """One row per payload row and rule that it breaks; ``detail`` is the name that a summary fails to mention."""
-    details = {"summary_missing_gene": F.col("gene"), "summary_missing_drug": F.col("drug_name")}
-    outcomes = [
-        F.struct(
-            F.col(rule).alias("broken"),
-            F.lit(rule).alias("rule"),
-            details.get(rule, F.lit(None).cast("string")).alias("detail"),
-        )
-        for rule in RULES
-    ]
-    return _checked(payload, key).select(key, F.inline(F.array(outcomes))).where("broken").drop("broken")
+    outcomes = ", ".join(f"{rule}, '{rule}', {_DETAILS.get(rule, 'NULL')}" for rule in RULES)
+    return (
+        _checked(payload, key)
+        .selectExpr(f"key AS {quoted(key)}", f"stack({len(RULES)}, {outcomes}) AS (broken, rule, detail)")
+        .where("broken")
+        .drop("broken")
+    )
 
 
 def verdicts(payload: DataFrame, key: str = "row_id") -> DataFrame:
     """Pass or fail per rule and for ``all`` together, with counts and the first failing key, from a single pass."""
-    breaks = {rule: F.col(rule).cast("int") for rule in RULES}
-    breaks[ALL_RULES] = reduce(add, breaks.values())
-    totals = [
-        F.struct(
-            F.lit(rule).alias("rule"),
-            F.count("*").alias("n_checked"),
-            F.coalesce(F.sum(count), F.lit(0)).alias("n_violations"),
-            F.count_if(count > 0).alias("n_failed_rows"),
-            F.min(F.when(count > 0, F.col(key))).alias(f"first_{key}"),
-        )
+    breaks = {rule: f"int({rule})" for rule in RULES}
+    breaks[ALL_RULES] = " + ".join(breaks.values())
+    totals = ", ".join(
+        f"""struct('{rule}' AS rule, count(*) AS n_checked, coalesce(sum({count}), 0) AS n_violations,
+                   count_if({count} > 0) AS n_failed_rows, min(if({count} > 0, key, NULL)) AS {quoted(f"first_{key}")})"""
         for rule, count in breaks.items()
-    ]
-    report = _checked(payload, key).agg(F.array(totals).alias("totals")).select(F.inline("totals"))
-    return report.withColumn("passed", F.col("n_violations") == 0)
+    )
+    report = _checked(payload, key).selectExpr(f"array({totals}) AS totals").selectExpr("inline(totals)")
+    return report.selectExpr("*", "n_violations = 0 AS passed")

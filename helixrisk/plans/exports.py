@@ -1,12 +1,14 @@
 """Serving export requests from a release."""
 
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from helixrisk.errors import InvalidInputError
 from helixrisk.operators.exports import EXPORT_KEY, detail_exports, request_status, toxic_exports
 from helixrisk.sources.published import publish, publish_by_key
-from helixrisk.sources.tables import Inputs
+from helixrisk.sources.tables import TABLES, Inputs
 from helixrisk.staging import staged, together
 
 
@@ -35,3 +37,15 @@ def export_details(payload: DataFrame, inputs: Inputs, out: str) -> DataFrame:
         return rows
 
     return together(inputs.spark, export, partial(_publish_status, payload, inputs, out))[0]
+
+
+def export_one(payload: DataFrame, out: str, gene: str, drug: str | None = None) -> DataFrame:
+    """Write one gene's toxic interactions, or one pair's details, as CSV. An unknown name fails the run."""
+    request = payload.sparkSession.createDataFrame([(1, gene, drug)], TABLES["export_requests"].schema)
+    outcome = request_status(request, payload).first()
+    if outcome.file_name is None:
+        raise InvalidInputError(f"Cannot export gene {gene!r} and drug {drug!r}: {outcome.status}")
+    rows = toxic_exports(request, payload).orderBy("position") if outcome.mode == "toxic" else detail_exports(request, payload)
+    # Drug names may hold slashes and other characters that mean something in a path.
+    folder = re.sub(r"[^\w-]", "_", outcome.file_name.removesuffix(".csv"))
+    return publish(rows.drop(*EXPORT_KEY), f"{out}/{folder}", "csv")

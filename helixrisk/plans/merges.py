@@ -17,6 +17,7 @@ from helixrisk.sources.tables import Inputs, spread
 from helixrisk.staging import staged, together
 
 PAIR_EVIDENCE = "pair_evidence"
+_BEST_COLUMNS = ("best_score", "best_title", "best_file_id")
 _LEDGER_SCHEMA = "file_id bigint, n_rows bigint, reason string"
 
 
@@ -47,22 +48,21 @@ def _strongest_per_pair(records: DataFrame, order: list[str], file_id: Column) -
 
 def _merge_pairs(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Add the delivered counts; a delivered row becomes a pair's best only with a strictly higher score."""
-    old, new = F.col("old"), F.col("new")
 
     def packed(pairs: DataFrame, name: str) -> DataFrame:
-        return pairs.select("row_id", F.struct("n_rows", "best_score", "best_title", "best_file_id").alias(name))
+        return pairs.select("row_id", F.struct("n_rows", *_BEST_COLUMNS).alias(name))
 
-    stronger = new["best_score"] > old["best_score"]
-    action = first_that_holds({"inserted": old.isNull(), "unchanged": new.isNull(), "replaced": stronger})
-    best = F.when(old.isNull() | stronger, new).otherwise(old)
+    stronger = "new.best_score > old.best_score"
+    action = first_that_holds({"inserted": "old IS NULL", "unchanged": "new IS NULL", "replaced": stronger}, "extended")
     return (
         packed(stored, "old")
         .join(packed(delivered, "new"), "row_id", "full")
-        .select(
+        .withColumn("action", action)
+        .selectExpr(
             "row_id",
-            (F.zeroifnull(old["n_rows"]) + F.zeroifnull(new["n_rows"])).alias("n_rows"),
-            *(best[name].alias(name) for name in ("best_score", "best_title", "best_file_id")),
-            action.otherwise("extended").alias("action"),
+            "coalesce(old.n_rows, 0) + coalesce(new.n_rows, 0) AS n_rows",
+            *(f"if(old IS NULL OR {stronger}, new.{name}, old.{name}) AS {name}" for name in _BEST_COLUMNS),
+            "action",
         )
     )
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from helixrisk.operators.cards import nested_records, with_card
 from helixrisk.operators.literature import LITERATURE_COLUMNS, normalised_ids, publication_reach
 from helixrisk.operators.payload import PAIR_KEY
 from helixrisk.plans import literature, prepared
@@ -56,7 +57,13 @@ def literature_live_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 def evidence_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence card of each release row, with its citations resolved against landed metadata."""
     inputs = Inputs(spark, data_dir)
-    return literature.evidence_cards(prepared.release(inputs), inputs)
+    return with_card(literature.with_resolved_citations(prepared.release(inputs), inputs)).select("row_id", "card.*")
+
+
+def release_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each release row as the nested record that a front end shows: percentages, decisions, card and citations."""
+    inputs = Inputs(spark, data_dir)
+    return nested_records(literature.with_resolved_citations(prepared.release(inputs), inputs))
 
 
 def publication_index(spark: SparkSession, data_dir: str) -> DataFrame:

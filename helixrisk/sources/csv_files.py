@@ -8,20 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from helixrisk.errors import InvalidInputError, MissingInputError
+from helixrisk.functions.expressions import quoted
 from helixrisk.functions.text import as_read
 from helixrisk.operators.ranking import with_position
 from helixrisk.sources import filesystem
 
 # RFC 4180 quoting. Spark's defaults would escape with backslashes and trim values on the way out.
-WRITE_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+_QUOTING = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+WRITE_OPTIONS = {**_QUOTING, "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # A file with quoted line breaks cannot be split, so large tables should come as many files.
-READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
+READ_OPTIONS = {**_QUOTING, "multiLine": "true", "enforceSchema": "false"}
 
 
 def plain_name(header: str) -> str:
@@ -50,10 +46,8 @@ def read_csv(spark: SparkSession, path: str, position: str | None = None) -> Dat
     headers = _headers(spark, path)
     schema = StructType([StructField(header, StringType()) for header in headers])
     raw = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
-    cells = [as_read("`" + header.replace("`", "``") + "`").alias(plain_name(header)) for header in headers]
+    cells = [f"{as_read.sql(quoted(header))} AS {quoted(plain_name(header))}" for header in headers]
     if position is None or position in map(plain_name, headers):
-        return raw.select(cells)
-    located = raw.select(
-        *cells, F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_row")
-    )
+        return raw.selectExpr(cells)
+    located = raw.selectExpr(*cells, "_metadata.file_path AS _file", "monotonically_increasing_id() AS _row")
     return with_position(located, [], ["_file", "_row"], position).select(position, *map(plain_name, headers))

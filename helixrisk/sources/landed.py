@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helixrisk.functions.text import as_read
+from helixrisk.functions.expressions import ColumnFunction
+from helixrisk.functions.text import as_read, or_empty
 from helixrisk.operators.frames import first_that_holds, or_zero
 from helixrisk.sources.tables import EVIDENCE_TEXT
 from helixrisk.staging import staged
 
-ROWS, RECEIPTS, QUARANTINE = "rows", "receipts", "quarantine"
+ROWS, RECEIPTS = "row", "receipt"
 ROWS_PER_BATCH = 4096
 
 # Lone surrogates never come out of UTF-8, so they are safe as markers in decoded text.
@@ -37,9 +38,8 @@ class RejectedFile(Exception):
 
 def file_kind() -> Column:
     """``csv``, ``vcf``, ``vcf_gz`` or ``other``, by the ending of ``file_name`` alone."""
-    name = F.lower("file_name")
     endings = {"csv": ".csv", "vcf": ".vcf", "vcf_gz": ".vcf.gz"}
-    return first_that_holds({kind: name.endswith(ending) for kind, ending in endings.items()}).otherwise("other")
+    return first_that_holds({kind: f"endswith(lower(file_name), '{end}')" for kind, end in endings.items()}, "other")
 
 
 def _csv_records(content: bytes) -> Iterator[list[str]]:
@@ -89,7 +89,7 @@ class FileFormat:
     read: Callable[[str, bytes], Iterator[list[str | None]]]
     number: str
     columns: Sequence[str]
-    cell: Callable[[Column], Column]
+    cell: ColumnFunction
 
     def unpack(self, landed: DataFrame, with_rows: bool = True) -> DataFrame:
         """Rows and receipts in one table, told apart by ``part``, so that a single write commits them together."""
@@ -97,9 +97,9 @@ class FileFormat:
         opened = files.mapInArrow(
             _opener(self.read, with_rows), "file_id bigint, number bigint, cells array<string>, reason string"
         )
-        part = first_that_holds({ROWS: F.isnotnull("cells"), RECEIPTS: F.isnull("reason")}).otherwise(QUARANTINE)
-        cells = (self.cell(F.col("cells")[at]).alias(name) for at, name in enumerate(self.columns))
-        return opened.select(part.alias("part"), "file_id", F.col("number").alias(self.number), *cells, "reason")
+        part = first_that_holds.sql({ROWS: "cells IS NOT NULL"}, RECEIPTS)
+        cells = (f"{self.cell.sql(f'cells[{at}]')} AS {name}" for at, name in enumerate(self.columns))
+        return opened.selectExpr(f"{part} AS part", "file_id", f"number AS {self.number}", *cells, "reason")
 
     def rows(self, unpacked: DataFrame) -> DataFrame:
         """The rows of the accepted files, numbered from 1 per file."""
@@ -134,7 +134,7 @@ def _opener(read: Callable, with_rows: bool) -> Callable[[Iterator[pa.RecordBatc
 
 
 EVIDENCE_FILES = FileFormat(("csv",), _evidence_rows, "record_no", tuple(EVIDENCE_TEXT), as_read)
-GENOME_FILES = FileFormat(("vcf", "vcf_gz"), _genome_rows, "line_no", ("line",), lambda line: line)
+GENOME_FILES = FileFormat(("vcf", "vcf_gz"), _genome_rows, "line_no", ("line",), or_empty)
 
 
 def resent_files(landed: DataFrame) -> DataFrame:
@@ -155,12 +155,10 @@ def audit_files(landed: DataFrame) -> DataFrame:
     """Account for every landed file: its kind, whether it loads, how much it holds and whether it was sent before."""
     evidence, genomes = (family.receipts(family.unpack(landed, False)) for family in (EVIDENCE_FILES, GENOME_FILES))
     size = F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint")
-    status = first_that_holds(
-        {"ignored": F.col("kind") == "other", "empty": F.col("n_bytes") == 0, "rejected": F.isnotnull("reason")}
-    )
+    status = first_that_holds({"ignored": "kind = 'other'", "empty": "n_bytes = 0", "rejected": "reason IS NOT NULL"}, "ok")
     return (
         landed.select("file_id", file_kind().alias("kind"), size.alias("n_bytes"))
         .join(evidence.unionByName(genomes), "file_id", "left")
         .join(resent_files(landed), "file_id", "left")
-        .select("file_id", "kind", status.otherwise("ok").alias("status"), "n_bytes", or_zero("n_rows"), "resend_of")
+        .select("file_id", "kind", status.alias("status"), "n_bytes", or_zero("n_rows"), "resend_of")
     )

@@ -11,7 +11,8 @@ FIRST_ERROR_STATUS = 400
 METADATA_COLUMNS = ("pmid", "title", "journal", "pub_year", "response_id")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ITEM_SCHEMA = "title variant, fulljournalname variant, source variant, pubdate variant"
+_RESULT, _ID_LIST = "_parsed.document.result", "_parsed.document.esearchresult.idlist"
+_ITEM_FIELDS = ("title", "fulljournalname", "source", "pubdate")
 
 
 def _document(body: Column, schema: str) -> Column:
@@ -24,17 +25,17 @@ def _document(body: Column, schema: str) -> Column:
     return F.from_json(envelope, f"document struct<{schema}>, complete boolean", _STRICT_JSON)
 
 
-def _text(value: Column) -> Column:
+def _text(value: str) -> str:
     """A JSON value if it is a non-empty string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.nullif(value.cast("string"), F.lit("")))
+    return f"if(schema_of_variant({value}) = 'STRING' AND string({value}) != '', string({value}), NULL)"
 
 
-def _failure(content: Column) -> dict[str, Column]:
+def _failures(content: str) -> dict[str, str]:
     return {
-        "no_answer": F.isnull("http_status"),
-        "http_error": F.col("http_status") >= FIRST_ERROR_STATUS,
-        "unparsable": F.isnull("_parsed.complete"),
-        "no_result": content.isNull(),
+        "no_answer": "http_status IS NULL",
+        "http_error": f"http_status >= {FIRST_ERROR_STATUS}",
+        "unparsable": "_parsed.complete IS NULL",
+        "no_result": f"{content} IS NULL",
     }
 
 
@@ -42,39 +43,35 @@ def _screened_responses(responses: DataFrame) -> DataFrame:
     # Members arrive as JSON text. Padding those that are strings keeps "{...}" in quotes from passing as an object.
     body = F.regexp_replace("body", r'("[0-9]++"\s*+:\s*+")', "$1 ")
     parsed = responses.withColumn("_parsed", _document(body, "result: map<string, string>"))
-    return parsed.withColumn("reason", first_that_holds(_failure(F.col("_parsed.document.result"))))
+    return parsed.withColumn("reason", first_that_holds(_failures(_RESULT)))
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
     """The summary answers that cannot be used, unchanged, with a ``reason``."""
-    return keep_where(_screened_responses(responses), F.isnotnull("reason")).select(*responses.columns, "reason")
+    return keep_where(_screened_responses(responses), "reason IS NOT NULL").select(*responses.columns, "reason")
 
 
 def response_items(responses: DataFrame) -> DataFrame:
     """One row per usable summary answer and publication in it, with ``fetched_at`` and the metadata columns."""
-    result = F.col("_parsed.document.result")
-    members = _screened_responses(responses).select(
-        "response_id", "fetched_at", F.when(F.isnull("reason"), F.reverse(F.map_entries(result))).alias("members")
-    )
     # Of a name that an object repeats, the last member counts: after the reversal that is the first.
-    names = F.col("members.key")
-    unrepeated = F.when(F.size(F.array_distinct(names)) == F.size("members"), F.col("members")).otherwise(
-        F.filter("members", lambda member, index: F.array_position(names, member["key"]) == index + 1)
-    )
-    items = (
-        members.select("response_id", "fetched_at", F.inline(unrepeated))
+    unrepeated = """if(size(array_distinct(names)) = size(names), members,
+        filter(members, (member, place) -> array_position(names, member.key) = place + 1))"""
+    title, full_name, source, date = (_text(f"item.{name}") for name in _ITEM_FIELDS)
+    origin = ("response_id", "fetched_at")
+    return (
+        _screened_responses(responses)
+        .selectExpr(*origin, f"if(reason IS NULL, reverse(map_entries({_RESULT})), NULL) AS members")
+        .selectExpr("*", "members.key AS names")
+        .selectExpr(*origin, f"inline({unrepeated})")
         .where(F.col("key").rlike(r"\A[0-9]+\z") & F.col("value").rlike(r'\A\{\s*"'))
-        .withColumn("item", F.from_json("value", _ITEM_SCHEMA))
-    )
-    item = F.col("item")
-    journal = trimmed(F.coalesce(_text(item["fulljournalname"]), _text(item["source"])))
-    return items.select(
-        F.col("key").alias("pmid"),
-        or_empty(trimmed(_text(item["title"]))).alias("title"),
-        F.nullif(journal, F.lit("")).alias("journal"),
-        F.nullif(F.substring_index(_text(item["pubdate"]), " ", 1), F.lit("")).alias("pub_year"),
-        "response_id",
-        "fetched_at",
+        .withColumn("item", F.from_json("value", ", ".join(f"{name} variant" for name in _ITEM_FIELDS)))
+        .selectExpr(
+            "key AS pmid",
+            f"{trimmed.sql(title)} AS title",
+            f"nullif({trimmed.sql(f'coalesce({full_name}, {source})')}, '') AS journal",
+            f"nullif(substring_index({date}, ' ', 1), '') AS pub_year",
+            *origin,
+        )
     )
 
 
@@ -85,24 +82,23 @@ def publication_metadata(responses: DataFrame) -> DataFrame:
 
 def parsed_searches(searches: DataFrame) -> DataFrame:
     """Every search answer with ``pmid``, its first id if it has one, and ``reason`` if it cannot be used."""
-    ids = F.col("_parsed.document.esearchresult.idlist")
-    reason = first_that_holds(_failure(ids) | {"gene_blank": is_blank("gene"), "drug_blank": is_blank("drug_name")})
+    blanks = {"gene_blank": is_blank.sql("gene"), "drug_blank": is_blank.sql("drug_name")}
     return (
         searches.withColumn("_parsed", _document(F.col("body"), "esearchresult: struct<idlist: array<variant>>"))
-        .withColumn("reason", reason)
-        .withColumn("pmid", F.when(F.isnull("reason"), _text(F.get(ids, 0))))
+        .withColumn("reason", first_that_holds(_failures(_ID_LIST) | blanks))
+        .selectExpr("*", f"if(reason IS NULL, {_text(f'get({_ID_LIST}, 0)')}, NULL) AS pmid")
         .drop("_parsed")
     )
 
 
 def failed_searches(searches: DataFrame) -> DataFrame:
     """The search answers that cannot be used, unchanged, with a ``reason``. Finding nothing is no failure."""
-    return keep_where(parsed_searches(searches), F.isnotnull("reason")).drop("pmid")
+    return keep_where(parsed_searches(searches), "reason IS NOT NULL").drop("pmid")
 
 
 def search_hits(searches: DataFrame) -> DataFrame:
     """Per gene and drug the id that its earliest successful search found."""
-    hits = keep_where(parsed_searches(searches), F.isnotnull("pmid"))
+    hits = keep_where(parsed_searches(searches), "pmid IS NOT NULL")
     named = hits.withColumns({"gene": clean("gene"), "drug_name": clean("drug_name")})
     earliest = first_per_key(named, ["gene", "drug_name"], ["searched_at", "search_id"])
     return earliest.select("gene", "drug_name", "pmid", "search_id")

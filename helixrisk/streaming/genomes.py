@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.functions.text import or_empty
 from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, Weights
 from helixrisk.operators.findings import TOKEN_KEY, Genomes, curated_tokens, describe_findings, known_tokens
 from helixrisk.operators.payload import PAIR_KEY, summarise
@@ -39,7 +40,7 @@ def track_signals(inputs: Inputs, out: str, pace: Pace = CATCH_UP) -> StreamingJ
 def raise_toxic_alerts(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS, pace: Pace = CATCH_UP) -> StreamingJob:
     """Append one alert per genome and toxic pair, in the batch whose line first shows the pair's variant or allele."""
     toxic = prepared.payload(inputs, weights).where(F.col("weighted_pred") == 1)
-    watched = staged(curated_tokens(toxic, F.col).select(*TOKEN_KEY, *PAIR_KEY, "weighted_prob"))
+    watched = staged(curated_tokens(toxic, or_empty).select(*TOKEN_KEY, *PAIR_KEY, "weighted_prob"))
     tokens = line_tokens(inputs.stream("vcf_lines", pace.files_per_batch), ["variant", "allele"])
     alerts = tokens.join(watched, TOKEN_KEY).select("upload_id", *PAIR_KEY, "weighted_prob")
     return append_to_files(alerts.dropDuplicates(["upload_id", "row_id"]), out, "toxic_alerts", pace)

@@ -44,17 +44,16 @@ def track_best_predictions(
 def track_daily_metrics(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS, pace: Pace = CATCH_UP) -> StreamingJob:
     """Maintain each model's toxic rate, accuracy and log loss per day; a late score corrects its own day."""
     delivered = inputs.stream("scored_predictions", pace.files_per_batch)
-    score, label = F.col("score"), F.col("label")
     daily = (
         scores_by_model(valid_predictions(delivered, weights).withColumn("day", utc_day("scored_at")), "day")
         .groupBy("day", "model")
         .agg(
             F.count("*").alias("n_rows"),
-            F.avg(score).alias("mean_score"),
-            F.avg(decision(score)).alias("toxic_share"),
-            F.count(label).alias("n_labelled"),
-            F.avg(is_right(score, label)).alias("accuracy"),
-            F.avg(log_loss(score, label)).alias("log_loss"),
+            F.avg("score").alias("mean_score"),
+            F.avg(decision("score")).alias("toxic_share"),
+            F.count("label").alias("n_labelled"),
+            F.avg(is_right("score", "label")).alias("accuracy"),
+            F.avg(log_loss("score", "label")).alias("log_loss"),
         )
     )
     name = "daily_metrics"

@@ -99,3 +99,23 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"
         different = {name: (got[name], wanted[name]) for name in got if not _equal(got[name], wanted[name])}
         assert not different, f"{different} in {got}"
+
+
+def only(records: Iterable[Mapping], columns: Iterable[str]) -> list[dict]:
+    """The records cut down to ``columns``, in that order."""
+    names = list(columns)
+    return [{name: record[name] for name in names} for record in records]
+
+
+def score(number: int, gene: str, drug: str, probability: object, label: int | None = None) -> dict:
+    """A delivered prediction on which all three models agree."""
+    models = ("tree_a", "tree_b", "net")
+    return {
+        "prediction_no": number,
+        "gene": gene,
+        "drug_name": drug,
+        "true_label": None if label is None else str(label),
+        "scored_at": NEW_YEAR,
+        **{f"p_{model}": str(probability) for model in models},
+        **{f"y_{model}": "0" for model in models},
+    }
