@@ -15,6 +15,8 @@ GENE_MARKERS = ("GENE(?:NAME)?", "GENESYMBOL", "GENEINFO", "HGNC(?:_ID)?")
 # The shapes of an rs id and of a star allele such as CYP2D6*4.
 RS_ID = "RS?[0-9]+"
 STAR_ALLELE = r"[A-Z0-9]+\*[A-Z0-9.+-]+"
+# What stands between the two alleles of a base change.
+BASE_CHANGE_MARK = ">"
 # The upper-cased spellings of a missing value.
 BLANK_PIECES = ("NA", "NAN", "NONE")
 
@@ -71,23 +73,33 @@ def gene_tokens(info: str) -> str:
     return f"concat({_if_contains(info, 'GENE SYMBOL= HGNC', named)}, {_if_contains(info, '|', annotated)})"
 
 
+def _sites(chrom: str, pos: str) -> tuple[str, str]:
+    return f"{chrom}, ':', {pos}", f"{short_chromosome.sql(chrom)}, ':', {pos}"
+
+
 @column_function
-def variant_tokens(chrom: str, pos: str, ids: str, ref: str, alt: str, info: str, calls: str) -> str:
-    """Every spelling under which the evidence may list the record: ids, coordinates and base changes."""
-    site, short_site = (f"{name}, ':', {pos}" for name in (chrom, short_chromosome.sql(chrom)))
-    change = f"{ref}, '>', allele"
-    changes = f"array(concat({change}), concat({site}, ':', {change}), concat({short_site}, ':', {change}))"
+def variant_tokens(chrom: str, pos: str, ids: str, info: str, calls: str) -> str:
+    """The record's ids and its coordinates, with and without ``CHR``."""
+    site, short_site = _sites(chrom, pos)
     spellings = (
-        _pieces_shaped(ids, ";,", f"{RS_ID}|[^;,:]*+:(?:[^;,]*[^;, ])?"),
+        _if_contains(ids, "R :", _pieces_shaped(ids, ";,", f"{RS_ID}|[^;,:]*+:(?:[^;,]*[^;, ])?")),
         _if_contains(ids, "CHR", _matches(ids, "(?:^|[;,]) ?CHR([^;,:]*[^;,: ]) ?(?![^;,])")),
         f"if({chrom} != '' AND {pos} != '', array(concat({site}), concat({short_site})), array())",
-        f"flatten(transform({_pieces(alt, ',')}, allele -> {changes}))",
         _if_contains(info, "RS SNP", _pieces(_info_values(info, RS_KEYS), ",", ".", "-")),
         _if_contains(calls, "R", _pieces_shaped(calls, "/:", RS_ID)),
     )
     return f"concat({', '.join(spellings)})"
 
 
+@column_function
+def base_change_tokens(chrom: str, pos: str, ref: str, alt: str) -> str:
+    """``REF>ALT`` for each alternative allele, alone and after both forms of the coordinates."""
+    site, short_site = _sites(chrom, pos)
+    change = f"{ref}, '{BASE_CHANGE_MARK}', allele"
+    spellings = f"array(concat({change}), concat({site}, ':', {change}), concat({short_site}, ':', {change}))"
+    return f"flatten(transform({_pieces(alt, ',')}, allele -> {spellings}))"
+
+
 @column_function
 def allele_tokens(ids: str, alt: str, info: str, calls: str) -> str:
     """Star alleles among the ids, the alternative alleles, the allele entries of INFO and the sample calls."""

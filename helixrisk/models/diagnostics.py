@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError
-from helixrisk.models.folder import Scorer
+from helixrisk.models.folder import Scorer, probability
 from helixrisk.models.training_set import sharded
 from helixrisk.models.trees import BoostingSettings, boost
 from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, Weights, decision, weighted_score
@@ -15,10 +15,10 @@ from helixrisk.staging import checkpointed, together
 
 FOLDS = 5
 # Five fits that only estimate quality: fewer and bolder trees than the released models have.
-FOLD_TREES = BoostingSettings(trees=30, depth=4, learning_rate=0.15)
+FOLD_TREES = BoostingSettings(trees=100, depth=4, learning_rate=0.08)
 
 
-def out_of_fold_scores(encoded: DataFrame, settings: BoostingSettings = FOLD_TREES) -> DataFrame:
+def out_of_fold_scores(encoded: DataFrame, width: int, settings: BoostingSettings = FOLD_TREES) -> DataFrame:
     """Add ``fold`` and a ``probability`` from trees that saw only the other folds. A pair's rows all share a fold."""
     # A derived id starts with two hex digits; a curator's own id is hashed first.
     digits = F.coalesce(F.regexp_substr("row_id", F.lit("^[0-9a-fA-F]{2}")), F.substring(F.sha1("row_id"), 1, 2))
@@ -31,7 +31,7 @@ def out_of_fold_scores(encoded: DataFrame, settings: BoostingSettings = FOLD_TRE
 
     def score_fold(number: int) -> DataFrame:
         held_out = F.col("fold") == number
-        return boost(rows.where(~held_out), settings).score(rows.where(held_out), "probability")
+        return rows.where(held_out).withColumn("probability", probability(boost(rows.where(~held_out), width, settings)))
 
     parts = together(rows.sparkSession, *(lambda number=number: score_fold(number) for number in sorted(sizes)))
     return reduce(DataFrame.unionByName, parts).drop("features")
@@ -43,8 +43,8 @@ def feature_importance(examples: DataFrame, scorer: Scorer, weights: Weights = D
     ``importance`` is the mean absolute move, ``mean_effect`` the mean signed one (positive where the true values raise
     the risk) and ``flip_share`` the share of examples whose decision depends on the feature.
     """
-    names, probability = scorer.schema.names, weighted_score(weights)
-    scored = checkpointed(scorer.score(examples).select("example_no", *PAIR_KEY, "features", probability.alias("actual")))
+    names, ensemble = scorer.schema.names, weighted_score(weights)
+    scored = checkpointed(scorer.score(examples).select("example_no", *PAIR_KEY, "features", ensemble.alias("actual")))
     medians = [F.percentile_approx(F.col("features")[at], 0.5) for at in range(len(names))]
     n_rows, typical = scored.agg(F.count("*"), F.array(medians)).first()
 
@@ -57,7 +57,7 @@ def feature_importance(examples: DataFrame, scorer: Scorer, weights: Weights = D
     actual, without = F.col("actual"), F.col("without")
     effects = (
         scorer.score_encoded(masked)
-        .withColumn("without", probability)
+        .withColumn("without", ensemble)
         .groupingSets([[*PAIR_KEY, "feature"], ["feature"]], *PAIR_KEY, "feature")
         .agg(
             F.count("*").alias("n_examples"),

@@ -3,17 +3,18 @@
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from helixrisk.errors import InvalidInputError, MissingInputError
 from helixrisk.models.network import Network
+from helixrisk.models.training_set import scores_column
 from helixrisk.models.trees import BoostedTrees
 from helixrisk.operators.ensemble import MODELS, decision
 from helixrisk.operators.features import CATEGORIES_SCHEMA, FeatureSchema, Field, encode
 from helixrisk.operators.lookups import LOOKUP_SCHEMA
 from helixrisk.sources import filesystem
 from helixrisk.sources.published import current_version, new_version, publish, read_published, required_version
-from helixrisk.staging import together
 
 LOOKUP, SCHEMA = "entity_lookup", "feature_schema"
 
@@ -21,6 +22,11 @@ Classifier = BoostedTrees | Network
 _CLASSIFIERS = {"tree_a": BoostedTrees, "tree_b": BoostedTrees, "net": Network}
 
 
+def probability(classifier: Classifier) -> Column:
+    """The classifier's probability of toxicity for a row's ``features``."""
+    return scores_column(lambda matrix: classifier.probabilities(matrix)[:, None])[0]
+
+
 @dataclass(frozen=True)
 class Scorer:
     """Everything that scoring needs, loaded. It learns nothing from the rows that it scores."""
@@ -31,9 +37,8 @@ class Scorer:
 
     def score_encoded(self, rows: DataFrame) -> DataFrame:
         """Add each model's probability ``p_*`` and vote ``y_*`` to rows that have ``features``."""
-        for name, classifier in self.classifiers.items():
-            rows = classifier.score(rows, f"p_{name}")
-        return rows.withColumns({f"y_{name}": decision(f"p_{name}") for name in self.classifiers})
+        scored = rows.withColumns({f"p_{name}": probability(classifier) for name, classifier in self.classifiers.items()})
+        return scored.withColumns({f"y_{name}": decision(f"p_{name}") for name in self.classifiers})
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Encode usable examples with the stored schema and score them."""
@@ -75,15 +80,20 @@ class ModelFolder:
     def save_classifier(self, name: str, classifier: Classifier, schema: FeatureSchema, report: Mapping, stamp: str) -> None:
         """Save a classifier with its card: input width, the fields it was trained on and its training ``report``."""
         card = {"input_width": len(schema.fields), "fields": [asdict(field) for field in schema.fields], **report}
+        parameters = {part: np.asarray(values).tolist() for part, values in vars(classifier).items()}
         with new_version(self.spark, f"{self.path}/{name}", stamp) as folder:
-            classifier.save(self.spark, folder)
+            filesystem.write_json(self.spark, f"{folder}/model.json", parameters)
             filesystem.write_json(self.spark, f"{folder}/card.json", card)
 
+    def _read(self, name: str, document: str) -> dict:
+        folder = required_version(self.spark, f"{self.path}/{name}")
+        return filesystem.read_json(self.spark, f"{folder}/{document}")
+
     def load_card(self, name: str) -> dict:
-        return filesystem.read_json(self.spark, f"{required_version(self.spark, f'{self.path}/{name}')}/card.json")
+        return self._read(name, "card.json")
 
     def load_classifier(self, name: str) -> Classifier:
-        return _CLASSIFIERS[name].load(self.spark, required_version(self.spark, f"{self.path}/{name}"))
+        return _CLASSIFIERS[name](**{part: np.array(values) for part, values in self._read(name, "model.json").items()})
 
     def load_scorer(self) -> Scorer:
         """Load all artefacts, or fail before any work is done, naming every one that is missing."""
@@ -94,5 +104,4 @@ class ModelFolder:
         stale = [name for name in MODELS if self.load_card(name)["fields"] != list(map(asdict, schema.fields))]
         if stale:
             raise InvalidInputError(f"{', '.join(stale)} in {self.path} were trained on another feature schema")
-        classifiers = together(self.spark, *(lambda name=name: self.load_classifier(name) for name in MODELS))
-        return Scorer(self.load_lookup(), schema, dict(zip(MODELS, classifiers, strict=True)))
+        return Scorer(self.load_lookup(), schema, {name: self.load_classifier(name) for name in MODELS})

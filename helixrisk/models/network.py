@@ -5,25 +5,31 @@ Only weights reach the coordinating process, never rows. MLlib's perceptron is n
 units nor a way to stop on validation AUC and keep the best epoch.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import RDD
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from helixrisk.models.training_set import TrainingSet
+from helixrisk.models.early_stopping import scores_by_stage, stop_early
+from helixrisk.models.training_set import (
+    LARGEST_FLOAT,
+    Block,
+    TrainingSet,
+    blocks_of,
+    cached,
+    scores_column,
+    sigmoid,
+    summed,
+)
 from helixrisk.operators.examples import SEED
-from helixrisk.operators.metrics import binary_metrics, log_loss
-from helixrisk.sources import filesystem
-from helixrisk.staging import together
+from helixrisk.operators.metrics import log_loss
 
 CURVE_SCHEMA = "epoch int, train_loss double, auc double, accuracy double, log_loss double, is_best boolean"
-# Beyond the inverse hyperbolic sine of any finite 32-bit float; infinite inputs are cut off here.
-_INPUT_LIMIT = 90.0
 
 
 @dataclass(frozen=True)
@@ -49,10 +55,6 @@ def _layers(flat: np.ndarray, sizes: Sequence[int]) -> list[tuple[np.ndarray, np
     return layers
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(logits / 2)) / 2
-
-
 @dataclass(frozen=True)
 class Network:
     """Layer sizes, input scaling and weights. Inputs are long-tailed counts, so they pass through ``asinh`` first."""
@@ -62,41 +64,17 @@ class Network:
     spread: np.ndarray
     weights: np.ndarray
 
-    def inputs(self, features: pa.Array) -> np.ndarray:
-        """A batch of feature arrays as the scaled input matrix."""
-        matrix = features.flatten().to_numpy().reshape(-1, self.sizes[0]).astype(np.float64)
-        return (np.arcsinh(matrix).clip(-_INPUT_LIMIT, _INPUT_LIMIT) - self.centre) / self.spread
-
-    def probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        """Rounded to 32 bits, which hides that matrix products differ in their last bit with a row's place in a batch."""
-        *hidden, (matrix, bias) = _layers(self.weights, self.sizes)
-        for hidden_matrix, hidden_bias in hidden:
-            inputs = np.maximum(inputs @ hidden_matrix + hidden_bias, 0)
-        return _sigmoid(inputs @ matrix + bias)[:, 0].astype(np.float32).astype(np.float64)
-
-    def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the probability of toxicity as column ``name``."""
-        return rows.withColumn(name, _scores([self])[0])
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        document = {name: np.asarray(values).tolist() for name, values in vars(self).items()}
-        filesystem.write_json(spark, f"{folder}/network.json", document)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Network":
-        document = filesystem.read_json(spark, f"{folder}/network.json")
-        return cls(document.pop("sizes"), **{name: np.array(values) for name, values in document.items()})
+    def scaled(self, matrix: np.ndarray) -> np.ndarray:
+        """Feature rows as the first layer takes them."""
+        return (np.arcsinh(matrix, dtype=np.float64) - self.centre) / self.spread
 
-
-def _scores(networks: Sequence[Network]) -> Column:
-    """Per row an array with each network's probability. The networks must share their input scaling."""
-
-    def forward(features: pa.Array) -> pa.Array:
-        inputs = networks[0].inputs(features)
-        scores = np.column_stack([network.probabilities(inputs) for network in networks])
-        return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(networks), dtype=np.int32), scores.ravel())
-
-    return F.arrow_udf(forward, "array<double>")("features")
+    def probabilities(self, matrix: np.ndarray) -> np.ndarray:
+        """Rounded to 32 bits, because the last bit of a matrix product depends on a row's place in its batch."""
+        *hidden, (last, last_bias) = _layers(self.weights, self.sizes)
+        activations = self.scaled(matrix)
+        for weights, bias in hidden:
+            activations = np.maximum(activations @ weights + bias, 0)
+        return sigmoid(activations @ last + last_bias)[:, 0].astype(np.float32).astype(np.float64)
 
 
 def loss_gradient(
@@ -109,7 +87,7 @@ def loss_gradient(
         sums = activations[-1] @ matrix + bias
         gates.append((sums > 0) * (random.random(sums.shape) >= rate) / (1 - rate))
         activations.append(sums * gates[-1])
-    error = (_sigmoid(activations[-1] @ layers[-1][0] + layers[-1][1]) - labels[:, None]) / len(labels)
+    error = (sigmoid(activations[-1] @ layers[-1][0] + layers[-1][1]) - labels[:, None]) / len(labels)
 
     gradient = np.empty_like(network.weights)
     steps = zip(layers, _layers(gradient, network.sizes), activations, gates, strict=True)
@@ -119,39 +97,35 @@ def loss_gradient(
     return gradient
 
 
-def _run_epoch(train: DataFrame, n_train: int, start: Network, settings: NetworkSettings, epoch: int) -> Network:
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng([SEED, epoch, TaskContext.get().partitionId()])
-        local = replace(start, weights=start.weights.copy())
-        weights, drift, energy = local.weights, 0.0, 0.0
-        step = seen = 0
-        for batch in batches:
-            inputs, labels = local.inputs(batch["features"]), batch["label"].to_numpy()
-            order = random.permutation(len(labels))
-            for first in range(0, len(order), settings.batch_size):
-                rows, step = order[first : first + settings.batch_size], step + 1
-                slope = loss_gradient(local, inputs[rows], labels[rows], settings.dropout, random)
-                slope += settings.weight_decay * weights
-                drift, energy = 0.9 * drift + 0.1 * slope, 0.999 * energy + 0.001 * slope**2
-                weights -= settings.learning_rate * drift / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
-            seen += len(labels)
-        yield pa.record_batch({"place": np.arange(weights.size), "share": weights * (seen / n_train)})
-
-    # Decimals add up to the same total in any order, which keeps a seeded run repeatable.
-    averaged = (
-        train.mapInArrow(descend, "place bigint, share double")
-        .groupBy("place")
-        .agg(F.sum(F.col("share").cast("decimal(18,12)")).cast("double").alias("weight"))
-        .toArrow()
-    )
-    return replace(start, weights=averaged.sort_by("place")["weight"].to_numpy())
+def _local_epoch(shard: Iterable[Block], start: Network, settings: NetworkSettings, epoch: int) -> np.ndarray:
+    """The weights after Adam has seen each of a shard's rows once, times the number of those rows."""
+    local = replace(start, weights=start.weights.copy())
+    weights, drift, energy = local.weights, 0.0, 0.0
+    step = seen = 0
+    for block in shard:
+        random = np.random.default_rng([SEED, epoch, block.key])
+        inputs, order = local.scaled(block.features), random.permutation(len(block.labels))
+        for first in range(0, len(order), settings.batch_size):
+            rows, step = order[first : first + settings.batch_size], step + 1
+            slope = loss_gradient(local, inputs[rows], block.labels[rows], settings.dropout, random)
+            slope += settings.weight_decay * weights
+            drift, energy = 0.9 * drift + 0.1 * slope, 0.999 * energy + 0.001 * slope**2
+            scale = np.sqrt(energy / (1 - 0.999**step)) + 1e-8
+            weights -= settings.learning_rate / (1 - 0.9**step) * drift / scale
+        seen += len(order)
+    return weights * seen
+
+
+def _epochs(data: TrainingSet, blocks: RDD, settings: NetworkSettings) -> Iterator[Network]:
+    network = _initial_network(data, settings)
+    for epoch in range(1, settings.max_epochs + 1):
+        weighted = summed(blocks, partial(_local_epoch, start=network, settings=settings, epoch=epoch))
+        network = replace(network, weights=weighted / data.n_train)
+        yield network
 
 
 def _initial_network(data: TrainingSet, settings: NetworkSettings) -> Network:
-    inputs = [
-        F.least(F.greatest(F.asinh(F.col("features")[at]), F.lit(-_INPUT_LIMIT)), F.lit(_INPUT_LIMIT))
-        for at in range(data.width)
-    ]
+    inputs = [F.expr(f"asinh(least(greatest(features[{at}], {-LARGEST_FLOAT}), {LARGEST_FLOAT}))") for at in range(data.width)]
     moments = data.train.agg(F.array(*map(F.avg, inputs)), F.array(*map(F.stddev_pop, inputs))).first()
     centre, spread = np.round(moments, 6)
     sizes = [data.width, *settings.hidden, 1]
@@ -162,36 +136,15 @@ def _initial_network(data: TrainingSet, settings: NetworkSettings) -> Network:
     return Network(sizes, centre, np.where(spread > 0, spread, 1.0), weights)
 
 
-def _measure(data: TrainingSet, networks: Sequence[Network]) -> list[dict]:
-    """Each network's train loss and validation metrics, from one pass over each part of the rows."""
-
-    def scored(rows: DataFrame) -> DataFrame:
-        return rows.select("label", F.posexplode_outer(_scores(networks)).alias("network", "score"))
-
-    losses = scored(data.train).groupBy("network").agg(F.avg(log_loss("score", "label")).alias("train_loss"))
-    names = ("auc", "accuracy", "log_loss")
-    results = together(
-        losses.sparkSession,
-        losses.collect,
-        lambda: binary_metrics(scored(data.validation), ["network"]).select("network", *names).collect(),
-    )
-    figures = [dict.fromkeys(("train_loss", *names)) for _ in networks]
-    for row in (row.asDict() for rows in results for row in rows):
-        figures[row.pop("network")].update(row)
-    return figures
+def _epoch_scores(networks: Sequence[Network]) -> Column:
+    return scores_column(lambda matrix: np.column_stack([network.probabilities(matrix) for network in networks]))
 
 
 def fit_network(data: TrainingSet, settings: NetworkSettings) -> tuple[Network, list[dict]]:
-    """Train with early stopping; return the best epoch's network and one record per epoch (:data:`CURVE_SCHEMA`).
-
-    Training cannot stop before ``patience`` epochs after the best one so far, so all epochs up to there are run first
-    and then measured together. If the validation rows lack a class there is no AUC, and the first epoch stands.
-    """
-    train = data.train.select("label", "features")
-    networks, curve, best = [_initial_network(data, settings)], [], 1
-    while len(curve) < (last := min(best + settings.patience, settings.max_epochs)):
-        for epoch in range(len(networks), last + 1):
-            networks.append(_run_epoch(train, data.n_train, networks[-1], settings, epoch))
-        curve += _measure(data, networks[len(curve) + 1 :])
-        best = 1 + int(np.argmax([figures["auc"] or 0.0 for figures in curve]))
-    return networks[best], [{"epoch": epoch, **figures, "is_best": epoch == best} for epoch, figures in enumerate(curve, 1)]
+    """Train with early stopping; return the best epoch's network and one record per epoch (:data:`CURVE_SCHEMA`)."""
+    with cached(blocks_of(data.train)) as blocks:
+        networks, measures, best = stop_early(_epochs(data, blocks, settings), _epoch_scores, data.validation, settings.patience)
+    by_epoch = scores_by_stage(data.train, _epoch_scores(networks)).groupBy("stage")
+    losses = dict(by_epoch.agg(F.avg(log_loss("score", "label"))).collect())
+    curve = [{"epoch": at + 1, "train_loss": losses[at], **measure, "is_best": at == best} for at, measure in enumerate(measures)]
+    return networks[best], curve

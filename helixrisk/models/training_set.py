@@ -1,26 +1,97 @@
-"""The encoded, split rows that every model is fitted on."""
+"""The encoded, split rows that every model is fitted on, and passes over them.
 
+Fitting takes hundreds of passes that each reduce all train rows to one array of fixed size. For those the rows are
+cached as numpy blocks and the arrays added up in a tree, which spares every pass query planning and row conversion.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from math import ceil, log
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError
 from helixrisk.operators.examples import SEED, TRAIN, VALIDATION
 from helixrisk.staging import checkpointed
 
-# Fitting takes thousands of short passes. Below the first size a task costs more than it saves; above the second a
-# shard no longer caches well.
-MIN_SHARD_ROWS = 8_000
+# Below the first size a task costs more than it saves; above the second a shard no longer caches well.
+MIN_SHARD_ROWS = 10_000
 MAX_SHARD_ROWS = 1_000_000
+# No task, and not the coordinating process either, adds up more partial results than about this many.
+FAN_IN = 16
+LARGEST_FLOAT = float(np.finfo(np.float32).max)
 
 
 def sharded(rows: DataFrame, n_rows: int) -> DataFrame:
     """The rows dealt out and ordered by a seeded hash, so that a fit does not depend on how the input was stored."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     shards = max(2, min(cores, n_rows // MIN_SHARD_ROWS), n_rows // MAX_SHARD_ROWS)
-    dealt = rows.repartition(shards, "example_no").sortWithinPartitions(F.xxhash64(F.lit(SEED), "example_no"))
-    return checkpointed(dealt)
+    return checkpointed(rows.repartition(shards, "example_no").sortWithinPartitions(F.xxhash64(F.lit(SEED), "example_no")))
+
+
+def as_matrix(features: pa.Array) -> np.ndarray:
+    """A batch of feature arrays as a matrix. A number too large for 32 bits is cut off rather than infinite."""
+    return features.flatten().to_numpy().reshape(len(features), -1).clip(-LARGEST_FLOAT, LARGEST_FLOAT)
+
+
+def scores_column(score: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """Per row the array of scores that ``score`` gives for its ``features``, computed a batch at a time."""
+
+    def apply(features: pa.Array) -> pa.Array:
+        scores = score(as_matrix(features))
+        return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, scores.shape[1], dtype=np.int32), scores.ravel())
+
+    return F.arrow_udf(apply, "array<double>")("features")
+
+
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return (1 + np.tanh(logits / 2)) / 2
+
+
+@dataclass(frozen=True)
+class Block:
+    """Some thousand train rows. ``key`` seeds their random draws, so a task that is run again repeats them."""
+
+    key: int
+    features: np.ndarray
+    labels: np.ndarray
+
+
+@contextmanager
+def cached(blocks: RDD) -> Iterator[RDD]:
+    """Keep ``blocks`` on the executors for the duration. Lost ones are rebuilt from the checkpointed rows."""
+    try:
+        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        blocks.unpersist()
+
+
+def blocks_of(rows: DataFrame) -> RDD:
+    """Rows with ``example_no``, ``label`` and ``features`` as one :class:`Block` per Arrow batch."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features, labels = as_matrix(batch["features"]), batch["label"].to_numpy().astype(np.int8)
+            key = batch["example_no"][:1]
+            yield pa.record_batch({"key": key, "features": [features.tobytes()], "labels": [labels.tobytes()]})
+
+    def unpack(row: Row) -> Block:
+        labels = np.frombuffer(row.labels, np.int8)
+        return Block(abs(row.key), np.frombuffer(row.features, np.float32).reshape(len(labels), -1), labels)
+
+    return rows.mapInArrow(pack, "key bigint, features binary, labels binary").rdd.map(unpack)
+
+
+def summed(blocks: RDD, per_shard: Callable[[Iterable], np.ndarray]) -> np.ndarray:
+    """One pass: the sum over all shards of the array that ``per_shard`` makes from a shard's blocks."""
+    depth = max(1, ceil(log(blocks.getNumPartitions(), FAN_IN)))
+    return blocks.mapPartitions(lambda shard: [per_shard(shard)]).treeReduce(np.add, depth)
 
 
 @dataclass(frozen=True)
@@ -35,7 +106,8 @@ class TrainingSet:
     def of(cls, split_rows: DataFrame, width: int) -> "TrainingSet":
         """Shard the rows for fitting. Their train part must hold both classes."""
         rows = checkpointed(split_rows.select("example_no", "label", "split", "features"))
-        n_train, lowest, highest = rows.where(F.col("split") == TRAIN).agg(F.count("*"), F.min("label"), F.max("label")).first()
+        train = rows.where(F.col("split") == TRAIN)
+        n_train, lowest, highest = train.agg(F.count("*"), F.min("label"), F.max("label")).first()
         if lowest == highest:
             raise InvalidInputError("Training needs examples of both classes")
         return cls(sharded(rows, n_train), n_train, width)

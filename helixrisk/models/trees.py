@@ -1,127 +1,216 @@
-"""The two boosted-tree classifiers, fitted by MLlib."""
+"""Gradient-boosted trees with logistic loss, grown from gradient histograms (Friedman 2001; Chen and Guestrin 2016).
 
-from dataclasses import dataclass, replace
-from itertools import pairwise
+Every split and every leaf is decided by histograms that Spark sums over all train rows. MLlib's booster spends a pass
+over the data on each level of each tree, some 5,000 for the two released models. Here trees are grown in a pipeline: a
+pass starts a few trees and adds one level to every unfinished one, which takes about 190 passes. The price is that a
+tree's upper splits are chosen before the trees just ahead of it are finished; its leaves always see current gradients.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helixrisk.models.training_set import TrainingSet
+from helixrisk.models.early_stopping import stop_early
+from helixrisk.models.training_set import (
+    LARGEST_FLOAT,
+    Block,
+    TrainingSet,
+    blocks_of,
+    cached,
+    scores_column,
+    sigmoid,
+    summed,
+)
 from helixrisk.operators.examples import SEED
-from helixrisk.operators.metrics import binary_metrics
-
-# Validation AUC is measured after every so many trees, and boosting ends once this many more brought no higher one.
-STAGE_TREES = 10
-PATIENCE_TREES = 100
-# MLlib cannot add trees to a fitted model. Small sets peak early, so they first get one tree per this many rows.
-ROWS_PER_FIRST_TREE = 20
 
-_LARGEST_FLOAT = float(np.finfo(np.float32).max)
+# The rows' cached margins are brought up to date after this many passes; in between, a pass adds the newer trees itself.
+PASSES_PER_REFRESH = 12
+_CELLS_PER_STEP = 50_000
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How a tree ensemble is grown. With ``best_stage``, ``trees`` is an upper limit and validation AUC decides."""
+    """How a tree ensemble is grown.
+
+    With ``patience``, ``trees`` is an upper limit: boosting ends after that many trees without a higher validation AUC
+    and the best stage is kept. ``trees_per_pass`` trees finish together, so its product with the learning rate should
+    stay well below 1.
+    """
 
     trees: int
     depth: int
     learning_rate: float = 0.05
-    row_share: float = 1.0
+    row_share: float = 0.8
     feature_share: float = 1.0
-    best_stage: bool = False
-    min_leaf_rows: int = 20
-    bins: int = 64
+    patience: int | None = None
+    trees_per_pass: int = 5
+    bins: int = 48
+    min_leaf_weight: float = 5.0
+    leaf_penalty: float = 10.0
 
 
 TREE_A = BoostingSettings(trees=400, depth=5, row_share=0.8, feature_share=0.8)
-TREE_B = BoostingSettings(trees=500, depth=6, best_stage=True)
+TREE_B = BoostingSettings(trees=500, depth=6, patience=100)
 
 
-def _with_vector(rows: DataFrame) -> DataFrame:
-    """MLlib wants a vector and refuses the infinity that a huge number becomes as a 32-bit float."""
-    finite = F.transform("features", lambda value: F.least(F.greatest(value, F.lit(-_LARGEST_FLOAT)), F.lit(_LARGEST_FLOAT)))
-    return rows.withColumn("_vector", array_to_vector(finite))
+def _descend(matrix: np.ndarray, columns: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """Per tree and row, the node that the row reaches below the given splits, counted from the left."""
+    n_trees, n_splits = columns.shape
+    rows, trees = np.arange(len(matrix)) * matrix.shape[1], np.arange(n_trees)[:, None] * n_splits
+    node = np.zeros((n_trees, len(matrix)), np.intp)
+    for _ in range(n_splits.bit_length()):
+        split = trees + node
+        node = 2 * node + 1 + (matrix.take(rows + columns.take(split)) > thresholds.take(split))
+    return node - n_splits
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted tree ensemble that scores rows with a ``features`` array."""
+    """Complete binary trees, one per array row: splits in level order, then leaves. ``prior`` is the starting log-odds."""
 
-    model: GBTClassificationModel
+    prior: float
+    columns: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
 
     @property
     def n_trees(self) -> int:
-        return self.model.getNumTrees
+        return len(self.leaves)
 
-    def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the probability of toxicity as column ``name``."""
-        scored = self.model.transform(_with_vector(rows))
-        return scored.select(*rows.columns, vector_to_array("_probability")[1].alias(name))
+    def steps(self, matrix: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """What trees ``start`` to ``stop`` add to each row's log-odds, summed in tree order."""
+        total, stride = np.zeros(len(matrix)), max(1, _CELLS_PER_STEP // len(matrix))
+        for some in (slice(first, min(first + stride, stop)) for first in range(start, stop, stride)):
+            reached = _descend(matrix, self.columns[some], self.thresholds[some])
+            for leaves, nodes in zip(self.leaves[some], reached, strict=True):
+                total += leaves.take(nodes)
+        return total
 
-    def slice(self, spark: SparkSession, start: int, stop: int) -> "BoostedTrees":
-        """The ensemble of trees ``start`` to ``stop``. PySpark does not wrap MLlib's public constructor for this."""
-        fitted, construct = self.model._java_obj, spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-        part = construct(fitted.uid(), fitted.trees()[start:stop], fitted.treeWeights()[start:stop])
-        return BoostedTrees(_with_output_columns(GBTClassificationModel(part)))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.model.write().session(spark).save(f"{folder}/model")
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "BoostedTrees":
-        return cls(GBTClassificationModel.read().session(spark).load(f"{folder}/model"))
+    def probabilities(self, matrix: np.ndarray) -> np.ndarray:
+        return sigmoid(self.prior + self.steps(matrix, 0, self.n_trees))
 
 
-def _with_output_columns(model: GBTClassificationModel) -> GBTClassificationModel:
-    named = model.setFeaturesCol("_vector").setRawPredictionCol("_margin").setProbabilityCol("_probability")
-    return named.setPredictionCol("")
-
-
-def boost(train: DataFrame, settings: BoostingSettings) -> BoostedTrees:
-    """Fit exactly ``settings.trees`` trees with logistic loss to rows with ``label`` and ``features``."""
-    classifier = GBTClassifier(
-        featuresCol="_vector",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.bins,
-        seed=SEED,
-    )
-    return BoostedTrees(_with_output_columns(classifier.fit(_with_vector(train))))
-
+@dataclass(frozen=True)
+class _Sapling:
+    """An unfinished tree: the columns that it may use, its splits so far and the values of its open nodes."""
 
-def _best_size(trees: BoostedTrees, validation: DataFrame) -> int | None:
-    """The smallest number of trees with the highest validation AUC; None if validation lacks a class.
+    number: int
+    usable: np.ndarray
+    columns: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
 
-    Each tree is evaluated once: the margins of consecutive stages are added up.
-    """
-    sizes = [*range(STAGE_TREES, trees.n_trees, STAGE_TREES), trees.n_trees]
-    rows = _with_vector(validation.select("label", "features"))
-    for start, stop in pairwise([0, *sizes]):
-        stage = trees.slice(validation.sparkSession, start, stop).model.transform(rows)
-        rows = stage.withColumn(f"_to_{stop}", vector_to_array("_margin")[1]).drop("_margin", "_probability")
-    steps = F.array([f"_to_{size}" for size in sizes])
-    stages = rows.select("label", steps.alias("steps"), F.posexplode(F.lit(sizes)).alias("stage", "size"))
-    margin = F.aggregate(F.slice("steps", 1, F.col("stage") + 1), F.lit(0.0), lambda total, step: total + step)
-    measured = binary_metrics(stages.withColumn("score", margin), ["size"])
-    best = measured.dropna(subset=["auc"]).orderBy(F.desc("auc"), "size").first()
-    return best["size"] if best else None
+    @classmethod
+    def plant(cls, number: int, width: int, settings: BoostingSettings) -> "_Sapling":
+        usable = np.random.default_rng([SEED, number]).permutation(width)[: max(1, round(width * settings.feature_share))]
+        return cls(number, usable, np.zeros(0, np.intp), np.zeros(0), np.zeros(1))
+
+    def grown(self, histogram: np.ndarray, edges: np.ndarray, settings: BoostingSettings) -> "_Sapling":
+        """Give every open node its best split. ``histogram`` is indexed by (gradient or weight, column, node, bin)."""
+        left = histogram[:, self.usable].cumsum(axis=3).swapaxes(1, 2)
+        sides = np.stack([left, left[..., -1:] - left], axis=-1).reshape(2, len(self.leaves), -1, 2)
+        values = -sides[0] / (sides[1] + settings.leaf_penalty)
+        gains = -(sides[0] * values).sum(axis=-1)
+        # The last bin of a column sends every row to the left, which is how a node stays unsplit.
+        allowed = (sides[1].min(axis=-1) >= settings.min_leaf_weight) | (np.arange(gains.shape[1]) == settings.bins - 1)
+        choice = np.where(allowed, gains, -1.0).argmax(axis=1)
+        columns, bins = self.usable[choice // settings.bins], choice % settings.bins
+        leaves = settings.learning_rate * values[np.arange(len(choice)), choice].ravel()
+        thresholds = np.append(self.thresholds, edges[columns, bins])
+        return _Sapling(self.number, self.usable, np.append(self.columns, columns), thresholds, leaves)
+
+
+def _binned(block: Block, edges: np.ndarray, model: BoostedTrees) -> tuple[Block, np.ndarray, np.ndarray, int]:
+    """The block with its bins per column, its rows' margins and the number of trees that those include."""
+    bins = np.array([np.searchsorted(limits, column) for limits, column in zip(edges, block.features.T, strict=True)])
+    return block, bins.astype(np.uint16), model.prior + model.steps(block.features, 0, model.n_trees), model.n_trees
+
+
+def _histograms(
+    shard: Iterable[tuple], model: BoostedTrees, saplings: Sequence[_Sapling], width: int, settings: BoostingSettings
+) -> np.ndarray:
+    """A shard's gradients and weights, summed per column, open node (of all saplings in turn) and bin."""
+    totals = np.zeros((2, width, sum(len(sapling.leaves) for sapling in saplings), settings.bins))
+    for block, bins, margins, included in shard:
+        predicted = sigmoid(margins + model.steps(block.features, included, model.n_trees))
+        slopes = np.stack([predicted - block.labels, predicted * (1 - predicted)])
+        for sapling, histogram in zip(saplings, _per_sapling(totals, saplings), strict=True):
+            drawn = np.random.default_rng([SEED, sapling.number, block.key]).random(len(predicted)) < settings.row_share
+            nodes = _descend(block.features, sapling.columns[None], sapling.thresholds[None])[0] * settings.bins
+            amounts = slopes * drawn
+            for column in sapling.usable:
+                cells = nodes + bins[column]
+                for sums, amount in zip(histogram[:, column], amounts, strict=True):
+                    sums += np.bincount(cells, amount, sums.size).reshape(sums.shape)
+    return totals
+
+
+def _per_sapling(totals: np.ndarray, saplings: Sequence[_Sapling]) -> list[np.ndarray]:
+    return np.split(totals, np.cumsum([len(sapling.leaves) for sapling in saplings])[:-1], axis=2)
+
+
+def _starting_point(train: DataFrame, width: int, settings: BoostingSettings) -> tuple[BoostedTrees, np.ndarray]:
+    """The model without trees, and each column's upper bin edges: its quantiles, then a limit above all values."""
+    shares = ", ".join(f"{at / settings.bins}D" for at in range(1, settings.bins))
+    quantiles = (F.expr(f"percentile_approx(features[{column}], array({shares}))") for column in range(width))
+    positives, n_rows, *limits = train.agg(F.sum("label"), F.count("*"), *quantiles).first()
+    edges = np.pad(limits, ((0, 0), (0, 1)), constant_values=np.inf).clip(-LARGEST_FLOAT, LARGEST_FLOAT)
+    n_splits, prior = 2**settings.depth - 1, np.log((positives + 1) / (n_rows - positives + 1))
+    return BoostedTrees(prior, np.zeros((0, n_splits), np.intp), np.zeros((0, n_splits)), np.zeros((0, n_splits + 1))), edges
+
+
+def boosting_stages(train: DataFrame, width: int, settings: BoostingSettings) -> Iterator[BoostedTrees]:
+    """Boost on sharded rows, yielding the model after every pass that finishes trees."""
+    model, edges = _starting_point(train, width, settings)
+    saplings: list[_Sapling] = []
+    with cached(blocks_of(train)) as blocks:
+        while model.n_trees < settings.trees:
+            with cached(blocks.map(partial(_binned, edges=edges, model=model))) as binned:
+                for _ in range(PASSES_PER_REFRESH):
+                    waiting = range(model.n_trees + len(saplings), settings.trees)[: settings.trees_per_pass]
+                    saplings += [_Sapling.plant(number, width, settings) for number in waiting]
+                    if not saplings:
+                        return
+                    totals = summed(binned, partial(_histograms, model=model, saplings=saplings, width=width, settings=settings))
+                    grown = zip(saplings, _per_sapling(totals, saplings), strict=True)
+                    saplings = [sapling.grown(histogram, edges, settings) for sapling, histogram in grown]
+                    if finished := [sapling for sapling in saplings if len(sapling.leaves) == 2**settings.depth]:
+                        model, saplings = _extended(model, finished), saplings[len(finished) :]
+                        yield model
+
+
+def _extended(model: BoostedTrees, trees: Sequence[_Sapling]) -> BoostedTrees:
+    parts = (np.vstack([getattr(tree, name) for tree in (model, *trees)]) for name in ("columns", "thresholds", "leaves"))
+    return BoostedTrees(model.prior, *parts)
+
+
+def boost(train: DataFrame, width: int, settings: BoostingSettings) -> BoostedTrees:
+    """Fit all ``settings.trees`` trees."""
+    *_, model = boosting_stages(train, width, settings)
+    return model
+
+
+def _stage_scores(stages: Sequence[BoostedTrees]) -> Column:
+    """Each stage extends the one before, so every tree is evaluated only once."""
+    model, sizes = stages[-1], [stage.n_trees for stage in stages]
+
+    def score(matrix: np.ndarray) -> np.ndarray:
+        steps = [model.steps(matrix, start, stop) for start, stop in zip([0, *sizes], sizes, strict=False)]
+        return sigmoid(model.prior + np.column_stack(steps).cumsum(axis=1))
+
+    return scores_column(score)
 
 
 def fit_trees(data: TrainingSet, settings: BoostingSettings) -> BoostedTrees:
-    """Fit on the train rows and, if the settings ask for it, keep the stage with the best validation AUC."""
-    if not settings.best_stage:
-        return boost(data.train, settings)
-    first_try = min(settings.trees, max(2 * PATIENCE_TREES, data.n_train // ROWS_PER_FIRST_TREE))
-    for budget in sorted({first_try, settings.trees}):
-        trees = boost(data.train, replace(settings, trees=budget))
-        size = _best_size(trees, data.validation)
-        if size is None or size + PATIENCE_TREES <= budget:
-            break
-    return trees.slice(data.rows.sparkSession, 0, size or trees.n_trees)
+    """Fit on the train rows and, if the settings have a patience, keep the stage with the best validation AUC."""
+    if settings.patience is None:
+        return boost(data.train, data.width, settings)
+    patience = max(1, settings.patience // settings.trees_per_pass)
+    with closing(boosting_stages(data.train, data.width, settings)) as stages:
+        taken, _, best = stop_early(stages, _stage_scores, data.validation, patience)
+    return taken[best]

@@ -8,9 +8,9 @@ from helixrisk.functions.text import trimmed
 from helixrisk.functions.wording import DOWNLOAD_REPLY, answer_text
 from helixrisk.operators.cards import resolved_citations, with_card, with_citations
 from helixrisk.operators.frames import first_that_holds
+from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.payload import summarise
 from helixrisk.operators.uploads import STORED_ROUTE
-from helixrisk.staging import staged
 
 CITATIONS_PER_RECORD = 3
 
@@ -21,9 +21,7 @@ def route_questions(questions: DataFrame, register: DataFrame) -> DataFrame:
     invalid = f"upload_id IS NULL OR {trimmed.sql('message')} = ''"
     detours = {"invalid": invalid, "not_found": "scope IS NULL", "download": "contains(lower(message), 'download')"}
     return (
-        questions.select("question_id", "upload_id", "message")
-        .distinct()
-        .join(analyses, "upload_id", "left")
+        skew_safe_join(questions.select("question_id", "upload_id", "message").distinct(), analyses, ["upload_id"], "left")
         .withColumn("status", first_that_holds(detours, "answered"))
         .withColumn("n_records", F.expr("if(status = 'invalid', NULL, n_records)"))
     )
@@ -43,9 +41,9 @@ def compose_replies(routed: DataFrame, top: DataFrame, payload: DataFrame) -> Da
     quoted = payload.join(top.select("row_id", "route").distinct(), "row_id").withColumns(
         {name: F.when(cites, F.col(name)).otherwise(NO_IDS) for name in ("pmids", "best_pmid")}
     )
-    paragraphs = staged(summarise(quoted).select("row_id", "route", answer_text().alias("text")))
+    paragraphs = summarise(quoted).select("row_id", "route", answer_text().alias("text"))
     parts = (
-        top.join(paragraphs, ["row_id", "route"])
+        skew_safe_join(top, paragraphs, ["row_id", "route"])
         .groupBy("question_id")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "row_id", "text"))).alias("parts"))
     )
@@ -72,10 +70,10 @@ def reply_citations(
             citation["url"].alias("url"),
         ),
     )
-    cards = staged(with_card(with_citations(summarise(quoted), leading)).select("row_id", shown.alias("shown")))
+    cards = with_card(with_citations(summarise(quoted), leading)).select("row_id", shown.alias("shown"))
     in_rank_order = F.flatten(F.sort_array(F.collect_list(F.struct("rank", "shown")))["shown"])
     return (
-        citing.join(cards, "row_id")
+        skew_safe_join(citing, cards, ["row_id"])
         .groupBy("question_id")
         .agg(F.array_distinct(in_rank_order).alias("cited"))
         .select("question_id", F.posexplode("cited").alias("place", "citation"))

@@ -9,6 +9,7 @@ from helixrisk.functions.text import clean, first_clean, or_empty
 from helixrisk.functions.wording import percent, snippet_text
 from helixrisk.operators.ensemble import MODELS
 from helixrisk.operators.frames import with_text_columns
+from helixrisk.operators.joins import skew_safe_join
 
 DEFAULT_HEADLINE = "Clinical Evidence"
 CITATIONS_TYPE = "array<struct<pmid:string,title:string,journal:string,year:string,url:string>>"
@@ -17,8 +18,7 @@ CITATIONS_TYPE = "array<struct<pmid:string,title:string,journal:string,year:stri
 def resolved_citations(release: DataFrame, metadata: DataFrame, link_base: str = DEFAULT_LINK_BASE) -> DataFrame:
     """One row per release row and cited id: ``row_id``, ``place`` (from 0, best id first) and the ``citation``.
 
-    An id without metadata is cited all the same. ``metadata`` should be a stored table, so that the join can be split
-    for a publication that many pairs cite.
+    An id without metadata is cited all the same.
     """
     cited = release.select("row_id", F.posexplode(lenient_ids("best_pmid", "pmids")).alias("place", "pmid"))
     citation = F.struct(
@@ -28,7 +28,7 @@ def resolved_citations(release: DataFrame, metadata: DataFrame, link_base: str =
         or_empty("pub_year").alias("year"),
         publication_link("pmid", link_base).alias("url"),
     )
-    return cited.join(metadata, "pmid", "left").select("row_id", "place", citation.alias("citation"))
+    return skew_safe_join(cited, metadata, ["pmid"], "left").select("row_id", "place", citation.alias("citation"))
 
 
 def with_citations(release: DataFrame, citations: DataFrame) -> DataFrame:

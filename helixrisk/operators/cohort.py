@@ -6,26 +6,20 @@ from pyspark.sql import functions as F
 from helixrisk.functions.text import or_empty, token_key
 from helixrisk.functions.vcf import BLANK_PIECES, all_pieces
 from helixrisk.operators.evidence import evidence_score
-from helixrisk.operators.findings import TOKEN_KEY, curated_tokens, known_tokens
+from helixrisk.operators.findings import TOKEN_KEY, KnownTokens, curated_tokens
 from helixrisk.operators.frames import or_zero
+from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.profiling import gene_spellings
 from helixrisk.operators.ranking import first_per_key, with_position
-from helixrisk.operators.signals import SIGNAL_COLUMNS, line_tokens, signals, vcf_records
-from helixrisk.staging import staged
+from helixrisk.operators.signals import line_tokens, parse_records, signals
+from helixrisk.staging import checkpointed, staged
 
 # A sketch of 2**14 registers has a standard error of 0.8% and is all but exact for small counts.
 SKETCH_BITS = 14
 # The number of counters that the search for frequent rs ids keeps, however many distinct ids there are.
 FREQUENCY_COUNTERS = 1 << 20
 
-
-def _file_count(lines: DataFrame) -> int:
-    return lines.select("upload_id").distinct().count()
-
-
-def _curated_signals(lines: DataFrame, known: DataFrame) -> DataFrame:
-    mentions = line_tokens(lines, ["variant", "allele"]).join(known, TOKEN_KEY, "left_semi")
-    return mentions.select(*SIGNAL_COLUMNS).distinct()
+_CURATED_KINDS = ("variant", "allele")
 
 
 def evidence_matches(lines: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -43,8 +37,7 @@ def evidence_matches(lines: DataFrame, evidence: DataFrame) -> DataFrame:
     )
     kind = F.col("kind")
     return (
-        _curated_signals(lines, known_tokens(groups))
-        .join(curated_tokens(groups, or_empty), TOKEN_KEY)
+        skew_safe_join(KnownTokens.of(groups).found_in(lines, _CURATED_KINDS), curated_tokens(groups, or_empty), TOKEN_KEY)
         .groupBy("upload_id", *alike, "n", "best")
         .agg(F.bool_or(kind == "variant").alias("by_variant"), F.bool_or(kind == "allele").alias("by_allele"))
         .groupBy("upload_id", "row_id")
@@ -64,21 +57,29 @@ def variant_frequency(lines: DataFrame, evidence: DataFrame) -> DataFrame:
         .groupBy(TOKEN_KEY)
         .agg(F.count("*").alias("n_evidence"), F.count_distinct("row_id").alias("n_pairs"))
     )
-    seen = _curated_signals(lines, curated.select(TOKEN_KEY)).groupBy(TOKEN_KEY).agg(F.count("*").alias("n_uploads"))
+    seen = KnownTokens.stored(curated).found_in(lines, _CURATED_KINDS).groupBy(TOKEN_KEY).agg(F.count("*").alias("n_uploads"))
     files = lines.agg(F.count_distinct("upload_id")).scalar()
     counted = curated.join(seen, TOKEN_KEY, "left").select(*curated.columns, or_zero("n_uploads"))
     return counted.withColumn("share", F.try_divide("n_uploads", files))
 
 
 def distinct_variants(lines: DataFrame) -> DataFrame:
-    """Calls, and sketched numbers of distinct variants and genomes, per chromosome and overall."""
-    located = (F.col("chrom_short") != "") & (F.col("pos") != "")
-    alleles = F.explode(F.when(located, all_pieces("upper(alt)", ",")))
-    calls = vcf_records(lines).withColumn("allele", alleles).where(~F.col("allele").isin(*BLANK_PIECES))
-    sketches = staged(
+    """Calls, and sketched numbers of distinct variants and genomes, per chromosome and overall.
+
+    Lines that were delivered twice are merged after parsing, when a call has shrunk to a few numbers.
+    """
+    alleles = f"posexplode(if(chrom_short != '' AND pos != '', {all_pieces.sql('upper(alt)', ',')}, NULL)) AS (place, allele)"
+    calls = (
+        parse_records(lines)
+        .selectExpr("*", alleles)
+        .where(~F.col("allele").isin(*BLANK_PIECES))
+        .selectExpr("upload_id", "line_no", "place", "chrom_short", "xxhash64(chrom_short, pos, ref, allele) AS variant")
+        .distinct()
+    )
+    sketches = checkpointed(
         calls.groupBy("chrom_short").agg(
             F.count("*").alias("n_calls"),
-            F.hll_sketch_agg(F.concat_ws("\t", "chrom_short", "pos", "ref", "allele"), SKETCH_BITS).alias("variants"),
+            F.hll_sketch_agg("variant", SKETCH_BITS).alias("variants"),
             F.hll_sketch_agg("upload_id", SKETCH_BITS).alias("uploads"),
         )
     )
@@ -109,12 +110,12 @@ def frequent_variants(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     def counter(token: str) -> Column:
         return F.pmod(F.xxhash64(token), F.lit(FREQUENCY_COUNTERS)).alias("counter")
 
-    files = _file_count(lines)
+    files = lines.select("upload_id").distinct().count()
     frequent = F.col("count") >= min_share * files - 1e-9
     mentions = lines.select(F.explode(F.regexp_extract_all(F.upper("line"), F.lit("RS[0-9]+"), 0)).alias("token"))
     heavy = mentions.groupBy(counter("token")).count().where(frequent).select("counter")
     return (
-        line_tokens(lines, ["variant"])
+        line_tokens(lines, ["variant"], base_changes=False)
         .where(F.col("token").rlike(r"\ARS[0-9]+\z"))
         .select("token", "upload_id", counter("token"))
         .join(F.broadcast(heavy), "counter", "left_semi")
@@ -158,7 +159,7 @@ def drug_risk_per_genome(findings: DataFrame) -> DataFrame:
 
 def drug_risk_in_cohort(findings: DataFrame) -> DataFrame:
     """Per drug: the share of its genomes with a toxic finding, and the gene behind most of them."""
-    keyed = staged(
+    keyed = checkpointed(
         findings.groupBy(F.lower("drug_name").alias("drug_key"), "upload_id", F.upper("gene").alias("top_gene")).agg(
             F.bool_or(F.col("weighted_pred") == 1).alias("toxic"),
             F.bool_or((F.col("weighted_pred") == 1) & F.col("variant_hit")).alias("backed"),

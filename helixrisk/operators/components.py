@@ -1,54 +1,79 @@
 """Connected components by alternating star contraction (Kiveris et al., "Connected Components in MapReduce and Beyond").
 
-Each step is an aggregate and a join, so a node with millions of links is never gathered into one task, and a chain of
-any length collapses in a logarithmic number of steps.
+A star step is an aggregate and a join, so a node with millions of links is never gathered into one task, and a chain of
+any length collapses in a logarithmic number of steps. Before each step every task merges what it can see among a
+bounded number of its own edges, which saves most of the steps.
 """
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.operators.joins import skew_safe_join
 from helixrisk.staging import checkpointed
 
+EDGES_PER_MERGE = 1_000_000
 
-def _lowest_neighbours(edges: DataFrame) -> tuple[DataFrame, bool]:
-    """Each node's smallest neighbour or itself, and whether the edges already form stars around those."""
-    ends = F.array(
-        F.struct(F.col("high").alias("node"), F.col("low").alias("lowest")),
-        F.struct(F.col("low").alias("node"), F.col("low").alias("lowest")),
-    )
-    unsettled = Observation()
-    lowest = checkpointed(
-        edges.select(F.inline(ends))
+
+def _merged_locally(edges: DataFrame, chunk_size: int) -> DataFrame:
+    """Replace each chunk of a task's edges by stars that connect the same nodes."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values(), strict=True))
+        for chunk in batched(pairs, chunk_size):
+            parent: dict[str, str] = {}
+            for ends in chunk:
+                low, high = sorted(_root(parent, end) for end in ends)
+                if low != high:
+                    parent[high] = low
+            stars = (list(parent), [_root(parent, node) for node in parent])
+            yield pa.record_batch([pa.array(ends, pa.string()) for ends in stars], ["high", "low"])
+
+    return edges.mapInArrow(merge, "high string, low string")
+
+
+def _root(parent: dict[str, str], node: str) -> str:
+    while node in parent:
+        parent[node] = parent.get(parent[node], parent[node])
+        node = parent[node]
+    return node
+
+
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Each node's ``lowest`` neighbour or itself, and whether it is ``settled`` as the centre or a leaf of a star."""
+    return (
+        edges.selectExpr("explode(array(high, low)) AS node", "low")
         .groupBy("node")
-        .agg(F.min("lowest").alias("lowest"), F.max("lowest").alias("highest"))
-        .observe(unsettled, F.count_if(F.col("lowest") != F.col("highest")).alias("nodes"))
-        .drop("highest")
+        .agg(F.min("low").alias("lowest"), (F.min("low") == F.max("low")).alias("settled"))
     )
-    return lowest, not unsettled.get.get("nodes")
 
 
-def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
-    """Move the upper end of every edge to the smallest neighbour of its lower end."""
-    return edges.join(lowest.withColumnRenamed("node", "low"), "low").select("high", F.col("lowest").alias("low"))
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Move the lower end of every edge to that end's lowest neighbour."""
+    return skew_safe_join(edges, nodes.selectExpr("node AS low", "lowest"), ["low"]).selectExpr("high", "lowest AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link every node and all its smaller neighbours to the smallest of them."""
-    smallest = checkpointed(edges.groupBy("high").agg(F.min("low").alias("smallest")))
-    moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(smallest, "high").select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+    """Link every node and all its lower neighbours to the lowest of them."""
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    return skew_safe_join(edges, lowest, ["high"]).selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label every ``node`` of a two-column table of links with ``component``, the smallest node that it can reach."""
+def connected_components(links: DataFrame, edges_per_merge: int = EDGES_PER_MERGE) -> DataFrame:
+    """Label every ``node`` in two text columns of links with ``component``, the smallest node that it can reach."""
     ordered = checkpointed(
         links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")).distinct()
     )
-    edges = ordered.where(F.col("high") != F.col("low"))
-    lowest, settled = _lowest_neighbours(edges)
-    while not settled:
-        edges = checkpointed(_small_star(checkpointed(_large_star(edges, lowest))))
-        lowest, settled = _lowest_neighbours(edges)
-
-    loops = ordered.where(F.col("high") == F.col("low")).toDF("node", "lowest")
-    return lowest.unionByName(loops).groupBy("node").agg(F.min("lowest").alias("component"))
+    edges = ordered.where("high != low")
+    while True:
+        edges = checkpointed(_merged_locally(edges, edges_per_merge))
+        nodes = checkpointed(_neighbourhoods(edges))
+        if nodes.where("NOT settled").isEmpty():
+            break
+        edges = _small_star(checkpointed(_large_star(edges, nodes)))
+
+    labels = nodes.select("node", "lowest").union(ordered.where("high = low"))
+    return labels.groupBy("node").agg(F.min("lowest").alias("component"))

@@ -8,6 +8,7 @@ from helixrisk.functions.expressions import quoted
 from helixrisk.functions.identifiers import pair_id
 from helixrisk.functions.text import clean_or_null, is_blank, number, zero_or_one
 from helixrisk.operators.frames import first_that_holds
+from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.payload import PAIR_KEY
 from helixrisk.operators.ranking import with_position
 
@@ -25,7 +26,8 @@ _IS_NAMED = "gene IS NOT NULL AND drug_name IS NOT NULL"
 def decode_examples(examples: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``gene``, ``drug_name``, ``row_id`` and a ``status`` that is ``ok`` or says which code is unusable.
 
-    A table that already names its genes or drugs keeps those names.
+    A code is a position in the lookup, so it has one name at most. A table that already names its genes or drugs
+    keeps those names.
     """
     decoded, problems = examples, {}
     for kind, (code, name) in _ENTITY_COLUMNS.items():
@@ -33,9 +35,9 @@ def decode_examples(examples: DataFrame, lookup: DataFrame) -> DataFrame:
             decoded = decoded.withColumn(name, clean_or_null(name))
             problems[f"{kind}_blank"] = f"{name} IS NULL"
         elif code in examples.columns:
-            names = lookup.where(F.col("kind") == kind).groupBy("code").agg(F.min(clean_or_null("name")))
+            names = lookup.where(F.col("kind") == kind).select("code", clean_or_null("name"))
             decoded = decoded.withColumn("_code", number(code).try_cast("bigint"))
-            decoded = decoded.join(names.toDF("_code", name), "_code", "left").drop("_code")
+            decoded = skew_safe_join(decoded, names.toDF("_code", name), ["_code"], "left").drop("_code")
             problems[f"{kind}_blank"] = f"{name} IS NULL AND {is_blank.sql(code)}"
             problems[f"{kind}_not_number"] = f"{name} IS NULL AND {number.sql(code)} IS NULL"
             problems[f"{kind}_unknown"] = f"{name} IS NULL"
@@ -125,4 +127,4 @@ def first_examples(labelled: DataFrame, size: int) -> tuple[DataFrame, bool]:
 
 def evidence_of(examples: DataFrame, evidence: DataFrame) -> DataFrame:
     """The resolved evidence rows of the examples' pairs."""
-    return evidence.join(examples.select("row_id").distinct(), "row_id", "left_semi").select(evidence.columns)
+    return skew_safe_join(evidence, examples.select("row_id").distinct(), ["row_id"], "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helixrisk.functions.text import name_key
 from helixrisk.operators.ensemble import PROBABILITIES, VOTES, strongest_first
 from helixrisk.operators.frames import first_that_holds, or_zero
+from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.literature import LITERATURE_COLUMNS
 from helixrisk.operators.payload import EVIDENCE_DETAILS, PAIR_KEY
 from helixrisk.operators.ranking import with_position
@@ -31,9 +32,8 @@ def _present(release: DataFrame, names: Sequence[str]) -> list[str]:
 def toxic_exports(requests: DataFrame, release: DataFrame) -> DataFrame:
     """For each gene requested without a drug, its toxic rows numbered from most to least probable."""
     wanted = _keyed(requests).where((F.col("gene_key") != "") & (F.col("drug_key") == ""))
-    genes = staged(wanted.select("gene_key").distinct())
     columns = _present(release, TOXIC_COLUMNS)
-    toxic = _keyed(release).where(F.col("weighted_pred") == 1).join(genes, "gene_key", "left_semi")
+    toxic = skew_safe_join(_keyed(release).where("weighted_pred = 1"), wanted.select("gene_key").distinct(), ["gene_key"], "left_semi")
     ranked = with_position(toxic.select("gene_key", "prediction_no", *columns), ["gene_key"], strongest_first(), "position")
     return ranked.select("gene_key", F.col("position").cast("int"), *columns)
 
@@ -63,15 +63,11 @@ def request_status(requests: DataFrame, release: DataFrame) -> DataFrame:
         "empty": "n_rows = 0",
     }
     stem = F.concat_ws("_", F.lit("export"), "gene_key", F.when(whole_gene, "toxic").otherwise(F.col("drug_key")))
-    return (
-        _keyed(requests)
-        .join(genes, "gene_key", "left")
-        .join(sizes, EXPORT_KEY, "left")
-        .select(
-            "request_id",
-            F.when(whole_gene, "toxic").otherwise("detail").alias("mode"),
-            first_that_holds(problems, "ok").alias("status"),
-            or_zero("n_rows"),
-            F.when(F.isnotnull("n_rows"), F.concat(F.translate(stem, " ", "_"), F.lit(".csv"))).alias("file_name"),
-        )
+    with_gene = skew_safe_join(_keyed(requests), genes, ["gene_key"], "left")
+    return skew_safe_join(with_gene, sizes, EXPORT_KEY, "left").select(
+        "request_id",
+        F.when(whole_gene, "toxic").otherwise("detail").alias("mode"),
+        first_that_holds(problems, "ok").alias("status"),
+        or_zero("n_rows"),
+        F.when(F.isnotnull("n_rows"), F.concat(F.translate(stem, " ", "_"), F.lit(".csv"))).alias("file_name"),
     )

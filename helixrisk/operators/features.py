@@ -11,6 +11,7 @@ from helixrisk.functions.expressions import literal, quoted
 from helixrisk.functions.text import clean, clean_or_null, number, number_or_zero
 from helixrisk.operators.examples import LABEL_COLUMNS
 from helixrisk.operators.frames import with_text_columns
+from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.ranking import with_position
 
 NUMERIC, CATEGORICAL = "numeric", "categorical"
@@ -107,7 +108,7 @@ def encode(examples: DataFrame, schema: FeatureSchema) -> DataFrame:
             continue
         value, code = f"_value_{position}", f"_code_{position}"
         codes = schema.categories.where(f"field = {literal(field.name)}").selectExpr(f"value {value}", f"code {code}")
-        rows = rows.withColumn(value, clean(quoted(field.name))).join(codes, value, "left")
+        rows = skew_safe_join(rows.withColumn(value, clean(quoted(field.name))), codes, [value], "left")
         elements.append(f"coalesce({code}, 0)")
         unseen.append(f"int({value} != '' AND {code} IS NULL)")
     features = ", ".join(f"float({element})" for element in elements)

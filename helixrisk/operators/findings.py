@@ -4,6 +4,7 @@ All genomes are analysed at once, so "if the file names no gene" and "if any var
 upload rather than branches. Only keys travel through these joins; texts are joined on at the end.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from helixrisk.functions.expressions import ColumnFunction
 from helixrisk.functions.text import clean, or_empty, squeezed, trimmed
+from helixrisk.functions.vcf import BASE_CHANGE_MARK
 from helixrisk.operators.ensemble import DECISION_COLUMNS
 from helixrisk.operators.frames import first_that_holds, or_zero
-from helixrisk.operators.literature import LITERATURE_COLUMNS
-from helixrisk.operators.payload import PAIR_KEY, summarise
-from helixrisk.operators.signals import SIGNAL_COLUMNS
+from helixrisk.operators.joins import skew_safe_join
+from helixrisk.operators.payload import PAIR_KEY
+from helixrisk.operators.signals import KINDS, SIGNAL_COLUMNS, line_tokens
 from helixrisk.staging import staged
 
 GENOME_FILE_NAME = r"(?i)\.vcf(\.gz)?\z"
@@ -40,30 +42,44 @@ def curated_tokens(rows: DataFrame, reading: ColumnFunction = clean) -> DataFram
     return rows.selectExpr("*", both).where("token != ''")
 
 
-def known_tokens(evidence: DataFrame) -> DataFrame:
-    """Every variant and allele that an evidence row could match, as a stored table."""
-    return staged(curated_tokens(evidence, squeezed).select(TOKEN_KEY).distinct())
+@dataclass(frozen=True)
+class KnownTokens:
+    """The distinct variants and alleles that some curated row could match. Nearly all of a genome's are not."""
+
+    table: DataFrame
+    base_changes: bool
+
+    @classmethod
+    def of(cls, curated: DataFrame) -> "KnownTokens":
+        """Collect the tokens of rows that have ``variant_haplotypes`` and ``alleles``."""
+        return cls.stored(staged(curated_tokens(curated, squeezed).select(TOKEN_KEY).distinct()))
+
+    @classmethod
+    def stored(cls, table: DataFrame) -> "KnownTokens":
+        """Wrap a stored table that has ``kind`` and ``token``."""
+        return cls(table.select(TOKEN_KEY), not table.where(F.col("token").contains(BASE_CHANGE_MARK)).isEmpty())
 
+    def relevant(self, tokens: DataFrame) -> DataFrame:
+        """Each genome's distinct genes and known tokens."""
+        marked = skew_safe_join(tokens, self.table.withColumn("known", F.lit(True)), TOKEN_KEY, "left")
+        return marked.where("kind = 'gene' OR known").select(*SIGNAL_COLUMNS).distinct()
 
-def relevant_signals(tokens: DataFrame, known: DataFrame) -> DataFrame:
-    """Each genome's distinct genes and known tokens, as a stored table. Nearly all variants are unknown and end here."""
-    marked = tokens.join(known.withColumn("known", F.lit(True)), TOKEN_KEY, "left")
-    return staged(marked.where((F.col("kind") == "gene") | F.col("known")).select(*SIGNAL_COLUMNS).distinct())
+    def found_in(self, lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+        """The :meth:`relevant` tokens of genome lines."""
+        return self.relevant(line_tokens(lines, kinds, self.base_changes))
 
 
-def genome_genes(signals: DataFrame, evidence: DataFrame) -> DataFrame:
+def token_genes(evidence: DataFrame) -> DataFrame:
+    """Which upper-cased ``gene`` each ``kind`` and ``token`` of the resolved evidence points to."""
+    return curated_tokens(evidence).select(*TOKEN_KEY, F.upper("gene").alias("gene")).distinct()
+
+
+def genome_genes(signals: DataFrame, genes_of_tokens: DataFrame) -> DataFrame:
     """Each genome's genes: those that it names or, if it names none, those of the evidence that its tokens match."""
-    is_gene = F.col("kind") == "gene"
-    named = signals.where(is_gene).select("upload_id", F.col("token").alias("gene"), F.lit("annotation").alias("source"))
-    token_genes = curated_tokens(evidence).select(*TOKEN_KEY, F.upper("gene").alias("gene")).distinct()
-    inferred = (
-        signals.where(~is_gene)
-        .join(named.select("upload_id").distinct(), "upload_id", "left_anti")
-        .join(token_genes, TOKEN_KEY)
-        .select("upload_id", "gene", F.lit("evidence").alias("source"))
-        .distinct()
-    )
-    return named.unionByName(inferred)
+    named = signals.where("kind = 'gene'").selectExpr("upload_id", "token AS gene", "'annotation' AS source")
+    unnamed = skew_safe_join(signals.where("kind != 'gene'"), named.select("upload_id").distinct(), ["upload_id"], "left_anti")
+    inferred = skew_safe_join(unnamed, genes_of_tokens, TOKEN_KEY).selectExpr("upload_id", "gene", "'evidence' AS source")
+    return named.union(inferred.distinct())
 
 
 @dataclass(frozen=True)
@@ -75,14 +91,11 @@ class Genomes:
     genes: DataFrame
 
     @classmethod
-    def profile(
-        cls, requests: DataFrame, tokens: DataFrame, evidence: DataFrame, known: DataFrame | None = None
-    ) -> "Genomes":
-        """Reduce the ``tokens`` of the requested genomes to their relevant signals and their genes."""
-        signals = relevant_signals(tokens, known_tokens(evidence) if known is None else known)
-        genes = genome_genes(signals, evidence).join(requests, "upload_id")
-        keys = genes.select("upload_id", F.col("gene").alias("gene_key"), F.upper("drug_query").alias("drug_key"))
-        return cls(requests, signals, staged(keys))
+    def profile(cls, requests: DataFrame, relevant_signals: DataFrame, genes_of_tokens: DataFrame) -> "Genomes":
+        """Store the signals and settle each requested genome's genes."""
+        signals = staged(relevant_signals)
+        genes = skew_safe_join(genome_genes(signals, genes_of_tokens), requests, ["upload_id"])
+        return cls(requests, signals, staged(genes.selectExpr("upload_id", "gene AS gene_key", "upper(drug_query) AS drug_key")))
 
     def match(self, candidates: DataFrame) -> DataFrame:
         """``upload_id``, ``row_id``, ``gene`` and ``variant_hit`` for the payload rows that each genome keeps.
@@ -91,26 +104,22 @@ class Genomes:
         and genes are expanded into all their pairs only for the genomes that have none.
         """
         wanted = ["gene_key", "drug_key"]
-        offers = candidates.select(
+        offers = candidates.selectExpr(
             "row_id",
             "gene",
             "variant_haplotypes",
             "alleles",
-            F.upper("gene").alias("gene_key"),
-            F.explode(F.array(F.upper("drug_name"), F.lit(""))).alias("drug_key"),
+            "upper(gene) AS gene_key",
+            "explode(array(upper(drug_name), '')) AS drug_key",
         )
         hits = staged(
-            self.signals.join(curated_tokens(offers, or_empty), TOKEN_KEY)
+            skew_safe_join(self.signals, curated_tokens(offers, or_empty), TOKEN_KEY)
             .join(self.genes, ["upload_id", *wanted], "left_semi")
-            .select("upload_id", "row_id", "gene", F.lit(True).alias("variant_hit"))
+            .selectExpr("upload_id", "row_id", "gene", "true AS variant_hit")
             .distinct()
         )
-        by_gene = (
-            self.genes.join(hits.select("upload_id").distinct(), "upload_id", "left_anti")
-            .join(offers, wanted)
-            .select("upload_id", "row_id", "gene", F.lit(False).alias("variant_hit"))
-        )
-        return hits.unionByName(by_gene)
+        without_hits = skew_safe_join(self.genes, hits.select("upload_id").distinct(), ["upload_id"], "left_anti")
+        return hits.union(skew_safe_join(without_hits, offers, wanted).selectExpr("upload_id", "row_id", "gene", "false"))
 
     def outcomes(self, matches: DataFrame) -> DataFrame:
         """Per request its ``status``, which says why there are no findings, ``n_records`` and ``gene_display``."""
@@ -134,14 +143,9 @@ class Genomes:
         )
 
 
-def without_literature(payload: DataFrame) -> DataFrame:
-    """Payload rows summarised as a genome analysis words them, which cites no literature."""
-    return summarise(payload.drop(*LITERATURE_COLUMNS))
-
-
 def describe_findings(matches: DataFrame, rows: DataFrame) -> DataFrame:
     """Join each match to its pair's row; the columns of ``rows`` replace those that the match carried."""
-    return matches.select("upload_id", "row_id", "variant_hit").join(rows, "row_id")
+    return skew_safe_join(matches.select("upload_id", "row_id", "variant_hit"), rows, ["row_id"])
 
 
 def finding_changes(old: DataFrame, new: DataFrame) -> DataFrame:

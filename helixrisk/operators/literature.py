@@ -19,6 +19,7 @@ from helixrisk.functions.wording import fill_template
 from helixrisk.operators.ensemble import strength
 from helixrisk.operators.evidence import evidence_score, evidence_title
 from helixrisk.operators.frames import or_zero
+from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.ranking import first_per_key, with_position
 
 # The search that looks for a paper about a pair.
@@ -90,7 +91,7 @@ def fill_from_searches(payload: DataFrame, hits: DataFrame, metadata: DataFrame,
 
     With a ``limit``, only that many rows are filled, in ``prediction_no`` order.
     """
-    found = hits.join(metadata.select("pmid", "title", "pub_year"), "pmid", "left").select(
+    found = skew_safe_join(hits, metadata, ["pmid"], "left").select(
         "gene", "drug_name", F.struct("pmid", "title", "pub_year").alias("_found")
     )
     joined = payload.join(found, ["gene", "drug_name"], "left")

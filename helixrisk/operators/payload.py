@@ -7,7 +7,7 @@ from helixrisk.functions.identifiers import pair_id
 from helixrisk.functions.text import as_read, clean, number, number_or_zero
 from helixrisk.functions.wording import summary_text, support_text
 from helixrisk.operators.ensemble import PROBABILITIES, SCORE_COLUMNS, VOTES, best_predictions
-from helixrisk.operators.literature import attach_literature
+from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.ranking import first_per_key
 from helixrisk.staging import staged
 
@@ -62,11 +62,6 @@ def summarise(payload: DataFrame) -> DataFrame:
     return payload.withColumns({"summary": summary_text(columns), "evidence_support": support_text(columns)})
 
 
-def build_release(predictions: DataFrame, evidence: DataFrame) -> DataFrame:
-    """The payload with its literature and summaries, as one lazy plan."""
-    return summarise(attach_literature(build_payload(predictions, evidence), evidence))
-
-
 def typed_payload(payload: DataFrame) -> DataFrame:
     """Make a payload that came as CSV look like a published one: a pair id, and numbers for scores and decisions."""
     text = {name for name, kind in payload.dtypes if kind == "string"}
@@ -92,9 +87,9 @@ def merge_with_evidence(
         raise ValueError(f"how must be one of {', '.join(MERGE_MODES)}, not {how!r}")
     key = list(PAIR_KEY)
     clashes = (set(predictions.columns) & set(evidence.columns)) - set(key)
-    first = staged(first_evidence(evidence).withColumnsRenamed({name: name + suffix for name in clashes}))
+    first = first_evidence(evidence).withColumnsRenamed({name: name + suffix for name in clashes})
     keep_predictions = "left" if how in ("left", "outer") else "inner"
-    merged = predictions.join(first.withColumn("side", F.lit("both")), key, keep_predictions)
+    merged = skew_safe_join(predictions, first.withColumn("side", F.lit("both")), key, keep_predictions)
     merged = merged.fillna({"side": "prediction_only"})
     if how in ("left", "inner"):
         return merged

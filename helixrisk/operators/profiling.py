@@ -9,9 +9,10 @@ from helixrisk.functions.text import as_read, clean, clean_or_null, name_key, nu
 from helixrisk.operators.components import connected_components
 from helixrisk.operators.evidence import GENE_COLUMNS, evidence_score, name_columns
 from helixrisk.operators.frames import or_zero
+from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.literature import id_columns
 from helixrisk.operators.payload import PAIR_KEY
-from helixrisk.staging import checkpointed, staged, together
+from helixrisk.staging import checkpointed
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -87,21 +88,13 @@ def id_conflicts(predictions: DataFrame, evidence: DataFrame) -> DataFrame:
             F.count_if("curated").alias("n_evidence"), F.count_if(~F.col("curated")).alias("n_predictions")
         )
     )
-
-    def shared(name: str, *keys: str) -> DataFrame:
-        return staged(triples.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) > 1))
-
-    counts = ["n_pairs_of_id", "n_ids_of_pair"]
-    ids, pairs = together(
-        triples.sparkSession, lambda: shared(counts[0], "row_id"), lambda: shared(counts[1], "gene", "drug_name")
-    )
-    return (
-        triples.join(ids, "row_id", "left")
-        .join(pairs, ["gene", "drug_name"], "left")
-        .dropna(how="all", subset=counts)
-        .fillna(1, subset=counts)
-        .select(*PAIR_KEY, *counts, "n_evidence", "n_predictions")
-    )
+    sharing = {"n_pairs_of_id": ["row_id"], "n_ids_of_pair": ["gene", "drug_name"]}
+    counted = triples
+    for name, keys in sharing.items():
+        shared = triples.groupBy(keys).agg(F.count("*").alias(name)).where(f"{name} > 1")
+        counted = skew_safe_join(counted, shared, keys, "left")
+    clashing = counted.dropna(how="all", subset=list(sharing)).fillna(1, subset=list(sharing))
+    return clashing.select(*PAIR_KEY, *sharing, "n_evidence", "n_predictions")
 
 
 def gene_spellings(evidence: DataFrame) -> DataFrame:
@@ -114,5 +107,5 @@ def alias_groups(evidence: DataFrame) -> DataFrame:
     """Group the gene names that raw evidence rows tie together, directly or through a chain of other names."""
     links = gene_spellings(evidence).select(F.array_min("names").alias("anchor"), F.explode_outer("names").alias("name"))
     members = checkpointed(connected_components(links.dropna(subset=["name"])).toDF("name", "group_name"))
-    sizes = checkpointed(members.groupBy("group_name").agg(F.count("*").alias("group_size")))
-    return members.join(sizes, "group_name").select("name", "group_name", "group_size")
+    sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
+    return skew_safe_join(members, sizes, ["group_name"]).select("name", "group_name", "group_size")

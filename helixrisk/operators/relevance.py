@@ -19,8 +19,10 @@ from operator import add, mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.functions.expressions import literal
 from helixrisk.functions.text import clean_or_null
 from helixrisk.functions.wording import percent
+from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.ranking import top_per_key
 from helixrisk.operators.substrings import Dictionary
 from helixrisk.operators.uploads import STORED_ROUTE
@@ -36,6 +38,8 @@ TOP_RECORDS = 2
 SMALL_ANALYSIS = 32
 
 _FIELDS = (*TRAIT_POINTS, "pmid")
+# Terms are clean, so none holds a tab.
+_CELL_SEPARATOR = "\t"
 
 
 def _named(field: str) -> Column:
@@ -79,13 +83,13 @@ class RecordIndex:
         )
         pair = ["question_id", "row_id"]
         candidates = (
-            cells.join(_leaders(cells, members, records), ["scope", "cell"])
+            skew_safe_join(cells, _leaders(cells, members, records), ["scope", "cell"])
             .select(pair)
             .union(_citing_several(indexed, members, records).select(pair))
-            .union(asked.where(scored_whole).join(members, "scope").select(pair))
+            .union(skew_safe_join(asked.where(scored_whole), members, ["scope"]).select(pair))
             .distinct()
         )
-        scored = candidates.join(records, "row_id").join(asked, "question_id").withColumn("score", _score())
+        scored = skew_safe_join(candidates, records, ["row_id"]).join(asked, "question_id").withColumn("score", _score())
         best = top_per_key(scored, ["question_id"], [F.desc("score"), "prediction_no"], TOP_RECORDS)
         return best.select("question_id", "route", "rank", "row_id", "score")
 
@@ -111,28 +115,30 @@ class RecordIndex:
     def _records(self, asked: DataFrame) -> DataFrame:
         """The traits with ``pmids``, cut down to the ids that some question names."""
         named = asked.select(F.explode(_named("pmid")).alias("pmid")).distinct()
-        ids = self.cited.join(named, "pmid", "left_semi").groupBy("row_id").agg(F.collect_set("pmid").alias("pmids"))
+        ids = skew_safe_join(self.cited, named, ["pmid"], "left_semi").groupBy("row_id").agg(F.collect_set("pmid").alias("pmids"))
         return self.traits.join(ids, "row_id", "left").withColumn("pmids", F.coalesce("pmids", F.array()))
 
 
 def _cells(questions: DataFrame) -> DataFrame:
-    """Each question's cells, as arrays with one term or ``''`` per field."""
+    """Each question's cells: ``uses`` tells which fields a cell fixes, and ``cell`` joins their terms into one key."""
     for field in _FIELDS:
-        questions = questions.withColumn(field, F.explode(F.array_append(_named(field), "")))
-    return questions.select("question_id", "scope", F.array(*_FIELDS).alias("cell"))
+        questions = questions.selectExpr("*", f"explode(array_append(named_{field}, '')) AS {field}")
+    uses = F.transform(F.array(*_FIELDS), lambda term: term != "")
+    return questions.select("question_id", "scope", uses.alias("uses"), F.concat_ws(_CELL_SEPARATOR, *_FIELDS).alias("cell"))
 
 
 def _leaders(cells: DataFrame, members: DataFrame, records: DataFrame) -> DataFrame:
     """The best records per scope, cell and decision, for those combinations of fields that a scope is asked about."""
-    shapes = cells.select("scope", F.transform("cell", lambda term: term != "").alias("uses")).distinct()
-    uses = F.col("uses")
+    shapes = cells.select("scope", "uses").distinct()
+    # A record that lacks a trait which the combination uses gets a null cell, which matches no question's.
+    terms = (f"if(uses[{at}], {field}, '')" for at, field in enumerate(_FIELDS))
     placed = (
-        members.join(shapes, "scope")
-        .join(records, "row_id")
-        .withColumn("pmid", F.explode(F.when(uses[_FIELDS.index("pmid")], F.col("pmids")).otherwise(F.lit([""]))))
-        .withColumn("cell", F.array([F.when(uses[at], F.col(field)).otherwise("") for at, field in enumerate(_FIELDS)]))
+        skew_safe_join(skew_safe_join(members, shapes, ["scope"]), records, ["row_id"])
+        .selectExpr("*", f"explode(if(uses[{_FIELDS.index('pmid')}], pmids, array(''))) AS pmid")
+        .withColumn("cell", F.expr("concat(" + f", {literal(_CELL_SEPARATOR)}, ".join(terms) + ")"))
     )
-    best = top_per_key(placed, ["scope", "cell", "weighted_pred"], [F.desc("percent"), "prediction_no"], TOP_RECORDS)
+    asked = skew_safe_join(placed, cells.select("scope", "cell").distinct(), ["scope", "cell"], "left_semi")
+    best = top_per_key(asked, ["scope", "cell", "weighted_pred"], [F.desc("percent"), "prediction_no"], TOP_RECORDS)
     return best.select("scope", "cell", "row_id")
 
 

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.functions.text import clean, token_key, trimmed
-from helixrisk.functions.vcf import allele_tokens, gene_tokens, short_chromosome, variant_tokens, whole_field
+from helixrisk.functions.vcf import (
+    allele_tokens,
+    base_change_tokens,
+    gene_tokens,
+    short_chromosome,
+    variant_tokens,
+    whole_field,
+)
 from helixrisk.operators.frames import keep_where, or_zero
 
 KINDS = ("gene", "variant", "allele")
@@ -37,8 +44,13 @@ def _records(lines: DataFrame, text: str) -> DataFrame:
 
 def vcf_records(lines: DataFrame) -> DataFrame:
     """One row per line that is a variant record; a line delivered twice counts once."""
+    return parse_records(lines.select("upload_id", "line_no", "line").distinct())
+
+
+def parse_records(lines: DataFrame) -> DataFrame:
+    """The fields of every row that is a variant record, copies included."""
     return (
-        _records(lines.select("upload_id", "line_no", "line").distinct(), "line")
+        _records(lines, "line")
         .withColumn("chrom", token_key(CHROM))
         .select(
             "upload_id",
@@ -55,16 +67,21 @@ def vcf_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def line_tokens(lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """``upload_id``, ``line_no``, ``kind`` and upper-cased ``token`` for every mention. Needs no shuffle and streams."""
+def line_tokens(lines: DataFrame, kinds: Sequence[str] = KINDS, base_changes: bool = True) -> DataFrame:
+    """``upload_id``, ``line_no``, ``kind`` and upper-cased ``token`` for every mention. Needs no shuffle and streams.
+
+    Half of all tokens are ``base_changes``; a caller that cannot match any may leave them out.
+    """
     if tuple(kinds) == ("allele",):
         lines = lines.where("contains(line, '*')")
     # Case and inner white space are settled once for the line instead of once for every field and piece.
     records = _records(lines, r"upper(regexp_replace(line, r'(?U)[\s&&[^\t]]+', ' '))")
     parts = {"chrom": whole_field(CHROM), "pos": whole_field(POS), "ref": whole_field(REF)}
+    variants = variant_tokens.sql("chrom", "pos", ID, INFO, "calls")
+    changes = base_change_tokens.sql("chrom", "pos", "ref", ALT)
     tokens = {
         "gene": gene_tokens.sql(INFO),
-        "variant": variant_tokens.sql("chrom", "pos", ID, "ref", ALT, INFO, "calls"),
+        "variant": f"concat({variants}, {changes})" if base_changes else variants,
         "allele": allele_tokens.sql(ID, ALT, INFO, "calls"),
     }
     by_kind = ", ".join(f"'{kind}', {kind}_tokens" for kind in kinds)

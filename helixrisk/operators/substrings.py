@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.operators.joins import skew_safe_join
 from helixrisk.staging import staged
 
 ANCHOR_LENGTH = 4
@@ -36,11 +37,10 @@ class Dictionary:
         others = [name for name in texts.columns if name != text]
         windows = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{self.longest}}}))."), 1)
         starts = F.array_distinct(F.array(F.substring("window", 1, 1), F.substring("window", 1, ANCHOR_LENGTH)))
-        return (
-            texts.select(*others, F.explode(windows).alias("window"))
-            .withColumn("anchor", F.explode(starts))
-            .join(self.anchors, "anchor")
+        positions = texts.select(*others, F.explode(windows).alias("window")).withColumn("anchor", F.explode(starts))
+        cuts = (
+            skew_safe_join(positions, self.anchors, ["anchor"])
             .where(F.col("length") <= F.length("window"))
             .select(*others, F.left("window", F.col("length")).alias("term"))
-            .join(self.terms, "term")
         )
+        return skew_safe_join(cuts, self.terms, ["term"])

@@ -13,6 +13,7 @@ from helixrisk.functions.text import or_empty, trimmed
 from helixrisk.operators.drug_match import ANY_DRUG, match_names
 from helixrisk.operators.findings import Genomes, is_genome_file
 from helixrisk.operators.frames import or_zero
+from helixrisk.operators.joins import skew_safe_join
 from helixrisk.staging import staged
 
 GENOME_ROUTE, STORED_ROUTE = "vcf", "stored"
@@ -57,14 +58,14 @@ class StoredSelections:
             F.sum("n_rows").alias("n_rows"), F.min("first").alias("first")
         )
         matched_name = F.when(~F.col("tier").isin("blank", "none"), F.col("first.drug_name"))
-        return self.requests.join(staged(totals), "query").select(
+        return skew_safe_join(self.requests, totals, ["query"]).select(
             "upload_id", "typed", "tier", "scope", matched_name.alias("matched_name"), or_zero("n_rows"), "first"
         )
 
     def members(self) -> DataFrame:
         """The ``row_id`` values of every ``scope``."""
-        scopes = staged(self.names.select("scope", "name").distinct())
-        return _by_drug_name(self.payload).join(scopes, "name").select("scope", "row_id")
+        scopes = self.names.select("scope", "name").distinct()
+        return skew_safe_join(_by_drug_name(self.payload), scopes, ["name"]).select("scope", "row_id")
 
 
 @dataclass(frozen=True)

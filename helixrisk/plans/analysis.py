@@ -4,7 +4,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from helixrisk.models.folder import ModelFolder
 from helixrisk.operators.cards import nested_records
@@ -12,14 +11,16 @@ from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, PROBABILITIES, Weights
 from helixrisk.operators.findings import (
     FINDING_COLUMNS,
     Genomes,
+    KnownTokens,
     describe_findings,
     finding_changes,
     genome_requests,
-    without_literature,
+    token_genes,
 )
+from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.payload import EVIDENCE_DETAILS, PAIR_KEY, summarise, with_evidence
 from helixrisk.operators.ranking import first_per_key
-from helixrisk.operators.signals import line_tokens, signals
+from helixrisk.operators.signals import signals
 from helixrisk.operators.uploads import Analyses, StoredSelections
 from helixrisk.plans import prepared
 from helixrisk.plans.quarantine import RELEASE_INPUTS, with_quarantine
@@ -31,9 +32,15 @@ from helixrisk.staging import staged, together
 
 def profile_genomes(inputs: Inputs, out: str | None = None) -> Genomes:
     """Read the uploaded genome files once. With ``out``, all their detected genes, variants and alleles are published."""
-    lines = inputs.read("vcf_lines")
-    tokens = line_tokens(lines) if out is None else publish(signals(lines), f"{out}/detected_signals")
-    return Genomes.profile(genome_requests(inputs.read("uploads")), tokens, prepared.evidence(inputs))
+    lines, evidence = inputs.read("vcf_lines"), prepared.evidence(inputs)
+    if out is None:
+        relevant = KnownTokens.of(evidence).found_in(lines)
+    else:
+        known, detected = together(
+            inputs.spark, partial(KnownTokens.of, evidence), partial(publish, signals(lines), f"{out}/detected_signals")
+        )
+        relevant = known.relevant(detected)
+    return Genomes.profile(genome_requests(inputs.read("uploads")), relevant, token_genes(evidence))
 
 
 def genome_findings(inputs: Inputs) -> DataFrame:
@@ -76,7 +83,7 @@ def analyse_genomes_live(inputs: Inputs, models: str, out: str, weights: Weights
             inputs.spark, partial(profile_genomes, inputs), lambda: staged(with_evidence(pairs, prepared.evidence(inputs)))
         )
         matches = genomes.match(candidates)
-        needed = examples.join(staged(matches.select("row_id").distinct()), "row_id", "left_semi")
+        needed = skew_safe_join(examples, staged(matches.select("row_id").distinct()), ["row_id"], "left_semi")
         best = best_predictions(with_ensemble(scored_rows(needed, scorer), weights))
         rows = staged(summarise(best.join(candidates.select("row_id", *EVIDENCE_DETAILS), "row_id")))
         findings = describe_findings(matches, rows).select(*FINDING_COLUMNS, "example_no", *PROBABILITIES)
@@ -114,7 +121,7 @@ def run_analyses(inputs: Inputs, payload: Callable[[], DataFrame]) -> Analyses:
         return StoredSelections.resolve(inputs.read("uploads"), payload())
 
     genomes, stored = together(inputs.spark, partial(profile_genomes, inputs), stored_route)
-    return Analyses(stored.payload, genomes, staged(genomes.match(stored.payload)), stored)
+    return Analyses(stored.payload, genomes, genomes.match(stored.payload), stored)
 
 
 def process_uploads(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
@@ -123,7 +130,7 @@ def process_uploads(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS
     Genome findings are written as CSV and as nested JSON records, retrievable by upload. For the other uploads the
     register names a ``scope``, and ``stored_selections`` lists the release rows of each scope.
     """
-    analyses = run_analyses(inputs, lambda: staged(without_literature(prepared.payload(inputs, weights))))
+    analyses = run_analyses(inputs, lambda: staged(summarise(prepared.payload(inputs, weights))))
     matches, by_upload = analyses.matches, ["upload_id"]
     return together(
         inputs.spark,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from helixrisk.sources.batches import AppendTable
 from helixrisk.sources.landed import EVIDENCE_FILES, GENOME_FILES, FileFormat, audit_files
 from helixrisk.sources.published import publish
-from helixrisk.sources.tables import Inputs, spread
+from helixrisk.sources.tables import Inputs
 
 
 def loaded_files(spark: SparkSession, folder: str, family: FileFormat) -> AppendTable:
@@ -18,7 +18,7 @@ def loaded_files(spark: SparkSession, folder: str, family: FileFormat) -> Append
 def _load_new_files(inputs: Inputs, out: str, name: str, family: FileFormat) -> DataFrame:
     """Rows and receipts are committed in one batch, so a file with a receipt is loaded and is never opened again."""
     table = loaded_files(inputs.spark, f"{out}/{name}", family)
-    landed, batch = spread(inputs.read("landed_files")), table.next_batch()
+    landed, batch = inputs.read("landed_files"), table.next_batch()
     if batch:
         landed = landed.join(family.receipts(table.read()), "file_id", "left_anti")
     table.write(family.unpack(landed.sortWithinPartitions("file_id")), batch)
@@ -41,10 +41,10 @@ def ingest_genome_files(inputs: Inputs, out: str) -> DataFrame:
 
 def audit_landed_files(inputs: Inputs, out: str) -> DataFrame:
     """Publish for every landed file its kind, whether it loads, how much it holds and whether it was sent before."""
-    return publish(audit_files(spread(inputs.read("landed_files"))), f"{out}/file_audit")
+    return publish(audit_files(inputs.read("landed_files")), f"{out}/file_audit")
 
 
 def hand_over_as_csv(inputs: Inputs, out: str, table: str = "evidence") -> DataFrame:
     """Publish an input table as CSV files and return it as the next stage reads it from there."""
-    publish(spread(inputs.read(table)), f"{out}/{table}", "csv")
+    publish(inputs.read(table), f"{out}/{table}", "csv")
     return Inputs(inputs.spark, out).read(table)

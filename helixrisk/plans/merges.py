@@ -13,7 +13,7 @@ from helixrisk.plans.quarantine import with_quarantine
 from helixrisk.plans.release import PAYLOAD
 from helixrisk.sources.landed import EVIDENCE_FILES, resent_files
 from helixrisk.sources.published import current_version, new_version, publish, read_published, required_version
-from helixrisk.sources.tables import Inputs, spread
+from helixrisk.sources.tables import Inputs
 from helixrisk.staging import staged, together
 
 PAIR_EVIDENCE = "pair_evidence"
@@ -89,7 +89,7 @@ def merge_evidence_files(inputs: Inputs, out: str) -> DataFrame:
 
     previous = required_version(spark, table)
     ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{previous}/files")
-    pending = spread(landed).join(ledger.select("file_id").union(resent.select("file_id")), "file_id", "left_anti")
+    pending = landed.join(ledger.select("file_id").union(resent.select("file_id")), "file_id", "left_anti")
     unpacked = staged(EVIDENCE_FILES.unpack(pending))
     records = EVIDENCE_FILES.rows(unpacked)
     timed = resolve_evidence(records).join(landed.select("file_id", "landed_at"), "file_id")

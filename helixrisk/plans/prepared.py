@@ -1,4 +1,4 @@
-"""The usable rows of each input, as lazy plans that the jobs build on."""
+"""The usable rows of each input, as the DataFrames that the jobs build on."""
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +10,7 @@ from helixrisk.operators.literature import attach_literature
 from helixrisk.operators.payload import build_payload, summarise
 from helixrisk.sources.literature_answers import publication_metadata
 from helixrisk.sources.tables import Inputs
+from helixrisk.staging import staged
 
 
 def evidence(inputs: Inputs) -> DataFrame:
@@ -44,8 +45,8 @@ def cited_payload(inputs: Inputs, weights: Weights = DEFAULT_WEIGHTS) -> DataFra
 
 
 def release(inputs: Inputs) -> DataFrame:
-    """The payload with literature ids and summaries: the rows of a release, without publishing one."""
-    return summarise(cited_payload(inputs))
+    """The payload with literature ids and summaries: the rows of a release, stored but not published."""
+    return summarise(staged(cited_payload(inputs)))
 
 
 def metadata(inputs: Inputs) -> DataFrame:

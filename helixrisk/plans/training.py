@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.models import diagnostics
-from helixrisk.models.folder import ModelFolder, Scorer
+from helixrisk.models.folder import ModelFolder, Scorer, probability
 from helixrisk.models.network import NetworkSettings, fit_network
 from helixrisk.models.training_set import TrainingSet
 from helixrisk.models.trees import TREE_A, TREE_B, BoostingSettings, fit_trees
@@ -92,7 +92,7 @@ def train_models(
         else:
             classifier = fit_trees(data, getattr(options, name))
             details = {"n_trees": classifier.n_trees}
-        scored = staged(classifier.score(data.rows, "score").select(F.lit(name).alias("model"), "*").drop("features"))
+        scored = staged(data.rows.withColumns({"model": F.lit(name), "score": probability(classifier)}).drop("features"))
         metrics = binary_metrics(scored.where(F.col("split") == VALIDATION), ["model"]).select(*METRIC_COLUMNS).first()
         validation = metrics.asDict() if metrics else dict.fromkeys(METRIC_COLUMNS)
         publish_report(spark, f"{models}/reports/{name}", validation)
@@ -182,7 +182,7 @@ def validate_on_unseen_pairs(inputs: Inputs, out: str, settings: BoostingSetting
     """Estimate quality on pairs that the trees never saw, and report AUC, accuracy and log loss per fold."""
     examples = prepared.examples(inputs)
     schema = ModelFolder(inputs.spark, f"{out}/holdout").load_schema(partial(infer_schema, examples))
-    scores = diagnostics.out_of_fold_scores(labelled_examples(encode(examples, schema)), settings)
+    scores = diagnostics.out_of_fold_scores(labelled_examples(encode(examples, schema)), len(schema.fields), settings)
     stored = publish(scores, f"{out}/holdout/scores")
     folds = binary_metrics(stored.withColumnRenamed("probability", "score"), ["fold"]).collect()
     publish_report(inputs.spark, f"{out}/reports/holdout", {"folds": [fold.asDict() for fold in sorted(folds)]})

@@ -12,6 +12,7 @@ from helixrisk.plans import analysis, prepared
 from helixrisk.queries.release import RESCORING_DAY
 from helixrisk.queries.workspace import new_run
 from helixrisk.sources.tables import Inputs
+from helixrisk.staging import staged
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +48,8 @@ def vcf_gene_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genome file's genes, inferred from known variants and alleles where the file names none."""
     inputs = Inputs(spark, data_dir)
     evidence = prepared.evidence(inputs)
-    relevant = findings.relevant_signals(signals.line_tokens(inputs.read("vcf_lines")), findings.known_tokens(evidence))
-    return findings.genome_genes(relevant, evidence)
+    relevant = staged(findings.KnownTokens.of(evidence).found_in(inputs.read("vcf_lines")))
+    return findings.genome_genes(relevant, findings.token_genes(evidence))
 
 
 def vcf_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from helixrisk.operators.answers import reply_citations, route_questions
+from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.payload import PAIR_KEY
 from helixrisk.operators.uploads import REGISTER_COLUMNS, StoredSelections
 from helixrisk.plans import analysis, prepared, questions
@@ -26,7 +27,7 @@ def upload_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each chat question is valid and can be answered from an analysis."""
     inputs = Inputs(spark, data_dir)
-    register = staged(analysis.run_analyses(inputs, lambda: staged(prepared.payload(inputs))).register())
+    register = analysis.run_analyses(inputs, lambda: staged(prepared.payload(inputs))).register()
     return route_questions(inputs.read("questions"), register).select("question_id", "upload_id", "status", "n_records")
 
 
@@ -35,7 +36,7 @@ def question_top_records(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     desk = questions.AnswerDesk.open(inputs)
     _, top = desk.rank(inputs.read("questions"))
-    return top.join(desk.payload, "row_id").select("question_id", "rank", *PAIR_KEY, "score")
+    return skew_safe_join(top, desk.payload, ["row_id"]).select("question_id", "rank", *PAIR_KEY, "score")
 
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:

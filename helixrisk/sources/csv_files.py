@@ -4,7 +4,6 @@ import re
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from helixrisk.errors import InvalidInputError, MissingInputError

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -35,15 +35,17 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def change_marks(spark: SparkSession, path: str) -> list[int]:
-    """Figures that move when the files under ``path`` do: their number, their bytes and the newest write time."""
+    """Figures that move when the data at ``path`` does: its number of files, its bytes and its modification time."""
     system, location = _locate(spark, path)
-    files = system.listFiles(location, True)
-    count = size = newest = 0
-    while files.hasNext():
-        status = files.next()
-        count, size, newest = count + 1, size + status.getLen(), max(newest, status.getModificationTime())
-    return [count, size, newest]
+    content = system.getContentSummary(location)
+    return [content.getFileCount(), content.getLength(), system.getFileStatus(location).getModificationTime()]
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

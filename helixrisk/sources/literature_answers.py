@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helixrisk.functions.text import clean, is_blank, or_empty, trimmed
+from helixrisk.functions.text import clean, is_blank, trimmed
 from helixrisk.operators.frames import first_that_holds, keep_where
 from helixrisk.operators.ranking import first_per_key
 

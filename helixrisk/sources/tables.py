@@ -13,6 +13,9 @@ from helixrisk.sources import filesystem
 from helixrisk.sources.csv_files import read_csv
 from helixrisk.sources.published import current_version
 
+# Spark does not cut a scan into splits smaller than this.
+_MIN_SPLIT_BYTES = 4 << 20
+
 
 def _text(names: str) -> dict[str, str]:
     return dict.fromkeys(names.split(), "string")
@@ -23,13 +26,15 @@ class Table:
     """An input table's columns and their types.
 
     ``position`` names the column that holds the order in the source file; a CSV without it is numbered on reading.
-    ``heavy`` marks tables whose rows take long to parse, so that even a small file is worth spreading over all cores.
+    ``task_kb`` is set for tables whose rows are slow to parse: so many stored kilobytes already keep a task busy, and
+    a table too small for Spark to split is dealt out over the cores by its ``row_key``.
     """
 
     required: Mapping[str, str]
     optional: Mapping[str, str] = field(default_factory=dict)
     position: str | None = None
-    heavy: bool = False
+    task_kb: int | None = None
+    row_key: tuple[str, ...] = ()
 
     @property
     def columns(self) -> dict[str, str]:
@@ -53,14 +58,22 @@ TABLES = {
         {**_text("row_id true_label"), "scored_at": "timestamp"},
         position="prediction_no",
     ),
-    "ml_examples": Table({"example_no": "bigint"}, position="example_no"),
+    "ml_examples": Table({"example_no": "bigint"}, position="example_no", task_kb=400, row_key=("example_no",)),
     "gene_codes": Table({"name": "string", "code": "bigint"}),
     "drug_codes": Table({"name": "string", "code": "bigint"}),
     "uploads": Table({"upload_id": "bigint", **_text("file_name drug_query")}, {"received_at": "timestamp"}),
-    "vcf_lines": Table({"upload_id": "bigint", "line_no": "bigint", "line": "string"}, heavy=True),
-    "landed_files": Table({"file_id": "bigint", "file_name": "string", "landed_at": "timestamp", "content": "binary"}),
+    "vcf_lines": Table(
+        {"upload_id": "bigint", "line_no": "bigint", "line": "string"}, task_kb=250, row_key=("upload_id", "line_no")
+    ),
+    "landed_files": Table(
+        {"file_id": "bigint", "file_name": "string", "landed_at": "timestamp", "content": "binary"},
+        task_kb=1000,
+        row_key=("file_id",),
+    ),
     "literature_responses": Table(
-        {"response_id": "bigint", "fetched_at": "timestamp", "http_status": "int", "body": "string"}
+        {"response_id": "bigint", "fetched_at": "timestamp", "http_status": "int", "body": "string"},
+        task_kb=100,
+        row_key=("response_id",),
     ),
     "literature_searches": Table(
         {
@@ -77,12 +90,6 @@ TABLES = {
 }
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan that has too few splits out over all cores; a large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 class Inputs:
     """Where a run finds its tables: ``<folder>/<table>.parquet`` or ``.csv``, or a path given by table name.
 
@@ -144,19 +151,25 @@ class Inputs:
         casts = {name: F.col(name).try_cast(kind) for name, kind in spec.columns.items() if types.get(name, kind) != kind}
         if casts:
             frame = frame.withColumns(casts)
-        return spread(frame) if spec.heavy else frame
+        return self._spread(frame, spec, path)
+
+    def _spread(self, scan: DataFrame, spec: Table, path: str) -> DataFrame:
+        if spec.task_kb is None:
+            return scan
+        size = filesystem.total_bytes(self.spark, path)
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // (spec.task_kb << 10))
+        return scan.repartition(tasks, *spec.row_key) if tasks >= 2 * (1 + size // _MIN_SPLIT_BYTES) else scan
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's Parquet files as a stream with the declared schema; files added later become new batches."""
-        path = self.path(table)
-        reader = self.spark.readStream.schema(TABLES[table].schema)
+        spec, path = TABLES[table], self.path(table)
+        reader = self.spark.readStream.schema(spec.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if filesystem.is_file(self.spark, path):
-            # A file source watches a folder or a pattern, so a single file is named by a pattern that only it matches.
-            folder, _, name = filesystem.escape_glob(path).rpartition("/")
-            path = f"{folder or '.'}/{{{name}}}"
-        return reader.parquet(path)
+        # A file source watches a folder or a pattern, so a single file is named by a pattern that only it matches.
+        folder, _, name = filesystem.escape_glob(path).rpartition("/")
+        watched = f"{folder or '.'}/{{{name}}}" if filesystem.is_file(self.spark, path) else path
+        return self._spread(reader.parquet(watched), spec, path)
 
     def stamp(self, *tables: str, **settings: object) -> str:
         """A short digest of these tables' files and the run's settings, by which a restart recognises its own work."""

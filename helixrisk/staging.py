@@ -37,9 +37,8 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 def staged(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once into Parquet and read it back, in the ``reader`` session if one is given.
 
-    This is how a computed table becomes the lookup side of a join. Spark then knows its true size, so it broadcasts
-    the table only while it is under the broadcast threshold. Beyond that both sides are plain shuffles, which is the
-    shape that adaptive execution needs to split a hot key.
+    Unlike a checkpoint, a stored table lets later steps read only the columns that they need, and tells Spark its true
+    size, so that a join broadcasts it exactly when it is under the broadcast threshold.
     """
     folder = fresh_folder(frame.sparkSession, "stage")
     frame.write.parquet(folder)

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from helixrisk.functions.text import or_empty
 from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, Weights
-from helixrisk.operators.findings import TOKEN_KEY, Genomes, curated_tokens, describe_findings, known_tokens
+from helixrisk.operators.findings import TOKEN_KEY, Genomes, KnownTokens, curated_tokens, describe_findings, token_genes
+from helixrisk.operators.joins import join_stream
 from helixrisk.operators.payload import PAIR_KEY, summarise
 from helixrisk.operators.signals import SIGNAL_COLUMNS, line_tokens
 from helixrisk.plans import prepared
 from helixrisk.sources.batches import AppendTable, UpsertTable
 from helixrisk.sources.landed import GENOME_FILES
-from helixrisk.sources.tables import Inputs, spread
+from helixrisk.sources.tables import Inputs
 from helixrisk.staging import staged, together
 from helixrisk.streaming.running import CATCH_UP, Pace, StreamingJob, append_to_files, for_each_batch
 
@@ -30,7 +31,7 @@ def track_signals(inputs: Inputs, out: str, pace: Pace = CATCH_UP) -> StreamingJ
     table = UpsertTable(inputs.spark, f"{out}/{name}", _SIGNALS_SCHEMA, SIGNAL_COLUMNS, least="first_line_no")
 
     def upsert(lines: DataFrame, batch: int) -> None:
-        firsts = line_tokens(spread(lines)).groupBy(*SIGNAL_COLUMNS).agg(F.min("line_no").alias("first_line_no"))
+        firsts = line_tokens(lines).groupBy(*SIGNAL_COLUMNS).agg(F.min("line_no").alias("first_line_no"))
         table.write(firsts, batch)
 
     arriving = inputs.stream("vcf_lines", pace.files_per_batch)
@@ -41,8 +42,9 @@ def raise_toxic_alerts(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIG
     """Append one alert per genome and toxic pair, in the batch whose line first shows the pair's variant or allele."""
     toxic = prepared.payload(inputs, weights).where(F.col("weighted_pred") == 1)
     watched = staged(curated_tokens(toxic, or_empty).select(*TOKEN_KEY, *PAIR_KEY, "weighted_prob"))
-    tokens = line_tokens(inputs.stream("vcf_lines", pace.files_per_batch), ["variant", "allele"])
-    alerts = tokens.join(watched, TOKEN_KEY).select("upload_id", *PAIR_KEY, "weighted_prob")
+    arriving = inputs.stream("vcf_lines", pace.files_per_batch)
+    tokens = line_tokens(arriving, ["variant", "allele"], KnownTokens.stored(watched).base_changes)
+    alerts = join_stream(tokens, watched, TOKEN_KEY).select("upload_id", *PAIR_KEY, "weighted_prob")
     return append_to_files(alerts.dropDuplicates(["upload_id", "row_id"]), out, "toxic_alerts", pace)
 
 
@@ -54,18 +56,18 @@ def analyse_landing_genomes(
     findings = AppendTable(spark, f"{out}/file_findings", _FINDINGS_SCHEMA)
     outcomes = AppendTable(spark, f"{out}/file_outcomes", _OUTCOMES_SCHEMA)
     resolved = prepared.evidence(inputs)
-    payload, evidence, known = together(
+    payload, genes, known = together(
         spark,
         lambda: staged(summarise(prepared.payload(inputs, weights))),
-        lambda: staged(resolved.select("gene", "variant_haplotypes", "alleles").distinct()),
-        lambda: known_tokens(resolved),
+        lambda: staged(token_genes(resolved)),
+        lambda: KnownTokens.of(resolved),
     )
 
     def analyse(files: DataFrame, batch: int) -> None:
-        unpacked = staged(GENOME_FILES.unpack(spread(files)), spark)
+        unpacked = staged(GENOME_FILES.unpack(files), spark)
         receipts = GENOME_FILES.receipts(unpacked).withColumnRenamed("file_id", "upload_id")
-        tokens = line_tokens(GENOME_FILES.rows(unpacked).withColumnRenamed("file_id", "upload_id"))
-        genomes = Genomes.profile(receipts.select("upload_id", F.lit("").alias("drug_query")), tokens, evidence, known)
+        signals = known.found_in(GENOME_FILES.rows(unpacked).withColumnRenamed("file_id", "upload_id"))
+        genomes = Genomes.profile(receipts.select("upload_id", F.lit("").alias("drug_query")), signals, genes)
         matches = genomes.match(payload)
         file_id = F.col("upload_id").alias("file_id")
         found = describe_findings(matches, payload).select(

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,12 +37,14 @@ def test_positions_without_a_key_have_no_gaps(spark, size):
     assert tuples(with_position(spark.range(size), [], ["id"], "position")) == [(at, at + 1) for at in range(size)]
 
 
-def test_components_of_a_long_chain_a_star_and_loners(spark):
+@pytest.mark.parametrize("edges_per_merge", [1, 1_000])
+def test_components_of_a_long_chain_a_star_and_loners(spark, edges_per_merge):
     draw = random.Random(3)
-    chain = draw.sample(range(100, 400), 300)
-    links = [*zip(chain, chain[1:], strict=False), *((999, leaf) for leaf in range(500, 700)), (7, 7), (8, 9), (9, 9)]
-    expected = {**dict.fromkeys(chain, 100), **dict.fromkeys([999, *range(500, 700)], 500), 7: 7, 8: 8, 9: 8}
-    assert tuples(connected_components(spark.createDataFrame(links, "a int, b int"))) == sorted(expected.items())
+    chain, leaves = [f"c{at}" for at in draw.sample(range(100, 200), 100)], [f"l{at}" for at in range(100, 300)]
+    links = [*pairwise(chain), *(("star", leaf) for leaf in leaves), ("x", "x"), ("y", "é"), ("é", "é")]
+    expected = dict.fromkeys(chain, "c100") | dict.fromkeys(["star", *leaves], "l100") | {"x": "x", "y": "y", "é": "y"}
+    found = connected_components(spark.createDataFrame(links, "a string, b string"), edges_per_merge)
+    assert tuples(found) == sorted(expected.items())
 
 
 def test_dictionary_finds_exactly_the_contained_terms(spark):

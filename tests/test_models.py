@@ -6,6 +6,9 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError, MissingInputError
@@ -13,9 +16,11 @@ from helixrisk.models.diagnostics import out_of_fold_scores
 from helixrisk.models.folder import ModelFolder
 from helixrisk.models.network import Network, NetworkSettings, fit_network, loss_gradient
 from helixrisk.models.training_set import TrainingSet
-from helixrisk.models.trees import TREE_A, TREE_B, BoostingSettings, fit_trees
+from helixrisk.models.trees import TREE_A, TREE_B, BoostingSettings, boost, fit_trees
 from helixrisk.operators.ensemble import MODELS, PROBABILITIES
-from helixrisk.plans import analysis, training
+from helixrisk.operators.examples import labelled_examples, stratified_split
+from helixrisk.operators.features import encode
+from helixrisk.plans import analysis, prepared, training
 from helixrisk.queries import features_sql, genomes_sql, release_sql
 from helixrisk.sources.published import read_published, read_report
 from helixrisk.sources.tables import Inputs
@@ -79,7 +84,7 @@ def test_saved_models_have_the_released_shape(spark, fitted, models):
     folder = ModelFolder(spark, models)
     assert folder.load_classifier("tree_a").n_trees == 400
     assert folder.load_classifier("tree_b").n_trees == folder.load_card("tree_b")["n_trees"] <= 500
-    assert folder.load_classifier("net").sizes == [folder.load_card("net")["input_width"], 128, 64, 32, 1]
+    assert list(folder.load_classifier("net").sizes) == [folder.load_card("net")["input_width"], 128, 64, 32, 1]
     unlabelled = read_published(spark, f"{models}/quarantine/unlabelled_examples")
     assert tuples(unlabelled.select("reason").distinct()) == [("label_blank",), ("label_invalid",)]
 
@@ -141,7 +146,7 @@ def test_unseen_pairs_are_scored_well_and_reported_per_fold(spark, sample, out):
 def test_a_folds_labels_do_not_reach_its_own_scores(spark):
     def first_fold(label: str) -> list[tuple]:
         examples = separable(spark, label).withColumn("row_id", F.expr("concat('0', example_no % 2)"))
-        return tuples(out_of_fold_scores(examples, BoostingSettings(2, 2)).where("fold = 0"), "example_no", "probability")
+        return tuples(out_of_fold_scores(examples, 3, BoostingSettings(2, 2)).where("fold = 0"), "example_no", "probability")
 
     assert first_fold("int(id % 7 > 3)") == first_fold("int((id % 7 > 3) = (id % 2 = 1))")
 
@@ -164,7 +169,26 @@ def test_validation_of_one_class_does_not_stop_training(spark):
     data = TrainingSet.of(separable(spark, "int(id % 5 > 2)"), 3)
     assert fit_trees(data, replace(TREE_B, trees=3)).n_trees == 3
     _, curve = fit_network(data, NetworkSettings(patience=1))
-    assert [(epoch["auc"], epoch["is_best"]) for epoch in curve] == [(None, True), (None, False)]
+    assert [(epoch["auc"], epoch["is_best"]) for epoch in curve] == [(None, False), (None, True)]
+
+
+def test_a_tree_has_the_best_split_and_newton_leaves_over_all_shards(spark):
+    data = TrainingSet.of(separable(spark), 3)
+    tree = boost(data.train, 3, BoostingSettings(trees=1, depth=1, learning_rate=1, row_share=1, leaf_penalty=1))
+    labels = np.array([row["label"] for row in rows(data.train)])
+    start = 1 / (1 + np.exp(-tree.prior))
+    sides = [labels[labels == 0], labels[labels == 1]]
+    assert (tree.columns.tolist(), tree.thresholds.tolist()) == ([[0]], [[3.0]])
+    assert tree.leaves[0] == pytest.approx([(side - start).sum() / (len(side) * start * (1 - start) + 1) for side in sides])
+
+
+def test_pipelined_boosting_is_as_good_as_mllibs(sample, models, fitted):
+    encoded = encode(labelled_examples(prepared.examples(sample)), ModelFolder(sample.spark, models).load_schema())
+    data = TrainingSet.of(stratified_split(encoded), len(features_sql.FIELDS))
+    train, validation = (part.withColumn("features", array_to_vector("features")) for part in (data.train, data.validation))
+    rival = GBTClassifier(maxIter=25, maxDepth=4, stepSize=0.15, minInstancesPerNode=20, seed=42).fit(train)
+    held_out = fitted.query("model == 'tree_b' and split == 'validation'")
+    assert auc(held_out.label, held_out.score) >= BinaryClassificationEvaluator().evaluate(rival.transform(validation)) - 0.01
 
 
 def test_training_needs_both_classes(spark):
