@@ -11,7 +11,18 @@ from helixrisk.errors import InvalidInputError, MissingInputError, VerificationE
 from helixrisk.models.network import NetworkSettings
 from helixrisk.operators.ensemble import MODELS
 from helixrisk.operators.payload import typed_payload
-from helixrisk.plans import analysis, exports, features, ingest, literature, merges, quarantine, questions, release, training
+from helixrisk.plans import (
+    analysis,
+    exports,
+    features,
+    ingest,
+    literature,
+    merges,
+    quarantine,
+    questions,
+    release,
+    training,
+)
 from helixrisk.queries.catalogue import named_queries
 from helixrisk.session import build_session
 from helixrisk.sources.literature_service import LiteratureService
@@ -34,6 +45,8 @@ def run_query(spark: SparkSession, name: str, data: str, out: str, file_format:
 
 
 COMMANDS: dict[str, Callable] = {
+    "import-genomes": ingest.import_genomes,
+    "land-files": ingest.land_files,
     "audit-files": ingest.audit_landed_files,
     "ingest-evidence": ingest.ingest_evidence_files,
     "ingest-genomes": ingest.ingest_genome_files,
@@ -95,8 +108,20 @@ def _assignment(text: str) -> tuple[str, str]:
 
 _TABLE_FLAGS = {
     "--data": {"help": "folder that holds the input tables"},
-    "--input": {"type": _assignment, "action": "append", "default": [], "metavar": "TABLE=PATH", "help": "one table's path"},
-    "--rename": {"type": _assignment, "action": "append", "default": [], "metavar": "OLD=NEW", "help": "rename a column"},
+    "--input": {
+        "type": _assignment,
+        "action": "append",
+        "default": [],
+        "metavar": "TABLE=PATH",
+        "help": "one table's path",
+    },
+    "--rename": {
+        "type": _assignment,
+        "action": "append",
+        "default": [],
+        "metavar": "OLD=NEW",
+        "help": "rename a column",
+    },
 }
 
 # Per parameter of a job function, the flags that set it.
@@ -105,15 +130,18 @@ _FLAGS: dict[str, dict[str, dict]] = {
     "payload": {"--payload": {"required": True, "help": "a published payload, Parquet or CSV"}, **_TABLE_FLAGS},
     "name": {"name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"}},
     "data": {"--data": {"required": True, **_TABLE_FLAGS["--data"]}},
+    "files": {"--files": {"required": True, "help": "a file or a folder of files"}},
     "out": {"--out": {"required": True, "help": "output folder"}},
     "models": {"--models": {"required": True, "help": "model folder"}},
-    "weights": {"--weights": {"type": float, "nargs": 3, "metavar": MODELS, "help": "ensemble weights, not normalised"}},
+    "weights": {
+        "--weights": {"type": float, "nargs": 3, "metavar": MODELS, "help": "ensemble weights, not normalised"}
+    },
     "strict": {"--strict": {"action": "store_true", "default": None, "help": "fail instead of only recording faults"}},
     "limit": {"--limit": {"type": int, "help": "fill at most this many rows"}},
     "size": {"--size": {"type": int, "help": "number of sampled examples"}},
     "key": {"--key": {"help": "column that identifies a row"}},
     "gene": {"--gene": {"required": True}},
-    "drug": {"--drug": {"help": "export this pair's details instead of the gene's toxic interactions"}},
+    "drug": {"--drug": {"help": "narrow the job to this drug"}},
     "table": {"--table": {"choices": sorted(TABLES)}},
     "file_format": {"--file-format": {"choices": ("parquet", "json", "csv")}},
     "link_base": {"--link-base": {"help": "address that a publication's id is appended to"}},
@@ -185,7 +213,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("helixrisk").setLevel(logging.INFO)
     job = COMMANDS[args.command]
     try:
-        result = job(**_job_arguments(job, args, SparkSession.getActiveSession() or build_session(f"helixrisk {args.command}")))
+        result = job(
+            **_job_arguments(job, args, SparkSession.getActiveSession() or build_session(f"helixrisk {args.command}"))
+        )
         if isinstance(result, StreamingJob):
             result.finish()
     except VerificationError as failure:

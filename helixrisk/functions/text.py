@@ -11,7 +11,19 @@ Inputs are hand-curated and all text. Three readings are used throughout the lib
 from helixrisk.functions.expressions import column_function, literal, literals
 
 # The code points with the Unicode White_Space property.
-WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = (
+    *range(0x09, 0x0E),
+    0x20,
+    0x85,
+    0xA0,
+    0x1680,
+    *range(0x2000, 0x200B),
+    0x2028,
+    0x2029,
+    0x202F,
+    0x205F,
+    0x3000,
+)
 # What spreadsheet and data-frame exports write for a missing cell.
 MISSING_CELLS = ("NA", "NaN", "nan")
 
@@ -96,6 +108,6 @@ def number_or_zero(value: str) -> str:
 
 @column_function
 def zero_or_one(value: str) -> str:
-    """A label or vote as an integer if it is a number equal to 0 or 1, else null. The usual spellings skip the parser."""
+    """A label or vote as an integer if it is a number equal to 0 or 1, else null."""
     parsed = f"try_element_at(map(0D, 0, 1D, 1), {number.sql(value)})"
     return f"CASE string({value}) WHEN '0' THEN 0 WHEN '1' THEN 1 ELSE {parsed} END"

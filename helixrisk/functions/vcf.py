@@ -15,8 +15,6 @@ GENE_MARKERS = ("GENE(?:NAME)?", "GENESYMBOL", "GENEINFO", "HGNC(?:_ID)?")
 # The shapes of an rs id and of a star allele such as CYP2D6*4.
 RS_ID = "RS?[0-9]+"
 STAR_ALLELE = r"[A-Z0-9]+\*[A-Z0-9.+-]+"
-# What stands between the two alleles of a base change.
-BASE_CHANGE_MARK = ">"
 # The upper-cased spellings of a missing value.
 BLANK_PIECES = ("NA", "NAN", "NONE")
 
@@ -26,7 +24,7 @@ def _matches(text: str, pattern: str, group: int = 1) -> str:
 
 
 def _if_contains(text: str, hints: str, tokens: str) -> str:
-    """``tokens``, unless ``text`` has none of the space-separated ``hints``: a byte search spares most lines a pattern."""
+    """``tokens``, unless ``text`` has none of the space-separated ``hints``, which is cheaper to find out."""
     return f"if({' OR '.join(f'contains({text}, {literal(hint)})' for hint in hints.split())}, {tokens}, array())"
 
 
@@ -95,7 +93,7 @@ def variant_tokens(chrom: str, pos: str, ids: str, info: str, calls: str) -> str
 def base_change_tokens(chrom: str, pos: str, ref: str, alt: str) -> str:
     """``REF>ALT`` for each alternative allele, alone and after both forms of the coordinates."""
     site, short_site = _sites(chrom, pos)
-    change = f"{ref}, '{BASE_CHANGE_MARK}', allele"
+    change = f"{ref}, '>', allele"
     spellings = f"array(concat({change}), concat({site}, ':', {change}), concat({short_site}, ':', {change}))"
     return f"flatten(transform({_pieces(alt, ',')}, allele -> {spellings}))"
 

@@ -31,7 +31,9 @@ def out_of_fold_scores(encoded: DataFrame, width: int, settings: BoostingSetting
 
     def score_fold(number: int) -> DataFrame:
         held_out = F.col("fold") == number
-        return rows.where(held_out).withColumn("probability", probability(boost(rows.where(~held_out), width, settings)))
+        return rows.where(held_out).withColumn(
+            "probability", probability(boost(rows.where(~held_out), width, settings))
+        )
 
     parts = together(rows.sparkSession, *(lambda number=number: score_fold(number) for number in sorted(sizes)))
     return reduce(DataFrame.unionByName, parts).drop("features")
@@ -52,7 +54,10 @@ def feature_importance(examples: DataFrame, scorer: Scorer, weights: Weights = D
     masked = (
         sharded(scored, n_rows * len(names))
         .select("*", F.posexplode(F.lit(names)).alias("hidden", "feature"))
-        .withColumn("features", F.transform("features", lambda value, at: F.when(at == F.col("hidden"), replacement).otherwise(value)))
+        .withColumn(
+            "features",
+            F.transform("features", lambda value, at: F.when(at == F.col("hidden"), replacement).otherwise(value)),
+        )
     )
     actual, without = F.col("actual"), F.col("without")
     effects = (

@@ -28,7 +28,9 @@ def stop_early[Stage](
     """
     taken, measures, best = [], [], 0
     while fresh := list(islice(stages, best + patience + 1 - len(taken))):
-        found = {row.stage: row for row in binary_metrics(scores_by_stage(validation, scores(fresh)), ["stage"]).collect()}
+        found = {
+            row.stage: row for row in binary_metrics(scores_by_stage(validation, scores(fresh)), ["stage"]).collect()
+        }
         taken += fresh
         measures += [{name: found[at][name] if found else None for name in MEASURES} for at in range(len(fresh))]
         if measures[0]["auc"] is None:

@@ -37,12 +37,16 @@ class Scorer:
 
     def score_encoded(self, rows: DataFrame) -> DataFrame:
         """Add each model's probability ``p_*`` and vote ``y_*`` to rows that have ``features``."""
-        scored = rows.withColumns({f"p_{name}": probability(classifier) for name, classifier in self.classifiers.items()})
+        scored = rows.withColumns(
+            {f"p_{name}": probability(classifier) for name, classifier in self.classifiers.items()}
+        )
         return scored.withColumns({f"y_{name}": decision(f"p_{name}") for name in self.classifiers})
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Encode usable examples with the stored schema and score them."""
-        return self.score_encoded(encode(examples, self.schema).select("example_no", "row_id", "gene", "drug_name", "features"))
+        return self.score_encoded(
+            encode(examples, self.schema).select("example_no", "row_id", "gene", "drug_name", "features")
+        )
 
 
 @dataclass(frozen=True)
@@ -77,7 +81,9 @@ class ModelFolder:
         fields = [Field(**field) for field in filesystem.read_json(self.spark, f"{folder}/fields.json")]
         return FeatureSchema(fields, self.spark.read.json(f"{folder}/categories", CATEGORIES_SCHEMA))
 
-    def save_classifier(self, name: str, classifier: Classifier, schema: FeatureSchema, report: Mapping, stamp: str) -> None:
+    def save_classifier(
+        self, name: str, classifier: Classifier, schema: FeatureSchema, report: Mapping, stamp: str
+    ) -> None:
         """Save a classifier with its card: input width, the fields it was trained on and its training ``report``."""
         card = {"input_width": len(schema.fields), "fields": [asdict(field) for field in schema.fields], **report}
         parameters = {part: np.asarray(values).tolist() for part, values in vars(classifier).items()}

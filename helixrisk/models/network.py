@@ -125,7 +125,9 @@ def _epochs(data: TrainingSet, blocks: RDD, settings: NetworkSettings) -> Iterat
 
 
 def _initial_network(data: TrainingSet, settings: NetworkSettings) -> Network:
-    inputs = [F.expr(f"asinh(least(greatest(features[{at}], {-LARGEST_FLOAT}), {LARGEST_FLOAT}))") for at in range(data.width)]
+    inputs = [
+        F.expr(f"asinh(least(greatest(features[{at}], {-LARGEST_FLOAT}), {LARGEST_FLOAT}))") for at in range(data.width)
+    ]
     moments = data.train.agg(F.array(*map(F.avg, inputs)), F.array(*map(F.stddev_pop, inputs))).first()
     centre, spread = np.round(moments, 6)
     sizes = [data.width, *settings.hidden, 1]
@@ -143,8 +145,13 @@ def _epoch_scores(networks: Sequence[Network]) -> Column:
 def fit_network(data: TrainingSet, settings: NetworkSettings) -> tuple[Network, list[dict]]:
     """Train with early stopping; return the best epoch's network and one record per epoch (:data:`CURVE_SCHEMA`)."""
     with cached(blocks_of(data.train)) as blocks:
-        networks, measures, best = stop_early(_epochs(data, blocks, settings), _epoch_scores, data.validation, settings.patience)
+        networks, measures, best = stop_early(
+            _epochs(data, blocks, settings), _epoch_scores, data.validation, settings.patience
+        )
     by_epoch = scores_by_stage(data.train, _epoch_scores(networks)).groupBy("stage")
     losses = dict(by_epoch.agg(F.avg(log_loss("score", "label"))).collect())
-    curve = [{"epoch": at + 1, "train_loss": losses[at], **measure, "is_best": at == best} for at, measure in enumerate(measures)]
+    curve = [
+        {"epoch": at + 1, "train_loss": losses[at], **measure, "is_best": at == best}
+        for at, measure in enumerate(measures)
+    ]
     return networks[best], curve

@@ -31,7 +31,9 @@ def sharded(rows: DataFrame, n_rows: int) -> DataFrame:
     """The rows dealt out and ordered by a seeded hash, so that a fit does not depend on how the input was stored."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     shards = max(2, min(cores, n_rows // MIN_SHARD_ROWS), n_rows // MAX_SHARD_ROWS)
-    return checkpointed(rows.repartition(shards, "example_no").sortWithinPartitions(F.xxhash64(F.lit(SEED), "example_no")))
+    return checkpointed(
+        rows.repartition(shards, "example_no").sortWithinPartitions(F.xxhash64(F.lit(SEED), "example_no"))
+    )
 
 
 def as_matrix(features: pa.Array) -> np.ndarray:

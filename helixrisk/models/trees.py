@@ -28,7 +28,7 @@ from helixrisk.models.training_set import (
 )
 from helixrisk.operators.examples import SEED
 
-# The rows' cached margins are brought up to date after this many passes; in between, a pass adds the newer trees itself.
+# The rows' cached margins are updated after this many passes; in between, a pass adds the newer trees itself.
 PASSES_PER_REFRESH = 12
 _CELLS_PER_STEP = 50_000
 
@@ -71,7 +71,7 @@ def _descend(matrix: np.ndarray, columns: np.ndarray, thresholds: np.ndarray) ->
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one per array row: splits in level order, then leaves. ``prior`` is the starting log-odds."""
+    """Complete binary trees, one per array row: splits in level order, then leaves. ``prior`` is in log-odds."""
 
     prior: float
     columns: np.ndarray
@@ -107,7 +107,9 @@ class _Sapling:
 
     @classmethod
     def plant(cls, number: int, width: int, settings: BoostingSettings) -> "_Sapling":
-        usable = np.random.default_rng([SEED, number]).permutation(width)[: max(1, round(width * settings.feature_share))]
+        usable = np.random.default_rng([SEED, number]).permutation(width)[
+            : max(1, round(width * settings.feature_share))
+        ]
         return cls(number, usable, np.zeros(0, np.intp), np.zeros(0), np.zeros(1))
 
     def grown(self, histogram: np.ndarray, edges: np.ndarray, settings: BoostingSettings) -> "_Sapling":
@@ -161,7 +163,9 @@ def _starting_point(train: DataFrame, width: int, settings: BoostingSettings) ->
     positives, n_rows, *limits = train.agg(F.sum("label"), F.count("*"), *quantiles).first()
     edges = np.pad(limits, ((0, 0), (0, 1)), constant_values=np.inf).clip(-LARGEST_FLOAT, LARGEST_FLOAT)
     n_splits, prior = 2**settings.depth - 1, np.log((positives + 1) / (n_rows - positives + 1))
-    return BoostedTrees(prior, np.zeros((0, n_splits), np.intp), np.zeros((0, n_splits)), np.zeros((0, n_splits + 1))), edges
+    return BoostedTrees(
+        prior, np.zeros((0, n_splits), np.intp), np.zeros((0, n_splits)), np.zeros((0, n_splits + 1))
+    ), edges
 
 
 def boosting_stages(train: DataFrame, width: int, settings: BoostingSettings) -> Iterator[BoostedTrees]:
@@ -176,7 +180,9 @@ def boosting_stages(train: DataFrame, width: int, settings: BoostingSettings) ->
                     saplings += [_Sapling.plant(number, width, settings) for number in waiting]
                     if not saplings:
                         return
-                    totals = summed(binned, partial(_histograms, model=model, saplings=saplings, width=width, settings=settings))
+                    totals = summed(
+                        binned, partial(_histograms, model=model, saplings=saplings, width=width, settings=settings)
+                    )
                     grown = zip(saplings, _per_sapling(totals, saplings), strict=True)
                     saplings = [sapling.grown(histogram, edges, settings) for sapling, histogram in grown]
                     if finished := [sapling for sapling in saplings if len(sapling.leaves) == 2**settings.depth]:
@@ -185,7 +191,9 @@ def boosting_stages(train: DataFrame, width: int, settings: BoostingSettings) ->
 
 
 def _extended(model: BoostedTrees, trees: Sequence[_Sapling]) -> BoostedTrees:
-    parts = (np.vstack([getattr(tree, name) for tree in (model, *trees)]) for name in ("columns", "thresholds", "leaves"))
+    parts = (
+        np.vstack([getattr(tree, name) for tree in (model, *trees)]) for name in ("columns", "thresholds", "leaves")
+    )
     return BoostedTrees(model.prior, *parts)
 
 

@@ -21,7 +21,9 @@ def route_questions(questions: DataFrame, register: DataFrame) -> DataFrame:
     invalid = f"upload_id IS NULL OR {trimmed.sql('message')} = ''"
     detours = {"invalid": invalid, "not_found": "scope IS NULL", "download": "contains(lower(message), 'download')"}
     return (
-        skew_safe_join(questions.select("question_id", "upload_id", "message").distinct(), analyses, ["upload_id"], "left")
+        skew_safe_join(
+            questions.select("question_id", "upload_id", "message").distinct(), analyses, ["upload_id"], "left"
+        )
         .withColumn("status", first_that_holds(detours, "answered"))
         .withColumn("n_records", F.expr("if(status = 'invalid', NULL, n_records)"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from helixrisk.functions.text import or_empty, token_key
 from helixrisk.functions.vcf import BLANK_PIECES, all_pieces
 from helixrisk.operators.evidence import evidence_score
-from helixrisk.operators.findings import TOKEN_KEY, KnownTokens, curated_tokens
+from helixrisk.operators.findings import TOKEN_KEY, TokenSieve, curated_tokens
 from helixrisk.operators.frames import or_zero
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.profiling import gene_spellings
@@ -33,11 +33,14 @@ def evidence_matches(lines: DataFrame, evidence: DataFrame) -> DataFrame:
     groups = staged(
         evidence.withColumns({"variant_haplotypes": token_key("variant_haplotypes"), "alleles": star_allele})
         .groupBy(alike)
-        .agg(F.count("*").alias("n"), F.min(F.struct((0 - evidence_score()).alias("weakness"), "evidence_no")).alias("best"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min(F.struct((0 - evidence_score()).alias("weakness"), "evidence_no")).alias("best"),
+        )
     )
-    kind = F.col("kind")
+    kind, curated = F.col("kind"), curated_tokens(groups, or_empty)
     return (
-        skew_safe_join(KnownTokens.of(groups).found_in(lines, _CURATED_KINDS), curated_tokens(groups, or_empty), TOKEN_KEY)
+        skew_safe_join(TokenSieve.of(curated).sift(line_tokens(lines, _CURATED_KINDS)), curated, TOKEN_KEY)
         .groupBy("upload_id", *alike, "n", "best")
         .agg(F.bool_or(kind == "variant").alias("by_variant"), F.bool_or(kind == "allele").alias("by_allele"))
         .groupBy("upload_id", "row_id")
@@ -57,7 +60,8 @@ def variant_frequency(lines: DataFrame, evidence: DataFrame) -> DataFrame:
         .groupBy(TOKEN_KEY)
         .agg(F.count("*").alias("n_evidence"), F.count_distinct("row_id").alias("n_pairs"))
     )
-    seen = KnownTokens.stored(curated).found_in(lines, _CURATED_KINDS).groupBy(TOKEN_KEY).agg(F.count("*").alias("n_uploads"))
+    sifted = TokenSieve.of(curated).sift(line_tokens(lines, _CURATED_KINDS))
+    seen = sifted.groupBy(TOKEN_KEY).agg(F.count("*").alias("n_uploads"))
     files = lines.agg(F.count_distinct("upload_id")).scalar()
     counted = curated.join(seen, TOKEN_KEY, "left").select(*curated.columns, or_zero("n_uploads"))
     return counted.withColumn("share", F.try_divide("n_uploads", files))
@@ -68,12 +72,14 @@ def distinct_variants(lines: DataFrame) -> DataFrame:
 
     Lines that were delivered twice are merged after parsing, when a call has shrunk to a few numbers.
     """
-    alleles = f"posexplode(if(chrom_short != '' AND pos != '', {all_pieces.sql('upper(alt)', ',')}, NULL)) AS (place, allele)"
+    alleles = f"if(chrom_short != '' AND pos != '', {all_pieces.sql('upper(alt)', ',')}, NULL)"
     calls = (
         parse_records(lines)
-        .selectExpr("*", alleles)
+        .selectExpr("*", f"posexplode({alleles}) AS (place, allele)")
         .where(~F.col("allele").isin(*BLANK_PIECES))
-        .selectExpr("upload_id", "line_no", "place", "chrom_short", "xxhash64(chrom_short, pos, ref, allele) AS variant")
+        .selectExpr(
+            "upload_id", "line_no", "place", "chrom_short", "xxhash64(chrom_short, pos, ref, allele) AS variant"
+        )
         .distinct()
     )
     sketches = checkpointed(
@@ -177,4 +183,5 @@ def drug_risk_in_cohort(findings: DataFrame) -> DataFrame:
         )
     )
     by_gene = keyed.where("toxic").groupBy("drug_key", "top_gene").count()
-    return shares.join(first_per_key(by_gene, ["drug_key"], [F.desc("count"), "top_gene"]).drop("count"), "drug_key", "left")
+    leading = first_per_key(by_gene, ["drug_key"], [F.desc("count"), "top_gene"])
+    return shares.join(leading.drop("count"), "drug_key", "left")

@@ -1,4 +1,4 @@
-"""Connected components by alternating star contraction (Kiveris et al., "Connected Components in MapReduce and Beyond").
+"""Connected components by alternating star contraction (Kiveris et al., 2014).
 
 A star step is an aggregate and a join, so a node with millions of links is never gathered into one task, and a chain of
 any length collapses in a logarithmic number of steps. Before each step every task merges what it can see among a
@@ -59,7 +59,9 @@ def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and all its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    return skew_safe_join(edges, lowest, ["high"]).selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
+    return skew_safe_join(edges, lowest, ["high"]).selectExpr(
+        "if(low = lowest, high, low) AS high", "lowest AS low"
+    ).distinct()
 
 
 def connected_components(links: DataFrame, edges_per_merge: int = EDGES_PER_MERGE) -> DataFrame:

@@ -55,7 +55,8 @@ def _may_be_similar() -> str:
     def common(text: str, other: str) -> str:
         return f"length({text}) - length(translate({text}, {other}, ''))"
 
-    return f"shared >= 3 * {needed} + 1 - {total} AND least({common('name', 'query')}, {common('query', 'name')}) >= {needed}"
+    enough_characters = f"least({common('name', 'query')}, {common('query', 'name')}) >= {needed}"
+    return f"shared >= 3 * {needed} + 1 - {total} AND {enough_characters}"
 
 
 def match_names(queries: DataFrame, names: DataFrame) -> DataFrame:
@@ -78,5 +79,7 @@ def match_names(queries: DataFrame, names: DataFrame) -> DataFrame:
         .unionByName(offers(queries.join(names, query == name), F.lit("exact")))
         .unionByName(offers(queries, F.when(query == "", "blank").otherwise("none"), F.lit(ANY_DRUG)))
     )
-    preferred = Window.partitionBy("query").orderBy(F.array_position(F.lit(list(TIERS)), F.col("tier")), F.desc("closeness"))
+    preferred = Window.partitionBy("query").orderBy(
+        F.array_position(F.lit(list(TIERS)), F.col("tier")), F.desc("closeness")
+    )
     return options.withColumn("rank", F.rank().over(preferred)).where("rank = 1").select("query", "tier", "name")

@@ -51,7 +51,7 @@ def with_ensemble(scores: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> Data
 
 
 def _screened(delivered: DataFrame) -> DataFrame:
-    """The delivered rows with their parsed scores in ``_``-prefixed columns, and a ``reason`` where they are invalid."""
+    """The delivered rows with their parsed scores in ``_``-prefixed columns, and a ``reason`` if invalid."""
     reason = first_that_holds(
         {
             "gene_blank": is_blank.sql("gene"),

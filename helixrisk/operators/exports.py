@@ -33,8 +33,12 @@ def toxic_exports(requests: DataFrame, release: DataFrame) -> DataFrame:
     """For each gene requested without a drug, its toxic rows numbered from most to least probable."""
     wanted = _keyed(requests).where((F.col("gene_key") != "") & (F.col("drug_key") == ""))
     columns = _present(release, TOXIC_COLUMNS)
-    toxic = skew_safe_join(_keyed(release).where("weighted_pred = 1"), wanted.select("gene_key").distinct(), ["gene_key"], "left_semi")
-    ranked = with_position(toxic.select("gene_key", "prediction_no", *columns), ["gene_key"], strongest_first(), "position")
+    toxic = skew_safe_join(
+        _keyed(release).where("weighted_pred = 1"), wanted.select("gene_key").distinct(), ["gene_key"], "left_semi"
+    )
+    ranked = with_position(
+        toxic.select("gene_key", "prediction_no", *columns), ["gene_key"], strongest_first(), "position"
+    )
     return ranked.select("gene_key", F.col("position").cast("int"), *columns)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError
-from helixrisk.functions.expressions import literal, quoted
-from helixrisk.functions.text import clean, clean_or_null, number, number_or_zero
+from helixrisk.functions.expressions import literal, literals, quoted
+from helixrisk.functions.text import clean, clean_or_null, is_blank, number, number_or_zero
 from helixrisk.operators.examples import LABEL_COLUMNS
 from helixrisk.operators.frames import with_text_columns
 from helixrisk.operators.joins import skew_safe_join
@@ -16,6 +16,8 @@ from helixrisk.operators.ranking import with_position
 
 NUMERIC, CATEGORICAL = "numeric", "categorical"
 CATEGORIES_SCHEMA = "field string, value string, code bigint, first_example_no bigint"
+# A field with at most this many categories is encoded from a list in the plan, one with more by a join.
+MAX_INLINE_CATEGORIES = 256
 
 _NEVER_FEATURES = frozenset({"example_no", "gene", "drug_name", *LABEL_COLUMNS})
 _OUTCOME_PREFIX = "y_"
@@ -95,21 +97,37 @@ def describe_schema(schema: FeatureSchema) -> DataFrame:
     return schema.categories.agg(table, F.count("*").alias("_all")).drop("_all")
 
 
+def _short_category_lists(schema: FeatureSchema) -> dict[str, list[str]]:
+    """The values, in code order, of the categorical fields that have few."""
+    lists = {name: [] for name in categorical_names(schema.fields)}
+    head = schema.categories.where(f"code <= {MAX_INLINE_CATEGORIES + 1}").select("code", "field", "value")
+    for _, name, value in sorted(head.collect()):
+        lists[name].append(value)
+    return {name: values for name, values in lists.items() if 0 < len(values) <= MAX_INLINE_CATEGORIES}
+
+
 def encode(examples: DataFrame, schema: FeatureSchema) -> DataFrame:
     """Add ``features``, 32-bit floats in schema order, and ``n_unseen``, the categories that the schema does not know.
 
     Blanks, unseen categories, non-numbers and absent columns all give 0.
     """
-    rows = with_text_columns(examples, schema.names)
+    rows, short_lists = with_text_columns(examples, schema.names), _short_category_lists(schema)
     elements, unseen = [], ["0"]
     for position, field in enumerate(schema.fields):
+        raw = quoted(field.name)
         if field.kind == NUMERIC:
-            elements.append(number_or_zero.sql(quoted(field.name)))
+            elements.append(number_or_zero.sql(raw))
             continue
-        value, code = f"_value_{position}", f"_code_{position}"
-        codes = schema.categories.where(f"field = {literal(field.name)}").selectExpr(f"value {value}", f"code {code}")
-        rows = skew_safe_join(rows.withColumn(value, clean(quoted(field.name))), codes, [value], "left")
-        elements.append(f"coalesce({code}, 0)")
-        unseen.append(f"int({value} != '' AND {code} IS NULL)")
+        if field.name in short_lists:
+            elements.append(f"array_position(array({literals(*short_lists[field.name])}), {clean.sql(raw)})")
+        else:
+            codes = schema.categories.where(F.col("field") == field.name).selectExpr(
+                "value _value", f"code _code_{position}"
+            )
+            rows = skew_safe_join(rows.withColumn("_value", clean(raw)), codes, ["_value"], "left")
+            elements.append(f"coalesce(_code_{position}, 0)")
+        unseen.append(f"int({elements[-1]} = 0 AND NOT {is_blank.sql(raw)})")
     features = ", ".join(f"float({element})" for element in elements)
-    return rows.selectExpr(*map(quoted, examples.columns), f"array({features}) AS features", f"{' + '.join(unseen)} AS n_unseen")
+    return rows.selectExpr(
+        *map(quoted, examples.columns), f"array({features}) AS features", f"{' + '.join(unseen)} AS n_unseen"
+    )

@@ -4,7 +4,6 @@ All genomes are analysed at once, so "if the file names no gene" and "if any var
 upload rather than branches. Only keys travel through these joins; texts are joined on at the end.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +11,16 @@ from pyspark.sql import functions as F
 
 from helixrisk.functions.expressions import ColumnFunction
 from helixrisk.functions.text import clean, or_empty, squeezed, trimmed
-from helixrisk.functions.vcf import BASE_CHANGE_MARK
 from helixrisk.operators.ensemble import DECISION_COLUMNS
 from helixrisk.operators.frames import first_that_holds, or_zero
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.payload import PAIR_KEY
-from helixrisk.operators.signals import KINDS, SIGNAL_COLUMNS, line_tokens
-from helixrisk.staging import staged
+from helixrisk.operators.signals import SIGNAL_COLUMNS
+from helixrisk.staging import checkpointed, staged
 
 GENOME_FILE_NAME = r"(?i)\.vcf(\.gz)?\z"
+# Enough for some forty million curated tokens; with more the sieve lets more through, but stays correct.
+SIEVE_WORDS = 1 << 22
 TOKEN_KEY = ["kind", "token"]
 FINDING_COLUMNS = ("upload_id", *PAIR_KEY, *DECISION_COLUMNS, "variant_hit", "evidence_support", "summary")
 
@@ -36,37 +36,48 @@ def genome_requests(uploads: DataFrame) -> DataFrame:
 
 
 def curated_tokens(rows: DataFrame, reading: ColumnFunction = clean) -> DataFrame:
-    """Each row once for its variant and once for its allele, if filled, with the ``kind`` and ``token`` that match it."""
+    """Each row once for its variant and once for its allele, if filled, as ``kind`` and ``token``."""
     variant, allele = reading.sql("variant_haplotypes"), reading.sql("alleles")
     both = f"stack(2, 'variant', upper({variant}), 'allele', upper({allele})) AS (kind, token)"
     return rows.selectExpr("*", both).where("token != ''")
 
 
 @dataclass(frozen=True)
-class KnownTokens:
-    """The distinct variants and alleles that some curated row could match. Nearly all of a genome's are not."""
+class TokenSieve:
+    """A Bloom filter over the curated variants and alleles, which are a tiny share of those in a genome.
 
-    table: DataFrame
-    base_changes: bool
+    It drops the rest before any shuffle. As a table of at most ``size`` 64-bit words it can be broadcast however large
+    the evidence grows. The few unknown tokens that slip through match nothing in the exact joins that follow.
+    """
 
-    @classmethod
-    def of(cls, curated: DataFrame) -> "KnownTokens":
-        """Collect the tokens of rows that have ``variant_haplotypes`` and ``alleles``."""
-        return cls.stored(staged(curated_tokens(curated, squeezed).select(TOKEN_KEY).distinct()))
+    words: DataFrame
+    size: int
 
     @classmethod
-    def stored(cls, table: DataFrame) -> "KnownTokens":
-        """Wrap a stored table that has ``kind`` and ``token``."""
-        return cls(table.select(TOKEN_KEY), not table.where(F.col("token").contains(BASE_CHANGE_MARK)).isEmpty())
+    def of(cls, curated: DataFrame, size: int = SIEVE_WORDS) -> "TokenSieve":
+        """Build the filter from rows that have a ``token``."""
+        words = _with_sieve_bits(curated, size).groupBy("word").agg(F.bit_or("bits").alias("known"))
+        return cls(checkpointed(words), size)
+
+    def sift(self, tokens: DataFrame) -> DataFrame:
+        """Each genome's distinct genes, and those of its other tokens that may be curated."""
+        return (
+            _with_sieve_bits(tokens, self.size)
+            .join(F.broadcast(self.words), "word", "left")
+            .where("kind = 'gene' OR known & bits = bits")
+            .select(*SIGNAL_COLUMNS)
+            .distinct()
+        )
+
 
-    def relevant(self, tokens: DataFrame) -> DataFrame:
-        """Each genome's distinct genes and known tokens."""
-        marked = skew_safe_join(tokens, self.table.withColumn("known", F.lit(True)), TOKEN_KEY, "left")
-        return marked.where("kind = 'gene' OR known").select(*SIGNAL_COLUMNS).distinct()
+def _with_sieve_bits(rows: DataFrame, size: int) -> DataFrame:
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(digest, {shift}) & 63))" for shift in (40, 48, 56))
+    return rows.withColumn("digest", F.xxhash64("token")).selectExpr("*", f"pmod(digest, {size}) word", f"{bits} bits")
 
-    def found_in(self, lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-        """The :meth:`relevant` tokens of genome lines."""
-        return self.relevant(line_tokens(lines, kinds, self.base_changes))
+
+def evidence_sieve(evidence: DataFrame) -> TokenSieve:
+    """The sieve for everything that the evidence, or a payload made from it, can match."""
+    return TokenSieve.of(curated_tokens(evidence, squeezed))
 
 
 def token_genes(evidence: DataFrame) -> DataFrame:
@@ -77,8 +88,12 @@ def token_genes(evidence: DataFrame) -> DataFrame:
 def genome_genes(signals: DataFrame, genes_of_tokens: DataFrame) -> DataFrame:
     """Each genome's genes: those that it names or, if it names none, those of the evidence that its tokens match."""
     named = signals.where("kind = 'gene'").selectExpr("upload_id", "token AS gene", "'annotation' AS source")
-    unnamed = skew_safe_join(signals.where("kind != 'gene'"), named.select("upload_id").distinct(), ["upload_id"], "left_anti")
-    inferred = skew_safe_join(unnamed, genes_of_tokens, TOKEN_KEY).selectExpr("upload_id", "gene", "'evidence' AS source")
+    unnamed = skew_safe_join(
+        signals.where("kind != 'gene'"), named.select("upload_id").distinct(), ["upload_id"], "left_anti"
+    )
+    inferred = skew_safe_join(unnamed, genes_of_tokens, TOKEN_KEY).selectExpr(
+        "upload_id", "gene", "'evidence' AS source"
+    )
     return named.union(inferred.distinct())
 
 
@@ -91,17 +106,22 @@ class Genomes:
     genes: DataFrame
 
     @classmethod
-    def profile(cls, requests: DataFrame, relevant_signals: DataFrame, genes_of_tokens: DataFrame) -> "Genomes":
+    def profile(cls, requests: DataFrame, sifted: DataFrame, genes_of_tokens: DataFrame) -> "Genomes":
         """Store the signals and settle each requested genome's genes."""
-        signals = staged(relevant_signals)
+        signals = staged(sifted)
         genes = skew_safe_join(genome_genes(signals, genes_of_tokens), requests, ["upload_id"])
-        return cls(requests, signals, staged(genes.selectExpr("upload_id", "gene AS gene_key", "upper(drug_query) AS drug_key")))
+        return cls(
+            requests,
+            signals,
+            staged(genes.selectExpr("upload_id", "gene AS gene_key", "upper(drug_query) AS drug_key")),
+        )
 
     def match(self, candidates: DataFrame) -> DataFrame:
         """``upload_id``, ``row_id``, ``gene`` and ``variant_hit`` for the payload rows that each genome keeps.
 
-        A genome with a variant or allele hit keeps only its hits. Hits are therefore found first, through the token,
-        and genes are expanded into all their pairs only for the genomes that have none.
+        A genome with a variant or allele hit keeps only its hits. So its genes are first narrowed to those of their
+        distinct tokens that it has, and are expanded into all their pairs only if there are none. Neither a gene with
+        many pairs nor a token that many genes share then produces rows that are thrown away again.
         """
         wanted = ["gene_key", "drug_key"]
         offers = candidates.selectExpr(
@@ -112,14 +132,18 @@ class Genomes:
             "upper(gene) AS gene_key",
             "explode(array(upper(drug_name), '')) AS drug_key",
         )
-        hits = staged(
-            skew_safe_join(self.signals, curated_tokens(offers, or_empty), TOKEN_KEY)
-            .join(self.genes, ["upload_id", *wanted], "left_semi")
-            .selectExpr("upload_id", "row_id", "gene", "true AS variant_hit")
-            .distinct()
+        by_token, hit_key = curated_tokens(offers, or_empty), [*wanted, *TOKEN_KEY]
+        # A plain genotype can never equal a star allele.
+        gene_tokens = by_token.where("kind = 'variant' OR contains(token, '*')").select(hit_key).distinct()
+        held = skew_safe_join(self.genes, gene_tokens, wanted).join(self.signals, list(SIGNAL_COLUMNS), "left_semi")
+        hit_pairs = skew_safe_join(held, by_token, hit_key).selectExpr(
+            "upload_id", "row_id", "gene", "true AS variant_hit"
         )
+        hits = staged(hit_pairs.distinct())
         without_hits = skew_safe_join(self.genes, hits.select("upload_id").distinct(), ["upload_id"], "left_anti")
-        return hits.union(skew_safe_join(without_hits, offers, wanted).selectExpr("upload_id", "row_id", "gene", "false"))
+        return hits.union(
+            skew_safe_join(without_hits, offers, wanted).selectExpr("upload_id", "row_id", "gene", "false")
+        )
 
     def outcomes(self, matches: DataFrame) -> DataFrame:
         """Per request its ``status``, which says why there are no findings, ``n_records`` and ``gene_display``."""
@@ -155,6 +179,8 @@ def finding_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     def side(findings: DataFrame, name: str) -> DataFrame:
         return findings.select(*key, "weighted_prob", "weighted_pred").toDF(*key, f"{name}_prob", f"{name}_pred")
 
-    change = first_that_holds({"added": "old_pred IS NULL", "removed": "new_pred IS NULL", "flipped": "old_pred != new_pred"})
+    change = first_that_holds(
+        {"added": "old_pred IS NULL", "removed": "new_pred IS NULL", "flipped": "old_pred != new_pred"}
+    )
     compared = side(old, "old").join(side(new, "new"), key, "full").withColumn("change", change)
     return compared.dropna(subset=["change"]).select(*key, "change", "old_prob", "new_prob", "old_pred", "new_pred")

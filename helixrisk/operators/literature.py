@@ -103,7 +103,9 @@ def fill_from_searches(payload: DataFrame, hits: DataFrame, metadata: DataFrame,
 
     sources = {"pmids": "pmid", "best_pmid": "pmid", "best_title": "title", "best_year": "pub_year"}
     updates = {
-        name: F.expr(f"if(filled AND _found.{source} != '', _found.{source}, {name})") for name, source in sources.items()
+        name: F.expr(
+            f"if(filled AND _found.{source} != '', _found.{source}, {name})"
+        ) for name, source in sources.items()
     }
     return joined.withColumn("filled", filled).withColumns(updates).drop("_found", "_turn")
 

@@ -31,7 +31,7 @@ def build_lookup(evidence: DataFrame) -> DataFrame:
 
 
 def extend_lookup(stored: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Append the names that ``stored`` lacks, marked ``is_new``, without moving any code that a model was trained on."""
+    """Append the names that ``stored`` lacks, marked ``is_new``, without moving a code that a model relies on."""
     next_codes = stored.groupBy("kind").agg((F.max("code") + 1).alias("next_code"))
     new = _numbered(_entities(evidence).join(stored, _ENTITY, "left_anti"))
     # There are two kinds, so the broadcast has at most two rows.
@@ -43,10 +43,16 @@ def extend_lookup(stored: DataFrame, evidence: DataFrame) -> DataFrame:
 
 def lookup_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """How each name's code differs between two lookups, and what its stored code would now decode to."""
-    changes = {"added": "stored_code IS NULL", "dropped": "rebuilt_code IS NULL", "moved": "stored_code != rebuilt_code"}
+    changes = {
+        "added": "stored_code IS NULL",
+        "dropped": "rebuilt_code IS NULL",
+        "moved": "stored_code != rebuilt_code",
+    }
     decoded = stored.join(rebuilt.withColumnRenamed("name", "decodes_to"), ["kind", "code"], "left")
     return (
         decoded.withColumnRenamed("code", "stored_code")
         .join(rebuilt.withColumnRenamed("code", "rebuilt_code"), _ENTITY, "full")
-        .select(*_ENTITY, "stored_code", "rebuilt_code", first_that_holds(changes, "same").alias("change"), "decodes_to")
+        .select(
+            *_ENTITY, "stored_code", "rebuilt_code", first_that_holds(changes, "same").alias("change"), "decodes_to"
+        )
     )

@@ -48,7 +48,9 @@ def with_evidence(pairs: DataFrame, evidence: DataFrame) -> DataFrame:
     # Both sides arrive partitioned by the id. As an equality the names would join the key and cost two more shuffles.
     same_names = F.array("gene", "drug_name").between(F.col("_names"), F.col("_names"))
     joined = pairs.join(first, (F.col("row_id") == F.col("_row_id")) & same_names, "left")
-    return joined.selectExpr(*pairs.columns, "evidence_no", *(f"{as_read.sql(name)} AS {name}" for name in EVIDENCE_DETAILS))
+    return joined.selectExpr(
+        *pairs.columns, "evidence_no", *(f"{as_read.sql(name)} AS {name}" for name in EVIDENCE_DETAILS)
+    )
 
 
 def build_payload(predictions: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def build_payload(predictions: DataFrame, evidence: DataFrame) -> DataFrame:
 
 
 def summarise(payload: DataFrame) -> DataFrame:
-    """Write, or rewrite, each row's ``summary`` and ``evidence_support``. Without a ``pmids`` column no ids are cited."""
+    """Write, or rewrite, each row's ``summary`` and ``evidence_support``. Without ``pmids`` no ids are cited."""
     columns = payload.columns
     return payload.withColumns({"summary": summary_text(columns), "evidence_support": support_text(columns)})
 
@@ -100,7 +102,7 @@ def merge_with_evidence(
 def upsert_predictions(stored: DataFrame, predictions: DataFrame, evidence: DataFrame) -> DataFrame:
     """Merge later predictions into a stored payload, adding each row's ``action`` and ``previous_prob``.
 
-    Evidence is looked up only for the pairs that the delivery wins. A prediction that is already stored changes nothing.
+    Only the pairs that the delivery wins are rebuilt. A prediction that is already stored changes nothing.
     """
     standing = stored.select(
         "row_id", F.col("weighted_prob").alias("previous_prob"), F.col("prediction_no").alias("_previous_no")

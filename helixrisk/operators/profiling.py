@@ -22,7 +22,9 @@ def column_profile(table: DataFrame) -> DataFrame:
     """
     names = [name for name, kind in table.dtypes if kind == "string"]
     stacked = ", ".join(f"{literal(name)}, {quoted(name)}" for name in names)
-    cells = table.selectExpr(f"stack({len(names)}, {stacked}) AS (column_name, raw)").groupBy("column_name", "raw").count()
+    cells = table.selectExpr(f"stack({len(names)}, {stacked}) AS (column_name, raw)").groupBy(
+        "column_name", "raw"
+    ).count()
     # A weightless cell per column keeps the column in the report when the table has no rows.
     weightless = table.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode(array({literals(*names)}))", "NULL", "0")
     conditions = {
@@ -105,7 +107,9 @@ def gene_spellings(evidence: DataFrame) -> DataFrame:
 
 def alias_groups(evidence: DataFrame) -> DataFrame:
     """Group the gene names that raw evidence rows tie together, directly or through a chain of other names."""
-    links = gene_spellings(evidence).select(F.array_min("names").alias("anchor"), F.explode_outer("names").alias("name"))
+    links = gene_spellings(evidence).select(
+        F.array_min("names").alias("anchor"), F.explode_outer("names").alias("name")
+    )
     members = checkpointed(connected_components(links.dropna(subset=["name"])).toDF("name", "group_name"))
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
     return skew_safe_join(members, sizes, ["group_name"]).select("name", "group_name", "group_size")

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from helixrisk.functions.expressions import quoted
 from helixrisk.staging import checkpointed
 
 
@@ -35,8 +36,12 @@ def running_totals(
     """
     sliced = checkpointed(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     cell = ["_slice", *keys]
-    carries = {name: f"_carry_{name}" for name in totals}
+    so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = sliced.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+    if sliced.rdd.getNumPartitions() <= 1:
+        return summed.drop("_slice")
 
+    carries = {name: f"_carry_{name}" for name in totals}
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(cell)
@@ -44,9 +49,10 @@ def running_totals(
         .withColumns({carry: F.sum(carry).over(earlier) for carry in carries.values()})
         .dropna(subset=list(carries.values()))
     )
-    so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: F.sum(value).over(so_far) + F.coalesce(carries[name], F.lit(0)) for name, value in totals.items()}
-    return sliced.join(F.broadcast(carried), cell, "left").withColumns(sums).select(*frame.columns, *totals)
+    complete = {name: F.col(name) + F.zeroifnull(carry) for name, carry in carries.items()}
+    return summed.join(F.broadcast(carried), cell, "left").withColumns(complete).select(
+        *map(quoted, frame.columns), *totals
+    )
 
 
 def with_position(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

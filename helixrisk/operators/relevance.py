@@ -7,7 +7,7 @@ it, so neither the analysis nor the matching records may be enumerated per quest
 1. A dictionary join finds the terms that each question mentions.
 2. Every choice of one mentioned term or "any" per field is a *cell*. Among a cell's records with the same decision,
    those with a higher probability score at least as much as one that matches nothing beyond the cell. So the best two
-   records of a question are among the best two per decision of its cells, and these leaders are shared by all questions.
+   records of a question are among the best two per decision of its cells, and all questions share these leaders.
 3. A cell holds one id at most, so the records citing a question's ids are added where it names several.
 4. An analysis with fewer records than the question has cells is simply scored whole.
 """
@@ -29,7 +29,13 @@ from helixrisk.operators.uploads import STORED_ROUTE
 from helixrisk.staging import staged, together
 
 # What a mention of each trait adds to a record's score.
-TRAIT_POINTS = {"gene": 4.0, "drug_name": 4.0, "phenotype_category": 1.5, "phenotype_dominant": 1.5, "significance": 1.5}
+TRAIT_POINTS = {
+    "gene": 4.0,
+    "drug_name": 4.0,
+    "phenotype_category": 1.5,
+    "phenotype_dominant": 1.5,
+    "significance": 1.5,
+}
 # The words that ask for a decision, and the decision that each favours by one point.
 DECISION_WORDS = {"toxic": 1, "safe": 0}
 PERCENT_DIVISOR = 200
@@ -89,7 +95,8 @@ class RecordIndex:
             .union(skew_safe_join(asked.where(scored_whole), members, ["scope"]).select(pair))
             .distinct()
         )
-        scored = skew_safe_join(candidates, records, ["row_id"]).join(asked, "question_id").withColumn("score", _score())
+        paired = skew_safe_join(candidates, records, ["row_id"]).join(asked, "question_id")
+        scored = paired.withColumn("score", _score())
         best = top_per_key(scored, ["question_id"], [F.desc("score"), "prediction_no"], TOP_RECORDS)
         return best.select("question_id", "route", "rank", "row_id", "score")
 
@@ -115,7 +122,8 @@ class RecordIndex:
     def _records(self, asked: DataFrame) -> DataFrame:
         """The traits with ``pmids``, cut down to the ids that some question names."""
         named = asked.select(F.explode(_named("pmid")).alias("pmid")).distinct()
-        ids = skew_safe_join(self.cited, named, ["pmid"], "left_semi").groupBy("row_id").agg(F.collect_set("pmid").alias("pmids"))
+        citing = skew_safe_join(self.cited, named, ["pmid"], "left_semi")
+        ids = citing.groupBy("row_id").agg(F.collect_set("pmid").alias("pmids"))
         return self.traits.join(ids, "row_id", "left").withColumn("pmids", F.coalesce("pmids", F.array()))
 
 
@@ -124,7 +132,9 @@ def _cells(questions: DataFrame) -> DataFrame:
     for field in _FIELDS:
         questions = questions.selectExpr("*", f"explode(array_append(named_{field}, '')) AS {field}")
     uses = F.transform(F.array(*_FIELDS), lambda term: term != "")
-    return questions.select("question_id", "scope", uses.alias("uses"), F.concat_ws(_CELL_SEPARATOR, *_FIELDS).alias("cell"))
+    return questions.select(
+        "question_id", "scope", uses.alias("uses"), F.concat_ws(_CELL_SEPARATOR, *_FIELDS).alias("cell")
+    )
 
 
 def _leaders(cells: DataFrame, members: DataFrame, records: DataFrame) -> DataFrame:

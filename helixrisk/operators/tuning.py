@@ -117,7 +117,9 @@ def fit_weights(predictions: DataFrame) -> DataFrame:
         if best is None or best.is_optimal():
             break
         step = _newton_target(best) - best.weights
-        tried = min(_measure(rows, [best.weights + share * step for share in STEP_SHARES]), key=lambda point: point.loss)
+        tried = min(
+            _measure(rows, [best.weights + share * step for share in STEP_SHARES]), key=lambda point: point.loss
+        )
         if tried.loss >= best.loss:
             break
         best = tried

@@ -40,13 +40,17 @@ class StoredSelections:
     def resolve(cls, uploads: DataFrame, payload: DataFrame) -> "StoredSelections":
         """Match every distinct drug query once against the payload's distinct drug names."""
         typed = trimmed("drug_query")
-        requests = uploads.where(~is_genome_file()).select("upload_id", typed.alias("typed"), F.lower(typed).alias("query"))
+        requests = uploads.where(~is_genome_file()).select(
+            "upload_id", typed.alias("typed"), F.lower(typed).alias("query")
+        )
         drugs = staged(
             _by_drug_name(payload)
             .groupBy("name")
             .agg(F.count("*").alias("n_rows"), F.min(F.struct("prediction_no", "gene", "drug_name")).alias("first"))
         )
-        matched = match_names(requests.select("query").distinct(), drugs.select("name").where(F.col("name") != ANY_DRUG))
+        matched = match_names(
+            requests.select("query").distinct(), drugs.select("name").where(F.col("name") != ANY_DRUG)
+        )
         scope = F.when(F.col("tier") == "substring", F.concat(F.lit("fragment:"), "query")).otherwise(
             F.concat(F.lit("drug:"), "name")
         )
@@ -79,7 +83,9 @@ class Analyses:
 
     def register(self) -> DataFrame:
         """One row per upload with :data:`REGISTER_COLUMNS` and the ``scope`` of its records."""
-        genome_rows = self.genomes.outcomes(self.matches).select("*", F.lit(GENOME_ROUTE).alias("route"), _genome_scope())
+        genome_rows = self.genomes.outcomes(self.matches).select(
+            "*", F.lit(GENOME_ROUTE).alias("route"), _genome_scope()
+        )
         stored_rows = self.stored.per_upload().select(
             "upload_id",
             F.lit(STORED_ROUTE).alias("route"),

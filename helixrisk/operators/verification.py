@@ -50,7 +50,8 @@ def verdicts(payload: DataFrame, key: str = "row_id") -> DataFrame:
     breaks[ALL_RULES] = " + ".join(breaks.values())
     totals = ", ".join(
         f"""struct('{rule}' AS rule, count(*) AS n_checked, coalesce(sum({count}), 0) AS n_violations,
-                   count_if({count} > 0) AS n_failed_rows, min(if({count} > 0, key, NULL)) AS {quoted(f"first_{key}")})"""
+                   count_if({count} > 0) AS n_failed_rows,
+                   min(if({count} > 0, key, NULL)) AS {quoted(f"first_{key}")})"""
         for rule, count in breaks.items()
     )
     report = _checked(payload, key).selectExpr(f"array({totals}) AS totals").selectExpr("inline(totals)")

@@ -11,8 +11,8 @@ from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, PROBABILITIES, Weights
 from helixrisk.operators.findings import (
     FINDING_COLUMNS,
     Genomes,
-    KnownTokens,
     describe_findings,
+    evidence_sieve,
     finding_changes,
     genome_requests,
     token_genes,
@@ -20,7 +20,7 @@ from helixrisk.operators.findings import (
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.payload import EVIDENCE_DETAILS, PAIR_KEY, summarise, with_evidence
 from helixrisk.operators.ranking import first_per_key
-from helixrisk.operators.signals import signals
+from helixrisk.operators.signals import line_tokens, signals
 from helixrisk.operators.uploads import Analyses, StoredSelections
 from helixrisk.plans import prepared
 from helixrisk.plans.quarantine import RELEASE_INPUTS, with_quarantine
@@ -31,21 +31,22 @@ from helixrisk.staging import staged, together
 
 
 def profile_genomes(inputs: Inputs, out: str | None = None) -> Genomes:
-    """Read the uploaded genome files once. With ``out``, all their detected genes, variants and alleles are published."""
+    """Read the uploaded genome files once. With ``out``, all their genes, variants and alleles are published."""
     lines, evidence = inputs.read("vcf_lines"), prepared.evidence(inputs)
     if out is None:
-        relevant = KnownTokens.of(evidence).found_in(lines)
+        sifted = evidence_sieve(evidence).sift(line_tokens(lines))
     else:
-        known, detected = together(
-            inputs.spark, partial(KnownTokens.of, evidence), partial(publish, signals(lines), f"{out}/detected_signals")
-        )
-        relevant = known.relevant(detected)
-    return Genomes.profile(genome_requests(inputs.read("uploads")), relevant, token_genes(evidence))
+        detect = partial(publish, signals(lines), f"{out}/detected_signals")
+        sieve, detected = together(inputs.spark, partial(evidence_sieve, evidence), detect)
+        sifted = sieve.sift(detected)
+    return Genomes.profile(genome_requests(inputs.read("uploads")), sifted, token_genes(evidence))
 
 
 def genome_findings(inputs: Inputs) -> DataFrame:
     """Every genome's findings with all payload columns, for reports that publish nothing."""
-    genomes, payload = together(inputs.spark, partial(profile_genomes, inputs), lambda: staged(prepared.payload(inputs)))
+    genomes, payload = together(
+        inputs.spark, partial(profile_genomes, inputs), lambda: staged(prepared.payload(inputs))
+    )
     return describe_findings(genomes.match(payload), payload)
 
 
@@ -80,7 +81,9 @@ def analyse_genomes_live(inputs: Inputs, models: str, out: str, weights: Weights
 
     def work() -> DataFrame:
         genomes, candidates = together(
-            inputs.spark, partial(profile_genomes, inputs), lambda: staged(with_evidence(pairs, prepared.evidence(inputs)))
+            inputs.spark, partial(profile_genomes, inputs), lambda: staged(
+                with_evidence(pairs, prepared.evidence(inputs))
+            )
         )
         matches = genomes.match(candidates)
         needed = skew_safe_join(examples, staged(matches.select("row_id").distinct()), ["row_id"], "left_semi")
@@ -137,7 +140,9 @@ def process_uploads(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS
         lambda: publish(analyses.register(), f"{out}/register"),
         lambda: publish(analyses.stored.members(), f"{out}/stored_selections"),
         lambda: publish_by_key(
-            describe_findings(matches, analyses.payload).select(*FINDING_COLUMNS), f"{out}/findings_csv", by_upload, "csv"
+            describe_findings(matches, analyses.payload).select(
+                *FINDING_COLUMNS
+            ), f"{out}/findings_csv", by_upload, "csv"
         ),
         lambda: publish_by_key(
             describe_findings(matches, staged(nested_records(analyses.payload))), f"{out}/records", by_upload, "json"

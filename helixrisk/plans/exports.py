@@ -45,7 +45,9 @@ def export_one(payload: DataFrame, out: str, gene: str, drug: str | None = None)
     outcome = request_status(request, payload).first()
     if outcome.file_name is None:
         raise InvalidInputError(f"Cannot export gene {gene!r} and drug {drug!r}: {outcome.status}")
-    rows = toxic_exports(request, payload).orderBy("position") if outcome.mode == "toxic" else detail_exports(request, payload)
+    rows = toxic_exports(request, payload).orderBy("position") if outcome.mode == "toxic" else detail_exports(
+        request, payload
+    )
     # Drug names may hold slashes and other characters that mean something in a path.
     folder = re.sub(r"[^\w-]", "_", outcome.file_name.removesuffix(".csv"))
     return publish(rows.drop(*EXPORT_KEY), f"{out}/{folder}", "csv")

@@ -60,5 +60,7 @@ def cut_sample(inputs: Inputs, out: str, size: int = 20) -> DataFrame:
         lambda: publish(evidence, f"{out}/evidence", "csv"),
     )
     publish_report(inputs.spark, f"{out}/reports/sample", {"requested_size": size, "fell_back_to_all_rows": fell_back})
-    listed = examples.select(F.lit("ml_examples").alias("source"), F.col("example_no").alias("row_no"), *PAIR_KEY, "label")
+    listed = examples.select(
+        F.lit("ml_examples").alias("source"), F.col("example_no").alias("row_no"), *PAIR_KEY, "label"
+    )
     return listed.union(evidence.select(F.lit("evidence"), "evidence_no", *PAIR_KEY, F.lit(None)))

@@ -6,9 +6,21 @@ from pyspark.sql import functions as F
 from helixrisk.sources.batches import AppendTable
 from helixrisk.sources.landed import EVIDENCE_FILES, GENOME_FILES, FileFormat, audit_files
 from helixrisk.sources.published import publish
+from helixrisk.sources.raw_files import dropped_files, genome_lines, genome_uploads
 from helixrisk.sources.tables import Inputs
 
 
+def import_genomes(spark: SparkSession, files: str, out: str, drug: str | None = None) -> DataFrame:
+    """Turn a VCF file, or a folder of them, into the ``uploads`` and ``vcf_lines`` tables that an analysis reads."""
+    publish(genome_lines(spark, files), f"{out}/vcf_lines")
+    return publish(genome_uploads(spark, files, drug), f"{out}/uploads")
+
+
+def land_files(spark: SparkSession, files: str, out: str) -> DataFrame:
+    """Turn a drop folder into the ``landed_files`` table that the audit, the ingest and the evidence merge read."""
+    return publish(dropped_files(spark, files), f"{out}/landed_files")
+
+
 def loaded_files(spark: SparkSession, folder: str, family: FileFormat) -> AppendTable:
     """The table that holds a family's loaded rows together with each file's receipt."""
     cells = ", ".join(f"{name} string" for name in family.columns)

@@ -79,8 +79,8 @@ def _seed_pair_evidence(inputs: Inputs, out: str) -> None:
 def merge_evidence_files(inputs: Inputs, out: str) -> DataFrame:
     """Merge landed evidence files into the stored table of each pair's strongest evidence, each file exactly once.
 
-    A version holds the ``pairs``, the ledger of ``files`` (where rejected ones have a reason) and this merge's
-    ``unresolved`` records. They become visible together, so a restart can count no file twice.
+    A version holds the ``pairs``, the ledger of all ``files`` seen, and this merge's rejected files and unresolved
+    records. They become visible together, so a restart can count no file twice.
     """
     spark, table = inputs.spark, f"{out}/{PAIR_EVIDENCE}"
     landed = inputs.read("landed_files")
@@ -91,13 +91,14 @@ def merge_evidence_files(inputs: Inputs, out: str) -> DataFrame:
     ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{previous}/files")
     pending = landed.join(ledger.select("file_id").union(resent.select("file_id")), "file_id", "left_anti")
     unpacked = staged(EVIDENCE_FILES.unpack(pending))
-    records = EVIDENCE_FILES.rows(unpacked)
+    records, receipts = EVIDENCE_FILES.rows(unpacked), EVIDENCE_FILES.receipts(unpacked)
     timed = resolve_evidence(records).join(landed.select("file_id", "landed_at"), "file_id")
     delivered = _strongest_per_pair(timed, ["landed_at", "file_id", "record_no"], F.col("file_id"))
     parts = {
         "pairs": _merge_pairs(spark.read.parquet(f"{previous}/pairs"), delivered),
-        "files": ledger.unionByName(EVIDENCE_FILES.receipts(unpacked)),
-        "unresolved": unresolved_evidence(records),
+        "files": ledger.unionByName(receipts),
+        "quarantined_files": receipts.dropna(subset=["reason"]),
+        "quarantined_records": unresolved_evidence(records),
     }
     with new_version(spark, table) as folder:
         together(spark, *(lambda name=name: parts[name].write.parquet(f"{folder}/{name}") for name in parts))

@@ -11,7 +11,7 @@ from helixrisk.operators.literature import attach_literature
 from helixrisk.operators.payload import build_payload, summarise
 from helixrisk.operators.verification import verdicts, violations
 from helixrisk.plans import prepared
-from helixrisk.plans.quarantine import RELEASE_INPUTS, with_quarantine
+from helixrisk.plans.quarantine import RELEASE_INPUTS, quarantine, with_quarantine
 from helixrisk.sources.published import (
     current_version,
     publish,
@@ -45,16 +45,18 @@ def unsummarised_payload(predictions: DataFrame, evidence: DataFrame) -> DataFra
 
 def finalize(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Publish each pair's strongest prediction beside its first evidence row, and report how many rows that kept."""
-    predictions, evidence = prepared.predictions(inputs, weights), prepared.evidence(inputs)
+    rows = unsummarised_payload(prepared.predictions(inputs, weights), prepared.evidence(inputs))
 
-    def work() -> DataFrame:
-        payload, before = together(
-            inputs.spark, lambda: publish(unsummarised_payload(predictions, evidence), f"{out}/{PAYLOAD}"), predictions.count
-        )
-        publish_report(inputs.spark, f"{out}/reports/finalize", {"valid_predictions": before, "pairs": payload.count()})
-        return payload
+    def count_valid() -> int:
+        return inputs.read("scored_predictions").count() - quarantine(inputs, out, "scored_predictions").count()
 
-    return with_quarantine(inputs, out, RELEASE_INPUTS, work)
+    payload, valid, _ = together(
+        inputs.spark, lambda: publish(rows, f"{out}/{PAYLOAD}"), count_valid, lambda: quarantine(
+            inputs, out, "evidence"
+        )
+    )
+    publish_report(inputs.spark, f"{out}/reports/finalize", {"valid_predictions": valid, "pairs": payload.count()})
+    return payload
 
 
 def add_literature(payload: DataFrame, inputs: Inputs, out: str) -> DataFrame:

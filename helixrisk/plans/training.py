@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.models import diagnostics
-from helixrisk.models.folder import ModelFolder, Scorer, probability
+from helixrisk.models.folder import LOOKUP, ModelFolder, Scorer, probability
 from helixrisk.models.network import NetworkSettings, fit_network
 from helixrisk.models.training_set import TrainingSet
 from helixrisk.models.trees import TREE_A, TREE_B, BoostingSettings, fit_trees
@@ -58,7 +58,9 @@ def _training_stamp(inputs: Inputs, options: TrainingOptions) -> str:
 
 def _prepare(inputs: Inputs, folder: ModelFolder, options: TrainingOptions) -> tuple[TrainingSet, FeatureSchema]:
     """Save the lookup, reuse or create the schema, set unusable rows aside, and encode and split the rest."""
-    codes = prepared.lookup(inputs)
+    # A lookup rebuilt from newer evidence would move the codes, so a saved one is kept unless code tables are given.
+    keep_saved = folder.has(LOOKUP) and prepared.lookup_tables(inputs) == ["evidence"]
+    codes = folder.load_lookup() if keep_saved else prepared.lookup(inputs)
     examples = prepared.examples(inputs, codes)
 
     def training_set() -> tuple[TrainingSet, FeatureSchema]:
@@ -92,7 +94,9 @@ def train_models(
         else:
             classifier = fit_trees(data, getattr(options, name))
             details = {"n_trees": classifier.n_trees}
-        scored = staged(data.rows.withColumns({"model": F.lit(name), "score": probability(classifier)}).drop("features"))
+        scored = staged(
+            data.rows.withColumns({"model": F.lit(name), "score": probability(classifier)}).drop("features")
+        )
         metrics = binary_metrics(scored.where(F.col("split") == VALIDATION), ["model"]).select(*METRIC_COLUMNS).first()
         validation = metrics.asDict() if metrics else dict.fromkeys(METRIC_COLUMNS)
         publish_report(spark, f"{models}/reports/{name}", validation)
@@ -129,7 +133,9 @@ def score_examples(inputs: Inputs, models: str, out: str) -> DataFrame:
     """Score every feature row with the three saved models, using the saved lookup and feature schema."""
     scorer = ModelFolder(inputs.spark, models).load_scorer()
     scored = scored_rows(prepared.examples(inputs, scorer.lookup), scorer)
-    return with_quarantine(inputs, out, ["ml_examples"], lambda: publish(scored, f"{out}/{SCORED}"), codes=scorer.lookup)
+    return with_quarantine(
+        inputs, out, ["ml_examples"], lambda: publish(scored, f"{out}/{SCORED}"), codes=scorer.lookup
+    )
 
 
 def release_training(
@@ -168,7 +174,7 @@ def quick_sample(
 ) -> DataFrame:
     """Smoke-test every stage, training included, on the first examples and their evidence.
 
-    Models and outputs go to ``quick_sample`` subfolders, apart from the full ones. The first stage to fail stops the run.
+    Models and outputs go to ``quick_sample`` subfolders, apart from the full ones. Any failure stops the run.
     """
     out = f"{out}/quick_sample"
     cut_sample(inputs, f"{out}/sample", size)
@@ -178,7 +184,9 @@ def quick_sample(
     return release.join(counts, "row_id")
 
 
-def validate_on_unseen_pairs(inputs: Inputs, out: str, settings: BoostingSettings = diagnostics.FOLD_TREES) -> DataFrame:
+def validate_on_unseen_pairs(
+    inputs: Inputs, out: str, settings: BoostingSettings = diagnostics.FOLD_TREES
+) -> DataFrame:
     """Estimate quality on pairs that the trees never saw, and report AUC, accuracy and log loss per fold."""
     examples = prepared.examples(inputs)
     schema = ModelFolder(inputs.spark, f"{out}/holdout").load_schema(partial(infer_schema, examples))

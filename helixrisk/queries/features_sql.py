@@ -3,15 +3,16 @@
 from helixrisk.queries.release_sql import EVIDENCE_RESOLVE
 from helixrisk.queries.text_sql import clean, derived_id, number, zero_or_one
 
-FIELDS = """gene_enc drug_enc atc_level2_enc atc_level4_enc significance_enc pmid_n is_rsid is_starallele has_copy_number
-    variant_len sentence_len_w notes_len_w phenotype_category""".split()
+FIELDS = """gene_enc drug_enc atc_level2_enc atc_level4_enc significance_enc pmid_n is_rsid is_starallele
+    has_copy_number variant_len sentence_len_w notes_len_w phenotype_category""".split()
 
 _STORED = "SELECT 'gene' AS kind, name, code FROM gene_codes UNION ALL SELECT 'drug', name, code FROM drug_codes"
 _NAMES = f"""
     WITH resolved AS ({EVIDENCE_RESOLVE})
     SELECT 'gene' AS kind, gene AS name FROM resolved UNION SELECT 'drug', drug_name FROM resolved"""
 
-ENTITY_LOOKUP_BUILD = f"SELECT kind, name, row_number() OVER (PARTITION BY kind ORDER BY name) - 1 AS code FROM ({_NAMES})"
+ENTITY_LOOKUP_BUILD = f"""
+    SELECT kind, name, row_number() OVER (PARTITION BY kind ORDER BY name) - 1 AS code FROM ({_NAMES})"""
 
 ENTITY_LOOKUP_EXTEND = f"""
     WITH kept AS ({_STORED})
@@ -50,7 +51,9 @@ LABELLED_EXAMPLES = f"{USABLE_EXAMPLES} AND label IS NOT NULL"
 
 
 def _cells(examples: str) -> str:
-    cells = ", ".join(f"struct_pack(field := '{name}', position := {at}, raw := {name})" for at, name in enumerate(FIELDS, 1))
+    cells = ", ".join(
+        f"struct_pack(field := '{name}', position := {at}, raw := {name})" for at, name in enumerate(FIELDS, 1)
+    )
     return f"""
     SELECT *, {clean("raw")} AS value, {number("raw")} AS amount
     FROM (SELECT example_no, label, unnest([{cells}], recursive := true) FROM ({examples}))"""
@@ -73,7 +76,8 @@ def _codes(cells: str) -> str:
 
 def encoded(examples: str, training: str) -> str:
     return f"""
-    SELECT example_no, label, list(coalesce(if(kind = 'numeric', amount, code), 0)::FLOAT ORDER BY c.position) AS features,
+    SELECT example_no, label, list(coalesce(if(kind = 'numeric', amount, code), 0)::FLOAT
+           ORDER BY c.position) AS features,
            (count(*) FILTER (kind = 'categorical' AND value <> '' AND code IS NULL))::INT AS n_unseen
     FROM ({_cells(examples)}) c JOIN ({_schema(training)}) s ON s.name = c.field
     LEFT JOIN ({_codes(_cells(training))}) USING (field, value) GROUP BY example_no, label"""
@@ -101,4 +105,5 @@ SAMPLE_WITH_EVIDENCE = f"""
                 WHERE example_no IN (SELECT example_no FROM head) OR (SELECT count(DISTINCT label) FROM head) < 2)
     SELECT 'ml_examples' AS source, example_no AS row_no, row_id, gene, drug_name, label FROM sampled
     UNION ALL
-    SELECT 'evidence', evidence_no, row_id, gene, drug_name, NULL FROM ({EVIDENCE_RESOLVE}) SEMI JOIN sampled USING (row_id)"""
+    SELECT 'evidence', evidence_no, row_id, gene, drug_name, NULL
+    FROM ({EVIDENCE_RESOLVE}) SEMI JOIN sampled USING (row_id)"""

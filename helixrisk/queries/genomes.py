@@ -48,7 +48,7 @@ def vcf_gene_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genome file's genes, inferred from known variants and alleles where the file names none."""
     inputs = Inputs(spark, data_dir)
     evidence = prepared.evidence(inputs)
-    relevant = staged(findings.KnownTokens.of(evidence).found_in(inputs.read("vcf_lines")))
+    relevant = staged(findings.evidence_sieve(evidence).sift(signals.line_tokens(inputs.read("vcf_lines"))))
     return findings.genome_genes(relevant, findings.token_genes(evidence))
 
 

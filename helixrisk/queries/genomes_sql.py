@@ -4,7 +4,8 @@ from helixrisk.queries.release_sql import EARLIER_SCORES, FINALIZE_PAYLOAD, RESO
 from helixrisk.queries.text_sql import SPACE, clean, trimmed
 
 VCF_RECORDS = f"""
-    WITH texts AS (SELECT DISTINCT upload_id, line_no, {trimmed("line")} AS text FROM vcf_lines WHERE line NOT LIKE '#%'),
+    WITH texts AS (SELECT DISTINCT upload_id, line_no, {trimmed("line")} AS text FROM vcf_lines
+        WHERE line NOT LIKE '#%'),
     parts AS (SELECT *, if(len(string_split(text, chr(9))) >= 8, string_split(text, chr(9)),
                            regexp_split_to_array(text, '{SPACE}+')) AS f FROM texts)
     SELECT upload_id, line_no, upper({clean("f[1]")}) AS chrom, regexp_replace(chrom, '^CHR', '') AS chrom_short,
@@ -28,16 +29,20 @@ def _values(keys: str) -> str:
 
 
 _MARKED = ", ".join(
-    f"regexp_extract(info, '(?i)(?:{marker})=([^;]+)', 1)" for marker in ("gene|genename", "genesymbol", "geneinfo", "hgnc|hgnc_id")
+    f"regexp_extract(info, '(?i)(?:{marker})=([^;]+)', 1)" for marker in (
+        "gene|genename", "genesymbol", "geneinfo", "hgnc|hgnc_id"
+    )
 )
 _KEYED = _values("GENE GENES GENE_NAME GENE_SYMBOL GENENAME GENESYMBOL SYMBOL HGNC HGNC_ID GENEINFO")
 _ANNOTATIONS = """if(contains(upper(info), 'ANN='), regexp_extract(info, '(?i)ANN=([^;]*)', 1),
     regexp_extract(info, '(?i)CSQ=([^;]*)', 1))"""
-_ANNOTATED = f"array_to_string(flatten([string_split(item, '|')[4:5] FOR item IN string_split({_ANNOTATIONS}, ',')]), '|')"
+_ANNOTATED = f"""
+    array_to_string(flatten([string_split(item, '|')[4:5] FOR item IN string_split({_ANNOTATIONS}, ',')]), '|')"""
 
 _GENE_MENTIONS = f"""
     WITH records AS ({VCF_RECORDS})
-    SELECT upload_id, line_no, piece AS token FROM {_pieces(f"concat_ws(',', {_MARKED}, {_KEYED})", "|,")} WHERE piece <> '.'
+    SELECT upload_id, line_no, piece AS token FROM {_pieces(f"concat_ws(',', {_MARKED}, {_KEYED})", "|,")}
+    WHERE piece <> '.'
     UNION ALL SELECT upload_id, line_no, piece FROM {_pieces(_ANNOTATED, "|")}"""
 VCF_GENE_SIGNALS = f"SELECT DISTINCT upload_id, token AS gene FROM ({_GENE_MENTIONS})"
 
@@ -51,7 +56,8 @@ _VARIANT_MENTIONS = f"""
         UNION ALL SELECT upload_id, line_no, unnest([chrom, chrom_short]) || ':' || pos FROM records
                   WHERE chrom <> '' AND pos <> ''
         UNION ALL SELECT upload_id, line_no,
-                         unnest([chrom || ':' || pos || ':', chrom_short || ':' || pos || ':', '']) || ref || '>' || piece
+                         unnest([chrom || ':' || pos || ':', chrom_short || ':' || pos || ':', '']) || ref || '>'
+                             || piece
                   FROM {_pieces("alt", ",")}
         UNION ALL SELECT upload_id, line_no, piece FROM {_pieces(_RS_VALUES, ",")} WHERE piece NOT IN ('.', '-')
         UNION ALL SELECT upload_id, line_no, piece FROM {_pieces(_SAMPLES, "/:")} WHERE {_RS_ID})
@@ -102,11 +108,13 @@ def _findings(payload: str) -> str:
         SELECT u.upload_id, p.*, v.token IS NOT NULL OR a.token IS NOT NULL AS variant_hit
         FROM uploads u JOIN ({_GENOME_GENES}) g ON g.upload_id = u.upload_id
         JOIN ({summarised(f"SELECT *, '-' AS pmids FROM ({payload})")}) p ON upper(p.gene) = g.gene
-        LEFT JOIN (FROM signals WHERE kind = 'variant') v ON v.upload_id = u.upload_id AND v.token = upper(variant_haplotypes)
+        LEFT JOIN (FROM signals WHERE kind = 'variant') v ON v.upload_id = u.upload_id
+            AND v.token = upper(variant_haplotypes)
         LEFT JOIN (FROM signals WHERE kind = 'allele') a ON a.upload_id = u.upload_id AND a.token = upper(alleles)
         WHERE (file_name ILIKE '%.vcf' OR file_name ILIKE '%.vcf.gz')
           AND upper({trimmed("coalesce(drug_query, '')")}) IN ('', upper(p.drug_name)))
-    SELECT upload_id, row_id, gene, drug_name, weighted_prob, weighted_pred, majority_pred, variant_hit, evidence_support, summary
+    SELECT upload_id, row_id, gene, drug_name, weighted_prob, weighted_pred, majority_pred, variant_hit,
+           evidence_support, summary
     FROM candidates QUALIFY variant_hit = max(variant_hit) OVER (PARTITION BY upload_id)"""
 
 
@@ -115,13 +123,16 @@ VCF_ANALYSIS = _findings(FINALIZE_PAYLOAD)
 VCF_REANALYSIS_CHANGES = f"""
     SELECT upload_id, row_id,
            CASE WHEN o.gene IS NULL THEN 'added' WHEN n.gene IS NULL THEN 'removed' ELSE 'flipped' END AS change,
-           o.weighted_prob AS old_prob, n.weighted_prob AS new_prob, o.weighted_pred AS old_pred, n.weighted_pred AS new_pred
+           o.weighted_prob AS old_prob, n.weighted_prob AS new_prob, o.weighted_pred AS old_pred,
+           n.weighted_pred AS new_pred
     FROM ({_findings(payload_of(EARLIER_SCORES))}) o FULL JOIN ({VCF_ANALYSIS}) n USING (upload_id, row_id)
     WHERE o.weighted_pred IS DISTINCT FROM n.weighted_pred"""
 
 VCF_EVIDENCE_MATCHES = f"""
-    SELECT upload_id, row_id, count(*) FILTER (kind = 'variant') AS n_by_variant, count(*) FILTER (kind = 'allele') AS n_by_allele,
-           count(DISTINCT evidence_no) AS n_evidence, first(evidence_no ORDER BY score DESC, evidence_no) AS best_evidence_no
+    SELECT upload_id, row_id, count(*) FILTER (kind = 'variant') AS n_by_variant,
+           count(*) FILTER (kind = 'allele') AS n_by_allele,
+           count(DISTINCT evidence_no) AS n_evidence,
+           first(evidence_no ORDER BY score DESC, evidence_no) AS best_evidence_no
     FROM ({FIRST_MENTIONS}) JOIN ({_CURATED}) USING (kind, token) GROUP BY ALL"""
 
 COHORT_VARIANT_FREQUENCY = f"""
@@ -135,7 +146,8 @@ UNCOVERED_GENES = f"""
                    WHERE gene NOT IN (SELECT upper(gene) FROM ({FINALIZE_PAYLOAD})) GROUP BY gene),
     curated AS (SELECT evidence_no, upper({clean("raw")}) AS gene
                 FROM (SELECT evidence_no, unnest([gene, gene_name, gene_id]) AS raw FROM evidence))
-    SELECT gene, n_uploads, count(DISTINCT evidence_no) AS n_evidence, row_number() OVER (ORDER BY n_uploads DESC, gene) AS rank
+    SELECT gene, n_uploads, count(DISTINCT evidence_no) AS n_evidence,
+           row_number() OVER (ORDER BY n_uploads DESC, gene) AS rank
     FROM named LEFT JOIN curated USING (gene) GROUP BY gene, n_uploads"""
 
 UPLOAD_DRUG_RISK = f"""
@@ -149,8 +161,10 @@ UPLOAD_DRUG_RISK = f"""
 COHORT_DRUG_RISK = f"""
     WITH found AS (SELECT *, lower(drug_name) AS drug_key, weighted_pred = 1 AS toxic FROM ({VCF_ANALYSIS})),
     genes AS (SELECT drug_key, upper(gene) AS top_gene FROM found WHERE toxic GROUP BY drug_key, upper(gene)
-              QUALIFY row_number() OVER (PARTITION BY drug_key ORDER BY count(DISTINCT upload_id) DESC, upper(gene)) = 1)
-    SELECT drug_key, count(DISTINCT upload_id) AS n_uploads, count(DISTINCT upload_id) FILTER (toxic) AS n_toxic_uploads,
+              QUALIFY row_number() OVER (PARTITION BY drug_key ORDER BY count(DISTINCT upload_id) DESC,
+                  upper(gene)) = 1)
+    SELECT drug_key, count(DISTINCT upload_id) AS n_uploads,
+           count(DISTINCT upload_id) FILTER (toxic) AS n_toxic_uploads,
            count(DISTINCT upload_id) FILTER (toxic AND variant_hit) AS n_variant_backed,
            n_toxic_uploads / n_uploads AS toxic_share, top_gene
     FROM found LEFT JOIN genes USING (drug_key) GROUP BY drug_key, top_gene"""

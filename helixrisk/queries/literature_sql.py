@@ -14,13 +14,16 @@ def _link(pmid: str) -> str:
     return f"'https://literature.example/' || {pmid} || '/'"
 
 
+_JOURNAL = f"coalesce(nullif({_text('item', '$.fulljournalname')}, ''), {_text('item', '$.source')})"
+
 PUBLICATION_CACHE = f"""
-    WITH results AS (SELECT response_id, fetched_at, json_extract({_DOCUMENT}, '$.result') AS result FROM literature_responses),
+    WITH results AS (SELECT response_id, fetched_at, json_extract({_DOCUMENT}, '$.result') AS result
+        FROM literature_responses),
     members AS (SELECT *, unnest(json_keys(result)) AS pmid FROM results WHERE json_type(result) = 'OBJECT'),
-    items AS (SELECT *, json_extract(result, '$."' || pmid || '"') AS item FROM members WHERE regexp_full_match(pmid, '[0-9]+'))
+    items AS (SELECT *, json_extract(result, '$."' || pmid || '"') AS item FROM members
+        WHERE regexp_full_match(pmid, '[0-9]+'))
     SELECT pmid, {trimmed(_text("item", "$.title"))} AS title,
-           nullif({trimmed(f"coalesce(nullif({_text('item', '$.fulljournalname')}, ''), {_text('item', '$.source')})")}, '')
-               AS journal,
+           nullif({trimmed(_JOURNAL)}, '') AS journal,
            nullif(split_part({_text("item", "$.pubdate")}, ' ', 1), '') AS pub_year, response_id,
            count(DISTINCT response_id) OVER (PARTITION BY pmid) AS n_responses
     FROM items WHERE json_type(item) = 'OBJECT' AND len(json_keys(item)) > 0
@@ -51,7 +54,8 @@ LITERATURE_FETCH_BACKLOG = f"""
     FROM ({_LISTED}) ANTI JOIN ({LITERATURE_METADATA_LOAD}) USING (pmid) GROUP BY pmid"""
 
 LITERATURE_SEARCH_BACKLOG = f"""
-    SELECT row_id, gene, drug_name, gene || ' AND ' || drug_name || ' AND (pharmacogenomics OR pharmacogenetics)' AS term,
+    SELECT row_id, gene, drug_name,
+           gene || ' AND ' || drug_name || ' AND (pharmacogenomics OR pharmacogenetics)' AS term,
            count(DISTINCT search_id) AS n_attempts, {utc_day("max(searched_at)")} AS last_attempt_day
     FROM (FROM ({CITED_PAYLOAD}) ANTI JOIN ({LITERATURE_SEARCH_HITS}) USING (gene, drug_name))
     LEFT JOIN ({_SEARCHES}) USING (gene, drug_name)
@@ -89,10 +93,12 @@ def _normalised(text: str) -> str:
 
 LITERATURE_ID_NORMALIZE = f"""
     WITH found AS (
-        SELECT evidence_no, {_normalised("pmid")} AS primary_pmid, {strict_ids("pmid")} || {strict_ids("pmid_extra")} AS runs,
+        SELECT evidence_no, {_normalised("pmid")} AS primary_pmid, {strict_ids("pmid")}
+               || {strict_ids("pmid_extra")} AS runs,
                list_filter([{_normalised("piece")}
                             FOR piece IN [pmid] || regexp_split_to_array(coalesce(pmid_extra, ''), '[;,|]|{SPACE}')],
                            lambda id: id IS NOT NULL) AS pieces
         FROM evidence)
     SELECT *, {_link("primary_pmid")} AS link, pmids <> strict_pmids AS suspect
-    FROM (SELECT evidence_no, primary_pmid, {first_seen("pieces")} AS pmids, {first_seen("runs")} AS strict_pmids FROM found)"""
+    FROM (SELECT evidence_no, primary_pmid, {first_seen("pieces")} AS pmids, {first_seen("runs")} AS strict_pmids
+        FROM found)"""

@@ -17,7 +17,8 @@ def _metrics(keys: str) -> str:
     """The AUC comes from the positives' mean ranks, by the Mann-Whitney statistic."""
     return f"""
     WITH ranked AS (
-        SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY score) + (count(*) OVER (PARTITION BY {keys}, score) - 1) / 2
+        SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY score)
+               + (count(*) OVER (PARTITION BY {keys}, score) - 1) / 2
                       AS mean_rank
         FROM ({MODEL_SCORES}) WHERE true_label IS NOT NULL)
     SELECT {keys}, count(*) AS n_rows, count(*) FILTER (true_label = 1) AS n_positive,
@@ -42,7 +43,8 @@ ENSEMBLE_THRESHOLD_CURVE = f"""
     FROM points"""
 
 MODEL_AGREEMENT = f"""
-    SELECT y_tree_a, y_tree_b, y_net, weighted_pred, majority_pred, count(*) AS n_rows, count(DISTINCT row_id) AS n_pairs,
+    SELECT y_tree_a, y_tree_b, y_net, weighted_pred, majority_pred, count(*) AS n_rows,
+           count(DISTINCT row_id) AS n_pairs,
            count(true_label) AS n_labelled, count(*) FILTER (true_label = 1) AS n_toxic,
            sum(true_label) / count(true_label) AS toxic_rate, avg(weighted_prob) AS mean_weighted_prob
     FROM ({ENSEMBLE_PREDICTIONS}) GROUP BY ALL"""

@@ -51,7 +51,14 @@ def summarize_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published, verified release made from delivered scores and curated evidence."""
     return release.release_scores(*new_run(spark, data_dir)).select(
-        "row_id", "prediction_no", "gene", "drug_name", *DECISION_COLUMNS, *LITERATURE_COLUMNS, "summary", "evidence_support"
+        "row_id",
+        "prediction_no",
+        "gene",
+        "drug_name",
+        *DECISION_COLUMNS,
+        *LITERATURE_COLUMNS,
+        "summary",
+        "evidence_support",
     )
 
 
@@ -65,11 +72,13 @@ def pair_outer_merge(spark: SparkSession, data_dir: str, how: str = "outer") ->
 
 
 def payload_rescoring_merge(spark: SparkSession, data_dir: str, since: date = RESCORING_DAY) -> DataFrame:
-    """The payload stored before ``since`` after the later scores were merged into it, with what happened to each pair."""
+    """The payload stored before ``since`` after the later scores were merged in, with what happened to each pair."""
     inputs, out = new_run(spark, data_dir)
     delivered, evidence = inputs.read("scored_predictions"), prepared.evidence(inputs)
     earlier = F.col("scored_at") < utc_midnight(since)
-    publish(release.unsummarised_payload(valid_predictions(delivered.where(earlier)), evidence), f"{out}/{release.PAYLOAD}")
+    publish(
+        release.unsummarised_payload(valid_predictions(delivered.where(earlier)), evidence), f"{out}/{release.PAYLOAD}"
+    )
     return merges.merge_delivery(delivered.where(~earlier), evidence, out).select(
         *PAIR_KEY, "prediction_no", "weighted_prob", "weighted_pred", "evidence_no", "action", "previous_prob"
     )

@@ -73,13 +73,15 @@ PAIR_LITERATURE = f"""
     WITH resolved AS ({RESOLVED_EVIDENCE}),
     lists AS (SELECT row_id, 1 AS source, evidence_no, {strict_ids("pmid")} AS ids FROM resolved
               UNION ALL SELECT row_id, 2, evidence_no, {strict_ids("pmid_extra")} FROM resolved),
-    mentions AS (SELECT row_id, unnest(ids) AS id, [source, evidence_no, generate_subscripts(ids, 1)] AS place FROM lists),
+    mentions AS (SELECT row_id, unnest(ids) AS id, [source, evidence_no, generate_subscripts(ids, 1)] AS place
+        FROM lists),
     ordered AS (SELECT row_id, string_agg(id, ',' ORDER BY place) AS pmids
                 FROM (SELECT row_id, id, min(place) AS place FROM mentions GROUP BY ALL) GROUP BY row_id)
     SELECT row_id, count(*) OVER (PARTITION BY row_id) AS n_rows, coalesce(pmids, '-') AS pmids,
            evidence_no AS best_evidence_no,
            coalesce({strict_ids("pmid")}[1], {strict_ids("pmid_extra")}[1], '') AS best_pmid,
-           {first_clean("sentence", "notes")} AS best_title, {first_clean("publication_year", "curation_year")} AS best_year
+           {first_clean("sentence", "notes")} AS best_title,
+           {first_clean("publication_year", "curation_year")} AS best_year
     FROM resolved LEFT JOIN ordered USING (row_id)
     QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY score DESC, evidence_no) = 1"""
 
@@ -87,7 +89,8 @@ CITED_PAYLOAD = f"""
     SELECT p.*, coalesce(pmids, '-') AS pmids, coalesce(best_pmid, '') AS best_pmid,
            coalesce(best_title, '') AS best_title, coalesce(best_year, '') AS best_year
     FROM ({FINALIZE_PAYLOAD}) p LEFT JOIN ({PAIR_LITERATURE}) USING (row_id)"""
-ATTACH_LITERATURE_IDS = f"SELECT row_id, gene, drug_name, pmids, best_pmid, best_title, best_year FROM ({CITED_PAYLOAD})"
+ATTACH_LITERATURE_IDS = f"""
+    SELECT row_id, gene, drug_name, pmids, best_pmid, best_title, best_year FROM ({CITED_PAYLOAD})"""
 
 
 def _decision(flag: str) -> str:
@@ -125,7 +128,8 @@ PAIR_OUTER_MERGE = f"""
     SELECT row_id, gene, drug_name,
            CASE WHEN evidence_no IS NULL THEN 'prediction_only' WHEN prediction_no IS NULL THEN 'evidence_only'
                 ELSE 'both' END AS side,
-           prediction_no, weighted_prob, evidence_no, if(evidence_no IS NULL, NULL, {clean("significance")}) AS significance
+           prediction_no, weighted_prob, evidence_no,
+           if(evidence_no IS NULL, NULL, {clean("significance")}) AS significance
     FROM ({ENSEMBLE_PREDICTIONS}) FULL JOIN ({FIRST_EVIDENCE}) USING (row_id, gene, drug_name)"""
 
 PAYLOAD_RESCORING_MERGE = f"""
@@ -136,10 +140,12 @@ PAYLOAD_RESCORING_MERGE = f"""
     FROM ({FINALIZE_PAYLOAD}) n LEFT JOIN ({payload_of(EARLIER_SCORES)}) o USING (row_id)"""
 
 _REQUESTS = f"""
-    SELECT request_id, lower({clean("gene")}) AS gene_key, lower({clean("drug_name")}) AS drug_key FROM export_requests"""
+    SELECT request_id, lower({clean("gene")}) AS gene_key, lower({clean("drug_name")}) AS drug_key
+    FROM export_requests"""
 
 EXPORT_GENE_TOXIC = f"""
-    SELECT gene_key, (row_number() OVER (PARTITION BY gene_key ORDER BY weighted_prob DESC, prediction_no))::INT AS position,
+    SELECT gene_key, (row_number() OVER (PARTITION BY gene_key ORDER BY weighted_prob DESC,
+           prediction_no))::INT AS position,
            row_id, gene, drug_name, weighted_prob, {MODEL_SCORES}, summary, evidence_support
     FROM (SELECT DISTINCT gene_key FROM ({_REQUESTS}) WHERE drug_key = '')
     JOIN ({RELEASE_ROWS}) ON lower(gene) = gene_key AND weighted_pred = 1"""

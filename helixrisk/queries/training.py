@@ -24,7 +24,9 @@ def _model_folder(inputs: Inputs) -> str:
 def _train(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     scored = training.train_models(inputs, _model_folder(inputs), [name])
-    return scored.selectExpr("example_no", "label", "split", "score AS probability", f"{decision.sql('score')} AS predicted")
+    return scored.selectExpr(
+        "example_no", "label", "split", "score AS probability", f"{decision.sql('score')} AS predicted"
+    )
 
 
 def _run_with_saved_models(spark: SparkSession, data_dir: str) -> tuple[Inputs, str, str]:

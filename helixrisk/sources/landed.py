@@ -138,10 +138,12 @@ GENOME_FILES = FileFormat(("vcf", "vcf_gz"), _genome_rows, "line_no", ("line",),
 
 
 def resent_files(landed: DataFrame) -> DataFrame:
-    """The files that repeat an earlier file's name and bytes, with that file as ``resend_of``. Only digests are shuffled."""
+    """The files that repeat an earlier file's name and bytes, with that file as ``resend_of``, by digest."""
     same = ["file_name", "digest"]
     digests = staged(
-        landed.dropna(subset=["content"]).select("file_id", "landed_at", "file_name", F.sha2("content", 256).alias("digest"))
+        landed.dropna(subset=["content"]).select(
+            "file_id", "landed_at", "file_name", F.sha2("content", 256).alias("digest")
+        )
     )
     originals = staged(
         digests.groupBy(same)
@@ -155,7 +157,9 @@ def audit_files(landed: DataFrame) -> DataFrame:
     """Account for every landed file: its kind, whether it loads, how much it holds and whether it was sent before."""
     evidence, genomes = (family.receipts(family.unpack(landed, False)) for family in (EVIDENCE_FILES, GENOME_FILES))
     size = F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint")
-    status = first_that_holds({"ignored": "kind = 'other'", "empty": "n_bytes = 0", "rejected": "reason IS NOT NULL"}, "ok")
+    status = first_that_holds(
+        {"ignored": "kind = 'other'", "empty": "n_bytes = 0", "rejected": "reason IS NOT NULL"}, "ok"
+    )
     return (
         landed.select("file_id", file_kind().alias("kind"), size.alias("n_bytes"))
         .join(evidence.unionByName(genomes), "file_id", "left")

@@ -43,7 +43,9 @@ def http_get(url: str) -> Answer:
 def search_calls(pairs: DataFrame) -> DataFrame:
     """One call per distinct pair of a search backlog: ``kind``, ``gene``, ``drug_name``, ``n_ids`` and ``request``."""
     request = F.concat(F.lit(SEARCH_PATH), F.url_encode("term"))
-    calls = pairs.select(F.lit(SEARCH).alias("kind"), "gene", "drug_name", F.lit(0).alias("n_ids"), request.alias("request"))
+    calls = pairs.select(
+        F.lit(SEARCH).alias("kind"), "gene", "drug_name", F.lit(0).alias("n_ids"), request.alias("request")
+    )
     return calls.distinct()
 
 
@@ -83,7 +85,7 @@ class LiteratureService:
         return status, body
 
     def call(self, calls: DataFrame) -> DataFrame:
-        """Add ``http_status``, ``body`` and ``answered_at``. A failed call is a row too; store the result before use."""
+        """Add ``http_status``, ``body`` and ``answered_at``. Store the result, or it calls again."""
 
         def lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

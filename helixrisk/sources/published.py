@@ -59,7 +59,9 @@ def publish(frame: DataFrame, table: str, file_format: str = "parquet", stamp: s
     return spark.read.load(folder, file_format, frame.schema, **_READ_OPTIONS.get(file_format, {}))
 
 
-def read_published(spark: SparkSession, table: str, file_format: str = "parquet", schema: str | None = None) -> DataFrame:
+def read_published(
+    spark: SparkSession, table: str, file_format: str = "parquet", schema: str | None = None
+) -> DataFrame:
     """The rows of the version of ``table`` that is in force."""
     return spark.read.load(required_version(spark, table), file_format, schema, **_READ_OPTIONS.get(file_format, {}))
 

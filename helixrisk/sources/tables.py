@@ -12,7 +12,10 @@ from helixrisk.errors import InvalidInputError, MissingInputError
 from helixrisk.sources import filesystem
 from helixrisk.sources.csv_files import read_csv
 from helixrisk.sources.published import current_version
+from helixrisk.sources.raw_files import listed_codes
 
+# The code tables may also come as the lists of one JSON document.
+_CODE_LISTS = {"gene_codes": "genes", "drug_codes": "drugs"}
 # Spark does not cut a scan into splits smaller than this.
 _MIN_SPLIT_BYTES = 4 << 20
 
@@ -84,7 +87,9 @@ TABLES = {
             "body": "string",
         }
     ),
-    "questions": Table({"question_id": "bigint", "upload_id": "bigint", "message": "string"}, {"asked_at": "timestamp"}),
+    "questions": Table(
+        {"question_id": "bigint", "upload_id": "bigint", "message": "string"}, {"asked_at": "timestamp"}
+    ),
     "export_requests": Table({"request_id": "bigint", **_text("gene drug_name")}, position="request_id"),
     "payload": Table(_text("gene drug_name"), {"prediction_no": "bigint"}, position="prediction_no"),
 }
@@ -141,14 +146,21 @@ class Inputs:
 
     def _load(self, table: str) -> DataFrame:
         spec, path = TABLES[table], self.path(table)
-        frame = read_csv(self.spark, path, spec.position) if self._is_csv(path) else self.spark.read.parquet(path)
+        if table in _CODE_LISTS and path.endswith(".json"):
+            frame = listed_codes(self.spark, path, _CODE_LISTS[table])
+        elif self._is_csv(path):
+            frame = read_csv(self.spark, path, spec.position)
+        else:
+            frame = self.spark.read.parquet(path)
         if self._renames:
             frame = frame.withColumnsRenamed(self._renames)
         types = dict(frame.dtypes)
         absent = [name for name in spec.required if name not in types]
         if absent:
             raise InvalidInputError(f"Input {table} at {path} lacks the columns {', '.join(absent)}")
-        casts = {name: F.col(name).try_cast(kind) for name, kind in spec.columns.items() if types.get(name, kind) != kind}
+        casts = {
+            name: F.col(name).try_cast(kind) for name, kind in spec.columns.items() if types.get(name, kind) != kind
+        }
         if casts:
             frame = frame.withColumns(casts)
         return self._spread(frame, spec, path)

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from helixrisk.functions.text import or_empty
 from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, Weights
-from helixrisk.operators.findings import TOKEN_KEY, Genomes, KnownTokens, curated_tokens, describe_findings, token_genes
+from helixrisk.operators.findings import (
+    TOKEN_KEY,
+    Genomes,
+    curated_tokens,
+    describe_findings,
+    evidence_sieve,
+    token_genes,
+)
 from helixrisk.operators.joins import join_stream
 from helixrisk.operators.payload import PAIR_KEY, summarise
 from helixrisk.operators.signals import SIGNAL_COLUMNS, line_tokens
@@ -38,12 +45,13 @@ def track_signals(inputs: Inputs, out: str, pace: Pace = CATCH_UP) -> StreamingJ
     return StreamingJob([for_each_batch(arriving, upsert, out, name, pace)], table.read)
 
 
-def raise_toxic_alerts(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS, pace: Pace = CATCH_UP) -> StreamingJob:
+def raise_toxic_alerts(
+    inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS, pace: Pace = CATCH_UP
+) -> StreamingJob:
     """Append one alert per genome and toxic pair, in the batch whose line first shows the pair's variant or allele."""
     toxic = prepared.payload(inputs, weights).where(F.col("weighted_pred") == 1)
     watched = staged(curated_tokens(toxic, or_empty).select(*TOKEN_KEY, *PAIR_KEY, "weighted_prob"))
-    arriving = inputs.stream("vcf_lines", pace.files_per_batch)
-    tokens = line_tokens(arriving, ["variant", "allele"], KnownTokens.stored(watched).base_changes)
+    tokens = line_tokens(inputs.stream("vcf_lines", pace.files_per_batch), ["variant", "allele"])
     alerts = join_stream(tokens, watched, TOKEN_KEY).select("upload_id", *PAIR_KEY, "weighted_prob")
     return append_to_files(alerts.dropDuplicates(["upload_id", "row_id"]), out, "toxic_alerts", pace)
 
@@ -56,17 +64,17 @@ def analyse_landing_genomes(
     findings = AppendTable(spark, f"{out}/file_findings", _FINDINGS_SCHEMA)
     outcomes = AppendTable(spark, f"{out}/file_outcomes", _OUTCOMES_SCHEMA)
     resolved = prepared.evidence(inputs)
-    payload, genes, known = together(
+    payload, genes, sieve = together(
         spark,
         lambda: staged(summarise(prepared.payload(inputs, weights))),
         lambda: staged(token_genes(resolved)),
-        lambda: KnownTokens.of(resolved),
+        lambda: evidence_sieve(resolved),
     )
 
     def analyse(files: DataFrame, batch: int) -> None:
         unpacked = staged(GENOME_FILES.unpack(files), spark)
         receipts = GENOME_FILES.receipts(unpacked).withColumnRenamed("file_id", "upload_id")
-        signals = known.found_in(GENOME_FILES.rows(unpacked).withColumnRenamed("file_id", "upload_id"))
+        signals = sieve.sift(line_tokens(GENOME_FILES.rows(unpacked).withColumnRenamed("file_id", "upload_id")))
         genomes = Genomes.profile(receipts.select("upload_id", F.lit("").alias("drug_query")), signals, genes)
         matches = genomes.match(payload)
         file_id = F.col("upload_id").alias("file_id")

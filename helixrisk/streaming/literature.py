@@ -44,12 +44,14 @@ def track_pair_literature(inputs: Inputs, out: str, pace: Pace = CATCH_UP) -> St
             evidence = resolve_evidence(rows)
             table.write(_updated_pairs(evidence, table.read(evidence.select("row_id").distinct())), batch)
 
-    pairs = StreamingJob([for_each_batch(arriving, upsert, out, name, pace)], lambda: table.read().drop("cited", "best_score"))
+    pairs = StreamingJob(
+        [for_each_batch(arriving, upsert, out, name, pace)], lambda: table.read().drop("cited", "best_score")
+    )
     return pairs.alongside(append_to_files(unresolved_evidence(arriving), out, f"quarantine/{name}", pace))
 
 
 def track_publication_metadata(inputs: Inputs, out: str, pace: Pace = CATCH_UP) -> StreamingJob:
-    """Keep the publication metadata table filled as service answers land; the earliest answer wins whenever it comes."""
+    """Keep the publication metadata table filled as service answers land; the earliest answer always wins."""
     arriving = inputs.stream("literature_responses", pace.files_per_batch)
     earliest = F.min_by(F.struct(*METADATA_COLUMNS[1:]), F.struct("fetched_at", "response_id"))
     metadata = (

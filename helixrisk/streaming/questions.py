@@ -13,7 +13,9 @@ from helixrisk.streaming.running import CATCH_UP, Pace, StreamingJob, for_each_b
 _ANSWERS_SCHEMA = "question_id bigint, status string, row_ids array<string>, reply string"
 
 
-def answer_continuously(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS, pace: Pace = CATCH_UP) -> StreamingJob:
+def answer_continuously(
+    inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS, pace: Pace = CATCH_UP
+) -> StreamingJob:
     """Answer each question exactly once, however late or how often it arrives."""
     name = "streamed_answers"
     desk = AnswerDesk.open(inputs, weights)

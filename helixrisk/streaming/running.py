@@ -13,7 +13,7 @@ _POLL_SECONDS = 5
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: every ``interval`` (such as ``1 minute``) for good, or through what has arrived and then stop."""
+    """How a stream runs: every ``interval`` (such as ``1 minute``) for good, or until it has caught up."""
 
     interval: str | None = None
     files_per_batch: int | None = None

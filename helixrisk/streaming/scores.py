@@ -1,4 +1,4 @@
-"""Streams of delivered scores. There is no watermark: a late score always counts, and state grows only with the keys."""
+"""Streams of delivered scores. There is no watermark: a late score always counts, and state is one row per key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,9 @@ def track_best_predictions(
     return upsert_changes(best, out, name, ["row_id"], pace).alongside(_quarantine(delivered, out, name, pace))
 
 
-def track_daily_metrics(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS, pace: Pace = CATCH_UP) -> StreamingJob:
+def track_daily_metrics(
+    inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS, pace: Pace = CATCH_UP
+) -> StreamingJob:
     """Maintain each model's toxic rate, accuracy and log loss per day; a late score corrects its own day."""
     delivered = inputs.stream("scored_predictions", pace.files_per_batch)
     daily = (

@@ -83,7 +83,9 @@ def file_audit(data_dir: str) -> list[dict]:
     audit, originals = [], {}
     for file in sorted(table_rows(data_dir, "landed_files"), key=lambda file: (file["landed_at"], file["file_id"])):
         name, content = file["file_name"], file["content"]
-        kind = next((kind for kind in ("csv", "vcf", "vcf_gz") if name.lower().endswith("." + kind.replace("_", "."))), "other")
+        kind = next(
+            (kind for kind in ("csv", "vcf", "vcf_gz") if name.lower().endswith("." + kind.replace("_", "."))), "other"
+        )
         loaded = csv_records(content) if kind == "csv" else genome_lines(name, content)
         status = "ignored" if kind == "other" else "empty" if not content else "rejected" if loaded is None else "ok"
         original = file["file_id"] if content is None else originals.setdefault((name, content), file["file_id"])
@@ -138,7 +140,12 @@ def analyses(data_dir: str) -> dict[int, dict]:
             tier, names = match_drug(typed.lower(), {row["drug_name"].lower() for row in release})
             records = [row for row in release if row["drug_name"].lower() in names]
             matched = None if tier in ("blank", "none") else records[0]["drug_name"]
-            outcome = {"route": "stored", "status": "ok", "gene_display": records[0]["gene"], "drug_used": matched or typed}
+            outcome = {
+                "route": "stored",
+                "status": "ok",
+                "gene_display": records[0]["gene"],
+                "drug_used": matched or typed,
+            }
             outcome |= {"tier": tier, "matched_name": matched, "n_rows": len(records)}
         outcomes[upload_id] = {"upload_id": upload_id, "n_records": len(records), "records": records, **outcome}
     return outcomes
@@ -172,7 +179,8 @@ def answers(data_dir: str) -> list[dict]:
         elif analysis.get("status") != "ok":
             answer["status"] = "not_found"
         elif "download" in message.lower():
-            reply = "Use the “Download CSV” button to grab the full analysis. It exports the curated summaries and evidence for this run."
+            reply = "Use the “Download CSV” button to grab the full analysis. "
+            reply += "It exports the curated summaries and evidence for this run."
             answer |= {"status": "download", "n_records": analysis["n_records"], "reply": reply}
         else:
             scored = [{**record, "score": relevance(message, record)} for record in analysis["records"]]
@@ -188,14 +196,20 @@ def _paragraphs(record: dict) -> str:
     risk = "likely toxic" if record["weighted_pred"] else "not expected to be toxic"
     snippet = clean(record["sentence"]) or clean(record["notes"]) or record["evidence_support"]
     return (
-        f"{record['gene']} × {record['drug_name']} is {risk} (ensemble probability {record['weighted_prob'] * 100:.2f}%). "
+        f"{record['gene']} × {record['drug_name']} is {risk} "
+        f"(ensemble probability {record['weighted_prob'] * 100:.2f}%). "
         f"{record['summary']}\n\nSupporting evidence: {snippet}"
     )
 
 
 def _citations(cards: list[dict]) -> list[dict]:
     shown = [
-        {**cited, "title": cited["title"] or card["title"], "journal": cited["journal"] or None, "year": cited["year"] or None}
+        {
+            **cited,
+            "title": cited["title"] or card["title"],
+            "journal": cited["journal"] or None,
+            "year": cited["year"] or None,
+        }
         for card in cards
         for cited in card["citations"][:3]
     ]

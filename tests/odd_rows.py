@@ -22,7 +22,16 @@ IDS = ["11111", "0011111", "22222", "333333", "44444", "55555"]
 ID_TEXTS = [*IDS, "11111; 22222|333333", "PMID:44444, 1234", "55555.0", "0", "-", "n/a", "22222\xa00 11111", *MISSING]
 VARIANTS = ["rs1", "RS2", " rs3 ", "r4", "1:100", "chr1:100:A>G", "A>G", "rs1, rs2", "ABC1*2", "5", "NA", None]
 ALLELES = ["ABC1*2", "abc1*3", " HOT1*1.1 ", "*4", "AA", None, "None"]
-PROSE = ['said "so", twice', "line\r\nbreak\nand\rreturn", "back\\slash\\", "-", " - ", "gene (row 4)", "≥ 5 µg 🧬", *MISSING]
+PROSE = [
+    'said "so", twice',
+    "line\r\nbreak\nand\rreturn",
+    "back\\slash\\",
+    "-",
+    " - ",
+    "gene (row 4)",
+    "≥ 5 µg 🧬",
+    *MISSING,
+]
 PROBABILITIES = ["0", "1", "0.5", "0.5", "0.25", "0.02675", "0.00125", "0.10005", "9e-1", " 0.75", "0.999995", "0.625"]
 CONDITIONS = ["rash", "Rash", "skin rash", "no", *MISSING]
 
@@ -109,11 +118,37 @@ def _vcf_line(draw: random.Random, with_genes: bool) -> str | None:
         "csq=G|x|y|ABC2|GX1",
         "ANN=",
     ]
-    others = ["DP=4", "RS=5,.,-", "rsid=rs2, RS3", "XRS=9", "snp=", "ALLELES=abc1*3,*4", "Haplotype=HOT1*1.1", "FLAG", "."]
+    others = [
+        "DP=4",
+        "RS=5,.,-",
+        "rsid=rs2, RS3",
+        "XRS=9",
+        "snp=",
+        "ALLELES=abc1*3,*4",
+        "Haplotype=HOT1*1.1",
+        "FLAG",
+        ".",
+    ]
     fields = [
         draw.choice(["1", "chr1", "Chr1", "chrchrX", "chr", "NA", " 2 "]),
         draw.choice(["100", "100", "2e", ".", "nan", ""]),
-        draw.choice([".", "rs1", "RS2;rs3", "r4, x", "chr1:100", "a : b ;c:", "chr5", "CHR 7", "chr", "ABC1*2", "rs", "", "rs1x"]),
+        draw.choice(
+            [
+                ".",
+                "rs1",
+                "RS2;rs3",
+                "r4, x",
+                "chr1:100",
+                "a : b ;c:",
+                "chr5",
+                "CHR 7",
+                "chr",
+                "ABC1*2",
+                "rs",
+                "",
+                "rs1x",
+            ]
+        ),
         draw.choice(["A", "a", "None", ""]),
         draw.choice(["G", "g,T,g", ".", "", "abc1*2", "T, NA ,", "ABC-B*5"]),
         ".",
@@ -145,7 +180,9 @@ def _search_body(draw: random.Random) -> str | None:
 
 def _landed_file(draw: random.Random) -> dict:
     if draw.random() < 0.5:
-        text = "".join((_vcf_line(draw, draw.random() < 0.3) or "") + draw.choice(["\n", "\r\n", "\r"]) for _ in range(4))
+        text = "".join(
+            (_vcf_line(draw, draw.random() < 0.3) or "") + draw.choice(["\n", "\r\n", "\r"]) for _ in range(4)
+        )
         plain = text.encode() + draw.choice([b"", b"\xff\xfe", b"last"])
         packed = gzip.compress(plain[:30], mtime=0) + gzip.compress(plain[30:], mtime=0)
         choices = [("a.vcf", plain), ("b.VCF.GZ", packed)] * 3 + [("c.vcf.gz", packed[:-3]), ("d.vcf.gz", plain)]
@@ -154,16 +191,22 @@ def _landed_file(draw: random.Random) -> dict:
         header = [*draw.sample(sorted(records[0]), 18), "extra"]
         text = io.StringIO()
         writer = csv.writer(text, lineterminator=draw.choice(["\n", "\r\n"]))
-        writer.writerows([header, [], *([record.get(name) for name in header][: draw.randint(15, 19)] for record in records)])
+        writer.writerows(
+            [header, [], *([record.get(name) for name in header][: draw.randint(15, 19)] for record in records)]
+        )
         plain = draw.choice([b"", b"\xef\xbb\xbf"]) + text.getvalue().encode()
         choices = [("e.csv", plain)] * 6 + [("f.CSV", plain + b'"open'), ("g.csv", plain + b"\xff"), ("h.txt", plain)]
-    name, content = _mostly(draw, choices, [("e.csv", None), ("a.vcf", b""), ("same.csv", b"gene,drug_name\nABC1,ol\n")] * 2)
+    name, content = _mostly(
+        draw, choices, [("e.csv", None), ("a.vcf", b""), ("same.csv", b"gene,drug_name\nABC1,ol\n")] * 2
+    )
     return {"file_name": name, "landed_at": _moment(draw), "content": content}
 
 
 def _message(draw: random.Random) -> str | None:
     words = [*GENES, *DRUGS, *IDS, "toxic", "UNSAFE", "toxicity", "efficacy", "skin rash", "yes", "know", "what", "\n"]
-    return _mostly(draw, [" ".join(draw.choices(words, k=draw.choice([1, 1, 2, 3, 5, 12])))], [None, " \xa0", "preDownloads"])
+    return _mostly(
+        draw, [" ".join(draw.choices(words, k=draw.choice([1, 1, 2, 3, 5, 12])))], [None, " \xa0", "preDownloads"]
+    )
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -177,7 +220,19 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     def with_copies(records: list[dict]) -> list[dict]:
         return records + draw.sample(records, len(records) // 10)
 
-    queries = [*DRUGS, " ALPHACIN\t", "alphacim", "alphacinx", "lpha", "l", "θ", ".*", "wort", "nothing like it", *[None, " "] * 6]
+    queries = [
+        *DRUGS,
+        " ALPHACIN\t",
+        "alphacim",
+        "alphacinx",
+        "lpha",
+        "l",
+        "θ",
+        ".*",
+        "wort",
+        "nothing like it",
+        *[None, " "] * 6,
+    ]
     uploads = numbered(
         "upload_id",
         70,
@@ -207,7 +262,11 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             numbered(
                 "response_id",
                 30,
-                lambda: {"fetched_at": _moment(draw), "http_status": draw.choice(statuses), "body": _response_body(draw)},
+                lambda: {
+                    "fetched_at": _moment(draw),
+                    "http_status": draw.choice(statuses),
+                    "body": _response_body(draw),
+                },
             )
         ),
         "literature_searches": with_copies(
@@ -227,10 +286,17 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             numbered(
                 "question_id",
                 400,
-                lambda: {"upload_id": _mostly(draw, upload_ids, [None, -1]), "asked_at": _moment(draw), "message": _message(draw)},
+                lambda: {
+                    "upload_id": _mostly(draw, upload_ids, [None, -1]),
+                    "asked_at": _moment(draw),
+                    "message": _message(draw),
+                },
             )
         ),
         "export_requests": numbered(
-            "request_id", 60, lambda: {"gene": _mostly(draw, [*GENES, "nope"]), "drug_name": draw.choice(DRUGS + MISSING)}
+            "request_id", 60, lambda: {
+                "gene": _mostly(draw, [*GENES, "nope"]),
+                "drug_name": draw.choice(DRUGS + MISSING),
+            }
         ),
     }

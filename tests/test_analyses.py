@@ -75,7 +75,9 @@ def test_uploads_are_registered_with_retrievable_records(spark, inputs, data_dir
     genome = max((upload for upload in expected if upload["route"] == "vcf"), key=lambda upload: upload["n_records"])
     for table in ("findings_csv", "records"):
         found = read_by_key(spark, f"{out}/{table}", upload_id=genome["upload_id"])
-        assert tuples(found, "row_id", "summary") == sorted((row["row_id"], row["summary"]) for row in genome["records"])
+        assert tuples(found, "row_id", "summary") == sorted(
+            (row["row_id"], row["summary"]) for row in genome["records"]
+        )
 
 
 def test_genome_analysis_records_signals_and_why_nothing_was_found(spark, inputs, data_dir, out):

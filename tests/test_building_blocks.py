@@ -1,4 +1,4 @@
-"""Ranking, components, dictionary search and drug matching against brute force, with the rows spread over partitions."""
+"""Ranking, components, dictionary search and drug matching against brute force, over several partitions."""
 
 import random
 from collections import Counter
@@ -51,7 +51,9 @@ def test_dictionary_finds_exactly_the_contained_terms(spark):
     draw = random.Random(4)
     terms, texts = words(draw, "ab \n🙂", 150, 7), words(draw, "ab \n🙂", 60, 40)
     dictionary = Dictionary.build(spark.createDataFrame([(term,) for term in terms], "term string"))
-    found = dictionary.find_in(spark.createDataFrame([(text, text) for text in texts], "key string, text string"), "text")
+    found = dictionary.find_in(
+        spark.createDataFrame([(text, text) for text in texts], "key string, text string"), "text"
+    )
     assert set(tuples(found, "key", "term")) == {(text, term) for text in texts for term in terms if term in text}
 
 

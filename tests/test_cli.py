@@ -16,7 +16,9 @@ def test_every_required_parameter_has_a_flag(command, capsys):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args([command, "--help"])
     usage = capsys.readouterr().out.lower()
-    required = [name for name, spec in inspect.signature(cli.COMMANDS[command]).parameters.items() if spec.default is spec.empty]
+    required = [
+        name for name, spec in inspect.signature(cli.COMMANDS[command]).parameters.items() if spec.default is spec.empty
+    ]
     assert all(name.removesuffix("s") in usage for name in required if name != "spark")
 
 
@@ -36,10 +38,11 @@ def test_stages_chain_from_csv_files(spark, tmp_path, out):
         assert cli.main(f"{command} {tables}".split()) == 0
     assert tuples(read_published(spark, f"{out}/export_tpmt_thio_x", "csv"), "summary", "best_title") == [
         (
-            "The DNA analysis is complete. Our ensemble model indicates that TPMT is likely to exhibit a toxic response "
-            "when Thio/X is administered, underscoring our pipeline's consolidated judgement. Per-model probabilities — "
-            "A 90.00%, B 20.00%, Net 30.00%; Ensemble 57.50% (decision: toxic). Per-model decisions — A toxic, "
-            "B non-toxic, Net non-toxic; Ensemble toxic. Evidence identifiers (PMID): 12345, 67890.",
+            "The DNA analysis is complete. Our ensemble model indicates that TPMT is likely to exhibit a toxic "
+            "response when Thio/X is administered, underscoring our pipeline's consolidated judgement. "
+            "Per-model probabilities — A 90.00%, B 20.00%, Net 30.00%; Ensemble 57.50% (decision: toxic). "
+            "Per-model decisions — A toxic, B non-toxic, Net non-toxic; Ensemble toxic. "
+            "Evidence identifiers (PMID): 12345, 67890.",
             "Seen, twice",
         )
     ]

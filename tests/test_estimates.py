@@ -21,7 +21,9 @@ def predictions(spark, records):
 
 def test_metrics_of_a_textbook_case(spark, many_partitions):
     cases = [(0, 0.1), (0, 0.4), (1, 0.35), (1, 0.8)]
-    scored = predictions(spark, [score(at, "A", "x", probability, label) for at, (label, probability) in enumerate(cases)])
+    scored = predictions(
+        spark, [score(at, "A", "x", probability, label) for at, (label, probability) in enumerate(cases)]
+    )
     net = metrics.model_metrics(scored).where("model = 'net'").first()
     assert (net.auc, net.accuracy, net.log_loss) == (0.75, 0.75, pytest.approx(0.4722880))
 
@@ -54,7 +56,9 @@ def test_risk_quantiles_are_own_values_at_the_right_rank(spark, data_dir):
     for row in sql_rows(data_dir, release_sql.ENSEMBLE_PREDICTIONS):
         risks[row["drug_name"].lower()].append(row["weighted_prob"])
     described = rows(queries.approx_risk_quantiles(spark, data_dir))
-    assert {row["drug_key"]: row["n_rows"] for row in described} == {drug: len(values) for drug, values in risks.items()}
+    assert {row["drug_key"]: row["n_rows"] for row in described} == {
+        drug: len(values) for drug, values in risks.items()
+    }
     for row in described:
         values = np.array(risks[row["drug_key"]])
         for name, share in metrics.RISK_QUANTILES.items():
@@ -62,7 +66,9 @@ def test_risk_quantiles_are_own_values_at_the_right_rank(spark, data_dir):
             assert np.mean(values <= row[name]) >= share - 0.005 and np.mean(values < row[name]) <= share + 0.005
 
 
-@pytest.mark.parametrize("noises", [(0.3, 0.35, 0.4), (0.05, 0.9, 0.9), (0.0, 0.5, 0.5), (0.3, 0.3, 5.0), (0.0, 0.0, 0.0)])
+@pytest.mark.parametrize(
+    "noises", [(0.3, 0.35, 0.4), (0.05, 0.9, 0.9), (0.0, 0.5, 0.5), (0.3, 0.3, 5.0), (0.0, 0.0, 0.0)]
+)
 def test_fitted_weights_beat_a_fine_grid(spark, noises):
     draw = random.Random(9)
     labels = np.array([draw.randint(0, 1) for _ in range(300)])
@@ -79,7 +85,9 @@ def test_fitted_weights_beat_a_fine_grid(spark, noises):
     weights = np.array([fit.w_tree_a, fit.w_tree_b, fit.w_net])
     assert weights.min() >= 0 and weights.sum() == pytest.approx(1, abs=1e-9)
     assert (fit.log_loss, fit.default_log_loss) == pytest.approx((loss(weights), loss(np.array([0.4, 0.3, 0.3]))))
-    assert fit.log_loss <= 1.0001 * min(loss(np.array([a, b, 100 - a - b]) / 100) for a in range(101) for b in range(101 - a))
+    assert fit.log_loss <= 1.0001 * min(
+        loss(np.array([a, b, 100 - a - b]) / 100) for a in range(101) for b in range(101 - a)
+    )
 
 
 def test_distinct_variants_are_within_five_percent(spark, data_dir):
@@ -88,8 +96,12 @@ def test_distinct_variants_are_within_five_percent(spark, data_dir):
         for allele in filter(None, map(brute_force.clean, record["alt"].upper().split(","))):
             if record["chrom_short"] and record["pos"]:
                 for level in (("all", ""), ("chromosome", record["chrom_short"])):
-                    calls[level].append((record["upload_id"], (record["chrom_short"], record["pos"], record["ref"], allele)))
-    estimates = {(row["level"], row["chrom_short"]): row for row in rows(genomes.approx_distinct_variants(spark, data_dir))}
+                    calls[level].append(
+                        (record["upload_id"], (record["chrom_short"], record["pos"], record["ref"], allele))
+                    )
+    estimates = {
+        (row["level"], row["chrom_short"]): row for row in rows(genomes.approx_distinct_variants(spark, data_dir))
+    }
     assert estimates.keys() == calls.keys()
     for level, row in estimates.items():
         uploads, variants = (len(set(values)) for values in zip(*calls[level], strict=True))
@@ -101,5 +113,7 @@ def test_frequent_variants_miss_nothing_and_count_exactly(spark):
     folder = sample_dir("sf0.01")
     files = len({line["upload_id"] for line in table_rows(folder, "vcf_lines")})
     counts = Counter(row["token"] for row in sql_rows(folder, genomes_sql.VCF_VARIANT_SIGNALS))
-    expected = [(token, n, files) for token, n in counts.items() if re.fullmatch("RS[0-9]+", token) and 100 * n >= files]
+    expected = [
+        (token, n, files) for token, n in counts.items() if re.fullmatch("RS[0-9]+", token) and 100 * n >= files
+    ]
     assert tuples(genomes.approx_frequent_variants(spark, folder)) == sorted(expected)

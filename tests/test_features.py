@@ -29,9 +29,13 @@ def test_split_keeps_class_shares_and_ignores_the_layout(spark, data_dir, config
     assert tuples(examples.stratified_split(reordered)) == split
 
 
-def test_a_new_delivery_is_encoded_with_the_saved_schema(spark, out):
+@pytest.mark.parametrize("inline_limit", [1, 256])
+def test_a_new_delivery_is_encoded_with_the_saved_schema(spark, out, monkeypatch, inline_limit):
+    monkeypatch.setattr("helixrisk.operators.features.MAX_INLINE_CATEGORIES", inline_limit)
     training = spark.createDataFrame(
-        [(2, "1", "b", "7"), (1, "2.5", "a", "8"), (3, "3", "", "9")], "example_no long, size string, `kind.x` string, gone string"
+        [
+            (2, "1", "b", "7"), (1, "2.5", "a", "8"), (3, "3", "", "9")
+        ], "example_no long, size string, `kind.x` string, gone string"
     )
     delivery = spark.createDataFrame([(1, "x", " b "), (2, "4", "new"), (3, None, "NA")], training.schema[:3])
     folder = ModelFolder(spark, out)
@@ -39,7 +43,9 @@ def test_a_new_delivery_is_encoded_with_the_saved_schema(spark, out):
         folder.load_schema()
     folder.save_schema(infer_schema(training))
     encoded = encode(delivery, folder.load_schema(lambda: infer_schema(delivery)))
-    assert tuples(encoded, "example_no", "features", "n_unseen") == [(1, [0, 2, 0], 0), (2, [4, 0, 0], 1), (3, [0, 0, 0], 0)]
+    assert tuples(encoded, "example_no", "features", "n_unseen") == [
+        (1, [0, 2, 0], 0), (2, [4, 0, 0], 1), (3, [0, 0, 0], 0)
+    ]
 
 
 def test_labels_names_and_outcomes_are_no_features(spark):
@@ -55,7 +61,9 @@ def test_labels_names_and_outcomes_are_no_features(spark):
 def test_extending_a_lookup_twice_adds_nothing(spark, tmp_path, out):
     with pytest.raises(MissingInputError, match="entity_lookup"):
         ModelFolder(spark, out).load_lookup()
-    features.build_lookup(Inputs(spark, deliver(tmp_path, evidence=[{"evidence_no": 1, "gene": "M", "drug_name": "x"}])), out)
+    features.build_lookup(
+        Inputs(spark, deliver(tmp_path, evidence=[{"evidence_no": 1, "gene": "M", "drug_name": "x"}])), out
+    )
     later = [{"evidence_no": at, "gene": gene, "drug_name": "x"} for at, gene in enumerate(["a", "B"], 2)]
     inputs = Inputs(spark, deliver(tmp_path, evidence=later))
     expected = [("drug", "x", 0, False), ("gene", "B", 1, True), ("gene", "M", 0, False), ("gene", "a", 2, True)]

@@ -23,12 +23,23 @@ def evaluate(spark, function, values, kind="string"):
         (text.clean, {None: "", " nOnE\n": "", "  a \t b\n": "a b", "a\xa0b": "a b", "na na": "na na", "Nano": "Nano"}),
         (text.as_read, {None: "", "NA": "", "nan": "", " NA ": "NA", "none": "none", "\xa0a  b\t": "a  b"}),
         (text.number, {"2": 2.0, " -1e1\xa0": -10.0, ".5": 0.5, "5.": 5.0, "+1E-2": 0.01, "1e308": 1e308}),
-        (text.number, dict.fromkeys([None, "", "1d", "1f", "inf", "NaN", "0,5", "1e999", "1_0", "٣", "0x1", "1 2", "."])),
-        (text.zero_or_one, {"0": 0, "1": 1, "1.0": 1, "-0": 0, " 1e0": 1, "0.5": None, "2": None, "yes": None, None: None}),
+        (
+            text.number,
+            dict.fromkeys([None, "", "1d", "1f", "inf", "NaN", "0,5", "1e999", "1_0", "٣", "0x1", "1 2", "."]),
+        ),
+        (
+            text.zero_or_one,
+            {"0": 0, "1": 1, "1.0": 1, "-0": 0, " 1e0": 1, "0.5": None, "2": None, "yes": None, None: None},
+        ),
         (wording.display_gene, {"tpmt": "TPMT", "Tpmt": "Tpmt", "cyp2d6": "CYP2D6"}),
         (
             wording.display_drug,
-            {"4-hydroxytamoxifen": "4-Hydroxytamoxifen", "st john's wort": "St John'S Wort", "β-é/5fu": "Β-É/5Fu", "aBc": "aBc"},
+            {
+                "4-hydroxytamoxifen": "4-Hydroxytamoxifen",
+                "st john's wort": "St John'S Wort",
+                "β-é/5fu": "Β-É/5Fu",
+                "aBc": "aBc",
+            },
         ),
         (wording.listed_ids, {"123;123, 456": "123, 456", "": "-", "-": "-", None: "-"}),
         (identifiers.strict_ids, {"PMC123456; 99999,12 | 123456": ["123456", "99999", "123456"], None: []}),

@@ -50,7 +50,12 @@ def test_each_rejection_has_its_reason(spark):
         b"a\n1\n1,2": "overlong_record",
         b"a": None,
     }
-    genomes = {b"": "empty", b"plain": "broken_gzip", gzip.compress(b"line")[:-1]: "broken_gzip", gzip.compress(b""): None}
+    genomes = {
+        b"": "empty",
+        b"plain": "broken_gzip",
+        gzip.compress(b"line")[:-1]: "broken_gzip",
+        gzip.compress(b""): None,
+    }
     for family, name, reasons in ((EVIDENCE_FILES, "x.csv", evidence), (GENOME_FILES, "x.vcf.gz", genomes)):
         unpacked = family.unpack(frame(spark, "landed_files", files(name, list(reasons))))
         assert tuples(family.receipts(unpacked), "file_id", "reason") == list(enumerate(reasons.values()))
@@ -71,7 +76,9 @@ def test_merge_applies_each_file_once(inputs, data_dir, tmp_path, out):
     def title(row: dict) -> str:
         return brute_force.clean(row["sentence"]) or brute_force.clean(row["notes"])
 
-    turn = {file["file_id"]: at for at, file in enumerate(brute_force.file_audit(data_dir)) if file["resend_of"] is None}
+    turn = {
+        file["file_id"]: at for at, file in enumerate(brute_force.file_audit(data_dir)) if file["resend_of"] is None
+    }
     records = [record for record in brute_force.landed_evidence(data_dir) if record["file_id"] in turn]
     records.sort(key=lambda record: (turn[record["file_id"]], record["record_no"]))
     numbered = [{**record, "evidence_no": at, "file_id": None, "record_no": None} for at, record in enumerate(records)]
@@ -88,4 +95,6 @@ def test_merge_applies_each_file_once(inputs, data_dir, tmp_path, out):
 
     assert {pair["action"] for pair in pairs.values()} == {"inserted", "replaced", "extended", "unchanged"}
     assert_same_rows(rows(merge_evidence_files(inputs, out)), list(pairs.values()))
-    assert_same_rows(rows(merge_evidence_files(inputs, out)), [{**pair, "action": "unchanged"} for pair in pairs.values()])
+    assert_same_rows(
+        rows(merge_evidence_files(inputs, out)), [{**pair, "action": "unchanged"} for pair in pairs.values()]
+    )

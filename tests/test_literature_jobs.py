@@ -37,7 +37,14 @@ def payload(spark):
 def test_a_cap_fills_rows_in_prediction_order_and_refilling_changes_nothing(spark, payload, tmp_path, out):
     body = json.dumps({"esearchresult": {"idlist": ["55555"]}})
     searches = [
-        {"search_id": at, "gene": row.gene, "drug_name": row.drug_name, "searched_at": NEW_YEAR, "http_status": 200, "body": body}
+        {
+            "search_id": at,
+            "gene": row.gene,
+            "drug_name": row.drug_name,
+            "searched_at": NEW_YEAR,
+            "http_status": 200,
+            "body": body,
+        }
         for at, row in enumerate(payload.collect())
     ]
     inputs = Inputs(spark, deliver(tmp_path, literature_searches=searches, literature_responses=[]))
@@ -49,7 +56,9 @@ def test_a_cap_fills_rows_in_prediction_order_and_refilling_changes_nothing(spar
     ]
     assert read_report(spark, f"{out}/reports/fill") == {"filled": 1}
     again = literature.fill_literature(once, inputs, out)
-    assert tuples(again, "row_id", "pmids", "filled") == [("1", "55555", True), ("2", "55555", False), ("3", "12345", False)]
+    assert tuples(again, "row_id", "pmids", "filled") == [
+        ("1", "55555", True), ("2", "55555", False), ("3", "12345", False)
+    ]
 
 
 def test_fetch_lands_answers_and_asks_again_only_for_what_failed(spark, payload, tmp_path, out):
@@ -61,7 +70,9 @@ def test_fetch_lands_answers_and_asks_again_only_for_what_failed(spark, payload,
         ("search", "B", 0, "failed"),
         ("summary", None, 2, "landed"),
     ]
-    assert tuples(literature.fetch_literature(payload, inputs, out, service), *columns) == [("search", "B", 0, "failed")]
+    assert tuples(literature.fetch_literature(payload, inputs, out, service), *columns) == [
+        ("search", "B", 0, "failed")
+    ]
 
 
 def test_calls_are_batched_and_throttled(spark):
@@ -78,7 +89,9 @@ def test_an_unreachable_address_is_an_answer_without_status(tmp_path):
 
 def test_a_dry_run_plans_both_backlogs(spark, data_dir):
     calls = rows(queries.literature_live_fetch(spark, data_dir))
-    asked_ids = [pmid for call in calls if call["kind"] == "summary" for pmid in call["request"].rpartition("=")[2].split(",")]
+    asked_ids = [
+        pmid for call in calls if call["kind"] == "summary" for pmid in call["request"].rpartition("=")[2].split(",")
+    ]
     assert {call["outcome"] for call in calls} == {"planned"}
     assert sorted((call["gene"], call["drug_name"]) for call in calls if call["kind"] == "search") == sorted(
         {(row["gene"], row["drug_name"]) for row in sql_rows(data_dir, literature_sql.LITERATURE_SEARCH_BACKLOG)}
@@ -98,4 +111,6 @@ def test_records_nest_the_release_row_and_its_card(spark, data_dir):
         assert (record["summary"], record["evidence"]) == (row["summary"], row["evidence_support"])
         assert record["ensemble_probability"] == round(row["weighted_prob"] * 100, 2)
         assert record["probabilities"]["net"] == round(row["p_net"] * 100, 2)
-        assert (record["decisions"]["ensemble"], record["decisions"]["tree_b"]) == (row["weighted_pred"], row["y_tree_b"])
+        assert (record["decisions"]["ensemble"], record["decisions"]["tree_b"]) == (
+            row["weighted_pred"], row["y_tree_b"]
+        )

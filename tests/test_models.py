@@ -57,7 +57,9 @@ def as_delivery(scored, tmp_path_factory) -> str:
     """The sample tables with the models' scores in the place of delivered ones."""
     texts = ("gene", "drug_name", *PROBABILITIES, *(f"y_{name}" for name in MODELS))
     delivered = [
-        {"prediction_no": row["example_no"], "scored_at": NEW_YEAR, **{name: str(row[name]) for name in texts}} for row in scored
+        {
+            "prediction_no": row["example_no"], "scored_at": NEW_YEAR, **{name: str(row[name]) for name in texts}
+        } for row in scored
     ]
     others = {table: table_rows(sample_dir("sf0.01"), table) for table in ("evidence", "uploads", "vcf_lines")}
     return deliver(tmp_path_factory.mktemp("delivery"), scored_predictions=delivered, **others)
@@ -110,7 +112,9 @@ def test_loaded_models_score_as_they_did_before_saving(fitted, scored):
 def test_release_from_training_resumes_with_the_saved_models(sample, models, as_delivery, out):
     expected = sql_rows(as_delivery, release_sql.RELEASE_FROM_SCORES)
     for _ in range(2):
-        assert_same_rows(rows(training.release_training(sample, models, out, strict=True).select(*expected[0])), expected)
+        assert_same_rows(
+            rows(training.release_training(sample, models, out, strict=True).select(*expected[0])), expected
+        )
     assert [len(list(Path(models, name).glob("v*"))) for name in MODELS] == [1, 1, 1]
     assert len(list(Path(out, training.SCORED).glob("v*"))) == 1
 
@@ -130,7 +134,9 @@ def test_importance_is_the_mean_move_when_a_feature_is_hidden(spark, sample, mod
     matrix = np.array([row["features"] for row in sql_rows(sample_dir("sf0.01"), features_sql.FEATURES_ENCODE)])
     hidden, column = matrix.copy(), features_sql.FIELDS.index(feature)
     hidden[:, column] = np.quantile(matrix[:, column], 0.5, method="inverted_cdf")
-    both = spark.createDataFrame(list(enumerate([*matrix.tolist(), *hidden.tolist()])), "place int, features array<float>")
+    both = spark.createDataFrame(
+        list(enumerate([*matrix.tolist(), *hidden.tolist()])), "place int, features array<float>"
+    )
     scores = ModelFolder(spark, models).load_scorer().score_encoded(both)
     actual, without = (np.array(tuples(scores, "place", *PROBABILITIES))[:, 1:] @ [0.4, 0.3, 0.3]).reshape(2, -1)
     assert overall.loc[feature, ["importance", "rank"]].tolist() == pytest.approx([np.abs(actual - without).mean(), 1])
@@ -146,13 +152,17 @@ def test_unseen_pairs_are_scored_well_and_reported_per_fold(spark, sample, out):
 def test_a_folds_labels_do_not_reach_its_own_scores(spark):
     def first_fold(label: str) -> list[tuple]:
         examples = separable(spark, label).withColumn("row_id", F.expr("concat('0', example_no % 2)"))
-        return tuples(out_of_fold_scores(examples, 3, BoostingSettings(2, 2)).where("fold = 0"), "example_no", "probability")
+        return tuples(
+            out_of_fold_scores(examples, 3, BoostingSettings(2, 2)).where("fold = 0"), "example_no", "probability"
+        )
 
     assert first_fold("int(id % 7 > 3)") == first_fold("int((id % 7 > 3) = (id % 2 = 1))")
 
 
 def test_quick_sample_runs_every_stage_on_its_own_models(inputs, data_dir, out):
-    brief = training.TrainingOptions(tree_a=replace(TREE_A, trees=3), tree_b=replace(TREE_B, trees=3), net=NetworkSettings(patience=1))
+    brief = training.TrainingOptions(
+        tree_a=replace(TREE_A, trees=3), tree_b=replace(TREE_B, trees=3), net=NetworkSettings(patience=1)
+    )
     release = training.quick_sample(inputs, f"{out}/models", out, options=brief)
     sampled = [row for row in sql_rows(data_dir, features_sql.SAMPLE_WITH_EVIDENCE) if row["source"] == "ml_examples"]
     cited = {row["row_id"]: row for row in sql_rows(data_dir, release_sql.PAIR_LITERATURE)}
@@ -179,16 +189,22 @@ def test_a_tree_has_the_best_split_and_newton_leaves_over_all_shards(spark):
     start = 1 / (1 + np.exp(-tree.prior))
     sides = [labels[labels == 0], labels[labels == 1]]
     assert (tree.columns.tolist(), tree.thresholds.tolist()) == ([[0]], [[3.0]])
-    assert tree.leaves[0] == pytest.approx([(side - start).sum() / (len(side) * start * (1 - start) + 1) for side in sides])
+    assert tree.leaves[0] == pytest.approx(
+        [(side - start).sum() / (len(side) * start * (1 - start) + 1) for side in sides]
+    )
 
 
 def test_pipelined_boosting_is_as_good_as_mllibs(sample, models, fitted):
     encoded = encode(labelled_examples(prepared.examples(sample)), ModelFolder(sample.spark, models).load_schema())
     data = TrainingSet.of(stratified_split(encoded), len(features_sql.FIELDS))
-    train, validation = (part.withColumn("features", array_to_vector("features")) for part in (data.train, data.validation))
+    train, validation = (
+        part.withColumn("features", array_to_vector("features")) for part in (data.train, data.validation)
+    )
     rival = GBTClassifier(maxIter=25, maxDepth=4, stepSize=0.15, minInstancesPerNode=20, seed=42).fit(train)
     held_out = fitted.query("model == 'tree_b' and split == 'validation'")
-    assert auc(held_out.label, held_out.score) >= BinaryClassificationEvaluator().evaluate(rival.transform(validation)) - 0.01
+    assert auc(held_out.label, held_out.score) >= BinaryClassificationEvaluator().evaluate(
+        rival.transform(validation)
+    ) - 0.01
 
 
 def test_training_needs_both_classes(spark):
@@ -198,7 +214,9 @@ def test_training_needs_both_classes(spark):
 
 def test_the_network_is_repeatable_however_the_rows_were_stored(spark):
     first, second = (
-        fit_network(TrainingSet.of(separable(spark).repartition(parts), 3), NetworkSettings(max_epochs=2))[0] for parts in (1, 5)
+        fit_network(
+            TrainingSet.of(separable(spark).repartition(parts), 3), NetworkSettings(max_epochs=2)
+        )[0] for parts in (1, 5)
     )
     assert np.array_equal(first.weights, second.weights)
 
@@ -212,7 +230,7 @@ def test_back_propagation_matches_finite_differences():
         return -np.log(np.abs(1 - labels - replace(network, weights=weights).probabilities(inputs))).mean()
 
     slopes = [(loss(network.weights + step) - loss(network.weights - step)) / 2e-3 for step in 1e-3 * np.eye(29)]
-    assert np.allclose(loss_gradient(network, inputs, labels, (0, 0), random), slopes, atol=1e-3)
+    assert np.allclose(loss_gradient(network, network.scaled(inputs), labels, (0, 0), random), slopes, atol=1e-3)
 
 
 def test_scoring_names_everything_that_is_missing(sample, out):

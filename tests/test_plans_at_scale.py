@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.operators.examples import decode_examples
-from helixrisk.operators.findings import KnownTokens
+from helixrisk.operators.findings import TokenSieve
 from helixrisk.operators.joins import join_stream, skew_safe_join
 from helixrisk.operators.payload import merge_with_evidence
 from helixrisk.operators.signals import line_tokens
@@ -70,9 +70,13 @@ def test_a_hot_gene_code_is_split(spark, skewed):
     assert "skew=true" in plan(decode_examples(examples, lookup), run=True)
 
 
-def test_a_variant_that_every_genome_has_is_split(skewed):
-    tokens = skewed.selectExpr("id AS upload_id", "if(id % 2 = 0, 'variant', 'allele') AS kind", "key AS token")
-    assert "skew=true" in plan(KnownTokens.stored(tokens.drop("upload_id").distinct()).relevant(tokens), run=True)
+@pytest.mark.parametrize(("size", "most"), [(1 << 22, 110), (16, 1_500), (1, 30_000)])
+def test_the_sieve_keeps_every_curated_token_and_shuffles_once(spark, like_a_large_job, size, most):
+    tokens = spark.range(30_000).selectExpr("id % 3 AS upload_id", "'variant' AS kind", "concat('RS', id) AS token")
+    curated = tokens.limit(100)
+    sifted = TokenSieve.of(curated, size).sift(tokens)
+    assert plan(sifted).count("Exchange hashpartitioning") == 1
+    assert set(tuples(curated)) <= set(tuples(sifted)) and sifted.count() <= most
 
 
 def test_a_hot_pair_is_split_in_the_outer_merge(skewed):

@@ -17,7 +17,13 @@ from helixrisk.sources.published import read_by_key, read_published, read_report
 from helixrisk.sources.tables import Inputs
 from tests.support import deliver, frame, score, tuples
 
-SCORES = [score(1, "A", "x", 0.2), score(2, "A", "x", 0.9), score(3, "A", "y", 0.6), score(4, "B", "x", 0.1), score(5, "", "x", 1)]
+SCORES = [
+    score(1, "A", "x", 0.2),
+    score(2, "A", "x", 0.9),
+    score(3, "A", "y", 0.6),
+    score(4, "B", "x", 0.1),
+    score(5, "", "x", 1),
+]
 EVIDENCE = [
     {"evidence_no": 1, "gene": "A", "drug_name": "x", "pmid": "12345"},
     {"evidence_no": 2, "gene": "C", "drug_name": "x"},
@@ -45,7 +51,9 @@ def test_finalize_quarantines_and_reports(small, spark, out):
     assert tuples(payload, "prediction_no", "evidence_no", "summary") == [(2, 1, ""), (3, None, ""), (4, None, "")]
     assert read_report(spark, f"{out}/reports/finalize") == {"valid_predictions": 4, "pairs": 3}
     assert tuples(read_published(spark, f"{out}/quarantine/evidence"), "gene", "reason") == [(" D ", "drug_blank")]
-    assert tuples(read_published(spark, f"{out}/quarantine/scored_predictions"), "prediction_no", "reason") == [(5, "gene_blank")]
+    assert tuples(read_published(spark, f"{out}/quarantine/scored_predictions"), "prediction_no", "reason") == [
+        (5, "gene_blank")
+    ]
 
 
 def test_a_stopped_release_resumes_and_new_inputs_start_over(small, spark, tmp_path, out, monkeypatch):
@@ -68,9 +76,16 @@ def test_a_stopped_release_resumes_and_new_inputs_start_over(small, spark, tmp_p
 
 def test_verification_lists_every_violation_and_then_fails(spark, out):
     # Faulty summaries, made up for this test.
-    summaries = [("1", "A", "x", "a with X"), ("2", "", "x", "Drug (row 3)"), ("3", "B", "NA", None), ("4", "B", "y", "y")]
+    summaries = [
+        ("1", "A", "x", "a with X"),
+        ("2", "", "x", "Drug (row 3)"),
+        ("3", "B", "NA", None),
+        ("4", "B", "y", "y"),
+    ]
     with pytest.raises(VerificationError, match="all: 6"):
-        release.verify(spark.createDataFrame(summaries, "row_id string, gene string, drug_name string, summary string"), out)
+        release.verify(
+            spark.createDataFrame(summaries, "row_id string, gene string, drug_name string, summary string"), out
+        )
     assert tuples(read_published(spark, f"{out}/violations")) == [
         ("2", "gene_blank", None),
         ("2", "placeholder", None),
@@ -79,7 +94,14 @@ def test_verification_lists_every_violation_and_then_fails(spark, out):
         ("3", "summary_blank", None),
         ("4", "summary_missing_gene", "B"),
     ]
-    overall = {"rule": "all", "n_checked": 4, "n_violations": 6, "n_failed_rows": 3, "first_row_id": "2", "passed": False}
+    overall = {
+        "rule": "all",
+        "n_checked": 4,
+        "n_violations": 6,
+        "n_failed_rows": 3,
+        "first_row_id": "2",
+        "passed": False,
+    }
     assert overall in read_report(spark, f"{out}/reports/verification")["rules"]
 
 
@@ -91,7 +113,8 @@ def test_strict_screening_names_source_and_row(inputs, out):
 def test_name_id_and_year_columns_are_found_by_name(spark):
     evidence = spark.createDataFrame(
         [(1, "A", "x", "22222", "99999", "11111", "1999")],
-        "evidence_no long, gene_id string, drug_norm string, PMID string, pmid_n string, `PMIDs (old)` string, Year string",
+        "evidence_no long, gene_id string, drug_norm string, PMID string, pmid_n string, "
+        "`PMIDs (old)` string, Year string",
     )
     resolved = resolve_evidence(evidence)
     attached = attach_literature(resolved.select("row_id"), resolved)
@@ -117,7 +140,9 @@ def test_merge_modes_keep_clashing_columns(small, how, sides):
 def test_merging_a_delivery_twice_changes_nothing(small, tmp_path, out):
     release.finalize(small, out)
     scores = [score(0, "A", "y", 0.6), score(7, "A", "x", 0.9), score(8, "C", "x", 0.3), score(9, "B", "x", "high")]
-    later = small.replacing(scored_predictions=deliver(tmp_path / "later", scored_predictions=scores) + "/scored_predictions.parquet")
+    later = small.replacing(
+        scored_predictions=deliver(tmp_path / "later", scored_predictions=scores) + "/scored_predictions.parquet"
+    )
     expected = [(0, None, "updated"), (2, 1, "unchanged"), (4, None, "unchanged"), (8, 2, "inserted")]
     assert tuples(merges.merge_scores(later, out), "prediction_no", "evidence_no", "action") == expected
     assert tuples(merges.merge_scores(later, out), "prediction_no", "evidence_no", "action") == [
@@ -127,14 +152,18 @@ def test_merging_a_delivery_twice_changes_nothing(small, tmp_path, out):
 
 def test_exports_are_ordered_csv_and_unknown_names_are_only_reported(small, spark, tmp_path, out):
     wishes = [(" a", None), ("b", ""), ("nope", None), ("A", "X"), ("A", "nope"), (None, "x")]
-    deliver(tmp_path / "in", export_requests=[{"request_id": at, "gene": g, "drug_name": d} for at, (g, d) in enumerate(wishes)])
+    deliver(
+        tmp_path / "in",
+        export_requests=[{"request_id": at, "gene": g, "drug_name": d} for at, (g, d) in enumerate(wishes)],
+    )
     exports.export_toxic(prepared.release(small), small, out)
 
     parts = sorted(Path(out, "toxic_exports").glob("v*/*/*.csv"))
     written = [record for part in parts for record in csv.DictReader(part.read_text().splitlines())]
     assert [(record["position"], record["drug_name"]) for record in written] == [("1", "x"), ("2", "y")]
     assert read_by_key(spark, f"{out}/toxic_exports", gene_key="a").count() == 2
-    assert [row[1:] for row in tuples(read_published(spark, f"{out}/export_status"), "request_id", "status", "file_name")] == [
+    outcomes = read_published(spark, f"{out}/export_status")
+    assert [row[1:] for row in tuples(outcomes, "request_id", "status", "file_name")] == [
         ("ok", "export_a_toxic.csv"),
         ("empty", "export_b_toxic.csv"),
         ("gene_not_found", None),
@@ -146,5 +175,7 @@ def test_exports_are_ordered_csv_and_unknown_names_are_only_reported(small, spar
 
 def test_detail_export_leaves_out_absent_columns(spark):
     requests = frame(spark, "export_requests", [{"request_id": 1, "gene": "a", "drug_name": "X"}])
-    payload = spark.createDataFrame([("A", "x", "binder", "?")], "gene string, drug_name string, moa string, other string")
+    payload = spark.createDataFrame(
+        [("A", "x", "binder", "?")], "gene string, drug_name string, moa string, other string"
+    )
     assert tuples(detail_exports(requests, payload)) == [("a", "x", "A", "x", "binder")]

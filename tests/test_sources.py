@@ -1,18 +1,21 @@
 """Reading inputs and publishing tables."""
 
+import gzip
 import random
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError, MissingInputError
-from helixrisk.plans.ingest import hand_over_as_csv
+from helixrisk.plans.ingest import hand_over_as_csv, import_genomes, land_files
 from helixrisk.sources.batches import AppendTable, UpsertTable
 from helixrisk.sources.csv_files import read_csv
 from helixrisk.sources.literature_answers import failed_responses, publication_metadata
 from helixrisk.sources.published import new_version, publish, publish_by_key, read_by_key, read_published
 from helixrisk.sources.tables import Inputs
+from helixrisk.staging import shared_folder, staged
 from tests import brute_force
 from tests.support import NEW_YEAR, deliver, frame, tuples
 
@@ -44,6 +47,32 @@ def test_any_text_survives_the_csv_hand_over(spark, tmp_path, out):
     ]
 
 
+def test_genome_files_keep_their_line_order_across_splits(spark, tmp_path, out, configure, many_partitions):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    lines, folder = [f"line {number}" for number in range(1, 301)], tmp_path / "genomes"
+    folder.mkdir()
+    (folder / "a b.VCF").write_bytes("\r\n".join(lines).encode() + b"\xff")
+    (folder / "c.vcf.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    (folder / "c.vcf.idx").write_text("no genome")
+    uploads = import_genomes(spark, str(folder), out, "x")
+    assert tuples(uploads.join(Inputs(spark, out).read("vcf_lines"), "upload_id"), "file_name", "line_no", "line") == [
+        (name, number, line) for name in ("a b.VCF", "c.vcf.gz") for number, line in enumerate(lines, 1)
+    ]
+    landed = land_files(spark, str(folder), out)
+    assert tuples(landed, "file_name", "content") == sorted((path.name, path.read_bytes()) for path in folder.iterdir())
+
+
+def test_a_lookup_document_serves_as_code_tables(spark, tmp_path):
+    (tmp_path / "lookup.json").write_text('{"genes": ["B", "A"],\n "drugs": ["x"]}')
+    inputs = Inputs(spark, gene_codes=str(tmp_path / "lookup.json"))
+    assert tuples(inputs.read("gene_codes"), "code", "name") == [(0, "B"), (1, "A")]
+
+
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
+    named = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
+    assert urlparse(named).path in staged(spark.range(1)).inputFiles()[0]
+
+
 def test_inputs_name_what_is_missing(spark, tmp_path):
     (tmp_path / "scored_predictions.csv").write_text("gene,drug_name,p_first\nA,b,0.5\n")
     with pytest.raises(MissingInputError, match="evidence"):
@@ -99,7 +128,9 @@ def test_answers_must_be_whole_json_and_the_last_repeated_member_counts(spark):
         '[{"result": {"9": {"title": "x"}}}]',
         '{"result": {"10": {"title": "x"}}}}',
     ]
-    records = [{"response_id": at, "fetched_at": NEW_YEAR, "http_status": 200, "body": body} for at, body in enumerate(bodies)]
+    records = [
+        {"response_id": at, "fetched_at": NEW_YEAR, "http_status": 200, "body": body} for at, body in enumerate(bodies)
+    ]
     responses = frame(spark, "literature_responses", records)
     assert tuples(publication_metadata(responses), "pmid", "title") == [("1", "new"), ("2", "b")]
     assert tuples(failed_responses(responses), "response_id") == [(2,), (3,), (4,), (5,), (6,)]
