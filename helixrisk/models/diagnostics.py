@@ -31,9 +31,8 @@ def out_of_fold_scores(encoded: DataFrame, width: int, settings: BoostingSetting
 
     def score_fold(number: int) -> DataFrame:
         held_out = F.col("fold") == number
-        return rows.where(held_out).withColumn(
-            "probability", probability(boost(rows.where(~held_out), width, settings))
-        )
+        trees = boost(rows.where(~held_out), width, settings)
+        return rows.where(held_out).withColumn("probability", probability(trees))
 
     parts = together(rows.sparkSession, *(lambda number=number: score_fold(number) for number in sorted(sizes)))
     return reduce(DataFrame.unionByName, parts).drop("features")

@@ -30,6 +30,7 @@ from helixrisk.operators.examples import SEED
 
 # The rows' cached margins are updated after this many passes; in between, a pass adds the newer trees itself.
 PASSES_PER_REFRESH = 12
+# Trees are evaluated in groups of about this many rows times trees, which keeps the arrays in the processor's cache.
 _CELLS_PER_STEP = 50_000
 
 
@@ -107,9 +108,8 @@ class _Sapling:
 
     @classmethod
     def plant(cls, number: int, width: int, settings: BoostingSettings) -> "_Sapling":
-        usable = np.random.default_rng([SEED, number]).permutation(width)[
-            : max(1, round(width * settings.feature_share))
-        ]
+        n_usable = max(1, round(width * settings.feature_share))
+        usable = np.random.default_rng([SEED, number]).permutation(width)[:n_usable]
         return cls(number, usable, np.zeros(0, np.intp), np.zeros(0), np.zeros(1))
 
     def grown(self, histogram: np.ndarray, edges: np.ndarray, settings: BoostingSettings) -> "_Sapling":
@@ -163,9 +163,8 @@ def _starting_point(train: DataFrame, width: int, settings: BoostingSettings) ->
     positives, n_rows, *limits = train.agg(F.sum("label"), F.count("*"), *quantiles).first()
     edges = np.pad(limits, ((0, 0), (0, 1)), constant_values=np.inf).clip(-LARGEST_FLOAT, LARGEST_FLOAT)
     n_splits, prior = 2**settings.depth - 1, np.log((positives + 1) / (n_rows - positives + 1))
-    return BoostedTrees(
-        prior, np.zeros((0, n_splits), np.intp), np.zeros((0, n_splits)), np.zeros((0, n_splits + 1))
-    ), edges
+    splits = np.zeros((0, n_splits))
+    return BoostedTrees(prior, splits.astype(np.intp), splits, np.zeros((0, n_splits + 1))), edges
 
 
 def boosting_stages(train: DataFrame, width: int, settings: BoostingSettings) -> Iterator[BoostedTrees]:

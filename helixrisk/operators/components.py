@@ -59,9 +59,8 @@ def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and all its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    return skew_safe_join(edges, lowest, ["high"]).selectExpr(
-        "if(low = lowest, high, low) AS high", "lowest AS low"
-    ).distinct()
+    joined = skew_safe_join(edges, lowest, ["high"])
+    return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
 def connected_components(links: DataFrame, edges_per_merge: int = EDGES_PER_MERGE) -> DataFrame:

@@ -6,7 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from helixrisk.operators.frames import keep_where
+from helixrisk.functions.expressions import literal, literals
+from helixrisk.operators.frames import first_that_holds, keep_where
+from helixrisk.operators.joins import skew_safe_join
 
 # The least Ratcliff-Obershelp ratio at which a typed name counts as a misspelling of a known one.
 MIN_RATIO = 0.72
@@ -33,13 +35,10 @@ def _near_pairs(queries: DataFrame, names: DataFrame) -> DataFrame:
     query_grams = F.when(F.length("query") == 1, F.array("query")).otherwise(F.array_distinct(_bigrams("query")))
     name_grams = F.concat(_bigrams("name"), F.array_distinct(F.split("name", "")))
     long_enough = (2 - MIN_RATIO) * F.length("name") + 1 >= MIN_RATIO * F.length("query")
-    return (
-        queries.select("query", F.explode(query_grams).alias("gram"))
-        .join(names.select("name", F.explode(name_grams).alias("gram")), "gram")
-        .where(long_enough)
-        .groupBy("query", "name")
-        .agg(F.count("*").alias("shared"))
-    )
+    asked = queries.select("query", F.explode(query_grams).alias("gram"))
+    indexed = names.select("name", F.explode(name_grams).alias("gram"))
+    shared = skew_safe_join(asked, indexed, ["gram"]).where(long_enough)
+    return shared.groupBy("query", "name").agg(F.count("*").alias("shared"))
 
 
 def _may_be_similar() -> str:
@@ -65,21 +64,22 @@ def match_names(queries: DataFrame, names: DataFrame) -> DataFrame:
     ``exact`` and ``similar`` select one name, ``substring`` all that contain the query, and ``blank`` and ``none``
     select :data:`ANY_DRUG`.
     """
-    query, name = F.col("query"), F.col("name")
-
-    def offers(rows: DataFrame, tier: Column, selected: Column = name, ratio: Column | None = None) -> DataFrame:
-        closeness = F.lit(None) if ratio is None else F.struct(ratio, name)
-        return rows.select(query, tier.alias("tier"), selected.alias("name"), closeness.alias("closeness"))
-
-    near = _near_pairs(queries.where(query != "").join(names, query == name, "left_anti"), names)
-    rated = keep_where(near, _may_be_similar()).withColumn("ratio", F.arrow_udf(_ratios, "double")(name, query))
-    options = (
-        offers(keep_where(rated, f"ratio >= {MIN_RATIO}D"), F.lit("similar"), ratio=F.col("ratio"))
-        .unionByName(offers(keep_where(near, "shared > 0 AND contains(name, query)"), F.lit("substring")))
-        .unionByName(offers(queries.join(names, query == name), F.lit("exact")))
-        .unionByName(offers(queries, F.when(query == "", "blank").otherwise("none"), F.lit(ANY_DRUG)))
+    plain = skew_safe_join(queries, names.selectExpr("name AS query", "name"), ["query"], "left").selectExpr(
+        "query",
+        "CASE WHEN query = '' THEN 'blank' WHEN name IS NULL THEN 'none' ELSE 'exact' END AS tier",
+        f"coalesce(name, {literal(ANY_DRUG)}) AS name",
+    )
+    near = _near_pairs(plain.where("tier = 'none'"), names).selectExpr("*", "contains(name, query) AS fragment")
+    tier = first_that_holds({"similar": f"ratio >= {MIN_RATIO}D", "substring": "fragment"})
+    rated = (
+        keep_where(near, f"fragment OR {_may_be_similar()}")
+        .withColumn("ratio", F.arrow_udf(_ratios, "double")("name", "query"))
+        .withColumn("tier", tier)
     )
+    # Similar names compete by ratio and then by name; all names with a fragment tie, and so are all kept.
     preferred = Window.partitionBy("query").orderBy(
-        F.array_position(F.lit(list(TIERS)), F.col("tier")), F.desc("closeness")
+        F.expr(f"array_position(array({literals(*TIERS)}), tier)"),
+        F.expr("if(tier = 'similar', struct(ratio, name), NULL)").desc(),
     )
+    options = plain.unionByName(keep_where(rated, "tier IS NOT NULL"), allowMissingColumns=True)
     return options.withColumn("rank", F.rank().over(preferred)).where("rank = 1").select("query", "tier", "name")

@@ -88,12 +88,9 @@ def token_genes(evidence: DataFrame) -> DataFrame:
 def genome_genes(signals: DataFrame, genes_of_tokens: DataFrame) -> DataFrame:
     """Each genome's genes: those that it names or, if it names none, those of the evidence that its tokens match."""
     named = signals.where("kind = 'gene'").selectExpr("upload_id", "token AS gene", "'annotation' AS source")
-    unnamed = skew_safe_join(
-        signals.where("kind != 'gene'"), named.select("upload_id").distinct(), ["upload_id"], "left_anti"
-    )
-    inferred = skew_safe_join(unnamed, genes_of_tokens, TOKEN_KEY).selectExpr(
-        "upload_id", "gene", "'evidence' AS source"
-    )
+    annotated = named.select("upload_id").distinct()
+    clues = skew_safe_join(signals.where("kind != 'gene'"), annotated, ["upload_id"], "left_anti")
+    inferred = skew_safe_join(clues, genes_of_tokens, TOKEN_KEY).selectExpr("upload_id", "gene", "'evidence'")
     return named.union(inferred.distinct())
 
 
@@ -110,11 +107,8 @@ class Genomes:
         """Store the signals and settle each requested genome's genes."""
         signals = staged(sifted)
         genes = skew_safe_join(genome_genes(signals, genes_of_tokens), requests, ["upload_id"])
-        return cls(
-            requests,
-            signals,
-            staged(genes.selectExpr("upload_id", "gene AS gene_key", "upper(drug_query) AS drug_key")),
-        )
+        keys = genes.selectExpr("upload_id", "gene AS gene_key", "upper(drug_query) AS drug_key")
+        return cls(requests, signals, staged(keys))
 
     def match(self, candidates: DataFrame) -> DataFrame:
         """``upload_id``, ``row_id``, ``gene`` and ``variant_hit`` for the payload rows that each genome keeps.
@@ -136,14 +130,10 @@ class Genomes:
         # A plain genotype can never equal a star allele.
         gene_tokens = by_token.where("kind = 'variant' OR contains(token, '*')").select(hit_key).distinct()
         held = skew_safe_join(self.genes, gene_tokens, wanted).join(self.signals, list(SIGNAL_COLUMNS), "left_semi")
-        hit_pairs = skew_safe_join(held, by_token, hit_key).selectExpr(
-            "upload_id", "row_id", "gene", "true AS variant_hit"
-        )
-        hits = staged(hit_pairs.distinct())
+        kept = ("upload_id", "row_id", "gene")
+        hits = staged(skew_safe_join(held, by_token, hit_key).selectExpr(*kept, "true AS variant_hit").distinct())
         without_hits = skew_safe_join(self.genes, hits.select("upload_id").distinct(), ["upload_id"], "left_anti")
-        return hits.union(
-            skew_safe_join(without_hits, offers, wanted).selectExpr("upload_id", "row_id", "gene", "false")
-        )
+        return hits.union(skew_safe_join(without_hits, offers, wanted).selectExpr(*kept, "false"))
 
     def outcomes(self, matches: DataFrame) -> DataFrame:
         """Per request its ``status``, which says why there are no findings, ``n_records`` and ``gene_display``."""

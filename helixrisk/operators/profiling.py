@@ -22,9 +22,7 @@ def column_profile(table: DataFrame) -> DataFrame:
     """
     names = [name for name, kind in table.dtypes if kind == "string"]
     stacked = ", ".join(f"{literal(name)}, {quoted(name)}" for name in names)
-    cells = table.selectExpr(f"stack({len(names)}, {stacked}) AS (column_name, raw)").groupBy(
-        "column_name", "raw"
-    ).count()
+    cells = table.selectExpr(f"stack({len(names)}, {stacked}) AS (column_name, raw)")
     # A weightless cell per column keeps the column in the report when the table has no rows.
     weightless = table.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode(array({literals(*names)}))", "NULL", "0")
     conditions = {
@@ -36,7 +34,9 @@ def column_profile(table: DataFrame) -> DataFrame:
         "n_number": f"{number.sql('value')} IS NOT NULL",
     }
     return (
-        cells.union(weightless)
+        cells.groupBy("column_name", "raw")
+        .count()
+        .union(weightless)
         .withColumn("value", clean("raw"))
         .groupBy("column_name", "value")
         .agg(*(F.expr(f"sum(if({holds}, count, 0)) AS {name}") for name, holds in conditions.items()))

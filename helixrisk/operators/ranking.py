@@ -50,9 +50,8 @@ def running_totals(
         .dropna(subset=list(carries.values()))
     )
     complete = {name: F.col(name) + F.zeroifnull(carry) for name, carry in carries.items()}
-    return summed.join(F.broadcast(carried), cell, "left").withColumns(complete).select(
-        *map(quoted, frame.columns), *totals
-    )
+    joined = summed.join(F.broadcast(carried), cell, "left")
+    return joined.withColumns(complete).select(*map(quoted, frame.columns), *totals)
 
 
 def with_position(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

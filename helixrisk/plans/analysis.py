@@ -77,14 +77,11 @@ def analyse_genomes_live(inputs: Inputs, models: str, out: str, weights: Weights
     """Analyse all uploaded genome files, scoring with the saved models only the feature rows that some genome keeps."""
     scorer = ModelFolder(inputs.spark, models).load_scorer()
     examples = prepared.examples(inputs, scorer.lookup)
-    pairs = first_per_key(examples, ["row_id"], ["example_no"]).select(*PAIR_KEY)
+    names = first_per_key(examples, ["row_id"], ["example_no"]).select(*PAIR_KEY)
+    pairs = with_evidence(names, prepared.evidence(inputs))
 
     def work() -> DataFrame:
-        genomes, candidates = together(
-            inputs.spark, partial(profile_genomes, inputs), lambda: staged(
-                with_evidence(pairs, prepared.evidence(inputs))
-            )
-        )
+        genomes, candidates = together(inputs.spark, partial(profile_genomes, inputs), partial(staged, pairs))
         matches = genomes.match(candidates)
         needed = skew_safe_join(examples, staged(matches.select("row_id").distinct()), ["row_id"], "left_semi")
         best = best_predictions(with_ensemble(scored_rows(needed, scorer), weights))
@@ -95,28 +92,26 @@ def analyse_genomes_live(inputs: Inputs, models: str, out: str, weights: Weights
     return with_quarantine(inputs, out, ["evidence", "ml_examples"], work, codes=scorer.lookup)
 
 
-def compare_analyses(old_payload: DataFrame, new_payload: DataFrame, inputs: Inputs, out: str) -> DataFrame:
-    """Publish the findings that differ between two payloads. The genome files are read only once."""
-    spark = inputs.spark
+def reanalyse_genomes(payload: DataFrame, inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+    """List the findings that appear, vanish or flip when an earlier payload is replaced by the inputs' scores.
+
+    The genome files are read only once for both analyses.
+    """
+    spark, rescored = inputs.spark, prepared.payload(inputs, weights)
     needed = ["row_id", "gene", "drug_name", "variant_haplotypes", "alleles", "weighted_prob", "weighted_pred"]
     genomes, *payloads = together(
         spark,
         partial(profile_genomes, inputs),
-        *(partial(staged, payload.select(needed)) for payload in (old_payload, new_payload)),
+        *(partial(staged, rows.select(needed)) for rows in (payload, rescored)),
     )
 
-    def findings(payload: DataFrame) -> DataFrame:
-        return describe_findings(genomes.match(payload), payload)
+    def findings(rows: DataFrame) -> DataFrame:
+        return describe_findings(genomes.match(rows), rows)
 
-    old, new = together(spark, *(partial(findings, payload) for payload in payloads))
+    old, new = together(spark, *(partial(findings, rows) for rows in payloads))
     return publish(finding_changes(old, new), f"{out}/finding_changes")
 
 
-def reanalyse_genomes(payload: DataFrame, inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
-    """List the findings that appear, vanish or flip when an earlier payload is replaced by the inputs' scores."""
-    return compare_analyses(payload, prepared.payload(inputs, weights), inputs, out)
-
-
 def run_analyses(inputs: Inputs, payload: Callable[[], DataFrame]) -> Analyses:
     """Settle the records of every upload against the stored table that ``payload`` provides."""
 
@@ -134,17 +129,12 @@ def process_uploads(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS
     register names a ``scope``, and ``stored_selections`` lists the release rows of each scope.
     """
     analyses = run_analyses(inputs, lambda: staged(summarise(prepared.payload(inputs, weights))))
-    matches, by_upload = analyses.matches, ["upload_id"]
+    flat = describe_findings(analyses.matches, analyses.payload).select(*FINDING_COLUMNS)
+    nested = describe_findings(analyses.matches, nested_records(analyses.payload))
     return together(
         inputs.spark,
         lambda: publish(analyses.register(), f"{out}/register"),
         lambda: publish(analyses.stored.members(), f"{out}/stored_selections"),
-        lambda: publish_by_key(
-            describe_findings(matches, analyses.payload).select(
-                *FINDING_COLUMNS
-            ), f"{out}/findings_csv", by_upload, "csv"
-        ),
-        lambda: publish_by_key(
-            describe_findings(matches, staged(nested_records(analyses.payload))), f"{out}/records", by_upload, "json"
-        ),
+        lambda: publish_by_key(flat, f"{out}/findings_csv", ["upload_id"], "csv"),
+        lambda: publish_by_key(nested, f"{out}/records", ["upload_id"], "json"),
     )[0]

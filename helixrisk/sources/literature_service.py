@@ -74,6 +74,7 @@ class LiteratureService:
     pause: float = 0.35
     lanes: int = 2
     attempts: int = 3
+    calls_per_landing: int = 2_000
     get: Callable[[str], Answer] = http_get
 
     def _ask(self, request: str) -> Answer:

@@ -63,7 +63,7 @@ def test_a_cap_fills_rows_in_prediction_order_and_refilling_changes_nothing(spar
 
 def test_fetch_lands_answers_and_asks_again_only_for_what_failed(spark, payload, tmp_path, out):
     inputs = Inputs(spark, deliver(tmp_path, literature_searches=[], literature_responses=[]))
-    service = LiteratureService("https://service.example/", pause=0.001, get=fake_service)
+    service = LiteratureService("https://service.example/", pause=0.001, calls_per_landing=2, get=fake_service)
     columns = ("kind", "gene", "n_ids", "outcome")
     assert tuples(literature.fetch_literature(payload, inputs, out, service), *columns) == [
         ("search", "A", 0, "landed"),

@@ -16,12 +16,13 @@ from helixrisk.models.diagnostics import out_of_fold_scores
 from helixrisk.models.folder import ModelFolder
 from helixrisk.models.network import Network, NetworkSettings, fit_network, loss_gradient
 from helixrisk.models.training_set import TrainingSet
-from helixrisk.models.trees import TREE_A, TREE_B, BoostingSettings, boost, fit_trees
+from helixrisk.models.trees import TREE_A, TREE_B, BoostingSettings, boost, boosting_stages, fit_trees
 from helixrisk.operators.ensemble import MODELS, PROBABILITIES
 from helixrisk.operators.examples import labelled_examples, stratified_split
 from helixrisk.operators.features import encode
 from helixrisk.plans import analysis, prepared, training
 from helixrisk.queries import features_sql, genomes_sql, release_sql
+from helixrisk.queries import training as queries
 from helixrisk.sources.published import read_published, read_report
 from helixrisk.sources.tables import Inputs
 from tests.support import NEW_YEAR, assert_same_rows, deliver, only, rows, sample_dir, sql_rows, table_rows, tuples
@@ -207,6 +208,29 @@ def test_pipelined_boosting_is_as_good_as_mllibs(sample, models, fitted):
     ) - 0.01
 
 
+def test_boosting_survives_the_loss_of_its_cached_blocks(spark):
+    train, settings = TrainingSet.of(separable(spark), 3).train, BoostingSettings(trees=14, depth=2, trees_per_pass=1)
+    for model in boosting_stages(train, 3, settings):
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        last = model
+    assert np.array_equal(last.leaves, boost(train, 3, settings).leaves)
+
+
+def test_the_scoring_query_uses_the_models_of_the_training_queries(spark, data_dir):
+    trained = {
+        "tree_a": queries.train_tree_model_a(spark, data_dir),
+        "tree_b": queries.train_tree_model_b(spark, data_dir),
+        "net": queries.train_network_model(spark, data_dir),
+    }
+    scores = queries.score_examples(spark, data_dir)
+    for name, result in trained.items():
+        assert result.count() == len(sql_rows(data_dir, features_sql.LABELLED_EXAMPLES))
+        given = tuples(result, "example_no", "probability", "predicted")
+        assert set(given) <= set(tuples(scores, "example_no", f"p_{name}", f"y_{name}"))
+    assert queries.network_training_curve(spark, data_dir).where("is_best").count() == 1
+
+
 def test_training_needs_both_classes(spark):
     with pytest.raises(InvalidInputError, match="both classes"):
         TrainingSet.of(separable(spark, "1"), 3)
