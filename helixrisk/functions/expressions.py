@@ -1,6 +1,6 @@
 """Column functions that are written as Spark SQL text.
 
-Every call of the Column API is several round trips to the JVM. Cleaning thirty columns that way takes longer than
+Every call of the Column API is several messages to the JVM. Cleaning thirty columns that way takes longer than
 running the job on a small table, whereas a whole expression in SQL text is parsed in one call.
 """
 

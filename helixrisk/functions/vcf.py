@@ -1,6 +1,6 @@
 """Gene, variant and star-allele tokens of one VCF record, as array expressions.
 
-The functions expect fields that are already clean and upper-cased, so single spaces are the only padding left. They
+The functions expect upper-cased fields in which every run of white space has already become a single space. They
 use ``regexp_extract_all`` rather than ``split`` and lambdas: it compiles its pattern once and stays in generated code.
 """
 
@@ -11,7 +11,7 @@ GENE_KEYS = "GENE|GENES|GENE_NAME|GENE_SYMBOL|GENENAME|GENESYMBOL|SYMBOL|HGNC|HG
 RS_KEYS = "RS|RSID|RSIDS|RS_ID|DBSNP|DBSNP_RS|DBSNPID|DBSNP_ID|DBSNP_RSIDS|SNP"
 ALLELE_KEYS = "ALLELE|ALLELES|HAPLOTYPE|HAPLOTYPES"
 # Gene markers that also count at the end of a longer key, as in Gene.refGene=. Only the first of each is read.
-GENE_MARKERS = ("GENE(?:NAME)?", "GENESYMBOL", "GENEINFO", "HGNC(?:_ID)?")
+GENE_MARKERS = ("GENE=|GENENAME=", "GENESYMBOL=", "GENEINFO=", "HGNC=|HGNC_ID=")
 # The shapes of an rs id and of a star allele such as CYP2D6*4.
 RS_ID = "RS?[0-9]+"
 STAR_ALLELE = r"[A-Z0-9]+\*[A-Z0-9.+-]+"
@@ -23,9 +23,10 @@ def _matches(text: str, pattern: str, group: int = 1) -> str:
     return f"regexp_extract_all({text}, {literal(pattern)}, {group})"
 
 
-def _if_contains(text: str, hints: str, tokens: str) -> str:
+def _if_contains(text: str, hints: str, tokens: str, otherwise: str = "array()") -> str:
     """``tokens``, unless ``text`` has none of the space-separated ``hints``, which is cheaper to find out."""
-    return f"if({' OR '.join(f'contains({text}, {literal(hint)})' for hint in hints.split())}, {tokens}, array())"
+    present = " OR ".join(f"contains({text}, {literal(hint)})" for hint in hints.split())
+    return f"if({present}, {tokens}, {otherwise})"
 
 
 @column_function
@@ -63,7 +64,10 @@ def short_chromosome(chrom: str) -> str:
 @column_function
 def gene_tokens(info: str) -> str:
     """Genes named by INFO keys and markers, and by the fourth and fifth part of each ANN or CSQ annotation."""
-    marked = ", ".join(f"regexp_extract({info}, '{marker}=([^;]+)', 1)" for marker in GENE_MARKERS)
+    marked = ", ".join(
+        _if_contains(info, marker.replace("|", " "), f"regexp_extract({info}, '(?:{marker})([^;]+)', 1)", "NULL")
+        for marker in GENE_MARKERS
+    )
     named = _pieces(f"concat_ws(',', {marked}, {_info_values(info, GENE_KEYS)})", "|,", ".")
     ann, csq = (f"regexp_extract({info}, '{key}=([^;]*)', 1)" for key in ("ANN", "CSQ"))
     gene_parts = _matches(f"if(contains({info}, 'ANN='), {ann}, {csq})", r"(?:^|,)(?:[^,|]*+\|){3}([^,|]*+\|?[^,|]*+)")
@@ -93,9 +97,14 @@ def variant_tokens(chrom: str, pos: str, ids: str, info: str, calls: str) -> str
 def base_change_tokens(chrom: str, pos: str, ref: str, alt: str) -> str:
     """``REF>ALT`` for each alternative allele, alone and after both forms of the coordinates."""
     site, short_site = _sites(chrom, pos)
-    change = f"{ref}, '>', allele"
-    spellings = f"array(concat({change}), concat({site}, ':', {change}), concat({short_site}, ':', {change}))"
-    return f"flatten(transform({_pieces(alt, ',')}, allele -> {spellings}))"
+
+    def spellings(allele: str) -> str:
+        change = f"{ref}, '>', {allele}"
+        return f"array(concat({change}), concat({site}, ':', {change}), concat({short_site}, ':', {change}))"
+
+    # Nearly every record has a single base here, and so needs neither a pattern nor a lambda.
+    several = f"flatten(transform({_pieces(alt, ',')}, allele -> {spellings('allele')}))"
+    return f"if({alt} IN ('A', 'C', 'G', 'T'), {spellings(alt)}, {several})"
 
 
 @column_function

@@ -60,6 +60,13 @@ class ModelFolder:
         """Whether the artefact is saved and, given a ``stamp``, was made from the same inputs and settings."""
         return current_version(self.spark, f"{self.path}/{artefact}", stamp) is not None
 
+    def _schema_version(self) -> str:
+        return required_version(self.spark, f"{self.path}/{SCHEMA}").rpartition("/")[2]
+
+    def fits_schema(self, name: str) -> bool:
+        """Whether a saved classifier was trained on the schema in force; a newer one may number categories anew."""
+        return self.load_card(name)["schema_version"] == self._schema_version()
+
     def save_lookup(self, lookup: DataFrame) -> DataFrame:
         """Save the entity lookup as JSON lines and return it as read back."""
         return publish(lookup, f"{self.path}/{LOOKUP}", "json")
@@ -85,7 +92,8 @@ class ModelFolder:
         self, name: str, classifier: Classifier, schema: FeatureSchema, report: Mapping, stamp: str
     ) -> None:
         """Save a classifier with its card: input width, the fields it was trained on and its training ``report``."""
-        card = {"input_width": len(schema.fields), "fields": [asdict(field) for field in schema.fields], **report}
+        fields = [asdict(field) for field in schema.fields]
+        card = {"input_width": len(fields), "fields": fields, "schema_version": self._schema_version(), **report}
         parameters = {part: np.asarray(values).tolist() for part, values in vars(classifier).items()}
         with new_version(self.spark, f"{self.path}/{name}", stamp) as folder:
             filesystem.write_json(self.spark, f"{folder}/model.json", parameters)
@@ -106,8 +114,7 @@ class ModelFolder:
         missing = [artefact for artefact in (*MODELS, LOOKUP, SCHEMA) if not self.has(artefact)]
         if missing:
             raise MissingInputError(f"The model folder {self.path} lacks {', '.join(missing)}")
-        schema = self.load_schema()
-        stale = [name for name in MODELS if self.load_card(name)["fields"] != list(map(asdict, schema.fields))]
+        stale = [name for name in MODELS if not self.fits_schema(name)]
         if stale:
             raise InvalidInputError(f"{', '.join(stale)} in {self.path} were trained on another feature schema")
-        return Scorer(self.load_lookup(), schema, {name: self.load_classifier(name) for name in MODELS})
+        return Scorer(self.load_lookup(), self.load_schema(), {name: self.load_classifier(name) for name in MODELS})

@@ -66,7 +66,7 @@ class Network:
 
     def scaled(self, matrix: np.ndarray) -> np.ndarray:
         """Feature rows as the first layer takes them."""
-        return (np.arcsinh(matrix, dtype=np.float64) - self.centre) / self.spread
+        return ((np.arcsinh(matrix, dtype=np.float64) - self.centre) / self.spread).astype(self.weights.dtype)
 
     def probabilities(self, matrix: np.ndarray) -> np.ndarray:
         """Rounded to 32 bits, because the last bit of a matrix product depends on a row's place in its batch."""
@@ -85,7 +85,8 @@ def loss_gradient(
     activations, gates = [inputs], [1.0]
     for (matrix, bias), rate in zip(layers[:-1], dropout, strict=True):
         sums = activations[-1] @ matrix + bias
-        gates.append((sums > 0) * (random.random(sums.shape) >= rate) / (1 - rate))
+        kept = (sums > 0) & (random.random(sums.shape, np.float32) >= rate) if rate else sums > 0
+        gates.append(kept * np.float32(1 / (1 - rate)))
         activations.append(sums * gates[-1])
     error = (sigmoid(activations[-1] @ layers[-1][0] + layers[-1][1]) - labels[:, None]) / len(labels)
 
@@ -99,7 +100,7 @@ def loss_gradient(
 
 def _local_epoch(shard: Iterable[Block], start: Network, settings: NetworkSettings, epoch: int) -> np.ndarray:
     """The weights after Adam has seen each of a shard's rows once, times the number of those rows."""
-    local = replace(start, weights=start.weights.copy())
+    local = replace(start, weights=start.weights.astype(np.float32))
     weights, drift, energy = local.weights, 0.0, 0.0
     step = seen = 0
     for block in shard:
@@ -113,7 +114,7 @@ def _local_epoch(shard: Iterable[Block], start: Network, settings: NetworkSettin
             scale = np.sqrt(energy / (1 - 0.999**step)) + 1e-8
             weights -= settings.learning_rate / (1 - 0.9**step) * drift / scale
         seen += len(order)
-    return weights * seen
+    return weights.astype(np.float64) * seen
 
 
 def _epochs(data: TrainingSet, blocks: RDD, settings: NetworkSettings) -> Iterator[Network]:

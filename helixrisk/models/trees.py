@@ -113,13 +113,15 @@ class _Sapling:
         return cls(number, usable, np.zeros(0, np.intp), np.zeros(0), np.zeros(1))
 
     def grown(self, histogram: np.ndarray, edges: np.ndarray, settings: BoostingSettings) -> "_Sapling":
-        """Give every open node its best split. ``histogram`` is indexed by (gradient or weight, column, node, bin)."""
-        left = histogram[:, self.usable].cumsum(axis=3).swapaxes(1, 2)
-        sides = np.stack([left, left[..., -1:] - left], axis=-1).reshape(2, len(self.leaves), -1, 2)
-        values = -sides[0] / (sides[1] + settings.leaf_penalty)
-        gains = -(sides[0] * values).sum(axis=-1)
+        """Give every open node its best split, from its part of :func:`_histograms`."""
+        n_nodes = len(self.leaves)
+        left = histogram[self.usable].reshape(-1, n_nodes, settings.bins).cumsum(axis=2).swapaxes(0, 1)
+        sides = np.stack([left, left[..., -1:] - left], axis=-1).reshape(n_nodes, -1, 2)
+        gradients, weights = sides.real, sides.imag
+        values = -gradients / (weights + settings.leaf_penalty)
+        gains = -(gradients * values).sum(axis=-1)
         # The last bin of a column sends every row to the left, which is how a node stays unsplit.
-        allowed = (sides[1].min(axis=-1) >= settings.min_leaf_weight) | (np.arange(gains.shape[1]) == settings.bins - 1)
+        allowed = (weights.min(axis=-1) >= settings.min_leaf_weight) | (np.arange(gains.shape[1]) == settings.bins - 1)
         choice = np.where(allowed, gains, -1.0).argmax(axis=1)
         columns, bins = self.usable[choice // settings.bins], choice % settings.bins
         leaves = settings.learning_rate * values[np.arange(len(choice)), choice].ravel()
@@ -136,30 +138,31 @@ def _binned(block: Block, edges: np.ndarray, model: BoostedTrees) -> tuple[Block
 def _histograms(
     shard: Iterable[tuple], model: BoostedTrees, saplings: Sequence[_Sapling], width: int, settings: BoostingSettings
 ) -> np.ndarray:
-    """A shard's gradients and weights, summed per column, open node (of all saplings in turn) and bin."""
-    totals = np.zeros((2, width, sum(len(sapling.leaves) for sapling in saplings), settings.bins))
+    """A shard's gradients and weights, summed per column, open node (of all saplings in turn) and bin.
+
+    A gradient and its weight travel as one complex number, so that a single scatter adds both.
+    """
+    totals = np.zeros((width, sum(len(sapling.leaves) for sapling in saplings) * settings.bins), complex)
     for block, bins, margins, included in shard:
         predicted = sigmoid(margins + model.steps(block.features, included, model.n_trees))
-        slopes = np.stack([predicted - block.labels, predicted * (1 - predicted)])
-        for sapling, histogram in zip(saplings, _per_sapling(totals, saplings), strict=True):
-            drawn = np.random.default_rng([SEED, sapling.number, block.key]).random(len(predicted)) < settings.row_share
+        slopes = predicted - block.labels + 1j * predicted * (1 - predicted)
+        for sapling, histogram in zip(saplings, _per_sapling(totals, saplings, settings), strict=True):
+            drawn = np.random.default_rng([SEED, sapling.number, block.key]).random(len(slopes)) < settings.row_share
             nodes = _descend(block.features, sapling.columns[None], sapling.thresholds[None])[0] * settings.bins
             amounts = slopes * drawn
             for column in sapling.usable:
-                cells = nodes + bins[column]
-                for sums, amount in zip(histogram[:, column], amounts, strict=True):
-                    sums += np.bincount(cells, amount, sums.size).reshape(sums.shape)
+                np.add.at(histogram[column], nodes + bins[column], amounts)
     return totals
 
 
-def _per_sapling(totals: np.ndarray, saplings: Sequence[_Sapling]) -> list[np.ndarray]:
-    return np.split(totals, np.cumsum([len(sapling.leaves) for sapling in saplings])[:-1], axis=2)
+def _per_sapling(totals: np.ndarray, saplings: Sequence[_Sapling], settings: BoostingSettings) -> list[np.ndarray]:
+    return np.split(totals, np.cumsum([len(sapling.leaves) * settings.bins for sapling in saplings])[:-1], axis=1)
 
 
 def _starting_point(train: DataFrame, width: int, settings: BoostingSettings) -> tuple[BoostedTrees, np.ndarray]:
     """The model without trees, and each column's upper bin edges: its quantiles, then a limit above all values."""
     shares = ", ".join(f"{at / settings.bins}D" for at in range(1, settings.bins))
-    quantiles = (F.expr(f"percentile_approx(features[{column}], array({shares}))") for column in range(width))
+    quantiles = (F.expr(f"percentile_approx(features[{column}], array({shares}), 1000)") for column in range(width))
     positives, n_rows, *limits = train.agg(F.sum("label"), F.count("*"), *quantiles).first()
     edges = np.pad(limits, ((0, 0), (0, 1)), constant_values=np.inf).clip(-LARGEST_FLOAT, LARGEST_FLOAT)
     n_splits, prior = 2**settings.depth - 1, np.log((positives + 1) / (n_rows - positives + 1))
@@ -182,7 +185,7 @@ def boosting_stages(train: DataFrame, width: int, settings: BoostingSettings) ->
                     totals = summed(
                         binned, partial(_histograms, model=model, saplings=saplings, width=width, settings=settings)
                     )
-                    grown = zip(saplings, _per_sapling(totals, saplings), strict=True)
+                    grown = zip(saplings, _per_sapling(totals, saplings, settings), strict=True)
                     saplings = [sapling.grown(histogram, edges, settings) for sapling, histogram in grown]
                     if finished := [sapling for sapling in saplings if len(sapling.leaves) == 2**settings.depth]:
                         model, saplings = _extended(model, finished), saplings[len(finished) :]

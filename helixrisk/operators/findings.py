@@ -22,6 +22,8 @@ GENOME_FILE_NAME = r"(?i)\.vcf(\.gz)?\z"
 # Enough for some forty million curated tokens; with more the sieve lets more through, but stays correct.
 SIEVE_WORDS = 1 << 22
 TOKEN_KEY = ["kind", "token"]
+# All that has to be stored of a payload when findings are only counted or compared.
+MATCHED_COLUMNS = (*PAIR_KEY, "prediction_no", "variant_haplotypes", "alleles", "weighted_prob", "weighted_pred")
 FINDING_COLUMNS = ("upload_id", *PAIR_KEY, *DECISION_COLUMNS, "variant_hit", "evidence_support", "summary")
 
 

@@ -26,13 +26,15 @@ MIN_FIELDS = 8
 
 _IS_HEADER = "startswith(line, '#')"
 _IS_RECORD = f"size(fields) >= {MIN_FIELDS}"
+# Printable ASCII with nothing but inner tabs between, as nearly every line is.
+_IS_TIDY = r"line RLIKE r'\A[!-~][\t!-~]*+(?<!\t)\z'"
 
 
 def _with_fields(lines: DataFrame, text: str) -> DataFrame:
-    """Add ``fields``: ``text`` split at tabs or, if that gives too few, at any white space."""
+    """Add ``fields``: the trimmed ``text`` split at tabs or, if that gives too few, at any white space."""
     fields = rf"if(size(tabbed) >= {MIN_FIELDS}, tabbed, regexp_extract_all(text, r'(?U)\S+', 0))"
     return (
-        lines.withColumn("text", trimmed(text))
+        lines.withColumn("text", F.expr(text))
         .withColumn("tabbed", F.split("text", "\t"))
         .selectExpr(*lines.columns, f"{fields} AS fields")
     )
@@ -50,7 +52,7 @@ def vcf_records(lines: DataFrame) -> DataFrame:
 def parse_records(lines: DataFrame) -> DataFrame:
     """The fields of every row that is a variant record, copies included."""
     return (
-        _records(lines, "line")
+        _records(lines, trimmed.sql("line"))
         .withColumn("chrom", token_key(CHROM))
         .select(
             "upload_id",
@@ -75,7 +77,8 @@ def line_tokens(lines: DataFrame, kinds: Sequence[str] = KINDS, base_changes: bo
     if tuple(kinds) == ("allele",):
         lines = lines.where("contains(line, '*')")
     # Case and inner white space are settled once for the line instead of once for every field and piece.
-    records = _records(lines, r"upper(regexp_replace(line, r'(?U)[\s&&[^\t]]+', ' '))")
+    tidied = trimmed.sql(r"regexp_replace(line, r'(?U)[\s&&[^\t]]+', ' ')")
+    records = _records(lines, f"upper(if({_IS_TIDY}, line, {tidied}))")
     parts = {"chrom": whole_field(CHROM), "pos": whole_field(POS), "ref": whole_field(REF)}
     variants = variant_tokens.sql("chrom", "pos", ID, INFO, "calls")
     changes = base_change_tokens.sql("chrom", "pos", "ref", ALT)
@@ -103,7 +106,7 @@ def signal_counts(lines: DataFrame) -> DataFrame:
     """Per genome: what became of its lines, and how many distinct tokens of each kind they gave."""
     header, record = F.expr(f"{_IS_HEADER} IS TRUE"), F.expr(f"(NOT {_IS_HEADER} AND {_IS_RECORD}) IS TRUE")
     line_counts = (
-        _with_fields(lines, "line")
+        _with_fields(lines, trimmed.sql("line"))
         .groupBy("upload_id", "line_no")
         .agg(F.count("*").alias("copies"), F.max(header).alias("header"), F.max(record).alias("record"))
         .groupBy("upload_id")

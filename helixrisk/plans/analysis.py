@@ -1,6 +1,5 @@
 """Analysing uploads: genome files against stored or live scores, and other files against the stored release."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from helixrisk.operators.cards import nested_records
 from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, PROBABILITIES, Weights, best_predictions, with_ensemble
 from helixrisk.operators.findings import (
     FINDING_COLUMNS,
+    MATCHED_COLUMNS,
     Genomes,
     describe_findings,
     evidence_sieve,
@@ -43,10 +43,9 @@ def profile_genomes(inputs: Inputs, out: str | None = None) -> Genomes:
 
 
 def genome_findings(inputs: Inputs) -> DataFrame:
-    """Every genome's findings with all payload columns, for reports that publish nothing."""
-    genomes, payload = together(
-        inputs.spark, partial(profile_genomes, inputs), lambda: staged(prepared.payload(inputs))
-    )
+    """Every genome's findings with their names and decisions but without texts, for reports that publish nothing."""
+    pairs = prepared.payload(inputs).select(*MATCHED_COLUMNS)
+    genomes, payload = together(inputs.spark, partial(profile_genomes, inputs), partial(staged, pairs))
     return describe_findings(genomes.match(payload), payload)
 
 
@@ -98,11 +97,10 @@ def reanalyse_genomes(payload: DataFrame, inputs: Inputs, out: str, weights: Wei
     The genome files are read only once for both analyses.
     """
     spark, rescored = inputs.spark, prepared.payload(inputs, weights)
-    needed = ["row_id", "gene", "drug_name", "variant_haplotypes", "alleles", "weighted_prob", "weighted_pred"]
     genomes, *payloads = together(
         spark,
         partial(profile_genomes, inputs),
-        *(partial(staged, rows.select(needed)) for rows in (payload, rescored)),
+        *(partial(staged, rows.select(*MATCHED_COLUMNS)) for rows in (payload, rescored)),
     )
 
     def findings(rows: DataFrame) -> DataFrame:
@@ -112,13 +110,12 @@ def reanalyse_genomes(payload: DataFrame, inputs: Inputs, out: str, weights: Wei
     return publish(finding_changes(old, new), f"{out}/finding_changes")
 
 
-def run_analyses(inputs: Inputs, payload: Callable[[], DataFrame]) -> Analyses:
-    """Settle the records of every upload against the stored table that ``payload`` provides."""
-
-    def stored_route() -> StoredSelections:
-        return StoredSelections.resolve(inputs.read("uploads"), payload())
-
-    genomes, stored = together(inputs.spark, partial(profile_genomes, inputs), stored_route)
+def run_analyses(inputs: Inputs, payload: DataFrame) -> Analyses:
+    """Store ``payload`` and settle the records of every upload against it. The two routes run side by side."""
+    uploads = inputs.read("uploads")
+    genomes, stored = together(
+        inputs.spark, partial(profile_genomes, inputs), lambda: StoredSelections.resolve(uploads, staged(payload))
+    )
     return Analyses(stored.payload, genomes, genomes.match(stored.payload), stored)
 
 
@@ -128,7 +125,7 @@ def process_uploads(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS
     Genome findings are written as CSV and as nested JSON records, retrievable by upload. For the other uploads the
     register names a ``scope``, and ``stored_selections`` lists the release rows of each scope.
     """
-    analyses = run_analyses(inputs, lambda: staged(summarise(prepared.payload(inputs, weights))))
+    analyses = run_analyses(inputs, summarise(prepared.payload(inputs, weights)))
     flat = describe_findings(analyses.matches, analyses.payload).select(*FINDING_COLUMNS)
     nested = describe_findings(analyses.matches, nested_records(analyses.payload))
     return together(

@@ -29,7 +29,7 @@ _SCREENS = {
 def quarantine(
     inputs: Inputs, out: str, table: str, stamp: str | None = None, codes: DataFrame | None = None
 ) -> DataFrame:
-    """Publish one input's unusable rows. Feature rows are judged by the lookup ``codes``, or by the inputs' own."""
+    """Publish one input's unusable rows. Feature rows are decoded by the lookup ``codes``, or by the inputs' own."""
 
     def rejected() -> DataFrame:
         rows = inputs.read(table)

@@ -29,7 +29,7 @@ class AnswerDesk:
 
     @classmethod
     def open(cls, inputs: Inputs, weights: Weights = DEFAULT_WEIGHTS) -> "AnswerDesk":
-        analyses = run_analyses(inputs, lambda: staged(prepared.cited_payload(inputs, weights)))
+        analyses = run_analyses(inputs, prepared.cited_payload(inputs, weights))
         payload = analyses.payload
         register, members, index = together(
             inputs.spark,
@@ -45,7 +45,7 @@ class AnswerDesk:
         return routed, staged(self.index.top_records(answerable(routed), self.members))
 
 
-def landed_metadata(inputs: Inputs) -> DataFrame:
+def _landed_metadata(inputs: Inputs) -> DataFrame:
     """The publication metadata as a stored table; empty if no answers have been landed."""
     if inputs.has("literature_responses"):
         return staged(prepared.metadata(inputs))
@@ -57,7 +57,7 @@ def answer_questions(
 ) -> DataFrame:
     """Answer every question once, publish the answers and their citations, and set aside those that have no answer."""
     spark = inputs.spark
-    desk, metadata = together(spark, partial(AnswerDesk.open, inputs, weights), partial(landed_metadata, inputs))
+    desk, metadata = together(spark, partial(AnswerDesk.open, inputs, weights), partial(_landed_metadata, inputs))
     routed, top = desk.rank(inputs.read("questions"))
     unanswered = routed.where("status IN ('invalid', 'not_found')").selectExpr(
         "question_id", "upload_id", "message", "status AS reason"

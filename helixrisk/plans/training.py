@@ -109,7 +109,7 @@ def train_models(
 def ensure_models(inputs: Inputs, models: str, options: TrainingOptions = DEFAULT_OPTIONS) -> None:
     """Train those classifiers that the folder does not yet hold for these inputs and options."""
     folder, stamp = ModelFolder(inputs.spark, models), _training_stamp(inputs, options)
-    missing = [name for name in MODELS if not folder.has(name, stamp)]
+    missing = [name for name in MODELS if not (folder.has(name, stamp) and folder.fits_schema(name))]
     if missing:
         train_models(inputs, models, missing, options)
 
@@ -176,10 +176,12 @@ def quick_sample(
 
     Models and outputs go to ``quick_sample`` subfolders, apart from the full ones. Any failure stops the run.
     """
-    out = f"{out}/quick_sample"
+    models, out = f"{models}/quick_sample", f"{out}/quick_sample"
     cut_sample(inputs, f"{out}/sample", size)
     sample = inputs.replacing(ml_examples=f"{out}/sample/ml_examples", evidence=f"{out}/sample/evidence")
-    release = release_training(sample, f"{models}/quick_sample", out, options, strict=True)
+    schema = infer_schema(prepared.examples(sample), options.exclude, options.with_row_id)
+    ModelFolder(inputs.spark, models).save_schema(schema)
+    release = release_training(sample, models, out, options, strict=True)
     counts = read_published(inputs.spark, f"{out}/{SCORED}").groupBy("row_id").agg(F.count("*").alias("n_examples"))
     return release.join(counts, "row_id")
 
@@ -189,7 +191,9 @@ def validate_on_unseen_pairs(
 ) -> DataFrame:
     """Estimate quality on pairs that the trees never saw, and report AUC, accuracy and log loss per fold."""
     examples = prepared.examples(inputs)
-    schema = ModelFolder(inputs.spark, f"{out}/holdout").load_schema(partial(infer_schema, examples))
+    folder = ModelFolder(inputs.spark, f"{out}/holdout")
+    folder.save_schema(infer_schema(examples))
+    schema = folder.load_schema()
     scores = diagnostics.out_of_fold_scores(labelled_examples(encode(examples, schema)), len(schema.fields), settings)
     stored = publish(scores, f"{out}/holdout/scores")
     folds = binary_metrics(stored.withColumnRenamed("probability", "score"), ["fold"]).collect()

@@ -67,7 +67,7 @@ def release_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publication_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each cited publication the findings that rest on it, for example to judge the reach of a correction."""
+    """For each cited publication the findings that rest on it, for example to see the reach of a correction."""
     inputs = Inputs(spark, data_dir)
     return publication_reach(prepared.cited_pairs(inputs), prepared.metadata(inputs))
 

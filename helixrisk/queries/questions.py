@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from helixrisk.operators.answers import reply_citations, route_questions
+from helixrisk.operators.findings import MATCHED_COLUMNS
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.payload import PAIR_KEY
 from helixrisk.operators.uploads import REGISTER_COLUMNS, StoredSelections
 from helixrisk.plans import analysis, prepared, questions
 from helixrisk.queries.workspace import new_run
 from helixrisk.sources.tables import Inputs
-from helixrisk.staging import staged
 
 
 def drug_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def upload_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each chat question is valid and can be answered from an analysis."""
     inputs = Inputs(spark, data_dir)
-    register = analysis.run_analyses(inputs, lambda: staged(prepared.payload(inputs))).register()
+    register = analysis.run_analyses(inputs, prepared.payload(inputs).select(*MATCHED_COLUMNS)).register()
     return route_questions(inputs.read("questions"), register).select("question_id", "upload_id", "status", "n_records")
 
 
@@ -49,4 +49,4 @@ def answer_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     desk = questions.AnswerDesk.open(inputs)
     _, top = desk.rank(inputs.read("questions"))
-    return reply_citations(top, desk.payload, questions.landed_metadata(inputs))
+    return reply_citations(top, desk.payload, prepared.metadata(inputs))

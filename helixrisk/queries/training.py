@@ -4,6 +4,8 @@ The training queries always fit anew and save into one model folder per applicat
 use saved models load them from there, and first train whichever is missing or older than the data.
 """
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,44 +18,48 @@ from helixrisk.queries.workspace import new_run
 from helixrisk.sources.tables import Inputs
 from helixrisk.staging import shared_folder
 
+# A model folder takes one writer at a time, but queries may be started from several threads.
+_TRAINING = Lock()
+
 
 def _model_folder(inputs: Inputs) -> str:
     return f"{shared_folder(inputs.spark)}/models-{inputs.stamp('ml_examples', *prepared.lookup_tables(inputs))}"
 
 
-def _train(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    scored = training.train_models(inputs, _model_folder(inputs), [name])
-    return scored.selectExpr(
-        "example_no", "label", "split", "score AS probability", f"{decision.sql('score')} AS predicted"
-    )
+def _train(inputs: Inputs, name: str) -> DataFrame:
+    with _TRAINING:
+        scored = training.train_models(inputs, _model_folder(inputs), [name])
+    probability, predicted = F.col("score").alias("probability"), decision("score").alias("predicted")
+    return scored.select("example_no", "label", "split", probability, predicted)
 
 
 def _run_with_saved_models(spark: SparkSession, data_dir: str) -> tuple[Inputs, str, str]:
     inputs, out = new_run(spark, data_dir)
-    training.ensure_models(inputs, _model_folder(inputs))
-    return inputs, _model_folder(inputs), out
+    models = _model_folder(inputs)
+    with _TRAINING:
+        training.ensure_models(inputs, models)
+    return inputs, models, out
 
 
 def train_tree_model_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the first boosted-tree classifier; its probability for every labelled example."""
-    return _train(spark, data_dir, "tree_a")
+    return _train(Inputs(spark, data_dir), "tree_a")
 
 
 def train_tree_model_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the deeper boosted trees and save their best stage; its probability for every labelled example."""
-    return _train(spark, data_dir, "tree_b")
+    return _train(Inputs(spark, data_dir), "tree_b")
 
 
 def train_network_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the network with early stopping and save its best epoch; its probability for every labelled example."""
-    return _train(spark, data_dir, "net")
+    return _train(Inputs(spark, data_dir), "net")
 
 
 def network_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the network; its loss and validation metrics epoch by epoch, and which epoch was kept."""
     inputs = Inputs(spark, data_dir)
-    training.train_models(inputs, _model_folder(inputs), ["net"])
+    _train(inputs, "net")
     return spark.createDataFrame(ModelFolder(spark, _model_folder(inputs)).load_card("net")["curve"], CURVE_SCHEMA)
 
 

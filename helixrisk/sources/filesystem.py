@@ -35,10 +35,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def _matching(spark: SparkSession, folder: str, pattern: str):
+    system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return system.globStatus(location) or []
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match ``pattern``."""
-    system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    return sorted(status.getPath().toString() for status in _matching(spark, folder, pattern))
+
+
+def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether any path under ``folder`` matches ``pattern``, without fetching what may be millions of them."""
+    return len(_matching(spark, folder, pattern)) > 0
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

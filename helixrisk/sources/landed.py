@@ -1,6 +1,6 @@
 """Files that landed as raw bytes: evidence CSVs and genome files.
 
-Spark's own readers cannot judge a file as a whole, read each by its own header or survive a broken gzip stream, so
+Spark's own readers cannot reject a file as a whole, read each by its own header or survive a broken gzip stream, so
 each file is opened in a task, from Arrow batches. A file is checked in one streaming pass and read in a second, so its
 rows are never all in memory and a bad file gives none. Every file yields one *receipt* besides its rows.
 """

@@ -2,7 +2,7 @@
 
 ``payload/v000002/`` is complete once it holds ``_PUBLISHED``. A job that stops half way leaves the previous version
 in force, a rerun replaces a table without deleting anything, and a folder that an operator passes by mistake is never
-emptied. Old versions are left to the storage's retention rules.
+emptied. A table takes one writer at a time, and old versions are left to the storage's retention rules.
 """
 
 import logging

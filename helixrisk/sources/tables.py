@@ -136,7 +136,7 @@ class Inputs:
         raise MissingInputError(f"Input {table} not found; looked for {', '.join(candidates) or 'no path'}")
 
     def _is_csv(self, path: str) -> bool:
-        return path.lower().endswith((".csv", ".csv.gz")) or bool(filesystem.glob(self.spark, path, "*.csv*"))
+        return path.lower().endswith((".csv", ".csv.gz")) or filesystem.any_match(self.spark, path, "*.csv*")
 
     def read(self, table: str) -> DataFrame:
         """The table with its declared types. Fails at once if it or a required column is missing."""
@@ -175,6 +175,9 @@ class Inputs:
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's Parquet files as a stream with the declared schema; files added later become new batches."""
         spec, path = TABLES[table], self.path(table)
+        if path not in self._candidates(table) or self._is_csv(path):
+            # A published table is replaced as a whole, so a stream would take all its rows for new ones again.
+            raise InvalidInputError(f"Only Parquet files that are added to can be streamed, which {path} is not")
         reader = self.spark.readStream.schema(spec.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,5 +1,6 @@
-"""Training, saving and using the classifiers, judged on held-out rows. The released settings are trained once."""
+"""Training, saving and using the classifiers, measured on held-out rows."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from helixrisk.operators.ensemble import MODELS, PROBABILITIES
 from helixrisk.operators.examples import labelled_examples, stratified_split
 from helixrisk.operators.features import encode
 from helixrisk.plans import analysis, prepared, training
+from helixrisk.plans.features import save_feature_schema
 from helixrisk.queries import features_sql, genomes_sql, release_sql
 from helixrisk.queries import training as queries
 from helixrisk.sources.published import read_published, read_report
@@ -257,6 +259,13 @@ def test_back_propagation_matches_finite_differences():
     assert np.allclose(loss_gradient(network, network.scaled(inputs), labels, (0, 0), random), slopes, atol=1e-3)
 
 
+def test_scoring_refuses_models_that_are_older_than_the_schema(sample, models, fitted, out):
+    copy = shutil.copytree(models, f"{out}/models")
+    save_feature_schema(sample, copy, exclude=["pmid_n"])
+    with pytest.raises(InvalidInputError, match="another feature schema"):
+        training.score_examples(sample, copy, out)
+
+
 def test_scoring_names_everything_that_is_missing(sample, out):
     with pytest.raises(MissingInputError, match="tree_a, tree_b, net, entity_lookup, feature_schema"):
         training.score_examples(sample, f"{out}/models", out)

@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
+from helixrisk.errors import InvalidInputError
 from helixrisk.queries import genomes_sql, quality_sql, streams_sql
+from helixrisk.sources.published import publish
 from helixrisk.sources.tables import Inputs
 from helixrisk.streaming import genomes, literature, questions, scores
 from helixrisk.streaming.running import Pace
@@ -75,3 +77,9 @@ def test_a_single_file_can_be_streamed(spark, out):
     folder = sample_dir("sf0.001")
     best = scores.track_best_predictions(Inputs(spark, folder), out).finish()
     assert_same_rows(rows(best), sql_rows(folder, streams_sql.STREAM_BEST_PREDICTION))
+
+
+def test_a_table_that_is_replaced_as_a_whole_is_not_streamed(inputs, out):
+    publish(inputs.read("questions"), f"{out}/questions")
+    with pytest.raises(InvalidInputError, match="can be streamed"):
+        Inputs(inputs.spark, out).stream("questions")
