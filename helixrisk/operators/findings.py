@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.functions.expressions import ColumnFunction
-from helixrisk.functions.text import clean, or_empty, squeezed, trimmed
+from helixrisk.functions.text import clean, is_blank, or_empty, squeezed, trimmed
 from helixrisk.operators.ensemble import DECISION_COLUMNS
 from helixrisk.operators.frames import first_that_holds, or_zero
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.payload import PAIR_KEY
 from helixrisk.operators.signals import SIGNAL_COLUMNS
-from helixrisk.staging import checkpointed, staged
+from helixrisk.staging import staged
 
 GENOME_FILE_NAME = r"(?i)\.vcf(\.gz)?\z"
 # Enough for some forty million curated tokens; with more the sieve lets more through, but stays correct.
@@ -57,9 +57,8 @@ class TokenSieve:
 
     @classmethod
     def of(cls, curated: DataFrame, size: int = SIEVE_WORDS) -> "TokenSieve":
-        """Build the filter from rows that have a ``token``."""
-        words = _with_sieve_bits(curated, size).groupBy("word").agg(F.bit_or("bits").alias("known"))
-        return cls(checkpointed(words), size)
+        """The filter of a stored table that has a ``token`` column."""
+        return cls(_with_sieve_bits(curated, size).groupBy("word").agg(F.bit_or("bits").alias("known")), size)
 
     def sift(self, tokens: DataFrame) -> DataFrame:
         """Each genome's distinct genes, and those of its other tokens that may be curated."""
@@ -77,23 +76,30 @@ def _with_sieve_bits(rows: DataFrame, size: int) -> DataFrame:
     return rows.withColumn("digest", F.xxhash64("token")).selectExpr("*", f"pmod(digest, {size}) word", f"{bits} bits")
 
 
-def evidence_sieve(evidence: DataFrame) -> TokenSieve:
-    """The sieve for everything that the evidence, or a payload made from it, can match."""
-    return TokenSieve.of(curated_tokens(evidence, squeezed))
+@dataclass(frozen=True)
+class TokenCatalogue:
+    """What a genome is compared with, from one scan of the evidence: each curated token's genes, and their sieve."""
 
+    genes: DataFrame
+    sieve: TokenSieve
 
-def token_genes(evidence: DataFrame) -> DataFrame:
-    """Which upper-cased ``gene`` each ``kind`` and ``token`` of the resolved evidence points to."""
-    return curated_tokens(evidence).select(*TOKEN_KEY, F.upper("gene").alias("gene")).distinct()
+    @classmethod
+    def of(cls, evidence: DataFrame) -> "TokenCatalogue":
+        """Index resolved evidence. A payload keeps a padded ``NA`` as text, so the sieve must let that pass too."""
+        tokens = staged(curated_tokens(evidence, squeezed).selectExpr(*TOKEN_KEY, "upper(gene) AS gene").distinct())
+        return cls(tokens.where(~is_blank("token")), TokenSieve.of(tokens))
 
+    def signals(self, tokens: DataFrame) -> DataFrame:
+        """The sifted tokens as a stored table."""
+        return staged(self.sieve.sift(tokens))
 
-def genome_genes(signals: DataFrame, genes_of_tokens: DataFrame) -> DataFrame:
-    """Each genome's genes: those that it names or, if it names none, those of the evidence that its tokens match."""
-    named = signals.where("kind = 'gene'").selectExpr("upload_id", "token AS gene", "'annotation' AS source")
-    annotated = named.select("upload_id").distinct()
-    clues = skew_safe_join(signals.where("kind != 'gene'"), annotated, ["upload_id"], "left_anti")
-    inferred = skew_safe_join(clues, genes_of_tokens, TOKEN_KEY).selectExpr("upload_id", "gene", "'evidence'")
-    return named.union(inferred.distinct())
+    def genome_genes(self, signals: DataFrame) -> DataFrame:
+        """Each genome's genes: those that it names or, if it names none, those that its tokens point to."""
+        named = signals.where("kind = 'gene'").selectExpr("upload_id", "token AS gene", "'annotation' AS source")
+        annotated = named.select("upload_id").distinct()
+        clues = skew_safe_join(signals.where("kind != 'gene'"), annotated, ["upload_id"], "left_anti")
+        inferred = skew_safe_join(clues, self.genes, TOKEN_KEY).selectExpr("upload_id", "gene", "'evidence'")
+        return named.union(inferred.distinct())
 
 
 @dataclass(frozen=True)
@@ -105,10 +111,10 @@ class Genomes:
     genes: DataFrame
 
     @classmethod
-    def profile(cls, requests: DataFrame, sifted: DataFrame, genes_of_tokens: DataFrame) -> "Genomes":
-        """Store the signals and settle each requested genome's genes."""
-        signals = staged(sifted)
-        genes = skew_safe_join(genome_genes(signals, genes_of_tokens), requests, ["upload_id"])
+    def profile(cls, requests: DataFrame, tokens: DataFrame, catalogue: TokenCatalogue) -> "Genomes":
+        """Sift the genomes' ``tokens`` and settle the genes of each requested one."""
+        signals = catalogue.signals(tokens)
+        genes = skew_safe_join(catalogue.genome_genes(signals), requests, ["upload_id"])
         keys = genes.selectExpr("upload_id", "gene AS gene_key", "upper(drug_query) AS drug_key")
         return cls(requests, signals, staged(keys))
 

@@ -11,11 +11,10 @@ from helixrisk.operators.findings import (
     FINDING_COLUMNS,
     MATCHED_COLUMNS,
     Genomes,
+    TokenCatalogue,
     describe_findings,
-    evidence_sieve,
     finding_changes,
     genome_requests,
-    token_genes,
 )
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.payload import EVIDENCE_DETAILS, PAIR_KEY, summarise, with_evidence
@@ -34,12 +33,11 @@ def profile_genomes(inputs: Inputs, out: str | None = None) -> Genomes:
     """Read the uploaded genome files once. With ``out``, all their genes, variants and alleles are published."""
     lines, evidence = inputs.read("vcf_lines"), prepared.evidence(inputs)
     if out is None:
-        sifted = evidence_sieve(evidence).sift(line_tokens(lines))
+        catalogue, tokens = TokenCatalogue.of(evidence), line_tokens(lines)
     else:
         detect = partial(publish, signals(lines), f"{out}/detected_signals")
-        sieve, detected = together(inputs.spark, partial(evidence_sieve, evidence), detect)
-        sifted = sieve.sift(detected)
-    return Genomes.profile(genome_requests(inputs.read("uploads")), sifted, token_genes(evidence))
+        catalogue, tokens = together(inputs.spark, partial(TokenCatalogue.of, evidence), detect)
+    return Genomes.profile(genome_requests(inputs.read("uploads")), tokens, catalogue)
 
 
 def genome_findings(inputs: Inputs) -> DataFrame:

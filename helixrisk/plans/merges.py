@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, Weights, invalid_predictions, valid_predictions
 from helixrisk.operators.evidence import evidence_score, evidence_title, resolve_evidence, unresolved_evidence
 from helixrisk.operators.frames import first_that_holds
+from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.payload import upsert_predictions
 from helixrisk.operators.ranking import first_per_key
 from helixrisk.plans import prepared
 from helixrisk.plans.quarantine import with_quarantine
 from helixrisk.plans.release import PAYLOAD
-from helixrisk.sources.landed import EVIDENCE_FILES, resent_files
+from helixrisk.sources.landed import EVIDENCE_FILES, file_facts, resent_files
 from helixrisk.sources.published import current_version, new_version, publish, read_published, required_version
 from helixrisk.sources.tables import Inputs
 from helixrisk.staging import staged, together
@@ -85,14 +86,16 @@ def merge_evidence_files(inputs: Inputs, out: str) -> DataFrame:
     spark, table = inputs.spark, f"{out}/{PAIR_EVIDENCE}"
     landed = inputs.read("landed_files")
     seed = [] if current_version(spark, table) else [lambda: _seed_pair_evidence(inputs, out)]
-    resent = together(spark, lambda: resent_files(landed), *seed)[0]
+    resent = together(spark, lambda: resent_files(file_facts(landed)), *seed)[0]
 
     previous = required_version(spark, table)
     ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{previous}/files")
-    pending = landed.join(ledger.select("file_id").union(resent.select("file_id")), "file_id", "left_anti")
-    unpacked = staged(EVIDENCE_FILES.unpack(pending))
+    # An original that shows up only after its copy was merged must not count either.
+    overtaken = resent.join(ledger, "file_id", "left_semi").select("resend_of")
+    settled = ledger.select("file_id").union(resent.select("file_id")).union(overtaken)
+    unpacked = staged(EVIDENCE_FILES.unpack(landed.join(settled, "file_id", "left_anti")))
     records, receipts = EVIDENCE_FILES.rows(unpacked), EVIDENCE_FILES.receipts(unpacked)
-    timed = resolve_evidence(records).join(landed.select("file_id", "landed_at"), "file_id")
+    timed = skew_safe_join(resolve_evidence(records), landed.select("file_id", "landed_at"), ["file_id"])
     delivered = _strongest_per_pair(timed, ["landed_at", "file_id", "record_no"], F.col("file_id"))
     parts = {
         "pairs": _merge_pairs(spark.read.parquet(f"{previous}/pairs"), delivered),

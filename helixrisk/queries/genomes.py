@@ -12,7 +12,6 @@ from helixrisk.plans import analysis, prepared
 from helixrisk.queries.release import RESCORING_DAY
 from helixrisk.queries.workspace import new_run
 from helixrisk.sources.tables import Inputs
-from helixrisk.staging import staged
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +46,8 @@ def vcf_signal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def vcf_gene_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genome file's genes, inferred from known variants and alleles where the file names none."""
     inputs = Inputs(spark, data_dir)
-    evidence = prepared.evidence(inputs)
-    relevant = staged(findings.evidence_sieve(evidence).sift(signals.line_tokens(inputs.read("vcf_lines"))))
-    return findings.genome_genes(relevant, findings.token_genes(evidence))
+    catalogue = findings.TokenCatalogue.of(prepared.evidence(inputs))
+    return catalogue.genome_genes(catalogue.signals(signals.line_tokens(inputs.read("vcf_lines"))))
 
 
 def vcf_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import io
 import re
 import sys
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, chain
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from helixrisk.functions.expressions import ColumnFunction
 from helixrisk.functions.text import as_read, or_empty
 from helixrisk.operators.frames import first_that_holds, or_zero
+from helixrisk.operators.joins import skew_safe_join
 from helixrisk.sources.tables import EVIDENCE_TEXT
 from helixrisk.staging import staged
 
@@ -59,7 +60,7 @@ def _csv_records(content: bytes) -> Iterator[list[str]]:
     raise RejectedFile("open_quote")
 
 
-def _evidence_rows(kind: str, content: bytes) -> Iterator[list[str | None]]:
+def _evidence_rows(content: bytes) -> Iterator[list[str | None]]:
     records = _csv_records(content)
     header = next(records, None)
     if header is None:
@@ -72,8 +73,8 @@ def _evidence_rows(kind: str, content: bytes) -> Iterator[list[str | None]]:
         yield list(map(dict(zip(header, record, strict=False)).get, EVIDENCE_TEXT))
 
 
-def _genome_rows(kind: str, content: bytes) -> Iterator[list[str | None]]:
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if kind == "vcf_gz" else io.BytesIO(content)
+def _genome_rows(content: bytes, compressed: bool) -> Iterator[list[str | None]]:
+    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if compressed else io.BytesIO(content)
     try:
         for line in io.TextIOWrapper(stream, encoding="utf-8", errors="ignore"):
             yield [line.removesuffix("\n")]
@@ -81,25 +82,52 @@ def _genome_rows(kind: str, content: bytes) -> Iterator[list[str | None]]:
         raise RejectedFile("broken_gzip") from None
 
 
+def _rows(kind: str, content: bytes | None) -> Iterator[list[str | None]]:
+    if not content:
+        raise RejectedFile("empty")
+    return _evidence_rows(content) if kind == "csv" else _genome_rows(content, kind == "vcf_gz")
+
+
+def _entries(file_id: int, kind: str, content: bytes | None, with_rows: bool) -> Iterator[tuple]:
+    """A file's receipt, which has no cells and the row count as its number, and then its numbered rows."""
+    try:
+        n_rows = sum(1 for _ in _rows(kind, content))
+    except RejectedFile as rejection:
+        yield file_id, 0, None, str(rejection)
+        return
+    yield file_id, n_rows, None, None
+    if with_rows:
+        yield from ((file_id, number, cells, None) for number, cells in enumerate(_rows(kind, content), 1))
+
+
+def _opened(landed: DataFrame, kinds: Sequence[str], with_rows: bool) -> DataFrame:
+    types = {"file_id": pa.int64(), "number": pa.int64(), "cells": pa.list_(pa.string()), "reason": pa.string()}
+
+    def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (file for batch in batches for file in zip(*batch.columns, strict=True))
+        entries = chain.from_iterable(_entries(*(value.as_py() for value in file), with_rows) for file in files)
+        for chunk in batched(entries, ROWS_PER_BATCH):
+            yield pa.record_batch(list(map(pa.array, zip(*chunk, strict=True), types.values())), names=list(types))
+
+    files = landed.select("file_id", file_kind().alias("kind"), "content").where(F.col("kind").isin(*kinds))
+    return files.mapInArrow(open_files, "file_id bigint, number bigint, cells array<string>, reason string")
+
+
 @dataclass(frozen=True)
 class FileFormat:
-    """A family of landed files: the kinds it covers, how to read one, and the columns of its rows."""
+    """A family of landed files: the kinds that it covers, and the columns of its rows with how their cells are read."""
 
     kinds: Sequence[str]
-    read: Callable[[str, bytes], Iterator[list[str | None]]]
     number: str
     columns: Sequence[str]
     cell: ColumnFunction
 
-    def unpack(self, landed: DataFrame, with_rows: bool = True) -> DataFrame:
+    def unpack(self, landed: DataFrame) -> DataFrame:
         """Rows and receipts in one table, told apart by ``part``, so that a single write commits them together."""
-        files = landed.select("file_id", file_kind().alias("kind"), "content").where(F.col("kind").isin(*self.kinds))
-        opened = files.mapInArrow(
-            _opener(self.read, with_rows), "file_id bigint, number bigint, cells array<string>, reason string"
-        )
         part = first_that_holds.sql({ROWS: "cells IS NOT NULL"}, RECEIPTS)
         cells = (f"{self.cell.sql(f'cells[{at}]')} AS {name}" for at, name in enumerate(self.columns))
-        return opened.selectExpr(f"{part} AS part", "file_id", f"number AS {self.number}", *cells, "reason")
+        entries = _opened(landed, self.kinds, with_rows=True)
+        return entries.selectExpr(f"{part} AS part", "file_id", f"number AS {self.number}", *cells, "reason")
 
     def rows(self, unpacked: DataFrame) -> DataFrame:
         """The rows of the accepted files, numbered from 1 per file."""
@@ -110,59 +138,36 @@ class FileFormat:
         return unpacked.where(F.col("part") != ROWS).select("file_id", F.col(self.number).alias("n_rows"), "reason")
 
 
-def _opener(read: Callable, with_rows: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    types = {"file_id": pa.int64(), "number": pa.int64(), "cells": pa.list_(pa.string()), "reason": pa.string()}
-
-    def entries(file_id: int, kind: str, content: bytes | None) -> Iterator[tuple]:
-        try:
-            if not content:
-                raise RejectedFile("empty")
-            yield file_id, sum(1 for _ in read(kind, content)), None, None
-        except RejectedFile as rejection:
-            yield file_id, 0, None, str(rejection)
-            return
-        if with_rows:
-            yield from ((file_id, number, cells, None) for number, cells in enumerate(read(kind, content), 1))
-
-    def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (file for batch in batches for file in zip(*batch.columns, strict=True))
-        found = chain.from_iterable(entries(*(value.as_py() for value in file)) for file in files)
-        for chunk in batched(found, ROWS_PER_BATCH):
-            yield pa.record_batch(list(map(pa.array, zip(*chunk, strict=True), types.values())), names=list(types))
-
-    return open_files
+EVIDENCE_FILES = FileFormat(("csv",), "record_no", tuple(EVIDENCE_TEXT), as_read)
+GENOME_FILES = FileFormat(("vcf", "vcf_gz"), "line_no", ("line",), or_empty)
 
 
-EVIDENCE_FILES = FileFormat(("csv",), _evidence_rows, "record_no", tuple(EVIDENCE_TEXT), as_read)
-GENOME_FILES = FileFormat(("vcf", "vcf_gz"), _genome_rows, "line_no", ("line",), or_empty)
+def file_facts(landed: DataFrame) -> DataFrame:
+    """A stored table of the files with ``kind``, ``n_bytes`` and a ``digest`` in the place of their content."""
+    size = F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint")
+    facts = {"kind": file_kind(), "n_bytes": size, "digest": F.sha2("content", 256)}
+    return staged(landed.withColumns(facts).drop("content"))
 
 
-def resent_files(landed: DataFrame) -> DataFrame:
-    """The files that repeat an earlier file's name and bytes, with that file as ``resend_of``, by digest."""
+def resent_files(facts: DataFrame) -> DataFrame:
+    """The files that repeat an earlier file's name and bytes, with that file as ``resend_of``."""
     same = ["file_name", "digest"]
-    digests = staged(
-        landed.dropna(subset=["content"]).select(
-            "file_id", "landed_at", "file_name", F.sha2("content", 256).alias("digest")
-        )
-    )
-    originals = staged(
-        digests.groupBy(same)
+    originals = (
+        facts.groupBy(same)
         .agg(F.min_by("file_id", F.struct("landed_at", "file_id")).alias("resend_of"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    return digests.join(originals, same).where(F.col("file_id") != F.col("resend_of")).select("file_id", "resend_of")
+    return skew_safe_join(facts, originals, same).where("file_id != resend_of").select("file_id", "resend_of")
 
 
 def audit_files(landed: DataFrame) -> DataFrame:
     """Account for every landed file: its kind, whether it loads, how much it holds and whether it was sent before."""
-    evidence, genomes = (family.receipts(family.unpack(landed, False)) for family in (EVIDENCE_FILES, GENOME_FILES))
-    size = F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint")
-    status = first_that_holds(
-        {"ignored": "kind = 'other'", "empty": "n_bytes = 0", "rejected": "reason IS NOT NULL"}, "ok"
-    )
+    facts = file_facts(landed)
+    receipts = _opened(landed, [*EVIDENCE_FILES.kinds, *GENOME_FILES.kinds], with_rows=False)
+    problems = {"ignored": "kind = 'other'", "empty": "n_bytes = 0", "rejected": "reason IS NOT NULL"}
     return (
-        landed.select("file_id", file_kind().alias("kind"), size.alias("n_bytes"))
-        .join(evidence.unionByName(genomes), "file_id", "left")
-        .join(resent_files(landed), "file_id", "left")
-        .select("file_id", "kind", status.alias("status"), "n_bytes", or_zero("n_rows"), "resend_of")
+        facts.join(receipts.selectExpr("file_id", "number AS n_rows", "reason"), "file_id", "left")
+        .join(resent_files(facts), "file_id", "left")
+        .withColumn("status", first_that_holds(problems, "ok"))
+        .select("file_id", "kind", "status", "n_bytes", or_zero("n_rows"), "resend_of")
     )

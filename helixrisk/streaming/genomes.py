@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 
 from helixrisk.functions.text import or_empty
 from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, Weights
-from helixrisk.operators.findings import (
-    TOKEN_KEY,
-    Genomes,
-    curated_tokens,
-    describe_findings,
-    evidence_sieve,
-    token_genes,
-)
+from helixrisk.operators.findings import TOKEN_KEY, Genomes, TokenCatalogue, curated_tokens, describe_findings
 from helixrisk.operators.joins import join_stream
 from helixrisk.operators.payload import PAIR_KEY, summarise
 from helixrisk.operators.signals import SIGNAL_COLUMNS, line_tokens
@@ -63,19 +56,17 @@ def analyse_landing_genomes(
     spark = inputs.spark
     findings = AppendTable(spark, f"{out}/file_findings", _FINDINGS_SCHEMA)
     outcomes = AppendTable(spark, f"{out}/file_outcomes", _OUTCOMES_SCHEMA)
-    resolved = prepared.evidence(inputs)
-    payload, genes, sieve = together(
+    payload, catalogue = together(
         spark,
         lambda: staged(summarise(prepared.payload(inputs, weights))),
-        lambda: staged(token_genes(resolved)),
-        lambda: evidence_sieve(resolved),
+        lambda: TokenCatalogue.of(prepared.evidence(inputs)),
     )
 
     def analyse(files: DataFrame, batch: int) -> None:
         unpacked = staged(GENOME_FILES.unpack(files), spark)
         receipts = GENOME_FILES.receipts(unpacked).withColumnRenamed("file_id", "upload_id")
-        signals = sieve.sift(line_tokens(GENOME_FILES.rows(unpacked).withColumnRenamed("file_id", "upload_id")))
-        genomes = Genomes.profile(receipts.select("upload_id", F.lit("").alias("drug_query")), signals, genes)
+        tokens = line_tokens(GENOME_FILES.rows(unpacked).withColumnRenamed("file_id", "upload_id"))
+        genomes = Genomes.profile(receipts.select("upload_id", F.lit("").alias("drug_query")), tokens, catalogue)
         matches = genomes.match(payload)
         file_id = F.col("upload_id").alias("file_id")
         found = describe_findings(matches, payload).select(

@@ -98,3 +98,10 @@ def test_merge_applies_each_file_once(inputs, data_dir, tmp_path, out):
     assert_same_rows(
         rows(merge_evidence_files(inputs, out)), [{**pair, "action": "unchanged"} for pair in pairs.values()]
     )
+
+
+def test_an_original_that_lands_after_its_copy_is_not_merged_again(spark, tmp_path, out):
+    content = [b"gene,drug_name\nA,x\n"]
+    for file_id in (9, 1):
+        folder = deliver(tmp_path, evidence=[], landed_files=files("x.csv", content, file_id))
+        assert tuples(merge_evidence_files(Inputs(spark, folder), out), "n_rows", "best_file_id") == [(1, 9)]

@@ -71,11 +71,12 @@ def test_a_hot_gene_code_is_split(spark, skewed):
 
 
 @pytest.mark.parametrize(("size", "most"), [(1 << 22, 110), (16, 1_500), (1, 30_000)])
-def test_the_sieve_keeps_every_curated_token_and_shuffles_once(spark, like_a_large_job, size, most):
+def test_the_sieve_keeps_every_curated_token_and_drops_the_rest_before_the_shuffle(spark, like_a_large_job, size, most):
     tokens = spark.range(30_000).selectExpr("id % 3 AS upload_id", "'variant' AS kind", "concat('RS', id) AS token")
-    curated = tokens.limit(100)
+    curated = tokens.where("length(token) <= 4")
     sifted = TokenSieve.of(curated, size).sift(tokens)
-    assert plan(sifted).count("Exchange hashpartitioning") == 1
+    assert sorted(re.findall(r"Exchange hashpartitioning\(([a-z_]+)", plan(sifted))) == ["upload_id", "word"]
+    assert "BroadcastHashJoin" in plan(sifted)
     assert set(tuples(curated)) <= set(tuples(sifted)) and sifted.count() <= most
 
 
