@@ -29,7 +29,7 @@ PAYLOAD, WITH_LITERATURE, SUMMARISED = "payload", "payload_with_literature", "pa
 def publish_evidence(inputs: Inputs, out: str) -> DataFrame:
     """Give every evidence row its gene, drug and pair id, and publish the rows with all their columns."""
     resolved = resolve_evidence(with_name_sources(inputs.read("evidence")))
-    return with_quarantine(inputs, out, ["evidence"], lambda: publish(resolved, f"{out}/evidence"))
+    return with_quarantine(inputs, out, ["evidence"], lambda: publish(resolved, f"{out}/resolved_evidence"))
 
 
 def publish_ensemble(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:

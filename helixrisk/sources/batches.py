@@ -6,14 +6,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helixrisk.errors import MissingInputError
 from helixrisk.operators.ranking import first_per_key
 from helixrisk.sources import filesystem
-from helixrisk.sources.published import MARKER, VERSION_PATTERN, current_version, new_version
+from helixrisk.sources.published import LAYOUT_FILE, MARKER, VERSION_PATTERN, current_version, new_version
 
 SNAPSHOT_EVERY = 32
 _SNAPSHOT = "snapshot"
 
 
+def _published_batches(spark: SparkSession, folder: str) -> list[str]:
+    markers = filesystem.glob(spark, folder, f"batch-*/{VERSION_PATTERN}/{MARKER}")
+    return [marker.rpartition("/")[0] for marker in markers]
+
+
 class AppendTable:
     """An append-only table. A batch is a published folder, so it is visible whole or not at all."""
 
@@ -26,8 +32,15 @@ class AppendTable:
         return f"{self.folder}/batch-{batch:010d}"
 
     def _published(self) -> list[str]:
-        markers = filesystem.glob(self.spark, self.folder, f"batch-*/{VERSION_PATTERN}/{MARKER}")
-        return [marker.rpartition("/")[0] for marker in markers]
+        return _published_batches(self.spark, self.folder)
+
+    def _layout(self) -> dict:
+        return {"schema": self.schema}
+
+    def _store(self, rows: DataFrame, batch: int, stamp: str | None = None) -> None:
+        with new_version(self.spark, self._batch_folder(batch), stamp) as folder:
+            rows.write.parquet(folder)
+            filesystem.write_json(self.spark, f"{folder}/{LAYOUT_FILE}", self._layout())
 
     def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
@@ -44,8 +57,7 @@ class AppendTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as that batch, unless it is stored already."""
         if not self.has_batch(batch):
-            with new_version(self.spark, self._batch_folder(batch)) as folder:
-                rows.write.parquet(folder)
+            self._store(rows, batch)
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
@@ -73,6 +85,9 @@ class UpsertTable(AppendTable):
         self.least = least
         self.snapshot_every = snapshot_every
 
+    def _layout(self) -> dict:
+        return {"schema": self.schema, "keys": list(self.keys), "least": self.least}
+
     def _since_snapshot(self) -> list[str]:
         folders = self._published()
         return folders[max((at for at, folder in enumerate(folders) if folder.endswith(_SNAPSHOT)), default=0) :]
@@ -90,8 +105,7 @@ class UpsertTable(AppendTable):
         snapshot = len(earlier) >= self.snapshot_every
         if snapshot:
             changes = self._winners(changes.unionByName(self._scan(earlier, f"{self.schema}, _batch bigint")))
-        with new_version(self.spark, self._batch_folder(batch), _SNAPSHOT if snapshot else None) as folder:
-            changes.write.parquet(folder)
+        self._store(changes, batch, _SNAPSHOT if snapshot else None)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of the given ``keys`` only."""
@@ -100,3 +114,12 @@ class UpsertTable(AppendTable):
         if keys is not None:
             rows = rows.join(keys, list(self.keys), "left_semi")
         return (self._winners(rows) if len(folders) > 1 else rows).drop("_batch")
+
+
+def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of either kind of table, for readers other than the job that writes it."""
+    batches = _published_batches(spark, folder)
+    if not batches:
+        raise MissingInputError(f"No batch has been stored at {folder}")
+    layout = filesystem.read_json(spark, f"{batches[-1]}/{LAYOUT_FILE}")
+    return (UpsertTable if "keys" in layout else AppendTable)(spark, folder, **layout).read()

@@ -60,6 +60,6 @@ def track_publication_metadata(inputs: Inputs, out: str, pace: Pace = CATCH_UP)
         .agg(earliest.alias("item"), F.count("*").alias("n_responses"))
         .select("pmid", "item.*", "n_responses")
     )
-    name = "publication_metadata"
+    name = "publication_cache"
     failures = append_to_files(failed_responses(arriving), out, f"quarantine/{name}", pace)
     return upsert_changes(metadata, out, name, ["pmid"], pace).alongside(failures)

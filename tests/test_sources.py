@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError, MissingInputError
 from helixrisk.plans.ingest import hand_over_as_csv, import_genomes, land_files
-from helixrisk.sources.batches import AppendTable, UpsertTable
+from helixrisk.sources.batches import AppendTable, UpsertTable, read_batches
 from helixrisk.sources.csv_files import read_csv
 from helixrisk.sources.literature_answers import failed_responses, publication_metadata
 from helixrisk.sources.published import new_version, publish, publish_by_key, read_by_key, read_published
@@ -113,7 +113,7 @@ def test_upserts_survive_snapshots(spark, out, least, shared):
     table = UpsertTable(spark, out, "key int, value int", ["key"], least, snapshot_every=2)
     for batch in range(5):
         table.write(spark.createDataFrame([(batch, batch), (-1, batch)], table.schema), batch)
-    assert tuples(table.read()) == [(-1, shared), *((batch, batch) for batch in range(5))]
+    assert tuples(read_batches(spark, out)) == [(-1, shared), *((batch, batch) for batch in range(5))]
     assert not any("batch-0000000000" in path for path in table.read().inputFiles())
 
 

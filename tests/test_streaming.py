@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from helixrisk.errors import InvalidInputError
 from helixrisk.queries import genomes_sql, quality_sql, streams_sql
+from helixrisk.sources.batches import read_batches
 from helixrisk.sources.published import publish
 from helixrisk.sources.tables import Inputs
 from helixrisk.streaming import genomes, literature, questions, scores
@@ -69,7 +70,7 @@ def test_landing_files_are_analysed_like_uploads(spark, inputs, data_dir, tmp_pa
     expected = [{"file_id": row["upload_id"], **row} for row in sql_rows(as_uploads, genomes_sql.VCF_ANALYSIS)]
     assert_same_rows(rows(findings), only(expected, findings.columns))
 
-    outcomes = spark.read.parquet(f"{out}/file_outcomes/*/*").selectExpr("file_id", "status = 'rejected'")
+    outcomes = read_batches(spark, f"{out}/file_outcomes").selectExpr("file_id", "status = 'rejected'")
     assert tuples(outcomes) == sorted((file["file_id"], file["status"] != "ok") for file in files)
 
 
