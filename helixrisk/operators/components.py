@@ -2,44 +2,59 @@
 
 A star step is an aggregate and a join, so a node with millions of links is never gathered into one task, and a chain of
 any length collapses in a logarithmic number of steps. Before each step every task merges what it can see among a
-bounded number of its own edges, which saves most of the steps.
+bounded number of its own edges, which saves most of the steps and keeps dense groups of links out of the shuffle.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import batched
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.operators.joins import skew_safe_join
-from helixrisk.staging import checkpointed
+from helixrisk.staging import staged
 
 EDGES_PER_MERGE = 1_000_000
 
 
-def _merged_locally(edges: DataFrame, chunk_size: int) -> DataFrame:
-    """Replace each chunk of a task's edges by stars that connect the same nodes."""
+def lowest_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each number below ``nodes``, the lowest one that the edges between ``left`` and ``right`` connect it to."""
+    root = np.arange(nodes)
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+        left, right = root[left], root[right]
+        apart = left != right
+        left, right = left[apart], right[apart]
+    return root
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values(), strict=True))
-        for chunk in batched(pairs, chunk_size):
-            parent: dict[str, str] = {}
-            for ends in chunk:
-                low, high = sorted(_root(parent, end) for end in ends)
-                if low != high:
-                    parent[high] = low
-            stars = (list(parent), [_root(parent, node) for node in parent])
-            yield pa.record_batch([pa.array(ends, pa.string()) for ends in stars], ["high", "low"])
 
-    return edges.mapInArrow(merge, "high string, low string")
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held = None
+    for batch in batches:
+        held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        while len(held) >= size:
+            yield held[:size]
+            held = held[size:]
+    if held:
+        yield held
 
 
-def _root(parent: dict[str, str], node: str) -> str:
-    while node in parent:
-        parent[node] = parent.get(parent[node], parent[node])
-        node = parent[node]
-    return node
+def _merged_locally(edges: DataFrame, chunk_size: int) -> DataFrame:
+    """Replace each chunk of a task's edges by stars that connect the same nodes; a centre links to itself."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, chunk_size):
+            nodes = pa.chunked_array(chunk[0].chunks + chunk[1].chunks).unique().sort()
+            left, right = (pc.index_in(ends, nodes).to_numpy() for ends in chunk.columns)
+            yield pa.record_batch([nodes, nodes.take(lowest_reachable(len(nodes), left, right))], ["high", "low"])
+
+    kind = edges.dtypes[0][1]
+    return edges.mapInArrow(merge, f"high {kind}, low {kind}")
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -64,17 +79,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, edges_per_merge: int = EDGES_PER_MERGE) -> DataFrame:
-    """Label every ``node`` in two text columns of links with ``component``, the smallest node that it can reach."""
-    ordered = checkpointed(
-        links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")).distinct()
-    )
-    edges = ordered.where("high != low")
+    """Label every ``node`` in two columns of links with ``component``, the smallest node that it can reach."""
+    ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")).dropna()
+    stars = staged(_merged_locally(ends, edges_per_merge))
+    edges = stars.where("high != low")
+    tasks = max(1, math.ceil(edges.count() / edges_per_merge))
     while True:
-        edges = checkpointed(_merged_locally(edges, edges_per_merge))
-        nodes = checkpointed(_neighbourhoods(edges))
+        edges = staged(_merged_locally(edges.coalesce(tasks), edges_per_merge).where("high != low"))
+        nodes = staged(_neighbourhoods(edges))
         if nodes.where("NOT settled").isEmpty():
             break
-        edges = _small_star(checkpointed(_large_star(edges, nodes)))
+        edges = _small_star(staged(_large_star(edges, nodes)))
 
-    labels = nodes.select("node", "lowest").union(ordered.where("high = low"))
+    labels = nodes.select("node", "lowest").union(stars.where("high = low"))
     return labels.groupBy("node").agg(F.min("lowest").alias("component"))
