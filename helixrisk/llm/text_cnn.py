@@ -23,7 +23,7 @@ LEARNING_RATE = 0.02
 EMBEDDING_RATE = 0.1
 WORD_DROPOUT = 0.1
 # How many standard errors of a word's log ratio are put down to chance.
-CHANCE_DEVIATIONS = 3.0
+CHANCE_DEVIATIONS = 4.0
 
 _WIDTH = max(FILTER_WIDTHS)
 _PADDING = np.zeros(_WIDTH, np.int32)
