@@ -21,9 +21,11 @@ BATCH_SIZE = 32
 MIN_STEPS = 300
 LEARNING_RATE = 0.02
 EMBEDDING_RATE = 0.1
-WORD_DROPOUT = 0.1
+WEIGHT_DECAY = 1e-3
 # How many standard errors of a word's log ratio are put down to chance.
 CHANCE_DEVIATIONS = 4.0
+# A word that says nothing by itself may still be part of a telling phrase, if so many texts of label 1 hold it.
+MIN_PHRASE_TEXTS = 40
 
 _WIDTH = max(FILTER_WIDTHS)
 _PADDING = np.zeros(_WIDTH, np.int32)
@@ -90,28 +92,30 @@ class TextCnn:
         return dense, slots, np.column_stack([np.bincount(places, column) for column in by_word.T])
 
 
-def _label_evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Per slot, how much likelier texts of label 1 are to hold it: a log ratio, less what chance could explain."""
+def _initial_embeddings(texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Vectors as long as a word's evidence: the log ratio of its holders by label, less what chance could explain."""
     holders = np.zeros((2, WORD_SLOTS), np.float32)
     for text, label in zip(texts, labels, strict=True):
         holders[label, text] += 1
     shares = (holders.sum(axis=1, keepdims=True) + 1) / (holders.sum() + 2)
     negative, positive = (holders + shares) / shares
-    return np.maximum(np.log(positive / negative) - CHANCE_DEVIATIONS / np.sqrt(holders[1] + shares[1]), 0)
+    evidence = np.maximum(np.log(positive / negative) - CHANCE_DEVIATIONS / np.sqrt(holders[1] + shares[1]), 0)
+    known = np.flatnonzero((evidence > 0) | (holders[1] >= MIN_PHRASE_TEXTS))
+    embeddings = np.zeros((WORD_SLOTS, DIMENSIONS), np.float32)
+    embeddings[known] = random.normal(size=(len(known), DIMENSIONS)) * (0.1 + 0.3 * evidence[known, None])
+    embeddings[known, 0] = evidence[known]
+    return embeddings
 
 
 def train_text_cnn(texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int, seed: int) -> TextCnn:
     """Fit by Adam, with Adagrad for the embeddings; both labels, 0 and 1, must occur.
 
     Random embeddings would let a few hundred texts be told apart by their rare words. So embeddings start from each
-    word's evidence for the label (Li et al., 2017), and a word without any stays zero.
+    word's evidence for the label (Li et al., 2017), and a rare word without any stays zero.
     """
     random = np.random.default_rng(seed)
-    evidence = _label_evidence(texts, labels)
-    telling = np.flatnonzero(evidence)
-    embeddings = np.zeros((WORD_SLOTS, DIMENSIONS), np.float32)
-    embeddings[telling] = random.normal(0, 0.3, (len(telling), DIMENSIONS)) * evidence[telling, None]
-    embeddings[telling, 0] = evidence[telling]
+    embeddings = _initial_embeddings(texts, labels, random)
+    is_known = embeddings[:, -1] != 0
     filters = (random.normal(0, 0.2, _SEEN.shape) * _SEEN).astype(np.float32)
     model = TextCnn(embeddings, filters, np.zeros(len(filters)), np.zeros(len(filters) + 2))
 
@@ -121,14 +125,14 @@ def train_text_cnn(texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int,
     steps = max(MIN_STEPS, epochs * len(texts) // BATCH_SIZE)
     order = np.concatenate([random.permutation(len(texts)) for _ in range(math.ceil(steps * BATCH_SIZE / len(texts)))])
     for step, rows in enumerate(order[: steps * BATCH_SIZE].reshape(steps, BATCH_SIZE), 1):
-        thinned = [texts[row] * (random.random(len(texts[row]), np.float32) >= WORD_DROPOUT) for row in rows]
-        dense, slots, by_slot = model.gradients(thinned, labels[rows])
+        dense, slots, by_slot = model.gradients([texts[row] for row in rows], labels[rows])
         pace = min(1.0, 2 * (1 - (step - 1) / steps))
         for weight, mean, square, gradient in zip(weights, means, squares, dense, strict=True):
+            gradient += WEIGHT_DECAY * weight
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             weight -= pace * LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
         word_squares[slots] += (by_slot**2).mean(axis=1)
-        rates = pace * EMBEDDING_RATE * (evidence[slots] > 0) / np.sqrt(word_squares[slots])
+        rates = pace * EMBEDDING_RATE * is_known[slots] / np.sqrt(word_squares[slots])
         embeddings[slots] -= rates[:, None] * by_slot
     return model
