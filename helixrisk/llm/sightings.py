@@ -12,18 +12,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from helixrisk.llm.texts import cut_bytes
 
 DOCUMENT = ["document", "variant"]
 SIGHTING = np.dtype([("key", "<u8"), ("bucket", "<u4"), ("document", "<i8"), ("variant", "<i8"), ("start", "<i4")])
 MAX_HELD_SIGHTINGS = 1 << 16
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+_BLOCKS = "bucket bigint, settled boolean, sightings binary"
 
-def marked_starts(marks: list[bytes]) -> np.ndarray:
-    """The word positions in one document's ``marks``, in no order."""
-    return np.frombuffer(b"".join(marks), SIGHTING["start"])
+
+def marked_starts(marks: bytes) -> np.ndarray:
+    """The word positions in one document's ``marks``."""
+    return np.frombuffer(marks, SIGHTING["start"])
 
 
 def _run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -68,7 +70,7 @@ def _blocks(buckets: list[int], settled: bool, blocks: list[bytes]) -> pa.Record
 
 
 def _open_blocks(sightings: np.ndarray) -> pa.RecordBatch:
-    """Sightings that other tasks may repeat, in one block per bucket."""
+    """Sightings in one block per bucket."""
     ordered = _sorted(sightings, "bucket")
     firsts = np.flatnonzero(_run_starts(ordered["bucket"]))
     blocks = [_packed(ordered[low:high]) for low, high in pairwise([*firsts, len(ordered)])]
@@ -83,6 +85,21 @@ def _settled_block(sightings: np.ndarray, buckets: int) -> pa.RecordBatch:
     return _blocks([zlib.crc32(block) % buckets], True, [block])
 
 
+def _blocks_by_document(sightings: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Marked sightings on their way back: the bucket now follows the document."""
+    ordered = _sorted(sightings, "document")
+    ordered["key"] = 0
+    ordered["bucket"] = ((ordered["document"] ^ ordered["variant"]).view(np.uint64) * MIXER >> 32) % buckets
+    return _open_blocks(ordered)
+
+
+def _marks(bucket: pa.Table) -> pa.Table:
+    found = _sorted(_unpacked(bucket["sightings"]), *DOCUMENT)
+    firsts = np.flatnonzero(_run_starts(*(found[name] for name in DOCUMENT)))
+    starts = cut_bytes(found["start"].copy(), np.append(firsts, len(found)))
+    return pa.table({name: found[name][firsts] for name in DOCUMENT} | {"marks": starts})
+
+
 def recurring_sightings(
     texts: DataFrame, sight: Callable[[pa.RecordBatch], np.ndarray], buckets: int, mark_earliest: bool
 ) -> DataFrame:
@@ -112,15 +129,8 @@ def recurring_sightings(
         settled = bucket["settled"].to_numpy()
         _, earliest, later = _split_repeats(_unpacked(bucket["sightings"].filter(~settled)))
         found = np.concatenate([marked(earliest, later), _unpacked(bucket["sightings"].filter(settled))])
-        found = _sorted(found, *DOCUMENT)
-        firsts = np.flatnonzero(_run_starts(*(found[name] for name in DOCUMENT)))
-        starts = cut_bytes(found["start"].copy(), np.append(firsts, len(found)))
-        return pa.table({name: found[name][firsts] for name in DOCUMENT} | {"starts": starts})
-
-    return (
-        texts.mapInArrow(scatter, "bucket bigint, settled boolean, sightings binary")
-        .groupBy("bucket")
-        .applyInArrow(gather, "document bigint, variant bigint, starts binary")
-        .groupBy(DOCUMENT)
-        .agg(F.collect_set("starts").alias("marks"))
-    )
+        return pa.table(_blocks_by_document(found, buckets))
+
+    by_hash = texts.mapInArrow(scatter, _BLOCKS).groupBy("bucket")
+    by_document = by_hash.applyInArrow(gather, _BLOCKS).groupBy("bucket")
+    return by_document.applyInArrow(_marks, "document bigint, variant bigint, marks binary")

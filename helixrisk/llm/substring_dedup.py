@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 
 from helixrisk.llm.ranges import HIGHEST
 from helixrisk.llm.rows import boxed, unboxed, with_fields
-from helixrisk.llm.sightings import DOCUMENT, SIGHTING, marked_starts, recurring_sightings
+from helixrisk.llm.sightings import DOCUMENT, MIXER, SIGHTING, marked_starts, recurring_sightings
 from helixrisk.llm.texts import segments, text_bytes
 from helixrisk.operators.joins import skew_safe_join
 
@@ -42,8 +42,6 @@ DIFFERENCE_COVERS = {
 MIN_ANCHOR_WORDS = 8
 TEXT_BYTES_PER_BUCKET = 8 << 20
 
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in a run of ``length`` from one of ``starts``."""
@@ -101,7 +99,7 @@ def _sightings(batch: pa.RecordBatch, anchoring: Anchoring, buckets: int) -> np.
     state = np.zeros((len(rows), 2), np.uint64)
     for step in range(anchoring.window if extending else anchoring.anchor):
         state ^= lanes[step:].take(places, axis=0)
-        state *= _MIXER
+        state *= MIXER
         state ^= state >> 29
     # Anchors that collide only cause a needless extension, so half a key is enough for them.
     found["key"] = state[:, 0] if extending else state[:, 0] >> 32
@@ -109,7 +107,7 @@ def _sightings(batch: pa.RecordBatch, anchoring: Anchoring, buckets: int) -> np.
     return found
 
 
-def _cut(text: bytes, marks: list[bytes] | None, window: int) -> dict:
+def _cut(text: bytes, marks: bytes | None, window: int) -> dict:
     """Count a text's words and remove those under marked windows; ``kept`` is None if the text stays as it is."""
     codes = np.frombuffer(b" " + text + b" ", np.uint8)
     in_word = (codes != ord(" ")) & ((codes < ord("\t")) | (codes > ord("\r")))
