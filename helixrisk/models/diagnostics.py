@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError
-from helixrisk.models.folder import Scorer, probability
+from helixrisk.models.folder import Scorer
 from helixrisk.models.training_set import sharded
 from helixrisk.models.trees import BoostingSettings, boost
 from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, Weights, decision, weighted_score
@@ -18,7 +18,7 @@ FOLDS = 5
 FOLD_TREES = BoostingSettings(trees=100, depth=4, learning_rate=0.08)
 
 
-def out_of_fold_scores(encoded: DataFrame, width: int, settings: BoostingSettings = FOLD_TREES) -> DataFrame:
+def out_of_fold_scores(encoded: DataFrame, settings: BoostingSettings = FOLD_TREES) -> DataFrame:
     """Add ``fold`` and a ``probability`` from trees that saw only the other folds. A pair's rows all share a fold."""
     # A derived id starts with two hex digits; a curator's own id is hashed first.
     digits = F.coalesce(F.regexp_substr("row_id", F.lit("^[0-9a-fA-F]{2}")), F.substring(F.sha1("row_id"), 1, 2))
@@ -31,8 +31,7 @@ def out_of_fold_scores(encoded: DataFrame, width: int, settings: BoostingSetting
 
     def score_fold(number: int) -> DataFrame:
         held_out = F.col("fold") == number
-        trees = boost(rows.where(~held_out), width, settings)
-        return rows.where(held_out).withColumn("probability", probability(trees))
+        return boost(rows.where(~held_out), settings).with_probability(rows.where(held_out), "probability")
 
     parts = together(rows.sparkSession, *(lambda number=number: score_fold(number) for number in sorted(sizes)))
     return reduce(DataFrame.unionByName, parts).drop("features")

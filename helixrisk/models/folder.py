@@ -3,12 +3,10 @@
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from helixrisk.errors import InvalidInputError, MissingInputError
 from helixrisk.models.network import Network
-from helixrisk.models.training_set import scores_column
 from helixrisk.models.trees import BoostedTrees
 from helixrisk.operators.ensemble import MODELS, decision
 from helixrisk.operators.features import CATEGORIES_SCHEMA, FeatureSchema, Field, encode
@@ -22,11 +20,6 @@ Classifier = BoostedTrees | Network
 _CLASSIFIERS = {"tree_a": BoostedTrees, "tree_b": BoostedTrees, "net": Network}
 
 
-def probability(classifier: Classifier) -> Column:
-    """The classifier's probability of toxicity for a row's ``features``."""
-    return scores_column(lambda matrix: classifier.probabilities(matrix)[:, None])[0]
-
-
 @dataclass(frozen=True)
 class Scorer:
     """Everything that scoring needs, loaded. It learns nothing from the rows that it scores."""
@@ -37,10 +30,9 @@ class Scorer:
 
     def score_encoded(self, rows: DataFrame) -> DataFrame:
         """Add each model's probability ``p_*`` and vote ``y_*`` to rows that have ``features``."""
-        scored = rows.withColumns(
-            {f"p_{name}": probability(classifier) for name, classifier in self.classifiers.items()}
-        )
-        return scored.withColumns({f"y_{name}": decision(f"p_{name}") for name in self.classifiers})
+        for name, classifier in self.classifiers.items():
+            rows = classifier.with_probability(rows, f"p_{name}")
+        return rows.withColumns({f"y_{name}": decision(f"p_{name}") for name in self.classifiers})
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Encode usable examples with the stored schema and score them."""
@@ -60,6 +52,10 @@ class ModelFolder:
         """Whether the artefact is saved and, given a ``stamp``, was made from the same inputs and settings."""
         return current_version(self.spark, f"{self.path}/{artefact}", stamp) is not None
 
+    def versions(self) -> list[str]:
+        """The versions in force of all that scoring uses. Scores are current only while these stay the same."""
+        return [required_version(self.spark, f"{self.path}/{artefact}") for artefact in (*MODELS, LOOKUP, SCHEMA)]
+
     def _schema_version(self) -> str:
         return required_version(self.spark, f"{self.path}/{SCHEMA}").rpartition("/")[2]
 
@@ -94,20 +90,15 @@ class ModelFolder:
         """Save a classifier with its card: input width, the fields it was trained on and its training ``report``."""
         fields = [asdict(field) for field in schema.fields]
         card = {"input_width": len(fields), "fields": fields, "schema_version": self._schema_version(), **report}
-        parameters = {part: np.asarray(values).tolist() for part, values in vars(classifier).items()}
         with new_version(self.spark, f"{self.path}/{name}", stamp) as folder:
-            filesystem.write_json(self.spark, f"{folder}/model.json", parameters)
+            classifier.save(self.spark, folder)
             filesystem.write_json(self.spark, f"{folder}/card.json", card)
 
-    def _read(self, name: str, document: str) -> dict:
-        folder = required_version(self.spark, f"{self.path}/{name}")
-        return filesystem.read_json(self.spark, f"{folder}/{document}")
-
     def load_card(self, name: str) -> dict:
-        return self._read(name, "card.json")
+        return filesystem.read_json(self.spark, f"{required_version(self.spark, f'{self.path}/{name}')}/card.json")
 
     def load_classifier(self, name: str) -> Classifier:
-        return _CLASSIFIERS[name](**{part: np.array(values) for part, values in self._read(name, "model.json").items()})
+        return _CLASSIFIERS[name].load(self.spark, required_version(self.spark, f"{self.path}/{name}"))
 
     def load_scorer(self) -> Scorer:
         """Load all artefacts, or fail before any work is done, naming every one that is missing."""

@@ -1,6 +1,9 @@
 """The feed-forward classifier, trained data-parallel by parameter averaging (McDonald, Hall and Mann, 2010).
 
-In each epoch every shard runs Adam over its own rows, starting from the shared weights, and Spark averages the results.
+Every shard runs Adam over the next block of its rows, starting from the shared weights and moments, and Spark averages
+the results. Shards and blocks follow from the number of rows alone, and the average is summed in fixed point, so the
+same rows give the same network on any cluster.
+
 Only weights reach the coordinating process, never rows. MLlib's perceptron is not used because it has neither ReLU
 units nor a way to stop on validation AUC and keep the best epoch.
 """
@@ -9,10 +12,11 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 from pyspark import RDD
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixrisk.models.early_stopping import scores_by_stage, stop_early
@@ -28,9 +32,12 @@ from helixrisk.models.training_set import (
 )
 from helixrisk.operators.examples import SEED
 from helixrisk.operators.metrics import log_loss
+from helixrisk.sources import filesystem
 
 CURVE_SCHEMA = "epoch int, train_loss double, auc double, accuracy double, log_loss double, is_best boolean"
 
+_FIXED_POINT = 1 << 44
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -43,6 +50,7 @@ class NetworkSettings:
     batch_size: int = 64
     learning_rate: float = 1e-3
     weight_decay: float = 1e-5
+    steps_per_average: int = 256
 
 
 def _layers(flat: np.ndarray, sizes: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -64,6 +72,15 @@ class Network:
     spread: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Network":
+        parts = filesystem.read_json(spark, f"{folder}/model.json")
+        return cls(**{part: np.array(values) for part, values in parts.items()})
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        parts = {part: np.asarray(values).tolist() for part, values in vars(self).items()}
+        filesystem.write_json(spark, f"{folder}/model.json", parts)
+
     def scaled(self, matrix: np.ndarray) -> np.ndarray:
         """Feature rows as the first layer takes them."""
         return ((np.arcsinh(matrix, dtype=np.float64) - self.centre) / self.spread).astype(self.weights.dtype)
@@ -76,6 +93,10 @@ class Network:
             activations = np.maximum(activations @ weights + bias, 0)
         return sigmoid(activations @ last + last_bias)[:, 0].astype(np.float32).astype(np.float64)
 
+    def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the probability of label 1 as ``name``."""
+        return rows.withColumn(name, _epoch_scores([self])[0])
+
 
 def loss_gradient(
     network: Network, inputs: np.ndarray, labels: np.ndarray, dropout: Sequence[float], random: np.random.Generator
@@ -98,31 +119,51 @@ def loss_gradient(
     return gradient
 
 
-def _local_epoch(shard: Iterable[Block], start: Network, settings: NetworkSettings, epoch: int) -> np.ndarray:
-    """The weights after Adam has seen each of a shard's rows once, times the number of those rows."""
-    local = replace(start, weights=start.weights.astype(np.float32))
-    weights, drift, energy = local.weights, 0.0, 0.0
+@dataclass(frozen=True)
+class _Adam:
+    """A network in training, with the running mean and the root mean square of its gradients."""
+
+    network: Network
+    drift: np.ndarray
+    scale: np.ndarray
+    is_new: bool = False
+
+
+def _local_steps(
+    shard: Iterable[Block], start: _Adam, settings: NetworkSettings, epoch: int, rows: float
+) -> np.ndarray:
+    """A shard's share of ``rows``, then that share of its weights, drift and scale after a pass over its blocks."""
+    local = replace(start.network, weights=start.network.weights.astype(np.float32))
+    weights, drift, energy = local.weights, start.drift.astype(np.float32), start.scale.astype(np.float32) ** 2
     step = seen = 0
     for block in shard:
         random = np.random.default_rng([SEED, epoch, block.key])
         inputs, order = local.scaled(block.features), random.permutation(len(block.labels))
         for first in range(0, len(order), settings.batch_size):
-            rows, step = order[first : first + settings.batch_size], step + 1
-            slope = loss_gradient(local, inputs[rows], block.labels[rows], settings.dropout, random)
+            batch, step = order[first : first + settings.batch_size], step + 1
+            slope = loss_gradient(local, inputs[batch], block.labels[batch], settings.dropout, random)
             slope += settings.weight_decay * weights
-            drift, energy = 0.9 * drift + 0.1 * slope, 0.999 * energy + 0.001 * slope**2
-            scale = np.sqrt(energy / (1 - 0.999**step)) + 1e-8
-            weights -= settings.learning_rate / (1 - 0.9**step) * drift / scale
+            # Moments that start from zero move faster at first, which is Adam's bias correction.
+            drift += 0.1 / (1 - start.is_new * 0.9**step) * (slope - drift)
+            energy += 0.001 / (1 - start.is_new * 0.999**step) * (slope**2 - energy)
+            weights -= settings.learning_rate * drift / (np.sqrt(energy) + 1e-8)
         seen += len(order)
-    return weights.astype(np.float64) * seen
+    state = np.concatenate([[1], weights, drift, np.sqrt(energy)], dtype=np.float64)
+    return np.rint(state * (seen / rows * _FIXED_POINT)).astype(np.int64)
 
 
 def _epochs(data: TrainingSet, blocks: RDD, settings: NetworkSettings) -> Iterator[Network]:
     network = _initial_network(data, settings)
+    adam = _Adam(network, *np.zeros((2, len(network.weights))), is_new=True)
+    turns = ceil(data.n_train / blocks.getNumPartitions() / (settings.steps_per_average * settings.batch_size))
     for epoch in range(1, settings.max_epochs + 1):
-        weighted = summed(blocks, partial(_local_epoch, start=network, settings=settings, epoch=epoch))
-        network = replace(network, weights=weighted / data.n_train)
-        yield network
+        for turn in range(turns):
+            due = blocks.filter(lambda block, turn=turn: block.place % turns == turn)
+            steps = partial(_local_steps, start=adam, settings=settings, epoch=epoch, rows=data.n_train / turns)
+            total = summed(due, steps)
+            weights, drift, scale = np.split(total[1:] / total[0], 3)
+            adam = _Adam(replace(network, weights=weights), drift, scale)
+        yield adam.network
 
 
 def _initial_network(data: TrainingSet, settings: NetworkSettings) -> Network:
@@ -145,7 +186,7 @@ def _epoch_scores(networks: Sequence[Network]) -> Column:
 
 def fit_network(data: TrainingSet, settings: NetworkSettings) -> tuple[Network, list[dict]]:
     """Train with early stopping; return the best epoch's network and one record per epoch (:data:`CURVE_SCHEMA`)."""
-    with cached(blocks_of(data.train)) as blocks:
+    with cached(blocks_of(data.train, settings.steps_per_average * settings.batch_size)) as blocks:
         networks, measures, best = stop_early(
             _epochs(data, blocks, settings), _epoch_scores, data.validation, settings.patience
         )

@@ -1,6 +1,6 @@
 """The encoded, split rows that every model is fitted on, and passes over them.
 
-Fitting takes hundreds of passes that each reduce all train rows to one array of fixed size. For those the rows are
+The network takes hundreds of passes that each reduce train rows to one array of fixed size. For those the rows are
 cached as numpy blocks and the arrays added up in a tree, which spares every pass query planning and row conversion.
 """
 
@@ -17,20 +17,22 @@ from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError
 from helixrisk.operators.examples import SEED, TRAIN, VALIDATION
+from helixrisk.operators.frames import even_chunks
 from helixrisk.staging import checkpointed
 
-# Below the first size a task costs more than it saves; above the second a shard no longer caches well.
-MIN_SHARD_ROWS = 10_000
+# Below the first size a task costs more than it saves; above the second a shard no longer caches well. Shards stay at
+# the smaller size until there are PREFERRED_SHARDS of them.
+MIN_SHARD_ROWS = 7_000
 MAX_SHARD_ROWS = 1_000_000
+PREFERRED_SHARDS = 64
 # No task, and not the coordinating process either, adds up more partial results than about this many.
 FAN_IN = 16
 LARGEST_FLOAT = float(np.finfo(np.float32).max)
 
 
 def sharded(rows: DataFrame, n_rows: int) -> DataFrame:
-    """The rows dealt out and ordered by a seeded hash, so that a fit does not depend on how the input was stored."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    shards = max(2, min(cores, n_rows // MIN_SHARD_ROWS), n_rows // MAX_SHARD_ROWS)
+    """The rows dealt out and ordered by a seeded hash, so that a fit depends neither on storage nor on the cluster."""
+    shards = max(1, min(PREFERRED_SHARDS, n_rows // MIN_SHARD_ROWS), n_rows // MAX_SHARD_ROWS)
     return checkpointed(
         rows.repartition(shards, "example_no").sortWithinPartitions(F.xxhash64(F.lit(SEED), "example_no"))
     )
@@ -41,14 +43,14 @@ def as_matrix(features: pa.Array) -> np.ndarray:
     return features.flatten().to_numpy().reshape(len(features), -1).clip(-LARGEST_FLOAT, LARGEST_FLOAT)
 
 
-def scores_column(score: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """Per row the array of scores that ``score`` gives for its ``features``, computed a batch at a time."""
+def scores_column(score: Callable[[np.ndarray], np.ndarray], column: str = "features") -> Column:
+    """Per row the array of scores that ``score`` gives for the array in ``column``, computed a batch at a time."""
 
     def apply(features: pa.Array) -> pa.Array:
         scores = score(as_matrix(features))
         return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, scores.shape[1], dtype=np.int32), scores.ravel())
 
-    return F.arrow_udf(apply, "array<double>")("features")
+    return F.arrow_udf(apply, "array<double>")(column)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -58,8 +60,9 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Block:
-    """Some thousand train rows. ``key`` seeds their random draws, so a task that is run again repeats them."""
+    """Consecutive train rows of a shard. ``key`` seeds their random draws, so a task that is run again repeats them."""
 
+    place: int
     key: int
     features: np.ndarray
     labels: np.ndarray
@@ -74,20 +77,21 @@ def cached(blocks: RDD) -> Iterator[RDD]:
         blocks.unpersist()
 
 
-def blocks_of(rows: DataFrame) -> RDD:
-    """Rows with ``example_no``, ``label`` and ``features`` as one :class:`Block` per Arrow batch."""
+def blocks_of(rows: DataFrame, block_rows: int) -> RDD:
+    """Rows with ``example_no``, ``label`` and ``features`` as blocks of ``block_rows``, numbered within each shard."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features, labels = as_matrix(batch["features"]), batch["label"].to_numpy().astype(np.int8)
-            key = batch["example_no"][:1]
-            yield pa.record_batch({"key": key, "features": [features.tobytes()], "labels": [labels.tobytes()]})
+        for place, chunk in enumerate(even_chunks(batches, block_rows)):
+            features = as_matrix(chunk["features"].combine_chunks()).tobytes()
+            labels = chunk["label"].to_numpy().astype(np.int8).tobytes()
+            key = chunk["example_no"][0].as_py()
+            yield pa.RecordBatch.from_pylist([{"place": place, "key": key, "features": features, "labels": labels}])
 
     def unpack(row: Row) -> Block:
         labels = np.frombuffer(row.labels, np.int8)
-        return Block(abs(row.key), np.frombuffer(row.features, np.float32).reshape(len(labels), -1), labels)
+        return Block(row.place, abs(row.key), np.frombuffer(row.features, np.float32).reshape(len(labels), -1), labels)
 
-    return rows.mapInArrow(pack, "key bigint, features binary, labels binary").rdd.map(unpack)
+    return rows.mapInArrow(pack, "place bigint, key bigint, features binary, labels binary").rdd.map(unpack)
 
 
 def summed(blocks: RDD, per_shard: Callable[[Iterable], np.ndarray]) -> np.ndarray:

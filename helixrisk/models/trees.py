@@ -1,226 +1,113 @@
-"""Gradient-boosted trees with logistic loss, grown from gradient histograms (Friedman 2001; Chen and Guestrin 2016).
+"""Gradient-boosted trees with logistic loss, fitted, saved and scored by MLlib."""
 
-Every split and every leaf is decided by histograms that Spark sums over all train rows. MLlib's booster spends a pass
-over the data on each level of each tree, some 5,000 for the two released models. Here trees are grown in a pipeline: a
-pass starts a few trees and adds one level to every unfinished one, which takes about 190 passes. The price is that a
-tree's upper splits are chosen before the trees just ahead of it are finished; its leaves always see current gradients.
-"""
-
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import closing
+import re
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helixrisk.models.early_stopping import stop_early
-from helixrisk.models.training_set import (
-    LARGEST_FLOAT,
-    Block,
-    TrainingSet,
-    blocks_of,
-    cached,
-    scores_column,
-    sigmoid,
-    summed,
-)
+from helixrisk.models.early_stopping import scores_by_stage
+from helixrisk.models.training_set import LARGEST_FLOAT, TrainingSet, scores_column, sigmoid
 from helixrisk.operators.examples import SEED
+from helixrisk.operators.metrics import binary_metrics
 
-# The rows' cached margins are updated after this many passes; in between, a pass adds the newer trees itself.
-PASSES_PER_REFRESH = 12
-# Trees are evaluated in groups of about this many rows times trees, which keeps the arrays in the processor's cache.
-_CELLS_PER_STEP = 50_000
+_VECTOR = "_vector"
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How a tree ensemble is grown.
-
-    With ``patience``, ``trees`` is an upper limit: boosting ends after that many trees without a higher validation AUC
-    and the best stage is kept. ``trees_per_pass`` trees finish together, so its product with the learning rate should
-    stay well below 1.
-    """
+    """How a tree ensemble is grown. With ``keep_best_stage``, all ``trees`` are fitted and validation AUC cuts them."""
 
     trees: int
     depth: int
     learning_rate: float = 0.05
-    row_share: float = 0.8
+    row_share: float = 1.0
     feature_share: float = 1.0
-    patience: int | None = None
-    trees_per_pass: int = 5
-    bins: int = 48
-    min_leaf_weight: float = 5.0
-    leaf_penalty: float = 10.0
+    keep_best_stage: bool = False
+    bins: int = 256
+    min_leaf_rows: int = 20
 
 
 TREE_A = BoostingSettings(trees=400, depth=5, row_share=0.8, feature_share=0.8)
-TREE_B = BoostingSettings(trees=500, depth=6, patience=100)
+TREE_B = BoostingSettings(trees=500, depth=6, keep_best_stage=True)
 
 
-def _descend(matrix: np.ndarray, columns: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """Per tree and row, the node that the row reaches below the given splits, counted from the left."""
-    n_trees, n_splits = columns.shape
-    rows, trees = np.arange(len(matrix)) * matrix.shape[1], np.arange(n_trees)[:, None] * n_splits
-    node = np.zeros((n_trees, len(matrix)), np.intp)
-    for _ in range(n_splits.bit_length()):
-        split = trees + node
-        node = 2 * node + 1 + (matrix.take(rows + columns.take(split)) > thresholds.take(split))
-    return node - n_splits
+def _with_vector(rows: DataFrame) -> DataFrame:
+    """MLlib refuses infinite values, so a number too large for 32 bits is cut off."""
+    finite = F.expr(f"transform(features, x -> least(greatest(x, {-LARGEST_FLOAT}), {LARGEST_FLOAT}))")
+    return rows.withColumn(_VECTOR, array_to_vector(finite))
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one per array row: splits in level order, then leaves. ``prior`` is in log-odds."""
-
-    prior: float
-    columns: np.ndarray
-    thresholds: np.ndarray
-    leaves: np.ndarray
-
-    @property
-    def n_trees(self) -> int:
-        return len(self.leaves)
-
-    def steps(self, matrix: np.ndarray, start: int, stop: int) -> np.ndarray:
-        """What trees ``start`` to ``stop`` add to each row's log-odds, summed in tree order."""
-        total, stride = np.zeros(len(matrix)), max(1, _CELLS_PER_STEP // len(matrix))
-        for some in (slice(first, min(first + stride, stop)) for first in range(start, stop, stride)):
-            reached = _descend(matrix, self.columns[some], self.thresholds[some])
-            for leaves, nodes in zip(self.leaves[some], reached, strict=True):
-                total += leaves.take(nodes)
-        return total
-
-    def probabilities(self, matrix: np.ndarray) -> np.ndarray:
-        return sigmoid(self.prior + self.steps(matrix, 0, self.n_trees))
-
-
-@dataclass(frozen=True)
-class _Sapling:
-    """An unfinished tree: the columns that it may use, its splits so far and the values of its open nodes."""
+    """A fitted ensemble that takes rows with ``features``."""
 
-    number: int
-    usable: np.ndarray
-    columns: np.ndarray
-    thresholds: np.ndarray
-    leaves: np.ndarray
+    model: GBTClassificationModel
 
     @classmethod
-    def plant(cls, number: int, width: int, settings: BoostingSettings) -> "_Sapling":
-        n_usable = max(1, round(width * settings.feature_share))
-        usable = np.random.default_rng([SEED, number]).permutation(width)[:n_usable]
-        return cls(number, usable, np.zeros(0, np.intp), np.zeros(0), np.zeros(1))
-
-    def grown(self, histogram: np.ndarray, edges: np.ndarray, settings: BoostingSettings) -> "_Sapling":
-        """Give every open node its best split, from its part of :func:`_histograms`."""
-        n_nodes = len(self.leaves)
-        left = histogram[self.usable].reshape(-1, n_nodes, settings.bins).cumsum(axis=2).swapaxes(0, 1)
-        sides = np.stack([left, left[..., -1:] - left], axis=-1).reshape(n_nodes, -1, 2)
-        gradients, weights = sides.real, sides.imag
-        values = -gradients / (weights + settings.leaf_penalty)
-        gains = -(gradients * values).sum(axis=-1)
-        # The last bin of a column sends every row to the left, which is how a node stays unsplit.
-        allowed = (weights.min(axis=-1) >= settings.min_leaf_weight) | (np.arange(gains.shape[1]) == settings.bins - 1)
-        choice = np.where(allowed, gains, -1.0).argmax(axis=1)
-        columns, bins = self.usable[choice // settings.bins], choice % settings.bins
-        leaves = settings.learning_rate * values[np.arange(len(choice)), choice].ravel()
-        thresholds = np.append(self.thresholds, edges[columns, bins])
-        return _Sapling(self.number, self.usable, np.append(self.columns, columns), thresholds, leaves)
-
-
-def _binned(block: Block, edges: np.ndarray, model: BoostedTrees) -> tuple[Block, np.ndarray, np.ndarray, int]:
-    """The block with its bins per column, its rows' margins and the number of trees that those include."""
-    bins = np.array([np.searchsorted(limits, column) for limits, column in zip(edges, block.features.T, strict=True)])
-    return block, bins.astype(np.uint16), model.prior + model.steps(block.features, 0, model.n_trees), model.n_trees
-
-
-def _histograms(
-    shard: Iterable[tuple], model: BoostedTrees, saplings: Sequence[_Sapling], width: int, settings: BoostingSettings
-) -> np.ndarray:
-    """A shard's gradients and weights, summed per column, open node (of all saplings in turn) and bin.
-
-    A gradient and its weight travel as one complex number, so that a single scatter adds both.
-    """
-    totals = np.zeros((width, sum(len(sapling.leaves) for sapling in saplings) * settings.bins), complex)
-    for block, bins, margins, included in shard:
-        predicted = sigmoid(margins + model.steps(block.features, included, model.n_trees))
-        slopes = predicted - block.labels + 1j * predicted * (1 - predicted)
-        for sapling, histogram in zip(saplings, _per_sapling(totals, saplings, settings), strict=True):
-            drawn = np.random.default_rng([SEED, sapling.number, block.key]).random(len(slopes)) < settings.row_share
-            nodes = _descend(block.features, sapling.columns[None], sapling.thresholds[None])[0] * settings.bins
-            amounts = slopes * drawn
-            for column in sapling.usable:
-                np.add.at(histogram[column], nodes + bins[column], amounts)
-    return totals
-
-
-def _per_sapling(totals: np.ndarray, saplings: Sequence[_Sapling], settings: BoostingSettings) -> list[np.ndarray]:
-    return np.split(totals, np.cumsum([len(sapling.leaves) * settings.bins for sapling in saplings])[:-1], axis=1)
-
-
-def _starting_point(train: DataFrame, width: int, settings: BoostingSettings) -> tuple[BoostedTrees, np.ndarray]:
-    """The model without trees, and each column's upper bin edges: its quantiles, then a limit above all values."""
-    shares = ", ".join(f"{at / settings.bins}D" for at in range(1, settings.bins))
-    quantiles = (F.expr(f"percentile_approx(features[{column}], array({shares}), 1000)") for column in range(width))
-    positives, n_rows, *limits = train.agg(F.sum("label"), F.count("*"), *quantiles).first()
-    edges = np.pad(limits, ((0, 0), (0, 1)), constant_values=np.inf).clip(-LARGEST_FLOAT, LARGEST_FLOAT)
-    n_splits, prior = 2**settings.depth - 1, np.log((positives + 1) / (n_rows - positives + 1))
-    splits = np.zeros((0, n_splits))
-    return BoostedTrees(prior, splits.astype(np.intp), splits, np.zeros((0, n_splits + 1))), edges
-
-
-def boosting_stages(train: DataFrame, width: int, settings: BoostingSettings) -> Iterator[BoostedTrees]:
-    """Boost on sharded rows, yielding the model after every pass that finishes trees."""
-    model, edges = _starting_point(train, width, settings)
-    saplings: list[_Sapling] = []
-    with cached(blocks_of(train)) as blocks:
-        while model.n_trees < settings.trees:
-            with cached(blocks.map(partial(_binned, edges=edges, model=model))) as binned:
-                for _ in range(PASSES_PER_REFRESH):
-                    waiting = range(model.n_trees + len(saplings), settings.trees)[: settings.trees_per_pass]
-                    saplings += [_Sapling.plant(number, width, settings) for number in waiting]
-                    if not saplings:
-                        return
-                    totals = summed(
-                        binned, partial(_histograms, model=model, saplings=saplings, width=width, settings=settings)
-                    )
-                    grown = zip(saplings, _per_sapling(totals, saplings, settings), strict=True)
-                    saplings = [sapling.grown(histogram, edges, settings) for sapling, histogram in grown]
-                    if finished := [sapling for sapling in saplings if len(sapling.leaves) == 2**settings.depth]:
-                        model, saplings = _extended(model, finished), saplings[len(finished) :]
-                        yield model
-
-
-def _extended(model: BoostedTrees, trees: Sequence[_Sapling]) -> BoostedTrees:
-    parts = (
-        np.vstack([getattr(tree, name) for tree in (model, *trees)]) for name in ("columns", "thresholds", "leaves")
-    )
-    return BoostedTrees(model.prior, *parts)
-
-
-def boost(train: DataFrame, width: int, settings: BoostingSettings) -> BoostedTrees:
-    """Fit all ``settings.trees`` trees."""
-    *_, model = boosting_stages(train, width, settings)
-    return model
-
-
-def _stage_scores(stages: Sequence[BoostedTrees]) -> Column:
-    """Each stage extends the one before, so every tree is evaluated only once."""
-    model, sizes = stages[-1], [stage.n_trees for stage in stages]
+    def load(cls, spark: SparkSession, folder: str) -> "BoostedTrees":
+        return cls(GBTClassificationModel.read().session(spark).load(f"{folder}/model"))
 
-    def score(matrix: np.ndarray) -> np.ndarray:
-        steps = [model.steps(matrix, start, stop) for start, stop in zip([0, *sizes], sizes, strict=False)]
-        return sigmoid(model.prior + np.column_stack(steps).cumsum(axis=1))
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.model.write().session(spark).save(f"{folder}/model")
 
-    return scores_column(score)
+    @property
+    def n_trees(self) -> int:
+        return self.model.getNumTrees
+
+    def _applied(self, rows: DataFrame, output: str, name: str) -> DataFrame:
+        """Add just one of the model's outputs, as the array ``name``."""
+        columns = dict.fromkeys(("predictionCol", "rawPredictionCol", "probabilityCol", "leafCol"), "") | {output: name}
+        params = {self.model.getParam(param): column for param, column in columns.items()}
+        return self.model.transform(_with_vector(rows), params).withColumn(name, vector_to_array(name)).drop(_VECTOR)
+
+    def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the probability of label 1 as ``name``."""
+        return self._applied(rows.drop(name), "probabilityCol", name).withColumn(name, F.col(name)[1])
+
+    def stage_aucs(self, rows: DataFrame) -> list[float | None]:
+        """The exact AUC of the first tree, the first two and so on, from one evaluation of every tree per row."""
+        # A tree's description lists its leaves in the order in which the model numbers them.
+        values = [re.findall(r"Predict: (\S+)", tree) for tree in self.model.toDebugString.split("  Tree ")[1:]]
+        sizes = [len(leaves) for leaves in values]
+        steps = np.concatenate(values).astype(float) * np.repeat(self.model.treeWeights, sizes)
+        firsts = np.cumsum([0, *sizes[:-1]])
+        scores = scores_column(lambda leaves: sigmoid(2 * steps[firsts + leaves.astype(int)].cumsum(axis=1)), "leaves")
+        by_stage = scores_by_stage(self._applied(rows, "leafCol", "leaves"), scores)
+        return [auc for _, auc in sorted(binary_metrics(by_stage, ["stage"]).select("stage", "auc").collect())]
+
+    def first(self, trees: int) -> "BoostedTrees":
+        """The ensemble as it stood after ``trees`` trees. PySpark lacks the constructor that Scala has for this."""
+        whole, jvm = self.model._java_obj, SparkSession.active()._jvm
+        parts = whole.trees()[:trees], whole.treeWeights()[:trees]
+        cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(whole.uid(), *parts, whole.numFeatures(), 2)
+        return BoostedTrees(GBTClassificationModel(cut).setFeaturesCol(_VECTOR))
+
+
+def boost(train: DataFrame, settings: BoostingSettings) -> BoostedTrees:
+    """Fit all ``settings.trees`` trees, each on the residuals of all those before it."""
+    booster = GBTClassifier(
+        featuresCol=_VECTOR,
+        maxIter=settings.trees,
+        maxDepth=settings.depth,
+        stepSize=settings.learning_rate,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        maxBins=settings.bins,
+        minInstancesPerNode=settings.min_leaf_rows,
+        seed=SEED,
+    )
+    return BoostedTrees(booster.fit(_with_vector(train.select("label", "features"))))
 
 
 def fit_trees(data: TrainingSet, settings: BoostingSettings) -> BoostedTrees:
-    """Fit on the train rows and, if the settings have a patience, keep the stage with the best validation AUC."""
-    if settings.patience is None:
-        return boost(data.train, data.width, settings)
-    patience = max(1, settings.patience // settings.trees_per_pass)
-    with closing(boosting_stages(data.train, data.width, settings)) as stages:
-        taken, _, best = stop_early(stages, _stage_scores, data.validation, patience)
-    return taken[best]
+    """Fit on the train rows and, if asked, keep the earliest stage with the best validation AUC.
+
+    Validation rows that lack a class give no AUC, and then all trees stay.
+    """
+    trees = boost(data.train, settings)
+    aucs = trees.stage_aucs(data.validation) if settings.keep_best_stage else []
+    return trees.first(int(np.argmax(aucs)) + 1) if aucs and None not in aucs else trees

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.operators.frames import even_chunks
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.staging import staged
 
@@ -33,22 +34,11 @@ def lowest_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndar
     return root
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    held = None
-    for batch in batches:
-        held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
-        while len(held) >= size:
-            yield held[:size]
-            held = held[size:]
-    if held:
-        yield held
-
-
 def _merged_locally(edges: DataFrame, chunk_size: int) -> DataFrame:
     """Replace each chunk of a task's edges by stars that connect the same nodes; a centre links to itself."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, chunk_size):
+        for chunk in even_chunks(batches, chunk_size):
             nodes = pa.chunked_array(chunk[0].chunks + chunk[1].chunks).unique().sort()
             left, right = (pc.index_in(ends, nodes).to_numpy() for ends in chunk.columns)
             yield pa.record_batch([nodes, nodes.take(lowest_reachable(len(nodes), left, right))], ["high", "low"])

@@ -60,15 +60,18 @@ class TokenSieve:
         """The filter of a stored table that has a ``token`` column."""
         return cls(_with_sieve_bits(curated, size).groupBy("word").agg(F.bit_or("bits").alias("known")), size)
 
+    def stored(self) -> "TokenSieve":
+        """The same filter computed once, for a stream that uses it in every batch."""
+        return TokenSieve(staged(self.words), self.size)
+
+    def narrow(self, rows: DataFrame, exempt: str = "false") -> DataFrame:
+        """The rows whose ``token`` may be in the filter, and those that meet the condition ``exempt``."""
+        probed = _with_sieve_bits(rows, self.size).join(F.broadcast(self.words), "word", "left")
+        return probed.where(f"{exempt} OR known & bits = bits").select(rows.columns)
+
     def sift(self, tokens: DataFrame) -> DataFrame:
         """Each genome's distinct genes, and those of its other tokens that may be curated."""
-        return (
-            _with_sieve_bits(tokens, self.size)
-            .join(F.broadcast(self.words), "word", "left")
-            .where("kind = 'gene' OR known & bits = bits")
-            .select(*SIGNAL_COLUMNS)
-            .distinct()
-        )
+        return self.narrow(tokens.select(*SIGNAL_COLUMNS), "kind = 'gene'").distinct()
 
 
 def _with_sieve_bits(rows: DataFrame, size: int) -> DataFrame:

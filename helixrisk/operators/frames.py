@@ -1,7 +1,8 @@
 """Small DataFrame helpers that many operators share."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,15 @@ def first_that_holds(cases: Mapping[str, str], otherwise: str | None = None) ->
 def or_zero(count: str) -> Column:
     """A count from the optional side of a join, 0 where that side is absent."""
     return F.expr(f"coalesce({count}, 0)").alias(count)
+
+
+def even_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """A task's rows ``size`` at a time, however Spark has batched them; the last chunk may be shorter."""
+    held = None
+    for batch in batches:
+        held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        while len(held) >= size:
+            yield held[:size]
+            held = held[size:]
+    if held:
+        yield held

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.models import diagnostics
-from helixrisk.models.folder import LOOKUP, ModelFolder, Scorer, probability
+from helixrisk.models.folder import LOOKUP, ModelFolder, Scorer
 from helixrisk.models.network import NetworkSettings, fit_network
 from helixrisk.models.training_set import TrainingSet
 from helixrisk.models.trees import TREE_A, TREE_B, BoostingSettings, fit_trees
@@ -94,9 +94,8 @@ def train_models(
         else:
             classifier = fit_trees(data, getattr(options, name))
             details = {"n_trees": classifier.n_trees}
-        scored = staged(
-            data.rows.withColumns({"model": F.lit(name), "score": probability(classifier)}).drop("features")
-        )
+        rows = data.rows.withColumn("model", F.lit(name))
+        scored = staged(classifier.with_probability(rows, "score").drop("features"))
         metrics = binary_metrics(scored.where(F.col("split") == VALIDATION), ["model"]).select(*METRIC_COLUMNS).first()
         validation = metrics.asDict() if metrics else dict.fromkeys(METRIC_COLUMNS)
         publish_report(spark, f"{models}/reports/{name}", validation)
@@ -151,9 +150,10 @@ def release_training(
     The verdict is always recorded; with ``strict`` a failed one also fails the run.
     """
     spark, folder = inputs.spark, ModelFolder(inputs.spark, models)
-    evidence, trained = prepared.evidence(inputs), _training_stamp(inputs, options)
-    stamp = inputs.stamp("evidence", trained=trained, weights=weights)
+    evidence = prepared.evidence(inputs)
     ensure_models(inputs, models, options)
+    trained = inputs.stamp("ml_examples", models=folder.versions())
+    stamp = inputs.stamp("evidence", trained=trained, weights=weights)
 
     def score() -> DataFrame:
         scorer = folder.load_scorer()
@@ -194,7 +194,7 @@ def validate_on_unseen_pairs(
     folder = ModelFolder(inputs.spark, f"{out}/holdout")
     folder.save_schema(infer_schema(examples))
     schema = folder.load_schema()
-    scores = diagnostics.out_of_fold_scores(labelled_examples(encode(examples, schema)), len(schema.fields), settings)
+    scores = diagnostics.out_of_fold_scores(labelled_examples(encode(examples, schema)), settings)
     stored = publish(scores, f"{out}/holdout/scores")
     folds = binary_metrics(stored.withColumnRenamed("probability", "score"), ["fold"]).collect()
     publish_report(inputs.spark, f"{out}/reports/holdout", {"folds": [fold.asDict() for fold in sorted(folds)]})

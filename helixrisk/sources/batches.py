@@ -2,17 +2,18 @@
 
 import re
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixrisk.errors import MissingInputError
 from helixrisk.operators.ranking import first_per_key
 from helixrisk.sources import filesystem
-from helixrisk.sources.published import LAYOUT_FILE, MARKER, VERSION_PATTERN, current_version, new_version
+from helixrisk.sources.published import BUCKET, LAYOUT_FILE, MARKER, VERSION_PATTERN, current_version, new_version
 
-SNAPSHOT_EVERY = 32
-_SNAPSHOT = "snapshot"
+MERGE_EVERY = 8
+STREAM_BUCKETS = 32
 
 
 def _published_batches(spark: SparkSession, folder: str) -> list[str]:
@@ -20,6 +21,11 @@ def _published_batches(spark: SparkSession, folder: str) -> list[str]:
     return [marker.rpartition("/")[0] for marker in markers]
 
 
+def _last_layout(spark: SparkSession, folder: str) -> dict:
+    batches = _published_batches(spark, folder)
+    return filesystem.read_json(spark, f"{batches[-1]}/{LAYOUT_FILE}") if batches else {}
+
+
 class AppendTable:
     """An append-only table. A batch is a published folder, so it is visible whole or not at all."""
 
@@ -34,14 +40,6 @@ class AppendTable:
     def _published(self) -> list[str]:
         return _published_batches(self.spark, self.folder)
 
-    def _layout(self) -> dict:
-        return {"schema": self.schema}
-
-    def _store(self, rows: DataFrame, batch: int, stamp: str | None = None) -> None:
-        with new_version(self.spark, self._batch_folder(batch), stamp) as folder:
-            rows.write.parquet(folder)
-            filesystem.write_json(self.spark, f"{folder}/{LAYOUT_FILE}", self._layout())
-
     def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
@@ -57,7 +55,9 @@ class AppendTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as that batch, unless it is stored already."""
         if not self.has_batch(batch):
-            self._store(rows, batch)
+            with new_version(self.spark, self._batch_folder(batch)) as folder:
+                rows.write.parquet(folder)
+                filesystem.write_json(self.spark, f"{folder}/{LAYOUT_FILE}", {"schema": self.schema})
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
@@ -67,8 +67,10 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table with one row per key. A batch stores only the rows that it changes, and reading picks the winners.
 
-    The latest batch wins unless ``least`` names a column whose smallest value does. Every ``snapshot_every`` batches
-    the whole table is written out, so a reader never merges more than that many.
+    The latest batch wins unless ``least`` names a column whose smallest value does. Rows are hashed into ``buckets`` by
+    the first of the ``keys``, and a batch reads and writes only the buckets that it touches. Within a bucket,
+    ``merge_every`` parts of one level are merged into one of the next, so a row is rewritten a logarithmic number of
+    times. Each batch's layout lists the parts in force. A table keeps the number of buckets that it was created with.
     """
 
     def __init__(
@@ -78,48 +80,81 @@ class UpsertTable(AppendTable):
         schema: str,
         keys: Sequence[str],
         least: str | None = None,
-        snapshot_every: int = SNAPSHOT_EVERY,
+        buckets: int = 1,
+        merge_every: int = MERGE_EVERY,
     ):
         super().__init__(spark, folder, schema)
-        self.keys = keys
+        self.keys = list(keys)
         self.least = least
-        self.snapshot_every = snapshot_every
+        self.buckets = _last_layout(spark, folder).get("buckets", buckets)
+        self.merge_every = merge_every
 
-    def _layout(self) -> dict:
-        return {"schema": self.schema, "keys": list(self.keys), "least": self.least}
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(self.buckets))
 
-    def _since_snapshot(self) -> list[str]:
-        folders = self._published()
-        return folders[max((at for at, folder in enumerate(folders) if folder.endswith(_SNAPSHOT)), default=0) :]
+    def _parts(self) -> dict[str, list[list[str]]]:
+        """Per bucket and level, the folders in force, relative to the table's."""
+        return _last_layout(self.spark, self.folder).get("parts", {})
+
+    def _rows(self, parts: Sequence[str]) -> DataFrame:
+        return self._scan([f"{self.folder}/{part}" for part in parts], f"{self.schema}, _batch bigint")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [self.least or F.desc("_batch")])
 
+    def _store(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Write ``rows`` and return the new part of each bucket that has any."""
+        placed = rows.withColumn(BUCKET, self._bucket())
+        (placed.hint("rebalance", BUCKET) if self.buckets > 1 else placed).write.partitionBy(BUCKET).parquet(folder)
+        filled = (path.rpartition("=")[2] for path in filesystem.glob(self.spark, folder, f"{BUCKET}=*"))
+        return {bucket: f"{folder.removeprefix(f'{self.folder}/')}/{BUCKET}={bucket}" for bucket in filled}
+
     def write(self, rows: DataFrame, batch: int) -> None:
         """Upsert ``rows``, which hold each key at most once."""
         if self.has_batch(batch):
             # A replayed batch of a stateful stream must still be run, or its state would not be saved.
             rows.write.format("noop").mode("append").save()
             return
-        changes, earlier = rows.withColumn("_batch", F.lit(batch).cast("bigint")), self._since_snapshot()
-        snapshot = len(earlier) >= self.snapshot_every
-        if snapshot:
-            changes = self._winners(changes.unionByName(self._scan(earlier, f"{self.schema}, _batch bigint")))
-        self._store(changes, batch, _SNAPSHOT if snapshot else None)
+        parts, due, merged_level = self._parts(), [], {}
+        with new_version(self.spark, self._batch_folder(batch)) as folder:
+            changes = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
+            for bucket, part in self._store(changes, f"{folder}/changes").items():
+                levels, level = parts.setdefault(bucket, [[]]), 0
+                levels[0].append(part)
+                # Like the carry of a counter: above the first level, the merged part from below counts too.
+                while len(levels[level]) + (level > 0) >= self.merge_every:
+                    due += levels[level]
+                    levels[level] = []
+                    merged_level[bucket] = level = level + 1
+                    if level == len(levels):
+                        levels.append([])
+            if due:
+                for bucket, part in self._store(self._winners(self._rows(due)), f"{folder}/merged").items():
+                    parts[bucket][merged_level[bucket]].append(part)
+            shape = {"schema": self.schema, "keys": self.keys, "least": self.least, "buckets": self.buckets}
+            filesystem.write_json(self.spark, f"{folder}/{LAYOUT_FILE}", shape | {"parts": parts})
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of the given ``keys`` only."""
-        folders = self._since_snapshot()
-        rows = self._scan(folders, f"{self.schema}, _batch bigint")
+        """The current row of every key or, from their buckets alone, of the given ``keys``."""
+        parts = {bucket: list(chain(*levels)) for bucket, levels in self._parts().items()}
+        if keys is not None and parts:
+            touched = {str(bucket) for (bucket,) in keys.select(self._bucket()).distinct().collect()}
+            parts = {bucket: folders for bucket, folders in parts.items() if bucket in touched}
+        rows = self._rows(list(chain(*parts.values())))
         if keys is not None:
-            rows = rows.join(keys, list(self.keys), "left_semi")
-        return (self._winners(rows) if len(folders) > 1 else rows).drop("_batch")
+            rows = rows.join(keys, self.keys, "left_semi")
+        return (self._winners(rows) if any(len(folders) > 1 for folders in parts.values()) else rows).drop("_batch")
+
+
+def holds_batches(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` is a table of either kind."""
+    return filesystem.any_match(spark, folder, f"batch-*/{VERSION_PATTERN}/{MARKER}")
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of either kind of table, for readers other than the job that writes it."""
-    batches = _published_batches(spark, folder)
-    if not batches:
+    layout = _last_layout(spark, folder)
+    if not layout:
         raise MissingInputError(f"No batch has been stored at {folder}")
-    layout = filesystem.read_json(spark, f"{batches[-1]}/{LAYOUT_FILE}")
+    layout.pop("parts", None)
     return (UpsertTable if "keys" in layout else AppendTable)(spark, folder, **layout).read()

@@ -1,7 +1,10 @@
-"""Listing and small documents on any file system that Spark can write to. Nothing here removes a file."""
+"""Listing and small documents on any file system that Spark can write to."""
 
 import json
 import re
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -56,11 +59,22 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def change_marks(spark: SparkSession, path: str) -> list[int]:
-    """Figures that move when the data at ``path`` does: its number of files, its bytes and its modification time."""
-    system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    return [content.getFileCount(), content.getLength(), system.getFileStatus(location).getModificationTime()]
+def change_mark(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A digest of the path, length and modification time of every data file under ``paths``. No file is opened."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name under ``parent``, and remove just that folder when the block ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError, MissingInputError
 from helixrisk.sources import filesystem
+from helixrisk.sources.batches import holds_batches, read_batches
 from helixrisk.sources.csv_files import read_csv
 from helixrisk.sources.published import current_version
 from helixrisk.sources.raw_files import listed_codes
@@ -87,6 +88,9 @@ TABLES = {
             "body": "string",
         }
     ),
+    "literature_service": Table(
+        {"entry_no": "bigint", **_text("kind request"), "http_status": "int", "body": "string"}, position="entry_no"
+    ),
     "questions": Table(
         {"question_id": "bigint", "upload_id": "bigint", "message": "string"}, {"asked_at": "timestamp"}
     ),
@@ -98,8 +102,8 @@ TABLES = {
 class Inputs:
     """Where a run finds its tables: ``<folder>/<table>.parquet`` or ``.csv``, or a path given by table name.
 
-    A path may be a Parquet or CSV file, a folder of such files, or a table that another job published. ``renames``
-    maps the source's own column names to the declared ones.
+    A path may be a Parquet or CSV file, a folder of such files, or a table that another job published or keeps in
+    batches. ``renames`` maps the source's own column names to the declared ones.
     """
 
     def __init__(
@@ -148,6 +152,8 @@ class Inputs:
         spec, path = TABLES[table], self.path(table)
         if table in _CODE_LISTS and path.endswith(".json"):
             frame = listed_codes(self.spark, path, _CODE_LISTS[table])
+        elif holds_batches(self.spark, path):
+            frame = read_batches(self.spark, path)
         elif self._is_csv(path):
             frame = read_csv(self.spark, path, spec.position)
         else:
@@ -175,7 +181,7 @@ class Inputs:
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's Parquet files as a stream with the declared schema; files added later become new batches."""
         spec, path = TABLES[table], self.path(table)
-        if path not in self._candidates(table) or self._is_csv(path):
+        if path not in self._candidates(table) or self._is_csv(path) or holds_batches(self.spark, path):
             # A published table is replaced as a whole, so a stream would take all its rows for new ones again.
             raise InvalidInputError(f"Only Parquet files that are added to can be streamed, which {path} is not")
         reader = self.spark.readStream.schema(spec.schema)
@@ -189,5 +195,5 @@ class Inputs:
     def stamp(self, *tables: str, **settings: object) -> str:
         """A short digest of these tables' files and the run's settings, by which a restart recognises its own work."""
         paths = [self.path(table) for table in tables]
-        facts = [[[path, filesystem.change_marks(self.spark, path)] for path in paths], self._renames, settings]
+        facts = [paths, paths and filesystem.change_mark(self.spark, paths), self._renames, settings]
         return hashlib.sha256(json.dumps(facts, sort_keys=True, default=repr).encode()).hexdigest()[:16]

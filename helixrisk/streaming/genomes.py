@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 
 from helixrisk.functions.text import or_empty
 from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, Weights
-from helixrisk.operators.findings import TOKEN_KEY, Genomes, TokenCatalogue, curated_tokens, describe_findings
+from helixrisk.operators.findings import (
+    TOKEN_KEY,
+    Genomes,
+    TokenCatalogue,
+    TokenSieve,
+    curated_tokens,
+    describe_findings,
+)
 from helixrisk.operators.joins import join_stream
 from helixrisk.operators.payload import PAIR_KEY, summarise
 from helixrisk.operators.signals import SIGNAL_COLUMNS, line_tokens
 from helixrisk.plans import prepared
-from helixrisk.sources.batches import AppendTable, UpsertTable
+from helixrisk.sources.batches import STREAM_BUCKETS, AppendTable, UpsertTable
 from helixrisk.sources.landed import GENOME_FILES
 from helixrisk.sources.tables import Inputs
-from helixrisk.staging import staged, together
+from helixrisk.staging import scratch, staged, together
 from helixrisk.streaming.running import CATCH_UP, Pace, StreamingJob, append_to_files, for_each_batch
 
 _SIGNALS_SCHEMA = "upload_id bigint, kind string, token string, first_line_no bigint"
@@ -22,13 +29,13 @@ _FINDINGS_SCHEMA = """file_id bigint, row_id string, gene string, drug_name stri
 _OUTCOMES_SCHEMA = "file_id bigint, status string, n_records bigint, reason string"
 
 
-def track_signals(inputs: Inputs, out: str, pace: Pace = CATCH_UP) -> StreamingJob:
+def track_signals(inputs: Inputs, out: str, pace: Pace = CATCH_UP, buckets: int = STREAM_BUCKETS) -> StreamingJob:
     """Keep each genome's genes, variants and alleles current while its lines arrive in pieces.
 
     There are far too many tokens for streaming state. Each batch stores its own first lines, and the smallest wins.
     """
     name = "signals"
-    table = UpsertTable(inputs.spark, f"{out}/{name}", _SIGNALS_SCHEMA, SIGNAL_COLUMNS, least="first_line_no")
+    table = UpsertTable(inputs.spark, f"{out}/{name}", _SIGNALS_SCHEMA, SIGNAL_COLUMNS, "first_line_no", buckets)
 
     def upsert(lines: DataFrame, batch: int) -> None:
         firsts = line_tokens(lines).groupBy(*SIGNAL_COLUMNS).agg(F.min("line_no").alias("first_line_no"))
@@ -45,7 +52,8 @@ def raise_toxic_alerts(
     toxic = prepared.payload(inputs, weights).where(F.col("weighted_pred") == 1)
     watched = staged(curated_tokens(toxic, or_empty).select(*TOKEN_KEY, *PAIR_KEY, "weighted_prob"))
     tokens = line_tokens(inputs.stream("vcf_lines", pace.files_per_batch), ["variant", "allele"])
-    alerts = join_stream(tokens, watched, TOKEN_KEY).select("upload_id", *PAIR_KEY, "weighted_prob")
+    suspects = TokenSieve.of(watched).stored().narrow(tokens)
+    alerts = join_stream(suspects, watched, TOKEN_KEY).select("upload_id", *PAIR_KEY, "weighted_prob")
     return append_to_files(alerts.dropDuplicates(["upload_id", "row_id"]), out, "toxic_alerts", pace)
 
 
@@ -62,6 +70,7 @@ def analyse_landing_genomes(
         lambda: TokenCatalogue.of(prepared.evidence(inputs)),
     )
 
+    @scratch(spark)
     def analyse(files: DataFrame, batch: int) -> None:
         unpacked = staged(GENOME_FILES.unpack(files), spark)
         receipts = GENOME_FILES.receipts(unpacked).withColumnRenamed("file_id", "upload_id")

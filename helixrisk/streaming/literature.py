@@ -7,7 +7,7 @@ from helixrisk.functions.identifiers import NO_IDS
 from helixrisk.operators.evidence import resolve_evidence, unresolved_evidence
 from helixrisk.operators.literature import BEST_COLUMNS, citation_lists, citations, strongest_evidence
 from helixrisk.operators.ranking import first_per_key
-from helixrisk.sources.batches import UpsertTable
+from helixrisk.sources.batches import STREAM_BUCKETS, UpsertTable
 from helixrisk.sources.literature_answers import METADATA_COLUMNS, failed_responses, response_items
 from helixrisk.sources.tables import Inputs
 from helixrisk.streaming.running import CATCH_UP, Pace, StreamingJob, append_to_files, for_each_batch, upsert_changes
@@ -33,11 +33,13 @@ def _updated_pairs(evidence: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def track_pair_literature(inputs: Inputs, out: str, pace: Pace = CATCH_UP) -> StreamingJob:
+def track_pair_literature(
+    inputs: Inputs, out: str, pace: Pace = CATCH_UP, buckets: int = STREAM_BUCKETS
+) -> StreamingJob:
     """Maintain every pair's ordered literature ids and strongest evidence as curated rows stream in."""
     name = "pair_literature"
     arriving = inputs.stream("evidence", pace.files_per_batch)
-    table = UpsertTable(inputs.spark, f"{out}/{name}", _PAIR_SCHEMA, ["row_id"])
+    table = UpsertTable(inputs.spark, f"{out}/{name}", _PAIR_SCHEMA, ["row_id"], buckets=buckets)
 
     def upsert(rows: DataFrame, batch: int) -> None:
         if not table.has_batch(batch):

@@ -7,7 +7,7 @@ from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, Weights
 from helixrisk.plans.questions import AnswerDesk
 from helixrisk.sources.batches import AppendTable
 from helixrisk.sources.tables import Inputs
-from helixrisk.staging import staged
+from helixrisk.staging import scratch, staged
 from helixrisk.streaming.running import CATCH_UP, Pace, StreamingJob, for_each_batch
 
 _ANSWERS_SCHEMA = "question_id bigint, status string, row_ids array<string>, reply string"
@@ -21,6 +21,7 @@ def answer_continuously(
     desk = AnswerDesk.open(inputs, weights)
     answers = AppendTable(inputs.spark, f"{out}/{name}", _ANSWERS_SCHEMA)
 
+    @scratch(inputs.spark)
     def answer(unseen: DataFrame, batch: int) -> None:
         # A stateful stream's session has adaptive execution switched off, so the joins run in the job's own.
         questions = staged(unseen, inputs.spark)

@@ -7,17 +7,16 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError, MissingInputError
-from helixrisk.models.diagnostics import out_of_fold_scores
+from helixrisk.models import training_set
+from helixrisk.models.diagnostics import FOLD_TREES, out_of_fold_scores
 from helixrisk.models.folder import ModelFolder
 from helixrisk.models.network import Network, NetworkSettings, fit_network, loss_gradient
 from helixrisk.models.training_set import TrainingSet
-from helixrisk.models.trees import TREE_A, TREE_B, BoostingSettings, boost, boosting_stages, fit_trees
+from helixrisk.models.trees import TREE_A, TREE_B, BoostingSettings, boost, fit_trees
 from helixrisk.operators.ensemble import MODELS, PROBABILITIES
 from helixrisk.operators.examples import labelled_examples, stratified_split
 from helixrisk.operators.features import encode
@@ -27,8 +26,15 @@ from helixrisk.queries import features_sql, genomes_sql, release_sql
 from helixrisk.queries import training as queries
 from helixrisk.sources.published import read_published, read_report
 from helixrisk.sources.tables import Inputs
+from helixrisk.staging import staged
 from tests.support import NEW_YEAR, assert_same_rows, deliver, only, rows, sample_dir, sql_rows, table_rows, tuples
 
+# The released settings with fewer trees; MLlib takes several Spark jobs for each.
+BRIEF = training.TrainingOptions(tree_a=replace(TREE_A, trees=20), tree_b=replace(TREE_B, trees=20))
+TOKEN = training.TrainingOptions(
+    tree_a=replace(TREE_A, trees=2), tree_b=replace(TREE_B, trees=2), net=NetworkSettings(max_epochs=2)
+)
+
 
 def auc(labels: pd.Series, scores: pd.Series) -> float:
     positives = labels.sum()
@@ -47,7 +53,7 @@ def models(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def fitted(sample, models) -> pd.DataFrame:
-    return training.train_models(sample, models).toPandas()
+    return training.train_models(sample, models, options=BRIEF).toPandas()
 
 
 @pytest.fixture(scope="module")
@@ -68,8 +74,14 @@ def as_delivery(scored, tmp_path_factory) -> str:
     return deliver(tmp_path_factory.mktemp("delivery"), scored_predictions=delivered, **others)
 
 
-def separable(spark, label: str = "int(id % 7 > 3)"):
-    return spark.range(400).selectExpr(
+@pytest.fixture(scope="module")
+def split_sample(sample, models, fitted):
+    schema = ModelFolder(sample.spark, models).load_schema()
+    return staged(stratified_split(encode(labelled_examples(prepared.examples(sample)), schema)))
+
+
+def separable(spark, label: str = "int(id % 7 > 3)", size: int = 400):
+    return spark.range(size).selectExpr(
         "id AS example_no",
         f"{label} AS label",
         "if(id % 5 = 0, 'validation', 'train') AS split",
@@ -87,8 +99,10 @@ def test_validation_auc_clears_its_floor_and_is_reported(spark, fitted, models,
 
 def test_saved_models_have_the_released_shape(spark, fitted, models):
     folder = ModelFolder(spark, models)
-    assert folder.load_classifier("tree_a").n_trees == 400
-    assert folder.load_classifier("tree_b").n_trees == folder.load_card("tree_b")["n_trees"] <= 500
+    assert (TREE_A.trees, TREE_B.trees, TREE_B.depth, TREE_B.row_share) == (400, 500, 6, 1)
+    first = folder.load_classifier("tree_a").model
+    assert (first.getNumTrees, first.getMaxDepth(), first.getSubsamplingRate()) == (BRIEF.tree_a.trees, 5, 0.8)
+    assert folder.load_classifier("tree_b").n_trees == folder.load_card("tree_b")["n_trees"] <= BRIEF.tree_b.trees
     assert list(folder.load_classifier("net").sizes) == [folder.load_card("net")["input_width"], 128, 64, 32, 1]
     unlabelled = read_published(spark, f"{models}/quarantine/unlabelled_examples")
     assert tuples(unlabelled.select("reason").distinct()) == [("label_blank",), ("label_invalid",)]
@@ -116,12 +130,22 @@ def test_release_from_training_resumes_with_the_saved_models(sample, models, as_
     expected = sql_rows(as_delivery, release_sql.RELEASE_FROM_SCORES)
     for _ in range(2):
         assert_same_rows(
-            rows(training.release_training(sample, models, out, strict=True).select(*expected[0])), expected
+            rows(training.release_training(sample, models, out, BRIEF, strict=True).select(*expected[0])), expected
         )
     assert [len(list(Path(models, name).glob("v*"))) for name in MODELS] == [1, 1, 1]
     assert len(list(Path(out, training.SCORED).glob("v*"))) == 1
 
 
+def test_retrained_models_give_a_new_release(inputs, out):
+    def release() -> list[tuple]:
+        return tuples(training.release_training(inputs, f"{out}/models", out, TOKEN), "row_id", "weighted_prob")
+
+    before = release()
+    save_feature_schema(inputs, f"{out}/models", exclude=["pmid_n"])
+    assert release() != before
+    assert [len(list(Path(out, table).glob("v*"))) for table in (training.SCORED, "release")] == [2, 2]
+
+
 def test_live_analysis_equals_the_analysis_of_the_same_scores(sample, models, as_delivery, out):
     expected = sql_rows(as_delivery, genomes_sql.VCF_ANALYSIS)
     assert_same_rows(rows(analysis.analyse_genomes_live(sample, models, out).select(*expected[0])), expected)
@@ -146,7 +170,7 @@ def test_importance_is_the_mean_move_when_a_feature_is_hidden(spark, sample, mod
 
 
 def test_unseen_pairs_are_scored_well_and_reported_per_fold(spark, sample, out):
-    scores = training.validate_on_unseen_pairs(sample, out).toPandas()
+    scores = training.validate_on_unseen_pairs(sample, out, replace(FOLD_TREES, trees=15)).toPandas()
     assert (scores.fold == scores.row_id.map(lambda row_id: int(row_id[:2], 16) % 5)).all()
     assert auc(scores.label, scores.probability) >= 0.75
     assert [fold["fold"] for fold in read_report(spark, f"{out}/reports/holdout")["folds"]] == list(range(5))
@@ -156,17 +180,14 @@ def test_a_folds_labels_do_not_reach_its_own_scores(spark):
     def first_fold(label: str) -> list[tuple]:
         examples = separable(spark, label).withColumn("row_id", F.expr("concat('0', example_no % 2)"))
         return tuples(
-            out_of_fold_scores(examples, 3, BoostingSettings(2, 2)).where("fold = 0"), "example_no", "probability"
+            out_of_fold_scores(examples, BoostingSettings(2, 2)).where("fold = 0"), "example_no", "probability"
         )
 
     assert first_fold("int(id % 7 > 3)") == first_fold("int((id % 7 > 3) = (id % 2 = 1))")
 
 
 def test_quick_sample_runs_every_stage_on_its_own_models(inputs, data_dir, out):
-    brief = training.TrainingOptions(
-        tree_a=replace(TREE_A, trees=3), tree_b=replace(TREE_B, trees=3), net=NetworkSettings(patience=1)
-    )
-    release = training.quick_sample(inputs, f"{out}/models", out, options=brief)
+    release = training.quick_sample(inputs, f"{out}/models", out, options=TOKEN)
     sampled = [row for row in sql_rows(data_dir, features_sql.SAMPLE_WITH_EVIDENCE) if row["source"] == "ml_examples"]
     cited = {row["row_id"]: row for row in sql_rows(data_dir, release_sql.PAIR_LITERATURE)}
     expected = [
@@ -185,41 +206,25 @@ def test_validation_of_one_class_does_not_stop_training(spark):
     assert [(epoch["auc"], epoch["is_best"]) for epoch in curve] == [(None, False), (None, True)]
 
 
-def test_a_tree_has_the_best_split_and_newton_leaves_over_all_shards(spark):
-    data = TrainingSet.of(separable(spark), 3)
-    tree = boost(data.train, 3, BoostingSettings(trees=1, depth=1, learning_rate=1, row_share=1, leaf_penalty=1))
-    labels = np.array([row["label"] for row in rows(data.train)])
-    start = 1 / (1 + np.exp(-tree.prior))
-    sides = [labels[labels == 0], labels[labels == 1]]
-    assert (tree.columns.tolist(), tree.thresholds.tolist()) == ([[0]], [[3.0]])
-    assert tree.leaves[0] == pytest.approx(
-        [(side - start).sum() / (len(side) * start * (1 - start) + 1) for side in sides]
-    )
-
-
-def test_pipelined_boosting_is_as_good_as_mllibs(sample, models, fitted):
-    encoded = encode(labelled_examples(prepared.examples(sample)), ModelFolder(sample.spark, models).load_schema())
-    data = TrainingSet.of(stratified_split(encoded), len(features_sql.FIELDS))
-    train, validation = (
-        part.withColumn("features", array_to_vector("features")) for part in (data.train, data.validation)
-    )
-    rival = GBTClassifier(maxIter=25, maxDepth=4, stepSize=0.15, minInstancesPerNode=20, seed=42).fit(train)
-    held_out = fitted.query("model == 'tree_b' and split == 'validation'")
-    assert auc(held_out.label, held_out.score) >= BinaryClassificationEvaluator().evaluate(
-        rival.transform(validation)
-    ) - 0.01
+def test_a_rare_flag_that_decides_the_label_is_learnt(spark):
+    examples = spark.range(4000).selectExpr("int(id % 100 = 0) AS label", "array(float(id % 100 != 0)) AS features")
+    scored = boost(examples, replace(TREE_A, trees=3)).with_probability(examples, "probability")
+    (_, common), (_, rare) = tuples(scored.select("label", "probability").distinct())
+    assert common < 0.2 and rare > 0.8
 
 
-def test_boosting_survives_the_loss_of_its_cached_blocks(spark):
-    train, settings = TrainingSet.of(separable(spark), 3).train, BoostingSettings(trees=14, depth=2, trees_per_pass=1)
-    for model in boosting_stages(train, 3, settings):
-        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
-            blocks.unpersist(True)
-        last = model
-    assert np.array_equal(last.leaves, boost(train, 3, settings).leaves)
+def test_the_kept_stage_is_the_best_of_all_and_each_tree_builds_on_those_before(spark, split_sample):
+    data = TrainingSet.of(split_sample, len(features_sql.FIELDS))
+    bold = replace(TREE_B, trees=7, learning_rate=0.9)
+    whole = boost(data.train, bold)
+    stages = [whole.first(size).with_probability(data.validation, "score").toPandas() for size in range(1, 8)]
+    aucs = [auc(stage.label, stage.score) for stage in stages]
+    assert whole.stage_aucs(data.validation) == pytest.approx(aucs) and len(set(aucs)) == 7
+    assert fit_trees(data, bold).n_trees == np.argmax(aucs) + 1 < 7
 
 
-def test_the_scoring_query_uses_the_models_of_the_training_queries(spark, data_dir):
+def test_the_scoring_query_uses_the_models_of_the_training_queries(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(training, "fit_trees", lambda data, settings: fit_trees(data, replace(settings, trees=3)))
     trained = {
         "tree_a": queries.train_tree_model_a(spark, data_dir),
         "tree_b": queries.train_tree_model_b(spark, data_dir),
@@ -238,13 +243,23 @@ def test_training_needs_both_classes(spark):
         TrainingSet.of(separable(spark, "1"), 3)
 
 
-def test_the_network_is_repeatable_however_the_rows_were_stored(spark):
-    first, second = (
-        fit_network(
-            TrainingSet.of(separable(spark).repartition(parts), 3), NetworkSettings(max_epochs=2)
-        )[0] for parts in (1, 5)
-    )
-    assert np.array_equal(first.weights, second.weights)
+def test_the_network_is_the_same_for_any_storage_core_count_and_batch_size(spark, configure, monkeypatch):
+    def fit(parts: int, cores: int, batch_rows: int) -> Network:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+        data = TrainingSet.of(separable(spark, size=52_000).repartition(parts), 3)
+        assert data.n_train > 40_000
+        return fit_network(data, NetworkSettings(max_epochs=2, steps_per_average=50))[0]
+
+    assert np.array_equal(fit(1, 2, 777).weights, fit(5, 16, 10_000).weights)
+
+
+def test_the_network_clears_its_floor_with_many_shards(split_sample, monkeypatch):
+    monkeypatch.setattr(training_set, "MIN_SHARD_ROWS", 150)
+    data = TrainingSet.of(split_sample, len(features_sql.FIELDS))
+    assert data.rows.rdd.getNumPartitions() > training_set.FAN_IN
+    _, curve = fit_network(data, NetworkSettings(max_epochs=8))
+    assert max(epoch["auc"] for epoch in curve) >= 0.7
 
 
 def test_back_propagation_matches_finite_differences():

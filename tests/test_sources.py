@@ -109,14 +109,28 @@ def test_a_replayed_batch_is_appended_once(spark, out):
 
 
 @pytest.mark.parametrize(("least", "shared"), [(None, 4), ("value", 0)])
-def test_upserts_survive_snapshots(spark, out, least, shared):
-    table = UpsertTable(spark, out, "key int, value int", ["key"], least, snapshot_every=2)
+def test_upserts_survive_merges(spark, out, least, shared):
+    table = UpsertTable(spark, out, "key int, value int", ["key"], least, merge_every=2)
     for batch in range(5):
         table.write(spark.createDataFrame([(batch, batch), (-1, batch)], table.schema), batch)
     assert tuples(read_batches(spark, out)) == [(-1, shared), *((batch, batch) for batch in range(5))]
     assert not any("batch-0000000000" in path for path in table.read().inputFiles())
 
 
+def test_a_small_batch_reads_and_merges_only_its_own_bucket(spark, out):
+    table = UpsertTable(spark, out, "key bigint, value bigint", ["key"], buckets=8, merge_every=2)
+    table.write(spark.range(400).selectExpr("id AS key", "0L AS value"), 0)
+    one_key = spark.range(7, 8).selectExpr("id AS key")
+    for batch in (1, 2, 3):
+        table.write(one_key.selectExpr("key", f"{batch}L AS value"), batch)
+
+    written = {path.parent.name for path in Path(out).glob("batch-*[123]/**/*.parquet")}
+    assert len(written) == 1 and {Path(path).parent.name for path in table.read(one_key).inputFiles()} == written
+    reopened = UpsertTable(spark, out, table.schema, ["key"], buckets=3)
+    assert tuples(reopened.read(one_key)) == [(7, 3)]
+    assert tuples(read_batches(spark, out)) == [(key, 3 * (key == 7)) for key in range(400)]
+
+
 def test_answers_must_be_whole_json_and_the_last_repeated_member_counts(spark):
     # Deliberately malformed answers, made up for this test.
     bodies = [

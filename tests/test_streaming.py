@@ -6,12 +6,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError
+from helixrisk.operators.signals import line_tokens
 from helixrisk.queries import genomes_sql, quality_sql, streams_sql
 from helixrisk.sources.batches import read_batches
 from helixrisk.sources.published import publish
 from helixrisk.sources.tables import Inputs
+from helixrisk.staging import shared_folder
 from helixrisk.streaming import genomes, literature, questions, scores
 from helixrisk.streaming.running import Pace
 from tests import brute_force
@@ -74,6 +77,23 @@ def test_landing_files_are_analysed_like_uploads(spark, inputs, data_dir, tmp_pa
     assert tuples(outcomes) == sorted((file["file_id"], file["status"] != "ok") for file in files)
 
 
+def test_batches_leave_no_scratch_behind(spark, inputs, out):
+    job = genomes.analyse_landing_genomes(inputs, out)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    at_start = {path for path in shared.iterdir() if not path.name.startswith("scratch")}
+    assert not job.finish().isEmpty()
+    assert set(shared.iterdir()) <= at_start
+
+
+def test_unknown_tokens_do_not_reach_the_alert_join(inputs, out, monkeypatch):
+    join = genomes.join_stream
+    monkeypatch.setattr(genomes, "join_stream", lambda tokens, *rest: join(tokens.observe("joined", F.count("*")), *rest))
+    job = genomes.raise_toxic_alerts(inputs, out)
+    job.finish()
+    joined = sum(progress.observedMetrics["joined"][0] for progress in job.queries[0].recentProgress)
+    assert 0 < joined < line_tokens(inputs.read("vcf_lines"), ["variant", "allele"]).count() / 4
+
+
 def test_a_single_file_can_be_streamed(spark, out):
     folder = sample_dir("sf0.001")
     best = scores.track_best_predictions(Inputs(spark, folder), out).finish()
