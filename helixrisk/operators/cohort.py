@@ -1,6 +1,8 @@
 """Questions across all genome files: which variants, genes and drug risks the cohort holds."""
 
-from pyspark.sql import Column, DataFrame, Window
+from math import ceil
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixrisk.functions.text import or_empty, token_key
@@ -16,8 +18,8 @@ from helixrisk.staging import checkpointed, staged
 
 # A sketch of 2**14 registers has a standard error of 0.8% and is all but exact for small counts.
 SKETCH_BITS = 14
-# The number of counters that the search for frequent rs ids keeps, however many distinct ids there are.
-FREQUENCY_COUNTERS = 1 << 20
+# The search for frequent rs ids takes so many counters that an average one reaches this share of the threshold.
+COUNTER_LOAD = 1 / 64
 
 _CURATED_KINDS = ("variant", "allele")
 
@@ -105,30 +107,33 @@ def distinct_variants(lines: DataFrame) -> DataFrame:
     )
 
 
-def frequent_variants(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """The rs ids that at least ``min_share`` of the genomes have.
+def frequent_variant_candidates(lines: DataFrame, min_files: float, mentions: int) -> DataFrame:
+    """The ``token`` and ``upload_id`` of every rs id that ``min_files`` genomes may have. No id is shuffled.
 
-    A cheap first pass counts anything that looks like an rs id into a fixed number of hashed counters. A counter can
-    only overstate its ids, so the long tail under light counters is dropped before the shuffle and nothing is missed;
-    the ids under heavy counters are then counted exactly.
+    A cheap pass counts anything that looks like an rs id into hashed counters, whose number follows from the number of
+    ``mentions``, so that whole genomes prune as well as small panels do. A counter can only overstate its ids: the long
+    tail under light counters is dropped and nothing is missed.
     """
+    counters = max(1, ceil(mentions / COUNTER_LOAD / max(min_files, 1)))
+    counter = F.pmod(F.xxhash64("rs_id"), F.lit(counters)).alias("token")
+    seen = lines.select(F.explode(F.regexp_extract_all(F.upper("line"), F.lit("RS[0-9]+"), 0)).alias("rs_id"))
+    heavy = seen.groupBy(counter).count().where(F.col("count") >= min_files)
+    rs_ids = line_tokens(lines, ["variant"], base_changes=False).where(F.col("token").rlike(r"\ARS[0-9]+\z"))
+    counted = rs_ids.withColumnRenamed("token", "rs_id").select("rs_id", "upload_id", counter)
+    return TokenSieve.of(heavy).narrow(counted).selectExpr("rs_id AS token", "upload_id")
 
-    def counter(token: str) -> Column:
-        return F.pmod(F.xxhash64(token), F.lit(FREQUENCY_COUNTERS)).alias("counter")
 
-    files = lines.select("upload_id").distinct().count()
-    frequent = F.col("count") >= min_share * files - 1e-9
-    mentions = lines.select(F.explode(F.regexp_extract_all(F.upper("line"), F.lit("RS[0-9]+"), 0)).alias("token"))
-    heavy = mentions.groupBy(counter("token")).count().where(frequent).select("counter")
+def frequent_variants(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """The rs ids that at least ``min_share`` of the genomes have. Only the candidates are counted, exactly."""
+    per_file = lines.groupBy("upload_id").agg(F.sum(F.regexp_count("line", F.lit("[Rr][Ss][0-9]"))).alias("mentions"))
+    files, mentions = per_file.agg(F.count("*"), F.zeroifnull(F.sum("mentions"))).first()
+    min_files = min_share * files - 1e-9
     return (
-        line_tokens(lines, ["variant"], base_changes=False)
-        .where(F.col("token").rlike(r"\ARS[0-9]+\z"))
-        .select("token", "upload_id", counter("token"))
-        .join(F.broadcast(heavy), "counter", "left_semi")
+        frequent_variant_candidates(lines, min_files, mentions)
         .groupBy("token")
-        .agg(F.count_distinct("upload_id").alias("count"))
-        .where(frequent)
-        .select("token", F.col("count").alias("n_uploads"), F.lit(files).cast("bigint").alias("n_files"))
+        .agg(F.count_distinct("upload_id").alias("n_uploads"))
+        .where(F.col("n_uploads") >= min_files)
+        .withColumn("n_files", F.lit(files).cast("bigint"))
     )
 
 

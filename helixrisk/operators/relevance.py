@@ -9,7 +9,9 @@ it, so neither the analysis nor the matching records may be enumerated per quest
    those with a higher probability score at least as much as one that matches nothing beyond the cell. So the best two
    records of a question are among the best two per decision of its cells, and all questions share these leaders.
 3. A cell holds one id at most, so the records citing a question's ids are added where it names several.
-4. An analysis with fewer records than the question has cells is simply scored whole.
+4. A long message would have too many cells. It takes the records whose gene, drug or id it mentions, and has cells
+   only for the three fields with few values, which settle all its other records.
+5. An analysis of a few records is simply scored whole.
 """
 
 from dataclasses import dataclass
@@ -42,8 +44,12 @@ PERCENT_DIVISOR = 200
 TOP_RECORDS = 2
 # Up to this size an analysis is cheaper to score whole than to index.
 SMALL_ANALYSIS = 32
+# A message is long if it would have more cells than this.
+MAX_CELLS = 512
 
 _FIELDS = (*TRAIT_POINTS, "pmid")
+_NAMING_FIELDS = ("gene", "drug_name", "pmid")
+_PAIR = ["question_id", "row_id"]
 # Terms are clean, so none holds a tab.
 _CELL_SEPARATOR = "\t"
 
@@ -74,49 +80,55 @@ class RecordIndex:
         id_terms = cited.select(F.lit("pmid").alias("field"), F.col("pmid").alias("term"))
         return cls(traits, cited, Dictionary.build(trait_terms.unionByName(id_terms).distinct()))
 
-    def top_records(self, questions: DataFrame, members: DataFrame, small_analysis: int = SMALL_ANALYSIS) -> DataFrame:
-        """``question_id``, ``route``, ``rank``, ``row_id`` and ``score`` of each question's best records.
+    def candidates(
+        self, questions: DataFrame, members: DataFrame, small_analysis: int = SMALL_ANALYSIS, max_cells: int = MAX_CELLS
+    ) -> DataFrame:
+        """Each question beside every record that may be among its best, with that record's ``score``.
 
         ``questions`` carry their ``message`` and their analysis's ``route``, ``scope`` and ``n_records``; ``members``
-        lists each scope's records.
+        lists each scope's records. The two limits choose between plans and never change the best records.
         """
-        asked = staged(self._with_mentions(questions))
         cell_count = reduce(mul, (F.size(_named(field)) + 1.0 for field in _FIELDS))
-        scored_whole = F.col("n_records") <= F.greatest(cell_count, F.lit(small_analysis))
+        asked = staged(self._with_mentions(questions).withColumn("is_long", cell_count > max_cells))
+        scored_whole = F.col("n_records") <= small_analysis
         indexed = asked.where(~scored_whole)
         records, cells = together(
             asked.sparkSession, lambda: staged(self._records(asked)), lambda: staged(_cells(indexed))
         )
-        pair = ["question_id", "row_id"]
-        candidates = (
+        short, long = indexed.where("NOT is_long"), indexed.where("is_long")
+        named = _citing_several(short, records).union(_named_by(long, records))
+        pairs = (
             skew_safe_join(cells, _leaders(cells, members, records), ["scope", "cell"])
-            .select(pair)
-            .union(_citing_several(indexed, members, records).select(pair))
-            .union(skew_safe_join(asked.where(scored_whole), members, ["scope"]).select(pair))
+            .select(_PAIR)
+            .union(skew_safe_join(named, members, ["scope", "row_id"], "left_semi").select(_PAIR))
+            .union(skew_safe_join(asked.where(scored_whole), members, ["scope"]).select(_PAIR))
             .distinct()
         )
-        paired = skew_safe_join(candidates, records, ["row_id"]).join(asked, "question_id")
-        scored = paired.withColumn("score", _score())
+        paired = skew_safe_join(skew_safe_join(pairs, records, ["row_id"]), asked, ["question_id"])
+        return paired.withColumn("score", _score())
+
+    def top_records(self, questions: DataFrame, members: DataFrame, **limits: int) -> DataFrame:
+        """``question_id``, ``route``, ``rank``, ``row_id`` and ``score`` of the best of the :meth:`candidates`."""
+        scored = self.candidates(questions, members, **limits)
         best = top_per_key(scored, ["question_id"], [F.desc("score"), "prediction_no"], TOP_RECORDS)
         return best.select("question_id", "route", "rank", "row_id", "score")
 
     def _with_mentions(self, questions: DataFrame) -> DataFrame:
         """Replace each message by the decisions that it asks for and, per field, the terms that it mentions."""
+
+        def terms(field: str) -> Column:
+            counts = f"route = {literal(STORED_ROUTE)}" if field == "pmid" else "true"
+            return F.expr(f"filter(matches, hit -> hit.field = {literal(field)} AND {counts}).term AS named_{field}")
+
         lowered = questions.withColumn("message", F.lower("message"))
-        mentions = (
-            self.dictionary.find_in(lowered.select("question_id", "route", "message"), "message")
-            .where((F.col("field") != "pmid") | (F.col("route") == STORED_ROUTE))
-            .groupBy("question_id")
-            .agg(*(F.collect_set(F.when(F.col("field") == field, F.col("term"))).alias(field) for field in _FIELDS))
-        )
         favoured = [F.when(F.col("message").contains(word), flag) for word, flag in DECISION_WORDS.items()]
-        return lowered.join(mentions, "question_id", "left").select(
+        return self.dictionary.with_matches(lowered, "question_id", "message").select(
             "question_id",
             "route",
             "scope",
             "n_records",
             F.array_compact(F.array(favoured)).alias("favoured"),
-            *(F.coalesce(field, F.array()).alias(f"named_{field}") for field in _FIELDS),
+            *map(terms, _FIELDS),
         )
 
     def _records(self, asked: DataFrame) -> DataFrame:
@@ -130,7 +142,8 @@ class RecordIndex:
 def _cells(questions: DataFrame) -> DataFrame:
     """Each question's cells: ``uses`` tells which fields a cell fixes, and ``cell`` joins their terms into one key."""
     for field in _FIELDS:
-        questions = questions.selectExpr("*", f"explode(array_append(named_{field}, '')) AS {field}")
+        terms = f"if(is_long, array(), named_{field})" if field in _NAMING_FIELDS else f"named_{field}"
+        questions = questions.selectExpr("*", f"explode(array_append({terms}, '')) AS {field}")
     uses = F.transform(F.array(*_FIELDS), lambda term: term != "")
     return questions.select(
         "question_id", "scope", uses.alias("uses"), F.concat_ws(_CELL_SEPARATOR, *_FIELDS).alias("cell")
@@ -152,19 +165,25 @@ def _leaders(cells: DataFrame, members: DataFrame, records: DataFrame) -> DataFr
     return best.select("scope", "cell", "row_id")
 
 
-def _citing_several(questions: DataFrame, members: DataFrame, records: DataFrame) -> DataFrame:
-    """For questions that name several ids, the records of their analysis that cite more than one of them."""
+def _citing_several(questions: DataFrame, records: DataFrame) -> DataFrame:
+    """For questions that name several ids, the records of any analysis that cite more than one of them."""
     several = questions.where(F.size(_named("pmid")) > 1).withColumn("ids", F.sort_array(_named("pmid")))
-    citing = (
-        several.select("ids")
-        .distinct()
-        .withColumn("pmid", F.explode("ids"))
-        .join(records.select("row_id", F.explode("pmids").alias("pmid")), "pmid")
-        .groupBy("ids", "row_id")
-        .count()
-        .where("count > 1")
-    )
-    return several.join(citing, "ids").join(members, ["scope", "row_id"], "left_semi")
+    wanted = several.select("ids").distinct().withColumn("pmid", F.explode("ids"))
+    cited = records.select("row_id", F.explode("pmids").alias("pmid"))
+    citing = skew_safe_join(cited, wanted, ["pmid"]).groupBy("ids", "row_id").count().where("count > 1")
+    return skew_safe_join(several, citing, ["ids"]).select(*_PAIR, "scope")
+
+
+def _named_by(questions: DataFrame, records: DataFrame) -> DataFrame:
+    """For each question, the records of any analysis whose gene, drug or id it mentions."""
+
+    def by_term(rows: DataFrame, keys: list[str], lists: str) -> DataFrame:
+        fields = rows.selectExpr(*keys, f"posexplode(array({lists})) AS (field, terms)")
+        return fields.selectExpr(*keys, "field", "explode(terms) AS term")
+
+    mentions = by_term(questions, ["question_id", "scope"], "named_gene, named_drug_name, named_pmid")
+    names = by_term(records, ["row_id"], "array(gene), array(drug_name), pmids")
+    return skew_safe_join(names, mentions, ["field", "term"]).select(*_PAIR, "scope")
 
 
 def _score() -> Column:

@@ -9,11 +9,13 @@ from helixrisk.operators.joins import skew_safe_join
 from helixrisk.staging import staged
 
 ANCHOR_LENGTH = 4
+# A term is looked up by at most this many of its first characters, which bounds the row made for each position.
+HEAD_LENGTH = 24
 
 
 @dataclass(frozen=True)
 class Dictionary:
-    """Terms, and for each way in which a term can start, the lengths of the terms that start so.
+    """Terms, and for each way in which a term can start, the lengths of the heads that start so.
 
     A text is cut only where a term could start and only at the lengths that could follow, so the work grows with the
     length of the texts and not with texts times terms. The dictionary itself never has to fit in memory.
@@ -21,26 +23,29 @@ class Dictionary:
 
     terms: DataFrame
     anchors: DataFrame
-    longest: int
 
     @classmethod
     def build(cls, terms: DataFrame) -> "Dictionary":
         """Index a table with a non-empty ``term`` column; its other columns are returned with every match."""
         stored = staged(terms)
-        length = F.length("term")
+        length = F.least(F.length("term"), F.lit(HEAD_LENGTH))
         anchor = F.left("term", F.when(length >= ANCHOR_LENGTH, ANCHOR_LENGTH).otherwise(1))
-        anchors = staged(stored.select(anchor.alias("anchor"), length.alias("length")).distinct())
-        return cls(stored, anchors, anchors.agg(F.max("length")).first()[0] or 1)
+        return cls(stored, staged(stored.select(anchor.alias("anchor"), length.alias("length")).distinct()))
 
-    def find_in(self, texts: DataFrame, text: str) -> DataFrame:
-        """One row per occurrence of a term in column ``text``, even inside a word, with the text's other columns."""
-        others = [name for name in texts.columns if name != text]
-        windows = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{self.longest}}}))."), 1)
+    def with_matches(self, texts: DataFrame, key: str, text: str) -> DataFrame:
+        """Add ``matches`` to rows with a unique ``key``: the entries whose term occurs anywhere in ``text``.
+
+        Only the terms whose head was found are compared with the text in full.
+        """
+        windows = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{HEAD_LENGTH}}}))."), 1)
         starts = F.array_distinct(F.array(F.substring("window", 1, 1), F.substring("window", 1, ANCHOR_LENGTH)))
-        positions = texts.select(*others, F.explode(windows).alias("window")).withColumn("anchor", F.explode(starts))
-        cuts = (
+        positions = texts.select(key, F.explode(windows).alias("window")).withColumn("anchor", F.explode(starts))
+        heads = (
             skew_safe_join(positions, self.anchors, ["anchor"])
             .where(F.col("length") <= F.length("window"))
-            .select(*others, F.left("window", F.col("length")).alias("term"))
+            .select(key, F.left("window", F.col("length")).alias("head"))
         )
-        return skew_safe_join(cuts, self.terms, ["term"])
+        entries = self.terms.select(F.substring("term", 1, HEAD_LENGTH).alias("head"), F.struct("*").alias("entry"))
+        begun = skew_safe_join(heads, entries, ["head"]).groupBy(key).agg(F.collect_set("entry").alias("matches"))
+        whole = F.filter("matches", lambda hit: (F.length(hit.term) <= HEAD_LENGTH) | F.col(text).contains(hit.term))
+        return texts.join(begun, key, "left").withColumn("matches", F.coalesce(whole, F.array()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helixrisk.operators.components import connected_components
 from helixrisk.operators.drug_match import ANY_DRUG, match_names
 from helixrisk.operators.ranking import running_totals, with_position
-from helixrisk.operators.substrings import Dictionary
+from helixrisk.operators.substrings import HEAD_LENGTH, Dictionary
 from tests import brute_force
 from tests.support import tuples
 
@@ -50,11 +50,14 @@ def test_components_of_a_long_chain_a_star_and_loners(spark, edges_per_merge):
 def test_dictionary_finds_exactly_the_contained_terms(spark):
     draw = random.Random(4)
     terms, texts = words(draw, "ab \n🙂", 150, 7), words(draw, "ab \n🙂", 60, 40)
+    terms |= {text[1:] + ending for text in texts for ending in ("", "a") if len(text) > HEAD_LENGTH} | {"b" * 5000}
     dictionary = Dictionary.build(spark.createDataFrame([(term,) for term in terms], "term string"))
-    found = dictionary.find_in(
-        spark.createDataFrame([(text, text) for text in texts], "key string, text string"), "text"
-    )
-    assert set(tuples(found, "key", "term")) == {(text, term) for text in texts for term in terms if term in text}
+    table = spark.createDataFrame([(text, text) for text in ["?", *texts]], "key string, text string")
+    found = dictionary.with_matches(table, "key", "text")
+    assert f"{{1,{HEAD_LENGTH}}}" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {row.key: sorted(hit.term for hit in row.matches) for row in found.collect()} == {
+        text: sorted(term for term in terms if term in text) for text in ["?", *texts]
+    }
 
 
 def test_pruning_loses_no_drug_match(spark):

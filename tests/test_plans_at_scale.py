@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.operators.cohort import frequent_variant_candidates, frequent_variants
 from helixrisk.operators.examples import decode_examples
 from helixrisk.operators.findings import TokenSieve
 from helixrisk.operators.joins import join_stream, skew_safe_join
 from helixrisk.operators.payload import merge_with_evidence
+from helixrisk.operators.relevance import RecordIndex
 from helixrisk.operators.signals import line_tokens
 from helixrisk.plans import prepared
 from tests.support import tuples
@@ -93,3 +95,41 @@ def test_a_stream_join_broadcasts_only_a_small_table(spark, skewed, out, limit,
     joined = join_stream(skewed, stored, ["key"], limit)
     assert operator in plan(joined)
     assert tuples(joined) == tuples(skewed.join(stored, "key"))
+
+
+def test_a_long_message_meets_only_what_it_mentions_and_hot_ids_are_split(spark, configure, like_a_large_job):
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"})
+    payload = spark.range(0, 9_000, 1, 6).selectExpr(
+        "string(id) AS row_id",
+        "id AS prediction_no",
+        "id / 9000 AS weighted_prob",
+        "int(id % 2) AS weighted_pred",
+        "format_string('g%04dx', id % 3000) AS gene",
+        "format_string('d%04dx', id DIV 3) AS drug_name",
+        *(f"'' AS {name}" for name in ("phenotype_category", "phenotype_dominant", "significance")),
+    )
+    cited = payload.where("prediction_no % 3 = 0").selectExpr("row_id", "explode(array('11111', '22222')) AS pmid")
+    messages = [" ".join(f"g{at:04d}x d{at:04d}x" for at in range(30)), "11111 or 22222"]
+    questions = spark.createDataFrame(enumerate(messages), "question_id long, message string").selectExpr(
+        "*", "'stored' AS route", "'all' AS scope", "9000 AS n_records"
+    )
+    candidates = RecordIndex.build(payload, cited).candidates(questions, payload.selectExpr("'all' AS scope", "row_id"))
+
+    final = plan(candidates, run=True).partition("== Initial Plan ==")[0]
+    assert "skew=true" in final
+    for key in ("question_id", "pmid", "ids"):
+        assert re.search(rf"Join\S* \[_tag#\d+L, {key}#", final) and not re.search(rf"Join\S* \[{key}#", final)
+    mentioned = {at for at in range(9_000) if at % 3000 < 30 or at // 3 < 30}
+    met = {number for (number,) in tuples(candidates.where("question_id = 0"), "prediction_no")}
+    assert met == mentioned | {8996, 8997, 8998, 8999}
+
+
+def test_the_long_tail_of_whole_genomes_is_dropped_before_ids_are_shuffled(spark):
+    rs_id = "if(id % 10000 < 3, id % 10000, 100 + id)"
+    lines = spark.range(200_000).selectExpr(
+        "id DIV 10000 AS upload_id", "id AS line_no", rf"concat('1\t5\trs', {rs_id}, '\tA\tC\t.\t.\t.') AS line"
+    )
+    candidates = frequent_variant_candidates(lines, min_files=4, mentions=200_000)
+    assert "rs_id" not in " ".join(re.findall(r"Exchange hashpartitioning\((\w+)", plan(candidates)))
+    assert candidates.count() < 100
+    assert tuples(frequent_variants(lines, min_share=0.2)) == [(f"RS{number}", 20, 20) for number in range(3)]
