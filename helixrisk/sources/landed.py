@@ -1,25 +1,29 @@
 """Files that landed as raw bytes: evidence CSVs and genome files.
 
 Spark's own readers cannot reject a file as a whole, read each by its own header or survive a broken gzip stream, so
-each file is opened in a task, from Arrow batches. A file is checked in one streaming pass and read in a second, so its
-rows are never all in memory and a bad file gives none. Every file yields one *receipt* besides its rows.
+each file is opened in a task, from Arrow batches. A file is decoded once, into large chunks that wait in compressed
+form until its end shows it to be sound, so a bad file gives no rows. The JVM splits the chunks into rows and columns.
+Every file yields one *receipt* besides its rows.
 """
 
 import csv
 import gzip
 import io
+import pickle
 import re
 import sys
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched, chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from helixrisk.functions.expressions import ColumnFunction
 from helixrisk.functions.text import as_read, or_empty
 from helixrisk.operators.frames import first_that_holds, or_zero
 from helixrisk.operators.joins import skew_safe_join
@@ -28,6 +32,7 @@ from helixrisk.staging import staged
 
 ROWS, RECEIPTS = "row", "receipt"
 ROWS_PER_BATCH = 4096
+CHUNK_CHARACTERS = 1 << 20
 
 # Lone surrogates never come out of UTF-8, so they are safe as markers in decoded text.
 _END_OF_FILE, _BARE_RETURN = chr(0xD800), chr(0xD801)
@@ -37,6 +42,15 @@ class RejectedFile(Exception):
     """A file that cannot be loaded; the message is the reason."""
 
 
+class _Chunk(NamedTuple):
+    """Consecutive rows of a file: genome ``lines`` as one text, or CSV ``records`` and each known column's place."""
+
+    n_rows: int
+    lines: str | None = None
+    records: Sequence[list[str]] | None = None
+    places: list[int | None] | None = None
+
+
 def file_kind() -> Column:
     """``csv``, ``vcf``, ``vcf_gz`` or ``other``, by the ending of ``file_name`` alone."""
     endings = {"csv": ".csv", "vcf": ".vcf", "vcf_gz": ".vcf.gz"}
@@ -60,74 +74,92 @@ def _csv_records(content: bytes) -> Iterator[list[str]]:
     raise RejectedFile("open_quote")
 
 
-def _evidence_rows(content: bytes) -> Iterator[list[str | None]]:
+def _evidence_chunks(content: bytes) -> Iterator[_Chunk]:
     records = _csv_records(content)
     header = next(records, None)
     if header is None:
         raise RejectedFile("no_header")
     if len(set(header)) < len(header):
         raise RejectedFile("repeated_header")
-    for record in records:
-        if len(record) > len(header):
+    places = [header.index(name) if name in header else None for name in EVIDENCE_TEXT]
+    for chunk in batched(records, ROWS_PER_BATCH):
+        if max(map(len, chunk)) > len(header):
             raise RejectedFile("overlong_record")
-        yield list(map(dict(zip(header, record, strict=False)).get, EVIDENCE_TEXT))
+        yield _Chunk(len(chunk), records=chunk, places=places)
 
 
-def _genome_rows(content: bytes, compressed: bool) -> Iterator[list[str | None]]:
+def _genome_chunks(content: bytes, compressed: bool) -> Iterator[_Chunk]:
     stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if compressed else io.BytesIO(content)
+    reader = io.TextIOWrapper(stream, encoding="utf-8", errors="ignore")
     try:
-        for line in io.TextIOWrapper(stream, encoding="utf-8", errors="ignore"):
-            yield [line.removesuffix("\n")]
+        while text := reader.read(CHUNK_CHARACTERS) + reader.readline():
+            lines = text.removesuffix("\n")
+            yield _Chunk(lines.count("\n") + 1, lines)
     except (EOFError, gzip.BadGzipFile, zlib.error):
         raise RejectedFile("broken_gzip") from None
 
 
-def _rows(kind: str, content: bytes | None) -> Iterator[list[str | None]]:
+def _chunks(kind: str, content: bytes | None) -> Iterator[_Chunk]:
     if not content:
         raise RejectedFile("empty")
-    return _evidence_rows(content) if kind == "csv" else _genome_rows(content, kind == "vcf_gz")
+    return _evidence_chunks(content) if kind == "csv" else _genome_chunks(content, kind == "vcf_gz")
 
 
-def _entries(file_id: int, kind: str, content: bytes | None, with_rows: bool) -> Iterator[tuple]:
-    """A file's receipt, which has no cells and the row count as its number, and then its numbered rows."""
+def _entries(kind: str, content: bytes | None, with_rows: bool) -> Iterator[tuple[int, str | None, _Chunk]]:
+    """A file's chunks and then its receipt, which is an empty one, each with the rows before it and any rejection."""
+    waiting, latest, n_rows = [], [], 0
     try:
-        n_rows = sum(1 for _ in _rows(kind, content))
+        for chunk in _chunks(kind, content):
+            waiting += (zlib.compress(pickle.dumps(earlier), 1) for earlier in latest)
+            latest = [(n_rows, *chunk)] if with_rows else []
+            n_rows += chunk.n_rows
     except RejectedFile as rejection:
-        yield file_id, 0, None, str(rejection)
+        yield 0, str(rejection), _Chunk(0)
         return
-    yield file_id, n_rows, None, None
-    if with_rows:
-        yield from ((file_id, number, cells, None) for number, cells in enumerate(_rows(kind, content), 1))
+    for number, *parts in chain(map(pickle.loads, map(zlib.decompress, waiting)), latest):
+        yield number, None, _Chunk(*parts)
+    yield n_rows, None, _Chunk(0)
 
 
 def _opened(landed: DataFrame, kinds: Sequence[str], with_rows: bool) -> DataFrame:
-    types = {"file_id": pa.int64(), "number": pa.int64(), "cells": pa.list_(pa.string()), "reason": pa.string()}
+    schema = StructType.fromDDL(
+        "file_id bigint, number bigint, reason string, lines string, records array<array<string>>, places array<int>"
+    )
+    entry = pa.struct(to_arrow_schema(schema))
 
     def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (file for batch in batches for file in zip(*batch.columns, strict=True))
-        entries = chain.from_iterable(_entries(*(value.as_py() for value in file), with_rows) for file in files)
-        for chunk in batched(entries, ROWS_PER_BATCH):
-            yield pa.record_batch(list(map(pa.array, zip(*chunk, strict=True), types.values())), names=list(types))
+        ready, n_rows = [], 0
+        for file_id, kind, content in (file for batch in batches for file in zip(*batch.columns, strict=True)):
+            for number, reason, chunk in _entries(kind.as_py(), content.as_py(), with_rows):
+                ready.append((file_id.as_py(), number, reason, chunk.lines, chunk.records, chunk.places))
+                n_rows += chunk.n_rows + 1
+                if n_rows >= ROWS_PER_BATCH:
+                    yield pa.RecordBatch.from_struct_array(pa.array(ready, entry))
+                    ready, n_rows = [], 0
+        if ready:
+            yield pa.RecordBatch.from_struct_array(pa.array(ready, entry))
 
     files = landed.select("file_id", file_kind().alias("kind"), "content").where(F.col("kind").isin(*kinds))
-    return files.mapInArrow(open_files, "file_id bigint, number bigint, cells array<string>, reason string")
+    return files.mapInArrow(open_files, schema)
 
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A family of landed files: the kinds that it covers, and the columns of its rows with how their cells are read."""
+    """A family of landed files: its kinds, and the SQL that splits a chunk and reads each column from an ``item``."""
 
     kinds: Sequence[str]
     number: str
-    columns: Sequence[str]
-    cell: ColumnFunction
+    split: str
+    columns: Mapping[str, str]
 
     def unpack(self, landed: DataFrame) -> DataFrame:
         """Rows and receipts in one table, told apart by ``part``, so that a single write commits them together."""
-        part = first_that_holds.sql({ROWS: "cells IS NOT NULL"}, RECEIPTS)
-        cells = (f"{self.cell.sql(f'cells[{at}]')} AS {name}" for at, name in enumerate(self.columns))
+        part = first_that_holds.sql({ROWS: "place IS NOT NULL"}, RECEIPTS)
+        number = f"number + coalesce(place + 1, 0) AS {self.number}"
+        cells = (f"{reading} AS {name}" for name, reading in self.columns.items())
         entries = _opened(landed, self.kinds, with_rows=True)
-        return entries.selectExpr(f"{part} AS part", "file_id", f"number AS {self.number}", *cells, "reason")
+        rows = entries.selectExpr("*", f"posexplode_outer({self.split}) AS (place, item)")
+        return rows.selectExpr(f"{part} AS part", "file_id", number, *cells, "reason")
 
     def rows(self, unpacked: DataFrame) -> DataFrame:
         """The rows of the accepted files, numbered from 1 per file."""
@@ -138,8 +170,9 @@ class FileFormat:
         return unpacked.where(F.col("part") != ROWS).select("file_id", F.col(self.number).alias("n_rows"), "reason")
 
 
-EVIDENCE_FILES = FileFormat(("csv",), "record_no", tuple(EVIDENCE_TEXT), as_read)
-GENOME_FILES = FileFormat(("vcf", "vcf_gz"), "line_no", ("line",), or_empty)
+_EVIDENCE_CELLS = {name: as_read.sql(f"get(item, places[{at}])") for at, name in enumerate(EVIDENCE_TEXT)}
+EVIDENCE_FILES = FileFormat(("csv",), "record_no", "records", _EVIDENCE_CELLS)
+GENOME_FILES = FileFormat(("vcf", "vcf_gz"), "line_no", r"split(lines, '\n')", {"line": or_empty.sql("item")})
 
 
 def file_facts(landed: DataFrame) -> DataFrame:

@@ -62,6 +62,18 @@ def test_each_rejection_has_its_reason(spark):
         assert family.rows(unpacked).isEmpty()
 
 
+def test_files_of_many_chunks_load_whole_or_not_at_all(spark):
+    lines = [f"{number}\t{'é' * (number % 90)}" if number % 7 else "" for number in range(60_000)]
+    genome = gzip.compress("\r\n".join(lines).encode())
+    unpacked = GENOME_FILES.unpack(frame(spark, "landed_files", files("x.vcf.gz", [genome, genome[:-1]])))
+    assert tuples(GENOME_FILES.rows(unpacked)) == [(0, number, line) for number, line in enumerate(lines, 1)]
+
+    table = "other,gene\n" + "".join(f"x,G{number}\n" for number in range(1, 10_001))
+    unpacked = EVIDENCE_FILES.unpack(frame(spark, "landed_files", files("x.csv", [table.encode(), f'{table}"'.encode()])))
+    assert tuples(EVIDENCE_FILES.rows(unpacked), "record_no", "gene") == [(at, f"G{at}") for at in range(1, 10_001)]
+    assert tuples(EVIDENCE_FILES.receipts(unpacked)) == [(0, 10_000, None), (1, 0, "open_quote")]
+
+
 def test_a_rerun_loads_only_new_files(spark, tmp_path, out):
     folder = deliver(tmp_path, landed_files=files("x.csv", [b"gene\nA\n", b"gene,gene\n"]))
     ingest.ingest_evidence_files(Inputs(spark, folder), out)
