@@ -15,6 +15,7 @@ from helixrisk.plans import (
     analysis,
     exports,
     features,
+    fetching,
     ingest,
     literature,
     merges,
@@ -70,7 +71,8 @@ COMMANDS: dict[str, Callable] = {
     "load-search-hits": literature.load_search_hits,
     "fetch-backlog": literature.list_fetch_backlog,
     "search-backlog": literature.list_search_backlog,
-    "fetch-literature": literature.fetch_literature,
+    "fetch-literature": fetching.fetch_literature,
+    "refresh-release": fetching.refresh_release,
     "build-lookup": features.build_lookup,
     "extend-lookup": features.extend_lookup,
     "infer-schema": features.save_feature_schema,
@@ -139,6 +141,7 @@ _FLAGS: dict[str, dict[str, dict]] = {
     "strict": {"--strict": {"action": "store_true", "default": None, "help": "fail instead of only recording faults"}},
     "limit": {"--limit": {"type": int, "help": "fill at most this many rows"}},
     "size": {"--size": {"type": int, "help": "number of sampled examples"}},
+    "buckets": {"--buckets": {"type": int, "help": "hash buckets of a new table; aim at a few gigabytes each"}},
     "key": {"--key": {"help": "column that identifies a row"}},
     "gene": {"--gene": {"required": True}},
     "drug": {"--drug": {"help": "narrow the job to this drug"}},
@@ -160,7 +163,7 @@ _FLAGS: dict[str, dict[str, dict]] = {
         "--files-per-batch": {"type": int},
     },
     "service": {
-        "--base-url": {"help": "address of the literature service; without it the calls are only planned"},
+        "--base-url": {"help": "address of the literature service; default: its recording among the inputs"},
         "--pause": {"type": float, "help": "seconds between calls"},
     },
 }

@@ -71,11 +71,12 @@ def display_drug(drug: str) -> str:
 @column_function
 def listed_ids(pmids: str) -> str:
     """A list of ids in any separator style, printed once each with ``', '`` between them."""
-    return f"if({is_blank.sql(pmids)}, {literal(NO_IDS)}, array_join(array_distinct({listed_items.sql(pmids)}), ', '))"
+    printed = f"array_join(array_distinct({listed_items.sql(pmids)}), ', ')"
+    return f"coalesce(if({is_blank.sql(pmids)}, NULL, nullif({printed}, '')), {literal(NO_IDS)})"
 
 
 def _by_flag(flag: str, if_toxic: str, otherwise: str) -> str:
-    return f"if({flag} = 1, {literal(if_toxic)}, {literal(otherwise)})"
+    return f"if(try_cast({flag} AS int) = 1, {literal(if_toxic)}, {literal(otherwise)})"
 
 
 @column_function

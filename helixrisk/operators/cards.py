@@ -65,14 +65,14 @@ def with_card(rows: DataFrame) -> DataFrame:
 def nested_records(rows: DataFrame) -> DataFrame:
     """Summarised rows in the shape that a front end shows: ``row_id``, percentages, decisions and the card."""
     texts = ("phenotype_category", "phenotype_dominant", "significance", "evidence_strength", "sentence", "notes")
-    votes = [F.col(f"y_{name}").alias(name) for name in MODELS]
+    flags = {"ensemble": "weighted_pred"} | {name: f"y_{name}" for name in MODELS}
     return with_card(rows).select(
         "row_id",
         "gene",
         F.col("drug_name").alias("drug"),
         "summary",
         percent("weighted_prob").alias("ensemble_probability"),
-        F.struct(F.col("weighted_pred").alias("ensemble"), *votes).alias("decisions"),
+        F.struct(*(F.rint(flag).try_cast("int").alias(name) for name, flag in flags.items())).alias("decisions"),
         F.struct(*(percent(f"p_{name}").alias(name) for name in MODELS)).alias("probabilities"),
         F.col("evidence_support").alias("evidence"),
         F.array("card").alias("evidence_details"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.functions.text import name_key
-from helixrisk.operators.ensemble import PROBABILITIES, VOTES, strongest_first
+from helixrisk.operators.ensemble import PROBABILITIES, THRESHOLD, VOTES, strongest_first
 from helixrisk.operators.frames import first_that_holds, or_zero
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.literature import LITERATURE_COLUMNS
@@ -15,6 +15,7 @@ from helixrisk.operators.ranking import with_position
 from helixrisk.staging import staged
 
 EXPORT_KEY = ["gene_key", "drug_key"]
+_IS_TOXIC = f"weighted_pred >= {THRESHOLD}D"
 _SCORES = ("weighted_prob", *PROBABILITIES, *VOTES)
 TOXIC_COLUMNS = (*PAIR_KEY, *_SCORES, "summary", "evidence_support")
 DETAIL_COLUMNS = (*PAIR_KEY, "summary", *EVIDENCE_DETAILS, *LITERATURE_COLUMNS, *_SCORES, "evidence_support")
@@ -34,7 +35,7 @@ def toxic_exports(requests: DataFrame, release: DataFrame) -> DataFrame:
     wanted = _keyed(requests).where((F.col("gene_key") != "") & (F.col("drug_key") == ""))
     columns = _present(release, TOXIC_COLUMNS)
     toxic = skew_safe_join(
-        _keyed(release).where("weighted_pred = 1"), wanted.select("gene_key").distinct(), ["gene_key"], "left_semi"
+        _keyed(release).where(_IS_TOXIC), wanted.select("gene_key").distinct(), ["gene_key"], "left_semi"
     )
     ranked = with_position(
         toxic.select("gene_key", "prediction_no", *columns), ["gene_key"], strongest_first(), "position"
@@ -56,7 +57,7 @@ def request_status(requests: DataFrame, release: DataFrame) -> DataFrame:
         _keyed(release)
         .withColumn("drug_key", F.explode(F.array_distinct(F.array("drug_key", F.lit("")))))
         .groupBy(EXPORT_KEY)
-        .agg(F.count_if(~whole_gene | (F.col("weighted_pred") == 1)).alias("n_rows"))
+        .agg(F.count_if(~whole_gene | F.expr(_IS_TOXIC)).alias("n_rows"))
         .where(F.col("gene_key") != "")
     )
     genes = sizes.where(whole_gene).select("gene_key", F.lit(True).alias("gene_known"))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.functions.expressions import quoted
 from helixrisk.functions.identifiers import pair_id
-from helixrisk.functions.text import as_read, clean, number, number_or_zero
+from helixrisk.functions.text import as_read, clean, number_or_zero
 from helixrisk.functions.wording import summary_text, support_text
-from helixrisk.operators.ensemble import PROBABILITIES, SCORE_COLUMNS, VOTES, best_predictions
+from helixrisk.operators.ensemble import DECISION_COLUMNS, PROBABILITIES, SCORE_COLUMNS, VOTES, best_predictions
 from helixrisk.operators.joins import skew_safe_join
+from helixrisk.operators.literature import LITERATURE_COLUMNS
 from helixrisk.operators.ranking import first_per_key
 from helixrisk.staging import staged
 
@@ -29,7 +31,11 @@ EVIDENCE_DETAILS = (
     "gene_frequency",
 )
 PREDICTION_COLUMNS = ("row_id", "prediction_no", "gene", "drug_name", *SCORE_COLUMNS)
+CORE_COLUMNS = (*PREDICTION_COLUMNS, "evidence_no", *EVIDENCE_DETAILS)
 MERGE_MODES = ("left", "right", "inner", "outer")
+# An evidence column gets this suffix if the predictions, or a later stage of the release, use its name too.
+CLASH_SUFFIX = "_gold"
+_LATER_COLUMNS = (*LITERATURE_COLUMNS, "id_source", "summary", "evidence_support")
 
 
 def first_evidence(evidence: DataFrame) -> DataFrame:
@@ -38,24 +44,41 @@ def first_evidence(evidence: DataFrame) -> DataFrame:
 
 
 def with_evidence(pairs: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Add ``evidence_no`` and the evidence details to rows that have one pair id each.
+    """Add all columns of the first evidence row to rows that have one pair id each; without one, texts are ``''``.
 
     A curator's id can cover two pairs, so the id's first evidence row only counts if it has the same names.
     """
-    first = first_evidence(evidence).select(
-        F.col("row_id").alias("_row_id"), F.array("gene", "drug_name").alias("_names"), "evidence_no", *EVIDENCE_DETAILS
+    reserved = {name.lower() for name in (*pairs.columns, *_LATER_COLUMNS)}
+    taken, renames = reserved | {name.lower() for name in evidence.columns}, {}
+    for name in evidence.columns:
+        if name not in PAIR_KEY and name.lower() in reserved:
+            renames[name] = name
+            while renames[name].lower() in taken:
+                renames[name] += CLASH_SUFFIX
+    first = (
+        first_evidence(evidence)
+        .withColumns({"_row_id": F.col("row_id"), "_names": F.array("gene", "drug_name")})
+        .drop(*PAIR_KEY)
+        .withColumnsRenamed(renames)
     )
     # Both sides arrive partitioned by the id. As an equality the names would join the key and cost two more shuffles.
     same_names = F.array("gene", "drug_name").between(F.col("_names"), F.col("_names"))
     joined = pairs.join(first, (F.col("row_id") == F.col("_row_id")) & same_names, "left")
-    return joined.selectExpr(
-        *pairs.columns, "evidence_no", *(f"{as_read.sql(name)} AS {name}" for name in EVIDENCE_DETAILS)
-    )
+    added = ((quoted(name), kind) for name, kind in first.dtypes[:-2])
+    readings = (f"{as_read.sql(name)} AS {name}" if kind == "string" else name for name, kind in added)
+    return joined.selectExpr(*map(quoted, pairs.columns), *readings)
 
 
 def build_payload(predictions: DataFrame, evidence: DataFrame) -> DataFrame:
-    """The payload of valid predictions and resolved evidence. Both are reduced to one row per pair before the join."""
-    return with_evidence(best_predictions(predictions).select(*PREDICTION_COLUMNS), evidence)
+    """The payload with every column of both inputs. Both are reduced to one row per pair before the join."""
+    extras = (quoted(name) for name in predictions.columns if name not in PREDICTION_COLUMNS)
+    return with_evidence(best_predictions(predictions).select(*PREDICTION_COLUMNS, *extras), evidence)
+
+
+def core_payload(predictions: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The :data:`CORE_COLUMNS` alone, for jobs that use the payload but do not publish it."""
+    details = evidence.select(*PAIR_KEY, "evidence_no", *EVIDENCE_DETAILS)
+    return build_payload(predictions.select(*PREDICTION_COLUMNS), details)
 
 
 def summarise(payload: DataFrame) -> DataFrame:
@@ -65,16 +88,14 @@ def summarise(payload: DataFrame) -> DataFrame:
 
 
 def typed_payload(payload: DataFrame) -> DataFrame:
-    """Make a payload that came as CSV look like a published one: a pair id, and numbers for scores and decisions."""
+    """Make a payload that came as CSV look like a published one: a pair id, and numbers for scores and decisions.
+
+    A fractional decision stays as it is, because summaries truncate it, exports cut at 0.5 and records round it.
+    """
     text = {name for name, kind in payload.dtypes if kind == "string"}
-    scores = {name: number_or_zero(name) for name in (*PROBABILITIES, "weighted_prob") if name in text}
-    flags = {
-        name: F.coalesce(number(name).try_cast("int"), F.lit(0))
-        for name in (*VOTES, "weighted_pred", "majority_pred")
-        if name in text
-    }
-    ids = {} if "row_id" in text else {"row_id": pair_id(clean.sql("gene"), clean.sql("drug_name"))}
-    return payload.withColumns(scores | flags | ids)
+    numbers = {name: number_or_zero(name) for name in (*PROBABILITIES, *VOTES, *DECISION_COLUMNS) if name in text}
+    own_id = "row_id" if "row_id" in payload.columns else None
+    return payload.withColumns(numbers | {"row_id": pair_id(clean.sql("gene"), clean.sql("drug_name"), own_id)})
 
 
 def merge_with_evidence(
@@ -113,7 +134,7 @@ def upsert_predictions(stored: DataFrame, predictions: DataFrame, evidence: Data
         best_predictions(predictions)
         .join(standing, "row_id", "left")
         .where(previous.isNull() | stronger)
-        .select(*PREDICTION_COLUMNS, "previous_prob")
+        .drop("_previous_no")
     )
     changed = with_evidence(winners, evidence).withColumns(
         {"summary": F.lit(""), "action": F.when(previous.isNull(), "inserted").otherwise("updated")}
@@ -121,4 +142,4 @@ def upsert_predictions(stored: DataFrame, predictions: DataFrame, evidence: Data
     kept = stored.join(winners.select("row_id"), "row_id", "left_anti").withColumns(
         {"previous_prob": probability, "action": F.lit("unchanged")}
     )
-    return kept.unionByName(changed)
+    return kept.unionByName(changed, allowMissingColumns=True)

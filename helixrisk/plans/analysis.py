@@ -28,16 +28,30 @@ from helixrisk.sources.published import publish, publish_by_key
 from helixrisk.sources.tables import Inputs
 from helixrisk.staging import staged, together
 
+MAX_BROADCAST_UPLOADS = 5_000_000
+
+
+def _requested_signals(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """The signals of the requested genomes. Other lines are dropped before parsing unless that would shuffle them."""
+    ids = requests.select("upload_id")
+    if ids.count() <= MAX_BROADCAST_UPLOADS:
+        return signals(lines.join(ids.hint("broadcast"), "upload_id", "left_semi"))
+    return skew_safe_join(signals(lines), ids, ["upload_id"], "left_semi")
+
 
 def profile_genomes(inputs: Inputs, out: str | None = None) -> Genomes:
     """Read the uploaded genome files once. With ``out``, all their genes, variants and alleles are published."""
     lines, evidence = inputs.read("vcf_lines"), prepared.evidence(inputs)
+    requests = genome_requests(inputs.read("uploads"))
     if out is None:
         catalogue, tokens = TokenCatalogue.of(evidence), line_tokens(lines)
     else:
-        detect = partial(publish, signals(lines), f"{out}/detected_signals")
-        catalogue, tokens = together(inputs.spark, partial(TokenCatalogue.of, evidence), detect)
-    return Genomes.profile(genome_requests(inputs.read("uploads")), tokens, catalogue)
+        catalogue, tokens = together(
+            inputs.spark,
+            partial(TokenCatalogue.of, evidence),
+            lambda: publish(_requested_signals(lines, requests), f"{out}/detected_signals"),
+        )
+    return Genomes.profile(requests, tokens, catalogue)
 
 
 def genome_findings(inputs: Inputs) -> DataFrame:
@@ -108,11 +122,11 @@ def reanalyse_genomes(payload: DataFrame, inputs: Inputs, out: str, weights: Wei
     return publish(finding_changes(old, new), f"{out}/finding_changes")
 
 
-def run_analyses(inputs: Inputs, payload: DataFrame) -> Analyses:
+def run_analyses(inputs: Inputs, payload: DataFrame, out: str | None = None) -> Analyses:
     """Store ``payload`` and settle the records of every upload against it. The two routes run side by side."""
     uploads = inputs.read("uploads")
     genomes, stored = together(
-        inputs.spark, partial(profile_genomes, inputs), lambda: StoredSelections.resolve(uploads, staged(payload))
+        inputs.spark, partial(profile_genomes, inputs, out), lambda: StoredSelections.resolve(uploads, staged(payload))
     )
     return Analyses(stored.payload, genomes, genomes.match(stored.payload), stored)
 
@@ -120,11 +134,12 @@ def run_analyses(inputs: Inputs, payload: DataFrame) -> Analyses:
 def process_uploads(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Analyse every upload by its route and publish the register of outcomes.
 
-    Genome findings are written as CSV and as nested JSON records, retrievable by upload. For the other uploads the
-    register names a ``scope``, and ``stored_selections`` lists the release rows of each scope.
+    Genome findings are written whole as CSV and as nested JSON records, retrievable by upload, and ``detected_signals``
+    lists each genome's genes, variants and alleles. For the other uploads the register names a ``scope``, and
+    ``stored_selections`` lists the release rows of each scope.
     """
-    analyses = run_analyses(inputs, summarise(prepared.payload(inputs, weights)))
-    flat = describe_findings(analyses.matches, analyses.payload).select(*FINDING_COLUMNS)
+    analyses = run_analyses(inputs, summarise(prepared.payload(inputs, weights)), out)
+    flat = describe_findings(analyses.matches, analyses.payload)
     nested = describe_findings(analyses.matches, nested_records(analyses.payload))
     return together(
         inputs.spark,

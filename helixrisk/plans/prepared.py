@@ -7,7 +7,7 @@ from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, Weights
 from helixrisk.operators.evidence import resolve_evidence
 from helixrisk.operators.examples import decode_examples, usable_examples
 from helixrisk.operators.literature import attach_literature
-from helixrisk.operators.payload import build_payload, summarise
+from helixrisk.operators.payload import core_payload, summarise
 from helixrisk.sources.literature_answers import publication_metadata
 from helixrisk.sources.tables import Inputs
 from helixrisk.staging import staged
@@ -30,7 +30,7 @@ def best_predictions(inputs: Inputs) -> DataFrame:
 
 def payload(inputs: Inputs, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Each pair's strongest prediction beside its first evidence row."""
-    return build_payload(predictions(inputs, weights), evidence(inputs))
+    return core_payload(predictions(inputs, weights), evidence(inputs))
 
 
 def cited_pairs(inputs: Inputs) -> DataFrame:
@@ -41,7 +41,7 @@ def cited_pairs(inputs: Inputs) -> DataFrame:
 def cited_payload(inputs: Inputs, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """The payload with its literature ids."""
     resolved = evidence(inputs)
-    return attach_literature(build_payload(predictions(inputs, weights), resolved), resolved)
+    return attach_literature(core_payload(predictions(inputs, weights), resolved), resolved)
 
 
 def release(inputs: Inputs) -> DataFrame:

@@ -95,14 +95,24 @@ def verify(payload: DataFrame, out: str, key: str = "row_id") -> DataFrame:
     return found
 
 
+def cited_stage(predictions: DataFrame, evidence: DataFrame, out: str, stamp: str) -> DataFrame:
+    """Finalize and add literature, skipping the stages that already carry ``stamp``."""
+    spark = evidence.sparkSession
+    payload = publish_once(spark, f"{out}/{PAYLOAD}", stamp, lambda: unsummarised_payload(predictions, evidence))
+    return publish_once(spark, f"{out}/{WITH_LITERATURE}", stamp, lambda: attach_literature(payload, evidence))
+
+
 def run_release_stages(predictions: DataFrame, evidence: DataFrame, out: str, stamp: str) -> DataFrame:
-    """Finalize, add literature, summarise, verify and publish, skipping the stages that already carry ``stamp``.
+    """All stages from valid predictions and resolved evidence to the release."""
+    return publish_release(cited_stage(predictions, evidence, out, stamp), out, stamp)
+
+
+def publish_release(cited: DataFrame, out: str, stamp: str) -> DataFrame:
+    """Summarise, verify and publish, skipping the stages that already carry ``stamp``.
 
     The release itself is a manifest that names the summarised version and its verdict, and it is written last.
     """
-    spark = evidence.sparkSession
-    payload = publish_once(spark, f"{out}/{PAYLOAD}", stamp, lambda: unsummarised_payload(predictions, evidence))
-    cited = publish_once(spark, f"{out}/{WITH_LITERATURE}", stamp, lambda: attach_literature(payload, evidence))
+    spark = cited.sparkSession
     summarised = publish_once(spark, f"{out}/{SUMMARISED}", stamp, lambda: summarise(cited))
     if not current_version(spark, f"{out}/reports/verification", stamp):
         record_verification(summarised, out, stamp=stamp)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from helixrisk.operators.cards import nested_records, with_card
 from helixrisk.operators.literature import LITERATURE_COLUMNS, normalised_ids, publication_reach
 from helixrisk.operators.payload import PAIR_KEY
-from helixrisk.plans import literature, prepared
+from helixrisk.plans import fetching, literature, prepared
 from helixrisk.queries.workspace import new_run
 from helixrisk.sources.literature_service import LiteratureService
 from helixrisk.sources.tables import Inputs
@@ -42,16 +42,29 @@ def literature_search_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return literature.list_search_backlog(prepared.cited_pairs(inputs), inputs, out)
 
 
+def _service(spark: SparkSession) -> LiteratureService | None:
+    address = spark.conf.get(SERVICE_SETTING, None)
+    return LiteratureService(address) if address else None
+
+
 def literature_live_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The throttled calls that clear both backlogs, with their outcomes.
 
-    The service's address is the session setting ``spark.helixrisk.literature.url``. Without it nothing is called and
-    every outcome is ``planned``.
+    The service's address is the session setting ``spark.helixrisk.literature.url``. Without it the recording in the
+    table ``literature_service`` replies, and without that every outcome is ``planned``.
     """
     inputs, out = new_run(spark, data_dir)
-    address = spark.conf.get(SERVICE_SETTING, None)
-    service = LiteratureService(address) if address else None
-    return literature.fetch_literature(prepared.cited_pairs(inputs), inputs, out, service)
+    return fetching.fetch_literature(prepared.cited_pairs(inputs), inputs, out, _service(spark))
+
+
+def literature_refresh_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verified release after missing citations were fetched and filled in, with the inputs' own id columns."""
+    return fetching.refresh_release(*new_run(spark, data_dir), _service(spark)).select(
+        *"row_id prediction_no gene drug_name weighted_prob weighted_pred".split(),
+        *LITERATURE_COLUMNS,
+        *"id_source summary evidence_support scored_at gene_name gene_id drug_name_curated drug_name_registry".split(),
+        *"drug_norm pmid pmid_extra pmid_n publication_year curation_year".split(),
+    )
 
 
 def evidence_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The literature queries in DuckDB SQL, written for plainness rather than speed."""
 
-from helixrisk.queries.release_sql import CITED_PAYLOAD, RELEASE_ROWS
-from helixrisk.queries.text_sql import SPACE, clean, first_clean, first_seen, strict_ids, trimmed, utc_day
+from helixrisk.queries.release_sql import CITED_PAYLOAD, RELEASE_ROWS, summarised
+from helixrisk.queries.text_sql import SPACE, as_read, clean, first_clean, first_seen, strict_ids, trimmed, utc_day
 
 _DOCUMENT = "CASE WHEN http_status < 400 AND json_valid(body) THEN body::JSON END"
 
@@ -61,6 +61,38 @@ LITERATURE_SEARCH_BACKLOG = f"""
     LEFT JOIN ({_SEARCHES}) USING (gene, drug_name)
     WHERE best_pmid = '' GROUP BY row_id, gene, drug_name"""
 
+_REFRESHED = f"""
+    WITH replies AS (SELECT kind, request, {_DOCUMENT} AS document FROM literature_service
+                     QUALIFY entry_no = min(entry_no) OVER (PARTITION BY kind, request)),
+    searches AS (SELECT request, nullif({_text("document", "$.esearchresult.idlist[0]")}, '') AS pmid
+                 FROM replies WHERE kind = 'search'),
+    summaries AS (SELECT request AS pmid, json_extract(document, '$.result."' || request || '"') AS item
+                  FROM replies WHERE kind = 'summary' AND regexp_full_match(request, '[0-9]+')),
+    known AS ({LITERATURE_METADATA_LOAD}),
+    described AS (SELECT pmid, title, pub_year FROM known UNION ALL
+                  SELECT pmid, {trimmed(_text("item", "$.title"))},
+                         nullif(split_part({_text("item", "$.pubdate")}, ' ', 1), '')
+                  FROM summaries ANTI JOIN known USING (pmid))
+    SELECT p.* REPLACE (coalesce(h.pmid, s.pmid, pmids) AS pmids, coalesce(h.pmid, s.pmid, best_pmid) AS best_pmid,
+                        coalesce(nullif(title, ''), best_title) AS best_title,
+                        coalesce(pub_year, best_year) AS best_year),
+           CASE WHEN p.best_pmid <> '' THEN 'evidence' WHEN h.pmid IS NOT NULL THEN 'landed'
+                WHEN s.pmid IS NOT NULL THEN 'fetched' ELSE 'none' END AS id_source
+    FROM ({CITED_PAYLOAD}) p
+    LEFT JOIN ({LITERATURE_SEARCH_HITS}) h ON (p.gene, p.drug_name, p.best_pmid) = (h.gene, h.drug_name, '')
+    LEFT JOIN searches s ON p.best_pmid = ''
+        AND s.request = p.gene || ' AND ' || p.drug_name || ' AND (pharmacogenomics OR pharmacogenetics)'
+    LEFT JOIN described m ON m.pmid = coalesce(h.pmid, s.pmid)"""
+_OWN_COLUMNS = """gene_name gene_id drug_name_curated drug_name_registry drug_norm pmid pmid_extra pmid_n
+    publication_year curation_year""".split()
+
+LITERATURE_REFRESH_RELEASE = f"""
+    SELECT r.row_id, prediction_no, r.gene, r.drug_name, weighted_prob, weighted_pred, pmids, best_pmid, best_title,
+           best_year, id_source, summary, evidence_support, scored_at,
+           {", ".join(f"{as_read(f'e.{name}')} AS {name}" for name in _OWN_COLUMNS)}
+    FROM ({summarised(_REFRESHED)}) r JOIN scored_predictions USING (prediction_no)
+    LEFT JOIN evidence e USING (evidence_no)"""
+
 PUBLICATION_INDEX = f"""
     SELECT pmid, count(*) AS n_pairs, count(*) FILTER (weighted_pred = 1) AS n_toxic, count(DISTINCT gene) AS n_genes,
            first(row_id ORDER BY weighted_prob DESC, prediction_no) AS top_row_id, title, journal, pub_year

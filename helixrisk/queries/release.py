@@ -10,7 +10,7 @@ from helixrisk.functions.text import clean
 from helixrisk.operators.ensemble import DECISION_COLUMNS, SCORE_COLUMNS, valid_predictions
 from helixrisk.operators.exports import request_status
 from helixrisk.operators.literature import LITERATURE_COLUMNS
-from helixrisk.operators.payload import PAIR_KEY, merge_with_evidence
+from helixrisk.operators.payload import CORE_COLUMNS, PAIR_KEY, merge_with_evidence
 from helixrisk.plans import exports, merges, prepared, release
 from helixrisk.queries.workspace import new_run
 from helixrisk.sources.published import publish
@@ -33,7 +33,7 @@ def ensemble_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finalize_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest prediction of each pair beside its first curated evidence row."""
-    return release.finalize(*new_run(spark, data_dir)).drop("summary")
+    return release.finalize(*new_run(spark, data_dir)).select(*CORE_COLUMNS)
 
 
 def attach_literature_ids(spark: SparkSession, data_dir: str) -> DataFrame:

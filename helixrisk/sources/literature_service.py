@@ -1,4 +1,4 @@
-"""Throttled calls to a literature service that speaks the E-utilities protocol.
+"""Throttled calls to a literature service that speaks the E-utilities protocol, or to a recording of one.
 
 The calls run in tasks, in a fixed number of lanes that share the service's rate limit. Answers are returned raw, in the
 shape of the landed tables, so parsing them never depends on the network.
@@ -11,12 +11,13 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from typing import ClassVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helixrisk.operators.ranking import with_position
+from helixrisk.operators.ranking import first_per_key, with_position
 
 SEARCH, SUMMARY = "search", "summary"
 # The service's two requests, relative to its base address.
@@ -49,12 +50,12 @@ def search_calls(pairs: DataFrame) -> DataFrame:
     return calls.distinct()
 
 
-def summary_calls(ids: DataFrame) -> DataFrame:
-    """One call per :data:`IDS_PER_CALL` distinct values of ``pmid``, with the columns of :func:`search_calls`."""
+def summary_calls(ids: DataFrame, ids_per_call: int = IDS_PER_CALL) -> DataFrame:
+    """One call per ``ids_per_call`` distinct values of ``pmid``, with the columns of :func:`search_calls`."""
     no_name = F.lit(None).cast("string")
     return (
         with_position(ids.select("pmid").distinct(), [], ["pmid"], "position")
-        .groupBy(F.floor((F.col("position") - 1) / IDS_PER_CALL))
+        .groupBy(F.floor((F.col("position") - 1) / ids_per_call))
         .agg(F.sort_array(F.collect_list(F.url_encode("pmid"))).alias("ids"))
         .select(
             F.lit(SUMMARY).alias("kind"),
@@ -66,6 +67,11 @@ def summary_calls(ids: DataFrame) -> DataFrame:
     )
 
 
+def requested_ids(request: str) -> Column:
+    """The ids that a summary call asked for."""
+    return F.transform(F.split(F.substring_index(request, "=", -1), ","), lambda pmid: F.url_decode(pmid))
+
+
 @dataclass(frozen=True)
 class LiteratureService:
     """Where the service is and how fast it may be called: on average once per ``pause`` seconds over all lanes."""
@@ -75,6 +81,7 @@ class LiteratureService:
     lanes: int = 2
     attempts: int = 3
     calls_per_landing: int = 2_000
+    ids_per_call: int = IDS_PER_CALL
     get: Callable[[str], Answer] = http_get
 
     def _ask(self, request: str) -> Answer:
@@ -101,3 +108,22 @@ class LiteratureService:
 
         schema = f"{calls.schema.toDDL()}, http_status int, body string, answered_at timestamp"
         return calls.repartition(self.lanes, "request").mapInArrow(lane, schema)
+
+
+@dataclass(frozen=True)
+class RecordedService:
+    """Replies from a recording where there is no network. A request gets its first entry's reply, or no answer."""
+
+    recording: DataFrame
+    calls_per_landing: int = 100_000_000
+    ids_per_call: ClassVar[int] = 1
+
+    def call(self, calls: DataFrame) -> DataFrame:
+        """Add ``http_status``, ``body`` and ``answered_at``, like :meth:`LiteratureService.call`."""
+        path = F.when(F.col("kind") == SEARCH, SEARCH_PATH).when(F.col("kind") == SUMMARY, SUMMARY_PATH)
+        entries = self.recording.withColumn("request", F.concat(path, F.url_encode("request")))
+        replies = first_per_key(entries, ["request"], ["entry_no"]).select("request", "http_status", "body")
+        return calls.join(replies, "request", "left").withColumn("answered_at", F.current_timestamp())
+
+
+Service = LiteratureService | RecordedService

@@ -299,4 +299,14 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
                 "drug_name": draw.choice(DRUGS + MISSING),
             }
         ),
+        "literature_service": numbered(
+            "entry_no",
+            120,
+            lambda: {
+                "kind": _mostly(draw, ["search"]),
+                "request": f"{draw.choice(GENES)} AND {draw.choice(DRUGS)} AND (pharmacogenomics OR pharmacogenetics)",
+                "http_status": draw.choice(statuses),
+                "body": _search_body(draw),
+            },
+        ),
     }

@@ -3,6 +3,7 @@
 import pytest
 
 from helixrisk.operators.answers import answerable, route_questions
+from helixrisk.operators.relevance import MAX_CELLS
 from helixrisk.operators.uploads import REGISTER_COLUMNS
 from helixrisk.plans import analysis
 from helixrisk.plans.questions import AnswerDesk, answer_questions
@@ -32,6 +33,13 @@ def stored_uploads(data_dir: str) -> list[dict]:
     return [upload for upload in brute_force.analyses(data_dir).values() if upload["route"] == "stored"]
 
 
+def assert_detected_variants(spark, data_dir: str, out: str) -> None:
+    genomes = {upload["upload_id"] for upload in brute_force.analyses(data_dir).values() if upload["route"] == "vcf"}
+    expected = [row for row in sql_rows(data_dir, genomes_sql.VCF_VARIANT_SIGNALS) if row["upload_id"] in genomes]
+    variants = read_published(spark, f"{out}/detected_signals").where("kind = 'variant'").drop("kind")
+    assert_same_rows(rows(variants), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
@@ -46,11 +54,13 @@ def test_query_gives_the_brute_force_rows(spark, data_dir, query, expected):
     assert_same_rows(rows(result), only(expected(data_dir), result.columns))
 
 
-def test_the_index_is_exact_however_small_the_analysis(inputs, data_dir):
+def test_the_index_is_exact_however_small_the_analysis_and_long_the_message(inputs, data_dir):
     desk = AnswerDesk.open(inputs)
     asked = answerable(route_questions(inputs.read("questions"), desk.register))
-    top = desk.index.top_records(asked, desk.members, small_analysis=0).select("question_id", "rank", "row_id", "score")
-    assert_same_rows(rows(top), only(top_records(data_dir), top.columns))
+    columns = ("question_id", "rank", "row_id", "score")
+    for max_cells in (MAX_CELLS, 0):
+        top = desk.index.top_records(asked, desk.members, small_analysis=0, max_cells=max_cells)
+        assert_same_rows(rows(top.select(*columns)), only(top_records(data_dir), columns))
 
 
 def test_answers_are_written_with_citations_and_the_rest_set_aside(spark, inputs, data_dir, out):
@@ -78,6 +88,10 @@ def test_uploads_are_registered_with_retrievable_records(spark, inputs, data_dir
         assert tuples(found, "row_id", "summary") == sorted(
             (row["row_id"], row["summary"]) for row in genome["records"]
         )
+    details = ("row_id", "variant_haplotypes", "alleles", "phenotype_category", "significance")
+    flat = read_by_key(spark, f"{out}/findings_csv", upload_id=genome["upload_id"]).select(*details).fillna("")
+    assert_same_rows(rows(flat), only(genome["records"], details))
+    assert_detected_variants(spark, data_dir, out)
 
 
 def test_genome_analysis_records_signals_and_why_nothing_was_found(spark, inputs, data_dir, out):
@@ -86,5 +100,4 @@ def test_genome_analysis_records_signals_and_why_nothing_was_found(spark, inputs
     assert {upload["status"] for upload in genomes} == {"ok", "no_genes", "no_interactions"}
     outcomes = read_published(spark, f"{out}/outcomes")
     assert_same_rows(rows(outcomes), only(genomes, outcomes.columns))
-    variants = read_published(spark, f"{out}/detected_signals").where("kind = 'variant'").drop("kind")
-    assert_same_rows(rows(variants), sql_rows(data_dir, genomes_sql.VCF_VARIANT_SIGNALS))
+    assert_detected_variants(spark, data_dir, out)

@@ -1,10 +1,14 @@
 """The command line, from CSV files with a source's own headers to an export."""
 
+import hashlib
 import inspect
 
 import pytest
 
 from helixrisk import cli
+from helixrisk.operators.cards import nested_records
+from helixrisk.operators.frames import with_text_columns
+from helixrisk.operators.payload import EVIDENCE_DETAILS
 from helixrisk.sources.published import read_published
 from tests.support import tuples
 
@@ -58,6 +62,28 @@ def test_exit_statuses(spark, tmp_path, out):
     assert tuples(read_published(spark, f"{out}/export_a_toxic", "csv"), "drug_name") == [("x",)]
 
 
+def test_a_csv_payload_with_blank_ids_fractional_flags_and_bare_separators(spark, tmp_path, out):
+    (tmp_path / "payload.csv").write_text(
+        "row_id,gene,drug_name,pmids,weighted_prob,weighted_pred,p_tree_a,p_tree_b,p_net,y_tree_a,y_tree_b,y_net\n"
+        ",A,x,; |,0.7,0.6,0.7,0.7,0.7,0.5,1.5,1\n"
+        "own,A,y,,0.3,0.4,0.3,0.3,0.3,0,0,0\n"
+    )
+    (tmp_path / "evidence.csv").write_text("gene,drug_name,pmid\nA,x,12345\n")
+    for command in (
+        f"add-literature --payload {tmp_path}/payload.csv",
+        f"summarise --payload {tmp_path}/payload.csv",
+        f"export --payload {out}/payload_summarised --gene a",
+    ):
+        assert cli.main(f"{command} --data {tmp_path} --out {out}".split()) == 0
+
+    cited = read_published(spark, f"{out}/payload_with_literature")
+    assert tuples(cited, "pmids", "row_id") == [("-", "own"), ("12345", hashlib.sha1(b"A||x").hexdigest()[:16])]
+    ((summary,),) = tuples(read_published(spark, f"{out}/export_a_toxic", "csv"), "summary")
+    assert summary.endswith("A non-toxic, B toxic, Net toxic; Ensemble non-toxic. Evidence identifiers (PMID): -.")
+    summarised = with_text_columns(read_published(spark, f"{out}/payload_summarised"), EVIDENCE_DETAILS)
+    assert tuples(nested_records(summarised), "drug", "decisions.*") == [("x", 1, 0, 2, 1), ("y", 0, 0, 0, 0)]
+
+
 def test_a_named_query_is_published(spark, data_dir, out):
     assert cli.main(f"query model_agreement --data {data_dir} --out {out} --file-format json".split()) == 0
     assert not read_published(spark, f"{out}/model_agreement", "json").isEmpty()

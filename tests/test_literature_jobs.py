@@ -2,18 +2,20 @@
 
 import json
 import sys
+from pathlib import Path
 from urllib.parse import parse_qs, urlparse
 
 import pytest
 from pyspark import cloudpickle
 
-from helixrisk.plans import literature
+from helixrisk.plans import fetching, literature, prepared
 from helixrisk.queries import literature as queries
 from helixrisk.queries import literature_sql, release_sql
+from helixrisk.sources.batches import read_batches
 from helixrisk.sources.literature_service import IDS_PER_CALL, LiteratureService, http_get, summary_calls
 from helixrisk.sources.published import read_report
 from helixrisk.sources.tables import Inputs
-from tests.support import NEW_YEAR, deliver, rows, sql_rows, tuples
+from tests.support import NEW_YEAR, deliver, rows, score, sql_rows, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -65,15 +67,53 @@ def test_fetch_lands_answers_and_asks_again_only_for_what_failed(spark, payload,
     inputs = Inputs(spark, deliver(tmp_path, literature_searches=[], literature_responses=[]))
     service = LiteratureService("https://service.example/", pause=0.001, calls_per_landing=2, get=fake_service)
     columns = ("kind", "gene", "n_ids", "outcome")
-    assert tuples(literature.fetch_literature(payload, inputs, out, service), *columns) == [
+    assert tuples(fetching.fetch_literature(payload, inputs, out, service), *columns) == [
         ("search", "A", 0, "landed"),
         ("search", "B", 0, "failed"),
         ("summary", None, 2, "landed"),
     ]
-    assert tuples(literature.fetch_literature(payload, inputs, out, service), *columns) == [
+    assert tuples(fetching.fetch_literature(payload, inputs, out, service), *columns) == [
         ("search", "B", 0, "failed")
     ]
 
+    for landed, folder in ((inputs, out), (Inputs(spark, out), f"{out}-elsewhere")):
+        filled = literature.fill_literature(payload, landed, folder).where("filled")
+        assert tuples(filled, "row_id", "best_pmid", "best_title") == [("1", "77777", "On 77777")]
+
+
+def test_a_refresh_resumes_without_repeating_calls_and_follows_a_changed_recording(spark, tmp_path, out, monkeypatch):
+    def entry(number: int, kind: str, request: str, body: dict) -> dict:
+        return {"entry_no": number, "kind": kind, "request": request, "http_status": 200, "body": json.dumps(body)}
+
+    def refreshed() -> list[tuple]:
+        released = fetching.refresh_release(Inputs(spark, folder), out, strict=True)
+        return tuples(released, "gene", "pmids", "best_title", "id_source")
+
+    def stop(*_):
+        raise InterruptedError
+
+    term = "A AND x AND (pharmacogenomics OR pharmacogenetics)"
+    folder = deliver(
+        tmp_path,
+        scored_predictions=[score(number, gene, "x", 0.9) for number, gene in enumerate("ABC")],
+        evidence=[{"evidence_no": 1, "gene": "C", "drug_name": "x", "pmid": "12345"}],
+        literature_service=[
+            entry(5, "search", term, {"esearchresult": {"idlist": ["77777"]}}),
+            entry(6, "summary", "77777", {"result": {"77777": {"title": "Found"}}}),
+            entry(7, "summary", "12345", {"result": {"88888": {"title": "Not asked for"}}}),
+        ],
+    )
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(fetching, "fill_from_searches", stop)
+        refreshed()
+    others = [("B", "-", "", "none"), ("C", "12345", "", "evidence")]
+    assert refreshed() == [("A", "77777", "Found", "fetched"), *others]
+    assert [read_batches(spark, str(table)).count() for table in Path(out).glob("replies-*/*")] == [2, 2]
+    assert read_report(spark, f"{out}/reports/fill")["filled"] == 1
+
+    deliver(tmp_path, literature_service=[entry(1, "search", term, {"esearchresult": {"idlist": ["88888"]}})])
+    assert refreshed() == [("A", "88888", "", "fetched"), *others]
+
 
 def test_calls_are_batched_and_throttled(spark):
     calls = summary_calls(spark.range(10_000, 10_001 + 3 * IDS_PER_CALL).selectExpr("string(id) AS pmid"))
@@ -87,8 +127,13 @@ def test_an_unreachable_address_is_an_answer_without_status(tmp_path):
     assert http_get((tmp_path / "absent").as_uri()) == (None, None)
 
 
-def test_a_dry_run_plans_both_backlogs(spark, data_dir):
-    calls = rows(queries.literature_live_fetch(spark, data_dir))
+def test_the_recording_answers_the_query_without_an_address(spark, data_dir):
+    outcomes = queries.literature_live_fetch(spark, data_dir).select("kind", "outcome").distinct()
+    assert tuples(outcomes) == [(kind, outcome) for kind in ("search", "summary") for outcome in ("failed", "landed")]
+
+
+def test_a_dry_run_plans_both_backlogs(inputs, data_dir, out):
+    calls = rows(fetching.Replies(inputs, out).fetch_missing(prepared.cited_pairs(inputs), None))
     asked_ids = [
         pmid for call in calls if call["kind"] == "summary" for pmid in call["request"].rpartition("=")[2].split(",")
     ]

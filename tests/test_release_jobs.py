@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from helixrisk.errors import InvalidInputError, VerificationError
@@ -15,7 +16,7 @@ from helixrisk.plans import exports, merges, prepared, release
 from helixrisk.plans.quarantine import screen_inputs
 from helixrisk.sources.published import read_by_key, read_published, read_report
 from helixrisk.sources.tables import Inputs
-from tests.support import deliver, frame, score, tuples
+from tests.support import NEW_YEAR, arrow_table, deliver, frame, score, tuples
 
 SCORES = [
     score(1, "A", "x", 0.2),
@@ -74,6 +75,27 @@ def test_a_stopped_release_resumes_and_new_inputs_start_over(small, spark, tmp_p
     assert release.release_scores(more, out).count() == 4
 
 
+def test_a_correction_of_the_same_size_gives_a_new_release(spark, tmp_path, out):
+    folder = deliver(tmp_path / "in", scored_predictions=[score(1, "A", "x", 0.1)], evidence=EVIDENCE)
+    (part,) = Path(folder, "scored_predictions.parquet").iterdir()
+    size = part.stat().st_size
+    assert tuples(release.release_scores(Inputs(spark, folder), out), "weighted_pred") == [(0,)]
+    pq.write_table(arrow_table("scored_predictions", [score(1, "A", "x", 0.9)]), part)
+    assert part.stat().st_size == size
+    assert tuples(release.release_scores(Inputs(spark, folder), out), "weighted_pred") == [(1,)]
+
+
+def test_the_release_keeps_every_column_of_both_inputs(spark, tmp_path, out):
+    scores = [{**row, "Site": "lab", "run.name": "r1"} for row in SCORES]
+    evidence = [{**row, "site": " ward ", "summary": "theirs", "odd `name`": "kept"} for row in EVIDENCE]
+    released = release.release_scores(Inputs(spark, deliver(tmp_path, scored_predictions=scores, evidence=evidence)), out)
+    columns = ("prediction_no", "scored_at", "Site", "`run.name`", "site_gold", "summary_gold", "`odd ``name```", "pmid")
+    assert tuples(released, *columns)[:2] == [
+        (2, NEW_YEAR, "lab", "r1", "ward", "theirs", "kept", "12345"),
+        (3, NEW_YEAR, "lab", "r1", "", "", "", ""),
+    ]
+
+
 def test_verification_lists_every_violation_and_then_fails(spark, out):
     # Faulty summaries, made up for this test.
     summaries = [
