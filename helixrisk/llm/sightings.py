@@ -131,6 +131,7 @@ def recurring_sightings(
         found = np.concatenate([marked(earliest, later), _unpacked(bucket["sightings"].filter(settled))])
         return pa.table(_blocks_by_document(found, buckets))
 
-    by_hash = texts.mapInArrow(scatter, _BLOCKS).groupBy("bucket")
+    # Where a sighting goes depends on its batch, so a task that is run again must see its rows in the same order.
+    by_hash = texts.sortWithinPartitions(DOCUMENT).mapInArrow(scatter, _BLOCKS).groupBy("bucket")
     by_document = by_hash.applyInArrow(gather, _BLOCKS).groupBy("bucket")
     return by_document.applyInArrow(_marks, "document bigint, variant bigint, marks binary")

@@ -136,7 +136,7 @@ def _keyed(docs: DataFrame) -> tuple[DataFrame, int]:
     total_bytes, ids_are_shared = per_id.agg(F.sum("size"), F.bool_or("shared")).first()
     # Where the id alone names a text, a constant variant saves eight bytes on every sighting.
     variant = text_hash if ids_are_shared else F.lit(0).cast("bigint")
-    return boxed(docs.withColumn("text", F.col("text")), document=document, variant=variant), total_bytes or 0
+    return boxed(docs, document=document, variant=variant), total_bytes or 0
 
 
 def remove_repeated_passages(

@@ -46,7 +46,8 @@ def plain_groups(rows: list[tuple]) -> list[tuple]:
     ]
     ids, counts = [row[0] for row in rows], np.bincount([a for a, _ in links], minlength=len(rows)).tolist()
     groups = lowest_in_component(len(rows), links, ids)
-    return [(own, n, group, own is not None and own == group) for own, n, group in zip(ids, counts, groups, strict=True)]
+    kept = [own is not None and own == group for own, group in zip(ids, groups, strict=True)]
+    return list(zip(ids, counts, groups, kept, strict=True))
 
 
 @pytest.mark.parametrize("block_rows", [2048, 64], ids=["one block", "regions and tiles"])

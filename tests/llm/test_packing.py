@@ -12,7 +12,13 @@ from tokenizers import Tokenizer
 
 from helixrisk.errors import InvalidInputError
 from helixrisk.llm import queries
-from helixrisk.llm.packing import assemble_sequences, cut_pieces, fullest_combination, minimum_slack_patterns, pack_pieces
+from helixrisk.llm.packing import (
+    assemble_sequences,
+    cut_pieces,
+    fullest_combination,
+    minimum_slack_patterns,
+    pack_pieces,
+)
 from helixrisk.llm.vocabulary import read_vocabulary
 from tests.llm.corpus import document, documents, in_order, odd_documents, with_clashing_columns
 from tests.support import rows, sample_dir, table_rows

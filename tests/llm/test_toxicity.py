@@ -47,8 +47,9 @@ def test_odd_rows_are_scored_from_their_text_alone(spark, model):
 
 
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
-    usual = [("low", 0.05, 0), ("low", 0.305, 1), ("high", 0.695, 0), ("high", 1.0, 1), ("fine", 0.1, 0), (None, 1.0, 0)]
-    scored = spark.createDataFrame([*usual * 20, ("rare", 0.9, 0)], "lang string, score double, toxic int")
+    usual = [("low", 0.05, 0), ("low", 0.305, 1), ("high", 0.695, 0), ("high", 1.0, 1), ("fine", 0.1, 0)]
+    unusual = [("rare", 0.9, 0), (None, 1.0, 0)]
+    scored = spark.createDataFrame(usual * 20 + unusual, "lang string, score double, toxic int")
     assert dict(calibrate_thresholds(scored).collect()) == {"low": 0.3, "high": 0.7, "fine": 0.5, "rare": 0.5}
 
 
