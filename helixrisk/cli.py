@@ -29,6 +29,7 @@ from helixrisk.session import build_session
 from helixrisk.sources.literature_service import LiteratureService
 from helixrisk.sources.published import publish
 from helixrisk.sources.tables import TABLES, Inputs
+from helixrisk.staging import scratch
 from helixrisk.streaming.genomes import analyse_landing_genomes, raise_toxic_alerts, track_signals
 from helixrisk.streaming.literature import track_pair_literature, track_publication_metadata
 from helixrisk.streaming.questions import answer_continuously
@@ -215,12 +216,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("helixrisk").setLevel(logging.INFO)
     job = COMMANDS[args.command]
+    spark = SparkSession.getActiveSession() or build_session(f"helixrisk {args.command}")
     try:
-        result = job(
-            **_job_arguments(job, args, SparkSession.getActiveSession() or build_session(f"helixrisk {args.command}"))
-        )
-        if isinstance(result, StreamingJob):
-            result.finish()
+        with scratch(spark):
+            result = job(**_job_arguments(job, args, spark))
+            if isinstance(result, StreamingJob):
+                result.finish()
     except VerificationError as failure:
         log.error("%s", failure)
         return VERIFICATION_FAILED

@@ -1,14 +1,11 @@
 """Joins in which one key may hold a third of the left side's rows."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helixrisk.sources import filesystem
-
-MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 STREAM_SALTS = 32
 
 
@@ -28,10 +25,11 @@ def join_stream(
 ) -> DataFrame:
     """An inner join to a stored table for stateful streams, which run without adaptive execution.
 
-    The table is broadcast if its files are small enough. Otherwise each key is salted over :data:`STREAM_SALTS` tasks.
+    The table is broadcast if it is small enough uncompressed. Otherwise each key is salted over :data:`STREAM_SALTS`
+    tasks.
     """
-    folders = {path.rpartition("/")[0] for path in stored.inputFiles()}
-    if sum(filesystem.total_bytes(stored.sparkSession, unquote(folder)) for folder in folders) <= max_broadcast_bytes:
+    (size,) = stored.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()
+    if size <= max_broadcast_bytes:
         return stream.join(F.broadcast(stored), list(keys))
     salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(STREAM_SALTS)))
     copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))

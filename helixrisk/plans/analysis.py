@@ -89,7 +89,7 @@ def analyse_genomes_live(inputs: Inputs, models: str, out: str, weights: Weights
     scorer = ModelFolder(inputs.spark, models).load_scorer()
     examples = prepared.examples(inputs, scorer.lookup)
     names = first_per_key(examples, ["row_id"], ["example_no"]).select(*PAIR_KEY)
-    pairs = with_evidence(names, prepared.evidence(inputs))
+    pairs = with_evidence(names, prepared.evidence(inputs)).select(*PAIR_KEY, *EVIDENCE_DETAILS)
 
     def work() -> DataFrame:
         genomes, candidates = together(inputs.spark, partial(profile_genomes, inputs), partial(staged, pairs))

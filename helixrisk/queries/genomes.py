@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helixrisk.functions.dates import utc_midnight
 from helixrisk.operators import cohort, findings, signals
-from helixrisk.operators.payload import build_payload
+from helixrisk.operators.payload import core_payload
 from helixrisk.plans import analysis, prepared
 from helixrisk.queries.release import RESCORING_DAY
 from helixrisk.queries.workspace import new_run
@@ -59,7 +59,7 @@ def vcf_reanalysis_changes(spark: SparkSession, data_dir: str, since: date = RES
     """The findings that appear, vanish or change their verdict through the scores delivered from ``since`` on."""
     inputs, out = new_run(spark, data_dir)
     earlier = prepared.predictions(inputs).where(F.col("scored_at") < utc_midnight(since))
-    return analysis.reanalyse_genomes(build_payload(earlier, prepared.evidence(inputs)), inputs, out)
+    return analysis.reanalyse_genomes(core_payload(earlier, prepared.evidence(inputs)), inputs, out)
 
 
 def vcf_evidence_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def test_files_of_many_chunks_load_whole_or_not_at_all(spark):
     assert tuples(GENOME_FILES.rows(unpacked)) == [(0, number, line) for number, line in enumerate(lines, 1)]
 
     table = "other,gene\n" + "".join(f"x,G{number}\n" for number in range(1, 10_001))
-    unpacked = EVIDENCE_FILES.unpack(frame(spark, "landed_files", files("x.csv", [table.encode(), f'{table}"'.encode()])))
+    sound_and_cut_off = files("x.csv", [table.encode(), table.encode() + b'"'])
+    unpacked = EVIDENCE_FILES.unpack(frame(spark, "landed_files", sound_and_cut_off))
     assert tuples(EVIDENCE_FILES.rows(unpacked), "record_no", "gene") == [(at, f"G{at}") for at in range(1, 10_001)]
     assert tuples(EVIDENCE_FILES.receipts(unpacked)) == [(0, 10_000, None), (1, 0, "open_quote")]
 

@@ -88,9 +88,9 @@ def test_a_correction_of_the_same_size_gives_a_new_release(spark, tmp_path, out)
 def test_the_release_keeps_every_column_of_both_inputs(spark, tmp_path, out):
     scores = [{**row, "Site": "lab", "run.name": "r1"} for row in SCORES]
     evidence = [{**row, "site": " ward ", "summary": "theirs", "odd `name`": "kept"} for row in EVIDENCE]
-    released = release.release_scores(Inputs(spark, deliver(tmp_path, scored_predictions=scores, evidence=evidence)), out)
-    columns = ("prediction_no", "scored_at", "Site", "`run.name`", "site_gold", "summary_gold", "`odd ``name```", "pmid")
-    assert tuples(released, *columns)[:2] == [
+    inputs = Inputs(spark, deliver(tmp_path, scored_predictions=scores, evidence=evidence))
+    extras = ("Site", "`run.name`", "site_gold", "summary_gold", "`odd ``name```")
+    assert tuples(release.release_scores(inputs, out), "prediction_no", "scored_at", *extras, "pmid")[:2] == [
         (2, NEW_YEAR, "lab", "r1", "ward", "theirs", "kept", "12345"),
         (3, NEW_YEAR, "lab", "r1", "", "", "", ""),
     ]

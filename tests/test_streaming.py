@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError
+from helixrisk.operators.joins import join_stream
 from helixrisk.operators.signals import line_tokens
 from helixrisk.queries import genomes_sql, quality_sql, streams_sql
 from helixrisk.sources.batches import read_batches
@@ -86,8 +87,10 @@ def test_batches_leave_no_scratch_behind(spark, inputs, out):
 
 
 def test_unknown_tokens_do_not_reach_the_alert_join(inputs, out, monkeypatch):
-    join = genomes.join_stream
-    monkeypatch.setattr(genomes, "join_stream", lambda tokens, *rest: join(tokens.observe("joined", F.count("*")), *rest))
+    def counting_join(tokens: DataFrame, *rest) -> DataFrame:
+        return join_stream(tokens.observe("joined", F.count("*")), *rest)
+
+    monkeypatch.setattr(genomes, "join_stream", counting_join)
     job = genomes.raise_toxic_alerts(inputs, out)
     job.finish()
     joined = sum(progress.observedMetrics["joined"][0] for progress in job.queries[0].recentProgress)
