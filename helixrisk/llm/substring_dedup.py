@@ -27,6 +27,7 @@ from helixrisk.llm.rows import boxed, unboxed, with_fields
 from helixrisk.llm.sightings import DOCUMENT, MIXER, SIGHTING, marked_starts, recurring_sightings
 from helixrisk.llm.texts import segments, text_bytes
 from helixrisk.operators.joins import skew_safe_join
+from helixrisk.operators.ranking import first_per_key
 
 # Perfect difference sets by period: the sparsest covers that exist.
 DIFFERENCE_COVERS = {
@@ -41,6 +42,7 @@ DIFFERENCE_COVERS = {
 # Shorter anchors would recur by chance in ordinary prose.
 MIN_ANCHOR_WORDS = 8
 TEXT_BYTES_PER_BUCKET = 8 << 20
+MAX_SEARCHED_COPIES = 100
 
 
 def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
@@ -126,17 +128,21 @@ def _cut(text: bytes, marks: bytes | None, window: int) -> dict:
     }
 
 
-def _keyed(docs: DataFrame) -> tuple[DataFrame, int]:
-    """The boxed rows with the ``document`` and ``variant`` that name and order their texts, and the bytes of text."""
+def _keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The boxed rows with the ``document`` and ``variant`` that order their texts; those to search; and their bytes."""
     document = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(HIGHEST))
     text_hash = F.xxhash64("text")
     per_id = docs.groupBy(document.alias("document")).agg(
-        F.sum(F.octet_length("text")).alias("size"), (F.min(text_hash) != F.max(text_hash)).alias("shared")
+        F.sum(F.octet_length("text")).alias("size"),
+        F.count("*").alias("rows"),
+        (F.min(text_hash) != F.max(text_hash)).alias("shared"),
     )
-    total_bytes, ids_are_shared = per_id.agg(F.sum("size"), F.bool_or("shared")).first()
+    total_bytes, most_rows, ids_are_shared = per_id.agg(F.sum("size"), F.max("rows"), F.bool_or("shared")).first()
     # Where the id alone names a text, a constant variant saves eight bytes on every sighting.
-    variant = text_hash if ids_are_shared else F.lit(0).cast("bigint")
-    return boxed(docs, document=document, variant=variant), total_bytes or 0
+    keyed = boxed(docs, document=document, variant=text_hash if ids_are_shared else F.lit(0).cast("bigint"))
+    # Every copy of a repeated row would send the same marks to one task, so a hot one is worth a shuffle to remove.
+    searched = first_per_key(keyed, DOCUMENT, ["document"]) if (most_rows or 0) > MAX_SEARCHED_COPIES else keyed
+    return keyed, searched, total_bytes or 0
 
 
 def remove_repeated_passages(
@@ -155,14 +161,14 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window holds at least one word.")
-    keyed, total_bytes = _keyed(docs)
+    keyed, searched, total_bytes = _keyed(docs)
     buckets = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes / text_bytes_per_bucket))
     sight = partial(_sightings, anchoring=Anchoring(window), buckets=buckets)
 
-    texts = keyed.select(*DOCUMENT, F.struct("row.text").alias("row"))
+    texts = searched.select(*DOCUMENT, F.struct("row.text").alias("row"))
     anchors = recurring_sightings(texts, sight, buckets, mark_earliest=True)
     # Both joins take whole rows, so that Spark serves them from one shuffle.
-    windows = recurring_sightings(skew_safe_join(keyed, anchors, DOCUMENT), sight, buckets, mark_earliest=False)
+    windows = recurring_sightings(skew_safe_join(searched, anchors, DOCUMENT), sight, buckets, mark_earliest=False)
     marked = skew_safe_join(keyed, windows, DOCUMENT, "left")
 
     spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))

@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 
 from helixrisk.llm import sightings
 from helixrisk.llm.hamming import signed
-from helixrisk.llm.substring_dedup import DIFFERENCE_COVERS, Anchoring, remove_repeated_passages
+from helixrisk.llm.substring_dedup import DIFFERENCE_COVERS, MAX_SEARCHED_COPIES, Anchoring, remove_repeated_passages
 from tests.llm.corpus import document, documents, in_order, listed, odd_documents, prose, with_clashing_columns
 
 
@@ -56,10 +56,12 @@ def test_removal_equals_brute_force_across_batches_and_buckets(spark, configure,
     assert outcome(cleaned) == plain_removal(records, window)
 
 
-def test_odd_rows_equal_brute_force(spark):
-    cleaned = remove_repeated_passages(with_clashing_columns(documents(spark, odd_documents())))
+@pytest.mark.parametrize("repeats", [0, 3 * MAX_SEARCHED_COPIES])
+def test_odd_rows_equal_brute_force(spark, repeats):
+    records = odd_documents() + [document(3000, prose("own", 9) + " " + prose("copied", 30))] * repeats
+    cleaned = remove_repeated_passages(with_clashing_columns(documents(spark, records)))
     assert {"marks", "kept", "variant", "a.b"} <= set(cleaned.columns)
-    assert outcome(cleaned) == plain_removal(odd_documents(), 20)
+    assert outcome(cleaned) == plain_removal(records, 20)
 
 
 def test_all_but_the_passage_is_kept_byte_for_byte(spark):
