@@ -94,7 +94,8 @@ class UpsertTable(AppendTable):
 
     def _parts(self) -> dict[str, list[list[str]]]:
         """Per bucket and level, the folders in force, relative to the table's."""
-        return _last_layout(self.spark, self.folder).get("parts", {})
+        layout = _last_layout(self.spark, self.folder)
+        return layout["parts"] if layout else {}
 
     def _rows(self, parts: Sequence[str]) -> DataFrame:
         return self._scan([f"{self.folder}/{part}" for part in parts], f"{self.schema}, _batch bigint")
