@@ -18,7 +18,7 @@ from helixrisk.llm.text_cnn import TextCnn, hashed_words, train_text_cnn
 from helixrisk.llm.texts import text_bytes
 from helixrisk.llm.workers import per_worker
 from helixrisk.operators.joins import skew_safe_join
-from helixrisk.operators.ranking import first_per_key, top_per_key
+from helixrisk.operators.ranking import first_per_key
 from helixrisk.staging import staged
 
 DEFAULT_THRESHOLD = 0.5
@@ -55,30 +55,37 @@ def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "lang", "text").join(F.broadcast(verdicts) if few else verdicts, "doc_id")
 
 
+def _chosen_draws(sizes: DataFrame, totals: dict[int, int], max_examples: int, max_bytes: int) -> dict[int, list[int]]:
+    """Per class the lowest draws that fit both bounds. Only about twice as many as can be taken are collected."""
+    in_class = F.when(F.col("toxic") == 1, totals.get(1, 0)).otherwise(totals.get(0, 0))
+    shortlist = sizes.where((F.col("draw") / 2.0**64 + 0.5) * in_class < 2 * max_examples + 100)
+    chosen, spent = {}, Counter()
+    for toxic, draw, size in sorted(shortlist.collect()):
+        if len(chosen.get(toxic, ())) < max_examples and spent[toxic] + size <= max_bytes:
+            chosen.setdefault(toxic, []).append(draw)
+            spent[toxic] += size
+    return chosen
+
+
 def _fit_scorer(labelled: DataFrame, max_examples: int, max_bytes: int, epochs: int, seed: int) -> TextCnn | float:
     drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "toxic", "text"))
     sizes = staged(drawn.groupBy("toxic", "draw").agg(F.zeroifnull(F.max(F.octet_length("text"))).alias("size")))
-    chosen, spent = [], Counter()
-    for toxic, draw, size, _ in sorted(top_per_key(sizes, ["toxic"], ["draw"], max_examples // 2).collect()):
-        if spent[toxic] + size <= max_bytes // 2:
-            chosen.append(draw)
-            spent[toxic] += size
-    if len(spent) < 2:
-        return float(1 in spent)
+    totals = dict(sizes.groupBy("toxic").count().collect())
+    chosen = _chosen_draws(sizes, totals, max_examples // 2, max_bytes // 2)
+    if len(chosen) < 2:
+        return float(1 in chosen)
 
     @F.arrow_udf("binary")
     def words(texts: pa.Array) -> pa.Array:
         return pa.array([slots.tobytes() for slots in hashed_words(texts.to_pylist())], pa.binary())
 
-    wanted = F.broadcast(labelled.sparkSession.createDataFrame(pa.table({"draw": chosen})))
+    wanted = F.broadcast(labelled.sparkSession.createDataFrame(pa.table({"draw": chosen[0] + chosen[1]})))
     sample = drawn.join(wanted, "draw").dropDuplicates(["draw", "toxic"])
     examples = sample.select("draw", "toxic", words(text_bytes(sample)).alias("words")).toArrow().sort_by("draw")
     texts = [np.frombuffer(slots, np.int32) for slots in examples["words"].to_pylist()]
-    labels = examples["toxic"].to_numpy()
-    network = train_text_cnn(texts, labels, epochs, seed)
+    network = train_text_cnn(texts, examples["toxic"].to_numpy(), epochs, seed)
     # The classes were sampled at different rates; this restores the odds that they have among all labelled texts.
-    totals, sampled = dict(sizes.groupBy("toxic").count().collect()), np.bincount(labels)
-    network.output[-1] += math.log(totals[1] / sampled[1]) - math.log(totals[0] / sampled[0])
+    network.output[-1] += math.log(totals[1] / len(chosen[1])) - math.log(totals[0] / len(chosen[0]))
     return network
 
 
