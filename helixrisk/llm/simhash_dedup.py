@@ -15,6 +15,7 @@ from xxhash import xxh64_intdigest
 
 from helixrisk.llm.groups import with_leaders
 from helixrisk.llm.hamming import BITS, MAX_CELL_ROWS, blocks_of_bits, close_pairs, signed
+from helixrisk.llm.ranges import HIGHEST
 from helixrisk.llm.rows import boxed, constant, unboxed
 from helixrisk.llm.texts import segments, text_bytes
 from helixrisk.operators.joins import skew_safe_join
@@ -83,7 +84,7 @@ def linked_fingerprints(
 
 def _identity() -> Column:
     """Tells rows apart and orders them: by ``doc_id`` with null last, then by a hash of the text."""
-    return F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS variant)")
+    return F.expr(f"struct(coalesce(doc_id, {HIGHEST}L) AS place, xxhash64(text) AS variant, doc_id)")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
@@ -118,6 +119,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     A hash of the text decides between rows that share that id.
     """
     _, leaders = _grouped(docs, shingle_words, max_distance)
-    distinct = first_per_key(boxed(docs, identity=_identity()), ["identity"], ["identity"])
-    kept = leaders.where("first = leader").selectExpr("leader AS identity")
-    return unboxed(distinct.join(kept, "identity", "left_semi"))
+    # With plain columns as its key, the join can use the shuffle that removed repeated rows.
+    key = {name: _identity()[name] for name in ("place", "variant")}
+    distinct = first_per_key(boxed(docs, **key), list(key), ["place"])
+    return unboxed(distinct.join(leaders.where("first = leader").select("leader.*"), list(key), "left_semi"))

@@ -49,6 +49,12 @@ def test_one_row_of_each_group_stays(spark, records):
     assert listed(kept, "doc_id", "identity") == in_order((doc_id, "theirs") for doc_id in leaders.values())
 
 
+def test_texts_are_shuffled_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_duplicates(spark.read.parquet(f"{sample_dir('sf0.001')}/documents.parquet"))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(place") == 2
+
+
 @pytest.mark.parametrize(("distance", "index_segments", "max_cell_rows"), [(2, 2, 60), (5, 3, 1024), (0, 2, 1024)])
 def test_the_index_finds_every_pair_even_in_crowded_cells(spark, distance, index_segments, max_cell_rows):
     draw = random.Random(3)
