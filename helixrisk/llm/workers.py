@@ -1,5 +1,6 @@
 """What the Python side of a task needs: batches of bounded size, and models that are shipped and built once."""
 
+import zlib
 from collections.abc import Callable
 
 from pyspark import cloudpickle
@@ -20,12 +21,12 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
 
     Whatever ``build`` refers to is broadcast, so it must have a bounded size.
     """
-    shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
+    shared = spark.sparkContext.broadcast({"recipe": zlib.compress(cloudpickle.dumps(build), 1)})
 
     def built() -> T:
         state = shared.value
         if "result" not in state:
-            state["result"] = cloudpickle.loads(state["recipe"])()
+            state["result"] = cloudpickle.loads(zlib.decompress(state["recipe"]))()
             del state["recipe"]
         return state["result"]
 
