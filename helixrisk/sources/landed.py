@@ -10,7 +10,6 @@ import csv
 import gzip
 import io
 import pickle
-import re
 import sys
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
@@ -34,8 +33,8 @@ ROWS, RECEIPTS = "row", "receipt"
 ROWS_PER_BATCH = 4096
 CHUNK_CHARACTERS = 1 << 20
 
-# Lone surrogates never come out of UTF-8, so they are safe as markers in decoded text.
-_END_OF_FILE, _BARE_RETURN = chr(0xD800), chr(0xD801)
+# A lone surrogate never comes out of UTF-8, so it is safe as a marker in decoded text.
+_END_OF_FILE = chr(0xD800)
 
 
 class RejectedFile(Exception):
@@ -58,17 +57,14 @@ def file_kind() -> Column:
 
 
 def _csv_records(content: bytes) -> Iterator[list[str]]:
-    """The non-empty records. Only LF and CRLF end a line, and an open quote at the end rejects the file."""
+    """The non-empty records. LF, CRLF and a bare CR end a line, and an open quote at the end rejects the file."""
     csv.field_size_limit(sys.maxsize)
-    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="\n")
-    masked = re.search(rb"\r(?!\n)", content) is not None
-    if masked:
-        lines = (re.sub(r"\r(?!\n)", _BARE_RETURN, line) for line in lines)
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
     try:
         for record in filter(None, csv.reader(chain(lines, [_END_OF_FILE + ","]))):
             if record == [_END_OF_FILE, ""]:
                 return
-            yield [cell.replace(_BARE_RETURN, "\r") for cell in record] if masked else record
+            yield record
     except UnicodeDecodeError:
         raise RejectedFile("invalid_utf8") from None
     raise RejectedFile("open_quote")

@@ -11,7 +11,7 @@ from helixrisk.queries import genomes_sql, literature_sql, release_sql
 from helixrisk.sources.tables import EVIDENCE_TEXT
 from tests.support import sql_rows, table_rows
 
-_CSV_FIELD = re.compile(r'(?:"((?:[^"]|"")*+)"|(?!"))((?:[^,\r\n]|\r(?!\n))*+)(,|\r?\n|\Z)')
+_CSV_FIELD = re.compile(r'(?:"((?:[^"]|"")*+)"|(?!"))([^,\r\n]*)(,|\r\n|\r|\n|\Z)')
 
 
 def clean(text: str | None) -> str:

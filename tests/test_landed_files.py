@@ -40,6 +40,13 @@ def test_random_csv_bytes(spark, tmp_path):
     assert_same_rows(rows(quality.evidence_csv_ingest(spark, folder)), brute_force.landed_evidence(folder))
 
 
+def test_every_kind_of_line_end_closes_a_record_except_inside_quotes(spark, tmp_path):
+    content = b'gene,notes\rA,"one\rtwo"\r\r"B"2,x\r\nC,y\nD\r'
+    loaded = quality.evidence_csv_ingest(spark, deliver(tmp_path, landed_files=files("x.csv", [content])))
+    expected = [(1, "A", "one\rtwo"), (2, "B2", "x"), (3, "C", "y"), (4, "D", "")]
+    assert tuples(loaded, "record_no", "gene", "notes") == expected
+
+
 def test_each_rejection_has_its_reason(spark):
     evidence = {
         None: "empty",
