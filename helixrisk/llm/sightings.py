@@ -3,11 +3,17 @@
 A *sighting* is a hash (``key`` and ``bucket``) with the place where it was seen. Sightings travel in packed blocks, one
 per batch and bucket. Each task settles its own repeats first and forwards one sighting of each, so a passage in a third
 of all documents sends its reducer about one record per task.
+
+Buckets grow in number with the corpus and batches do not grow in size, so at some terabytes a block would hold a single
+sighting. Past :data:`MAX_FAN_OUT` buckets, a batch is therefore split only into runs of buckets, and further shuffles
+regroup each run's blocks and split them more finely. One such step serves about 130 TB.
 """
 
+import math
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from functools import reduce
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +24,7 @@ from helixrisk.llm.texts import cut_bytes
 DOCUMENT = ["document", "variant"]
 SIGHTING = np.dtype([("key", "<u8"), ("bucket", "<u4"), ("document", "<i8"), ("variant", "<i8"), ("start", "<i4")])
 MAX_HELD_SIGHTINGS = 1 << 16
+MAX_FAN_OUT = 1 << 12
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _BLOCKS = "bucket bigint, settled boolean, sightings binary"
@@ -69,12 +76,14 @@ def _blocks(buckets: list[int], settled: bool, blocks: list[bytes]) -> pa.Record
     return pa.record_batch(columns, ["bucket", "settled", "sightings"])
 
 
-def _open_blocks(sightings: np.ndarray) -> pa.RecordBatch:
-    """Sightings in one block per bucket."""
+def _open_blocks(sightings: np.ndarray, span: int) -> pa.RecordBatch:
+    """Sightings in one block per run of ``span`` buckets, sent to one of the run that does not depend on row order."""
     ordered = _sorted(sightings, "bucket")
-    firsts = np.flatnonzero(_run_starts(ordered["bucket"]))
+    runs = ordered["bucket"] // span
+    firsts = np.flatnonzero(_run_starts(runs))
     blocks = [_packed(ordered[low:high]) for low, high in pairwise([*firsts, len(ordered)])]
-    return _blocks(ordered["bucket"][firsts].tolist(), False, blocks)
+    salt = zlib.crc32(np.array([ordered["document"].sum(), ordered["start"].sum()])) % span
+    return _blocks([run * span + salt for run in runs[firsts].tolist()], False, blocks)
 
 
 def _settled_block(sightings: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -85,12 +94,30 @@ def _settled_block(sightings: np.ndarray, buckets: int) -> pa.RecordBatch:
     return _blocks([zlib.crc32(block) % buckets], True, [block])
 
 
-def _blocks_by_document(sightings: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _blocks_by_document(sightings: np.ndarray, buckets: int, span: int) -> pa.RecordBatch:
     """Marked sightings on their way back: the bucket now follows the document."""
     ordered = _sorted(sightings, "document")
     ordered["key"] = 0
     ordered["bucket"] = ((ordered["document"] ^ ordered["variant"]).view(np.uint64) * MIXER >> 32) % buckets
-    return _open_blocks(ordered)
+    return _open_blocks(ordered, span)
+
+
+def bucket_spans(buckets: int) -> list[int]:
+    """How many buckets a block serves in each shuffle, down to one, in the fewest steps that the fan-out allows."""
+    steps = next(steps for steps in count(1) if buckets <= MAX_FAN_OUT**steps)
+    fan_out = math.ceil(buckets ** (1 / steps))
+    return [fan_out**step for step in reversed(range(steps))]
+
+
+def _regrouped(blocks: DataFrame, span: int) -> DataFrame:
+    """Open blocks split into finer runs of ``span`` buckets; settled ones stay as they are."""
+
+    def split(group: pa.Table) -> pa.Table:
+        settled = group["settled"].to_numpy()
+        finer = _open_blocks(_unpacked(group["sightings"].filter(~settled)), span)
+        return pa.concat_tables([pa.table(finer), group.filter(settled)])
+
+    return blocks.groupBy("bucket").applyInArrow(split, _BLOCKS)
 
 
 def _marks(bucket: pa.Table) -> pa.Table:
@@ -107,6 +134,7 @@ def recurring_sightings(
 
     ``sight`` gives the sightings of a batch of ``texts``. With ``mark_earliest``, that earlier place is marked as well.
     """
+    span, *finer_spans = bucket_spans(buckets)
 
     def marked(earliest: np.ndarray, later: np.ndarray) -> np.ndarray:
         return np.concatenate([earliest, later]) if mark_earliest else later
@@ -115,23 +143,24 @@ def recurring_sightings(
         held = np.empty(0, SIGHTING)
         for batch in filter(len, batches):
             single, earliest, later = _split_repeats(sight(batch))
-            yield _open_blocks(single)
+            yield _open_blocks(single, span)
             *still_held, overtaken = _split_repeats(np.concatenate([held, earliest]))
             held = np.concatenate(still_held)
             if len(settled := np.concatenate([marked(earliest, later), overtaken])):
                 yield _settled_block(settled, buckets)
             if len(held) > MAX_HELD_SIGHTINGS:
-                yield _open_blocks(held)
+                yield _open_blocks(held, span)
                 held = held[:0]
-        yield _open_blocks(held)
+        yield _open_blocks(held, span)
 
     def gather(bucket: pa.Table) -> pa.Table:
         settled = bucket["settled"].to_numpy()
         _, earliest, later = _split_repeats(_unpacked(bucket["sightings"].filter(~settled)))
         found = np.concatenate([marked(earliest, later), _unpacked(bucket["sightings"].filter(settled))])
-        return pa.table(_blocks_by_document(found, buckets))
+        return pa.table(_blocks_by_document(found, buckets, span))
 
     # Where a sighting goes depends on its batch, so a task that is run again must see its rows in the same order.
-    by_hash = texts.sortWithinPartitions(DOCUMENT).mapInArrow(scatter, _BLOCKS).groupBy("bucket")
-    by_document = by_hash.applyInArrow(gather, _BLOCKS).groupBy("bucket")
+    scattered = texts.sortWithinPartitions(DOCUMENT).mapInArrow(scatter, _BLOCKS)
+    by_hash = reduce(_regrouped, finer_spans, scattered).groupBy("bucket")
+    by_document = reduce(_regrouped, finer_spans, by_hash.applyInArrow(gather, _BLOCKS)).groupBy("bucket")
     return by_document.applyInArrow(_marks, "document bigint, variant bigint, marks binary")

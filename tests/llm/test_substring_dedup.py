@@ -7,7 +7,13 @@ from xxhash import xxh64_intdigest
 
 from helixrisk.llm import sightings
 from helixrisk.llm.hamming import signed
-from helixrisk.llm.substring_dedup import DIFFERENCE_COVERS, MAX_SEARCHED_COPIES, Anchoring, remove_repeated_passages
+from helixrisk.llm.substring_dedup import (
+    DIFFERENCE_COVERS,
+    MAX_SEARCHED_COPIES,
+    TEXT_BYTES_PER_BUCKET,
+    Anchoring,
+    remove_repeated_passages,
+)
 from tests.llm.corpus import document, documents, in_order, listed, odd_documents, prose, with_clashing_columns
 
 
@@ -56,6 +62,20 @@ def test_removal_equals_brute_force_across_batches_and_buckets(spark, configure,
     assert outcome(cleaned) == plain_removal(records, window)
 
 
+def test_regrouping_in_several_steps_loses_no_passage(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+    monkeypatch.setattr(sightings, "MAX_FAN_OUT", 4)
+    records, bucket_bytes = patchwork(20), 4000
+    assert len(sightings.bucket_spans(sum(len(row["text"]) for row in records) // bucket_bytes)) == 3
+    cleaned = remove_repeated_passages(documents(spark, records), text_bytes_per_bucket=bucket_bytes)
+    assert outcome(cleaned) == plain_removal(records, 20)
+
+
+@pytest.mark.parametrize(("text_bytes", "spans"), [(30 * 10**9, [1]), (10**12, [346, 1]), (10**14, [3453, 1])])
+def test_a_hundred_terabytes_need_one_regrouping(text_bytes, spans):
+    assert sightings.bucket_spans(text_bytes // TEXT_BYTES_PER_BUCKET) == spans
+
+
 @pytest.mark.parametrize("repeats", [0, 3 * MAX_SEARCHED_COPIES])
 def test_odd_rows_equal_brute_force(spark, repeats):
     records = odd_documents() + [document(3000, prose("own", 9) + " " + prose("copied", 30))] * repeats
