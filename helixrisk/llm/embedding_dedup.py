@@ -6,8 +6,12 @@ derived from the wanted recall have their cosine computed.
 
 A window holds a fixed share of all vectors, so counting over a whole label would be quadratic. A label that outgrows a
 block is therefore cut into *regions* by the signs of further projections, in enough independent passes that a close
-pair shares a region in one of them. A region that is still too large, as a hot group of near copies makes it, is
-tiled into pairs of blocks. A task returns link counts and a spanning forest, never the pairs themselves.
+pair shares a region in one of them. A region that is still too large is tiled into pairs of blocks. A task returns link
+counts and a spanning forest, never the pairs themselves.
+
+No projection divides a hot group of near copies. But all vectors within half the threshold's angle of its centre, its
+*core*, link with each other by the triangle inequality. Their links are therefore a sum, and they are searched only
+against the vectors outside the core, which makes the work for such a group linear in its size.
 """
 
 import math
@@ -17,18 +21,25 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.llm.groups import with_leaders
+from helixrisk.llm.workers import per_worker
 from helixrisk.operators.components import lowest_reachable
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.staging import staged
 
 # Half the width of a window, in standard deviations of the projected gap of a pair at the threshold.
 WINDOW_DEVIATIONS = 2.0
+# These two bound the sample that is collected and the centres that are broadcast. Cores change the work, not the links.
+CORE_SAMPLE_ROWS = 2048
+MAX_CORES = 256
+_MIN_CORE_SAMPLES = 3
+_ROUNDING_MARGIN = 1e-9
 _QUERIES_PER_STEP = 64
 _REGION = ["label", "dimension", "pass_no", "region"]
+_CORE = ["label", "dimension", "core"]
 
 
 @dataclass(frozen=True)
@@ -49,6 +60,11 @@ class CollisionSearch:
     def half_window(self) -> float:
         return WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.threshold)
 
+    @property
+    def core_cosine(self) -> float:
+        """Two vectors that both have this cosine with a third are certain to link."""
+        return math.sqrt((1 + self.threshold) / 2) + _ROUNDING_MARGIN
+
     @property
     def min_collisions(self) -> int:
         """The highest count that a pair at the threshold falls short of with half the miss rate at most."""
@@ -78,8 +94,50 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    rescaled = _rescaled(vectors)
+    return rescaled / np.linalg.norm(rescaled, axis=1, keepdims=True)
+
+
+def _core_centres(classes: DataFrame, search: CollisionSearch) -> dict[int, np.ndarray]:
+    """By dimension, the unit centres of the groups that a sample shows to outgrow a block, densest first."""
+    total = classes.count()
+    if total <= search.block_rows:
+        return {}
+    sample = classes.orderBy("node").limit(CORE_SAMPLE_ROWS).select("dimension", "vector").toArrow()
+    needed = max(_MIN_CORE_SAMPLES, search.block_rows * len(sample) / total)
+    sums: dict[int, list[np.ndarray]] = {}
+    for dimension in sample["dimension"].unique().to_pylist():
+        units = _units(_matrix(sample.filter(pc.field("dimension") == dimension)["vector"]))
+        close = units @ units.T >= search.threshold
+        while sum(map(len, sums.values())) < MAX_CORES and (sizes := close.sum(axis=1)).max() >= needed:
+            members = np.flatnonzero(close[sizes.argmax()])
+            sums.setdefault(dimension, []).append(units[members].sum(axis=0))
+            close[members] = close[:, members] = False
+    return {dimension: _units(np.array(each)) for dimension, each in sums.items()}
+
+
+def _core(classes: DataFrame, search: CollisionSearch) -> Column:
+    """The number of the first centre whose core holds the ``vector``, or null."""
+    centres = _core_centres(classes, search)
+    if not centres:
+        return F.lit(None).cast("bigint")
+    shared = per_worker(classes.sparkSession, lambda: centres)
+
+    @F.arrow_udf("bigint")
+    def core(vectors: pa.Array) -> pa.Array:
+        dimensions, found = pc.list_value_length(vectors).to_numpy(), np.full(len(vectors), -1)
+        for dimension in shared().keys() & set(dimensions.tolist()):
+            rows = np.flatnonzero(dimensions == dimension)
+            inside = _units(_matrix(vectors.take(rows))) @ shared()[dimension].T >= search.core_cosine
+            found[rows] = np.where(inside.any(axis=1), inside.argmax(axis=1), -1)
+        return pa.array(found, mask=found < 0)
+
+    return core("vector")
+
+
 def _with_regions(classes: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Add each vector's ``regions``, one per pass."""
+    """Add each vector's ``regions``, one per pass, and its ``core``."""
 
     @F.arrow_udf("array<bigint>")
     def regions(vectors: pa.Array, label_sizes: pa.Array) -> pa.Array:
@@ -96,18 +154,37 @@ def _with_regions(classes: DataFrame, search: CollisionSearch) -> DataFrame:
         return pa.array(found, pa.list_(pa.int64()))
 
     sized = skew_safe_join(classes, classes.groupBy("label", "dimension").count(), ["label", "dimension"])
-    return sized.select("node", "copies", "label", "dimension", "vector", regions("vector", "count").alias("regions"))
+    places = regions("vector", "count").alias("regions"), _core(classes, search).alias("core")
+    return sized.select("node", "copies", "label", "dimension", "vector", *places)
+
+
+def _crowded_regions(members: DataFrame, block_rows: int) -> DataFrame:
+    """Regions that outgrow a block: the largest core in each, the blocks that it fills, and those of the rest."""
+    largest = F.expr("max(struct(count, core)) FILTER (WHERE core IS NOT NULL) AS main")
+    sizes = members.groupBy(*_REGION, "core").count().groupBy(_REGION).agg(F.sum("count").alias("rows"), largest)
+    return sizes.where(F.col("rows") > block_rows).selectExpr(
+        *_REGION,
+        "main.core AS main_core",
+        f"ceil(zeroifnull(main.count) / {block_rows}) AS core_blocks",
+        f"ceil((rows - zeroifnull(main.count)) / {block_rows}) AS loose_blocks",
+    )
 
 
 def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Send each vector to every pair of blocks (``low``, ``high``) of its regions that includes its own ``block``."""
+    """Send each vector to the pairs of blocks (``low``, ``high``) of its regions that include its own ``block``.
+
+    The blocks of a region's largest core are numbered last and are not paired with each other.
+    """
     members = placed.selectExpr("*", "posexplode(regions) AS (pass_no, region)")
-    sizes = members.groupBy(_REGION).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    in_core, draw = F.col("core") == F.col("main_core"), F.xxhash64("node")
+    loose, dense = F.ifnull("loose_blocks", F.lit(1)), F.zeroifnull("core_blocks")
+    block = F.when(in_core, loose + F.pmod(draw, dense)).otherwise(F.pmod(draw, loose))
+    partners = F.when(in_core, loose).otherwise(loose + dense)
     return (
-        skew_safe_join(members, staged(sizes.where("blocks > 1")), _REGION, "left")
-        .fillna({"blocks": 1})
-        .selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
-        .selectExpr("* EXCEPT (blocks, partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        skew_safe_join(members, staged(_crowded_regions(members, block_rows)), _REGION, "left")
+        .where(partners > 0)
+        .select(*members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
+        .selectExpr("* EXCEPT (partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
 
 
@@ -127,7 +204,7 @@ def count_collisions(queries: np.ndarray, stored: np.ndarray, half_window: float
 
 
 def _tile_links(tile: pa.Table, search: CollisionSearch) -> tuple[np.ndarray, np.ndarray]:
-    """The linked rows of one tile. A pair belongs to the first pass in which it shares a region."""
+    """The linked rows of one tile. A pair belongs to its core, or else to the first pass that gives it a region."""
     pass_no, low, high = (tile[name][0].as_py() for name in ("pass_no", "low", "high"))
     queries, stored = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     vectors = _rescaled(_matrix(tile["vector"]))
@@ -141,6 +218,9 @@ def _tile_links(tile: pa.Table, search: CollisionSearch) -> tuple[np.ndarray, np
     passing, queries, stored = passing[rows][:, columns], queries[rows], stored[columns]
     for earlier in _matrix(tile["regions"]).T[:pass_no]:
         passing &= earlier[queries, None] != earlier[stored]
+    if tile["core"].null_count < len(tile):
+        cores = tile["core"].fill_null(-1).to_numpy()
+        passing &= (cores[queries, None] != cores[stored]) | (cores[stored] < 0)
 
     cosines = vectors[queries] @ vectors[stored].T / np.outer(norms[queries], norms[stored])
     left, right = np.nonzero(passing & (cosines >= search.threshold))
@@ -160,6 +240,13 @@ def _linked(tiles: DataFrame, search: CollisionSearch) -> DataFrame:
     return tiles.groupBy(*_REGION, "low", "high").applyInArrow(summarise, "node string, root string, links bigint")
 
 
+def _linked_in_cores(placed: DataFrame) -> DataFrame:
+    """What :func:`_linked` gives for a tile, for each core: a member links to all the rows of the others."""
+    members = placed.where("core IS NOT NULL").select("node", "copies", *_CORE)
+    cores = members.groupBy(_CORE).agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    return skew_safe_join(members, cores, _CORE).selectExpr("node", "root", "rows - copies AS links")
+
+
 def near_duplicate_vectors(embeddings: DataFrame, search: CollisionSearch | None = None) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links reach) and ``kept``.
 
@@ -182,7 +269,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CollisionSearch | None
         .agg(F.any_value("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first"))
     )
     search = search or CollisionSearch()
-    linked = staged(_linked(_tiles(staged(_with_regions(classes, search)), search.block_rows), search))
+    placed = staged(_with_regions(classes, search))
+    linked = staged(_linked(_tiles(placed, search.block_rows), search).union(_linked_in_cores(placed)))
 
     groups = with_leaders(classes.select("node", "first", "copies"), linked.select("node", "root"))
     totals = groups.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

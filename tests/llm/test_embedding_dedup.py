@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from helixrisk.llm import embedding_dedup
 from helixrisk.llm.embedding_dedup import CollisionSearch, count_collisions, near_duplicate_vectors
 from tests.llm.corpus import in_order, listed, lowest_in_component, with_clashing_columns
 
@@ -58,6 +59,33 @@ def test_links_and_groups_equal_brute_force(spark, block_rows):
     assert listed(found, "vec_id", "n_links", "component_id", "kept") == in_order(plain_groups(rows))
 
 
+def test_cores_and_their_fringes_equal_brute_force(spark):
+    random = np.random.default_rng(8)
+    # Two groups that touch each other, each with vectors from the middle of its core to well beyond the threshold.
+    centres = random.normal(size=16) + random.normal(0, 0.15, (2, 16))
+    cloud = centres[random.integers(0, 2, 500)] + random.normal(size=(500, 16)) * random.uniform(0, 0.5, (500, 1)) ** 2
+    rows = [(at, vector.tolist(), int(at % 5 == 0)) for at, vector in enumerate([*cloud, *cloud[:40]])]
+    rows += [(1000 + at, [1.0, at / 1000], 0) for at in range(80)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), CollisionSearch(block_rows=64))
+    assert listed(found, "vec_id", "n_links", "component_id", "kept") == in_order(plain_groups(rows))
+
+
+def test_a_hot_group_of_near_copies_is_not_paired_with_itself(spark, monkeypatch):
+    sent, linked = [], embedding_dedup._linked
+
+    def counting(tiles, search):
+        sent.append(tiles.count())
+        return linked(tiles, search)
+
+    monkeypatch.setattr(embedding_dedup, "_linked", counting)
+    random, search = np.random.default_rng(9), CollisionSearch(block_rows=64)
+    vectors = [*(1 + random.normal(0, 0.02, (3000, 16))), *random.normal(size=(20, 16))]
+    rows = [(at, vector.tolist(), 0) for at, vector in enumerate(vectors)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), search)
+    assert listed(found, "component_id", "n_links") == [(0, 2999)] * 3000 + [(at, 0) for at in range(3000, 3020)]
+    assert sent[0] <= 2 * len(rows) * search.region_plan(len(rows))[0]
+
+
 def test_collisions_are_the_lines_on_which_a_pair_is_close():
     queries, stored = np.random.default_rng(6).integers(-8, 8, (2, 150, 7)).astype(float)
     assert np.array_equal(count_collisions(queries, stored, 2), (np.abs(queries[:, None] - stored) <= 2).sum(axis=2))
