@@ -90,8 +90,8 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Each row times a power of two, which is exact and keeps its squares from overflowing or vanishing."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    """Each row as doubles times a power of two, which is exact and keeps its squares from overflowing or vanishing."""
+    return np.ldexp(vectors.astype(np.float64, copy=False), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -184,7 +184,12 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
         skew_safe_join(members, staged(_crowded_regions(members, block_rows)), _REGION, "left")
         .where(partners > 0)
         .select(*members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
-        .selectExpr("* EXCEPT (partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        .selectExpr(
+            "* EXCEPT (partner, regions)",
+            "slice(regions, 1, pass_no) AS earlier_regions",
+            "least(block, partner) AS low",
+            "greatest(block, partner) AS high",
+        )
     )
 
 
@@ -205,7 +210,7 @@ def count_collisions(queries: np.ndarray, stored: np.ndarray, half_window: float
 
 def _tile_links(tile: pa.Table, search: CollisionSearch) -> tuple[np.ndarray, np.ndarray]:
     """The linked rows of one tile. A pair belongs to its core, or else to the first pass that gives it a region."""
-    pass_no, low, high = (tile[name][0].as_py() for name in ("pass_no", "low", "high"))
+    low, high = (tile[name][0].as_py() for name in ("low", "high"))
     queries, stored = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     vectors = _rescaled(_matrix(tile["vector"]))
     norms = np.linalg.norm(vectors, axis=1)
@@ -216,7 +221,7 @@ def _tile_links(tile: pa.Table, search: CollisionSearch) -> tuple[np.ndarray, np
         passing = np.triu(passing, 1)
     rows, columns = passing.any(axis=1), passing.any(axis=0)
     passing, queries, stored = passing[rows][:, columns], queries[rows], stored[columns]
-    for earlier in _matrix(tile["regions"]).T[:pass_no]:
+    for earlier in _matrix(tile["earlier_regions"]).T:
         passing &= earlier[queries, None] != earlier[stored]
     if tile["core"].null_count < len(tile):
         cores = tile["core"].fill_null(-1).to_numpy()
@@ -260,7 +265,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CollisionSearch | None
         " AND array_size(array_compact(vector)) = array_size(vector) AND exists(vector, x -> x != 0)"
     )
     digest = "format_string('%016x%016x', xxhash64(0, label, vector), xxhash64(1, label, vector))"
-    rows = embeddings.selectExpr("vec_id", "label", "cast(embedding AS array<double>) AS vector").selectExpr(
+    # Single-precision vectors are shuffled as they are and widened only inside the tasks.
+    kind = "float" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    rows = embeddings.selectExpr("vec_id", "label", f"cast(embedding AS array<{kind}>) AS vector").selectExpr(
         "*", "array_size(vector) AS dimension", f"if({usable}, {digest}, NULL) AS node"
     )
     classes = staged(

@@ -59,6 +59,16 @@ def test_links_and_groups_equal_brute_force(spark, block_rows):
     assert listed(found, "vec_id", "n_links", "component_id", "kept") == in_order(plain_groups(rows))
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    # Consecutive floats whose cosines with the first axis straddle the threshold, closer than floats can tell.
+    slope = np.float32(math.tan(math.acos(0.98)))
+    slopes = slope + np.spacing(slope) * np.arange(-4, 5, dtype=np.float32)
+    rows = [(at, [1.0, value], 0) for at, value in enumerate([0.0, *slopes.tolist()])]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA.replace("double", "float")))
+    expected = in_order(plain_groups(rows))
+    assert 0 < expected[0][1] < len(slopes) and listed(found, "vec_id", "n_links", "component_id", "kept") == expected
+
+
 def test_cores_and_their_fringes_equal_brute_force(spark):
     random = np.random.default_rng(8)
     # Two groups that touch each other, each with vectors from the middle of its core to well beyond the threshold.
