@@ -3,8 +3,14 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last return the
 columns of ``documents`` and ignore any others; no rows give no rows. The models are trained on the stage's own input,
 leaving out the usual fifth of the ids, so that their quality can be measured afterwards.
+
+``spark-submit corpus_pipeline.py TABLES OUT`` keeps every stage's result under ``OUT`` and resumes a stopped run.
 """
 
+import argparse
+import hashlib
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +21,10 @@ from helixrisk.llm.simhash_dedup import drop_near_duplicates
 from helixrisk.llm.substring_dedup import remove_repeated_passages
 from helixrisk.llm.toxicity import fit_toxicity_model, score_toxicity
 from helixrisk.llm.vocabulary import read_vocabulary
-from helixrisk.staging import staged
+from helixrisk.session import build_session
+from helixrisk.sources.filesystem import change_mark
+from helixrisk.sources.published import publish_once, publish_report
+from helixrisk.staging import scratch, staged
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -64,3 +73,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def _stamp(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
+def publish_stages(spark: SparkSession, sf_dir: str, out: str) -> DataFrame:
+    """Like :func:`run`, but publish each stage as ``out/<name>`` and the rows after each as ``out/report``.
+
+    A rerun skips the stages that were finished for the same documents, labels, tokenizer and earlier stages. A stage's
+    working tables are removed as soon as its result is published.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    files = change_mark(spark, [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels")])
+    stamp, counts = _stamp(files, read_vocabulary().source), {"documents": docs.count()}
+    for name, stage in STAGES:
+        stamp = _stamp(stamp, name)
+        with scratch(spark):
+            docs = publish_once(spark, f"{out}/{name}", stamp, partial(stage, spark, docs, sf_dir))
+        counts[name] = docs.count()
+    publish_report(spark, f"{out}/report", counts, stamp)
+    return docs
+
+
+def main() -> None:
+    """Run :func:`publish_stages` on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("out", help="the folder for each stage's result and the report")
+    arguments = parser.parse_args()
+    publish_stages(build_session("corpus pipeline"), arguments.tables, arguments.out)
+
+
+if __name__ == "__main__":
+    main()

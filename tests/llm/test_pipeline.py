@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from helixrisk.sources.published import read_report
 from helixrisk.staging import staged
 from tests.llm.corpus import SCHEMA, document, documents, in_order, odd_documents, prose, with_clashing_columns
 from tests.llm.test_packing import plain_pieces
@@ -67,5 +68,32 @@ def test_the_quoted_passage_is_cut_and_what_remains_is_packed(outputs):
     assert in_order(pieces) == in_order(plain_pieces(outputs["substring_dedup"], 2048))
 
 
+def test_a_stopped_run_resumes_and_changed_documents_start_it_again(spark, tmp_path, out, monkeypatch):
+    calls = []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append("drop_first")
+        return staged(docs.where("doc_id > 0"))
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("fail_once")
+        if calls.count("fail_once") == 1:
+            raise ConnectionError
+        return docs
+
+    def published_ids() -> list[int]:
+        return sorted(row["doc_id"] for row in rows(corpus_pipeline.publish_stages(spark, str(tmp_path), out)))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", fail_once)])
+    write_tables(tmp_path, [document(doc_id, "text") for doc_id in (0, 1, 2)], [])
+    with pytest.raises(ConnectionError):
+        published_ids()
+    assert published_ids() == published_ids() == [1, 2] and calls == ["drop_first", "fail_once", "fail_once"]
+    assert read_report(spark, f"{out}/report") == {"documents": 3, "first": 2, "second": 2}
+
+    write_tables(tmp_path, [document(doc_id, "text") for doc_id in (0, 1, 3)], [])
+    assert published_ids() == [1, 3]
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [])).collect() == []
