@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 from helixrisk.functions.expressions import column_function, literal
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column: ``name``, lengthened until no column of ``frames`` has it in any case."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_where(frame: DataFrame, condition: str) -> DataFrame:
     """``frame.where(condition)`` for conditions on columns that were costly to compute.
 
     Catalyst pushes a filter below the projection that it depends on by repeating the projection's expressions, so
     every value would be parsed twice or more. A generator is not pushed down.
     """
-    return frame.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
+    kept = unused_name("_kept", frame)
+    return frame.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS {kept}").drop(kept)
 
 
 def with_text_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:

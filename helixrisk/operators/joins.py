@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.operators.frames import unused_name
+
 MAX_BROADCAST_BYTES = 64 << 20
 STREAM_SALTS = 32
 
@@ -16,8 +18,8 @@ def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     join's partitioning. An aggregated lookup breaks the first rule and a following ``distinct`` the second. Joining on
     a hash of the keys as well, and dropping it afterwards, restores both.
     """
-    tag = F.xxhash64(*keys)
-    return rows.withColumn("_tag", tag).join(lookup.withColumn("_tag", tag), ["_tag", *keys], how).drop("_tag")
+    tag, hashed = unused_name("_tag", rows, lookup), F.xxhash64(*keys)
+    return rows.withColumn(tag, hashed).join(lookup.withColumn(tag, hashed), [tag, *keys], how).drop(tag)
 
 
 def join_stream(

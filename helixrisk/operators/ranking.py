@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixrisk.functions.expressions import quoted
+from helixrisk.operators.frames import unused_name
 from helixrisk.staging import checkpointed
 
 
@@ -21,8 +22,8 @@ def top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in ``order``, reduced before the shuffle like :func:`top_per_key`."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return frame.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    name, rank = unused_name("_rank", frame), F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn(name, rank).where(f"{name} = 1").drop(name)
 
 
 def running_totals(
