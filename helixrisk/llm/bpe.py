@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from helixrisk.llm.texts import cut_bytes, flat_bytes, text_bytes
-from helixrisk.llm.vocabulary import BatchEncoder, Vocabulary
+from helixrisk.llm.vocabulary import BatchEncoder, Vocabulary, token_bytes
 from helixrisk.llm.workers import limit_batches, per_worker
 
 MAX_TABLED_PAIRS = 1 << 18
@@ -106,14 +106,7 @@ class BacktrackingEncoder:
 
 def _token_table(vocabulary: Vocabulary) -> pa.Array:
     """The bytes of all tokens end to end with an offset per id, which is an Arrow binary array; the last is empty."""
-    # Byte-level vocabularies spell printable bytes as themselves and all others as the code points from 256 on.
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    to_byte = dict(enumerate(sorted(set(range(256)) - set(printable)), 256))
-    spelt = {token: text.encode() for text, token in vocabulary.special_tokens.items()}
-    for spelling, token in json.loads(vocabulary.source)["model"]["vocab"].items():
-        if token not in spelt:
-            spelt[token] = spelling.translate(to_byte).encode("latin-1")
-    return pa.array([spelt.get(token, b"") for token in range(max(spelt) + 2)], pa.large_binary())
+    return pa.array([*token_bytes(vocabulary), b""], pa.large_binary())
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -6,7 +6,10 @@ Token ids and texts are reported as checksums, so that two runs can be compared
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helixrisk.llm.alignment import align_distinct_texts, count_linked_pairs, per_document, with_agreement
 from helixrisk.llm.bpe import decode_documents, encode_documents
+from helixrisk.llm.collocations import mine_collocations, top_collocations
+from helixrisk.llm.decontamination import find_contamination
 from helixrisk.llm.embedding_dedup import near_duplicate_vectors
 from helixrisk.llm.hamming import hex_digits
 from helixrisk.llm.language import fit_language_model, identify_languages
@@ -14,11 +17,14 @@ from helixrisk.llm.packing import cut_pieces, pack_pieces
 from helixrisk.llm.sharding import shard_documents
 from helixrisk.llm.simhash_dedup import near_duplicate_groups
 from helixrisk.llm.substring_dedup import remove_repeated_passages
+from helixrisk.llm.token_pairs import read_tokenizer_pair
 from helixrisk.llm.toxicity import fit_toxicity_model, score_toxicity
 from helixrisk.llm.url_filter import ALLOW, BLOCK, judge_urls
 from helixrisk.llm.vocabulary import read_vocabulary
+from helixrisk.staging import staged
 
 SHARDS = 24
+COLLOCATIONS_PER_LANGUAGE = 2000
 # The crawl's rules as (verdict, host, path).
 URL_RULES = [
     (ALLOW, "com", "/"),
@@ -110,3 +116,32 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest phrases of two or three words, with the counts behind their scores."""
+    best = top_collocations(mine_collocations(read_table(spark, data_dir, "documents")), COLLOCATIONS_PER_LANGUAGE)
+    return best.selectExpr("lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in passages of benchmark items, and a digest of those items' ids."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_contamination(docs, read_table(spark, data_dir, "benchmark")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are in the corpus."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    digest = F.expr("if(n_groups = 0, '', sha2(groups, 256))")
+    texts = align_distinct_texts(docs, read_tokenizer_pair())
+    aligned = staged(texts.withColumn("groups_sha256", digest).drop("groups"))
+    measured = per_document(docs, with_agreement(aligned, count_linked_pairs(aligned)))
+    return measured.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

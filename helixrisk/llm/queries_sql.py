@@ -54,3 +54,58 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
        sha256(coalesce(text, '')) AS kept_sha256
 FROM split LEFT JOIN kept USING (doc_id)
 """
+
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+STRONGEST_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS (
+    SELECT lang, words[place:place + size - 1] AS words, count(*) AS f
+    FROM (SELECT *, generate_subscripts(words, 1) AS place FROM pieces), range(1, 4) sizes(size)
+    WHERE place + size - 1 <= len(words) GROUP BY ALL
+), absorbed AS (
+    SELECT c.lang, c.words FROM counts c
+    JOIN (SELECT lang, unnest([words[1:2], words[2:3]]) AS words, f FROM counts WHERE len(words) = 3 AND f >= 10) longer
+    ON c.lang = longer.lang AND c.words = longer.words AND 100 * longer.f >= 50 * c.f
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM counts ANTI JOIN absorbed USING (lang, words) WHERE f >= 10
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, rest.f AS r,
+           (1000000::HUGEINT * c.f * c.f // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[1:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+_BENCHMARK_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_OVERLAP = f"""
+WITH docs AS (
+    SELECT doc_id, {_BENCHMARK_WORDS} AS words FROM documents
+), items AS (
+    SELECT item_id::VARCHAR AS item_id, {_BENCHMARK_WORDS} AS words, least(len(words), 10) AS size FROM benchmark
+), windows AS (
+    SELECT item_id, size, unnest([words[at_word:at_word + size - 1] FOR at_word IN range(1, len(words) - size + 2)]) AS run
+    FROM items WHERE size > 0
+), runs AS (
+    SELECT doc_id, unnest(range(1, len(words) + 1)) AS place,
+           unnest([words[at_word:at_word + size - 1] FOR at_word IN range(1, len(words) + 1)]) AS run
+    FROM docs, (SELECT DISTINCT size FROM windows)
+), hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+           string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + size)) AS word FROM runs JOIN windows USING (run))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(item_ids, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)
+"""

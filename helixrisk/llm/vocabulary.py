@@ -51,6 +51,18 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(source, {token["content"]: token["id"] for token in added})
 
 
+def token_bytes(vocabulary: Vocabulary) -> list[bytes]:
+    """The bytes that each id stands for; none for an id that is not in use."""
+    # Byte-level vocabularies spell printable bytes as themselves and all others as the code points from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    to_byte = dict(enumerate(sorted(set(range(256)) - set(printable)), 256))
+    spelt = {token: text.encode() for text, token in vocabulary.special_tokens.items()}
+    for spelling, token in json.loads(vocabulary.source)["model"]["vocab"].items():
+        if token not in spelt:
+            spelt[token] = spelling.translate(to_byte).encode("latin-1")
+    return [spelt.get(token, b"") for token in range(max(spelt) + 1)]
+
+
 def _safe_cuts(special_tokens: Iterable[str]) -> np.ndarray:
     """For each pair of bytes, whether byte-level BPE always starts a new word between them, or before them.
 
@@ -68,14 +80,15 @@ def _safe_cuts(special_tokens: Iterable[str]) -> np.ndarray:
     return cuts.ravel()
 
 
-class BatchEncoder:
+class ChunkEncoder:
     """Cuts texts into chunks that no token can span, and asks ``encode_chunk`` only for chunks that it has not met.
 
-    Words recur so often that nearly all of a corpus is encoded by array operations and a cache of bounded size.
+    ``cuts`` has an entry for each pair of bytes, which is 1 if no token spans the two. Words recur so often that nearly
+    all of a corpus is encoded by array operations and a cache of bounded size.
     """
 
-    def __init__(self, vocabulary: Vocabulary, encode_chunk: Callable[[str], list[int]]):
-        self._cuts = _safe_cuts(vocabulary.special_tokens)
+    def __init__(self, cuts: np.ndarray, encode_chunk: Callable[[str], list[int]]):
+        self._cuts = cuts
         self._encode_chunk = encode_chunk
         self._cache: dict[bytes, bytes] = {}
 
@@ -101,3 +114,10 @@ class BatchEncoder:
         distinct = [known(chunk) or self._learn(chunk) for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)]
         ids, chunk_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(chunks.indices))
         return ids.view("<i4"), chunk_offsets[np.searchsorted(cuts, text_offsets)] // 4
+
+
+class BatchEncoder(ChunkEncoder):
+    """A :class:`ChunkEncoder` that cuts where byte-level BPE starts a new word."""
+
+    def __init__(self, vocabulary: Vocabulary, encode_chunk: Callable[[str], list[int]]):
+        super().__init__(_safe_cuts(vocabulary.special_tokens), encode_chunk)
