@@ -8,14 +8,13 @@ it, so neither the analysis nor the matching records may be enumerated per quest
 2. Every choice of one mentioned term or "any" per field is a *cell*. Among a cell's records with the same decision,
    those with a higher probability score at least as much as one that matches nothing beyond the cell. So the best two
    records of a question are among the best two per decision of its cells, and all questions share these leaders.
-3. A cell holds one id at most, so the records citing a question's ids are added where it names several.
-4. A long message would have too many cells. It takes the records whose gene, drug or id it mentions, and has cells
-   only for the three fields with few values, which settle all its other records.
-5. An analysis of a few records is simply scored whole.
+3. A long message would have too many cells, and a cell holds one id at most. Such questions instead walk the lists of
+   their terms under score bounds (:mod:`helixrisk.operators.bounded_search`).
+4. An analysis of a few records is simply scored whole.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import add, mul
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from helixrisk.functions.expressions import literal
 from helixrisk.functions.text import clean_or_null
 from helixrisk.functions.wording import percent
+from helixrisk.operators.bounded_search import TERM_KEY, Waves, search_lists
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.ranking import top_per_key
 from helixrisk.operators.substrings import Dictionary
@@ -38,6 +38,7 @@ TRAIT_POINTS = {
     "phenotype_dominant": 1.5,
     "significance": 1.5,
 }
+ID_POINTS = 1.0
 # The words that ask for a decision, and the decision that each favours by one point.
 DECISION_WORDS = {"toxic": 1, "safe": 0}
 PERCENT_DIVISOR = 200
@@ -48,7 +49,9 @@ SMALL_ANALYSIS = 32
 MAX_CELLS = 512
 
 _FIELDS = (*TRAIT_POINTS, "pmid")
-_NAMING_FIELDS = ("gene", "drug_name", "pmid")
+# Every question mentions the empty term of this field and every record holds it, so unmatched records compete too.
+_ANY_FIELD = "any"
+_POINTS = {**TRAIT_POINTS, "pmid": ID_POINTS, _ANY_FIELD: 0.0}
 _PAIR = ["question_id", "row_id"]
 # Terms are clean, so none holds a tab.
 _CELL_SEPARATOR = "\t"
@@ -73,7 +76,7 @@ class RecordIndex:
             "row_id",
             "prediction_no",
             "weighted_pred",
-            percent("weighted_prob").alias("percent"),
+            (percent("weighted_prob") / PERCENT_DIVISOR).alias("prior"),
             *(F.lower(clean_or_null(name)).alias(name) for name in TRAIT_POINTS),
         )
         trait_terms = traits.unpivot([], list(TRAIT_POINTS), "field", "term").dropna()
@@ -81,35 +84,41 @@ class RecordIndex:
         return cls(traits, cited, Dictionary.build(trait_terms.unionByName(id_terms).distinct()))
 
     def candidates(
-        self, questions: DataFrame, members: DataFrame, small_analysis: int = SMALL_ANALYSIS, max_cells: int = MAX_CELLS
+        self,
+        questions: DataFrame,
+        members: DataFrame,
+        small_analysis: int = SMALL_ANALYSIS,
+        max_cells: int = MAX_CELLS,
+        waves: Waves | None = None,
     ) -> DataFrame:
-        """Each question beside every record that may be among its best, with that record's ``score``.
+        """Each question beside every record that it has to meet, with that record's ``score``; its best are among them.
 
         ``questions`` carry their ``message`` and their analysis's ``route``, ``scope`` and ``n_records``; ``members``
-        lists each scope's records. The two limits choose between plans and never change the best records.
+        lists each scope's records. The other arguments choose between plans and never change the best records.
         """
         cell_count = reduce(mul, (F.size(_named(field)) + 1.0 for field in _FIELDS))
-        asked = staged(self._with_mentions(questions).withColumn("is_long", cell_count > max_cells))
-        scored_whole = F.col("n_records") <= small_analysis
-        indexed = asked.where(~scored_whole)
-        records, cells = together(
-            asked.sparkSession, lambda: staged(self._records(asked)), lambda: staged(_cells(indexed))
+        plan = (
+            F.when(F.col("n_records") <= small_analysis, "whole")
+            .when((cell_count <= max_cells) & (F.size(_named("pmid")) <= 1), "cells")
+            .otherwise("lists")
         )
-        short, long = indexed.where("NOT is_long"), indexed.where("is_long")
-        named = _citing_several(short, records).union(_named_by(long, records))
-        pairs = (
-            skew_safe_join(cells, _leaders(cells, members, records), ["scope", "cell"])
-            .select(_PAIR)
-            .union(skew_safe_join(named, members, ["scope", "row_id"], "left_semi").select(_PAIR))
-            .union(skew_safe_join(asked.where(scored_whole), members, ["scope"]).select(_PAIR))
-            .distinct()
+        asked = staged(self._with_mentions(questions).withColumn("plan", plan))
+        whole, short, long = (asked.where(F.col("plan") == name) for name in ("whole", "cells", "lists"))
+        records, cells, all_short = together(
+            asked.sparkSession, lambda: staged(self._records(asked)), lambda: staged(_cells(short)), long.isEmpty
         )
-        paired = skew_safe_join(skew_safe_join(pairs, records, ["row_id"]), asked, ["question_id"])
-        return paired.withColumn("score", _score())
-
-    def top_records(self, questions: DataFrame, members: DataFrame, **limits: int) -> DataFrame:
+        score = partial(_scored, records=records, asked=asked)
+        leading = skew_safe_join(cells, _leaders(cells, members, records), ["scope", "cell"]).select(_PAIR).distinct()
+        met = score(leading.union(skew_safe_join(whole, members, ["scope"]).select(_PAIR)))
+        if all_short:
+            return met
+        mentions = _mentions(long)
+        postings = staged(_postings(mentions, members, records))
+        return met.union(search_lists(mentions, postings, score, TOP_RECORDS, waves or Waves()))
+
+    def top_records(self, questions: DataFrame, members: DataFrame, **plan: int | Waves) -> DataFrame:
         """``question_id``, ``route``, ``rank``, ``row_id`` and ``score`` of the best of the :meth:`candidates`."""
-        scored = self.candidates(questions, members, **limits)
+        scored = self.candidates(questions, members, **plan)
         best = top_per_key(scored, ["question_id"], [F.desc("score"), "prediction_no"], TOP_RECORDS)
         return best.select("question_id", "route", "rank", "row_id", "score")
 
@@ -142,8 +151,7 @@ class RecordIndex:
 def _cells(questions: DataFrame) -> DataFrame:
     """Each question's cells: ``uses`` tells which fields a cell fixes, and ``cell`` joins their terms into one key."""
     for field in _FIELDS:
-        terms = f"if(is_long, array(), named_{field})" if field in _NAMING_FIELDS else f"named_{field}"
-        questions = questions.selectExpr("*", f"explode(array_append({terms}, '')) AS {field}")
+        questions = questions.selectExpr("*", f"explode(array_append(named_{field}, '')) AS {field}")
     uses = F.transform(F.array(*_FIELDS), lambda term: term != "")
     return questions.select(
         "question_id", "scope", uses.alias("uses"), F.concat_ws(_CELL_SEPARATOR, *_FIELDS).alias("cell")
@@ -161,36 +169,41 @@ def _leaders(cells: DataFrame, members: DataFrame, records: DataFrame) -> DataFr
         .withColumn("cell", F.expr("concat(" + f", {literal(_CELL_SEPARATOR)}, ".join(terms) + ")"))
     )
     asked = skew_safe_join(placed, cells.select("scope", "cell").distinct(), ["scope", "cell"], "left_semi")
-    best = top_per_key(asked, ["scope", "cell", "weighted_pred"], [F.desc("percent"), "prediction_no"], TOP_RECORDS)
+    best = top_per_key(asked, ["scope", "cell", "weighted_pred"], [F.desc("prior"), "prediction_no"], TOP_RECORDS)
     return best.select("scope", "cell", "row_id")
 
 
-def _citing_several(questions: DataFrame, records: DataFrame) -> DataFrame:
-    """For questions that name several ids, the records of any analysis that cite more than one of them."""
-    several = questions.where(F.size(_named("pmid")) > 1).withColumn("ids", F.sort_array(_named("pmid")))
-    wanted = several.select("ids").distinct().withColumn("pmid", F.explode("ids"))
-    cited = records.select("row_id", F.explode("pmids").alias("pmid"))
-    citing = skew_safe_join(cited, wanted, ["pmid"]).groupBy("ids", "row_id").count().where("count > 1")
-    return skew_safe_join(several, citing, ["ids"]).select(*_PAIR, "scope")
+def _by_term(rows: DataFrame, kept: list[str], lists: dict[str, str]) -> DataFrame:
+    """The ``kept`` columns once for each ``field`` and each ``term`` in that field's list."""
+    fields = ", ".join(f"{literal(field)}, {terms}" for field, terms in (lists | {_ANY_FIELD: "array('')"}).items())
+    by_field = rows.selectExpr(*kept, f"explode(map({fields})) AS (field, terms)")
+    return by_field.withColumn("term", F.explode("terms")).drop("terms")
 
 
-def _named_by(questions: DataFrame, records: DataFrame) -> DataFrame:
-    """For each question, the records of any analysis whose gene, drug or id it mentions."""
+def _mentions(questions: DataFrame) -> DataFrame:
+    """One row per question and mentioned term, with the term's points. Only ids add up."""
+    terms = _by_term(questions, ["question_id", "scope", "favoured"], {field: f"named_{field}" for field in _FIELDS})
+    points = F.create_map([F.lit(part) for entry in _POINTS.items() for part in entry])
+    return terms.withColumns({"points": points[F.col("field")], "is_additive": F.col("field") == "pmid"})
 
-    def by_term(rows: DataFrame, keys: list[str], lists: str) -> DataFrame:
-        fields = rows.selectExpr(*keys, f"posexplode(array({lists})) AS (field, terms)")
-        return fields.selectExpr(*keys, "field", "explode(terms) AS term")
 
-    mentions = by_term(questions, ["question_id", "scope"], "named_gene, named_drug_name, named_pmid")
-    names = by_term(records, ["row_id"], "array(gene), array(drug_name), pmids")
-    return skew_safe_join(names, mentions, ["field", "term"]).select(*_PAIR, "scope")
+def _postings(mentions: DataFrame, members: DataFrame, records: DataFrame) -> DataFrame:
+    """The records under each term that is mentioned in their scope. All questions share these lists."""
+    in_scope = skew_safe_join(members, mentions.select("scope").distinct(), ["scope"], "left_semi")
+    facts = ["scope", "row_id", "prediction_no", "weighted_pred", "prior", f"size(pmids) * {ID_POINTS}D additive_points"]
+    lists = {field: f"array({field})" for field in TRAIT_POINTS} | {"pmid": "pmids"}
+    held = _by_term(skew_safe_join(in_scope, records, ["row_id"]), facts, lists)
+    return skew_safe_join(held, mentions.select(TERM_KEY).distinct(), TERM_KEY, "left_semi")
 
 
-def _score() -> Column:
+def _scored(pairs: DataFrame, records: DataFrame, asked: DataFrame) -> DataFrame:
+    """Pairs of a question and a record with the question's ``route``, the record's ``prediction_no`` and ``score``."""
     traits = (
         F.when(F.array_contains(_named(field), F.col(field)), points).otherwise(0.0)
         for field, points in TRAIT_POINTS.items()
     )
-    ids = F.size(F.array_intersect("pmids", _named("pmid")))
+    ids = F.size(F.array_intersect("pmids", _named("pmid"))) * ID_POINTS
     favoured = F.array_contains("favoured", F.col("weighted_pred")).cast("int")
-    return reduce(add, traits) + ids + favoured + F.col("percent") / PERCENT_DIVISOR
+    score = reduce(add, traits) + ids + favoured + F.col("prior")
+    paired = skew_safe_join(skew_safe_join(pairs, records, ["row_id"]), asked, ["question_id"])
+    return paired.select(*_PAIR, "route", "prediction_no", score.alias("score"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.operators.bounded_search import in_blocks
 from helixrisk.operators.cohort import frequent_variant_candidates, frequent_variants
 from helixrisk.operators.examples import decode_examples
 from helixrisk.operators.findings import TokenSieve
@@ -97,8 +98,7 @@ def test_a_stream_join_broadcasts_only_a_small_table(spark, skewed, out, limit,
     assert tuples(joined) == tuples(skewed.join(stored, "key"))
 
 
-def test_a_long_message_meets_only_what_it_mentions_and_hot_ids_are_split(spark, configure, like_a_large_job):
-    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"})
+def test_a_long_message_and_hot_ids_meet_only_some_of_what_they_mention(spark, like_a_large_job):
     payload = spark.range(0, 9_000, 1, 6).selectExpr(
         "string(id) AS row_id",
         "id AS prediction_no",
@@ -115,13 +115,22 @@ def test_a_long_message_meets_only_what_it_mentions_and_hot_ids_are_split(spark,
     )
     candidates = RecordIndex.build(payload, cited).candidates(questions, payload.selectExpr("'all' AS scope", "row_id"))
 
-    final = plan(candidates, run=True).partition("== Initial Plan ==")[0]
-    assert "skew=true" in final
-    for key in ("question_id", "pmid", "ids"):
+    final = plan(candidates)
+    for key in ("question_id", "row_id"):
         assert re.search(rf"Join\S* \[_tag#\d+L, {key}#", final) and not re.search(rf"Join\S* \[{key}#", final)
+    met = [{number for (number,) in tuples(candidates.where(f"question_id = {at}"), "prediction_no")} for at in (0, 1)]
     mentioned = {at for at in range(9_000) if at % 3000 < 30 or at // 3 < 30}
-    met = {number for (number,) in tuples(candidates.where("question_id = 0"), "prediction_no")}
-    assert met == mentioned | {8996, 8997, 8998, 8999}
+    assert {88, 89} <= met[0] < mentioned
+    assert {8994, 8997} <= met[1] and len(met[1]) < 100
+
+
+def test_the_list_of_a_hot_term_is_ordered_by_many_tasks(skewed, many_partitions):
+    postings = skewed.selectExpr(
+        "'all' AS scope", "'pmid' AS field", "key AS term", "1 AS weighted_pred", "id AS prediction_no", "0.5D AS prior"
+    )
+    hot = in_blocks(postings).withColumn("task", F.spark_partition_id()).where("term = '0'")
+    assert hot.select("task").distinct().count() > 2
+    assert tuples(hot.where("block = 3"), "prediction_no") == [(6,), (9,), (12,), (15,)]
 
 
 def test_the_long_tail_of_whole_genomes_is_dropped_before_ids_are_shuffled(spark):
