@@ -1,61 +1,130 @@
-"""Matching freely typed drug names to known ones: exactly, by similarity or as a fragment."""
+"""Matching freely typed drug names to known ones: exactly, by similarity or as a fragment.
 
+Names are indexed by their length and their *grams*: pairs of neighbouring characters, with a marker at each end. The
+similarity ratio is 2M/T for M matched characters and T characters in all. Each of the T-2M unmatched characters breaks
+at most one of the M+1 grams along the match, so the two texts share at least 3M+1-T grams.
+
+That gives a prefix filter (Chaudhuri et al., 2006; for the best match, Xiao et al., 2009). A query orders its grams from
+the rarest to the commonest. A name that lacks the first few can share only the rest, which bounds its ratio. The query
+first looks up the grams whose bound is high. What it finds there raises the bar for the others, so a misspelt name is
+settled by its rare grams and never meets all the names that merely end as it does. No match is lost.
+"""
+
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixrisk.functions.expressions import literal, literals
-from helixrisk.operators.frames import first_that_holds, keep_where
+from helixrisk.operators.frames import keep_where
 from helixrisk.operators.joins import skew_safe_join
+from helixrisk.staging import staged
 
 # The least Ratcliff-Obershelp ratio at which a typed name counts as a misspelling of a known one.
 MIN_RATIO = 0.72
+# About the ratio of a name with one wrong letter in seven. Matches at least this close are looked for first.
+CLOSE_RATIO = 0.85
 TIERS = ("blank", "exact", "similar", "substring", "none")
 # Stands for "every drug" in the name column.
 ANY_DRUG = ""
 
+_LIST_KEY = ["gram", "name_length"]
+
 
 def _ratios(names: pa.Array, queries: pa.Array) -> pa.Array:
     pairs = zip(names.to_pylist(), queries.to_pylist(), strict=True)
     return pa.array([SequenceMatcher(None, name, query, autojunk=False).ratio() for name, query in pairs], pa.float64())
 
 
-def _bigrams(text: str) -> Column:
-    """All overlapping pairs of characters, with a marker at each end of the text."""
-    return F.regexp_extract_all(F.concat(F.lit("^"), text, F.lit("$")), F.lit("(?s)(?=(..))"), 1)
+def _marked(text: str) -> str:
+    return f"concat('^', {text}, '$')"
 
 
-def _near_pairs(queries: DataFrame, names: DataFrame) -> DataFrame:
-    """The pairs that share a gram, with an upper bound ``shared`` on their common bigrams.
+def _grams(text: str) -> str:
+    return f"regexp_extract_all({text}, '(?s)(?=(..)).', 1)"
 
-    A similar name or one that contains the query always shares one; a query of one character is looked up as that.
-    """
-    query_grams = F.when(F.length("query") == 1, F.array("query")).otherwise(F.array_distinct(_bigrams("query")))
-    name_grams = F.concat(_bigrams("name"), F.array_distinct(F.split("name", "")))
-    long_enough = (2 - MIN_RATIO) * F.length("name") + 1 >= MIN_RATIO * F.length("query")
-    asked = queries.select("query", F.explode(query_grams).alias("gram"))
-    indexed = names.select("name", F.explode(name_grams).alias("gram"))
-    shared = skew_safe_join(asked, indexed, ["gram"]).where(long_enough)
-    return shared.groupBy("query", "name").agg(F.count("*").alias("shared"))
 
+def _highest_ratio(name_length: str, shared_grams: str, *matched: str) -> str:
+    """A bound on the ratio of the query and a name, given bounds on their shared grams and ``matched`` characters."""
+    total = f"(length(query) + {name_length})"
+    return f"2D * least(({shared_grams} - 1 + {total}) DIV 3, {', '.join(matched)}) / {total}"
 
-def _may_be_similar() -> str:
-    """Two necessary conditions for the ratio, so that Python only sees the few pairs that can reach it.
 
-    The ratio is 2M/T for M matched characters and T characters in all. M cannot exceed the characters of one text
-    that occur in the other. And as each of the T-2M unmatched characters breaks at most one of the M+1 bigrams along
-    the match, at least 3M+1-T of those are shared.
-    """
-    total = "(length(name) + length(query))"
-    needed = f"ceil({total} * {MIN_RATIO} / 2)"
+def _similar(pairs: DataFrame) -> DataFrame:
+    """The pairs whose ``ratio`` reaches their ``bar``. Python sees only those with enough common grams and letters."""
 
     def common(text: str, other: str) -> str:
         return f"length({text}) - length(translate({text}, {other}, ''))"
 
-    enough_characters = f"least({common('name', 'query')}, {common('query', 'name')}) >= {needed}"
-    return f"shared >= 3 * {needed} + 1 - {total} AND {enough_characters}"
+    shared = f"size(filter({_grams(_marked('query'))}, gram -> contains({_marked('name')}, gram)))"
+    bound = _highest_ratio("length(name)", shared, common("name", "query"), common("query", "name"))
+    ratio = F.arrow_udf(_ratios, "double")("name", "query")
+    rated = keep_where(pairs, f"{bound} >= bar").distinct().withColumn("ratio", ratio)
+    return keep_where(rated, "ratio >= bar").select("query", "name", "ratio")
+
+
+@dataclass(frozen=True)
+class NameIndex:
+    """The names under each gram or single character and each length, and how long those ``lists`` are."""
+
+    entries: DataFrame
+    lists: DataFrame
+
+    @classmethod
+    def build(cls, names: DataFrame) -> "NameIndex":
+        """Index distinct values of ``name``."""
+        grams = f"array_union({_grams(_marked('name'))}, regexp_extract_all(name, '(?s).', 0))"
+        entries = names.selectExpr("name", "length(name) AS name_length", f"explode({grams}) AS gram")
+        return cls(entries, entries.groupBy(_LIST_KEY).agg(F.count("*").alias("size")))
+
+    def probes(self, queries: DataFrame) -> DataFrame:
+        """The lists that each ``query`` may have to read.
+
+        ``bound`` is the highest ratio of a name that is in the list but in none of the query's rarer ones.
+        ``finds_fragments`` marks, per length, the one rarest list that holds all the names containing the query.
+        """
+        whole, inner = _grams(_marked("query")), f"if(length(query) = 1, array(query), {_grams('query')})"
+        grams = (
+            queries.selectExpr("query", f"stack(2, false, {whole}, true, {inner}) AS (finds_fragments, grams)")
+            .selectExpr("query", "finds_fragments", "size(grams) AS n_grams", "explode(grams) AS gram")
+            .groupBy("query", "finds_fragments", "n_grams", "gram")
+            .count()
+        )
+        from_commonest = Window.partitionBy("query", "finds_fragments", "name_length").orderBy(F.desc("size"), "gram")
+
+        def bound(shared: str) -> str:
+            return _highest_ratio("name_length", shared, "name_length", "length(query)")
+
+        return (
+            skew_safe_join(grams, self.lists, ["gram"])
+            .where(f"if(finds_fragments, name_length > length(query), {bound('n_grams')} >= {MIN_RATIO}D)")
+            .withColumn("remaining", F.sum("count").over(from_commonest))
+            .withColumn("bound", F.expr(f"if(finds_fragments, 0D, {bound('remaining')})"))
+            .where(f"if(finds_fragments, remaining = n_grams, bound >= {MIN_RATIO}D)")
+            .select("query", *_LIST_KEY, "bound", "finds_fragments")
+        )
+
+    def meet(self, probes: DataFrame) -> DataFrame:
+        """Each probe's ``query`` and ``bar`` beside every ``name`` in its list."""
+        return skew_safe_join(probes, self.entries, _LIST_KEY).select("query", "bar", "name")
+
+    def near(self, queries: DataFrame) -> DataFrame:
+        """For each ``query``, names in the ``tier`` ``similar`` with their ``ratio``, and names in ``substring``.
+
+        All names with the query's highest ratio are there if that is similar, and else all that contain the query.
+        """
+        probes = staged(self.probes(queries))
+        is_close = F.col("bound") >= CLOSE_RATIO
+        close = staged(_similar(self.meet(probes.where(is_close).withColumn("bar", F.lit(MIN_RATIO)))))
+        best = close.groupBy("query").agg(F.max("ratio").alias("best"))
+        rest = probes.where(~is_close).join(best, "query", "left").withColumn("bar", F.ifnull("best", F.lit(MIN_RATIO)))
+        similar = close.union(_similar(self.meet(rest.where("bound >= bar"))))
+        fragments = self.meet(rest.where("finds_fragments AND best IS NULL")).where("contains(name, query)")
+        return similar.withColumn("tier", F.lit("similar")).unionByName(
+            fragments.selectExpr("query", "name", "'substring' AS tier"), allowMissingColumns=True
+        )
 
 
 def match_names(queries: DataFrame, names: DataFrame) -> DataFrame:
@@ -69,17 +138,11 @@ def match_names(queries: DataFrame, names: DataFrame) -> DataFrame:
         "CASE WHEN query = '' THEN 'blank' WHEN name IS NULL THEN 'none' ELSE 'exact' END AS tier",
         f"coalesce(name, {literal(ANY_DRUG)}) AS name",
     )
-    near = _near_pairs(plain.where("tier = 'none'"), names).selectExpr("*", "contains(name, query) AS fragment")
-    tier = first_that_holds({"similar": f"ratio >= {MIN_RATIO}D", "substring": "fragment"})
-    rated = (
-        keep_where(near, f"fragment OR {_may_be_similar()}")
-        .withColumn("ratio", F.arrow_udf(_ratios, "double")("name", "query"))
-        .withColumn("tier", tier)
-    )
     # Similar names compete by ratio and then by name; all names with a fragment tie, and so are all kept.
     preferred = Window.partitionBy("query").orderBy(
         F.expr(f"array_position(array({literals(*TIERS)}), tier)"),
         F.expr("if(tier = 'similar', struct(ratio, name), NULL)").desc(),
     )
-    options = plain.unionByName(keep_where(rated, "tier IS NOT NULL"), allowMissingColumns=True)
-    return options.withColumn("rank", F.rank().over(preferred)).where("rank = 1").select("query", "tier", "name")
+    options = plain.unionByName(NameIndex.build(names).near(plain.where("tier = 'none'")), allowMissingColumns=True)
+    chosen = options.withColumn("rank", F.rank().over(preferred)).where("rank = 1")
+    return chosen.select("query", "tier", "name").distinct()

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from functools import cache
@@ -109,6 +110,11 @@ def only(records: Iterable[Mapping], columns: Iterable[str]) -> list[dict]:
     return [{name: record[name] for name in names} for record in records]
 
 
+def random_words(draw: random.Random, alphabet: str, count: int, longest: int) -> set[str]:
+    """Up to ``count`` distinct words of one to ``longest`` characters."""
+    return {"".join(draw.choices(alphabet, k=draw.randint(1, longest))) for _ in range(count)}
+
+
 def score(number: int, gene: str, drug: str, probability: object, label: int | None = None) -> dict:
     """A delivered prediction on which all three models agree."""
     models = ("tree_a", "tree_b", "net")

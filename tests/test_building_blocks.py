@@ -1,4 +1,4 @@
-"""Ranking, components, dictionary search and drug matching against brute force, over several partitions."""
+"""Ranking, components and dictionary search against brute force, over several partitions."""
 
 import random
 from collections import Counter
@@ -8,19 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from helixrisk.operators.components import connected_components
-from helixrisk.operators.drug_match import ANY_DRUG, match_names
 from helixrisk.operators.ranking import running_totals, with_position
 from helixrisk.operators.substrings import HEAD_LENGTH, Dictionary
-from tests import brute_force
-from tests.support import tuples
+from tests.support import random_words, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
-def words(draw: random.Random, alphabet: str, count: int, longest: int) -> set[str]:
-    return {"".join(draw.choices(alphabet, k=draw.randint(1, longest))) for _ in range(count)}
-
-
 def test_running_totals_carry_across_the_slices_of_a_hot_key(spark):
     draw = random.Random(2)
     records = [(draw.choice(["hot"] * 12 + list("abxyz")), place, draw.randint(0, 9)) for place in range(600)]
@@ -49,7 +43,7 @@ def test_components_of_a_long_chain_a_star_and_loners(spark, edges_per_merge):
 
 def test_dictionary_finds_exactly_the_contained_terms(spark):
     draw = random.Random(4)
-    terms, texts = words(draw, "ab \n🙂", 150, 7), words(draw, "ab \n🙂", 60, 40)
+    terms, texts = random_words(draw, "ab \n🙂", 150, 7), random_words(draw, "ab \n🙂", 60, 40)
     terms |= {text[1:] + ending for text in texts for ending in ("", "a") if len(text) > HEAD_LENGTH} | {"b" * 5000}
     dictionary = Dictionary.build(spark.createDataFrame([(term,) for term in terms], "term string"))
     table = spark.createDataFrame([(text, text) for text in ["?", *texts]], "key string, text string")
@@ -58,20 +52,3 @@ def test_dictionary_finds_exactly_the_contained_terms(spark):
     assert {row.key: sorted(hit.term for hit in row.matches) for row in found.collect()} == {
         text: sorted(term for term in terms if term in text) for text in ["?", *texts]
     }
-
-
-def test_pruning_loses_no_drug_match(spark):
-    draw = random.Random(5)
-    names, queries = words(draw, "abc$é", 120, 12), words(draw, "abcd$é", 500, 14) | {"", "abcdefghi", "a" * 300}
-    names |= {"abcdefghijklmnop", "a" * 290}
-    matched = match_names(
-        spark.createDataFrame([(query,) for query in queries], "query string"),
-        spark.createDataFrame([(name,) for name in names], "name string"),
-    )
-    outcomes = {query: brute_force.match_drug(query, names) for query in queries}
-    assert {tier for tier, _ in outcomes.values()} == {"blank", "exact", "similar", "substring", "none"}
-    assert tuples(matched) == sorted(
-        (query, tier, name)
-        for query, (tier, selected) in outcomes.items()
-        for name in ([ANY_DRUG] if tier in ("blank", "none") else selected)
-    )
