@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from helixrisk.errors import MissingInputError
 from helixrisk.operators.ranking import with_position
 from helixrisk.sources import filesystem
+from helixrisk.sources.block_gzip import SPLIT_BYTES, split_block_gzip
 
 _GENOME_FILES = "*.[vV][cC][fF]{,.gz}"
 _INVALID_BYTES = "\N{REPLACEMENT CHARACTER}"
@@ -32,18 +33,25 @@ def genome_uploads(spark: SparkSession, path: str, drug: str | None = None) -> D
     )
 
 
-def genome_lines(spark: SparkSession, path: str) -> DataFrame:
+def genome_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The ``vcf_lines`` table of the same files, which may be of any size. Invalid UTF-8 is dropped.
 
-    A plain file is read by many tasks and a gzip file by one; numbering the lines spreads either evenly.
+    A plain file is read by many tasks, and so is a block-gzip file of over ``split_bytes``. Any other gzip file is read
+    by one, and numbering its lines spreads them evenly. The rows are the same either way.
     """
-    lines = _files_under(spark, path, _GENOME_FILES).text(path).selectExpr(
-        f"{_file_id('file_path')} AS upload_id",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        f"replace(make_valid_utf8(value), '{_INVALID_BYTES}') AS line",
+    upload_id = _file_id("file_path")
+    listing = _files_under(spark, path, _GENOME_FILES).load(path, "binaryFile")
+    large = listing.where(F.col("path").endswith(".gz") & (F.col("length") > split_bytes))
+    split = split_block_gzip(large.selectExpr(f"{upload_id} file_id", "_metadata.file_path uri", "length"), split_bytes)
+
+    unsplit = f"{upload_id} NOT IN ({', '.join(map(str, split.file_ids))})" if split.file_ids else "true"
+    lines = _files_under(spark, path, _GENOME_FILES).text(path).where(unsplit).selectExpr(
+        f"{upload_id} AS upload_id", "_metadata.file_block_start AS block", "monotonically_increasing_id() place", "value"
+    )
+    numbered = with_position(lines, ["upload_id"], ["block", "place"], "line_no").select("upload_id", "line_no", "value")
+    return numbered.union(split.lines.withColumn("line", F.col("line").cast("string"))).selectExpr(
+        "upload_id", "line_no", f"replace(make_valid_utf8(value), '{_INVALID_BYTES}') AS line"
     )
-    return with_position(lines, ["upload_id"], ["block", "place"], "line_no").select("upload_id", "line_no", "line")
 
 
 def dropped_files(spark: SparkSession, path: str) -> DataFrame:
