@@ -4,18 +4,17 @@ import re
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from helixrisk.errors import InvalidInputError, MissingInputError
 from helixrisk.functions.expressions import quoted
 from helixrisk.functions.text import as_read
-from helixrisk.operators.ranking import with_position
 from helixrisk.sources import filesystem
+from helixrisk.sources.csv_records import CsvRecords, unquoted
 
 # RFC 4180 quoting. Spark's defaults would escape with backslashes and trim values on the way out.
 _QUOTING = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 WRITE_OPTIONS = {**_QUOTING, "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# A file with quoted line breaks cannot be split, so large tables should come as many files.
+# For the library's own output, of which one task wrote each file and one can read it again.
 READ_OPTIONS = {**_QUOTING, "multiLine": "true", "enforceSchema": "false"}
 
 
@@ -24,29 +23,33 @@ def plain_name(header: str) -> str:
     return re.sub(r"\W+", "_", header.strip().lower()).strip("_")
 
 
-def _headers(spark: SparkSession, path: str) -> list[str]:
-    first = spark.read.options(**{**READ_OPTIONS, "header": "false"}).csv(path).first()
-    if first is None or not all(first):
+def _column_names(records: CsvRecords, path: str) -> list[str]:
+    spellings = records.headers().selectExpr(f"transform(fields, field -> lower({unquoted.sql('field')}))")
+    headers = [header for (header,) in spellings.distinct().take(2)]
+    if len(headers) > 1:
+        raise InvalidInputError(f"The files in {path} have different headers")
+    if not headers or not all(headers[0]):
         raise InvalidInputError(f"{path} needs a header that names every column")
-    repeated = [name for name, times in Counter(map(plain_name, first)).items() if times > 1]
+    names = list(map(plain_name, headers[0]))
+    repeated = [name for name, times in Counter(names).items() if times > 1]
     if repeated:
         raise InvalidInputError(f"{path} repeats the header names {', '.join(repeated)}")
-    return list(first)
+    return names
 
 
 def read_csv(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, as text columns whose values are *as read*.
+    """Read a CSV file of any size, or a folder of files with one header, as text columns whose values are *as read*.
 
-    If the files have no column named ``position``, one is added that numbers the rows in file order, because the
-    jobs settle ties by "first in the source".
+    A short record is filled with blanks and a long one is cut. If the files have no column named ``position``, one is
+    added that numbers the rows in file order, because the jobs settle ties by "first in the source".
     """
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"No CSV input at {path}")
-    headers = _headers(spark, path)
-    schema = StructType([StructField(header, StringType()) for header in headers])
-    raw = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
-    cells = [f"{as_read.sql(quoted(header))} AS {quoted(plain_name(header))}" for header in headers]
-    if position is None or position in map(plain_name, headers):
-        return raw.selectExpr(cells)
-    located = raw.selectExpr(*cells, "_metadata.file_path AS _file", "monotonically_increasing_id() AS _row")
-    return with_position(located, [], ["_file", "_row"], position).select(position, *map(plain_name, headers))
+    records = CsvRecords.read(spark, path)
+    names = _column_names(records, path)
+    values = (f"{unquoted.sql(f'get(fields, {at})')} AS value_{at}" for at in range(len(names)))
+    # A generator keeps later filters from parsing the record again for every column that they test.
+    rows = records.rows().selectExpr("position", f"inline(array(struct({', '.join(values)})))")
+    numbering = [f"position AS {quoted(position)}"] if position and position not in names else []
+    cells = (f"{as_read.sql(f'value_{at}')} AS {quoted(name)}" for at, name in enumerate(names))
+    return rows.selectExpr(*numbering, *cells)
