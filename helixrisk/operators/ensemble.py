@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helixrisk.functions.expressions import column_function, quoted
 from helixrisk.functions.identifiers import pair_id
 from helixrisk.functions.text import clean, is_blank, number, zero_or_one
-from helixrisk.operators.frames import first_that_holds, keep_where, with_text_columns
+from helixrisk.operators.frames import first_that_holds, keep_where, making_room, unused_name, with_text_columns
 from helixrisk.operators.ranking import first_per_key
 
 Weights = tuple[float, float, float]
@@ -50,40 +50,45 @@ def with_ensemble(scores: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> Data
     )
 
 
-def _screened(delivered: DataFrame) -> DataFrame:
-    """The delivered rows with their parsed scores in ``_``-prefixed columns, and a ``reason`` if invalid."""
+def _screened(delivered: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The delivered rows with working columns for their parsed scores and a ``reason``, and those columns' names."""
+    own = {name: unused_name(f"_{name}", delivered) for name in (*PROBABILITIES, *VOTES, "reason")}
     reason = first_that_holds(
         {
             "gene_blank": is_blank.sql("gene"),
             "drug_blank": is_blank.sql("drug_name"),
-            "bad_probability": " OR ".join(f"(_{name} >= 0 AND _{name} <= 1) IS NOT TRUE" for name in PROBABILITIES),
-            "bad_vote": " OR ".join(f"_{name} IS NULL" for name in VOTES),
+            "bad_probability": " OR ".join(f"({own[name]} BETWEEN 0 AND 1) IS NOT TRUE" for name in PROBABILITIES),
+            "bad_vote": " OR ".join(f"{own[name]} IS NULL" for name in VOTES),
         }
     )
-    probabilities = (f"{number.sql(name)} AS _{name}" for name in PROBABILITIES)
-    votes = (f"{zero_or_one.sql(name)} AS _{name}" for name in VOTES)
-    return delivered.selectExpr("*", *probabilities, *votes).withColumn("reason", reason)
+    probabilities = (f"{number.sql(name)} AS {own[name]}" for name in PROBABILITIES)
+    votes = (f"{zero_or_one.sql(name)} AS {own[name]}" for name in VOTES)
+    return delivered.selectExpr("*", *probabilities, *votes).withColumn(own["reason"], reason), own
 
 
 def valid_predictions(delivered: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """The usable rows of a delivery with clean names, pair id, typed scores and the ensemble's decisions.
 
-    Delivered votes are kept as they are, even where they contradict their probability.
+    Delivered votes are kept as they are, even where they contradict their probability. So are all other columns; one
+    that is named like a decision gets the suffix ``_delivered``.
     """
-    complete = with_text_columns(delivered, ["row_id", "true_label"])
-    typed = keep_where(_screened(complete), "reason IS NULL").selectExpr(
-        *(quoted(name) for name in complete.columns if name not in ("gene", "drug_name", *SCORE_COLUMNS)),
+    complete = with_text_columns(making_room(delivered, DECISION_COLUMNS), ["row_id", "true_label"])
+    screened, own = _screened(complete)
+    typed = keep_where(screened, f"{own['reason']} IS NULL").selectExpr(
+        *(quoted(name) for name in complete.columns if name.lower() not in ("gene", "drug_name", *SCORE_COLUMNS)),
         *(f"{clean.sql(name)} AS {name}" for name in ("gene", "drug_name")),
         f"{zero_or_one.sql('true_label')} AS true_label",
-        *(f"_{name} AS {name}" for name in (*PROBABILITIES, *VOTES)),
+        *(f"{own[name]} AS {name}" for name in (*PROBABILITIES, *VOTES)),
     )
     return with_ensemble(typed.withColumn("row_id", pair_id("gene", "drug_name", "row_id")), weights)
 
 
 def invalid_predictions(delivered: DataFrame) -> DataFrame:
     """The rows that :func:`valid_predictions` leaves out, unchanged, with a ``reason``."""
-    invalid = keep_where(_screened(delivered), "reason IS NOT NULL")
-    return invalid.drop(*(f"_{name}" for name in (*PROBABILITIES, *VOTES)))
+    rows = making_room(delivered, ["reason"])
+    screened, own = _screened(rows)
+    invalid = keep_where(screened, f"{own['reason']} IS NOT NULL")
+    return invalid.selectExpr(*map(quoted, rows.columns), f"{own['reason']} AS reason")
 
 
 def strongest_first() -> list[Column]:

@@ -8,7 +8,7 @@ from helixrisk.errors import InvalidInputError
 from helixrisk.functions.expressions import column_function
 from helixrisk.functions.identifiers import pair_id
 from helixrisk.functions.text import first_clean, is_blank, number_or_zero
-from helixrisk.operators.frames import first_that_holds, with_text_columns
+from helixrisk.operators.frames import first_that_holds, making_room, with_text_columns
 from helixrisk.sources.tables import EVIDENCE_TEXT
 
 # The columns that can name the gene and the drug, most trusted first.
@@ -46,7 +46,7 @@ def unresolved_evidence(evidence: DataFrame) -> DataFrame:
     """The rows that :func:`resolve_evidence` leaves out, unchanged, with a ``reason``."""
     no_gene, no_drug = (_all_blank(name_columns(evidence, names)) for names in (GENE_COLUMNS, DRUG_COLUMNS))
     reason = first_that_holds({"gene_blank": no_gene}, "drug_blank")
-    return evidence.where(f"{no_gene} OR {no_drug}").withColumn("reason", reason)
+    return making_room(evidence, ["reason"]).where(f"{no_gene} OR {no_drug}").withColumn("reason", reason)
 
 
 def with_name_sources(evidence: DataFrame) -> DataFrame:
@@ -55,7 +55,8 @@ def with_name_sources(evidence: DataFrame) -> DataFrame:
     def source(candidates: Sequence[str]) -> Column:
         return first_that_holds({name: f"NOT {is_blank.sql(name)}" for name in name_columns(evidence, candidates)})
 
-    return evidence.withColumns({"gene_source": source(GENE_COLUMNS), "drug_source": source(DRUG_COLUMNS)})
+    sources = {"gene_source": source(GENE_COLUMNS), "drug_source": source(DRUG_COLUMNS)}
+    return making_room(evidence, sources).withColumns(sources)
 
 
 @column_function

@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 
 from helixrisk.functions.expressions import column_function, literal
 
+# An input column gets this suffix where a job writes a result under the same name.
+DELIVERED_SUFFIX = "_delivered"
+
+
+def making_room(frame: DataFrame, names: Iterable[str], suffix: str = DELIVERED_SUFFIX) -> DataFrame:
+    """``frame`` with ``suffix`` added to each column that has one of ``names`` in any case, until its name is free."""
+    wanted, renamed = {name.lower() for name in names}, []
+    taken = wanted | {column.lower() for column in frame.columns}
+    for column in frame.columns:
+        if column.lower() in wanted:
+            while column.lower() in taken:
+                column += suffix
+            taken.add(column.lower())
+        renamed.append(column)
+    return frame if renamed == frame.columns else frame.toDF(*renamed)
+
 
 def unused_name(name: str, *frames: DataFrame) -> str:
     """A name for a working column: ``name``, lengthened until no column of ``frames`` has it in any case."""

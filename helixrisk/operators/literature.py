@@ -1,6 +1,6 @@
 """The publications behind each pair: collecting ids, filling gaps and listing what is still to be fetched."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.functions.dates import utc_day
@@ -18,7 +18,7 @@ from helixrisk.functions.text import clean, first_clean
 from helixrisk.functions.wording import fill_template
 from helixrisk.operators.ensemble import strength
 from helixrisk.operators.evidence import evidence_score, evidence_title
-from helixrisk.operators.frames import or_zero
+from helixrisk.operators.frames import making_room, or_zero, unused_name
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.ranking import first_per_key, with_position
 
@@ -63,17 +63,20 @@ def citation_lists(cited: DataFrame) -> DataFrame:
     )
 
 
-def strongest_evidence(evidence: DataFrame) -> DataFrame:
-    """Per pair the number, score, first id, title and year of its strongest resolved row; the earliest wins a tie."""
-    scored = evidence.withColumn("best_score", evidence_score())
-    return first_per_key(scored, ["row_id"], [F.desc("best_score"), "evidence_no"]).select(
-        "row_id",
+def best_evidence_columns(evidence: DataFrame) -> list[Column]:
+    """What is shown of a pair's strongest row: its number and the :data:`BEST_COLUMNS`."""
+    return [
         F.col("evidence_no").alias("best_evidence_no"),
-        "best_score",
         first_strict_id(*id_columns(evidence)).alias("best_pmid"),
         evidence_title().alias("best_title"),
         first_clean(*year_columns(evidence)).alias("best_year"),
-    )
+    ]
+
+
+def strongest_evidence(evidence: DataFrame) -> DataFrame:
+    """Per pair the number, first id, title and year of its strongest resolved row; the earliest wins a tie."""
+    strongest = first_per_key(evidence, ["row_id"], [evidence_score().desc(), "evidence_no"])
+    return strongest.select("row_id", *best_evidence_columns(evidence))
 
 
 def attach_literature(payload: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -86,28 +89,31 @@ def attach_literature(payload: DataFrame, evidence: DataFrame) -> DataFrame:
     )
 
 
-def fill_from_searches(payload: DataFrame, hits: DataFrame, metadata: DataFrame, limit: int | None = None) -> DataFrame:
-    """Give rows without a best id the id that a search found, with its title and year, and mark them ``filled``.
+def fill_from_searches(
+    payload: DataFrame, hits: DataFrame, metadata: DataFrame, limit: int | None = None, flag: str = "filled"
+) -> DataFrame:
+    """Give rows without a best id the id that a search found, with its title and year, and mark them in ``flag``.
 
-    With a ``limit``, only that many rows are filled, in ``prediction_no`` order.
+    With a ``limit``, only that many rows are filled, in ``prediction_no`` order. A column that the payload already has
+    under the flag's name gets the suffix ``_delivered``.
     """
+    payload = making_room(payload, [flag])
+    hit, turn = (unused_name(name, payload) for name in ("_hit", "_turn"))
     found = skew_safe_join(hits, metadata, ["pmid"], "left").select(
-        "gene", "drug_name", F.struct("pmid", "title", "pub_year").alias("_found")
+        "gene", "drug_name", F.struct("pmid", "title", "pub_year").alias(hit)
     )
     joined = payload.join(found, ["gene", "drug_name"], "left")
-    filled = F.isnull(lenient_id("best_pmid")) & F.isnotnull("_found")
+    filled = F.isnull(lenient_id("best_pmid")) & F.isnotnull(hit)
     if limit is not None:
         queue = joined.where(filled).select("prediction_no", "row_id")
-        turns = with_position(queue, [], queue.columns, "_turn").where(F.col("_turn") <= limit)
-        joined, filled = joined.join(turns, queue.columns, "left"), F.isnotnull("_turn")
+        turns = with_position(queue, [], queue.columns, turn).where(F.col(turn) <= limit)
+        joined, filled = joined.join(turns, queue.columns, "left"), F.isnotnull(turn)
 
     sources = {"pmids": "pmid", "best_pmid": "pmid", "best_title": "title", "best_year": "pub_year"}
     updates = {
-        name: F.expr(
-            f"if(filled AND _found.{source} != '', _found.{source}, {name})"
-        ) for name, source in sources.items()
+        name: F.expr(f"if({flag} AND {hit}.{source} != '', {hit}.{source}, {name})") for name, source in sources.items()
     }
-    return joined.withColumn("filled", filled).withColumns(updates).drop("_found", "_turn")
+    return joined.withColumn(flag, filled).withColumns(updates).drop(hit, turn)
 
 
 def listed_publications(payload: DataFrame) -> DataFrame:

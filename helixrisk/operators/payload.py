@@ -8,6 +8,7 @@ from helixrisk.functions.identifiers import pair_id
 from helixrisk.functions.text import as_read, clean, number_or_zero
 from helixrisk.functions.wording import summary_text, support_text
 from helixrisk.operators.ensemble import DECISION_COLUMNS, PROBABILITIES, SCORE_COLUMNS, VOTES, best_predictions
+from helixrisk.operators.frames import making_room, unused_name
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.literature import LITERATURE_COLUMNS
 from helixrisk.operators.ranking import first_per_key
@@ -33,9 +34,9 @@ EVIDENCE_DETAILS = (
 PREDICTION_COLUMNS = ("row_id", "prediction_no", "gene", "drug_name", *SCORE_COLUMNS)
 CORE_COLUMNS = (*PREDICTION_COLUMNS, "evidence_no", *EVIDENCE_DETAILS)
 MERGE_MODES = ("left", "right", "inner", "outer")
-# An evidence column gets this suffix if the predictions, or a later stage of the release, use its name too.
+# An evidence column gets this suffix if the predictions, or a later stage or merge of the payload, use its name too.
 CLASH_SUFFIX = "_gold"
-_LATER_COLUMNS = (*LITERATURE_COLUMNS, "id_source", "summary", "evidence_support")
+_LATER_COLUMNS = (*LITERATURE_COLUMNS, "id_source", "summary", "evidence_support", "action", "previous_prob")
 
 
 def first_evidence(evidence: DataFrame) -> DataFrame:
@@ -48,29 +49,23 @@ def with_evidence(pairs: DataFrame, evidence: DataFrame) -> DataFrame:
 
     A curator's id can cover two pairs, so the id's first evidence row only counts if it has the same names.
     """
-    reserved = {name.lower() for name in (*pairs.columns, *_LATER_COLUMNS)}
-    taken, renames = reserved | {name.lower() for name in evidence.columns}, {}
-    for name in evidence.columns:
-        if name not in PAIR_KEY and name.lower() in reserved:
-            renames[name] = name
-            while renames[name].lower() in taken:
-                renames[name] += CLASH_SUFFIX
-    first = (
-        first_evidence(evidence)
-        .withColumns({"_row_id": F.col("row_id"), "_names": F.array("gene", "drug_name")})
-        .drop(*PAIR_KEY)
-        .withColumnsRenamed(renames)
-    )
+    first = making_room(first_evidence(evidence), {*pairs.columns, *_LATER_COLUMNS} - set(PAIR_KEY), CLASH_SUFFIX)
+    own_id, names = (unused_name(name, pairs, first) for name in ("_row_id", "_names"))
+    first = first.withColumns({own_id: F.col("row_id"), names: F.array("gene", "drug_name")}).drop(*PAIR_KEY)
     # Both sides arrive partitioned by the id. As an equality the names would join the key and cost two more shuffles.
-    same_names = F.array("gene", "drug_name").between(F.col("_names"), F.col("_names"))
-    joined = pairs.join(first, (F.col("row_id") == F.col("_row_id")) & same_names, "left")
+    same_names = F.array("gene", "drug_name").between(F.col(names), F.col(names))
+    joined = pairs.join(first, (F.col("row_id") == F.col(own_id)) & same_names, "left")
     added = ((quoted(name), kind) for name, kind in first.dtypes[:-2])
     readings = (f"{as_read.sql(name)} AS {name}" if kind == "string" else name for name, kind in added)
     return joined.selectExpr(*map(quoted, pairs.columns), *readings)
 
 
 def build_payload(predictions: DataFrame, evidence: DataFrame) -> DataFrame:
-    """The payload with every column of both inputs. Both are reduced to one row per pair before the join."""
+    """The payload with every column of both inputs. Both are reduced to one row per pair before the join.
+
+    A prediction's column that is named like the result of a later stage gets the suffix ``_delivered``.
+    """
+    predictions = making_room(predictions, _LATER_COLUMNS)
     extras = (quoted(name) for name in predictions.columns if name not in PREDICTION_COLUMNS)
     return with_evidence(best_predictions(predictions).select(*PREDICTION_COLUMNS, *extras), evidence)
 
@@ -108,9 +103,8 @@ def merge_with_evidence(
     """
     if how not in MERGE_MODES:
         raise ValueError(f"how must be one of {', '.join(MERGE_MODES)}, not {how!r}")
-    key = list(PAIR_KEY)
-    clashes = (set(predictions.columns) & set(evidence.columns)) - set(key)
-    first = first_evidence(evidence).withColumnsRenamed({name: name + suffix for name in clashes})
+    key, predictions = list(PAIR_KEY), making_room(predictions, ["side"])
+    first = making_room(first_evidence(evidence), {*predictions.columns, "side"} - set(key), suffix)
     keep_predictions = "left" if how in ("left", "outer") else "inner"
     merged = skew_safe_join(predictions, first.withColumn("side", F.lit("both")), key, keep_predictions)
     merged = merged.fillna({"side": "prediction_only"})
@@ -125,17 +119,12 @@ def upsert_predictions(stored: DataFrame, predictions: DataFrame, evidence: Data
 
     Only the pairs that the delivery wins are rebuilt. A prediction that is already stored changes nothing.
     """
-    standing = stored.select(
-        "row_id", F.col("weighted_prob").alias("previous_prob"), F.col("prediction_no").alias("_previous_no")
-    )
+    rivals = best_predictions(making_room(predictions, _LATER_COLUMNS))
+    previous_no = unused_name("_previous_no", rivals)
+    standing = stored.selectExpr("row_id", "weighted_prob AS previous_prob", f"prediction_no AS {previous_no}")
     probability, previous = F.col("weighted_prob"), F.col("previous_prob")
-    stronger = (probability > previous) | ((probability == previous) & (F.col("prediction_no") < F.col("_previous_no")))
-    winners = staged(
-        best_predictions(predictions)
-        .join(standing, "row_id", "left")
-        .where(previous.isNull() | stronger)
-        .drop("_previous_no")
-    )
+    stronger = (probability > previous) | ((probability == previous) & (F.col("prediction_no") < F.col(previous_no)))
+    winners = staged(rivals.join(standing, "row_id", "left").where(previous.isNull() | stronger).drop(previous_no))
     changed = with_evidence(winners, evidence).withColumns(
         {"summary": F.lit(""), "action": F.when(previous.isNull(), "inserted").otherwise("updated")}
     )

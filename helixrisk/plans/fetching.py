@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, Weights
-from helixrisk.operators.frames import first_that_holds
+from helixrisk.operators.frames import first_that_holds, unused_name
 from helixrisk.operators.literature import fetch_backlog, fill_from_searches, search_backlog
-from helixrisk.operators.ranking import first_per_key
+from helixrisk.operators.ranking import first_per_key, with_position
 from helixrisk.plans import prepared
 from helixrisk.plans.quarantine import RELEASE_INPUTS, with_quarantine
 from helixrisk.plans.release import cited_stage, publish_release, require_verified
@@ -93,14 +93,42 @@ class Replies:
         first = self._first(response_items(self._summaries.given), fetched, ["pmid"], "fetched_at", "response_id")
         return first.select(*METADATA_COLUMNS)
 
-    def fetch_missing(self, payload: DataFrame, service: Service | None, run: str | None = None) -> DataFrame:
-        """Search for the pairs without a citation, then ask about all ids without metadata; return the calls."""
-        pairs = staged(payload.select("row_id", "gene", "drug_name", "pmids", "best_pmid"))
+    def _fillable(self, pairs: DataFrame) -> DataFrame:
+        """The rows without a citation for which a search has found a ``pmid``."""
+        return pairs.where(F.col("best_pmid") == "").join(self.hits(), ["gene", "drug_name"])
+
+    def _search_up_to(
+        self, limit: int, pairs: DataFrame, backlog: DataFrame, service: Service | None, run: str | None
+    ) -> DataFrame:
+        """Search in the order of the predictions, never more pairs at a time than ``limit`` still lacks hits."""
+        waiting = backlog.join(pairs.select("row_id", "prediction_no"), "row_id")
+        distinct = first_per_key(waiting, ["gene", "drug_name"], ["prediction_no", "row_id"])
+        queue = staged(with_position(distinct, [], ["prediction_no", "row_id"], "turn"))
+        made, asked, total = [self._searches.fetch(search_calls(queue.limit(0)), None, run)], 0, queue.count()
+        while asked < total and (lacking := limit - self._fillable(pairs).count()) > 0:
+            due = queue.where(F.col("turn").between(asked + 1, asked + lacking))
+            made.append(self._searches.fetch(search_calls(due), service, run))
+            asked = asked + lacking if service else total
+        return reduce(DataFrame.unionByName, made)
+
+    def fetch_missing(
+        self, payload: DataFrame, service: Service | None, run: str | None = None, limit: int | None = None
+    ) -> DataFrame:
+        """Search for the pairs without a citation, then ask about all ids without metadata; return the calls.
+
+        With a ``limit``, searching stops once so many rows can be filled, and only their ids are asked about.
+        """
+        order = [] if limit is None else ["prediction_no"]
+        pairs = staged(payload.select("row_id", "gene", "drug_name", "pmids", "best_pmid", *order))
         earlier = self._searches.given.unionByName(self._searches.fetched.read(), allowMissingColumns=True)
-        searched = self._searches.fetch(search_calls(search_backlog(pairs, parsed_searches(earlier))), service, run)
-
-        found = self.hits().join(pairs.where(F.col("best_pmid") == ""), ["gene", "drug_name"], "left_semi")
-        cited = pairs.select("pmids", "best_pmid").union(found.select("pmid", "pmid"))
+        backlog = search_backlog(pairs, parsed_searches(earlier))
+        if limit is None:
+            searched = self._searches.fetch(search_calls(backlog), service, run)
+            cited = pairs.select("pmids", "best_pmid").union(self._fillable(pairs).select("pmid", "pmid"))
+        else:
+            searched = self._search_up_to(limit, pairs, backlog, service, run)
+            turns = with_position(self._fillable(pairs), [], ["prediction_no", "row_id"], "turn")
+            cited = turns.where(F.col("turn") <= limit).selectExpr("pmid AS pmids", "pmid AS best_pmid")
         calls = summary_calls(fetch_backlog(cited, self.metadata()), service.ids_per_call if service else IDS_PER_CALL)
         return searched.unionByName(self._summaries.fetch(calls, service, run))
 
@@ -110,26 +138,28 @@ def _or_recording(inputs: Inputs, service: LiteratureService | None) -> Service
 
 
 def fetch_literature(
-    payload: DataFrame, inputs: Inputs, out: str, service: LiteratureService | None = None
+    payload: DataFrame, inputs: Inputs, out: str, service: LiteratureService | None = None, limit: int | None = None
 ) -> DataFrame:
     """Search for the pairs without a citation, then fetch the metadata of all ids that lack it, and land the answers.
 
     Answers landed by earlier runs count, so nothing that succeeded is asked again. Without a ``service``, the recording
-    among the inputs replies. Without either, this is a dry run that publishes the calls it would make.
+    among the inputs replies. Without either, this is a dry run that publishes the calls it would make. With a
+    ``limit``, only the calls are made that it takes to fill so many rows.
     """
-    calls = Replies(inputs, out).fetch_missing(payload, _or_recording(inputs, service))
+    calls = Replies(inputs, out).fetch_missing(payload, _or_recording(inputs, service), limit=limit)
     return publish(calls, f"{out}/literature_calls")
 
 
-def _filled(cited: DataFrame, replies: Replies, service: Service | None, run: str) -> DataFrame:
-    replies.fetch_missing(cited, service, run)
+def _filled(cited: DataFrame, replies: Replies, service: Service | None, run: str, limit: int | None) -> DataFrame:
+    replies.fetch_missing(cited, service, run, limit)
     hits = staged(replies.hits())
-    sources = {"none": "best_pmid = ''", "evidence": "NOT filled", "fetched": "is_fetched"}
+    filled, fetched = (unused_name(name, cited) for name in ("_filled", "_fetched"))
+    sources = {"none": "best_pmid = ''", "evidence": f"NOT {filled}", "fetched": fetched}
     return (
-        fill_from_searches(cited, hits, replies.metadata())
-        .join(hits.select("gene", "drug_name", "is_fetched"), ["gene", "drug_name"], "left")
+        fill_from_searches(cited, hits, replies.metadata(), limit, filled)
+        .join(hits.selectExpr("gene", "drug_name", f"is_fetched AS {fetched}"), ["gene", "drug_name"], "left")
         .withColumn("id_source", first_that_holds(sources, "landed"))
-        .drop("filled", "is_fetched")
+        .drop(filled, fetched)
     )
 
 
@@ -139,20 +169,23 @@ def refresh_release(
     service: LiteratureService | None = None,
     weights: Weights = DEFAULT_WEIGHTS,
     strict: bool = False,
+    limit: int | None = None,
 ) -> DataFrame:
     """Release delivered scores with the missing citations fetched and filled in; ``id_source`` tells their origin.
 
     A stopped run resumes without repeating a call whose answer is landed. Answers are kept apart by the address or
     recording that gave them, so a changed recording is asked anew. With ``strict`` a failed verification fails the run.
+    With a ``limit``, at most so many rows are filled, and the service is asked only until that is possible.
     """
     spark, recorded = inputs.spark, [RECORDING] if inputs.has(RECORDING) and not service else []
     source = inputs.stamp(*recorded, address=service and service.base_url)
-    stamp = inputs.stamp(*RELEASE_INPUTS, *filter(inputs.has, (SEARCHES, SUMMARIES)), weights=weights, source=source)
+    landed = filter(inputs.has, (SEARCHES, SUMMARIES))
+    stamp = inputs.stamp(*RELEASE_INPUTS, *landed, weights=weights, source=source, limit=limit)
     replies = Replies(inputs, f"{out}/replies-{source}")
 
     def stages() -> DataFrame:
         cited = cited_stage(prepared.predictions(inputs, weights), prepared.evidence(inputs), out, stamp)
-        fill = partial(_filled, cited, replies, _or_recording(inputs, service), stamp)
+        fill = partial(_filled, cited, replies, _or_recording(inputs, service), stamp, limit)
         filled = publish_once(spark, f"{out}/payload_filled", stamp, fill)
         if not current_version(spark, f"{out}/reports/fill", stamp):
             counts = dict(filled.groupBy("id_source").count().collect())

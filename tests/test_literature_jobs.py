@@ -7,6 +7,7 @@ from urllib.parse import parse_qs, urlparse
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from helixrisk.plans import fetching, literature, prepared
 from helixrisk.queries import literature as queries
@@ -81,6 +82,19 @@ def test_fetch_lands_answers_and_asks_again_only_for_what_failed(spark, payload,
         assert tuples(filled, "row_id", "best_pmid", "best_title") == [("1", "77777", "On 77777")]
 
 
+def test_a_limited_fetch_asks_only_until_enough_rows_can_be_filled(spark, payload, tmp_path, out):
+    later = payload.where("gene = 'B'").withColumns({"row_id": F.lit("4"), "prediction_no": F.lit(20), "gene": F.lit("D")})
+    inputs = Inputs(spark, deliver(tmp_path, literature_searches=[], literature_responses=[]))
+    service = LiteratureService("https://service.example/", pause=0.001, get=fake_service)
+    calls = fetching.fetch_literature(payload.union(later), inputs, out, service, limit=1)
+    assert tuples(calls, "kind", "gene", "n_ids", "outcome") == [
+        ("search", "A", 0, "landed"),
+        ("search", "B", 0, "failed"),
+        ("summary", None, 1, "landed"),
+    ]
+    assert fetching.fetch_literature(payload.union(later), inputs, out, service, limit=1).isEmpty()
+
+
 def test_a_refresh_resumes_without_repeating_calls_and_follows_a_changed_recording(spark, tmp_path, out, monkeypatch):
     def entry(number: int, kind: str, request: str, body: dict) -> dict:
         return {"entry_no": number, "kind": kind, "request": request, "http_status": 200, "body": json.dumps(body)}
