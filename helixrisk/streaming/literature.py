@@ -1,54 +1,23 @@
 """Streams of curated evidence and of service answers. Order and ties go by the rows' own numbers, never by arrival."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helixrisk.functions.identifiers import NO_IDS
 from helixrisk.operators.evidence import resolve_evidence, unresolved_evidence
-from helixrisk.operators.literature import BEST_COLUMNS, citation_lists, citations, strongest_evidence
-from helixrisk.operators.ranking import first_per_key
-from helixrisk.sources.batches import STREAM_BUCKETS, UpsertTable
 from helixrisk.sources.literature_answers import METADATA_COLUMNS, failed_responses, response_items
 from helixrisk.sources.tables import Inputs
-from helixrisk.streaming.running import CATCH_UP, Pace, StreamingJob, append_to_files, for_each_batch, upsert_changes
+from helixrisk.streaming.pair_state import changed_pairs
+from helixrisk.streaming.running import CATCH_UP, Pace, StreamingJob, append_to_files, state_on_disk, upsert_changes
 
-# ``cited`` and ``best_score`` are kept so that a later row can still be put in its place.
-_PAIR_SCHEMA = """
-    row_id string, n_rows bigint, pmids string, best_evidence_no bigint, best_pmid string, best_title string,
-    best_year string, best_score double,
-    cited array<struct<seen: struct<column_no: int, evidence_no: bigint, offset: int>, pmid: string>>"""
 
+def track_pair_literature(inputs: Inputs, out: str, pace: Pace = CATCH_UP) -> StreamingJob:
+    """Maintain every pair's ordered literature ids and strongest evidence as curated rows stream in.
 
-def _updated_pairs(evidence: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of the pairs that new ``evidence`` touches, given what is ``stored`` for them."""
-    best_columns = ["row_id", "best_evidence_no", "best_score", *BEST_COLUMNS]
-    rivals = strongest_evidence(evidence).unionByName(stored.select(best_columns))
-    best = first_per_key(rivals, ["row_id"], [F.desc("best_score"), "best_evidence_no"])
-    counted = evidence.select("row_id", F.lit(1).alias("n_rows")).unionByName(stored.select("row_id", "n_rows"))
-    lists = citation_lists(citations(evidence).unionByName(stored.select("row_id", F.inline("cited"))))
-    return (
-        best.join(counted.groupBy("row_id").agg(F.sum("n_rows").alias("n_rows")), "row_id")
-        .join(lists, "row_id", "left")
-        .fillna({"pmids": NO_IDS})
-    )
-
-
-def track_pair_literature(
-    inputs: Inputs, out: str, pace: Pace = CATCH_UP, buckets: int = STREAM_BUCKETS
-) -> StreamingJob:
-    """Maintain every pair's ordered literature ids and strongest evidence as curated rows stream in."""
+    A batch looks up its own pairs in Spark's state store and adds their new rows to the table, which it does not search.
+    """
     name = "pair_literature"
     arriving = inputs.stream("evidence", pace.files_per_batch)
-    table = UpsertTable(inputs.spark, f"{out}/{name}", _PAIR_SCHEMA, ["row_id"], buckets=buckets)
-
-    def upsert(rows: DataFrame, batch: int) -> None:
-        if not table.has_batch(batch):
-            evidence = resolve_evidence(rows)
-            table.write(_updated_pairs(evidence, table.read(evidence.select("row_id").distinct())), batch)
-
-    pairs = StreamingJob(
-        [for_each_batch(arriving, upsert, out, name, pace)], lambda: table.read().drop("cited", "best_score")
-    )
+    with state_on_disk(inputs.spark):
+        pairs = upsert_changes(changed_pairs(resolve_evidence(arriving)), out, name, ["row_id"], pace)
     return pairs.alongside(append_to_files(unresolved_evidence(arriving), out, f"quarantine/{name}", pace))
 
 

@@ -1,13 +1,23 @@
 """Starting the streaming queries of a job and waiting for them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from helixrisk.sources.batches import UpsertTable
 
+CHECKPOINTS = "checkpoints"
+# State lives in RocksDB instead of the heap, and a batch saves only its changes to the checkpoint.
+DISK_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _POLL_SECONDS = 5
 
 
@@ -44,9 +54,22 @@ class StreamingJob:
         return self.read()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block get those :data:`DISK_STATE_SETTINGS` that the session has not chosen itself."""
+    open_settings = [name for name in DISK_STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, DISK_STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)
+
+
 def _start(writer: DataStreamWriter, out: str, name: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{out}/checkpoints/{name}").trigger(**trigger).start()
+    return writer.option("checkpointLocation", f"{out}/{CHECKPOINTS}/{name}").trigger(**trigger).start()
 
 
 def append_to_files(stream: DataFrame, out: str, name: str, pace: Pace) -> StreamingJob:
