@@ -28,7 +28,6 @@ class BoostingSettings:
     feature_share: float = 1.0
     keep_best_stage: bool = False
     bins: int = 256
-    min_leaf_rows: int = 20
 
 
 TREE_A = BoostingSettings(trees=400, depth=5, row_share=0.8, feature_share=0.8)
@@ -97,7 +96,6 @@ def boost(train: DataFrame, settings: BoostingSettings) -> BoostedTrees:
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
         maxBins=settings.bins,
-        minInstancesPerNode=settings.min_leaf_rows,
         seed=SEED,
     )
     return BoostedTrees(booster.fit(_with_vector(train.select("label", "features"))))

@@ -197,6 +197,14 @@ def test_quick_sample_runs_every_stage_on_its_own_models(inputs, data_dir, out):
     columns = ("row_id", "n_examples", "pmids", "best_pmid")
     assert_same_rows(rows(release.select(*columns)), only(expected, columns))
     assert [path.name for path in Path(out, "models").iterdir()] == ["quick_sample"]
+    assert all(release.select(name).distinct().count() > 1 for name in PROBABILITIES)
+
+
+@pytest.mark.parametrize("settings", [TREE_A, TREE_B], ids=["a", "b"])
+def test_trees_learn_a_sample_of_sixteen_rows(spark, settings):
+    sample = spark.range(16).selectExpr("int(id % 2) AS label", "array(float(id % 2), float(id % 3)) AS features")
+    scored = boost(sample, replace(settings, trees=5)).with_probability(sample, "probability")
+    assert all(abs(label - probability) < 0.2 for label, probability in tuples(scored, "label", "probability"))
 
 
 def test_validation_of_one_class_does_not_stop_training(spark):
