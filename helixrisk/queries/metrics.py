@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from helixrisk.operators import metrics, tuning
-from helixrisk.plans import prepared
+from helixrisk.plans import calibration, prepared
+from helixrisk.queries.workspace import new_run
 from helixrisk.sources.tables import Inputs
 
 
@@ -41,6 +42,12 @@ def ensemble_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.fit_weights(_predictions(spark, data_dir))
 
 
+def ensemble_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's ensemble score beside the rate of toxicity that was observed at such scores."""
+    inputs, out = new_run(spark, data_dir)
+    return calibration.calibrate(inputs, f"{out}/models", out)
+
+
 def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's AUC from a histogram, with guaranteed bounds, for monitoring very large score tables."""
     return metrics.bounded_auc(_predictions(spark, data_dir))

@@ -1,6 +1,6 @@
 """The exact metric queries in DuckDB SQL, written for plainness rather than speed."""
 
-from helixrisk.queries.release_sql import ENSEMBLE_PREDICTIONS
+from helixrisk.queries.release_sql import ENSEMBLE_PREDICTIONS, FINALIZE_PAYLOAD
 
 _LIMITED = "least(greatest(score, 0.000001::DOUBLE), 0.999999::DOUBLE)"
 ACCURACY = "avg(((score >= 0.5)::INT = true_label)::INT)"
@@ -58,3 +58,20 @@ ENSEMBLE_WEIGHT_SEARCH = f"""
     SELECT tenths_a, tenths_b, tenths_net, count(*) AS n_rows, {ACCURACY} AS accuracy, {LOG_LOSS} AS log_loss,
            count(*) FILTER ((score >= 0.5)::INT <> weighted_pred) AS n_changed
     FROM weighed GROUP BY ALL"""
+
+# The isotonic fit is the slope of the lower convex hull of the cumulative counts, which is walked corner by corner.
+ENSEMBLE_CALIBRATION = f"""
+    WITH RECURSIVE totals AS (
+        SELECT DISTINCT weighted_prob AS score, count(*) OVER rising AS n, sum(true_label) OVER rising AS toxic
+        FROM ({LABELLED_PREDICTIONS}) WINDOW rising AS (ORDER BY weighted_prob)),
+    hull(n, toxic, slope) AS (
+        SELECT 0::BIGINT, 0::HUGEINT, NULL::DOUBLE
+        UNION ALL
+        SELECT t.n, t.toxic, (t.toxic - h.toxic) / (t.n - h.n) AS rise FROM hull h JOIN totals t ON t.n > h.n
+        QUALIFY row_number() OVER (ORDER BY rise, t.n DESC) = 1),
+    fit AS (SELECT score, slope AS rate FROM totals ASOF JOIN hull ON totals.n <= hull.n)
+    SELECT row_id, prediction_no, gene, drug_name, weighted_prob,
+           coalesce(a.rate + (b.rate - a.rate) * (weighted_prob - a.score) / (b.score - a.score), a.rate, b.rate)
+               AS calibrated_prob
+    FROM ({FINALIZE_PAYLOAD}) ASOF LEFT JOIN fit a ON weighted_prob >= a.score
+    ASOF LEFT JOIN fit b ON weighted_prob < b.score"""
