@@ -107,13 +107,19 @@ def base_change_tokens(chrom: str, pos: str, ref: str, alt: str) -> str:
     return f"if({alt} IN ('A', 'C', 'G', 'T'), {spellings(alt)}, {several})"
 
 
+@column_function
+def star_alleles(text: str, separators: str) -> str:
+    """The pieces between ``separators`` that are star alleles."""
+    return _if_contains(text, "*", _pieces_shaped(text, separators, STAR_ALLELE))
+
+
 @column_function
 def allele_tokens(ids: str, alt: str, info: str, calls: str) -> str:
     """Star alleles among the ids, the alternative alleles, the allele entries of INFO and the sample calls."""
     places = (
-        _if_contains(ids, "*", _pieces_shaped(ids, ";,", STAR_ALLELE)),
-        _if_contains(alt, "*", _pieces_shaped(alt, ",", STAR_ALLELE)),
+        star_alleles.sql(ids, ";,"),
+        star_alleles.sql(alt, ","),
         _if_contains(info, "*", _pieces_shaped(_info_values(info, ALLELE_KEYS), ",", STAR_ALLELE)),
-        _if_contains(calls, "*", _pieces_shaped(calls, "/:", STAR_ALLELE)),
+        star_alleles.sql(calls, "/:"),
     )
     return f"concat({', '.join(places)})"

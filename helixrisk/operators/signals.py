@@ -69,6 +69,14 @@ def parse_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def tidy_records(lines: DataFrame) -> DataFrame:
+    """The variant records with ``fields``, ``chrom``, ``pos`` and ``ref`` as the token functions expect them."""
+    # Case and inner white space are settled once for the line instead of once for every field and piece.
+    tidied = trimmed.sql(r"regexp_replace(line, r'(?U)[\s&&[^\t]]+', ' ')")
+    records = _records(lines, f"upper(if({_IS_TIDY}, line, {tidied}))")
+    return records.withColumns({"chrom": whole_field(CHROM), "pos": whole_field(POS), "ref": whole_field(REF)})
+
+
 def line_tokens(lines: DataFrame, kinds: Sequence[str] = KINDS, base_changes: bool = True) -> DataFrame:
     """``upload_id``, ``line_no``, ``kind`` and upper-cased ``token`` for every mention. Needs no shuffle and streams.
 
@@ -76,10 +84,6 @@ def line_tokens(lines: DataFrame, kinds: Sequence[str] = KINDS, base_changes: bo
     """
     if tuple(kinds) == ("allele",):
         lines = lines.where("contains(line, '*')")
-    # Case and inner white space are settled once for the line instead of once for every field and piece.
-    tidied = trimmed.sql(r"regexp_replace(line, r'(?U)[\s&&[^\t]]+', ' ')")
-    records = _records(lines, f"upper(if({_IS_TIDY}, line, {tidied}))")
-    parts = {"chrom": whole_field(CHROM), "pos": whole_field(POS), "ref": whole_field(REF)}
     variants = variant_tokens.sql("chrom", "pos", ID, INFO, "calls")
     changes = base_change_tokens.sql("chrom", "pos", "ref", ALT)
     tokens = {
@@ -90,7 +94,8 @@ def line_tokens(lines: DataFrame, kinds: Sequence[str] = KINDS, base_changes: bo
     by_kind = ", ".join(f"'{kind}', {kind}_tokens" for kind in kinds)
     line = ("upload_id", "line_no")
     return (
-        records.withColumns(parts | {"calls": F.expr(f"array_join({SAMPLES}, ':')")})
+        tidy_records(lines)
+        .withColumn("calls", F.expr(f"array_join({SAMPLES}, ':')"))
         .selectExpr(*line, *(f"{tokens[kind]} AS {kind}_tokens" for kind in kinds))
         .selectExpr(*line, f"stack({len(kinds)}, {by_kind}) AS (kind, tokens)")
         .selectExpr(*line, "kind", "explode(tokens) AS token")

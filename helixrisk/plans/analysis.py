@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from helixrisk.models.folder import ModelFolder
 from helixrisk.operators.cards import nested_records
+from helixrisk.operators.carriers import carrier_findings
 from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, PROBABILITIES, Weights, best_predictions, with_ensemble
 from helixrisk.operators.findings import (
     FINDING_COLUMNS,
@@ -84,6 +85,19 @@ def analyse_genomes(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS
     return with_quarantine(inputs, out, RELEASE_INPUTS, work)
 
 
+def analyse_carriers(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Publish for each person in the genome files the findings that their own genotype carries, and in how many copies.
+
+    ``read_by_key`` gives those of an ``upload_id``, or of one ``sample_no`` in it.
+    """
+
+    def work() -> DataFrame:
+        payload = staged(prepared.payload(inputs, weights).select(*MATCHED_COLUMNS))
+        return publish_by_key(carrier_findings(inputs.read("vcf_lines"), payload), f"{out}/carriers", ["upload_id"])
+
+    return with_quarantine(inputs, out, RELEASE_INPUTS, work)
+
+
 def analyse_genomes_live(inputs: Inputs, models: str, out: str, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Analyse all uploaded genome files, scoring with the saved models only the feature rows that some genome keeps."""
     scorer = ModelFolder(inputs.spark, models).load_scorer()

@@ -55,6 +55,11 @@ def vcf_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.analyse_genomes(*new_run(spark, data_dir))
 
 
+def sample_carrier_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings that each person in a genome file carries by their own genotype, and in how many copies."""
+    return analysis.analyse_carriers(*new_run(spark, data_dir))
+
+
 def vcf_reanalysis_changes(spark: SparkSession, data_dir: str, since: date = RESCORING_DAY) -> DataFrame:
     """The findings that appear, vanish or change their verdict through the scores delivered from ``since`` on."""
     inputs, out = new_run(spark, data_dir)

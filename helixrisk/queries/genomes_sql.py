@@ -47,9 +47,8 @@ _GENE_MENTIONS = f"""
 VCF_GENE_SIGNALS = f"SELECT DISTINCT upload_id, token AS gene FROM ({_GENE_MENTIONS})"
 
 _RS_VALUES = _values("RS RSID RSIDS RS_ID DBSNP DBSNP_RS DBSNPID DBSNP_ID DBSNP_RSIDS SNP")
-_VARIANT_MENTIONS = f"""
-    WITH records AS ({VCF_RECORDS}),
-    mentions AS (
+_VARIANTS_OF_RECORDS = f"""
+    WITH mentions AS (
         SELECT upload_id, line_no,
                CASE WHEN {_RS_ID} OR contains(piece, ':') THEN piece WHEN piece LIKE 'CHR%' THEN piece[4:] END AS token
         FROM {_pieces("id", ";,")}
@@ -62,14 +61,15 @@ _VARIANT_MENTIONS = f"""
         UNION ALL SELECT upload_id, line_no, piece FROM {_pieces(_RS_VALUES, ",")} WHERE piece NOT IN ('.', '-')
         UNION ALL SELECT upload_id, line_no, piece FROM {_pieces(_SAMPLES, "/:")} WHERE {_RS_ID})
     SELECT upload_id, line_no, upper(token) AS token FROM mentions WHERE token <> ''"""
+_VARIANT_MENTIONS = f"WITH records AS ({VCF_RECORDS}) FROM ({_VARIANTS_OF_RECORDS})"
 VCF_VARIANT_SIGNALS = f"SELECT DISTINCT upload_id, token FROM ({_VARIANT_MENTIONS})"
 
-_ALLELE_MENTIONS = rf"""
-    WITH records AS ({VCF_RECORDS})
+_ALLELES_OF_RECORDS = rf"""
     SELECT upload_id, line_no, piece AS token
     FROM ({_pieces("id", ";,")} UNION ALL {_pieces("alt", ",")} UNION ALL {_pieces(_SAMPLES, "/:")}
           UNION ALL {_pieces(_values("ALLELE ALLELES HAPLOTYPE HAPLOTYPES"), ",")})
     WHERE regexp_full_match(piece, '[A-Z0-9]+\*[A-Z0-9.+-]+')"""
+_ALLELE_MENTIONS = f"WITH records AS ({VCF_RECORDS}) {_ALLELES_OF_RECORDS}"
 VCF_ALLELE_SIGNALS = f"SELECT DISTINCT upload_id, token FROM ({_ALLELE_MENTIONS})"
 
 FIRST_MENTIONS = f"""
@@ -120,6 +120,31 @@ def _findings(payload: str) -> str:
 
 VCF_ANALYSIS = _findings(FINALIZE_PAYLOAD)
 
+# Every call becomes a record of its own, with its allele alone and no samples, and with the call as its line number.
+SAMPLE_CARRIER_FINDINGS = rf"""
+    WITH people AS (
+        SELECT *, generate_subscripts(samples, 1) AS sample_no,
+               regexp_split_to_array(split_part(unnest(samples), ':', 1), '[/|]') AS genotype
+        FROM ({VCF_RECORDS})),
+    calls AS (
+        SELECT * REPLACE ([line_no, sample_no, generate_subscripts(genotype, 1)] AS line_no),
+               upper({trimmed("unnest(genotype)")}) AS called
+        FROM people),
+    records AS (
+        FROM (SELECT * REPLACE (string_split(alt, ',')[try_cast(called AS INT)] AS alt, []::VARCHAR[] AS samples)
+              FROM calls WHERE regexp_full_match(called, '[0-9]+'))
+        WHERE alt IS NOT NULL),
+    payload AS ({FINALIZE_PAYLOAD}),
+    matched AS (
+        SELECT upload_id, line_no, row_id FROM ({_VARIANTS_OF_RECORDS}) JOIN payload ON token = upper(variant_haplotypes)
+        UNION SELECT upload_id, line_no, row_id FROM ({_ALLELES_OF_RECORDS}) JOIN payload ON token = upper(alleles)
+        UNION SELECT upload_id, line_no, row_id FROM calls JOIN payload ON called = upper(alleles)
+              WHERE regexp_full_match(called, '[A-Z0-9]+\*[A-Z0-9.+-]+'))
+    SELECT upload_id, sample_no, row_id, gene, drug_name, weighted_prob, weighted_pred, max(n_calls)::INT AS copies
+    FROM (SELECT upload_id, line_no[1], line_no[2]::INT AS sample_no, row_id, count(*) AS n_calls FROM matched
+          GROUP BY ALL)
+    JOIN payload USING (row_id) GROUP BY ALL"""
+
 VCF_REANALYSIS_CHANGES = f"""
     SELECT upload_id, row_id,
            CASE WHEN o.gene IS NULL THEN 'added' WHEN n.gene IS NULL THEN 'removed' ELSE 'flipped' END AS change,
