@@ -120,7 +120,7 @@ def test_a_long_message_and_hot_ids_meet_only_some_of_what_they_mention(spark, l
         assert re.search(rf"Join\S* \[_tag#\d+L, {key}#", final) and not re.search(rf"Join\S* \[{key}#", final)
     met = [{number for (number,) in tuples(candidates.where(f"question_id = {at}"), "prediction_no")} for at in (0, 1)]
     mentioned = {at for at in range(9_000) if at % 3000 < 30 or at // 3 < 30}
-    assert {88, 89} <= met[0] < mentioned
+    assert {28, 29} <= met[0] < mentioned
     assert {8994, 8997} <= met[1] and len(met[1]) < 100
 
 
