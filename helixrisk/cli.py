@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,11 @@ from helixrisk.operators.ensemble import MODELS
 from helixrisk.operators.payload import typed_payload
 from helixrisk.plans import (
     analysis,
+    calibration,
     exports,
     features,
     fetching,
+    housekeeping,
     ingest,
     literature,
     merges,
@@ -28,6 +31,7 @@ from helixrisk.queries.catalogue import named_queries
 from helixrisk.session import build_session
 from helixrisk.sources.literature_service import LiteratureService
 from helixrisk.sources.published import publish
+from helixrisk.sources.retention import expiring
 from helixrisk.sources.tables import TABLES, Inputs
 from helixrisk.staging import scratch
 from helixrisk.streaming.genomes import analyse_landing_genomes, raise_toxic_alerts, track_signals
@@ -85,7 +89,10 @@ COMMANDS: dict[str, Callable] = {
     "explain": training.explain_ensemble,
     "quick-sample": training.quick_sample,
     "train-and-release": training.release_training,
+    "calibrate": calibration.calibrate,
+    "apply-calibration": calibration.apply_calibration,
     "analyse": analysis.analyse_genomes,
+    "analyse-carriers": analysis.analyse_carriers,
     "analyse-live": analysis.analyse_genomes_live,
     "reanalyse": analysis.reanalyse_genomes,
     "process-uploads": analysis.process_uploads,
@@ -98,6 +105,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-alerts": raise_toxic_alerts,
     "stream-genomes": analyse_landing_genomes,
     "stream-answers": answer_continuously,
+    "list-superseded": housekeeping.list_superseded,
     "query": run_query,
 }
 
@@ -143,6 +151,7 @@ _FLAGS: dict[str, dict[str, dict]] = {
     "limit": {"--limit": {"type": int, "help": "fill at most this many rows"}},
     "size": {"--size": {"type": int, "help": "number of sampled examples"}},
     "buckets": {"--buckets": {"type": int, "help": "hash buckets of a new table; aim at a few gigabytes each"}},
+    "keep_versions": {"--keep-versions": {"type": int, "help": "complete versions of each table that stay"}},
     "key": {"--key": {"help": "column that identifies a row"}},
     "gene": {"--gene": {"required": True}},
     "drug": {"--drug": {"help": "narrow the job to this drug"}},
@@ -162,6 +171,11 @@ _FLAGS: dict[str, dict[str, dict]] = {
     "pace": {
         "--interval": {"help": "keep running with a batch this often, such as '1 minute'; default: catch up and stop"},
         "--files-per-batch": {"type": int},
+        "--expire-after": {
+            "type": int,
+            "metavar": "BATCHES",
+            "help": "remove this run's own batch folders once that many later batches do without them; default: never",
+        },
     },
     "service": {
         "--base-url": {"help": "address of the literature service; default: its recording among the inputs"},
@@ -217,8 +231,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("helixrisk").setLevel(logging.INFO)
     job = COMMANDS[args.command]
     spark = SparkSession.getActiveSession() or build_session(f"helixrisk {args.command}")
+    expire_after = getattr(args, "expire_after", None)
     try:
-        with scratch(spark):
+        with scratch(spark), nullcontext() if expire_after is None else expiring(expire_after):
             result = job(**_job_arguments(job, args, spark))
             if isinstance(result, StreamingJob):
                 result.finish()

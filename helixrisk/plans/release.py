@@ -119,7 +119,8 @@ def publish_release(cited: DataFrame, out: str, stamp: str) -> DataFrame:
     if not current_version(spark, f"{out}/release", stamp):
         version = required_version(spark, f"{out}/{SUMMARISED}").rpartition("/")[2]
         passed = read_report(spark, f"{out}/reports/verification")["passed"]
-        publish_report(spark, f"{out}/release", {"rows": f"{SUMMARISED}/{version}", "verified": passed}, stamp)
+        rows = f"{SUMMARISED}/{version}"
+        publish_report(spark, f"{out}/release", {"rows": rows, "verified": passed}, stamp, needs=[f"../{rows}"])
     return read_release(spark, out)
 
 

@@ -1,8 +1,13 @@
-"""Tables that grow by numbered batches, each written exactly once however often it is replayed."""
+"""Tables that grow by numbered batches, each written exactly once however often it is replayed.
 
-import re
-from collections.abc import Sequence
-from itertools import chain
+A batch is a published version whose layout lists the *parts*, folders of Parquet files, that make up the table then.
+Once a few parts of about the same size have gathered they are merged. So a table has few parts however long its
+history, a row is rewritten a logarithmic number of times, and small batches never make a large part be read again.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,69 +15,100 @@ from pyspark.sql import functions as F
 from helixrisk.errors import MissingInputError
 from helixrisk.operators.ranking import first_per_key
 from helixrisk.sources import filesystem
-from helixrisk.sources.published import BUCKET, LAYOUT_FILE, MARKER, VERSION_PATTERN, current_version, new_version
+from helixrisk.sources.published import BUCKET, LAYOUT_FILE, VERSION_PATTERN, committing, in_force, unused_version
+from helixrisk.sources.retention import current_expiry
 
+BATCH_PATTERN = f"batch-*/{VERSION_PATTERN}"
 MERGE_EVERY = 8
 STREAM_BUCKETS = 32
+# Parts up to the first size count as equally small. From the second on, merging appended rows would gain nothing.
+SMALL_PART_BYTES = 64 << 10
+FULL_PART_BYTES = 1 << 30
+MERGED_FILE_BYTES = 128 << 20
 
 
-def _published_batches(spark: SparkSession, folder: str) -> list[str]:
-    markers = filesystem.glob(spark, folder, f"batch-*/{VERSION_PATTERN}/{MARKER}")
-    return [marker.rpartition("/")[0] for marker in markers]
-
-
-def _last_layout(spark: SparkSession, folder: str) -> dict:
-    batches = _published_batches(spark, folder)
-    return filesystem.read_json(spark, f"{batches[-1]}/{LAYOUT_FILE}") if batches else {}
+def _layout(spark: SparkSession, folder: str) -> dict:
+    latest = in_force(spark, folder, BATCH_PATTERN)
+    return filesystem.read_json(spark, f"{latest}/{LAYOUT_FILE}") if latest else {"batch": -1, "parts": {}, "shape": {}}
 
 
 class AppendTable:
-    """An append-only table. A batch is a published folder, so it is visible whole or not at all."""
+    """An append-only table. A batch is visible whole or not at all, and batch numbers only rise."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    _full_part_bytes: float = FULL_PART_BYTES
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, merge_every: int = MERGE_EVERY):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.merge_every = merge_every
+        self._expiry = current_expiry.get()
 
-    def _batch_folder(self, batch: int) -> str:
-        return f"{self.folder}/batch-{batch:010d}"
+    def _shape(self) -> dict:
+        return {"schema": self.schema}
 
-    def _published(self) -> list[str]:
-        return _published_batches(self.spark, self.folder)
+    def _scan(self, parts: Iterable[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
 
-    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _merged(self, parts: Mapping[str, dict]) -> DataFrame:
+        files = math.ceil(sum(facts["bytes"] for facts in parts.values()) / MERGED_FILE_BYTES)
+        return self._scan(parts, self.schema).coalesce(files)
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether that batch is already stored."""
-        return current_version(self.spark, self._batch_folder(batch)) is not None
+    def _described(self, part: str, bucket: int) -> dict:
+        return {"bucket": bucket, "bytes": filesystem.total_bytes(self.spark, f"{self.folder}/{part}")}
+
+    def _store(self, rows: DataFrame, name: str) -> dict[str, dict]:
+        """Write ``rows`` under ``name`` and return the new parts."""
+        rows.write.parquet(f"{self.folder}/{name}")
+        return {name: self._described(name, 0)}
+
+    def _due(self, parts: Mapping[str, dict]) -> dict[str, dict]:
+        """The parts that have enough company of their own order of size in their bucket."""
+        tiers = defaultdict(dict)
+        for part, facts in parts.items():
+            if facts["bytes"] < self._full_part_bytes:
+                level = math.ceil(math.log(max(1, facts["bytes"] / SMALL_PART_BYTES), self.merge_every))
+                tiers[facts["bucket"], level][part] = facts
+        return {part: facts for tier in tiers.values() if len(tier) >= self.merge_every for part, facts in tier.items()}
 
     def next_batch(self) -> int:
         """The number after the last stored batch, for writers that have no streaming checkpoint to count for them."""
-        folders = self._published()
-        return int(re.search(r"batch-(\d+)/[^/]+$", folders[-1])[1]) + 1 if folders else 0
+        return _layout(self.spark, self.folder)["batch"] + 1
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether that batch is already stored."""
+        return batch < self.next_batch()
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as that batch, unless it is stored already."""
-        if not self.has_batch(batch):
-            with new_version(self.spark, self._batch_folder(batch)) as folder:
-                rows.write.parquet(folder)
-                filesystem.write_json(self.spark, f"{folder}/{LAYOUT_FILE}", {"schema": self.schema})
+        layout, home = _layout(self.spark, self.folder), f"batch-{batch:010d}"
+        if batch <= layout["batch"]:
+            return
+        name = f"{home}/{unused_version(self.spark, f'{self.folder}/{home}')}"
+        with committing(self.spark, self.folder, name, BATCH_PATTERN, self._expiry) as needs:
+            parts = layout["parts"] | self._store(rows, f"{name}/changes")
+            if due := self._due(parts):
+                kept = {part: facts for part, facts in parts.items() if part not in due}
+                parts = kept | self._store(self._merged(due), f"{name}/merged")
+            layout = {"batch": batch, "parts": parts, "shape": self._shape()}
+            filesystem.write_json(self.spark, f"{self.folder}/{name}/{LAYOUT_FILE}", layout)
+            needs.update("/".join(part.split("/")[:2]) for part in parts)
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self._scan(self._published(), self.schema)
+        return self._scan(_layout(self.spark, self.folder)["parts"], self.schema)
 
 
 class UpsertTable(AppendTable):
     """A table with one row per key. A batch stores only the rows that it changes, and reading picks the winners.
 
     The latest batch wins unless ``least`` names a column whose smallest value does. Rows are hashed into ``buckets`` by
-    the first of the ``keys``, and a batch reads and writes only the buckets that it touches. Within a bucket,
-    ``merge_every`` parts of one level are merged into one of the next, so a row is rewritten a logarithmic number of
-    times. Each batch's layout lists the parts in force. A table keeps the number of buckets that it was created with.
+    the first of the ``keys``, and each bucket has parts of its own. A table keeps the number that it was created with.
     """
 
+    # Merging drops the rows that have lost, which pays at any size.
+    _full_part_bytes = math.inf
+
     def __init__(
         self,
         spark: SparkSession,
@@ -83,79 +119,61 @@ class UpsertTable(AppendTable):
         buckets: int = 1,
         merge_every: int = MERGE_EVERY,
     ):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, merge_every)
         self.keys = list(keys)
         self.least = least
-        self.buckets = _last_layout(spark, folder).get("buckets", buckets)
-        self.merge_every = merge_every
+        self.buckets = _layout(spark, folder)["shape"].get("buckets", buckets)
+
+    def _shape(self) -> dict:
+        return {"schema": self.schema, "keys": self.keys, "least": self.least, "buckets": self.buckets}
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(self.buckets))
 
-    def _parts(self) -> dict[str, list[list[str]]]:
-        """Per bucket and level, the folders in force, relative to the table's."""
-        layout = _last_layout(self.spark, self.folder)
-        return layout["parts"] if layout else {}
-
-    def _rows(self, parts: Sequence[str]) -> DataFrame:
-        return self._scan([f"{self.folder}/{part}" for part in parts], f"{self.schema}, _batch bigint")
+    def _rows(self, parts: Iterable[str]) -> DataFrame:
+        return self._scan(parts, f"{self.schema}, _batch bigint")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [self.least or F.desc("_batch")])
 
-    def _store(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        """Write ``rows`` and return the new part of each bucket that has any."""
-        placed = rows.withColumn(BUCKET, self._bucket())
+    def _merged(self, parts: Mapping[str, dict]) -> DataFrame:
+        return self._winners(self._rows(parts))
+
+    def _store(self, rows: DataFrame, name: str) -> dict[str, dict]:
+        folder, placed = f"{self.folder}/{name}", rows.withColumn(BUCKET, self._bucket())
         (placed.hint("rebalance", BUCKET) if self.buckets > 1 else placed).write.partitionBy(BUCKET).parquet(folder)
-        filled = (path.rpartition("=")[2] for path in filesystem.glob(self.spark, folder, f"{BUCKET}=*"))
-        return {bucket: f"{folder.removeprefix(f'{self.folder}/')}/{BUCKET}={bucket}" for bucket in filled}
+        filled = (int(path.rpartition("=")[2]) for path in filesystem.glob(self.spark, folder, f"{BUCKET}=*"))
+        parts = {f"{name}/{BUCKET}={bucket}": bucket for bucket in filled}
+        return {part: self._described(part, bucket) for part, bucket in parts.items()}
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Upsert ``rows``, which hold each key at most once."""
         if self.has_batch(batch):
             # A replayed batch of a stateful stream must still be run, or its state would not be saved.
             rows.write.format("noop").mode("append").save()
-            return
-        parts, due, merged_level = self._parts(), [], {}
-        with new_version(self.spark, self._batch_folder(batch)) as folder:
-            changes = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
-            for bucket, part in self._store(changes, f"{folder}/changes").items():
-                levels, level = parts.setdefault(bucket, [[]]), 0
-                levels[0].append(part)
-                # Like the carry of a counter: above the first level, the merged part from below counts too.
-                while len(levels[level]) + (level > 0) >= self.merge_every:
-                    due += levels[level]
-                    levels[level] = []
-                    merged_level[bucket] = level = level + 1
-                    if level == len(levels):
-                        levels.append([])
-            if due:
-                for bucket, part in self._store(self._winners(self._rows(due)), f"{folder}/merged").items():
-                    parts[bucket][merged_level[bucket]].append(part)
-            shape = {"schema": self.schema, "keys": self.keys, "least": self.least, "buckets": self.buckets}
-            filesystem.write_json(self.spark, f"{folder}/{LAYOUT_FILE}", shape | {"parts": parts})
+        else:
+            super().write(rows.withColumn("_batch", F.lit(batch).cast("bigint")), batch)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current row of every key or, from their buckets alone, of the given ``keys``."""
-        parts = {bucket: list(chain(*levels)) for bucket, levels in self._parts().items()}
+        parts = {part: facts["bucket"] for part, facts in _layout(self.spark, self.folder)["parts"].items()}
         if keys is not None and parts:
-            touched = {str(bucket) for (bucket,) in keys.select(self._bucket()).distinct().collect()}
-            parts = {bucket: folders for bucket, folders in parts.items() if bucket in touched}
-        rows = self._rows(list(chain(*parts.values())))
+            touched = {bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()}
+            parts = {part: bucket for part, bucket in parts.items() if bucket in touched}
+        rows = self._rows(parts)
         if keys is not None:
             rows = rows.join(keys, self.keys, "left_semi")
-        return (self._winners(rows) if any(len(folders) > 1 for folders in parts.values()) else rows).drop("_batch")
+        return (self._winners(rows) if len(parts) > len(set(parts.values())) else rows).drop("_batch")
 
 
 def holds_batches(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` is a table of either kind."""
-    return filesystem.any_match(spark, folder, f"batch-*/{VERSION_PATTERN}/{MARKER}")
+    return in_force(spark, folder, BATCH_PATTERN) is not None
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of either kind of table, for readers other than the job that writes it."""
-    layout = _last_layout(spark, folder)
-    if not layout:
+    shape = _layout(spark, folder)["shape"]
+    if not shape:
         raise MissingInputError(f"No batch has been stored at {folder}")
-    layout.pop("parts", None)
-    return (UpsertTable if "keys" in layout else AppendTable)(spark, folder, **layout).read()
+    return (UpsertTable if "keys" in shape else AppendTable)(spark, folder, **shape).read()

@@ -3,10 +3,11 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -48,6 +49,11 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _matching(spark, folder, pattern))
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted folders directly under ``folder``."""
+    return sorted(status.getPath().toString() for status in _matching(spark, folder, "*") if status.isDirectory())
+
+
 def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether any path under ``folder`` matches ``pattern``, without fetching what may be millions of them."""
     return len(_matching(spark, folder, pattern)) > 0
@@ -77,10 +83,16 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a small JSON document to a path that must be new."""
+def claim_folder(spark: SparkSession, folder: str) -> Callable[[], None] | None:
+    """For a folder that the caller is about to make, the function that removes it; none if anything is there already."""
+    system, location = _locate(spark, folder)
+    return None if system.exists(location) else lambda: system.delete(location, True)
+
+
+def write_json(spark: SparkSession, path: str, document: Any, replace: bool = False) -> None:
+    """Write a small JSON document. The path must be new unless ``replace`` is set."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    stream = system.create(location, replace)
     try:
         stream.write(json.dumps(document, ensure_ascii=False).encode())
     finally:
@@ -95,3 +107,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def try_read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON document that is replaced in place; None if it is absent or caught half written."""
+    try:
+        return read_json(spark, path) if exists(spark, path) else None
+    except (Py4JJavaError, ValueError):
+        return None

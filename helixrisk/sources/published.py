@@ -2,23 +2,29 @@
 
 ``payload/v000002/`` is complete once it holds ``_PUBLISHED``. A job that stops half way leaves the previous version
 in force, a rerun replaces a table without deleting anything, and a folder that an operator passes by mistake is never
-emptied. A table takes one writer at a time, and old versions are left to the storage's retention rules.
+emptied. A table takes one writer at a time. Old versions stay unless a run opts into :mod:`.retention`.
+
+Before it starts, a writer notes in ``_LATEST`` the folder that it will fill and the one in force. One of the two is the
+newest complete version whenever the writer stops, so no reader or writer lists a table's history. They fall back to
+that only where the note is lost or torn.
 """
 
 import logging
-import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixrisk.errors import MissingInputError
 from helixrisk.sources import csv_files, filesystem
+from helixrisk.sources.retention import Expiry, current_expiry
 
 log = logging.getLogger(__name__)
 
 MARKER = "_PUBLISHED"
+POINTER = "_LATEST"
 VERSION_PATTERN = "v" + "[0-9]" * 6 + "*"
 LAYOUT_FILE = "_layout.json"
 BUCKET = "key_bucket"
@@ -27,10 +33,50 @@ _READ_OPTIONS = {"csv": csv_files.READ_OPTIONS}
 _WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS, "json": {"ignoreNullFields": "false"}}
 
 
+def _pointed(spark: SparkSession, table: str) -> list[str]:
+    return filesystem.try_read_json(spark, f"{table}/{POINTER}") or []
+
+
+def in_force(spark: SparkSession, table: str, pattern: str) -> str | None:
+    """The newest complete folder of a table whose folders are named by ``pattern``, if there is one."""
+    for name in _pointed(spark, table):
+        if not fnmatchcase(name, pattern):
+            return None
+        if filesystem.exists(spark, f"{table}/{name}/{MARKER}"):
+            return filesystem.qualified(spark, f"{table}/{name}")
+    markers = filesystem.glob(spark, table, f"{pattern}/{MARKER}")
+    return markers[-1].rpartition("/")[0] if markers else None
+
+
+def unused_version(spark: SparkSession, table: str) -> str:
+    """The name of the version after the last one that was begun, whether or not that was finished."""
+    begun = _pointed(spark, table)[:1] or filesystem.glob(spark, table, VERSION_PATTERN)
+    numbers = (int(folder.rpartition("/")[2][1:].partition("-")[0]) for folder in begun)
+    return f"v{max(numbers, default=0) + 1:06d}"
+
+
+@contextmanager
+def committing(spark: SparkSession, table: str, name: str, pattern: str, expiry: Expiry | None) -> Iterator[set[str]]:
+    """Put the table's new folder ``name`` in force if the block, which fills it, ends without an error.
+
+    The block adds to the yielded set the other versions that this one needs, as paths relative to the table.
+    """
+    home, previous = filesystem.qualified(spark, table), in_force(spark, table, pattern)
+    names = [name, previous.removeprefix(f"{home}/")] if previous else [name]
+    # A batch's version lies in a folder for that batch, which is this run's only if no earlier attempt has made it.
+    claims = (filesystem.claim_folder(spark, f"{table}/{each}") for each in (name.partition("/")[0], name))
+    remove = next(filter(None, claims), None) if expiry else None
+    filesystem.write_json(spark, f"{table}/{POINTER}", names, replace=True)
+    needs: set[str] = set()
+    yield needs
+    filesystem.write_json(spark, f"{table}/{name}/{MARKER}", {"needs": sorted(needs)})
+    if expiry:
+        expiry.published(home, name, needs, remove)
+
+
 def current_version(spark: SparkSession, table: str, stamp: str | None = None) -> str | None:
     """The folder of the newest complete version, if there is one and, given a ``stamp``, if it carries that stamp."""
-    markers = filesystem.glob(spark, table, f"{VERSION_PATTERN}/{MARKER}")
-    folder = markers[-1].rpartition("/")[0] if markers else None
+    folder = in_force(spark, table, VERSION_PATTERN)
     return folder if folder and (stamp is None or folder.endswith(f"-{stamp}")) else None
 
 
@@ -43,12 +89,15 @@ def required_version(spark: SparkSession, table: str) -> str:
 
 
 @contextmanager
-def new_version(spark: SparkSession, table: str, stamp: str | None = None) -> Iterator[str]:
-    """Yield an unused version folder and put it in force if the block ends without an error."""
-    taken = [int(re.search(r"/v(\d{6})[^/]*$", path)[1]) for path in filesystem.glob(spark, table, VERSION_PATTERN)]
-    folder = f"{table}/v{max(taken, default=0) + 1:06d}" + (f"-{stamp}" if stamp else "")
-    yield folder
-    filesystem.write_json(spark, f"{folder}/{MARKER}", {})
+def new_version(spark: SparkSession, table: str, stamp: str | None = None, needs: Iterable[str] = ()) -> Iterator[str]:
+    """Yield an unused version folder and put it in force if the block ends without an error.
+
+    ``needs`` are versions of other tables, as paths relative to this one, that must not expire before this version.
+    """
+    name = unused_version(spark, table) + (f"-{stamp}" if stamp else "")
+    with committing(spark, table, name, VERSION_PATTERN, current_expiry.get()) as needed:
+        needed.update(needs)
+        yield f"{table}/{name}"
 
 
 def publish(frame: DataFrame, table: str, file_format: str = "parquet", stamp: str | None = None) -> DataFrame:
@@ -75,10 +124,12 @@ def publish_once(spark: SparkSession, table: str, stamp: str, build: Callable[[]
     return spark.read.parquet(finished)
 
 
-def publish_report(spark: SparkSession, table: str, report: Mapping, stamp: str | None = None) -> None:
-    """Log a job's figures and keep them as a small JSON document."""
+def publish_report(
+    spark: SparkSession, table: str, report: Mapping, stamp: str | None = None, needs: Iterable[str] = ()
+) -> None:
+    """Log a job's figures and keep them as a small JSON document; ``needs`` as for :func:`new_version`."""
     log.info("%s: %s", table, report)
-    with new_version(spark, table, stamp) as folder:
+    with new_version(spark, table, stamp, needs) as folder:
         filesystem.write_json(spark, f"{folder}/report.json", report)
 
 
