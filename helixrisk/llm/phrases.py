@@ -11,11 +11,15 @@ few shards, whatever the corpus's size, and many tasks mine each: a shard consis
 are counted in *slices* of their hashes. The first two steps move only hashes, of about three bytes each. A collision
 can add a candidate but never lose one, and the third step counts the phrases themselves. Nothing is broadcast: every
 chunk is told just those candidates that occur in it.
+
+Hashes travel in packed *blocks*. Slices grow in number with the corpus and chunks do not grow in size, so beyond some
+thousand slices a chunk is split only into *runs* of slices. Teams of chunks then merge their blocks and split them more
+finely, and the candidates come back the same way. That keeps some hundred hashes in a block at any size.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -27,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from helixrisk.llm.sightings import bucket_spans
 from helixrisk.llm.texts import cut_bytes, text_bytes
 from helixrisk.staging import staged
 
@@ -42,6 +47,7 @@ _NORMALISED = bytes.maketrans(
 _SLICE_BITS = 30
 _CHUNKS_PER_SLICE = 3
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_BLOCKS = "source bigint, shard bigint, run bigint, keys binary"
 
 
 @dataclass(frozen=True)
@@ -96,15 +102,14 @@ class _Words:
 
 
 def _packed(keys: np.ndarray) -> bytes:
-    """The sorted keys of one slice as compressed gaps. Bytes of equal rank lie together, as the high ones are zero."""
-    gaps = np.diff(keys & (1 << _SLICE_BITS) - 1, prepend=0).astype("<u4")
-    return zstandard.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Sorted keys as compressed gaps. Bytes of equal rank lie together, as the high ones are zero."""
+    gaps = np.diff(keys, prepend=0).astype("<i8")
+    return zstandard.compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _unpacked(rows: pa.Table) -> Iterator[np.ndarray]:
-    for number, packed in zip(rows["slice"].to_pylist(), rows["keys"].to_pylist(), strict=True):
-        gaps = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4")
-        yield np.cumsum(gaps, dtype=np.int64) + (number << _SLICE_BITS)
+def _unpacked(blocks: pa.Table) -> Iterator[np.ndarray]:
+    for packed in blocks["keys"].to_pylist():
+        yield np.cumsum(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8"))
 
 
 def _joined(arrays: Iterable[np.ndarray]) -> np.ndarray:
@@ -116,6 +121,15 @@ def _at_most(keys: np.ndarray, times: int) -> np.ndarray:
     return np.append(keys[:times], keys[times:][keys[times:] != keys[:-times]])
 
 
+def _blocks(source: int, shard: int, keys: np.ndarray, support: int, span: int) -> pa.Table:
+    """``keys`` in one block per run of ``span`` slices. Repeats beyond the local support tell nothing and stay behind."""
+    keys = _at_most(np.sort(keys), support)
+    runs = keys // (span << _SLICE_BITS)
+    firsts = np.flatnonzero(np.diff(runs, prepend=-1))
+    origin = {"source": np.full(len(firsts), source), "shard": np.full(len(firsts), shard), "run": runs[firsts]}
+    return pa.table(origin | {"keys": pa.array(map(_packed, np.split(keys, firsts)[1:]), pa.binary())})
+
+
 def _chunks(docs: DataFrame, mining: PhraseMining) -> DataFrame:
     """The normalised corpus as numbered chunks, dealt to the shards in turn. Storing it fixes the numbers."""
     texts_type = pa.list_(pa.struct({"lang": pa.binary(), "content": pa.binary()}))
@@ -144,47 +158,53 @@ def _chunks(docs: DataFrame, mining: PhraseMining) -> DataFrame:
     return numbered.withColumn("shard", F.col("chunk") % mining.shards)
 
 
-def _occurrences(chunks: DataFrame, supports: Mapping[int, int], max_words: int, slices: int) -> DataFrame:
-    """Per chunk and slice the ``keys`` of all phrases. Repeats beyond the local support tell nothing and stay behind."""
+def _occurrences(chunks: DataFrame, supports: Mapping[int, int], max_words: int, slices: int, span: int) -> DataFrame:
+    """The keys of all phrases, in blocks whose ``source`` is their chunk."""
 
     def hash_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (row for batch in batches for row in batch.to_pylist()):
             keys = _joined(keys for text in chunk["texts"] for _, _, keys in _Words(**text).keys(max_words, slices))
-            keys.sort()
-            keys = _at_most(keys, supports[chunk["shard"]])
-            if len(keys):
-                parts = np.split(keys, np.flatnonzero(np.diff(keys >> _SLICE_BITS)) + 1)
-                origin = {name: [chunk[name]] * len(parts) for name in ("chunk", "shard")}
-                numbers = [int(part[0]) >> _SLICE_BITS for part in parts]
-                yield pa.record_batch({**origin, "slice": numbers, "keys": list(map(_packed, parts))})
+            yield from _blocks(chunk["chunk"], chunk["shard"], keys, supports[chunk["shard"]], span).to_batches()
 
-    return chunks.mapInArrow(hash_phrases, "chunk bigint, shard bigint, slice bigint, keys binary")
+    return chunks.mapInArrow(hash_phrases, _BLOCKS)
 
 
-def _locally_frequent(occurrences: DataFrame, supports: Mapping[int, int]) -> DataFrame:
-    """For each shard and ``slice``, the ``keys`` that reach the shard's support."""
+def _locally_frequent(blocks: DataFrame, supports: Mapping[int, int]) -> DataFrame:
+    """For each shard and slice, the ``keys`` that reach the shard's support."""
 
     def mine(rows: pa.Table) -> pa.Table:
         keys, counts = np.unique(_joined(_unpacked(rows)), return_counts=True)
         frequent = keys[counts >= supports[rows["shard"][0].as_py()]]
-        return pa.table({"slice": rows["slice"][:1], "keys": [_packed(frequent)]})
+        return pa.table({"run": rows["run"][:1], "keys": [_packed(frequent)]})
+
+    return blocks.groupBy("shard", "run").applyInArrow(mine, "run bigint, keys binary")
+
 
-    return occurrences.groupBy("shard", "slice").applyInArrow(mine, "slice bigint, keys binary")
+def _narrowed(found: pa.Table, blocks: pa.Table) -> pa.Table:
+    """The same ``blocks`` with just those of their keys that have been ``found``."""
+    held = [_at_most(keys, 1) for keys in _unpacked(blocks)]
+    is_candidate = pc.is_in(_joined(held), pa.array(_joined(_unpacked(found)))).to_numpy(zero_copy_only=False)
+    verdicts = np.split(is_candidate, np.cumsum(list(map(len, held)), dtype=np.int64))
+    chosen = [_packed(keys[wanted]) for keys, wanted in zip(held, verdicts[:-1], strict=True)]
+    return blocks.select(["source", "shard", "run"]).append_column("keys", pa.array(chosen, pa.binary()))
 
 
-def _candidates_by_chunk(occurrences: DataFrame, locally_frequent: DataFrame, shards: Iterable[int]) -> DataFrame:
-    """Unite what the shards found, and list for each ``chunk`` and ``slice`` the candidates' ``keys`` that it holds."""
+def _candidates(blocks: DataFrame, supports: Mapping[int, int], spans: Sequence[int]) -> DataFrame:
+    """Blocks of ``spans[0]`` slices each, cut down to the keys that are locally frequent in any shard."""
+    span, *finer = spans
 
-    def select(found: pa.Table, rows: pa.Table) -> pa.Table:
-        held = [_at_most(keys, 1) for keys in _unpacked(rows)]
-        is_candidate = pc.is_in(_joined(held), pa.array(_joined(_unpacked(found)))).to_numpy(zero_copy_only=False)
-        verdicts = np.split(is_candidate, np.cumsum(list(map(len, held)), dtype=np.int64))
-        chosen = [_packed(keys[wanted]) for keys, wanted in zip(held, verdicts[:-1], strict=True)]
-        return rows.select(["chunk", "slice"]).append_column("keys", pa.array(chosen, pa.binary()))
+    def split(team: pa.Table) -> pa.Table:
+        source, shard = (team[name][0].as_py() for name in ("team", "shard"))
+        return _blocks(source, shard, _joined(_unpacked(team)), supports[shard], finer[0])
 
-    union = locally_frequent.withColumn("shard", F.explode(F.lit(list(shards)).cast("array<bigint>")))
-    met = union.groupBy("shard", "slice").cogroup(occurrences.groupBy("shard", "slice"))
-    return met.applyInArrow(select, "chunk bigint, slice bigint, keys binary")
+    if finer:
+        meeting, blocks = ["shard", "run", "team"], blocks.withColumn("team", F.pmod(F.xxhash64("source"), F.lit(span)))
+        answers = _candidates(blocks.groupBy(meeting).applyInArrow(split, _BLOCKS), supports, finer)
+        found = answers.selectExpr("shard", f"run DIV {span // finer[0]} AS run", "source AS team", "keys")
+    else:
+        every_shard = F.explode(F.lit(list(supports)).cast("array<bigint>"))
+        meeting, found = ["shard", "run"], _locally_frequent(blocks, supports).withColumn("shard", every_shard)
+    return found.groupBy(meeting).cogroup(blocks.groupBy(meeting)).applyInArrow(_narrowed, _BLOCKS)
 
 
 def _counted(chunks: DataFrame, candidates: DataFrame, max_words: int, slices: int) -> DataFrame:
@@ -206,7 +226,7 @@ def _counted(chunks: DataFrame, candidates: DataFrame, max_words: int, slices: i
                 tables.append(rows(words.lang, 0, [b""], [len(firsts)]))
         return pa.concat_tables([schema.empty_table(), *tables])
 
-    met = chunks.select("chunk", "texts").groupBy("chunk").cogroup(candidates.groupBy("chunk"))
+    met = chunks.select("chunk", "texts").groupBy("chunk").cogroup(candidates.groupBy("source"))
     return met.applyInArrow(count, "lang binary, n_words int, phrase binary, count bigint")
 
 
@@ -217,8 +237,8 @@ def candidate_counts(docs: DataFrame, mining: PhraseMining) -> DataFrame:
     supports = local_supports(shard_bytes, mining.min_count)
     slices = math.ceil(max(shard_bytes.values(), default=1) * mining.max_words / _CHUNKS_PER_SLICE / mining.chunk_bytes)
 
-    occurrences = _occurrences(chunks, supports, mining.max_words, slices)
-    candidates = _candidates_by_chunk(occurrences, _locally_frequent(occurrences, supports), supports)
+    spans = bucket_spans(slices)
+    candidates = _candidates(_occurrences(chunks, supports, mining.max_words, slices, spans[0]), supports, spans)
     return (
         _counted(chunks, candidates, mining.max_words, slices)
         .groupBy("lang", "n_words", "phrase")

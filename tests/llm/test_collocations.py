@@ -66,6 +66,15 @@ def test_collocations_equal_plain_counting(spark, mining):
     assert listed(found, *COLUMNS) == in_order(plain_collocations(corpus(), mining))
 
 
+def test_blocks_that_are_regrouped_twice_give_the_same_counts(spark, monkeypatch):
+    monkeypatch.setattr("helixrisk.llm.sightings.MAX_FAN_OUT", 3)
+    records = corpus()[:180]
+    counts = [(lang, " ".join(words), count) for (lang, words), count in plain_counts(records, 3).items() if count >= 10]
+    found = frequent_phrases(documents(spark, records), PhraseMining(chunk_bytes=1000))
+    assert listed(found, "lang", "phrase", "count") == in_order(counts)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("_narrowed") == 3
+
+
 def test_ranks_break_ties_by_count_and_byte_order(spark, many_partitions):
     scored = sorted(plain_collocations(corpus(), PhraseMining()), key=lambda row: (-row[6], -row[2], row[1].encode()))
     by_language = ([row for row in scored if row[0] == lang] for lang in ("aa", "bb", "und"))
