@@ -14,7 +14,8 @@ chunk is told just those candidates that occur in it.
 
 Hashes travel in packed *blocks*. Slices grow in number with the corpus and chunks do not grow in size, so beyond some
 thousand slices a chunk is split only into *runs* of slices. Teams of chunks then merge their blocks and split them more
-finely, and the candidates come back the same way. That keeps some hundred hashes in a block at any size.
+finely, and the candidates come back the same way. That keeps some hundred hashes in a block at any size. The exact counts
+are packed too, and a team of chunks adds up its own before any phrase becomes a row of Spark's.
 """
 
 import math
@@ -46,6 +47,9 @@ _NORMALISED = bytes.maketrans(
 # A key is its slice's number followed by this many bits of hash, some hundred values for each phrase in the slice.
 _SLICE_BITS = 30
 _CHUNKS_PER_SLICE = 3
+_MAX_COUNTING_TEAM = 1024
+# Phrases that begin with the same two words compress well together, but beyond so many they are spread out.
+_MAX_FAMILY = 256
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCKS = "source bigint, shard bigint, run bigint, keys binary"
 
@@ -96,20 +100,43 @@ class _Words:
             firsts = np.flatnonzero(self._piece[: len(hashes)] == self._piece[last:])
             yield last + 1, firsts, (hashes[firsts] % np.uint64(slices << _SLICE_BITS)).view(np.int64)
 
-    def phrases(self, firsts: np.ndarray, n_words: int) -> pa.Array:
-        """The space-joined phrases of ``n_words`` that start at the words ``firsts``."""
-        return pc.binary_join_element_wise(*(self._words.take(firsts + at) for at in range(n_words)), b" ")
+    def tally(self, candidates: pa.Array, max_words: int, slices: int) -> Iterator[pa.Table]:
+        """The exact ``count`` of each phrase whose ``key`` is a candidate, and of all words as that of the empty phrase.
+
+        An ``entry`` is the language in hex and the words, with spaces between. Its ``family`` is the key of the first two.
+        """
+        families, lengths = np.zeros(len(self._words), np.int64), list(self.keys(max_words, slices))
+        is_candidate = pc.is_in(_joined(keys for *_, keys in lengths), candidates).to_numpy(zero_copy_only=False)
+        for n_words, firsts, keys in lengths:
+            if n_words <= 2:
+                families[firsts] = keys
+            chosen, is_candidate = np.split(is_candidate, [len(firsts)])
+            words = (self._words.take(firsts[chosen] + at) for at in range(n_words))
+            entries = pc.binary_join_element_wise(self.lang.hex().encode(), *words, b" ").dictionary_encode()
+            example = np.empty(len(entries.dictionary), np.int64)
+            example[entries.indices] = np.flatnonzero(chosen)
+            facts = {"count": np.bincount(entries.indices), "key": keys[example], "family": families[firsts[example]]}
+            yield pa.table({"entry": entries.dictionary, **facts})
+        if lengths:
+            yield pa.table({"entry": [self.lang.hex().encode()], "count": [len(self._words)], "key": [0], "family": [0]})
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """Small numbers, compressed. Bytes of equal rank lie together, as the high ones are zero."""
+    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
 
 def _packed(keys: np.ndarray) -> bytes:
-    """Sorted keys as compressed gaps. Bytes of equal rank lie together, as the high ones are zero."""
-    gaps = np.diff(keys, prepend=0).astype("<i8")
-    return zstandard.compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Sorted keys as their gaps."""
+    return _planes(np.diff(keys, prepend=0))
 
 
 def _unpacked(blocks: pa.Table) -> Iterator[np.ndarray]:
-    for packed in blocks["keys"].to_pylist():
-        yield np.cumsum(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8"))
+    return (np.cumsum(_numbers(packed)) for packed in blocks["keys"].to_pylist())
 
 
 def _joined(arrays: Iterable[np.ndarray]) -> np.ndarray:
@@ -207,43 +234,66 @@ def _candidates(blocks: DataFrame, supports: Mapping[int, int], spans: Sequence[
     return found.groupBy(meeting).cogroup(blocks.groupBy(meeting)).applyInArrow(_narrowed, _BLOCKS)
 
 
-def _counted(chunks: DataFrame, candidates: DataFrame, max_words: int, slices: int) -> DataFrame:
-    """The exact ``count`` of each candidate in each chunk, and of the chunk's words as that of the empty phrase."""
-    schema = pa.schema({"lang": pa.binary(), "n_words": pa.int32(), "phrase": pa.binary(), "count": pa.int64()})
+def _packed_counts(tally: pa.Table, buckets: int) -> dict[str, pa.Array]:
+    """A chunk's tally as compressed ``entries`` and ``counts`` for each ``bucket``."""
+    families = tally["family"].to_numpy()
+    members = pa.array(families).dictionary_encode().indices.to_numpy()
+    places = np.where(np.bincount(members)[members] > _MAX_FAMILY, tally["key"].to_numpy(), families) % buckets
+    order = np.lexsort([members, places])
+    cuts = np.flatnonzero(np.diff(places[order], prepend=-1, append=-1))
+    lines = pc.binary_join(pa.LargeListArray.from_arrays(cuts, tally["entry"].combine_chunks().take(order)), b"\n")
+    return {
+        "bucket": pa.array(places[order[cuts[:-1]]]),
+        "entries": pa.array(map(zstandard.compress, lines.to_pylist())),
+        "counts": pa.array(map(_planes, np.split(tally["count"].to_numpy()[order], cuts[1:-1]))),
+    }
+
+
+def _summed(blocks: pa.Table) -> pa.Table:
+    lines = pa.array(map(zstandard.decompress, blocks["entries"].to_pylist()))
+    counts = _joined(map(_numbers, blocks["counts"].to_pylist()))
+    tally = pa.table({"entry": pc.split_pattern(lines, "\n").flatten(), "count": counts})
+    return tally.group_by("entry", use_threads=False).aggregate([("count", "sum")]).rename_columns(tally.column_names)
 
-    def rows(lang: bytes, n_words: int, phrases: pa.Array | list, counts: pa.Array | list) -> pa.Table:
-        return pa.table([pa.repeat(lang, len(phrases)), pa.repeat(n_words, len(phrases)), phrases, counts], schema)
+
+def _counted(chunks: DataFrame, candidates: DataFrame, max_words: int, slices: int, n_chunks: int) -> DataFrame:
+    """The exact ``count`` of each candidate's ``entry``, in one or a few parts for each team of chunks."""
+    teams = math.ceil(n_chunks / _MAX_COUNTING_TEAM)
 
     def count(chunk: pa.Table, found: pa.Table) -> pa.Table:
-        wanted, tables = pa.array(_joined(_unpacked(found))), []
-        texts = [_Words(**text) for text in chunk["texts"][0].as_py()]
-        lengths = [(words, *keyed) for words in texts for keyed in words.keys(max_words, slices)]
-        is_candidate = pc.is_in(_joined(keys for *_, keys in lengths), wanted).to_numpy(zero_copy_only=False)
-        for words, n_words, firsts, _ in lengths:
-            chosen, is_candidate = np.split(is_candidate, [len(firsts)])
-            tables.append(rows(words.lang, n_words, *words.phrases(firsts[chosen], n_words).value_counts().flatten()))
-            if n_words == 1:
-                tables.append(rows(words.lang, 0, [b""], [len(firsts)]))
-        return pa.concat_tables([schema.empty_table(), *tables])
+        wanted = pa.array(_joined(_unpacked(found)))
+        tallies = [part for text in chunk["texts"][0].as_py() for part in _Words(**text).tally(wanted, max_words, slices)]
+        if not tallies:
+            return pa.table({})
+        blocks = _packed_counts(pa.concat_tables(tallies), math.ceil(n_chunks / teams))
+        return pa.table({"chunk": pa.repeat(chunk["chunk"][0], len(blocks["bucket"])), **blocks})
 
     met = chunks.select("chunk", "texts").groupBy("chunk").cogroup(candidates.groupBy("source"))
-    return met.applyInArrow(count, "lang binary, n_words int, phrase binary, count bigint")
+    blocks = met.applyInArrow(count, "chunk bigint, bucket bigint, entries binary, counts binary")
+    by_team = blocks.withColumn("team", F.pmod(F.xxhash64("chunk"), F.lit(teams))).groupBy("team", "bucket")
+    return by_team.applyInArrow(_summed, "entry binary, count bigint")
 
 
 def candidate_counts(docs: DataFrame, mining: PhraseMining) -> DataFrame:
     """Like :func:`frequent_phrases`, but with the candidates that turn out to be rare as well."""
     chunks = _chunks(docs, mining)
-    shard_bytes = dict(chunks.groupBy("shard").agg(F.sum("size")).collect())
-    supports = local_supports(shard_bytes, mining.min_count)
-    slices = math.ceil(max(shard_bytes.values(), default=1) * mining.max_words / _CHUNKS_PER_SLICE / mining.chunk_bytes)
+    shards = chunks.groupBy("shard").agg(F.sum("size").alias("size"), F.count("*").alias("chunks")).collect()
+    supports = local_supports({row.shard: row.size for row in shards}, mining.min_count)
+    largest = max((row.size for row in shards), default=1)
+    slices = math.ceil(largest * mining.max_words / _CHUNKS_PER_SLICE / mining.chunk_bytes)
 
     spans = bucket_spans(slices)
     candidates = _candidates(_occurrences(chunks, supports, mining.max_words, slices, spans[0]), supports, spans)
     return (
-        _counted(chunks, candidates, mining.max_words, slices)
-        .groupBy("lang", "n_words", "phrase")
+        _counted(chunks, candidates, mining.max_words, slices, max(1, sum(row.chunks for row in shards)))
+        .groupBy(F.col("entry").cast("string").alias("entry"))
         .agg(F.sum("count").alias("count"))
-        .selectExpr("string(lang) AS lang", "string(phrase) AS phrase", "n_words", "count")
+        .selectExpr(
+            "string(unhex(substring_index(entry, ' ', 1))) AS lang",
+            "substring(entry, length(substring_index(entry, ' ', 1)) + 2) AS phrase",
+            "octet_length(entry) - octet_length(replace(entry, ' ')) AS n_words",
+            "count",
+        )
     )
 
 
