@@ -1,13 +1,13 @@
-"""Near-duplicate vectors by collision counting over random projections (Huang et al., 2015).
+"""Near-duplicate vectors by collision counting over random projections.
 
-Unit vectors are projected onto many random lines and sorted along each. A vector *collides* with a query on a line if
-it lies in a window centred on the query. Close vectors collide on nearly all lines, so only pairs that reach a count
-derived from the wanted recall have their cosine computed.
+Every label, whatever its size, takes the same steps:
 
-A window holds a fixed share of all vectors, so counting over a whole label would be quadratic. A label that outgrows a
-block is therefore cut into *regions* by the signs of further projections, in enough independent passes that a close
-pair shares a region in one of them. A region that is still too large is tiled into pairs of blocks. A task returns link
-counts and a spanning forest, never the pairs themselves.
+1. Each distinct vector gets a compact sketch (``collisions.py``) and its regions (``regions.py``). A window holds a fixed
+   share of all vectors, so without regions the counting would be quadratic.
+2. Ids and sketches, but no vectors, go to *tiles*: a region, or a pair of blocks of one that is too large for a task.
+   There the collisions of all pairs are counted, and the vectors of those that pass are shortlisted.
+3. Only shortlisted vectors are fetched, and the cosines of their passing pairs computed. A task returns link counts and
+   a spanning forest, never the pairs themselves.
 
 No projection divides a hot group of near copies. But all vectors within half the threshold's angle of its centre, its
 *core*, link with each other by the triangle inequality. Their links are therefore a sum, and they are searched only
@@ -15,8 +15,7 @@ against the vectors outside the core, which makes the work for such a group line
 """
 
 import math
-from dataclasses import dataclass
-from itertools import accumulate
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,97 +23,53 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.llm.collisions import CollisionSearch, matrix, packed, passing_pairs, rescaled, unit_rows, unpacked
 from helixrisk.llm.groups import with_leaders
+from helixrisk.llm.regions import REGION_BITS, UNCUT, first_met, plan_ranges, regions, sides
+from helixrisk.llm.texts import cut_bytes, flat_bytes
 from helixrisk.llm.workers import per_worker
 from helixrisk.operators.components import lowest_reachable
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.staging import staged
 
-# Half the width of a window, in standard deviations of the projected gap of a pair at the threshold.
-WINDOW_DEVIATIONS = 2.0
-# These two bound the sample that is collected and the centres that are broadcast. Cores change the work, not the links.
-CORE_SAMPLE_ROWS = 2048
+# Bounds the sample that shows the cores, and each label's sample that places its cuts. Every vector is searched.
+SAMPLE_ROWS = 2048
+# Groups of this size, or of a block if that is less, get a core. Cores change the work, not the links.
+CORE_ROWS = 2048
+# Bounds the centres that are broadcast.
 MAX_CORES = 256
+
 _MIN_CORE_SAMPLES = 3
 _ROUNDING_MARGIN = 1e-9
-_QUERIES_PER_STEP = 64
-_REGION = ["label", "dimension", "pass_no", "region"]
-_CORE = ["label", "dimension", "core"]
-
-
-@dataclass(frozen=True)
-class CollisionSearch:
-    """Settings of the search. A pair exactly at ``threshold`` is missed with probability ``miss_rate`` at most."""
-
-    threshold: float = 0.98
-    miss_rate: float = 1e-6
-    projections: int = 32
-    block_rows: int = 2048
-    seed: int = 42
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1 and 1 <= self.block_rows <= 1 << 14):
-            raise ValueError("The threshold and miss rate must lie between 0 and 1, and a block holds 1 to 16384 rows.")
-
-    @property
-    def half_window(self) -> float:
-        return WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.threshold)
-
-    @property
-    def core_cosine(self) -> float:
-        """Two vectors that both have this cosine with a third are certain to link."""
-        return math.sqrt((1 + self.threshold) / 2) + _ROUNDING_MARGIN
-
-    @property
-    def min_collisions(self) -> int:
-        """The highest count that a pair at the threshold falls short of with half the miss rate at most."""
-        lines, hit = self.projections, math.erf(WINDOW_DEVIATIONS / math.sqrt(2))
-        at_most = accumulate(math.comb(lines, n) * hit**n * (1 - hit) ** (lines - n) for n in range(lines))
-        return sum(chance <= self.miss_rate / 2 for chance in at_most)
-
-    def region_plan(self, vectors: int) -> tuple[int, int]:
-        """Passes and signs per pass that fill blocks about half and use up the other half of the miss rate."""
-        if vectors <= self.block_rows:
-            return 1, 0
-        signs = math.ceil(math.log2(2 * vectors / self.block_rows))
-        together = (1 - math.acos(self.threshold) / math.pi) ** signs
-        return math.ceil(math.log(self.miss_rate / 2) / math.log1p(-together)), signs
-
-    def directions(self, purpose: int, dimension: int, lines: int) -> np.ndarray:
-        """Gaussian directions as columns; every task draws the same ones."""
-        return np.random.default_rng([self.seed, purpose]).standard_normal((dimension, lines))
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+_SIDE_BYTES = 8
+_LABEL = ["label", "dimension"]
+_CORE = [*_LABEL, "core"]
+_REGION = [*_LABEL, "region"]
+_TILE = [*_REGION, "low", "high"]
 
 
-def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Each row as doubles times a power of two, which is exact and keeps its squares from overflowing or vanishing."""
-    return np.ldexp(vectors.astype(np.float64, copy=False), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _units(vectors: np.ndarray) -> np.ndarray:
-    rescaled = _rescaled(vectors)
-    return rescaled / np.linalg.norm(rescaled, axis=1, keepdims=True)
+def _is_drawn(rows: Column) -> Column:
+    """Whether a vector is among those, a few more than :data:`SAMPLE_ROWS` of so many ``rows``, with the lowest digests."""
+    return (F.col("digest")[0] / 2.0**64 + 0.5) * rows <= 1.25 * SAMPLE_ROWS
 
 
 def _core_centres(classes: DataFrame, search: CollisionSearch) -> dict[int, np.ndarray]:
-    """By dimension, the unit centres of the groups that a sample shows to outgrow a block, densest first."""
-    total = classes.count()
-    if total <= search.block_rows:
+    """By dimension, the unit centres of the groups that a sample shows to be large, densest first."""
+    total, large = classes.count(), min(CORE_ROWS, search.block_rows)
+    if total <= large:
         return {}
-    sample = classes.orderBy("node").limit(CORE_SAMPLE_ROWS).select("dimension", "vector").toArrow()
-    needed = max(_MIN_CORE_SAMPLES, search.block_rows * len(sample) / total)
+    drawn = classes.where(_is_drawn(F.lit(total))).orderBy("digest").limit(SAMPLE_ROWS)
+    sample = drawn.select("dimension", "vector").toArrow()
+    needed = max(_MIN_CORE_SAMPLES, large * len(sample) / total)
     sums: dict[int, list[np.ndarray]] = {}
     for dimension in sample["dimension"].unique().to_pylist():
-        units = _units(_matrix(sample.filter(pc.field("dimension") == dimension)["vector"]))
+        units = unit_rows(matrix(sample.filter(pc.field("dimension") == dimension)["vector"]))
         close = units @ units.T >= search.threshold
         while sum(map(len, sums.values())) < MAX_CORES and (sizes := close.sum(axis=1)).max() >= needed:
             members = np.flatnonzero(close[sizes.argmax()])
             sums.setdefault(dimension, []).append(units[members].sum(axis=0))
             close[members] = close[:, members] = False
-    return {dimension: _units(np.array(each)) for dimension, each in sums.items()}
+    return {dimension: unit_rows(np.array(each)) for dimension, each in sums.items()}
 
 
 def _core(classes: DataFrame, search: CollisionSearch) -> Column:
@@ -123,39 +78,60 @@ def _core(classes: DataFrame, search: CollisionSearch) -> Column:
     if not centres:
         return F.lit(None).cast("bigint")
     shared = per_worker(classes.sparkSession, lambda: centres)
+    half_angle_cosine = math.sqrt((1 + search.threshold) / 2) + _ROUNDING_MARGIN
 
     @F.arrow_udf("bigint")
     def core(vectors: pa.Array) -> pa.Array:
         dimensions, found = pc.list_value_length(vectors).to_numpy(), np.full(len(vectors), -1)
         for dimension in shared().keys() & set(dimensions.tolist()):
             rows = np.flatnonzero(dimensions == dimension)
-            inside = _units(_matrix(vectors.take(rows))) @ shared()[dimension].T >= search.core_cosine
+            inside = unit_rows(matrix(vectors.take(rows))) @ shared()[dimension].T >= half_angle_cosine
             found[rows] = np.where(inside.any(axis=1), inside.argmax(axis=1), -1)
         return pa.array(found, mask=found < 0)
 
     return core("vector")
 
 
-def _with_regions(classes: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Add each vector's ``regions``, one per pass, and its ``core``."""
+def _planned_ranges(classes: DataFrame, search: CollisionSearch) -> DataFrame:
+    """The ``passes`` and ``ranges`` of each label that has more than a block of vectors outside cores."""
+
+    def plan(drawn: pa.Table) -> pa.Table:
+        sample = drawn.sort_by("draw")[:SAMPLE_ROWS]
+        ranges = plan_ranges(unit_rows(matrix(sample["vector"])), sample["count"][0].as_py(), search)
+        return pa.table({name: sample[name][:1] for name in _LABEL} | {"passes": [len(ranges)], "ranges": [ranges.tobytes()]})
+
+    loose = classes.where("core IS NULL")
+    large = staged(loose.groupBy(_LABEL).count().where(F.col("count") > search.block_rows))
+    drawn = skew_safe_join(loose, large, _LABEL).where(_is_drawn(F.col("count")))
+    samples = drawn.selectExpr(*_LABEL, "digest[0] AS draw", "vector", "count").groupBy(_LABEL)
+    return staged(samples.applyInArrow(plan, f"{large.select(_LABEL).schema.toDDL()}, passes bigint, ranges binary"))
+
+
+def _row_bytes(rows: np.ndarray) -> pa.Array:
+    return cut_bytes(rows.ravel(), np.arange(len(rows) + 1) * rows[0].size)
 
-    @F.arrow_udf("array<bigint>")
-    def regions(vectors: pa.Array, label_sizes: pa.Array) -> pa.Array:
-        kinds = np.column_stack([pc.list_value_length(vectors).to_numpy(), label_sizes.to_numpy()])
-        distinct, kind_of_row = np.unique(kinds, axis=0, return_inverse=True)
-        found = [None] * len(vectors)
-        for kind, (dimension, label_size) in enumerate(distinct.tolist()):
-            rows = np.flatnonzero(kind_of_row == kind)
-            passes, signs = search.region_plan(label_size)
-            positive = _rescaled(_matrix(vectors.take(rows))) @ search.directions(0, dimension, passes * signs) > 0
-            codes = positive.reshape(len(rows), passes, signs) @ (1 << np.arange(signs))
-            for row, own in zip(rows, codes.tolist(), strict=True):
-                found[row] = own
-        return pa.array(found, pa.list_(pa.int64()))
 
-    sized = skew_safe_join(classes, classes.groupBy("label", "dimension").count(), ["label", "dimension"])
-    places = regions("vector", "count").alias("regions"), _core(classes, search).alias("core")
-    return sized.select("node", "copies", "label", "dimension", "vector", *places)
+def _placed(classes: DataFrame, search: CollisionSearch) -> DataFrame:
+    """Replace each vector by its ``sketch``, its ``sides`` in every pass and its ``regions``."""
+    kept = ["node", "copies", *_CORE]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds = batch["kind"].to_numpy()
+            for kind in np.unique(kinds):
+                rows = batch.filter(kinds == kind)
+                passes, planned = (rows[name][0].as_py() for name in ("passes", "ranges"))
+                ranges = np.frombuffer(planned).reshape(passes, 2, -1) if planned else UNCUT
+                units = unit_rows(matrix(rows["vector"]))
+                masks = sides(units, ranges, search)
+                numbers, offsets = regions(masks, ranges.shape[2])
+                sketches = _row_bytes(packed(search.sketches(units)))
+                found = [sketches, _row_bytes(masks), pa.ListArray.from_arrays(offsets, numbers)]
+                yield pa.record_batch([*rows.select(kept).columns, *found], [*kept, "sketch", "sides", "regions"])
+
+    planned = skew_safe_join(classes.select(*kept, "vector"), _planned_ranges(classes, search), _LABEL, "left")
+    schema = f"{classes.select(kept).schema.toDDL()}, sketch binary, sides binary, regions array<bigint>"
+    return planned.withColumn("kind", F.xxhash64("dimension", "ranges")).mapInArrow(place, schema)
 
 
 def _crowded_regions(members: DataFrame, block_rows: int) -> DataFrame:
@@ -175,7 +151,7 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
 
     The blocks of a region's largest core are numbered last and are not paired with each other.
     """
-    members = placed.selectExpr("*", "posexplode(regions) AS (pass_no, region)")
+    members = placed.withColumn("region", F.explode("regions"))
     in_core, draw = F.col("core") == F.col("main_core"), F.xxhash64("node")
     loose, dense = F.ifnull("loose_blocks", F.lit(1)), F.zeroifnull("core_blocks")
     block = F.when(in_core, loose + F.pmod(draw, dense)).otherwise(F.pmod(draw, loose))
@@ -185,64 +161,56 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
         .where(partners > 0)
         .select(*members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
         .selectExpr(
-            "* EXCEPT (partner, regions)",
-            "slice(regions, 1, pass_no) AS earlier_regions",
+            "* EXCEPT (partner, regions, sides)",
+            f"substring(sides, 1, {_SIDE_BYTES} * int(1 + shiftright(region, {REGION_BITS}))) AS sides",
             "least(block, partner) AS low",
             "greatest(block, partner) AS high",
         )
     )
 
 
-def count_collisions(queries: np.ndarray, stored: np.ndarray, half_window: float) -> np.ndarray:
-    """For projected queries and stored vectors, on how many lines each stored one lies in each query's window."""
-    counts = np.zeros((len(queries), len(stored)), np.min_scalar_type(queries.shape[1]))
-    for centres, values in zip(queries.T, stored.T, strict=True):
-        order = np.argsort(values)
-        rank = np.argsort(order).astype(np.uint16)
-        first = np.searchsorted(values[order], centres - half_window, "left").astype(np.uint16)[:, None]
-        size = np.searchsorted(values[order], centres + half_window, "right").astype(np.uint16)[:, None] - first
-        for start in range(0, len(queries), _QUERIES_PER_STEP):
-            step = slice(start, start + _QUERIES_PER_STEP)
-            # A rank before the window wraps round to a large number, so one comparison tests both ends.
-            counts[step] += (rank - first[step] < size[step]).view(np.uint8)
-    return counts
-
-
-def _tile_links(tile: pa.Table, search: CollisionSearch) -> tuple[np.ndarray, np.ndarray]:
-    """The linked rows of one tile. A pair belongs to its core, or else to the first pass that gives it a region."""
-    low, high = (tile[name][0].as_py() for name in ("low", "high"))
+def _candidate_pairs(tile: pa.Table, search: CollisionSearch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In steps: two sets of a tile's rows, and which of their pairs pass and belong to no core or earlier region."""
+    region, low, high = (tile[name][0].as_py() for name in ("region", "low", "high"))
     queries, stored = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    vectors = _rescaled(_matrix(tile["vector"]))
-    norms = np.linalg.norm(vectors, axis=1)
-    projected = vectors @ search.directions(1, vectors.shape[1], search.projections) / norms[:, None]
-
-    passing = count_collisions(projected[queries], projected[stored], search.half_window) >= search.min_collisions
-    if low == high:
-        passing = np.triu(passing, 1)
-    rows, columns = passing.any(axis=1), passing.any(axis=0)
-    passing, queries, stored = passing[rows][:, columns], queries[rows], stored[columns]
-    for earlier in _matrix(tile["earlier_regions"]).T:
-        passing &= earlier[queries, None] != earlier[stored]
-    if tile["core"].null_count < len(tile):
-        cores = tile["core"].fill_null(-1).to_numpy()
-        passing &= (cores[queries, None] != cores[stored]) | (cores[stored] < 0)
-
-    cosines = vectors[queries] @ vectors[stored].T / np.outer(norms[queries], norms[stored])
-    left, right = np.nonzero(passing & (cosines >= search.threshold))
-    return queries[left], stored[right]
+    if not len(stored):
+        return
+    sketches, masks = (flat_bytes(tile[name].combine_chunks())[0].reshape(len(tile), -1) for name in ("sketch", "sides"))
+    sketches, masks = unpacked(sketches, search.projections), masks.view("<u4").reshape(len(tile), -1, 2)
+    others, cores = None if low == high else sketches[stored], tile["core"].fill_null(-1).to_numpy()
+    for left, right, passing in passing_pairs(sketches[queries], others, search.min_collisions):
+        left, right = queries[left], stored[right]
+        unsettled = (cores[left, None] != cores[right]) | (cores[right] < 0)
+        yield left, right, passing & unsettled & first_met(masks[left], masks[right], region)
+
+
+def _shortlisted(tiles: DataFrame, search: CollisionSearch) -> DataFrame:
+    """The rows of each tile that are in any of its candidate pairs."""
+
+    def shortlist(tile: pa.Table) -> pa.Table:
+        wanted = np.zeros(len(tile), bool)
+        for left, right, pairs in _candidate_pairs(tile, search):
+            wanted[left[pairs.any(axis=1)]] = wanted[right[pairs.any(axis=0)]] = True
+        return tile.filter(wanted)
+
+    return tiles.groupBy(_TILE).applyInArrow(shortlist, tiles.schema)
 
 
 def _linked(tiles: DataFrame, search: CollisionSearch) -> DataFrame:
     """Per tile and linked ``node``: how many rows it ``links`` to there, and a ``root`` shared by all it reaches."""
 
-    def summarise(tile: pa.Table) -> pa.Table:
-        left, right = _tile_links(tile, search)
-        copies = tile["copies"].to_numpy()
-        links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-        roots = tile["node"].take(lowest_reachable(len(tile), left, right))
-        return pa.table({"node": tile["node"], "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
+    def verify(tile: pa.Table) -> pa.Table:
+        vectors, copies = rescaled(matrix(tile["vector"])), tile["copies"].to_numpy()
+        norms, links, roots = np.linalg.norm(vectors, axis=1), np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for left, right, pairs in _candidate_pairs(tile, search):
+            pairs &= vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= search.threshold
+            links[left] += pairs @ copies[right]
+            links[right] += copies[left] @ pairs
+            ends, other_ends = np.nonzero(pairs & (roots[left, None] != roots[right]))
+            roots = lowest_reachable(len(tile), roots[left[ends]], roots[right[other_ends]])[roots]
+        return pa.table({"node": tile["node"], "root": tile["node"].take(roots), "links": links}).filter(links > 0)
 
-    return tiles.groupBy(*_REGION, "low", "high").applyInArrow(summarise, "node string, root string, links bigint")
+    return tiles.groupBy(_TILE).applyInArrow(verify, "node bigint, root bigint, links bigint")
 
 
 def _linked_in_cores(placed: DataFrame) -> DataFrame:
@@ -264,24 +232,27 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CollisionSearch | None
         "label IS NOT NULL AND array_max(vector) < double('inf') AND array_min(vector) > double('-inf')"
         " AND array_size(array_compact(vector)) = array_size(vector) AND exists(vector, x -> x != 0)"
     )
-    digest = "format_string('%016x%016x', xxhash64(0, label, vector), xxhash64(1, label, vector))"
+    digest = "array(xxhash64(0, label, vector), xxhash64(1, label, vector))"
     # Single-precision vectors are shuffled as they are and widened only inside the tasks.
     kind = "float" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "double"
     rows = embeddings.selectExpr("vec_id", "label", f"cast(embedding AS array<{kind}>) AS vector").selectExpr(
-        "*", "array_size(vector) AS dimension", f"if({usable}, {digest}, NULL) AS node"
+        "*", "array_size(vector) AS dimension", f"if({usable}, {digest}, NULL) AS digest"
     )
     classes = staged(
         rows.where(usable)
-        .groupBy("node", "label", "dimension")
+        .groupBy("digest", *_LABEL)
         .agg(F.any_value("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
     search = search or CollisionSearch()
-    placed = staged(_with_regions(classes, search))
-    linked = staged(_linked(_tiles(placed, search.block_rows), search).union(_linked_in_cores(placed)))
+    placed = staged(_placed(classes.withColumn("core", _core(classes, search)), search))
+    shortlist = staged(_shortlisted(_tiles(placed.drop("copies"), search.block_rows), search))
+    fetched = skew_safe_join(shortlist, classes.select("node", "copies", "vector"), ["node"])
+    linked = staged(_linked(fetched, search).union(_linked_in_cores(placed)))
 
-    groups = with_leaders(classes.select("node", "first", "copies"), linked.select("node", "root"))
+    groups = with_leaders(classes.select("node", "digest", "first", "copies"), linked.select("node", "root"))
     totals = groups.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    return skew_safe_join(rows.select("vec_id", "node"), totals, ["node"], "left").selectExpr(
+    return skew_safe_join(rows.select("vec_id", "digest"), totals, ["digest"], "left").selectExpr(
         "vec_id",
         "zeroifnull(copies - 1) + zeroifnull(links) AS n_links",
         "cast(coalesce(leader, vec_id) AS bigint) AS component_id",

@@ -3,11 +3,16 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from helixrisk.llm import embedding_dedup
-from helixrisk.llm.embedding_dedup import CollisionSearch, count_collisions, near_duplicate_vectors
+from helixrisk.llm import embedding_dedup, queries
+from helixrisk.llm.collisions import PLACES, WINDOW_PLACES, CollisionSearch, passing_pairs, unit_rows
+from helixrisk.llm.embedding_dedup import near_duplicate_vectors
+from helixrisk.llm.regions import REGION_BITS, first_met, plan_ranges, regions, sides
 from tests.llm.corpus import in_order, listed, lowest_in_component, with_clashing_columns
+from tests.support import sample_dir, table_rows
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -51,7 +56,47 @@ def plain_groups(rows: list[tuple]) -> list[tuple]:
     return list(zip(ids, counts, groups, kept, strict=True))
 
 
-@pytest.mark.parametrize("block_rows", [2048, 64], ids=["one block", "regions and tiles"])
+def crowd(random: np.random.Generator, rows: int, usual_cosine: float) -> np.ndarray:
+    """Unit vectors that share a direction."""
+    spread = unit_rows(random.normal(size=(rows, 64)))
+    return unit_rows(math.sqrt(usual_cosine) / 8 + math.sqrt(1 - usual_cosine) * spread)
+
+
+def partners(random: np.random.Generator, units: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector, another at exactly that cosine."""
+    away = random.normal(size=units.shape)
+    return cosine * units + math.sqrt(1 - cosine**2) * unit_rows(away - np.vecdot(away, units)[:, None] * units)
+
+
+def collisions(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return ((left.astype(int) - right + WINDOW_PLACES) % PLACES <= 2 * WINDOW_PLACES).sum(axis=-1)
+
+
+@pytest.fixture
+def work(monkeypatch) -> list[dict]:
+    """Per search the ``rows`` and ``bytes`` sent to tiles, the ``pairs`` counted there, and the vectors ``fetched``."""
+    searches, shortlisted, linked = [], embedding_dedup._shortlisted, embedding_dedup._linked
+
+    def measuring(tiles, search):
+        sizes = tiles.groupBy("label", "region", "low", "high").agg(
+            F.count("*").alias("rows"),
+            F.expr("sum(length(sketch) + length(sides)) AS bytes"),
+            F.expr("count_if(block = low) * count_if(block = high) AS pairs"),
+        )
+        searches.append(sizes.select([F.sum(name).alias(name) for name in ("rows", "bytes", "pairs")]).first().asDict())
+        assert "vector" not in tiles.columns
+        return shortlisted(tiles, search)
+
+    def counting(tiles, search):
+        searches[-1]["fetched"] = tiles.count()
+        return linked(tiles, search)
+
+    monkeypatch.setattr(embedding_dedup, "_shortlisted", measuring)
+    monkeypatch.setattr(embedding_dedup, "_linked", counting)
+    return searches
+
+
+@pytest.mark.parametrize("block_rows", [2048, 64], ids=["one block", "tiles"])
 def test_links_and_groups_equal_brute_force(spark, block_rows):
     rows = made_up_vectors()
     embeddings = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
@@ -80,41 +125,79 @@ def test_cores_and_their_fringes_equal_brute_force(spark):
     assert listed(found, "vec_id", "n_links", "component_id", "kept") == in_order(plain_groups(rows))
 
 
-def test_a_hot_group_of_near_copies_is_not_paired_with_itself(spark, monkeypatch):
-    sent, linked = [], embedding_dedup._linked
-
-    def counting(tiles, search):
-        sent.append(tiles.count())
-        return linked(tiles, search)
-
-    monkeypatch.setattr(embedding_dedup, "_linked", counting)
-    random, search = np.random.default_rng(9), CollisionSearch(block_rows=64)
+def test_a_hot_group_of_near_copies_is_not_paired_with_itself(spark, work):
+    random = np.random.default_rng(9)
     vectors = [*(1 + random.normal(0, 0.02, (3000, 16))), *random.normal(size=(20, 16))]
     rows = [(at, vector.tolist(), 0) for at, vector in enumerate(vectors)]
-    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), search)
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), CollisionSearch(block_rows=64))
     assert listed(found, "component_id", "n_links") == [(0, 2999)] * 3000 + [(at, 0) for at in range(3000, 3020)]
-    assert sent[0] <= 2 * len(rows) * search.region_plan(len(rows))[0]
+    assert work[0]["rows"] <= 2 * len(rows)
+
+
+def test_work_on_vectors_that_share_a_direction_grows_far_slower_than_their_pairs(spark, work):
+    random, search = np.random.default_rng(10), CollisionSearch(miss_rate=0.01, block_rows=128)
+    for size in (5_000, 20_000):
+        originals = crowd(random, size, 0.8)
+        units = np.concatenate([originals, partners(random, originals[: size // 50], 0.9801)])
+        table = pa.table({"vec_id": range(len(units)), "embedding": list(units), "label": [0] * len(units)})
+        found = near_duplicate_vectors(spark.createDataFrame(table), search).toArrow().sort_by("vec_id")["n_links"]
+        exact = np.concatenate([(part @ units.T >= 0.98).sum(axis=1) - 1 for part in np.array_split(units, 20)])
+        assert (found.to_numpy() <= exact).all() and found.to_numpy().sum() >= 0.97 * exact.sum()
+    small, large = work
+    assert all(large[name] < 7 * small[name] for name in ("bytes", "pairs"))
+    assert large["pairs"] < len(units) ** 2 / 8 and large["fetched"] < len(units) / 2
+
+
+def test_the_query_equals_brute_force(spark):
+    folder = sample_dir("sf0.01")
+    rows = [(row["vec_id"], row["embedding"], row["label"]) for row in table_rows(folder, "embeddings")]
+    found = queries.embedding_groups(spark, folder)
+    assert listed(found, "vec_id", "n_links", "component_id", "kept") == in_order(plain_groups(rows))
 
 
-def test_collisions_are_the_lines_on_which_a_pair_is_close():
-    queries, stored = np.random.default_rng(6).integers(-8, 8, (2, 150, 7)).astype(float)
-    assert np.array_equal(count_collisions(queries, stored, 2), (np.abs(queries[:, None] - stored) <= 2).sum(axis=2))
+@pytest.mark.parametrize("needed", [0, 1, 4, 7])
+def test_a_pair_passes_if_it_is_close_on_enough_lines(needed):
+    queries, stored = np.random.default_rng(6).integers(-6, 6, (2, 900, 7)).astype(np.uint8) % PLACES
+    for others in (stored[:700], None):
+        found = np.zeros((900, 900), int)
+        for left, right, passing in passing_pairs(queries, others, needed):
+            found[np.ix_(left, right)] += passing
+        expected = collisions(queries[:, None], queries if others is None else others) >= needed
+        assert np.array_equal(found[:, : expected.shape[1]], np.triu(expected, 1) if others is None else expected)
+        assert not found[:, expected.shape[1] :].any()
 
 
 def test_the_count_is_calibrated_to_the_miss_rate_and_prunes_far_pairs():
-    search = CollisionSearch(miss_rate=0.02)
-    gaps = np.abs(np.random.default_rng(7).normal(size=(100_000, search.projections)))
+    random, search = np.random.default_rng(7), CollisionSearch(miss_rate=0.02)
+    units = crowd(random, 50_000, 0)
 
     def passing(cosine: float) -> float:
-        return np.mean((gaps * math.sqrt(2 - 2 * cosine) <= search.half_window).sum(axis=1) >= search.min_collisions)
+        counts = collisions(search.sketches(units), search.sketches(partners(random, units, cosine)))
+        return np.mean(counts >= search.min_collisions)
 
     assert 0.99 <= passing(search.threshold) < 1
     assert passing(0.7) < 0.001
 
 
-def test_a_billion_vectors_need_only_dozens_of_passes():
-    passes, signs = CollisionSearch().region_plan(10**9)
-    assert passes < 60 and 10**9 / 2**signs <= 1024
+@pytest.mark.parametrize("usual_cosine", [0, 0.8])
+def test_regions_are_calibrated_to_the_miss_rate_and_give_each_pair_to_one(usual_cosine):
+    random, search = np.random.default_rng(11), CollisionSearch(miss_rate=0.1)
+    ranges, units = plan_ranges(crowd(random, 2048, usual_cosine), 10**6, search), crowd(random, 1500, usual_cosine)
+    masks = [sides(each, ranges, search) for each in (units, partners(random, units, search.threshold))]
+    own, others = (np.split(numbers, offsets[1:-1]) for numbers, offsets in (regions(each, ranges.shape[2]) for each in masks))
+    shared = [np.intersect1d(*both).tolist() for both in zip(own, others, strict=True)]
+    assert 0.94 <= np.mean(list(map(bool, shared))) < 1
+    for at, numbers in enumerate(shared):
+        sides_so_far = ([each[at : at + 1, : 1 + (number >> REGION_BITS)] for each in masks] for number in numbers)
+        assert [number for number in numbers if first_met(*next(sides_so_far), number).all()] == numbers[:1]
+
+
+def test_a_billion_vectors_need_only_dozens_of_regions_each():
+    sample, search = crowd(np.random.default_rng(12), 2048, 0), CollisionSearch()
+    ranges = plan_ranges(sample, 10**9, search)
+    numbers, _ = regions(sides(sample, ranges, search), ranges.shape[2])
+    each = len(numbers) / len(sample)
+    assert each < 60 and 10**9 * each / (len(ranges) << ranges.shape[2]) < 2 * search.block_rows
 
 
 def test_no_rows_give_no_rows(spark):
