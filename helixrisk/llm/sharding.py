@@ -1,7 +1,8 @@
 """Shards of near-equal size by sampled splitters. DataFrame functions only.
 
 Size-weighted samples cut the key space into many more ranges than shards (``ranges.py``), and each shard is a run of
-consecutive ranges. Rows are shuffled once, by range, so no task has to hold or sort a whole shard.
+consecutive ranges. Rows are shuffled once, to tasks that each take a few neighbouring ranges and are numbered in key
+order. So no task has to hold or sort a large shard, and the tasks' files are in order as they are.
 """
 
 from bisect import bisect_left
@@ -11,7 +12,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from helixrisk.llm.ranges import MAX_RANGES, range_number, sampled_ranges
+from helixrisk.llm.ranges import MAX_RANGES, RANGE_BYTES, range_number, sampled_ranges
 from helixrisk.llm.rows import boxed, constant, unboxed
 
 RANGES_PER_SHARD = 64
@@ -54,27 +55,36 @@ def shard_records(
     placed = boxed(records, point=point, size=F.greatest(size.cast("bigint"), F.lit(1)))
     ranges = sampled_ranges(placed, F.col("point"), F.col("size"), shards * RANGES_PER_SHARD, max_group_share / shards)
 
-    starts = []
+    openers, starts = [], []
     for shard, (low, high) in enumerate(pairwise(_shard_boundaries([each.size for each in ranges], shards))):
-        slots = [0, *accumulate(each.rows for each in ranges[low:high])]
-        starts += [{"shard": shard, "slot": slot} for slot in slots[:-1]]
-    start = F.get(constant(starts, "array<struct<shard: int, slot: bigint>>"), "range")
-    earlier = F.row_number().over(Window.partitionBy("range").orderBy("point")) - 1
-    ranged = placed.withColumn("range", range_number(ranges, F.col("point")))
-    return unboxed(ranged, size=F.col("size"), shard=start["shard"], slot=start["slot"] + earlier)
+        slot, room = 0, 0
+        for each in ranges[low:high]:
+            if each.size > room:
+                openers.append(each)
+                starts.append({"shard": shard, "slot": slot})
+                room = RANGE_BYTES
+            slot, room = slot + each.rows, room - each.size
+    start = F.get(constant(starts, "array<struct<shard: int, slot: bigint>>"), "task")
+    earlier = F.row_number().over(Window.partitionBy("task").orderBy("point")) - 1
+    dealt = placed.withColumn("task", range_number(openers, F.col("point"))).repartitionById(len(starts) or 1, "task")
+    return unboxed(dealt, size=F.col("size"), shard=start["shard"], slot=start["slot"] + earlier)
 
 
 def shard_documents(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Shard documents by bytes, in an order that ``seed`` shuffles and that keeps equal texts side by side.
 
     A document's size is its text's UTF-8 bytes (none for null) plus :data:`RECORD_OVERHEAD_BYTES`. Every row is
-    returned with all its columns, also one with a null or repeated ``doc_id``; no rows give no rows.
+    returned, also one with a null or repeated ``doc_id``, with all its columns but those that a result replaces by
+    having the same name. No rows give no rows.
     """
     size = F.zeroifnull(F.octet_length("text")).cast("bigint") + RECORD_OVERHEAD_BYTES
     return shard_records(docs, shards, F.xxhash64(F.lit(seed), "text"), F.col("doc_id"), size)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write ``shard=<n>`` folders into a new ``folder``; a shard's files, taken by name, hold its rows by slot."""
-    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    """Write ``shard=<n>`` folders into a new ``folder``; a shard's files, taken by name, hold its rows by slot.
+
+    Nothing is shuffled, so ``sharded`` must still be partitioned as it was returned; selecting and filtering keep that.
+    An empty shard gets no folder, and no rows give no files.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

@@ -6,8 +6,10 @@ from pathlib import Path
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from helixrisk.llm import queries
+from helixrisk.llm.hamming import signed
 from helixrisk.llm.ranges import OVERFULL_FACTOR, sampled_ranges
 from helixrisk.llm.sharding import shard_documents, write_shards
 from tests.llm.corpus import documents, in_order, listed, odd_documents, with_clashing_columns
@@ -19,17 +21,19 @@ def assert_gapless(sharded: pd.DataFrame) -> None:
         assert sorted(slots) == list(range(len(slots)))
 
 
-def test_a_hot_group_is_divided_and_small_groups_stay_whole(spark, out):
+def test_a_hot_group_is_divided_and_small_groups_stay_whole(spark, out, monkeypatch):
+    monkeypatch.setattr("helixrisk.llm.sharding.RANGE_BYTES", 100_000)
     docs = spark.range(30_000).selectExpr(
         "id AS doc_id", "if(id % 3 = 0, repeat('hot', 40), repeat(concat(id % 5000, ' '), 1 + id % 50)) AS text"
     )
     sharded = shard_documents(docs, 12)
-    assert "Python" not in sharded._jdf.queryExecution().executedPlan().toString()
+    plan = sharded.sortWithinPartitions("shard", "slot")._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and plan.count("Exchange") == 1
     write_shards(sharded, out)
     files = sorted(Path(out).glob("shard=*/*.parquet"))
     stored = pd.concat(pd.read_parquet(file).assign(shard=file.parent.name) for file in files)
 
-    assert sorted(stored.doc_id) == list(range(30_000))
+    assert sorted(stored.doc_id) == list(range(30_000)) and len(files) >= 3 * 12
     assert (stored.slot.to_numpy() == stored.groupby("shard").cumcount().to_numpy()).all()
     sizes = stored.groupby("shard")["size"].sum()
     assert len(sizes) == 12 and sizes.max() < 1.05 * sizes.min()
@@ -54,13 +58,15 @@ def test_odd_rows_all_get_a_slot_and_keep_their_columns(spark):
     assert_gapless(sharded.select("shard", "slot").toPandas())
 
 
-def test_no_rows_give_no_rows_and_no_shards_are_refused(spark):
-    assert shard_documents(documents(spark, []), 3).collect() == []
+def test_no_rows_give_no_rows_and_no_shards_are_refused(spark, out):
+    nothing = shard_documents(documents(spark, []), 3)
+    write_shards(nothing, out)
+    assert nothing.collect() == list(Path(out).rglob("*.parquet")) == []
     with pytest.raises(ValueError, match="number of shards"):
         shard_documents(documents(spark, []), 0)
 
 
-def test_the_query_fills_all_shards_evenly(spark):
+def test_the_query_cuts_a_plain_sort_into_even_shards(spark):
     texts = {row["doc_id"]: row["text"].encode() for row in table_rows(sample_dir("sf0.01"), "documents")}
     sharded = queries.document_shards(spark, sample_dir("sf0.01")).toPandas()
     assert dict(zip(sharded.doc_id, sharded.text_crc32, strict=True)) == {
@@ -70,3 +76,7 @@ def test_the_query_fills_all_shards_evenly(spark):
     sizes = sharded.groupby("shard")["size"].sum()
     assert list(sizes.index) == list(range(24))
     assert sizes.max() - sizes.min() <= sharded["size"].max()
+
+    seeded = xxh64_intdigest(bytes(4), 42)
+    plain_order = sorted(texts, key=lambda doc_id: (signed(xxh64_intdigest(texts[doc_id], seeded)), doc_id))
+    assert list(sharded.sort_values(["shard", "slot"]).doc_id) == plain_order
