@@ -1,5 +1,8 @@
 """Collocations: frequent phrases whose parts seldom occur without each other."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +12,15 @@ from helixrisk.operators.ranking import top_per_key
 from helixrisk.staging import staged
 
 SCORE_SCALE = 1_000_000
+# How many tasks' best phrases one task ranks again.
+RANKING_FAN_IN = 8
 
 
-def _not_absorbed(phrases: DataFrame, percent: int) -> DataFrame:
-    """The phrases that no longer one absorbs. Counts fall with length, so one more word at either end decides."""
+def _not_absorbed(phrases: DataFrame, longer: DataFrame, percent: int) -> DataFrame:
+    """The phrases that none with one more word absorbs. Counts fall with length, so still longer ones cannot either."""
     inner = "array(substring_index(phrase, ' ', n_words - 1), substring_index(phrase, ' ', 1 - n_words))"
     extended = (
-        phrases.where("n_words > 2")
-        .selectExpr("lang", f"explode({inner}) AS phrase", "count")
+        longer.selectExpr("lang", f"explode({inner}) AS phrase", "count")
         .groupBy("lang", "phrase")
         .agg(F.max("count").alias("longer"))
     )
@@ -24,6 +28,19 @@ def _not_absorbed(phrases: DataFrame, percent: int) -> DataFrame:
     return joined.where(F.isnull("longer") | (100 * F.col("longer") < percent * F.col("count"))).drop("longer")
 
 
+def _weakest_cuts(phrases: DataFrame, n_words: int, by_length: Sequence[DataFrame]) -> DataFrame:
+    """Score phrases of ``n_words``. Their parts are frequent themselves, so the shorter tables hold them all."""
+    rows, cuts = phrases.selectExpr("lang", "phrase", "count AS a"), []
+    for cut in range(1, n_words):
+        for name, words in {f"l{cut}": cut, f"r{cut}": cut - n_words}.items():
+            parts = rows.withColumn("part", F.substring_index("phrase", " ", words))
+            counts = by_length[abs(words)].selectExpr("lang", "phrase AS part", f"count AS {name}")
+            rows = skew_safe_join(parts, counts, ["lang", "part"]).drop("part")
+        score = f"(cast(a AS decimal(38)) * a * {SCORE_SCALE}) DIV (cast(l{cut} AS decimal(38)) * r{cut})"
+        cuts.append(f"struct({score} AS score, {cut} AS cut, l{cut} AS l, r{cut} AS r)")
+    return rows.selectExpr("lang", "phrase", "a", f"inline(array(array_min(array({', '.join(cuts)}))))")
+
+
 def score_collocations(frequent: DataFrame, absorbed_percent: int = 50) -> DataFrame:
     """Score a stored table of :func:`frequent_phrases`: ``lang``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
 
@@ -32,21 +49,14 @@ def score_collocations(frequent: DataFrame, absorbed_percent: int = 50) -> DataF
     and of equal ones the earliest. A phrase is left out if a longer frequent one, left out or not, holds it and has at
     least ``absorbed_percent`` of its count.
     """
-    cuts = (
-        _not_absorbed(frequent.where("n_words > 1"), absorbed_percent)
-        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("n_words") - 1)))
-        .withColumnRenamed("count", "a")
-    )
-    # The parts of a frequent phrase are frequent themselves, so the table holds them all.
-    for name, words in {"l": "cut", "r": "cut - n_words"}.items():
-        parts = cuts.withColumn("part", F.expr(f"substring_index(phrase, ' ', {words})"))
-        counts = frequent.selectExpr("lang", "phrase AS part", f"count AS {name}")
-        cuts = skew_safe_join(parts, counts, ["lang", "part"]).drop("part")
-
-    score = F.expr(f"(cast(a AS decimal(38)) * a * {SCORE_SCALE}) DIV (cast(l AS decimal(38)) * r) AS score")
-    weakest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score, "cut", "l", "r")).alias("cut"))
-    totals = frequent.where("n_words = 0").selectExpr("lang", "count AS n")
-    return skew_safe_join(weakest, totals, ["lang"]).select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    (longest,) = frequent.selectExpr("greatest(max(n_words), 2)").first()
+    by_length = [frequent.where(F.col("n_words") == n_words) for n_words in range(longest + 1)]
+    # Totals and single words are few. Stored by themselves, Spark sees whether they are small enough to broadcast.
+    by_length[:2] = map(staged, by_length[:2])
+    kept = [_not_absorbed(*by_length[size : size + 2], absorbed_percent) for size in range(2, longest)]
+    scored = (_weakest_cuts(rows, size, by_length) for size, rows in enumerate([*kept, by_length[longest]], 2))
+    totalled = skew_safe_join(reduce(DataFrame.union, scored), by_length[0].selectExpr("lang", "count AS n"), ["lang"])
+    return totalled.select("lang", "phrase", "a", "l", "r", "n", "score")
 
 
 def mine_collocations(docs: DataFrame, mining: PhraseMining | None = None, absorbed_percent: int = 50) -> DataFrame:
@@ -61,9 +71,13 @@ def mine_collocations(docs: DataFrame, mining: PhraseMining | None = None, absor
 def top_collocations(collocations: DataFrame, limit: int) -> DataFrame:
     """Each language's first ``limit`` with their ``rank``: by score, then by count, then in the phrases' byte order.
 
-    One language may hold most phrases, so as many tasks as a shuffle has partitions first pick their own best.
+    One language may hold most phrases. So as many tasks as a shuffle has partitions first pick their own best, and ever
+    fewer tasks then pick among those, each from :data:`RANKING_FAN_IN` lists at most.
     """
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     salts = int(collocations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = collocations.withColumn("salt", F.pmod(F.xxhash64("phrase"), F.lit(salts)))
-    return top_per_key(top_per_key(salted, ["lang", "salt"], order, limit).drop("salt"), ["lang"], order, limit)
+    best = collocations.withColumn("salt", F.pmod(F.xxhash64("phrase"), F.lit(salts)))
+    while salts > 1:
+        ranked = top_per_key(best, ["lang", "salt"], order, limit)
+        best, salts = ranked.withColumn("salt", F.expr(f"salt DIV {RANKING_FAN_IN}")), -(-salts // RANKING_FAN_IN)
+    return top_per_key(best.drop("salt"), ["lang"], order, limit)
