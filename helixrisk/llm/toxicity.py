@@ -1,7 +1,8 @@
 """Toxicity scores from a convolutional classifier, and a rejection threshold for each language.
 
 The network is fitted on a bounded sample of the labelled documents. Everything else runs on Spark over all rows: the
-thresholds come from the scores of all labelled documents, and scoring is a map without a shuffle.
+thresholds come from the scores of all labelled documents, and scoring is a map without a shuffle. A network is too
+sure of the texts that it has seen, so those enter the calibration with the score of one that was fitted without them.
 """
 
 import math
@@ -19,14 +20,17 @@ from helixrisk.llm.texts import text_bytes
 from helixrisk.llm.workers import per_worker
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.ranking import first_per_key
-from helixrisk.staging import staged
+from helixrisk.staging import staged, together
 
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 100
 # A threshold must save this many errors for each unit that it moves from the default, which steadies rare languages.
 ERRORS_PER_THRESHOLD_MOVE = 10
+CALIBRATION_FOLDS = 3
 MAX_BROADCAST_LABELS = 2_000_000
 
+_OUT_OF_FOLD = "draw bigint, out_of_fold double"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -67,26 +71,44 @@ def _chosen_draws(sizes: DataFrame, totals: dict[int, int], max_examples: int, m
     return chosen
 
 
-def _fit_scorer(labelled: DataFrame, max_examples: int, max_bytes: int, epochs: int, seed: int) -> TextCnn | float:
-    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "toxic", "text"))
+def _slots(examples: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(words, np.int32) for words in examples["words"].to_pylist()]
+
+
+def _fit_scorer(
+    drawn: DataFrame, max_examples: int, max_bytes: int, epochs: int, seed: int
+) -> tuple[TextCnn | float, DataFrame]:
+    """The scorer, and for the ``draw`` of each text that it has seen, its score ``out_of_fold``."""
     sizes = staged(drawn.groupBy("toxic", "draw").agg(F.zeroifnull(F.max(F.octet_length("text"))).alias("size")))
     totals = dict(sizes.groupBy("toxic").count().collect())
     chosen = _chosen_draws(sizes, totals, max_examples // 2, max_bytes // 2)
     if len(chosen) < 2:
-        return float(1 in chosen)
+        return float(1 in chosen), drawn.sparkSession.createDataFrame([], _OUT_OF_FOLD)
 
     @F.arrow_udf("binary")
     def words(texts: pa.Array) -> pa.Array:
         return pa.array([slots.tobytes() for slots in hashed_words(texts.to_pylist())], pa.binary())
 
-    wanted = F.broadcast(labelled.sparkSession.createDataFrame(pa.table({"draw": chosen[0] + chosen[1]})))
+    def fit(examples: pa.Table) -> TextCnn:
+        ordered = examples.sort_by("draw")
+        network = train_text_cnn(_slots(ordered), ordered["toxic"].to_numpy(), epochs, seed)
+        # The classes were sampled at different rates; this restores the odds that they have among all labelled texts.
+        network.output[-1] += math.log(totals[1] / len(chosen[1])) - math.log(totals[0] / len(chosen[0]))
+        return network
+
+    def score_fold(examples: pa.Table) -> pa.Table:
+        dealt = examples.sort_by([("toxic", "ascending"), ("draw", "ascending")])
+        in_fold = np.arange(len(dealt)) % CALIBRATION_FOLDS == dealt["fold"][0].as_py()
+        own = dealt.filter(in_fold)
+        scores = fit(dealt.filter(~in_fold)).probabilities(_slots(own)) if len(own) else []
+        return pa.table({"draw": own["draw"], "out_of_fold": np.array(scores, float)})
+
+    wanted = F.broadcast(drawn.sparkSession.createDataFrame(pa.table({"draw": chosen[0] + chosen[1]})))
     sample = drawn.join(wanted, "draw").dropDuplicates(["draw", "toxic"])
-    examples = sample.select("draw", "toxic", words(text_bytes(sample)).alias("words")).toArrow().sort_by("draw")
-    texts = [np.frombuffer(slots, np.int32) for slots in examples["words"].to_pylist()]
-    network = train_text_cnn(texts, examples["toxic"].to_numpy(), epochs, seed)
-    # The classes were sampled at different rates; this restores the odds that they have among all labelled texts.
-    network.output[-1] += math.log(totals[1] / len(chosen[1])) - math.log(totals[0] / len(chosen[0]))
-    return network
+    examples = staged(sample.select("draw", "toxic", words(text_bytes(sample)).alias("words")))
+    folds = examples.withColumn("fold", F.explode(F.lit(list(range(CALIBRATION_FOLDS)))))
+    by_fold = folds.repartitionById(CALIBRATION_FOLDS, "fold").groupBy("fold").applyInArrow(score_fold, _OUT_OF_FOLD)
+    return tuple(together(drawn.sparkSession, lambda: fit(examples.toArrow()), lambda: staged(by_fold)))
 
 
 def calibrate_thresholds(scored: DataFrame) -> DataFrame:
@@ -115,9 +137,10 @@ def fit_toxicity_model(
     class, drawn by a hash of the text. If a class has no example, every text scores as the other one, or 0 without any
     labels. ``lang`` only groups the thresholds and never reaches the network.
     """
-    labelled = _labelled(docs, labels)
-    scorer = _fit_scorer(labelled, max_examples, max_bytes, epochs, seed)
-    scored = labelled.withColumn("score", _score(labelled, "text", scorer))
+    drawn = _labelled(docs, labels).withColumn("draw", F.xxhash64(F.lit(seed), "toxic", "text"))
+    scorer, seen = _fit_scorer(drawn, max_examples, max_bytes, epochs, seed)
+    unbiased = F.ifnull("out_of_fold", _score(drawn, "text", scorer))
+    scored = drawn.join(F.broadcast(seen), "draw", "left").withColumn("score", unbiased)
     return ToxicityModel(scorer, staged(calibrate_thresholds(scored)))
 
 
@@ -126,6 +149,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A score at the threshold is rejected. A null text scores as an empty one, and a language that is null or had no
     labels gets :data:`DEFAULT_THRESHOLD`. Repeated rows and other columns pass through, and no rows give no rows.
+    A result replaces a column of the same name.
     """
     rows = boxed(docs, lang=F.col("lang"))
     scored = with_fields(rows, F.struct(_score(rows, "row.text", model.scorer).alias("score")))

@@ -1,9 +1,12 @@
 """Small corpora for the tests. All words and texts are made up."""
 
 import random
-from collections.abc import Iterable
+import zlib
+from collections.abc import Callable, Iterable
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +77,18 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
     return frame.select("*", *(F.lit("theirs").alias(name) for name in CLASHING_NAMES))
 
 
+def with_held_out_changed(source: str, target: Path, table: str, column: str, change: Callable) -> str:
+    """Copy the documents and labels in ``source``, applying ``change`` to one column in the held-out rows of one."""
+    for name in ("documents", "labels"):
+        stored = pq.read_table(f"{source}/{name}.parquet")
+        records = stored.to_pylist()
+        for record in records:
+            if name == table and zlib.crc32(str(record["doc_id"]).encode()) % 5 == 0:
+                record[column] = change(record[column])
+        pq.write_table(pa.Table.from_pylist(records, stored.schema), target / f"{name}.parquet")
+    return str(target)
+
+
 def in_order(records: Iterable[tuple]) -> list[tuple]:
     """Tuples that may hold None, in a fixed order."""
     return sorted(records, key=repr)

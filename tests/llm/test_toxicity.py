@@ -1,5 +1,8 @@
 """The toxicity classifier, measured on held-out rows. The insults are nonsense words made up for the tests."""
 
+import math
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +82,32 @@ def test_a_word_has_one_slot_wherever_it_stands():
     assert first.tolist() == second[:-4:-1].tolist() and len(set(first)) == 3 and not len(empty)
 
 
+def test_scores_equal_a_plain_convolution(spark, model):
+    network, width = model.scorer, max(FILTER_WIDTHS)
+
+    def plain_score(text: str) -> float:
+        words = [*hashed_words([text.encode()])[0], *[0] * width]
+        windows = [network.embeddings[words[at : at + width]].ravel() for at in range(len(words) - width + 1)]
+        filters = zip(network.filters, network.filter_biases, strict=True)
+        pooled = [max(0, *(math.sumprod(weights, window) + bias for window in windows)) for weights, bias in filters]
+        return 1 / (1 + math.exp(-math.sumprod([*pooled, math.log1p((len(words) - width) / 100), 1], network.output)))
+
+    for row in rows(score_toxicity(documents(spark, [*map(made_up, range(600, 608)), document(0, "")]), model)):
+        assert row["score"] == pytest.approx(plain_score(row["text"]), rel=1e-4)
+
+
+def test_thresholds_rest_on_scores_of_networks_that_did_not_see_the_text(spark, monkeypatch):
+    def memorise(texts, *_):
+        seen = {text.tobytes() for text in texts}
+        return SimpleNamespace(output=[0.0], probabilities=lambda asked: [each.tobytes() in seen for each in asked])
+
+    monkeypatch.setattr(toxicity, "train_text_cnn", memorise)
+    monkeypatch.setattr(toxicity, "calibrate_thresholds", lambda scored: scored.select("score"))
+    docs = documents(spark, map(made_up, range(40)))
+    fitted = fit_toxicity_model(docs, docs.withColumn("toxic", F.col("doc_id") % 2), max_examples=24)
+    assert listed(fitted.thresholds, "score") == [(0.0,)] * 40
+
+
 def test_back_propagation_matches_finite_differences():
     random, filters = np.random.default_rng(0), len(FILTER_WIDTHS) * FILTERS_PER_WIDTH
     shapes = [(20, DIMENSIONS), (filters, max(FILTER_WIDTHS) * DIMENSIONS), filters, filters + 2]
@@ -104,5 +133,12 @@ def test_the_query_is_accurate_on_held_out_rows(spark):
     scored = queries.toxicity_scores(spark, sample_dir("sf0.1")).toPandas()
     assert scored.doc_id.is_unique and (scored.predicted == (scored.score >= 0.5)).all()
     held_out = scored[scored.held_out]
-    rejected = held_out.groupby(held_out.doc_id.map(truth)).rejected.mean()
-    assert rejected[1] >= 0.85 and rejected[0] <= 0.01
+    flagged = held_out.groupby(held_out.doc_id.map(truth))[["predicted", "rejected"]].mean()
+    assert flagged.loc[1].min() >= 0.85 and flagged.loc[0].max() <= 0.01
+
+
+def test_held_out_labels_move_no_score(spark, tmp_path):
+    folder = sample_dir("sf0.01")
+    flipped = corpus.with_held_out_changed(folder, tmp_path, "labels", "toxic", lambda toxic: 1 - toxic)
+    first, second = (listed(queries.toxicity_scores(spark, each), "*") for each in (folder, flipped))
+    assert first == second and len({row[2] for row in first}) > 100
