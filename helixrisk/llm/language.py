@@ -161,13 +161,19 @@ def _usual_cosines(training: DataFrame, model: LanguageModel) -> np.ndarray:
 
 
 def fit_language_model(
-    docs: DataFrame, clusters: int = 4, max_examples: int = 1000, min_cosine_share: float = 0.5, seed: int = 42
+    docs: DataFrame,
+    clusters: int = 4,
+    max_examples: int = 1000,
+    min_cosine_share: float = 0.5,
+    seed: int = 42,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter; repeated rows count each time.
 
     The ``clusters`` centroids of a language are fitted on at most ``max_examples`` of its texts, drawn by a hash of the
     text. Document frequencies and rejection distances cover all rows: a text is rejected if its cosine is below
     ``min_cosine_share`` of what is usual for its language and length. No usable rows give a model without languages.
+    More than ``max_languages`` are refused, since the model is broadcast.
     """
     training = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string").alias("lang"), "text", F.xxhash64(F.lit(seed), "text").alias("draw")
@@ -175,9 +181,9 @@ def fit_language_model(
     sizes = training.groupBy("lang").agg(
         F.count("*").alias("rows"), F.count_distinct("draw").alias("texts"), F.min("draw").alias("lowest")
     )
-    sizes = sizes.limit(MAX_LANGUAGES + 1).toArrow()
-    if len(sizes) > MAX_LANGUAGES:
-        raise InvalidInputError(f"The column lang holds more than {MAX_LANGUAGES} different values.")
+    sizes = sizes.limit(max_languages + 1).toArrow()
+    if len(sizes) > max_languages:
+        raise InvalidInputError(f"The column lang holds more than {max_languages} different values; see max_languages.")
     if not len(sizes):
         return LanguageModel((), *[np.empty(0)] * 4)
 
@@ -199,6 +205,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the whole ``text`` is looked at, and a tie goes to the language that sorts first. A rejected text, one too far
     from every centroid, still names the nearest language. A text that is null or has no letter is ``und`` with score 0
     and is rejected. A model without languages calls everything ``und`` and rejects only those texts. Rows are judged
-    one by one without a shuffle, so repeated rows and other columns pass through, and no rows give no rows.
+    one by one without a shuffle, so repeated rows and other columns pass through, and no rows give no rows. A result
+    replaces a column of the same name.
     """
     return with_fields(docs, _judgement(docs, model).dropFields("band"))

@@ -1,6 +1,8 @@
 """Language identification, measured on held-out rows."""
 
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError
 from helixrisk.llm import queries
-from helixrisk.llm.language import MAX_LANGUAGES, fit_language_model, identify_languages, spherical_centroids
+from helixrisk.llm.language import MAX_LANGUAGES, SLOT_BITS, fit_language_model, identify_languages, spherical_centroids
 from tests.llm import corpus
 from tests.llm.corpus import SYLLABLES, document, documents, listed, prose
 from tests.support import rows, sample_dir, table_rows
@@ -32,6 +34,29 @@ def test_unseen_texts_of_any_length_get_their_language_and_stay(spark, model):
     assert min(np.bincount(model.owners)) > 1
 
 
+def plain_slots(text: str | None) -> Counter:
+    codes = [0, *(ord(letter.lower()[0]) if letter.isalpha() else 0 for letter in text or ""), 0]
+    slots = Counter()
+    for before, code, after in zip(codes, codes[1:], codes[2:], strict=False):
+        state = 0
+        for added in (code, before, after) if code else ():
+            state = ((state ^ state >> 15) + added) * 0x9E3779B1 % 2**32
+            slots[state >> 32 - SLOT_BITS] += 1
+    return slots
+
+
+def test_scores_equal_plain_tf_idf_and_cosine(spark, training, model):
+    learnt = [slots for row in training if row["lang"] and (slots := plain_slots(row["text"]))]
+    holders = Counter(slot for slots in learnt for slot in slots)
+    unseen = [document(0, f"{prose('new', words, lang).title()}, 4 Ölé!") for lang in SYLLABLES for words in (2, 80)]
+    for row in rows(identify_languages(documents(spark, unseen), model)):
+        counts = plain_slots(row["text"])
+        weights = [math.sqrt(counts[slot]) * (math.log((1 + len(learnt)) / (1 + holders[slot])) + 1) for slot in counts]
+        cosines = [math.sumprod(weights, centroid[list(counts)]) / math.hypot(*weights) for centroid in model.centroids]
+        assert row["lang_pred"] == model.languages[model.owners[np.argmax(cosines)]]
+        assert row["score"] == pytest.approx(max(cosines), abs=1e-5)
+
+
 def test_an_unknown_language_is_rejected_but_names_the_nearest(spark, model):
     foreign = ["совершенно другой язык и другие буквы " * 5, "完全に異なる言語と文字で書かれた文章です"]
     for row in rows(identify_languages(documents(spark, (document(0, text) for text in foreign)), model)):
@@ -74,6 +99,8 @@ def test_without_training_rows_only_texts_without_letters_are_rejected(spark):
 def test_a_column_of_ids_is_not_taken_for_languages(spark):
     with pytest.raises(InvalidInputError, match="different values"):
         fit_language_model(spark.range(MAX_LANGUAGES + 1).select(F.col("id").alias("lang"), F.lit("a").alias("text")))
+    with pytest.raises(InvalidInputError, match="more than 2 different values"):
+        fit_language_model(documents(spark, (document(0, "a", lang) for lang in SYLLABLES)), max_languages=2)
 
 
 def test_the_query_is_accurate_on_held_out_rows_and_keeps_them(spark):
@@ -83,3 +110,10 @@ def test_the_query_is_accurate_on_held_out_rows_and_keeps_them(spark):
     held_out = found[found.held_out]
     assert len(found) == len(truth) and (held_out.lang_pred == held_out.doc_id.map(truth)).mean() >= 0.98
     assert found.rejected.mean() <= 0.01
+
+
+def test_held_out_languages_move_no_prediction(spark, tmp_path):
+    folder = sample_dir("sf0.001")
+    renamed = corpus.with_held_out_changed(folder, tmp_path, "documents", "lang", lambda _: "zz")
+    first, second = (listed(queries.document_languages(spark, each), "*") for each in (folder, renamed))
+    assert first == second
