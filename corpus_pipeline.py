@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last return the
-columns of ``documents`` and ignore any others; no rows give no rows. The models are trained on the stage's own input,
-leaving out the usual fifth of the ids, so that their quality can be measured afterwards.
+Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last return the columns
+of ``documents`` and ignore any others, whatever their names; no rows give no rows. The models are trained on the
+stage's own input, leaving out the usual fifth of the ids, so that their quality can be measured afterwards.
 
 ``spark-submit corpus_pipeline.py TABLES OUT`` keeps every stage's result under ``OUT`` and resumes a stopped run.
 """
@@ -24,37 +24,62 @@ from helixrisk.llm.vocabulary import read_vocabulary
 from helixrisk.session import build_session
 from helixrisk.sources.filesystem import change_mark
 from helixrisk.sources.published import publish_once, publish_report
-from helixrisk.staging import scratch, staged
+from helixrisk.staging import fresh_folder, scratch
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Per stage, the arguments of its operator. A published stage is redone when its own or an earlier stage's change.
+SETTINGS = {
+    "toxicity": {"max_examples": 16_000, "epochs": 2},
+    "language_id": {"clusters": 4, "min_cosine_share": 0.5},
+    "simhash_near_dedup": {"shingle_words": 3, "max_distance": 2},
+    "substring_dedup": {"window": 20},
+    "best_fit_packing": {"capacity": 2048},
+}
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that reach their language's toxicity threshold. Without toxic labels, all stay."""
-    model = fit_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
+    """Drop documents that reach their language's toxicity threshold. Without toxic labels, all stay.
+
+    Texts of any length are scored whole, a null text as an empty one. Repeated rows stay or go together.
+    """
+    model = fit_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~held_out()), **SETTINGS["toxicity"])
     return score_toxicity(docs, model).where("NOT rejected").select(*DOCUMENT_COLUMNS)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, have no letter, or are far from every language learnt. A null ``lang`` may stay."""
-    model = fit_language_model(docs.where(~held_out()))
+    """Drop documents that are null, have no letter, or are far from every language learnt. A null ``lang`` may stay.
+
+    Texts of any length are judged whole. Repeated rows stay or go together.
+    """
+    model = fit_language_model(docs.where(~held_out()), **SETTINGS["language_id"])
     return identify_languages(docs, model).where("NOT rejected").select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies, that with the smallest id."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, max_distance=2)
+    """Keep one row of each group of copies and near copies, that with the smallest id.
+
+    Texts of any length are fingerprinted whole. Null and empty texts are copies of each other, as are repeated rows.
+    """
+    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), **SETTINGS["simhash_near_dedup"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 20 words or more that occur earlier, and recount ``n_chars`` there. Emptied documents stay."""
-    cleaned = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS), window=20)
+    """Cut passages of 20 words or more that occur earlier, and recount ``n_chars`` there. Emptied documents stay.
+
+    Texts of any length are searched whole, and a null text stays null. Repeated rows are one document and are cut
+    alike.
+    """
+    cleaned = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS), **SETTINGS["substring_dedup"])
     return cleaned.withColumn("n_chars", F.expr("if(n_removed > 0, length(text), n_chars)")).select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its token ``ids`` and its place in a sequence. A null text is an empty one."""
-    packed = pack_pieces(cut_pieces(docs, read_vocabulary())).withColumn("ids_crc32", F.crc32("ids"))
+    """Each piece of each document with its token ``ids`` and its place in a sequence. A null text is an empty one.
+
+    A text longer than a sequence is cut into as many pieces as it takes, and a repeated row is packed again.
+    """
+    pieces = cut_pieces(docs, read_vocabulary(), **SETTINGS["best_fit_packing"])
+    packed = pack_pieces(pieces, **SETTINGS["best_fit_packing"]).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
@@ -68,10 +93,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir``; each result is written as Parquet and read again."""
+    """Apply all stages to the ``documents`` in ``sf_dir``; each result is written as Parquet and read again.
+
+    A stage's working tables are removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = fresh_folder(spark, name)
+        with scratch(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
 
 
@@ -82,14 +114,13 @@ def _stamp(*parts: object) -> str:
 def publish_stages(spark: SparkSession, sf_dir: str, out: str) -> DataFrame:
     """Like :func:`run`, but publish each stage as ``out/<name>`` and the rows after each as ``out/report``.
 
-    A rerun skips the stages that were finished for the same documents, labels, tokenizer and earlier stages. A stage's
-    working tables are removed as soon as its result is published.
+    A rerun skips the stages that were finished for the same documents, labels, tokenizer, settings and earlier stages.
     """
     docs = read_table(spark, sf_dir, "documents")
     files = change_mark(spark, [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels")])
     stamp, counts = _stamp(files, read_vocabulary().source), {"documents": docs.count()}
     for name, stage in STAGES:
-        stamp = _stamp(stamp, name)
+        stamp = _stamp(stamp, name, SETTINGS.get(name))
         with scratch(spark):
             docs = publish_once(spark, f"{out}/{name}", stamp, partial(stage, spark, docs, sf_dir))
         counts[name] = docs.count()
