@@ -1 +1,5 @@
-"""Operators that prepare a text corpus for training a language model: filtering, deduplication, tokens and layout."""
+"""Operators that prepare a text corpus for training a language model: filtering, deduplication, tokens and layout.
+
+Those that hand texts to Python set the session's ``spark.sql.execution.arrow.maxBytesPerBatch`` to 2 MB, for its other
+queries too, unless the session has chosen a value itself.
+"""

@@ -113,7 +113,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text`` as the ``tokenizers`` library gives them with nothing added.
 
     Null and empty texts have no ids, and nothing is truncated or padded. Rows are encoded one by one without a shuffle,
-    so repeated rows and all other columns pass through, and no rows give no rows.
+    so repeated rows and all other columns pass through, and no rows give no rows. The result replaces a column of the
+    same name.
     """
     encoder = per_worker(docs.sparkSession, lambda: BatchEncoder(vocabulary, BacktrackingEncoder(vocabulary).encode))
 
@@ -128,7 +129,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the text that ``ids`` spell, special tokens included.
 
-    A null list gives an empty text, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
+    A null list gives an empty text, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD. The
+    result replaces a column of the same name.
     """
     limit_batches(encoded.sparkSession)
     tokens = per_worker(encoded.sparkSession, lambda: _token_table(vocabulary))

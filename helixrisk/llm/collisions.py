@@ -1,8 +1,8 @@
 """Counting query-centred window collisions on sorted random projections (Huang et al., 2015), inside a task.
 
-A vector's *sketch* is its place on each of many random lines, in half a byte. Another vector *collides* with it on a line
-if it lies in a window centred on that place. Close vectors collide on nearly all lines, so a pair *passes* only if it
-reaches a count that follows from the wanted recall.
+A vector's *sketch* is its place on each of many random lines, in half a byte. Another vector *collides* with it on a
+line if it lies in a window centred on that place. Close vectors collide on nearly all lines, so a pair *passes* only if
+it reaches a count that follows from the wanted recall.
 """
 
 import math
@@ -30,10 +30,10 @@ def _excess(deviations: float) -> float:
 
 @dataclass(frozen=True)
 class CollisionSearch:
-    """Settings of the search. Of the pairs exactly at ``threshold``, a share of ``miss_rate`` is missed; of closer, less.
+    """Settings of the search. A share ``miss_rate`` of the pairs exactly at ``threshold`` is missed.
 
-    The count uses up half of that, and cutting a large label into regions the other half. A task compares two blocks of
-    ``block_rows`` vectors at most.
+    Closer pairs are missed less often. The count uses up half of the rate, and cutting a large label into regions the
+    other half. A task compares two blocks of ``block_rows`` vectors at most.
     """
 
     threshold: float = 0.98

@@ -2,8 +2,8 @@
 
 Every label, whatever its size, takes the same steps:
 
-1. Each distinct vector gets a compact sketch (``collisions.py``) and its regions (``regions.py``). A window holds a fixed
-   share of all vectors, so without regions the counting would be quadratic.
+1. Each distinct vector gets a compact sketch (``collisions.py``) and its regions (``regions.py``). A window holds a
+   fixed share of all vectors, so without regions the counting would be quadratic.
 2. Ids and sketches, but no vectors, go to *tiles*: a region, or a pair of blocks of one that is too large for a task.
    There the collisions of all pairs are counted, and the vectors of those that pass are shortlisted.
 3. Only shortlisted vectors are fetched, and the cosines of their passing pairs computed. A task returns link counts and
@@ -49,7 +49,7 @@ _TILE = [*_REGION, "low", "high"]
 
 
 def _is_drawn(rows: Column) -> Column:
-    """Whether a vector is among those, a few more than :data:`SAMPLE_ROWS` of so many ``rows``, with the lowest digests."""
+    """Whether a vector's digest is among the lowest of so many ``rows``: a few more than :data:`SAMPLE_ROWS`."""
     return (F.col("digest")[0] / 2.0**64 + 0.5) * rows <= 1.25 * SAMPLE_ROWS
 
 
@@ -98,7 +98,8 @@ def _planned_ranges(classes: DataFrame, search: CollisionSearch) -> DataFrame:
     def plan(drawn: pa.Table) -> pa.Table:
         sample = drawn.sort_by("draw")[:SAMPLE_ROWS]
         ranges = plan_ranges(unit_rows(matrix(sample["vector"])), sample["count"][0].as_py(), search)
-        return pa.table({name: sample[name][:1] for name in _LABEL} | {"passes": [len(ranges)], "ranges": [ranges.tobytes()]})
+        label = {name: sample[name][:1] for name in _LABEL}
+        return pa.table(label | {"passes": [len(ranges)], "ranges": [ranges.tobytes()]})
 
     loose = classes.where("core IS NULL")
     large = staged(loose.groupBy(_LABEL).count().where(F.col("count") > search.block_rows))
@@ -111,6 +112,10 @@ def _row_bytes(rows: np.ndarray) -> pa.Array:
     return cut_bytes(rows.ravel(), np.arange(len(rows) + 1) * rows[0].size)
 
 
+def _byte_rows(values: pa.ChunkedArray) -> np.ndarray:
+    return flat_bytes(values.combine_chunks())[0].reshape(len(values), -1)
+
+
 def _placed(classes: DataFrame, search: CollisionSearch) -> DataFrame:
     """Replace each vector by its ``sketch``, its ``sides`` in every pass and its ``regions``."""
     kept = ["node", "copies", *_CORE]
@@ -175,8 +180,8 @@ def _candidate_pairs(tile: pa.Table, search: CollisionSearch) -> Iterator[tuple[
     queries, stored = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     if not len(stored):
         return
-    sketches, masks = (flat_bytes(tile[name].combine_chunks())[0].reshape(len(tile), -1) for name in ("sketch", "sides"))
-    sketches, masks = unpacked(sketches, search.projections), masks.view("<u4").reshape(len(tile), -1, 2)
+    sketches = unpacked(_byte_rows(tile["sketch"]), search.projections)
+    masks = _byte_rows(tile["sides"]).view("<u4").reshape(len(tile), -1, 2)
     others, cores = None if low == high else sketches[stored], tile["core"].fill_null(-1).to_numpy()
     for left, right, passing in passing_pairs(sketches[queries], others, search.min_collisions):
         left, right = queries[left], stored[right]

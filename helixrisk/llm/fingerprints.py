@@ -2,7 +2,7 @@
 
 DataFrame functions only. A term is a word with the word after it, because single words would make all texts of a
 language look alike. Its weight is its length, which stands in for rarity without corpus statistics, so a stored
-fingerprint stays comparable with those of any later crawl.
+fingerprint stays comparable with those of any later crawl. Every term votes, but with :data:`MAX_TERM_WEIGHT` at most.
 """
 
 from itertools import combinations

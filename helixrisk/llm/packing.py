@@ -122,7 +122,8 @@ def pack_pieces(
     """Add ``sequence_id`` (from 0) and ``offset`` (gapless from 0) to rows with a ``length`` of 1 to ``capacity``.
 
     Pieces of equal length are placed by ``order``; repeated rows get a place each, in no set order. All other columns
-    pass through, and no rows give no rows. Any other length raises :class:`InvalidInputError`.
+    pass through, and no rows give no rows. Any other length raises :class:`InvalidInputError`. A result replaces a
+    column of the same name.
     """
     length = F.col("length").cast("bigint")
     stored = staged(boxed(pieces, length=length, place=F.struct(*order), number=F.monotonically_increasing_id()))
@@ -145,7 +146,10 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` end to end, and the ``pieces`` in it, for attention masks."""
+    """One row per ``sequence_id``: its ``ids`` end to end, and the ``pieces`` in it, for attention masks.
+
+    No pieces give no rows.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -14,8 +14,8 @@ chunk is told just those candidates that occur in it.
 
 Hashes travel in packed *blocks*. Slices grow in number with the corpus and chunks do not grow in size, so beyond some
 thousand slices a chunk is split only into *runs* of slices. Teams of chunks then merge their blocks and split them more
-finely, and the candidates come back the same way. That keeps some hundred hashes in a block at any size. The exact counts
-are packed too, and a team of chunks adds up its own before any phrase becomes a row of Spark's.
+finely, and the candidates come back the same way. That keeps some hundred hashes in a block at any size. The exact
+counts are packed too, and a team of chunks adds up its own before any phrase becomes a row of Spark's.
 """
 
 import math
@@ -101,24 +101,26 @@ class _Words:
             yield last + 1, firsts, (hashes[firsts] % np.uint64(slices << _SLICE_BITS)).view(np.int64)
 
     def tally(self, candidates: pa.Array, max_words: int, slices: int) -> Iterator[pa.Table]:
-        """The exact ``count`` of each phrase whose ``key`` is a candidate, and of all words as that of the empty phrase.
+        """The exact ``count`` of each phrase whose ``key`` is a candidate; that of the empty one counts all words.
 
-        An ``entry`` is the language in hex and the words, with spaces between. Its ``family`` is the key of the first two.
+        An ``entry`` is the language in hex and the words, with spaces between. Its ``family`` is the key of the first
+        two.
         """
-        families, lengths = np.zeros(len(self._words), np.int64), list(self.keys(max_words, slices))
+        language, families = self.lang.hex().encode(), np.zeros(len(self._words), np.int64)
+        lengths = list(self.keys(max_words, slices))
         is_candidate = pc.is_in(_joined(keys for *_, keys in lengths), candidates).to_numpy(zero_copy_only=False)
         for n_words, firsts, keys in lengths:
             if n_words <= 2:
                 families[firsts] = keys
             chosen, is_candidate = np.split(is_candidate, [len(firsts)])
             words = (self._words.take(firsts[chosen] + at) for at in range(n_words))
-            entries = pc.binary_join_element_wise(self.lang.hex().encode(), *words, b" ").dictionary_encode()
+            entries = pc.binary_join_element_wise(language, *words, b" ").dictionary_encode()
             example = np.empty(len(entries.dictionary), np.int64)
             example[entries.indices] = np.flatnonzero(chosen)
             facts = {"count": np.bincount(entries.indices), "key": keys[example], "family": families[firsts[example]]}
             yield pa.table({"entry": entries.dictionary, **facts})
         if lengths:
-            yield pa.table({"entry": [self.lang.hex().encode()], "count": [len(self._words)], "key": [0], "family": [0]})
+            yield pa.table({"entry": [language], "count": [len(self._words)], "key": [0], "family": [0]})
 
 
 def _planes(numbers: np.ndarray) -> bytes:
@@ -149,7 +151,7 @@ def _at_most(keys: np.ndarray, times: int) -> np.ndarray:
 
 
 def _blocks(source: int, shard: int, keys: np.ndarray, support: int, span: int) -> pa.Table:
-    """``keys`` in one block per run of ``span`` slices. Repeats beyond the local support tell nothing and stay behind."""
+    """``keys`` in one block per run of ``span`` slices. Repeats beyond the local support stay behind."""
     keys = _at_most(np.sort(keys), support)
     runs = keys // (span << _SLICE_BITS)
     firsts = np.flatnonzero(np.diff(runs, prepend=-1))
@@ -261,8 +263,8 @@ def _counted(chunks: DataFrame, candidates: DataFrame, max_words: int, slices: i
     teams = math.ceil(n_chunks / _MAX_COUNTING_TEAM)
 
     def count(chunk: pa.Table, found: pa.Table) -> pa.Table:
-        wanted = pa.array(_joined(_unpacked(found)))
-        tallies = [part for text in chunk["texts"][0].as_py() for part in _Words(**text).tally(wanted, max_words, slices)]
+        wanted, texts = pa.array(_joined(_unpacked(found))), chunk["texts"][0].as_py()
+        tallies = [part for text in texts for part in _Words(**text).tally(wanted, max_words, slices)]
         if not tallies:
             return pa.table({})
         blocks = _packed_counts(pa.concat_tables(tallies), math.ceil(n_chunks / teams))

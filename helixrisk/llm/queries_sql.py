@@ -80,7 +80,8 @@ WITH pieces AS (
     JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
     QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
 QUALIFY rank <= 2000
 """
@@ -93,7 +94,8 @@ WITH docs AS (
 ), items AS (
     SELECT item_id::VARCHAR AS item_id, {_BENCHMARK_WORDS} AS words, least(len(words), 10) AS size FROM benchmark
 ), windows AS (
-    SELECT item_id, size, unnest([words[at_word:at_word + size - 1] FOR at_word IN range(1, len(words) - size + 2)]) AS run
+    SELECT item_id, size,
+           unnest([words[at_word:at_word + size - 1] FOR at_word IN range(1, len(words) - size + 2)]) AS run
     FROM items WHERE size > 0
 ), runs AS (
     SELECT doc_id, unnest(range(1, len(words) + 1)) AS place,

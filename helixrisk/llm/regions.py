@@ -1,10 +1,11 @@
 """Cutting a label's vectors into overlapping quantile ranges of sorted projections, so that counting stays local.
 
-A *cut* divides a line into its lowest and its highest 52.5% of the vectors. A *region* takes one of the two ranges on each
-of several lines. Quantiles follow the vectors wherever they crowd, so regions stay even when all share a direction. A close
-pair can still fall apart, so the label is cut in several independent *passes*.
+A *cut* divides a line into its lowest and its highest 52.5% of the vectors. A *region* takes one of the two ranges on
+each of several lines. Quantiles follow the vectors wherever they crowd, so regions stay even when all share a
+direction. A close pair can still fall apart, so the label is cut in several independent *passes*.
 
-A vector's *sides* in a pass are two bit masks: the lines on which it lies only in the low range, and only in the high one.
+A vector's *sides* in a pass are two bit masks: the lines on which it lies only in the low range, and only in the high
+one.
 """
 
 import math
@@ -32,9 +33,9 @@ def _outside(places: np.ndarray, overlap: np.ndarray) -> np.ndarray:
 def plan_ranges(sample: np.ndarray, rows: int, search: CollisionSearch) -> np.ndarray:
     """For a label of ``rows`` vectors, from some of them at unit length: by pass, both ends of each cut's overlap.
 
-    For every number of cuts, passes are added until the sampled vectors would, on average, lose a partner at the threshold
-    with half the miss rate at most. The number that sends a vector to the fewest tasks wins. That is none for a label of
-    a few blocks, or for one so tight that every cut would part close pairs.
+    For every number of cuts, passes are added until the sampled vectors would, on average, lose a partner at the
+    threshold with half the miss rate at most. The number that sends a vector to the fewest tasks wins. That is none for
+    a label of a few blocks, or for one so tight that every cut would part close pairs.
     """
     best, least_work = UNCUT, 1 + rows / search.block_rows
     overlaps, work, missed = [], np.zeros(MAX_CUTS), np.ones((len(sample), MAX_CUTS))
@@ -80,7 +81,7 @@ def regions(masks: np.ndarray, cuts: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def first_met(left: np.ndarray, right: np.ndarray, region: int) -> np.ndarray:
-    """For the sides of two sets of a region's vectors, up to its pass: the pairs that no lower-numbered region holds."""
+    """For the sides of two sets of a region's vectors, up to its pass: the pairs that no earlier region holds."""
     owned = (left[:, -1, 1, None] | right[:, -1, 1]) == region % (1 << REGION_BITS)
     for earlier in range(region >> REGION_BITS):
         if owned.any():

@@ -157,7 +157,8 @@ def remove_repeated_passages(
     A span goes with the white space after it, or before it at the end of the text; all else is kept byte for byte. Null
     texts stay null, short and empty ones unchanged, and a text that is removed whole becomes empty. Null ids come last,
     and different texts under one id are ordered by their hash. A row that is repeated whole is one document, and each
-    copy gets its result. Every row is returned with its other columns; no rows give no rows.
+    copy gets its result. Every row is returned with its other columns; no rows give no rows. A result replaces a column
+    of the same name.
     """
     if window < 1:
         raise ValueError("A window holds at least one word.")

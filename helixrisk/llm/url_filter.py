@@ -88,7 +88,8 @@ def judge_urls(
     The host runs from the first ``://`` to ``/``, ``?`` or ``#`` with A-Z lower-cased, and the path on to ``?`` or
     ``#``. Both are empty if the URL is null or has no ``://``, and an empty path fits no rule. Every row is returned,
     repeated ones too; no rows give no rows. A list whose filters would pass ``max_cascade_bytes`` (some hundred million
-    rules by default) is joined instead, with the same result.
+    rules by default) is joined instead, with the same result. Other columns pass through, but a result replaces one of
+    the same name.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     table = _rule_table(rules)

@@ -11,7 +11,10 @@ BATCH_BYTES = 2 << 20
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have Spark hand over about :data:`BATCH_BYTES` at a time, unless the session has chosen a size itself."""
+    """Have Spark hand over about :data:`BATCH_BYTES` at a time, unless the session has chosen a size itself.
+
+    The setting is read only when a lazy result is computed, so it stays in the session, for its other queries too.
+    """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 

@@ -112,7 +112,8 @@ def test_the_query_digests_the_groups_and_does_not_shuffle_texts_again(spark, tm
     pq.write_table(pa.Table.from_pylist(corpus(), SCHEMA), tmp_path / "documents.parquet")
     result = queries.token_alignment(spark, str(tmp_path))
     assert listed(result, *MEASURES, "groups_sha256") == in_order(
-        (*row, hashlib.sha256(spelt(groups).encode()).hexdigest() if groups else "") for *row, groups in plain_measures()
+        (*row, hashlib.sha256(spelt(groups).encode()).hexdigest() if groups else "")
+        for *row, groups in plain_measures()
     )
     assert " AS row#" not in result._jdf.queryExecution().optimizedPlan().toString()
 

@@ -69,9 +69,9 @@ def test_collocations_equal_plain_counting(spark, mining):
 def test_blocks_that_are_regrouped_twice_give_the_same_counts(spark, monkeypatch):
     monkeypatch.setattr("helixrisk.llm.sightings.MAX_FAN_OUT", 3)
     records = corpus()[:180]
-    counts = [(lang, " ".join(words), count) for (lang, words), count in plain_counts(records, 3).items() if count >= 10]
+    counts = [(lang, " ".join(words), count) for (lang, words), count in plain_counts(records, 3).items()]
     found = frequent_phrases(documents(spark, records), PhraseMining(chunk_bytes=1000))
-    assert listed(found, "lang", "phrase", "count") == in_order(counts)
+    assert listed(found, "lang", "phrase", "count") == in_order(row for row in counts if row[2] >= 10)
     assert found._jdf.queryExecution().optimizedPlan().toString().count("_narrowed") == 3
 
 

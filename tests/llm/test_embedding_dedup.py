@@ -184,7 +184,8 @@ def test_regions_are_calibrated_to_the_miss_rate_and_give_each_pair_to_one(usual
     random, search = np.random.default_rng(11), CollisionSearch(miss_rate=0.1)
     ranges, units = plan_ranges(crowd(random, 2048, usual_cosine), 10**6, search), crowd(random, 1500, usual_cosine)
     masks = [sides(each, ranges, search) for each in (units, partners(random, units, search.threshold))]
-    own, others = (np.split(numbers, offsets[1:-1]) for numbers, offsets in (regions(each, ranges.shape[2]) for each in masks))
+    placed = (regions(each, ranges.shape[2]) for each in masks)
+    own, others = (np.split(numbers, offsets[1:-1]) for numbers, offsets in placed)
     shared = [np.intersect1d(*both).tolist() for both in zip(own, others, strict=True)]
     assert 0.94 <= np.mean(list(map(bool, shared))) < 1
     for at, numbers in enumerate(shared):

@@ -73,7 +73,8 @@ def test_sequences_give_back_every_piece_of_odd_rows(spark):
 
 
 def test_no_rows_give_no_rows_and_impossible_lengths_are_refused(spark):
-    assert pack_pieces(cut_pieces(documents(spark, []), read_vocabulary())).collect() == []
+    nothing = pack_pieces(cut_pieces(documents(spark, []), read_vocabulary()))
+    assert nothing.collect() == assemble_sequences(nothing).collect() == []
     with pytest.raises(InvalidInputError, match="3 pieces"):
         pack_pieces(spark.createDataFrame([(0,), (None,), (9,), (8,)], "length int"), 8, order=["length"])
 

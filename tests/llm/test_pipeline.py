@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from helixrisk.sources import filesystem
 from helixrisk.sources.published import read_report
 from helixrisk.staging import staged
 from tests.llm.corpus import SCHEMA, document, documents, in_order, odd_documents, prose, with_clashing_columns
@@ -68,7 +69,7 @@ def test_the_quoted_passage_is_cut_and_what_remains_is_packed(outputs):
     assert in_order(pieces) == in_order(plain_pieces(outputs["substring_dedup"], 2048))
 
 
-def test_a_stopped_run_resumes_and_changed_documents_start_it_again(spark, tmp_path, out, monkeypatch):
+def test_a_stopped_run_resumes_and_changed_settings_or_documents_start_it_again(spark, tmp_path, out, monkeypatch):
     calls = []
 
     def drop_first(spark, docs, sf_dir):
@@ -91,9 +92,26 @@ def test_a_stopped_run_resumes_and_changed_documents_start_it_again(spark, tmp_p
     assert published_ids() == published_ids() == [1, 2] and calls == ["drop_first", "fail_once", "fail_once"]
     assert read_report(spark, f"{out}/report") == {"documents": 3, "first": 2, "second": 2}
 
+    monkeypatch.setitem(corpus_pipeline.SETTINGS, "second", {"window": 30})
+    assert published_ids() == [1, 2] and calls[3:] == ["fail_once"]
+
     write_tables(tmp_path, [document(doc_id, "text") for doc_id in (0, 1, 3)], [])
     assert published_ids() == [1, 3]
 
 
+def test_working_tables_are_gone_before_the_next_stage_starts(spark, tmp_path, monkeypatch):
+    working = []
+
+    def stage(spark, docs, sf_dir):
+        assert not any(filesystem.exists(spark, path) for path in working)
+        stored = staged(docs)
+        working.extend(stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    assert corpus_pipeline.run(spark, write_tables(tmp_path, [document(1, "text")], [])).count() == 1
+    assert len(working) == 2
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [])).collect() == []

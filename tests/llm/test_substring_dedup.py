@@ -1,11 +1,12 @@
 """Repeated passages against a plain scan of all windows."""
 
+import hashlib
 import random
 
 import pytest
 from xxhash import xxh64_intdigest
 
-from helixrisk.llm import sightings
+from helixrisk.llm import queries, sightings
 from helixrisk.llm.hamming import signed
 from helixrisk.llm.substring_dedup import (
     DIFFERENCE_COVERS,
@@ -15,6 +16,7 @@ from helixrisk.llm.substring_dedup import (
     remove_repeated_passages,
 )
 from tests.llm.corpus import document, documents, in_order, listed, odd_documents, prose, with_clashing_columns
+from tests.support import sample_dir, table_rows
 
 
 def plain_removal(records: list[dict], window: int) -> list[tuple]:
@@ -105,3 +107,10 @@ def test_every_cover_holds_every_difference():
 
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_the_query_equals_the_plain_scan(spark):
+    folder = sample_dir("sf0.01")
+    scanned = plain_removal(table_rows(folder, "documents"), 20)
+    expected = ((*figures, hashlib.sha256(b" ".join(kept)).hexdigest()) for *figures, kept in scanned)
+    assert listed(queries.repeated_passages(spark, folder), "*") == in_order(expected)

@@ -1,5 +1,8 @@
 """URL rules and the Bloom filter cascade behind them. All addresses are made up for the tests."""
 
+import random
+import re
+
 import pyarrow as pa
 import pytest
 
@@ -54,6 +57,30 @@ def test_the_longest_fitting_rule_decides(spark, max_bytes):
     assert ("Join" in plan or "Exchange" in plan) == (max_bytes == 0)
 
 
+def plain_judgement(url: str, rules: list[tuple[str, str, str]]) -> tuple:
+    host, path = re.match(r"([^/?#]*)([^?#]*)", url.partition("://")[2]).groups()
+    fitting = [
+        (len(name + prefix), len(name), name + prefix, verdict)
+        for verdict, name, prefix in rules
+        if f".{host.lower()}".endswith(f".{name}") and path.startswith(prefix)
+    ]
+    return url, host.lower(), path, *max(fitting, default=(None, "allow"))[-2:]
+
+
+def test_random_rules_equal_a_plain_matcher(spark):
+    draw = random.Random(1)
+
+    def address(labels: list[str], depth: int) -> tuple[str, str]:
+        return ".".join(draw.choices(labels, k=draw.randint(1, depth))), "".join(draw.choices("/xy", k=depth))
+
+    places = [address(["a", "b", "ab"], draw.randint(1, 3)) for _ in range(60)]
+    rules = [(draw.choice(["allow", "block"]), host, f"/{path}") for host, path in places]
+    urls = ["http://" + draw.choice("////?#").join(address(["a", "B", "ab", "c"], 4)) for _ in range(1_500)]
+    judged = judge_urls(spark.createDataFrame([(url,) for url in urls], "url string"), rule_table(spark, rules))
+    expected = [plain_judgement(url, rules) for url in urls]
+    assert len({row[3] for row in expected}) > 20 and listed(judged, *judged.columns) == in_order(expected)
+
+
 def test_a_cascade_of_several_levels_is_exact_over_its_universe(spark):
     universe = spark.range(60_000).selectExpr("id", "concat('host', id) AS key")
     cascade = build_cascade(universe.where("id % 10 = 0"), universe)
