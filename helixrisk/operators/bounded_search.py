@@ -31,7 +31,7 @@ _BLOCK_KEY = [*_LIST_KEY, "block"]
 
 @dataclass(frozen=True)
 class Waves:
-    """A question reads about ``first`` records, then ``growth`` times as many, and so on. Neither changes the result."""
+    """A question reads about ``first`` records, then ``growth`` times as many, and so on, with the same result."""
 
     first: int = 32
     growth: int = 8
@@ -47,7 +47,7 @@ def standing(score: str) -> Column:
 
 
 def in_blocks(postings: DataFrame) -> DataFrame:
-    """Add to each entry of a list its ``block``: the best two share one, then the next four, the next eight and so on."""
+    """Add to each entry of a list its ``block``: the best two share one, then the next four, and so on."""
     placed = with_position(postings, _LIST_KEY, [F.desc("prior"), "prediction_no"], "position")
     return placed.withColumn("block", F.length(F.bin(F.col("position") + 1))).drop("position")
 
@@ -88,16 +88,19 @@ def search_lists(
     """The records that each question has to meet to be sure of its best ``limit``, as ``score`` gives them.
 
     ``mentions`` has a ``question_id``, the :data:`TERM_KEY`, the term's ``points``, whether it ``is_additive`` and the
-    ``favoured`` decisions. ``postings`` lists under each term the ``row_id``, ``prediction_no`` and ``weighted_pred`` of
-    its records, the ``prior`` that each scores anyway and the most ``additive_points`` that it can get. ``score`` takes
-    pairs of ``question_id`` and ``row_id`` and adds at least ``score`` and ``prediction_no``.
+    ``favoured`` decisions. ``postings`` lists under each term the ``row_id``, ``prediction_no`` and ``weighted_pred``
+    of its records, the ``prior`` that each scores anyway and the most ``additive_points`` that it can get. ``score``
+    takes pairs of ``question_id`` and ``row_id`` and adds at least ``score`` and ``prediction_no``.
     """
     entries = staged(in_blocks(postings))
     unread, depth, met = staged(block_bounds(mentions, entries)), waves.first, None
     while True:
         due = skew_safe_join(unread.where(F.col("ahead") < depth), entries, _BLOCK_KEY)
         pairs = due.select("question_id", "row_id").distinct()
-        met = staged(score(pairs)) if met is None else met.union(staged(score(pairs.subtract(met.select(pairs.columns)))))
+        if met is None:
+            met = staged(score(pairs))
+        else:
+            met = met.union(staged(score(pairs.join(met, pairs.columns, "left_anti"))))
         last_places = top_per_key(met, ["question_id"], [standing("score").desc()], limit).where(F.col("rank") == limit)
         bars = last_places.select("question_id", standing("score").alias("bar"))
         hopeful = unread.where(F.col("ahead") >= depth).join(bars, "question_id", "left")

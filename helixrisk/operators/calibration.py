@@ -1,9 +1,9 @@
 """Isotonic calibration: reading the ensemble's score as the rate of toxicity that was observed at it.
 
-Pooling adjacent violators gives the same pools in whatever order it is done. So sorted slices of the distinct scores are
-pooled side by side, then slices of their pools, until one task sees all that are left. Pools have distinct rates, of
-which n rows allow at most about n^(2/3), and real scores give about n^(1/3). Counts stay whole numbers throughout, so the
-curve does not depend on how the rows are stored.
+Pooling adjacent violators gives the same pools in whatever order it is done. So sorted slices of the distinct scores
+are pooled side by side, then slices of their pools, until one task sees all that are left. Pools have distinct rates,
+of which n rows allow at most about n^(2/3), and real scores give about n^(1/3). Counts stay whole numbers throughout,
+so the curve does not depend on how the rows are stored.
 """
 
 import math

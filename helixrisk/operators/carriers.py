@@ -25,7 +25,11 @@ _ANY_ALLELE = 0
 
 
 def _record_tokens(lines: DataFrame) -> DataFrame:
-    """The tokens of every record with samples. ``allele_no`` tells whose each is: one allele's, any's, or if null a call's."""
+    """The tokens of every record that has samples.
+
+    ``allele_no`` names the alternative allele that carries a token, or any of them; it is null for a called star
+    allele.
+    """
     shared = f"allele_no = {_ANY_ALLELE}"
     site_variants = variant_tokens.sql("chrom", "pos", ID, INFO, _NOTHING)
     variants = f"if({shared}, {site_variants}, {base_change_tokens.sql('chrom', 'pos', 'ref', 'alt')})"

@@ -4,10 +4,10 @@ Names are indexed by their length and their *grams*: pairs of neighbouring chara
 similarity ratio is 2M/T for M matched characters and T characters in all. Each of the T-2M unmatched characters breaks
 at most one of the M+1 grams along the match, so the two texts share at least 3M+1-T grams.
 
-That gives a prefix filter (Chaudhuri et al., 2006; for the best match, Xiao et al., 2009). A query orders its grams from
-the rarest to the commonest. A name that lacks the first few can share only the rest, which bounds its ratio. The query
-first looks up the grams whose bound is high. What it finds there raises the bar for the others, so a misspelt name is
-settled by its rare grams and never meets all the names that merely end as it does. No match is lost.
+That gives a prefix filter (Chaudhuri et al., 2006; for the best match, Xiao et al., 2009). A query orders its grams
+from the rarest to the commonest. A name that lacks the first few can share only the rest, which bounds its ratio. The
+query first looks up the grams whose bound is high. What it finds there raises the bar for the others, so a misspelt
+name is settled by its rare grams and never meets all the names that merely end as it does. No match is lost.
 """
 
 from dataclasses import dataclass

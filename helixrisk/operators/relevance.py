@@ -190,7 +190,8 @@ def _mentions(questions: DataFrame) -> DataFrame:
 def _postings(mentions: DataFrame, members: DataFrame, records: DataFrame) -> DataFrame:
     """The records under each term that is mentioned in their scope. All questions share these lists."""
     in_scope = skew_safe_join(members, mentions.select("scope").distinct(), ["scope"], "left_semi")
-    facts = ["scope", "row_id", "prediction_no", "weighted_pred", "prior", f"size(pmids) * {ID_POINTS}D additive_points"]
+    id_points = f"size(pmids) * {ID_POINTS}D AS additive_points"
+    facts = ["scope", "row_id", "prediction_no", "weighted_pred", "prior", id_points]
     lists = {field: f"array({field})" for field in TRAIT_POINTS} | {"pmid": "pmids"}
     held = _by_term(skew_safe_join(in_scope, records, ["row_id"]), facts, lists)
     return skew_safe_join(held, mentions.select(TERM_KEY).distinct(), TERM_KEY, "left_semi")

@@ -136,7 +136,8 @@ SAMPLE_CARRIER_FINDINGS = rf"""
         WHERE alt IS NOT NULL),
     payload AS ({FINALIZE_PAYLOAD}),
     matched AS (
-        SELECT upload_id, line_no, row_id FROM ({_VARIANTS_OF_RECORDS}) JOIN payload ON token = upper(variant_haplotypes)
+        SELECT upload_id, line_no, row_id
+        FROM ({_VARIANTS_OF_RECORDS}) JOIN payload ON token = upper(variant_haplotypes)
         UNION SELECT upload_id, line_no, row_id FROM ({_ALLELES_OF_RECORDS}) JOIN payload ON token = upper(alleles)
         UNION SELECT upload_id, line_no, row_id FROM calls JOIN payload ON called = upper(alleles)
               WHERE regexp_full_match(called, '[A-Z0-9]+\*[A-Z0-9.+-]+'))

@@ -77,7 +77,8 @@ QUESTION_TOP_RECORDS = f"""
         SELECT question_id, row_id, gene, drug_name, prediction_no,
                4 * {_mentioned("gene", "drug_name")}
                + 1.5::DOUBLE * {_mentioned("phenotype_category", "phenotype_dominant", "significance")}
-               + len([id FOR id IN string_split(pmids, ',') IF route = 'stored' AND id <> '-' AND contains(message, id)])
+               + len([id FOR id IN string_split(pmids, ',')
+                      IF route = 'stored' AND id <> '-' AND contains(message, id)])
                + contains(lower(message), if(weighted_pred = 1, 'toxic', 'safe'))::INT
                + printf('%.2f', weighted_prob * 100)::DOUBLE / 200 AS score
         FROM ({_ROUTED}) JOIN analysed USING (upload_id) JOIN ({CITED_PAYLOAD}) USING (row_id)

@@ -1,9 +1,9 @@
 """Finding the records of CSV files whose values hold line breaks, with many tasks per file.
 
 Spark reads such a file in one task, because a task in the middle cannot know whether it starts inside quotes. Here each
-split of the file is read once under both assumptions. What a split makes of either is a small summary, and a prefix scan
-over a file's summaries tells every split which assumption holds and how many records lie before it. Only the lines of
-the few records around a split's edges are shuffled to be put together; numbering the rows shuffles nothing.
+split of the file is read once under both assumptions. What a split makes of either is a small summary, and a prefix
+scan over a file's summaries tells every split which assumption holds and how many records lie before it. Only the lines
+of the few records around a split's edges are shuffled to be put together; numbering the rows shuffles nothing.
 
 A quote opens a value only at the start of a field, so the stray one in ``5" tall`` is plain text. LF, CR and CRLF end a
 record outside quotes and are kept as they are inside. Empty lines are no records. Splits begin after an LF, so a
@@ -50,8 +50,8 @@ def unquoted(field: str) -> str:
 def quote_states(if_closed: np.ndarray, if_open: np.ndarray, starts_open: bool) -> np.ndarray:
     """Whether a quote is open before the first line and after each, given how each line ends from either state.
 
-    A line keeps the state, flips it, or settles it whatever it was. So a state is the last settled one, flipped as often
-    as there have been flips since.
+    A line keeps the state, flips it, or settles it whatever it was. So a state is the last settled one, flipped as
+    often as there have been flips since.
     """
     flipped = np.cumsum(np.append(False, if_closed & ~if_open)) % 2 == 1
     settles = np.append(True, if_closed == if_open)
@@ -120,14 +120,14 @@ def _scanned(pieces: DataFrame) -> DataFrame:
         .withColumn("records_before", F.sum("records").over(so_far) - F.col("records"))
     )
     own_rows = F.expr("records - int(records_before = 0 AND records > 0)")
-    return running_totals(splits, [], _SPLIT, {"rows": own_rows}).selectExpr(
-        *_SPLIT, "starts_open", "ends_open", "records_before", "rows - greatest(records_before + records - 1, 0) earlier_rows"
-    )
+    earlier_rows = "rows - greatest(records_before + records - 1, 0) AS earlier_rows"
+    counted = running_totals(splits, [], _SPLIT, {"rows": own_rows})
+    return counted.selectExpr(*_SPLIT, "starts_open", "ends_open", "records_before", earlier_rows)
 
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """CSV files that have been read once: stored ``pieces`` of records, and what the scan found for their ``splits``."""
+    """CSV files that have been read once: stored ``pieces`` of records, and the scan of their ``splits``."""
 
     pieces: DataFrame
     splits: DataFrame
@@ -145,14 +145,14 @@ class CsvRecords:
         return cls(pieces, splits)
 
     def placed(self, pieces: DataFrame) -> DataFrame:
-        """Pieces with the ``record_no`` in their file, its ``position`` among all rows, and whether each ``is_whole``."""
+        """Pieces with their file's ``record_no``, its ``position`` among all rows, and whether each ``is_whole``."""
         return (
             skew_safe_join(pieces, self.splits, _SPLIT)
             .selectExpr("*", "inline(array(if(starts_open, if_open, if_closed)))")
             .where(f"is_open OR text NOT IN ({_LINE_ENDS})")
             .withColumn("record_no", F.expr("records_before + ended + int(is_open)"))
             .withColumn("position", F.expr("earlier_rows + record_no - 1"))
-            .selectExpr("file", "record_no", "position", "block", "place", "text", "NOT (continues OR is_open) is_whole")
+            .selectExpr(*_SPLIT, "record_no", "position", "place", "text", "NOT (continues OR is_open) AS is_whole")
         )
 
     def headers(self) -> DataFrame:

@@ -84,7 +84,7 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def claim_folder(spark: SparkSession, folder: str) -> Callable[[], None] | None:
-    """For a folder that the caller is about to make, the function that removes it; none if anything is there already."""
+    """For a folder that the caller is about to make, the function that removes it; none if the path is taken."""
     system, location = _locate(spark, folder)
     return None if system.exists(location) else lambda: system.delete(location, True)
 

@@ -46,12 +46,14 @@ def genome_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES)
 
     unsplit = f"{upload_id} NOT IN ({', '.join(map(str, split.file_ids))})" if split.file_ids else "true"
     lines = _files_under(spark, path, _GENOME_FILES).text(path).where(unsplit).selectExpr(
-        f"{upload_id} AS upload_id", "_metadata.file_block_start AS block", "monotonically_increasing_id() place", "value"
-    )
-    numbered = with_position(lines, ["upload_id"], ["block", "place"], "line_no").select("upload_id", "line_no", "value")
-    return numbered.union(split.lines.withColumn("line", F.col("line").cast("string"))).selectExpr(
-        "upload_id", "line_no", f"replace(make_valid_utf8(value), '{_INVALID_BYTES}') AS line"
+        f"{upload_id} AS upload_id",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        "value AS line",
     )
+    numbered = with_position(lines, ["upload_id"], ["block", "place"], "line_no").select("upload_id", "line_no", "line")
+    valid = F.expr(f"replace(make_valid_utf8(line), '{_INVALID_BYTES}')")
+    return numbered.union(split.lines.withColumn("line", F.col("line").cast("string"))).withColumn("line", valid)
 
 
 def dropped_files(spark: SparkSession, path: str) -> DataFrame:

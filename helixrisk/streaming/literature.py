@@ -12,7 +12,8 @@ from helixrisk.streaming.running import CATCH_UP, Pace, StreamingJob, append_to_
 def track_pair_literature(inputs: Inputs, out: str, pace: Pace = CATCH_UP) -> StreamingJob:
     """Maintain every pair's ordered literature ids and strongest evidence as curated rows stream in.
 
-    A batch looks up its own pairs in Spark's state store and adds their new rows to the table, which it does not search.
+    A batch looks up its own pairs in Spark's state store and adds their new rows to the table, which it does not
+    search.
     """
     name = "pair_literature"
     arriving = inputs.stream("evidence", pace.files_per_batch)

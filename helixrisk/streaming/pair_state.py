@@ -53,7 +53,8 @@ def _merged(digests: pa.Table) -> pa.Table:
     cited = pa.table({"row_id": digests["row_id"].take(owners), "pmid": ids, "mention": mentions})
     earliest = cited.group_by(["row_id", "pmid"], use_threads=False).aggregate([("mention", "min")])
     lists = earliest.group_by("row_id", use_threads=False).aggregate([("mention_min", "list")])
-    return pairs.append_column("mentions", lists["mention_min_list"].take(pc.index_in(pairs["row_id"], lists["row_id"])))
+    own_list = pc.index_in(pairs["row_id"], lists["row_id"])
+    return pairs.append_column("mentions", lists["mention_min_list"].take(own_list))
 
 
 def task_digests(evidence: DataFrame, rows_per_merge: int = ROWS_PER_MERGE) -> DataFrame:

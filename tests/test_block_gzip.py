@@ -7,7 +7,6 @@ import zlib
 from itertools import pairwise
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from helixrisk.sources.block_gzip import SplitFiles, split_block_gzip

@@ -14,6 +14,7 @@ from tests.support import tuples
 
 SCHEMA = """row_id string, prediction_no long, weighted_prob double, weighted_pred int, gene string, drug_name string,
     phenotype_category string, phenotype_dominant string, significance string, pmids string"""
+QUESTIONS = "question_id long, message string, route string, scope string, n_records long"
 DRUGS = [f"d{number:03d}x" for number in range(300)]
 CONDITIONS = [f"c{number:02d}x" for number in range(60)]
 HOT_IDS = ["11111", "22222"]
@@ -47,7 +48,7 @@ def candidates(spark, scopes: dict[str, list[dict]], asked: list[tuple[str, str]
     members = [(scope, record["row_id"]) for scope, records in scopes.items() for record in records]
     questions = [(at, message, "stored", scope, len(scopes[scope])) for at, (scope, message) in enumerate(asked)]
     return RecordIndex.build(payload, listed_publications(payload).select("row_id", "pmid")).candidates(
-        spark.createDataFrame(questions, "question_id long, message string, route string, scope string, n_records long"),
+        spark.createDataFrame(questions, QUESTIONS),
         spark.createDataFrame(members, "scope string, row_id string"),
         **plan,
     )
@@ -58,7 +59,7 @@ def assert_best_are_met(met: DataFrame, scopes: dict[str, list[dict]], asked: li
     found = tuples(met.selectExpr("question_id", "-score", "prediction_no"))
     assert len(set(found)) == len(found)
     for at, (scope, message) in enumerate(asked):
-        expected = sorted((-brute_force.relevance(message, record), record["prediction_no"]) for record in scopes[scope])
+        expected = sorted((-brute_force.relevance(message, each), each["prediction_no"]) for each in scopes[scope])
         assert [row[1:] for row in found if row[0] == at][:2] == expected[:2], message[:200]
     return Counter(row[0] for row in found)
 

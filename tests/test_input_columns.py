@@ -18,7 +18,7 @@ def working_names() -> list[str]:
     code = "".join(map(inspect.getsource, (ensemble, evidence, frames, joins, literature, payload, ranking, fetching)))
     words = {"".join(found) for found in re.findall(r'"([a-z_]+)"| AS ([a-z_]+)', code)}
     declared = {*TABLES["evidence"].columns, *TABLES["scored_predictions"].columns}
-    further = {"_p_net", "_y_net", "_reason", "_reason_", "summary_gold", "pmids_delivered", "Summary", "REASON", "a.b`c"}
+    further = set("_p_net _y_net _reason _reason_ summary_gold pmids_delivered Summary REASON a.b`c".split())
     return sorted((words - declared - {"summary", "reason"}) | further)
 
 

@@ -7,7 +7,6 @@ from urllib.parse import parse_qs, urlparse
 
 import pytest
 from pyspark import cloudpickle
-from pyspark.sql import functions as F
 
 from helixrisk.plans import fetching, literature, prepared
 from helixrisk.queries import literature as queries
@@ -83,7 +82,7 @@ def test_fetch_lands_answers_and_asks_again_only_for_what_failed(spark, payload,
 
 
 def test_a_limited_fetch_asks_only_until_enough_rows_can_be_filled(spark, payload, tmp_path, out):
-    later = payload.where("gene = 'B'").withColumns({"row_id": F.lit("4"), "prediction_no": F.lit(20), "gene": F.lit("D")})
+    later = spark.createDataFrame([("4", 20, "D", "x", "-", "", "", "")], payload.schema)
     inputs = Inputs(spark, deliver(tmp_path, literature_searches=[], literature_responses=[]))
     service = LiteratureService("https://service.example/", pause=0.001, get=fake_service)
     calls = fetching.fetch_literature(payload.union(later), inputs, out, service, limit=1)
