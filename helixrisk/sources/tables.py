@@ -4,6 +4,7 @@ import hashlib
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from helixrisk.sources.batches import holds_batches, read_batches
 from helixrisk.sources.csv_files import read_csv
 from helixrisk.sources.published import current_version
 from helixrisk.sources.raw_files import listed_codes
+from helixrisk.staging import open_scratch
 
 # The code tables may also come as the lists of one JSON document.
 _CODE_LISTS = {"gene_codes": "genes", "drug_codes": "drugs"}
@@ -116,7 +118,8 @@ class Inputs:
         self._folder = folder
         self._renames = dict(renames or {})
         self._paths = paths
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[tuple[str, str | None], DataFrame] = {}
+        self._loading = {table: Lock() for table in TABLES}
 
     def replacing(self, **paths: str) -> "Inputs":
         """The same inputs with some tables taken from other paths."""
@@ -144,9 +147,12 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         """The table with its declared types. Fails at once if it or a required column is missing."""
-        if table not in self._frames:
-            self._frames[table] = self._load(table)
-        return self._frames[table]
+        # A CSV table is staged as it is read, so it is read just once, but anew in each scratch block.
+        key = table, open_scratch()
+        with self._loading[table]:
+            if key not in self._frames:
+                self._frames[key] = self._load(table)
+        return self._frames[key]
 
     def _load(self, table: str) -> DataFrame:
         spec, path = TABLES[table], self.path(table)

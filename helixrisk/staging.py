@@ -31,9 +31,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def open_scratch() -> str | None:
+    """The folder of the innermost :func:`scratch` block, with whose end all that is staged now will go."""
+    return _scratch_folder.get()
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_scratch_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{open_scratch() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager

@@ -23,7 +23,7 @@ from helixrisk.operators.evidence import evidence_score
 from helixrisk.operators.frames import even_chunks
 from helixrisk.operators.literature import best_evidence_columns, id_columns
 
-ROWS_PER_MERGE = 50_000
+ROWS_PER_MERGE = 10_000
 
 # ``best`` is the strongest row as JSON. The least ``weakness`` wins, and of equal ones the least ``place``.
 _DIGEST = "n_rows bigint, weakness double, place string, best string, mentions array<string>"

@@ -2,6 +2,7 @@
 
 import hashlib
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -9,8 +10,9 @@ from helixrisk import cli
 from helixrisk.operators.cards import nested_records
 from helixrisk.operators.frames import with_text_columns
 from helixrisk.operators.payload import EVIDENCE_DETAILS
+from helixrisk.sources.batches import MERGE_EVERY, read_batches
 from helixrisk.sources.published import read_published
-from tests.support import tuples
+from tests.support import deliver, score, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -87,3 +89,13 @@ def test_a_csv_payload_with_blank_ids_fractional_flags_and_bare_separators(spark
 def test_a_named_query_is_published(spark, data_dir, out):
     assert cli.main(f"query model_agreement --data {data_dir} --out {out} --file-format json".split()) == 0
     assert not read_published(spark, f"{out}/model_agreement", "json").isEmpty()
+
+
+def test_a_stream_can_expire_its_own_batches(spark, tmp_path, out):
+    for number in range(MERGE_EVERY + 1):
+        tables = deliver(tmp_path / "tables", scored_predictions=[score(number, "A", "x", number / 10)])
+    assert cli.main(f"stream-best --data {tables} --out {out} --files-per-batch 1 --expire-after 2".split()) == 0
+    assert len(list(Path(out, "best_predictions").glob("batch-*"))) == 2
+    assert tuples(read_batches(spark, f"{out}/best_predictions"), "n_predictions") == [(MERGE_EVERY + 1,)]
+    assert cli.main(f"list-superseded --out {out}".split()) == 0
+    assert read_published(spark, f"{out}/reports/superseded", "csv").isEmpty()

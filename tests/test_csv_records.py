@@ -12,6 +12,8 @@ import pytest
 from helixrisk.errors import InvalidInputError
 from helixrisk.sources.csv_files import read_csv
 from helixrisk.sources.csv_records import CsvRecords, quote_states
+from helixrisk.sources.tables import Inputs
+from helixrisk.staging import scratch
 from tests import brute_force
 from tests.support import tuples
 
@@ -74,6 +76,14 @@ def test_one_large_file_is_read_by_many_tasks_and_few_records_are_shuffled(spark
     assert records.rows().where("fields[0] = string(position - 1) AND size(fields) = 3").count() == 30_000
 
 
+def test_the_same_inputs_serve_one_scratch_block_after_another(spark, tmp_path):
+    (tmp_path / "gene_codes.csv").write_text("name,code\nA,0\n")
+    inputs = Inputs(spark, str(tmp_path))
+    for _ in range(2):
+        with scratch(spark):
+            assert tuples(inputs.read("gene_codes")) == [("A", 0)]
+
+
 @pytest.mark.parametrize(
     ("texts", "message"),
     [(['a,b\n1,"open\n2,3\n'], "ends inside a quoted value"), (["a,b\n", "b,a\n"], "different"), (["\n"], "a header")],

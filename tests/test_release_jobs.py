@@ -15,6 +15,7 @@ from helixrisk.operators.payload import merge_with_evidence
 from helixrisk.plans import exports, merges, prepared, release
 from helixrisk.plans.quarantine import screen_inputs
 from helixrisk.sources.published import read_by_key, read_published, read_report
+from helixrisk.sources.retention import expiring
 from helixrisk.sources.tables import Inputs
 from tests.support import NEW_YEAR, arrow_table, deliver, frame, score, tuples
 
@@ -57,6 +58,14 @@ def test_finalize_quarantines_and_reports(small, spark, out):
     ]
 
 
+def test_expiry_spares_the_rows_of_the_release_in_force(small, spark, out):
+    with expiring(keep_versions=1):
+        released = release.release_scores(small, out)
+        for _ in range(2):
+            release.add_summaries(released.limit(1), out)
+    assert (release.read_release(spark, out).count(), versions(out, release.SUMMARISED)) == (3, 2)
+
+
 def test_a_stopped_release_resumes_and_new_inputs_start_over(small, spark, tmp_path, out, monkeypatch):
     def stop(payload):
         raise InterruptedError
