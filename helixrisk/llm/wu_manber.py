@@ -2,7 +2,8 @@
 
 A cursor looks at the block of bytes just before it. The *shift table* tells how far that block lies from the end of any
 pattern at least, and the cursor skips as far. Where the shift is zero, a hash of the whole suffix selects a bucket of
-patterns, and each that also starts with the right bytes is compared with the text directly.
+patterns. Templates give thousands of patterns the same suffix, so a bucket is not walked: for each length in it, a hash
+of the bytes before the suffix picks the pattern that is then compared with the text directly.
 
 No shift can exceed the shortest pattern, so patterns are kept in classes by length and a short one slows down only its
 own class. Many cursors, each with a stretch of the text to itself, advance together as one array.
@@ -31,32 +32,46 @@ class _Bytes:
         self.content = content
         self._ending_at = np.ndarray(len(content) + 1, "<u8", bytes(8) + content, strides=(1,))
 
-    def before(self, ends: np.ndarray, size: int) -> np.ndarray:
-        return self._ending_at[ends] >> np.uint64(64 - 8 * size)
+    def before(self, ends: np.ndarray, sizes: int | np.ndarray) -> np.ndarray:
+        return self._ending_at[ends] >> np.uint64(64 - 8 * sizes)
 
-    def suffix_hashes(self, ends: np.ndarray, size: int) -> np.ndarray:
-        hashes = np.zeros(len(ends), np.uint64)
-        for back in range(0, size, 8):
-            hashes = (hashes ^ hashes >> np.uint64(32) ^ self.before(ends - back, min(8, size - back))) * _MIXER
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, seeds: int | np.ndarray = 0) -> np.ndarray:
+        hashes, rows, back = np.full(len(ends), seeds, np.uint64), np.arange(len(ends)), 0
+        while len(rows := rows[ends[rows] - back > starts[rows]]):
+            read = self.before(ends[rows] - back, np.minimum(8, ends[rows] - back - starts[rows]))
+            hashes[rows] = (hashes[rows] ^ hashes[rows] >> np.uint64(32) ^ read) * _MIXER
+            back += 8
         return hashes
 
 
+def _entries(table: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers of ``keys`` and of equal entries of a sorted ``table``, taking one entry for each key at a time."""
+    rows, (entries, limits) = np.arange(len(keys)), (np.searchsorted(table, keys, side) for side in ("left", "right"))
+    while len(rows := rows[entries[rows] < limits[rows]]):
+        yield rows, entries[rows]
+        entries[rows] += 1
+
+
 class _LengthClass:
     """The tables for some ``members`` of the patterns, made from the last ``size`` bytes of each."""
 
     def __init__(self, patterns: _Bytes, offsets: np.ndarray, members: np.ndarray, size: int):
         starts, ends = offsets[members], offsets[members + 1]
-        self._size, self._block, self._head = size, BLOCK_BYTES[size], min(8, size)
+        self._size, self._block = size, BLOCK_BYTES[size]
         longest = size - self._block + 1
         self._bits = min(_MAX_TABLE_BITS, (len(members) * longest * _SLOTS_PER_BLOCK).bit_length())
         self._shifts = np.full(1 << self._bits, longest, np.uint8)
         for shift in reversed(range(longest)):
             self._shifts[self._slots(patterns, ends - shift)] = shift
 
-        suffixes = patterns.suffix_hashes(ends, size)
-        order = np.argsort(suffixes)
-        self._suffixes, self._members, self._lengths = suffixes[order], members[order], (ends - starts)[order]
-        self._heads = patterns.before(starts[order] + self._head, self._head)
+        suffixes, lengths = patterns.hashes(ends - size, ends), ends - starts
+        order = np.lexsort([lengths, suffixes])
+        distinct = order[np.append(True, (np.diff(suffixes[order]) != 0) | (np.diff(lengths[order]) != 0))]
+        self._suffixes, self._bucket_lengths = suffixes[distinct], lengths[distinct]
+
+        wholes = patterns.hashes(starts, ends - size, suffixes)
+        order = np.argsort(wholes)
+        self._wholes, self._members, self._lengths = wholes[order], members[order], lengths[order]
 
     def _slots(self, text: _Bytes, ends: np.ndarray) -> np.ndarray:
         return (text.before(ends, self._block) * _MIXER >> np.uint64(64 - self._bits)).view(np.int64)
@@ -73,16 +88,15 @@ class _LengthClass:
             cursors, limits = cursors[running], limits[running]
 
     def candidates(self, text: _Bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Starts in the text and the patterns that may occur there, taking one pattern of each bucket at a time."""
-        ends = np.concatenate([np.empty(0, np.int64), *(cursors[shifts == 0] for cursors, shifts in self.steps(text))])
-        suffixes = text.suffix_hashes(ends, self._size)
-        entries, bucket_ends = (np.searchsorted(self._suffixes, suffixes, side) for side in ("left", "right"))
-        while (left := entries < bucket_ends).any():
-            ends, entries, bucket_ends = ends[left], entries[left], bucket_ends[left]
-            starts = ends - self._lengths[entries]
-            fitting = (starts >= 0) & (text.before(starts.clip(0) + self._head, self._head) == self._heads[entries])
-            yield starts[fitting], self._members[entries[fitting]]
-            entries = entries + 1
+        """Starts in the text and the patterns that may occur there, taking one length of each bucket at a time."""
+        stops = np.concatenate([np.empty(0, np.int64), *(cursors[shifts == 0] for cursors, shifts in self.steps(text))])
+        suffixes = text.hashes(stops - self._size, stops)
+        for rows, entries in _entries(self._suffixes, suffixes):
+            ends, lengths = stops[rows], self._bucket_lengths[entries]
+            starts = ends - lengths
+            for hits, found in _entries(self._wholes, text.hashes(starts.clip(0), ends - self._size, suffixes[rows])):
+                fitting = (starts[hits] >= 0) & (lengths[hits] == self._lengths[found])
+                yield starts[hits[fitting]], self._members[found[fitting]]
 
 
 class WuManber:

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from helixrisk.llm import wu_manber
 from helixrisk.llm.decontamination import MAX_PART_BYTES, drop_contaminated, find_contamination
 from helixrisk.llm.wu_manber import WuManber
 from tests.llm.corpus import document, documents, in_order, listed, odd_documents, prose, with_clashing_columns
@@ -109,3 +110,11 @@ def test_either_table_may_be_empty(spark):
     assert find_contamination(documents(spark, []), spark.createDataFrame(ITEMS, SCHEMA)).collect() == []
     untouched = find_contamination(documents(spark, corpus()), spark.createDataFrame([], SCHEMA))
     assert listed(untouched, *COLUMNS) == plain_findings(corpus(), [], 10)
+
+
+def test_a_bucket_of_templated_patterns_is_not_walked():
+    patterns = [b" question %d which of the following made up words is right " % number for number in range(20_000)]
+    content, searcher = b"filler".join(patterns[::500]), WuManber(pa.array(patterns))
+    steps = [starts for kind in searcher._classes for starts, _ in kind.candidates(wu_manber._Bytes(content))]
+    assert len(steps) <= 5 and sum(map(len, steps)) == 40
+    assert sorted(searcher.occurrences(content)[1]) == list(range(0, 20_000, 500))
