@@ -52,13 +52,14 @@ def calibration_curve(
         .agg(F.count("*").alias("n_rows"), F.sum("true_label").alias("n_toxic"))
         .selectExpr("weighted_prob AS low", "weighted_prob AS high", "n_rows", "n_toxic")
     )
-    tasks = max(1, math.ceil(pools.count() / scores_per_task))
-    while True:
-        slices = pools.drop("pool").repartitionByRange(tasks, "low").sortWithinPartitions("low")
-        pools = staged(slices.mapInArrow(_pooled, _CURVE))
-        if tasks == 1:
-            return pools.withColumn("rate", F.col("n_toxic") / F.col("n_rows"))
-        tasks = math.ceil(tasks / max(2, tasks_per_merge))
+
+    def merged(slices: DataFrame) -> DataFrame:
+        return staged(slices.drop("pool").sortWithinPartitions("low").mapInArrow(_pooled, _CURVE))
+
+    tasks = max(2, math.ceil(pools.count() / scores_per_task))
+    while tasks > 1:
+        pools, tasks = merged(pools.repartitionByRange(tasks, "low")), math.ceil(tasks / max(2, tasks_per_merge))
+    return merged(pools.repartition(1)).withColumn("rate", F.col("n_toxic") / F.col("n_rows"))
 
 
 def with_calibration(rows: DataFrame, curve: DataFrame) -> DataFrame:
