@@ -8,6 +8,7 @@ it reaches a count that follows from the wanted recall.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -20,7 +21,8 @@ PLACES = 16
 WINDOW_PLACES = 1
 PLACE_DEVIATIONS = 2 / (WINDOW_PLACES + 0.5)
 
-_WORDS_PER_STEP = 1 << 13
+# So many queries meet so many stored sketches at a time, which keeps the sums in the processor's cache.
+_STEP_ROWS = 768
 
 
 def _excess(deviations: float) -> float:
@@ -110,19 +112,24 @@ def _windows(stored: np.ndarray) -> np.ndarray:
     return up_to[:, -PLACES:] ^ up_to[:, :PLACES]
 
 
+def _carries(sets: Iterator[np.ndarray], digit: np.ndarray) -> Iterator[np.ndarray]:
+    """Add ``sets`` bit by bit into ``digit``, two at a time, and give what carries over. The sets are used up."""
+    for first in sets:
+        second = next(sets, np.uint64(0))
+        carry = first & second
+        first ^= second
+        carry |= first & digit
+        digit ^= first
+        yield carry
+
+
 def _at_least(sets: Iterator[np.ndarray], needed: int, among: np.ndarray) -> np.ndarray:
-    """The bits of ``among`` that ``needed`` or more of ``sets`` have. They are added up one binary digit at a time."""
-    enough = among
-    while (digit := next(sets, None)) is not None:
-        carries = []
-        for first in sets:
-            second = next(sets, np.uint64(0))
-            either = first ^ second
-            carries.append(first & second | either & digit)
-            digit = digit ^ either
-        enough = digit & enough if needed % 2 else digit | enough
-        sets, needed = iter(carries), needed // 2
-    return enough
+    """The bits of ``among`` that ``needed`` or more of ``sets`` have: a counter begun at ``-needed`` overflows."""
+    if not needed:
+        return among
+    for place in range(needed.bit_length()):
+        sets = _carries(sets, among * np.uint64(-needed >> place & 1))
+    return reduce(np.bitwise_or, sets)
 
 
 def passing_pairs(
@@ -132,18 +139,18 @@ def passing_pairs(
 
     Without ``stored``, each query is compared with the later ones.
     """
-    windows = _windows(queries if stored is None else stored)
-    step, everything = max(1, _WORDS_PER_STEP // windows.shape[2]), np.bitwise_or.reduce(windows[0])
-    for start in range(0, len(queries), step):
-        skipped = start // 64 if stored is None else 0
-        met = (line[places, skipped:] for line, places in zip(windows, queries[start : start + step].T, strict=True))
-        bits = _at_least(met, min_collisions, everything[skipped:])
-        if stored is None:
-            own = np.arange(len(bits)) + start % 64
-            bits[np.arange(len(bits)), own // 64] &= ~(np.uint64(1) << (own % 64).astype(np.uint64))
-        rows, words = np.flatnonzero(bits.any(axis=1)), np.flatnonzero(bits.any(axis=0))
-        if len(rows):
-            passing = np.unpackbits(bits[np.ix_(rows, words)].view(np.uint8), axis=1, bitorder="little").view(bool)
-            reached = passing.any(axis=0)
-            left, right = start + rows, (64 * (skipped + words[:, None]) + np.arange(64)).ravel()[reached]
-            yield left, right, passing[:, reached] & (stored is not None or left[:, None] < right)
+    places, others = queries.T.astype(np.intp, order="C"), queries if stored is None else stored
+    for first in range(0, len(others), _STEP_ROWS):
+        windows = _windows(others[first : first + _STEP_ROWS])
+        everything = np.bitwise_or.reduce(windows[0])
+        for start in range(0, first + 1 if stored is None else len(queries), _STEP_ROWS):
+            centres = places[:, start : start + _STEP_ROWS]
+            met = (line.take(own, axis=0) for line, own in zip(windows, centres, strict=True))
+            bits = _at_least(met, min_collisions, np.tile(everything, (centres.shape[1], 1)))
+            left = np.flatnonzero(bits.any(axis=1))
+            passing = np.unpackbits(bits[left].view(np.uint8), axis=1, bitorder="little").view(bool)
+            if stored is None and start == first:
+                passing &= left[:, None] < np.arange(passing.shape[1])
+            rows, columns = passing.any(axis=1), passing.any(axis=0)
+            if rows.any():
+                yield start + left[rows], first + np.flatnonzero(columns), passing[rows][:, columns]

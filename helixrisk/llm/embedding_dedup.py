@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 
 from helixrisk.llm.collisions import CollisionSearch, matrix, packed, passing_pairs, rescaled, unit_rows, unpacked
 from helixrisk.llm.groups import with_leaders
-from helixrisk.llm.regions import REGION_BITS, UNCUT, first_met, plan_ranges, regions, sides
+from helixrisk.llm.regions import (
+    REGION_BITS,
+    UNCUT,
+    first_met,
+    packed_sides,
+    plan_ranges,
+    regions,
+    sides,
+    unpacked_sides,
+)
 from helixrisk.llm.texts import cut_bytes, flat_bytes
 from helixrisk.llm.workers import per_worker
 from helixrisk.operators.components import lowest_reachable
@@ -41,7 +50,6 @@ MAX_CORES = 256
 
 _MIN_CORE_SAMPLES = 3
 _ROUNDING_MARGIN = 1e-9
-_SIDE_BYTES = 8
 _LABEL = ["label", "dimension"]
 _CORE = [*_LABEL, "core"]
 _REGION = [*_LABEL, "region"]
@@ -130,12 +138,18 @@ def _placed(classes: DataFrame, search: CollisionSearch) -> DataFrame:
                 units = unit_rows(matrix(rows["vector"]))
                 masks = sides(units, ranges, search)
                 numbers, offsets = regions(masks, ranges.shape[2])
-                sketches = _row_bytes(packed(search.sketches(units)))
-                found = [sketches, _row_bytes(masks), pa.ListArray.from_arrays(offsets, numbers)]
-                yield pa.record_batch([*rows.select(kept).columns, *found], [*kept, "sketch", "sides", "regions"])
+                compact = packed_sides(masks, ranges.shape[2])
+                found = {
+                    "sketch": _row_bytes(packed(search.sketches(units))),
+                    "sides": _row_bytes(compact),
+                    "bytes_per_pass": np.full(len(rows), compact.shape[2]),
+                    "regions": pa.ListArray.from_arrays(offsets, numbers),
+                }
+                yield pa.record_batch({name: rows[name] for name in kept} | found)
 
     planned = skew_safe_join(classes.select(*kept, "vector"), _planned_ranges(classes, search), _LABEL, "left")
-    schema = f"{classes.select(kept).schema.toDDL()}, sketch binary, sides binary, regions array<bigint>"
+    added = "sketch binary, sides binary, bytes_per_pass bigint, regions array<bigint>"
+    schema = f"{classes.select(kept).schema.toDDL()}, {added}"
     return planned.withColumn("kind", F.xxhash64("dimension", "ranges")).mapInArrow(place, schema)
 
 
@@ -166,8 +180,8 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
         .where(partners > 0)
         .select(*members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
         .selectExpr(
-            "* EXCEPT (partner, regions, sides)",
-            f"substring(sides, 1, {_SIDE_BYTES} * int(1 + shiftright(region, {REGION_BITS}))) AS sides",
+            "* EXCEPT (partner, regions, sides, bytes_per_pass)",
+            f"substring(sides, 1, int(bytes_per_pass * (1 + shiftright(region, {REGION_BITS})))) AS sides",
             "least(block, partner) AS low",
             "greatest(block, partner) AS high",
         )
@@ -181,7 +195,7 @@ def _candidate_pairs(tile: pa.Table, search: CollisionSearch) -> Iterator[tuple[
     if not len(stored):
         return
     sketches = unpacked(_byte_rows(tile["sketch"]), search.projections)
-    masks = _byte_rows(tile["sides"]).view("<u4").reshape(len(tile), -1, 2)
+    masks = unpacked_sides(_byte_rows(tile["sides"]).reshape(len(tile), 1 + (region >> REGION_BITS), -1))
     others, cores = None if low == high else sketches[stored], tile["core"].fill_null(-1).to_numpy()
     for left, right, passing in passing_pairs(sketches[queries], others, search.min_collisions):
         left, right = queries[left], stored[right]

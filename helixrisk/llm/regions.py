@@ -62,7 +62,19 @@ def sides(units: np.ndarray, ranges: np.ndarray, search: CollisionSearch) -> np.
     """By vector and pass, the two masks of its sides."""
     passes, _, cuts = ranges.shape
     outside = [_outside(search.project(units, 1 + number, cuts), ranges[number]) for number in range(passes)]
-    return np.ascontiguousarray((np.array(outside) @ (1 << np.arange(cuts))).transpose(2, 0, 1), "<u4")
+    masks = np.array(outside) @ (1 << np.arange(cuts))
+    return np.ascontiguousarray(masks.transpose(2, 0, 1), np.uint32)
+
+
+def packed_sides(masks: np.ndarray, cuts: int) -> np.ndarray:
+    """By vector and pass, one byte for every four cuts, with half of it from either mask."""
+    halves = masks[..., None] >> np.arange(0, max(1, cuts), 4) & 15
+    return (halves[:, :, 0] << 4 | halves[:, :, 1]).astype(np.uint8)
+
+
+def unpacked_sides(packed: np.ndarray) -> np.ndarray:
+    """The inverse of :func:`packed_sides`."""
+    return np.stack([packed >> 4, packed & 15], axis=2) @ (1 << 4 * np.arange(packed.shape[2], dtype=np.uint32))
 
 
 def regions(masks: np.ndarray, cuts: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helixrisk.llm import embedding_dedup, queries
 from helixrisk.llm.collisions import PLACES, WINDOW_PLACES, CollisionSearch, passing_pairs, unit_rows
 from helixrisk.llm.embedding_dedup import near_duplicate_vectors
-from helixrisk.llm.regions import REGION_BITS, first_met, plan_ranges, regions, sides
+from helixrisk.llm.regions import REGION_BITS, first_met, packed_sides, plan_ranges, regions, sides, unpacked_sides
 from tests.llm.corpus import in_order, listed, lowest_in_component, with_clashing_columns
 from tests.support import sample_dir, table_rows
 
@@ -196,7 +196,9 @@ def test_regions_are_calibrated_to_the_miss_rate_and_give_each_pair_to_one(usual
 def test_a_billion_vectors_need_only_dozens_of_regions_each():
     sample, search = crowd(np.random.default_rng(12), 2048, 0), CollisionSearch()
     ranges = plan_ranges(sample, 10**9, search)
-    numbers, _ = regions(sides(sample, ranges, search), ranges.shape[2])
+    masks = sides(sample, ranges, search)
+    assert np.array_equal(unpacked_sides(packed_sides(masks, ranges.shape[2])), masks)
+    numbers, _ = regions(masks, ranges.shape[2])
     each = len(numbers) / len(sample)
     assert each < 60 and 10**9 * each / (len(ranges) << ranges.shape[2]) < 2 * search.block_rows
 
