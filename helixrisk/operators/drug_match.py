@@ -7,9 +7,15 @@ at most one of the M+1 grams along the match, so the two texts share at least 3M
 That gives a prefix filter (Chaudhuri et al., 2006; for the best match, Xiao et al., 2009). A query orders its grams
 from the rarest to the commonest. A name that lacks the first few can share only the rest, which bounds its ratio. The
 query first looks up the grams whose bound is high. What it finds there raises the bar for the others, so a misspelt
-name is settled by its rare grams and never meets all the names that merely end as it does. No match is lost.
+name is settled by its rare grams and never meets all the names that merely end as it does.
+
+Most names that a query does meet share little else with it. Every text therefore carries two *signatures* of 64 bits,
+for its letters and its grams (Sandes et al., 2020). A bit that only one side has stands for something unmatched, so
+counting such bits bounds a pair's ratio. That turns most pairs away inside the join, and a task rates the others from
+the highest bound down until none can reach its best. No match is lost.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 
@@ -18,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixrisk.functions.expressions import literal, literals
-from helixrisk.operators.frames import keep_where
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.staging import staged
 
@@ -33,9 +38,21 @@ ANY_DRUG = ""
 _LIST_KEY = ["gram", "name_length"]
 
 
-def _ratios(names: pa.Array, queries: pa.Array) -> pa.Array:
-    pairs = zip(names.to_pylist(), queries.to_pylist(), strict=True)
-    return pa.array([SequenceMatcher(None, name, query, autojunk=False).ratio() for name, query in pairs], pa.float64())
+def contenders(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rate pairs of ``query`` and ``name`` that come by query and falling ``bound``; each hit raises the ``bar``."""
+    best, last_query, last_name = 0.0, None, None
+    for batch in pairs:
+        found, columns = [], (batch[column].to_pylist() for column in ("query", "name", "bound", "bar"))
+        for query, name, bound, bar in zip(*columns, strict=True):
+            if query != last_query:
+                best, last_query, last_name = bar, query, None
+            if bound >= best and name != last_name:
+                ratio, last_name = SequenceMatcher(None, name, query, autojunk=False).ratio(), name
+                if ratio >= best:
+                    best = ratio
+                    found.append({"query": query, "name": name, "ratio": ratio})
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
 
 
 def _marked(text: str) -> str:
@@ -46,6 +63,20 @@ def _grams(text: str) -> str:
     return f"regexp_extract_all({text}, '(?s)(?=(..)).', 1)"
 
 
+def _letters(text: str) -> str:
+    return f"regexp_extract_all({text}, '(?s).', 0)"
+
+
+def _signatures(text: str) -> list[str]:
+    """The columns ``<text>_letters`` and ``<text>_grams``. A letter that occurs again sets a second bit."""
+    letters = f"transform({_letters(text)}, (letter, at) -> ascii(letter) + if(instr({text}, letter) > at, 0, 32))"
+    grams = f"transform({_grams(_marked(text))}, gram -> hash(gram))"
+    return [
+        f"aggregate({places}, 0L, (bits, place) -> bits | shiftleft(1L, place & 63)) AS {text}_{kind}"
+        for kind, places in {"letters": letters, "grams": grams}.items()
+    ]
+
+
 def _highest_ratio(name_length: str, shared_grams: str, *matched: str) -> str:
     """A bound on the ratio of the query and a name, given bounds on their shared grams and ``matched`` characters."""
     total = f"(length(query) + {name_length})"
@@ -53,16 +84,16 @@ def _highest_ratio(name_length: str, shared_grams: str, *matched: str) -> str:
 
 
 def _similar(pairs: DataFrame) -> DataFrame:
-    """The pairs whose ``ratio`` reaches their ``bar``. Python sees only those with enough common grams and letters."""
-
-    def common(text: str, other: str) -> str:
-        return f"length({text}) - length(translate({text}, {other}, ''))"
-
-    shared = f"size(filter({_grams(_marked('query'))}, gram -> contains({_marked('name')}, gram)))"
-    bound = _highest_ratio("length(name)", shared, common("name", "query"), common("query", "name"))
-    ratio = F.arrow_udf(_ratios, "double")("name", "query")
-    rated = keep_where(pairs, f"{bound} >= bar").distinct().withColumn("ratio", ratio)
-    return keep_where(rated, "ratio >= bar").select("query", "name", "ratio")
+    """Pairs whose ``ratio`` reaches their ``bar``, among them all with a query's highest."""
+    bound = _highest_ratio(
+        "name_length",
+        "length(query) + 1 - bit_count(query_grams & ~name_grams)",
+        "length(query) - bit_count(query_letters & ~name_letters)",
+        "name_length - bit_count(name_letters & ~query_letters)",
+    )
+    hopeful = pairs.selectExpr("query", "name", f"{bound} AS bound", "bar").where("bound >= bar")
+    in_order = hopeful.repartition("query").sortWithinPartitions("query", F.desc("bound"), "name")
+    return in_order.mapInArrow(contenders, "query string, name string, ratio double")
 
 
 @dataclass(frozen=True)
@@ -75,8 +106,8 @@ class NameIndex:
     @classmethod
     def build(cls, names: DataFrame) -> "NameIndex":
         """Index distinct values of ``name``."""
-        grams = f"array_union({_grams(_marked('name'))}, regexp_extract_all(name, '(?s).', 0))"
-        entries = names.selectExpr("name", "length(name) AS name_length", f"explode({grams}) AS gram")
+        signed = names.selectExpr("name", "length(name) AS name_length", *_signatures("name"))
+        entries = signed.selectExpr("*", f"explode(array_union({_grams(_marked('name'))}, {_letters('name')})) AS gram")
         return cls(entries, entries.groupBy(_LIST_KEY).agg(F.count("*").alias("size")))
 
     def probes(self, queries: DataFrame) -> DataFrame:
@@ -86,10 +117,11 @@ class NameIndex:
         ``finds_fragments`` marks, per length, the one rarest list that holds all the names containing the query.
         """
         whole, inner = _grams(_marked("query")), f"if(length(query) = 1, array(query), {_grams('query')})"
+        signed = queries.selectExpr("query", *_signatures("query"))
         grams = (
-            queries.selectExpr("query", f"stack(2, false, {whole}, true, {inner}) AS (finds_fragments, grams)")
-            .selectExpr("query", "finds_fragments", "size(grams) AS n_grams", "explode(grams) AS gram")
-            .groupBy("query", "finds_fragments", "n_grams", "gram")
+            signed.selectExpr("*", f"stack(2, false, {whole}, true, {inner}) AS (finds_fragments, grams)")
+            .selectExpr(*signed.columns, "finds_fragments", "size(grams) AS n_grams", "explode(grams) AS gram")
+            .groupBy(*signed.columns, "finds_fragments", "n_grams", "gram")
             .count()
         )
         from_commonest = Window.partitionBy("query", "finds_fragments", "name_length").orderBy(F.desc("size"), "gram")
@@ -103,12 +135,12 @@ class NameIndex:
             .withColumn("remaining", F.sum("count").over(from_commonest))
             .withColumn("bound", F.expr(f"if(finds_fragments, 0D, {bound('remaining')})"))
             .where(f"if(finds_fragments, remaining = n_grams, bound >= {MIN_RATIO}D)")
-            .select("query", *_LIST_KEY, "bound", "finds_fragments")
+            .select(*signed.columns, *_LIST_KEY, "bound", "finds_fragments")
         )
 
     def meet(self, probes: DataFrame) -> DataFrame:
-        """Each probe's ``query`` and ``bar`` beside every ``name`` in its list."""
-        return skew_safe_join(probes, self.entries, _LIST_KEY).select("query", "bar", "name")
+        """Each probe beside every ``name`` in its list."""
+        return skew_safe_join(probes, self.entries, _LIST_KEY)
 
     def near(self, queries: DataFrame) -> DataFrame:
         """For each ``query``, names in the ``tier`` ``similar`` with their ``ratio``, and names in ``substring``.

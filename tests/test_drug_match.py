@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
+from difflib import SequenceMatcher
 from string import ascii_lowercase
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from helixrisk.operators.drug_match import ANY_DRUG, NameIndex, match_names
+from helixrisk.operators.drug_match import ANY_DRUG, MIN_RATIO, NameIndex, contenders, match_names
 from tests import brute_force
 from tests.support import random_words, tuples
 
@@ -36,7 +38,7 @@ def misspelt(draw: random.Random, name: str, edits: int) -> str:
     return name
 
 
-@pytest.mark.parametrize("letters", ["abc$é", "a^\n🙂"])
+@pytest.mark.parametrize("letters", ["abc$é", "a^\n🙂", "aA!áb"])
 def test_pruning_loses_no_drug_match(spark, letters):
     draw = random.Random(5)
     names = random_words(draw, letters, 120, 12) | {"abcdefghijklmnop", "a" * 290}
@@ -68,3 +70,31 @@ def test_an_ending_that_all_names_share_does_not_pair_a_query_with_them(spark, m
     tiers = assert_matches_equal_difflib(spark, typos | fragments | {"012345678b"}, set(names))
     assert tiers == {"similar", "substring", "none"}
     assert set(met) == typos | fragments and max(met.values()) < len(names) / 20
+
+
+def test_a_misspelt_name_is_rated_against_few_of_its_look_alikes(spark, monkeypatch):
+    rated = spark.sparkContext.accumulator(0)
+
+    def counting(*arguments, **options) -> SequenceMatcher:
+        rated.add(1)
+        return SequenceMatcher(*arguments, **options)
+
+    monkeypatch.setattr("helixrisk.operators.drug_match.SequenceMatcher", counting)
+    draw, syllables = random.Random(8), [first + second for first in "bdlmrt" for second in "aeio"]
+    names = sorted({"".join(draw.choices(syllables, k=3)) + "statin" for _ in range(1_500)})
+    typos = {name[:2] + "x" + name[3:] for name in draw.sample(names, 20)}
+    assert assert_matches_equal_difflib(spark, typos, set(names)) == {"similar"}
+    look_alikes = sum(SequenceMatcher(None, name, typo).ratio() >= MIN_RATIO for name in names for typo in typos)
+    assert len(typos) <= rated.value < look_alikes / 10
+
+
+def test_the_bar_carries_over_between_batches_but_not_between_queries():
+    pairs = [("abcd", "abcde", 0.9), ("abcd", "abcde", 0.9), ("abcd", "abcdf", 8 / 9), ("abcd", "abcx", 0.75)]
+    pairs.append(("abcy", "abcx", 0.75))
+    records = [{"query": query, "name": name, "bound": bound, "bar": MIN_RATIO} for query, name, bound in pairs]
+    found = pa.Table.from_batches(contenders(pa.RecordBatch.from_pylist([record]) for record in records))
+    assert found.to_pydict() == {
+        "query": ["abcd", "abcd", "abcy"],
+        "name": ["abcde", "abcdf", "abcx"],
+        "ratio": [8 / 9, 8 / 9, 0.75],
+    }
