@@ -5,7 +5,7 @@ Searching is a map over the documents, which are never shuffled. A benchmark tha
 part by part, and only the findings of the earlier parts are joined back.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from string import ascii_lowercase, digits
 
@@ -18,6 +18,7 @@ from helixrisk.llm.rows import boxed, other_columns, unboxed, with_fields
 from helixrisk.llm.texts import text_bytes
 from helixrisk.llm.workers import per_worker
 from helixrisk.llm.wu_manber import WuManber
+from helixrisk.operators.frames import or_zero
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.ranking import running_totals
 from helixrisk.staging import staged
@@ -178,3 +179,57 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_hit_share: floa
     found = find_contamination(boxed(docs, text=F.col("text")), benchmark, **search)
     clean = found.where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
     return clean.select(*(f"row.{name}" for name in other_columns(docs)))
+
+
+def _passages(text: bytes, spans: Sequence[Mapping[str, int]], margin: int, min_words: int) -> list[dict]:
+    """The runs of at least ``min_words`` words that lie more than ``margin`` words from all ``spans``."""
+    in_word = np.frombuffer(text.translate(_NORMALISED), np.uint8) != _SPACE
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+    starts[0], ends[-1] = 0, len(text)
+    firsts = [0, *(span["end"] + margin for span in spans)]
+    limits = [*(span["start"] - margin for span in spans), len(starts)]
+    runs = ((first, limit) for first, limit in zip(firsts, limits, strict=True) if limit - first >= min_words)
+    return [{"first_word": first, "text": text[starts[first] : ends[limit - 1]]} for first, limit in runs]
+
+
+def clean_passages(
+    docs: DataFrame, benchmark: DataFrame, margin: int = 0, min_words: int = 1, **search: int
+) -> DataFrame:
+    """Cut the benchmark out of the documents, so that one quoted item does not cost a whole book.
+
+    What :func:`find_contamination` hits goes, with ``margin`` words on either side, which may hold an item's answer.
+    Each remaining run of ``min_words`` or more becomes a row with its ``text`` as it was written, its number
+    ``passage`` and its ``first_word``, both from 0. Runs are not glued together, as that could form a new occurrence.
+
+    A document without a hit is one passage, unchanged, be it null, empty or short; one that is hit all over gives none.
+    Texts of any length are cut whole, and no rows give no rows. Repeated rows and other columns pass through, except
+    that a result replaces a column of the same name.
+    """
+    if margin < 0 or min_words < 1:
+        raise ValueError("The margin must not be negative, and a passage must have a word.")
+
+    @F.arrow_udf("array<struct<first_word: bigint, text: binary>>")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
+        kind = pa.list_(pa.struct({"first_word": pa.int64(), "text": pa.binary()}))
+        return pa.array([_passages(text, hits, margin, min_words) if hits else None for text, hits in rows], kind)
+
+    found = find_contamination(boxed(docs, text=F.col("text")), benchmark, **search)
+    parts = cut(F.expr("if(contaminated, binary(text), NULL)"), "spans")
+    whole = F.expr("array(struct(0L AS first_word, binary(text) AS text))")
+    kept = found.select("row", F.posexplode(F.coalesce(parts, whole)).alias("passage", "kept"))
+    text = F.col("kept.text").cast("string")
+    return unboxed(kept, text=text, passage=F.col("passage"), first_word=F.col("kept.first_word"))
+
+
+def leaked_items(findings: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The benchmark's side of :func:`find_contamination`, to score a model on the items that it has not seen.
+
+    Each distinct ``item_id`` but null gets the number of rows that it occurs in, ``n_documents``, and the smallest of
+    their ids, ``first_doc_id``; these are 0 and null if it occurs nowhere. Repeated rows count again, other columns are
+    ignored, and an empty benchmark gives no rows.
+    """
+    hits = findings.select(F.explode("item_ids").alias("item"), "doc_id").groupBy("item")
+    totals = hits.agg(F.count("*").alias("n_documents"), F.min("doc_id").alias("first_doc_id"))
+    items = benchmark.selectExpr("item_id", "string(item_id) AS item").where("item IS NOT NULL").distinct()
+    return items.join(totals, "item", "left").select("item_id", or_zero("n_documents"), "first_doc_id")

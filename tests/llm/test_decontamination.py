@@ -9,12 +9,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from helixrisk.llm import wu_manber
-from helixrisk.llm.decontamination import MAX_PART_BYTES, drop_contaminated, find_contamination
+from helixrisk.llm.decontamination import (
+    MAX_PART_BYTES,
+    clean_passages,
+    drop_contaminated,
+    find_contamination,
+    leaked_items,
+)
 from helixrisk.llm.wu_manber import WuManber
 from tests.llm.corpus import document, documents, in_order, listed, odd_documents, prose, with_clashing_columns
 
 COLUMNS = ("doc_id", "n_words", "spans", "n_hit", "item_ids", "contaminated")
 SCHEMA = "item_id bigint, text string"
+WORD = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Made-up benchmark items: long, shared, repeated, short, wordless and unnamed ones.
 ITEMS = [
     (9, prose("first", 30)),
@@ -46,7 +53,7 @@ def corpus() -> list[dict]:
 
 def plain_findings(records: list[dict], items: list[tuple], window: int) -> list[tuple]:
     def words(text: str | None) -> tuple[bytes, ...]:
-        return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower()))
+        return tuple(re.findall(WORD, (text or "").encode().lower()))
 
     owners = {}
     for item_id, item in ((item_id, words(text)) for item_id, text in items if words(text)):
@@ -106,8 +113,51 @@ def test_only_contaminated_documents_are_dropped(spark, share):
     assert kept.columns == docs.columns and listed(kept, "doc_id", "n_words") == in_order(clean)
 
 
+def plain_passages(record: dict, margin: int, min_words: int) -> list[tuple]:
+    ((doc_id, n_words, spans, *_),) = plain_findings([record], ITEMS, 10)
+    if not spans:
+        return [(doc_id, 0, 0, record["text"])]
+    text = record["text"].encode()
+    words = list(re.finditer(WORD, text.lower()))
+    gone = {at for span in spans for at in range(span["start"] - margin, span["end"] + margin)}
+    runs = [list(run) for is_gone, run in groupby(range(n_words), gone.__contains__) if not is_gone]
+    bounds = [
+        (run[0], run[0] and words[run[0]].start(), words[run[-1]].end() if run[-1] < n_words - 1 else len(text))
+        for run in runs
+        if len(run) >= min_words
+    ]
+    return [(doc_id, number, first, text[start:end].decode()) for number, (first, start, end) in enumerate(bounds)]
+
+
+@pytest.mark.parametrize(("margin", "min_words"), [(0, 1), (3, 5)])
+def test_clean_passages_are_the_text_between_hits_and_hold_no_item(spark, margin, min_words):
+    records = [*corpus(), document(50, "« Ça, two two words words: é🙂 !\n")]
+    docs, items = with_clashing_columns(documents(spark, records)), spark.createDataFrame(ITEMS, SCHEMA)
+    kept = clean_passages(docs, items, margin, min_words)
+    expected = [(*row, "theirs") for record in records for row in plain_passages(record, margin, min_words)]
+    assert listed(kept, "doc_id", "passage", "first_word", "text", "kept") == in_order(expected)
+    assert find_contamination(kept, items).where("contaminated").isEmpty()
+
+
+def test_cutting_searches_once_and_shuffles_nothing(spark):
+    docs = spark.range(10).selectExpr("id AS doc_id", "string(id) AS text")
+    plan = clean_passages(docs, spark.createDataFrame(ITEMS, SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("findings("), plan.count("cut("), plan.count("Exchange")) == (1, 1, 0)
+
+
+def test_every_item_is_told_the_documents_that_it_occurs_in(spark):
+    items = with_clashing_columns(spark.createDataFrame(ITEMS, SCHEMA))
+    findings, plain = find_contamination(documents(spark, corpus() * 2), items), plain_findings(corpus() * 2, ITEMS, 10)
+    holders = {item: [row[0] for row in plain if str(item) in row[4]] for item, _ in ITEMS if item is not None}
+    assert listed(leaked_items(findings, items), "item_id", "n_documents", "first_doc_id") == in_order(
+        (item, len(ids), min(ids, default=None)) for item, ids in holders.items()
+    )
+    assert leaked_items(findings, items.limit(0)).collect() == []
+
+
 def test_either_table_may_be_empty(spark):
-    assert find_contamination(documents(spark, []), spark.createDataFrame(ITEMS, SCHEMA)).collect() == []
+    for operator in (find_contamination, clean_passages):
+        assert operator(documents(spark, []), spark.createDataFrame(ITEMS, SCHEMA)).collect() == []
     untouched = find_contamination(documents(spark, corpus()), spark.createDataFrame([], SCHEMA))
     assert listed(untouched, *COLUMNS) == plain_findings(corpus(), [], 10)
 
