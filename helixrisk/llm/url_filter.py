@@ -3,8 +3,12 @@
 A rule is a host and a path, written together as ``example.com/en/``. The *keys* of a URL are the rules that would fit
 it: its host or a parent domain, with a beginning of its path. The cascades are built over the keys of all pages, which
 makes their answers exact for those pages.
+
+A long list has paths of every length, but few for any one host. So hosts are hashed into a table of bounded size that
+marks the lengths of their rules' paths, and a URL is cut only there. A collision adds a key and never loses one.
 """
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -21,7 +25,10 @@ from helixrisk.operators.ranking import first_per_key
 from helixrisk.staging import staged
 
 ALLOW, BLOCK = "allow", "block"
+# Bounds the table of path lengths, which is collected and becomes part of the plan. A slot takes eight bytes.
+MAX_HOST_SLOTS = 1 << 16
 
+_SLOTS_PER_RULE = 16
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -29,26 +36,50 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def _n_labels(host: str) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
 def _rule_table(rules: DataFrame) -> DataFrame:
-    """One row per usable rule: its ``key``, whether it ``blocks``, and the ``shape`` (host labels, path length)."""
+    """One row per usable rule: its ``key``, its ``host``, the ``length`` of its path, and whether it ``blocks``."""
     usable = rules.where(F.col("host").rlike(r"\A[^/]+\z") & F.col("verdict").isin(ALLOW, BLOCK))
     host = _lower_ascii(F.col("host"))
     path = F.regexp_replace(F.coalesce("path", F.lit("")), "^/?", "/")
-    shape = F.array(F.size(F.split(host, "[.]")), F.length(path))
-    keyed = usable.select(F.concat(host, path).alias("key"), shape.alias("shape"), "verdict")
-    return staged(keyed.groupBy("key", "shape").agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks")))
+    by_rule = usable.groupBy(F.concat(host, path).alias("key"), host.alias("host"), F.length(path).alias("length"))
+    return staged(by_rule.agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks")))
+
+
+def _path_lengths(rules: DataFrame, slots: int) -> Callable[[Column], Column]:
+    """A function from a host to 64 bits, of which at least those for its rules' path lengths, modulo 64, are set."""
+
+    def slot(host: Column) -> Column:
+        return F.pmod(F.hash(host), F.lit(slots))
+
+    filled = dict(rules.groupBy(slot(F.col("host"))).agg(F.expr("bit_or(shiftleft(1L, length % 64))")).collect())
+    table = constant([filled.get(number, 0) for number in range(slots)], "array<bigint>")
+    return lambda host: table[slot(host)]
 
 
 def _keys(rules: DataFrame) -> Column:
-    """A URL's keys in the shapes that some rule has, longest first and then the one with the longer host."""
-    shapes = constant([row.shape for row in rules.select("shape").distinct().collect()], "array<array<int>>")
+    """Those keys of a URL that may be rules, longest first and then the one with the longer host."""
+    n_rules, most_labels, longest = rules.agg(F.count("*"), F.max(_n_labels("host")), F.max("length")).first()
+    path_lengths = _path_lengths(rules, min(MAX_HOST_SLOTS, 1 + _SLOTS_PER_RULE * n_rules))
+
+    def domain(labels: Column) -> Column:
+        name = F.call_function("substring_index", F.col("host"), F.lit("."), -labels)
+        return F.struct(name.alias("domain"), path_lengths(name).alias("lengths"))
+
+    def ranked(host: Column) -> Column:
+        def entry(cut: Column) -> Column:
+            key = F.concat(host["domain"], F.left(F.col("path"), cut))
+            return F.struct(F.length(key).alias("length"), F.length(host["domain"]).alias("own"), key.alias("key"))
 
-    def ranked(shape: Column) -> Column:
-        host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
-        key = F.concat(host, F.left(F.col("path"), shape[1]))
-        return F.struct(F.length(key).alias("length"), F.length(host).alias("host_length"), key.alias("key"))
+        cuts = F.sequence(F.lit(0), F.least(F.length("path"), F.lit(longest or 0)))
+        return F.transform(F.filter(cuts, lambda cut: F.bit_get(host["lengths"], cut % 64) == 1), entry)
 
-    return F.array_distinct(F.sort_array(F.transform(shapes, ranked), asc=False)["key"])
+    domains = F.transform(F.sequence(F.lit(1), F.least(_n_labels("host"), F.lit(most_labels or 1))), domain)
+    ruled = F.filter(domains, lambda host: host["lengths"] != 0)
+    return F.sort_array(F.flatten(F.transform(ruled, ranked)), asc=False)["key"]
 
 
 def _matched_by_cascade(urls: DataFrame, rules: DataFrame, max_bytes: int) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from helixrisk.llm import queries
+from helixrisk.llm import queries, url_filter
 from helixrisk.llm.bloom_cascade import MAX_CASCADE_BYTES, build_cascade
 from helixrisk.llm.url_filter import judge_urls
 from tests.llm.corpus import in_order, listed, with_clashing_columns
@@ -67,7 +67,9 @@ def plain_judgement(url: str, rules: list[tuple[str, str, str]]) -> tuple:
     return url, host.lower(), path, *max(fitting, default=(None, "allow"))[-2:]
 
 
-def test_random_rules_equal_a_plain_matcher(spark):
+@pytest.mark.parametrize("slots", [url_filter.MAX_HOST_SLOTS, 1], ids=["hosts apart", "all hosts collide"])
+def test_random_rules_equal_a_plain_matcher(spark, monkeypatch, slots):
+    monkeypatch.setattr(url_filter, "MAX_HOST_SLOTS", slots)
     draw = random.Random(1)
 
     def address(labels: list[str], depth: int) -> tuple[str, str]:
@@ -81,6 +83,23 @@ def test_random_rules_equal_a_plain_matcher(spark):
     assert len({row[3] for row in expected}) > 20 and listed(judged, *judged.columns) == in_order(expected)
 
 
+def test_a_list_with_paths_of_every_length_gives_each_url_few_keys(spark, monkeypatch):
+    universes = []
+
+    def counting(keys, universe, max_bytes):
+        universes.append(universe.count())
+        return build_cascade(keys, universe, max_bytes)
+
+    monkeypatch.setattr(url_filter, "build_cascade", counting)
+    draw = random.Random(2)
+    hosts = [f"{'sub.' * draw.randrange(4)}site{number}.org" for number in range(1_000)]
+    rules = [(draw.choice(["allow", "block"]), draw.choice(hosts), "/" + "p" * (at % 200)) for at in range(2_000)]
+    urls = [f"http://www.{draw.choice(hosts)}/{'p' * draw.randrange(250)}q" for _ in range(600)]
+    judged = judge_urls(spark.createDataFrame([(url,) for url in urls], "url string"), rule_table(spark, rules))
+    assert listed(judged, *judged.columns) == in_order(plain_judgement(url, rules) for url in urls)
+    assert universes[0] < 6 * len(urls)
+
+
 def test_a_cascade_of_several_levels_is_exact_over_its_universe(spark):
     universe = spark.range(60_000).selectExpr("id", "concat('host', id) AS key")
     cascade = build_cascade(universe.where("id % 10 = 0"), universe)
