@@ -9,7 +9,7 @@ it, so neither the analysis nor the matching records may be enumerated per quest
    those with a higher probability score at least as much as one that matches nothing beyond the cell. So the best two
    records of a question are among the best two per decision of its cells, and all questions share these leaders.
 3. A long message would have too many cells, and a cell holds one id at most. Such questions instead walk the lists of
-   their terms under score bounds (:mod:`helixrisk.operators.bounded_search`).
+   their terms under score bounds (:mod:`helixrisk.operators.bounded_search`), once for all that mention the same.
 4. An analysis of a few records is simply scored whole.
 """
 
@@ -104,22 +104,27 @@ class RecordIndex:
         )
         asked = staged(self._with_mentions(questions).withColumn("plan", plan))
         whole, short, long = (asked.where(F.col("plan") == name) for name in ("whole", "cells", "lists"))
-        records, cells, all_short = together(
-            asked.sparkSession, lambda: staged(self._records(asked)), lambda: staged(_cells(short)), long.isEmpty
+        records, cells, long = together(
+            asked.sparkSession,
+            lambda: staged(self._records(asked)),
+            lambda: staged(_cells(short)),
+            lambda: staged(_with_first_alike(long)),
         )
         score = partial(_scored, records=records, asked=asked)
         leading = skew_safe_join(cells, _leaders(cells, members, records), ["scope", "cell"]).select(_PAIR).distinct()
         met = score(leading.union(skew_safe_join(whole, members, ["scope"]).select(_PAIR)))
-        if all_short:
+        if long.isEmpty():
             return met
-        mentions = _mentions(long)
+        mentions = _mentions(long.where("question_id = first_alike"))
         postings = staged(_postings(mentions, members, records))
-        return met.union(search_lists(mentions, postings, score, TOP_RECORDS, waves or Waves()))
+        searched = search_lists(mentions, postings, score, TOP_RECORDS, waves or Waves())
+        found = _best(searched).withColumnRenamed("question_id", "first_alike")
+        repeats = long.where("question_id != first_alike").select("question_id", "first_alike")
+        return met.union(searched).union(skew_safe_join(repeats, found, ["first_alike"]).select(met.columns))
 
     def top_records(self, questions: DataFrame, members: DataFrame, **plan: int | Waves) -> DataFrame:
         """``question_id``, ``route``, ``rank``, ``row_id`` and ``score`` of the best of the :meth:`candidates`."""
-        scored = self.candidates(questions, members, **plan)
-        best = top_per_key(scored, ["question_id"], [F.desc("score"), "prediction_no"], TOP_RECORDS)
+        best = _best(self.candidates(questions, members, **plan))
         return best.select("question_id", "route", "rank", "row_id", "score")
 
     def _with_mentions(self, questions: DataFrame) -> DataFrame:
@@ -148,6 +153,18 @@ class RecordIndex:
         return self.traits.join(ids, "row_id", "left").withColumn("pmids", F.coalesce("pmids", F.array()))
 
 
+def _best(scored: DataFrame) -> DataFrame:
+    return top_per_key(scored, ["question_id"], [F.desc("score"), "prediction_no"], TOP_RECORDS)
+
+
+def _with_first_alike(questions: DataFrame) -> DataFrame:
+    """Add ``first_alike``: the first question with the same scope, decisions and terms, and so with the same scores."""
+    mentioned = F.struct("route", "scope", "favoured", *(F.sort_array(_named(field)) for field in _FIELDS))
+    keyed = questions.withColumn("digest", F.sha2(F.to_json(mentioned), 256))
+    firsts = keyed.groupBy("digest").agg(F.min("question_id").alias("first_alike"))
+    return skew_safe_join(keyed, firsts, ["digest"]).drop("digest")
+
+
 def _cells(questions: DataFrame) -> DataFrame:
     """Each question's cells: ``uses`` tells which fields a cell fixes, and ``cell`` joins their terms into one key."""
     for field in _FIELDS:

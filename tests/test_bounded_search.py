@@ -84,6 +84,17 @@ def test_a_message_that_names_every_drug_meets_few_records(spark, many_partition
     assert met[0] < 64 and max(met.values()) < len(release) / 25
 
 
+def test_questions_with_the_same_terms_share_one_search(spark, many_partitions):
+    # No record has both common traits, which a search can only learn by reading one of the two long lists.
+    traits = [{"phenotype_category": "dosage", "significance": "no"}, {"phenotype_category": "", "significance": "yes"}]
+    release = [record | traits[at % 2] for at, record in enumerate(made_up_release(600, 40, DRUGS[:9], 100))]
+    scopes, both = {"all": release, "a third": release[::3]}, "dosage yes"
+    different = [("all", both), ("a third", both), ("all", f"{both} safe"), ("all", f"{both} {DRUGS[0]}")]
+    asked = [*different, *(("all", f"Yes{'?' * marks} the dosage") for marks in range(100))]
+    met = assert_best_are_met(candidates(spark, scopes, asked, max_cells=0), scopes, asked)
+    assert met[0] > 100 and {met[at] for at in range(len(different), len(asked))} == {2}
+
+
 def test_any_mix_of_terms_equals_brute_force_in_the_smallest_waves(spark, many_partitions):
     draw, release = random.Random(1), made_up_release(400, 12, DRUGS[:9], 8)
     scopes = {"all": release, "a half": release[::2], "two": release[:2], "one": release[:1]}
