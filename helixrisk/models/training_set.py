@@ -1,13 +1,14 @@
 """The encoded, split rows that every model is fitted on, and passes over them.
 
-The network takes hundreds of passes that each reduce train rows to one array of fixed size. For those the rows are
+A fit takes hundreds of passes that each reduce train rows to one array of fixed size. For those the rows are
 cached as numpy blocks and the arrays added up in a tree, which spares every pass query planning and row conversion.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from math import ceil, log
+from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from helixrisk.staging import checkpointed
 MIN_SHARD_ROWS = 7_000
 MAX_SHARD_ROWS = 1_000_000
 PREFERRED_SHARDS = 64
-# No task, and not the coordinating process either, adds up more partial results than about this many.
+# No task adds up more partial results than this many.
 FAN_IN = 16
 LARGEST_FLOAT = float(np.finfo(np.float32).max)
 
@@ -94,10 +95,19 @@ def blocks_of(rows: DataFrame, block_rows: int) -> RDD:
     return rows.mapInArrow(pack, "place bigint, key bigint, features binary, labels binary").rdd.map(unpack)
 
 
-def summed(blocks: RDD, per_shard: Callable[[Iterable], np.ndarray]) -> np.ndarray:
-    """One pass: the sum over all shards of the array that ``per_shard`` makes from a shard's blocks."""
-    depth = max(1, ceil(log(blocks.getNumPartitions(), FAN_IN)))
-    return blocks.mapPartitions(lambda shard: [per_shard(shard)]).treeReduce(np.add, depth)
+def summed[Result](
+    blocks: RDD, per_task: Callable[[Iterable], np.ndarray], finish: Callable[[np.ndarray], Result] = np.asarray
+) -> Result:
+    """One pass: ``finish`` of the sum of the arrays that ``per_task`` makes from each task's blocks.
+
+    Tasks do all the adding and the finishing, so the coordinating process receives one result however many there are.
+    """
+    sums = blocks.mapPartitions(lambda held: [per_task(held)])
+    while (tasks := sums.getNumPartitions()) > 1:
+        keyed = sums.mapPartitionsWithIndex(lambda task, parts: ((task // FAN_IN, part) for part in parts))
+        gathered = keyed.partitionBy(ceil(tasks / FAN_IN), int).values()
+        sums = gathered.mapPartitions(lambda parts: [reduce(np.add, parts)])
+    return sums.map(finish).collect()[0]
 
 
 @dataclass(frozen=True)
