@@ -1,24 +1,119 @@
 """Keeping the stage of a fit that has the highest validation AUC."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import islice
+from math import ceil
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from helixrisk.operators.metrics import binary_metrics
+from helixrisk.models.training_set import as_matrix
+from helixrisk.operators.ensemble import THRESHOLD
+from helixrisk.operators.frames import even_chunks
+from helixrisk.operators.metrics import LOSS_MARGIN
 
 MEASURES = ("auc", "accuracy", "log_loss")
+# A stage's scores are ranked in ranges of about so many, and a task takes about so many ranges.
+RANGE_ROWS = 250_000
+RANGES_PER_TASK = 16
 
+_CHUNK_ROWS = 16_384
+_TALLY = np.dtype([("score", "<f8"), ("rows", "<u2")])
+_RUN_SCHEMA = "stage bigint, part bigint, negatives binary, positives binary, right bigint, loss double"
+_RANGE_SCHEMA = "stage bigint, part bigint, negatives bigint, positives bigint, wins double, right bigint, loss double"
+
+type StageScores = Callable[[np.ndarray], Iterable[np.ndarray]]
+
+
+def total_loss(scores: np.ndarray, labels: np.ndarray) -> float:
+    """The sum of the rows' logistic losses."""
+    return -np.log(np.abs(1 - labels - scores.clip(LOSS_MARGIN, 1 - LOSS_MARGIN))).sum()
+
+
+def _range_borders(rows: DataFrame, scores: StageScores, ranges: int) -> list[list[float]]:
+    """Per stage the scores that cut some rows into even ranges. They spread the work and never change a result."""
+
+    def quantiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in even_chunks(batches, _CHUNK_ROWS):
+            stages = scores(as_matrix(chunk["features"].combine_chunks()))
+            found = [np.quantile(stage, np.arange(1, ranges) / ranges) for stage in stages]
+            yield pa.record_batch({"borders": pa.array(found, pa.list_(pa.float64()))})
+
+    some = rows.coalesce(1).limit(min(_CHUNK_ROWS, 128 * ranges))
+    return [row.borders for row in some.mapInArrow(quantiles, "borders array<double>").collect()]
+
+
+def _sorted_runs(scores: np.ndarray, borders: Sequence[float]) -> list[bytes]:
+    values, counts = np.unique(scores, return_counts=True)
+    tally = np.empty(len(values), _TALLY)
+    tally["score"], tally["rows"] = values, counts
+    return [run.tobytes() for run in np.split(tally, values.searchsorted(borders))]
 
-def scores_by_stage(rows: DataFrame, scores: Column) -> DataFrame:
-    """``label``, ``stage`` (from 0) and ``score`` for every element of each row's array of ``scores``."""
-    return rows.select("label", F.posexplode_outer(scores).alias("stage", "score"))
+
+def _runs(batches: Iterator[pa.RecordBatch], scores: StageScores, borders: list) -> Iterator[pa.RecordBatch]:
+    """Per chunk, stage and range each class's distinct scores. The first range also carries the chunk's sums."""
+    for chunk in even_chunks(batches, _CHUNK_ROWS):
+        labels, records = chunk["label"].to_numpy(), []
+        classes = [np.flatnonzero(labels == label) for label in (0, 1)]
+        for stage, score in enumerate(scores(as_matrix(chunk["features"].combine_chunks()))):
+            sums = {"right": np.count_nonzero((score >= THRESHOLD) == labels), "loss": total_loss(score, labels)}
+            runs = zip(*(_sorted_runs(score[members], borders[stage]) for members in classes), strict=True)
+            for part, (negatives, positives) in enumerate(runs):
+                records.append({"stage": stage, "part": part, "negatives": negatives, "positives": positives, **sums})
+                sums = {"right": 0, "loss": 0.0}
+        yield pa.RecordBatch.from_pylist(records)
+
+
+def _ranked(runs: pa.Table) -> pa.Table:
+    """A range's totals, with the ``wins`` of its positives over its negatives; ties count half."""
+    low, high = (np.frombuffer(b"".join(runs[side].to_pylist()), _TALLY) for side in ("negatives", "positives"))
+    order = low["score"].argsort()
+    ordered, below = low["score"][order], np.append(0, low["rows"][order].cumsum(dtype=np.int64))
+    beaten = sum(below[ordered.searchsorted(high["score"], side)] for side in ("left", "right")) / 2
+    totals = {
+        **{key: runs[key][0].as_py() for key in ("stage", "part")},
+        "negatives": below[-1],
+        "positives": high["rows"].sum(dtype=np.int64),
+        "wins": (beaten * high["rows"]).sum(),
+        **{name: np.sort(runs[name].to_numpy()).sum() for name in ("right", "loss")},
+    }
+    return pa.Table.from_pylist([totals])
+
+
+def stage_measures(rows: DataFrame, scores: StageScores) -> list[dict]:
+    """The exact :data:`MEASURES` of every stage; ``scores`` gives each stage's scores for a matrix of features.
+
+    Scores travel as packed runs and not as a row per example and stage. Without rows the list is empty.
+    """
+    ranges = ceil(rows.count() / RANGE_ROWS)
+    if not ranges:
+        return []
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    rows = rows.select("label", "features").coalesce(cores)
+    borders = _range_borders(rows, scores, ranges)
+    groups = len(borders) * ranges
+    lower = F.sum("negatives").over(Window.partitionBy("stage").orderBy("part")) - F.col("negatives")
+    measured = (
+        rows.mapInArrow(partial(_runs, scores=scores, borders=borders), _RUN_SCHEMA)
+        .repartition(max(min(groups, cores), groups // RANGES_PER_TASK), "stage", "part")
+        .groupBy("stage", "part")
+        .applyInArrow(_ranked, _RANGE_SCHEMA)
+        .withColumn("wins", F.col("wins") + F.col("positives") * lower.cast("double"))
+        .groupBy("stage")
+        .agg(
+            F.expr("try_divide(sum(wins), double(sum(positives)) * sum(negatives)) AS auc"),
+            F.expr("sum(`right`) / sum(positives + negatives) AS accuracy"),
+            F.expr("sum(loss) / sum(positives + negatives) AS log_loss"),
+        )
+    )
+    return [{name: row[name] for name in MEASURES} for row in sorted(measured.collect())]
 
 
 def stop_early[Stage](
-    stages: Iterator[Stage], scores: Callable[[Sequence[Stage]], Column], validation: DataFrame, patience: int
+    stages: Iterator[Stage], scores: Callable[[Sequence[Stage]], StageScores], validation: DataFrame, patience: int
 ) -> tuple[list[Stage], list[dict], int]:
     """Take ``stages`` until they end or ``patience`` in a row bring no higher AUC.
 
@@ -28,12 +123,14 @@ def stop_early[Stage](
     """
     taken, measures, best = [], [], 0
     while fresh := list(islice(stages, best + patience + 1 - len(taken))):
-        found = {
-            row.stage: row for row in binary_metrics(scores_by_stage(validation, scores(fresh)), ["stage"]).collect()
-        }
         taken += fresh
-        measures += [{name: found[at][name] if found else None for name in MEASURES} for at in range(len(fresh))]
+        measures += stage_measures(validation, scores(fresh)) or [dict.fromkeys(MEASURES) for _ in fresh]
         if measures[0]["auc"] is None:
             return taken, measures, len(taken) - 1
         best = int(np.argmax([measure["auc"] for measure in measures]))
     return taken, measures, best
+
+
+def scores_by_stage(rows: DataFrame, scores: Column) -> DataFrame:
+    """``label``, ``stage`` (from 0) and ``score`` for every element of each row's array of ``scores``."""
+    return rows.select("label", F.posexplode_outer(scores).alias("stage", "score"))

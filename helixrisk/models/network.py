@@ -9,6 +9,7 @@ units nor a way to stop on validation AUC and keep the best epoch.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -16,10 +17,10 @@ from math import ceil
 
 import numpy as np
 from pyspark import RDD
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helixrisk.models.early_stopping import scores_by_stage, stop_early
+from helixrisk.models.early_stopping import StageScores, stop_early, total_loss
 from helixrisk.models.training_set import (
     LARGEST_FLOAT,
     Block,
@@ -31,12 +32,13 @@ from helixrisk.models.training_set import (
     summed,
 )
 from helixrisk.operators.examples import SEED
-from helixrisk.operators.metrics import log_loss
 from helixrisk.sources import filesystem
 
 CURVE_SCHEMA = "epoch int, train_loss double, auc double, accuracy double, log_loss double, is_best boolean"
 
 _FIXED_POINT = 1 << 44
+# The activations of so many rows stay in a core's cache.
+_SCORED_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -86,16 +88,25 @@ class Network:
         return ((np.arcsinh(matrix, dtype=np.float64) - self.centre) / self.spread).astype(self.weights.dtype)
 
     def probabilities(self, matrix: np.ndarray) -> np.ndarray:
+        """The probability of label 1 for each feature row."""
+        return self.outputs(self.scaled(matrix))
+
+    def outputs(self, inputs: np.ndarray) -> np.ndarray:
         """Rounded to 32 bits, because the last bit of a matrix product depends on a row's place in its batch."""
         *hidden, (last, last_bias) = _layers(self.weights, self.sizes)
-        activations = self.scaled(matrix)
-        for weights, bias in hidden:
-            activations = np.maximum(activations @ weights + bias, 0)
-        return sigmoid(activations @ last + last_bias)[:, 0].astype(np.float32).astype(np.float64)
+        logits = np.empty((len(inputs), 1))
+        for first in range(0, len(inputs), _SCORED_AT_ONCE):
+            activations = inputs[first : first + _SCORED_AT_ONCE]
+            for weights, bias in hidden:
+                activations = activations @ weights
+                activations += bias
+                np.maximum(activations, 0, out=activations)
+            logits[first : first + _SCORED_AT_ONCE] = activations @ last + last_bias
+        return sigmoid(logits)[:, 0].astype(np.float32).astype(np.float64)
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of label 1 as ``name``."""
-        return rows.withColumn(name, _epoch_scores([self])[0])
+        return rows.withColumn(name, scores_column(lambda matrix: self.probabilities(matrix)[:, None])[0])
 
 
 def loss_gradient(
@@ -152,15 +163,20 @@ def _local_steps(
     return np.rint(state * (seen / rows * _FIXED_POINT)).astype(np.int64)
 
 
-def _epochs(data: TrainingSet, blocks: RDD, settings: NetworkSettings) -> Iterator[Network]:
+def _turns(data: TrainingSet, blocks: RDD, settings: NetworkSettings) -> list[RDD]:
+    """For each average of an epoch, every shard's list of the blocks that are due. A task takes several shards."""
+    turns = ceil(data.n_train / blocks.getNumPartitions() / (settings.steps_per_average * settings.batch_size))
+    due = (blocks.filter(lambda block, turn=turn: block.place % turns == turn) for turn in range(turns))
+    return [part.glom().coalesce(blocks.context.defaultParallelism) for part in due]
+
+
+def _epochs(data: TrainingSet, turns: Sequence[RDD], settings: NetworkSettings) -> Iterator[Network]:
     network = _initial_network(data, settings)
     adam = _Adam(network, *np.zeros((2, len(network.weights))), is_new=True)
-    turns = ceil(data.n_train / blocks.getNumPartitions() / (settings.steps_per_average * settings.batch_size))
     for epoch in range(1, settings.max_epochs + 1):
-        for turn in range(turns):
-            due = blocks.filter(lambda block, turn=turn: block.place % turns == turn)
-            steps = partial(_local_steps, start=adam, settings=settings, epoch=epoch, rows=data.n_train / turns)
-            total = summed(due, steps)
+        for due in turns:
+            steps = partial(_local_steps, start=adam, settings=settings, epoch=epoch, rows=data.n_train / len(turns))
+            total = summed(due, lambda shards, steps=steps: sum(map(steps, shards)))
             weights, drift, scale = np.split(total[1:] / total[0], 3)
             adam = _Adam(replace(network, weights=weights), drift, scale)
         yield adam.network
@@ -180,18 +196,29 @@ def _initial_network(data: TrainingSet, settings: NetworkSettings) -> Network:
     return Network(sizes, centre, np.where(spread > 0, spread, 1.0), weights)
 
 
-def _epoch_scores(networks: Sequence[Network]) -> Column:
-    return scores_column(lambda matrix: np.column_stack([network.probabilities(matrix) for network in networks]))
+def _epoch_scores(networks: Sequence[Network]) -> StageScores:
+    def scores(matrix: np.ndarray) -> Iterator[np.ndarray]:
+        inputs = networks[0].scaled(matrix)
+        return (network.outputs(inputs) for network in networks)
+
+    return scores
+
+
+def _epoch_losses(blocks: Iterable[Block], networks: Sequence[Network]) -> np.ndarray:
+    losses = np.zeros(len(networks))
+    for block in blocks:
+        losses += [total_loss(scores, block.labels) for scores in _epoch_scores(networks)(block.features)]
+    return losses
 
 
 def fit_network(data: TrainingSet, settings: NetworkSettings) -> tuple[Network, list[dict]]:
     """Train with early stopping; return the best epoch's network and one record per epoch (:data:`CURVE_SCHEMA`)."""
-    with cached(blocks_of(data.train, settings.steps_per_average * settings.batch_size)) as blocks:
-        networks, measures, best = stop_early(
-            _epochs(data, blocks, settings), _epoch_scores, data.validation, settings.patience
-        )
-    by_epoch = scores_by_stage(data.train, _epoch_scores(networks)).groupBy("stage")
-    losses = dict(by_epoch.agg(F.avg(log_loss("score", "label"))).collect())
+    with ExitStack() as held:
+        blocks = held.enter_context(cached(blocks_of(data.train, settings.steps_per_average * settings.batch_size)))
+        turns = [held.enter_context(cached(due)) for due in _turns(data, blocks, settings)]
+        epochs = _epochs(data, turns, settings)
+        networks, measures, best = stop_early(epochs, _epoch_scores, data.validation, settings.patience)
+        losses = (summed(blocks, partial(_epoch_losses, networks=networks)) / data.n_train).tolist()
     curve = [
         {"epoch": at + 1, "train_loss": losses[at], **measure, "is_best": at == best}
         for at, measure in enumerate(measures)

@@ -3,7 +3,9 @@
 import math
 import os
 import random
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
@@ -127,3 +129,26 @@ def score(number: int, gene: str, drug: str, probability: object, label: int | N
         **{f"p_{model}": str(probability) for model in models},
         **{f"y_{model}": "0" for model in models},
     }
+
+
+def noisy_examples(spark: SparkSession, size: int = 2_000) -> DataFrame:
+    """Encoded examples whose label follows only loosely from their features."""
+    return spark.range(0, size, 1, 4).selectExpr(
+        "id AS example_no",
+        "concat('0', id % 2) AS row_id",
+        "int(id % 7 + pmod(hash(id), 9) > 7) AS label",
+        "if(id % 5 = 0, 'validation', 'train') AS split",
+        "array(float(id % 7), float(id % 3), float(id % 401), float(id % 11), float(1)) AS features",
+    )
+
+
+@contextmanager
+def jobs_of(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the ids of the Spark jobs that it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
