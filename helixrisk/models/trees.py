@@ -1,45 +1,27 @@
-"""Gradient-boosted trees with logistic loss, fitted, saved and scored by MLlib."""
+"""Gradient-boosted trees with logistic loss, grown from histograms, scored in batches and saved as MLlib models."""
 
-import re
 from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import accumulate
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from helixrisk.models.early_stopping import scores_by_stage
+from helixrisk.models.boosting import BoostingSettings, grow, margin_steps
+from helixrisk.models.early_stopping import StageScores, stage_measures
 from helixrisk.models.training_set import LARGEST_FLOAT, TrainingSet, scores_column, sigmoid
+from helixrisk.models.tree_export import as_mllib_model, trees_of
 from helixrisk.operators.examples import SEED
-from helixrisk.operators.metrics import binary_metrics
 
 _VECTOR = "_vector"
-
-
-@dataclass(frozen=True)
-class BoostingSettings:
-    """How a tree ensemble is grown. With ``keep_best_stage``, all ``trees`` are fitted and validation AUC cuts them."""
-
-    trees: int
-    depth: int
-    learning_rate: float = 0.05
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    keep_best_stage: bool = False
-    bins: int = 256
-
+# A threshold must be finite, so a number too large for 32 bits is cut off.
+_FINITE = f"transform(features, x -> least(greatest(x, {-LARGEST_FLOAT}), {LARGEST_FLOAT}))"
 
 TREE_A = BoostingSettings(trees=400, depth=5, row_share=0.8, feature_share=0.8)
 TREE_B = BoostingSettings(trees=500, depth=6, keep_best_stage=True)
 
 
-def _with_vector(rows: DataFrame) -> DataFrame:
-    """MLlib refuses infinite values, so a number too large for 32 bits is cut off."""
-    finite = F.expr(f"transform(features, x -> least(greatest(x, {-LARGEST_FLOAT}), {LARGEST_FLOAT}))")
-    return rows.withColumn(_VECTOR, array_to_vector(finite))
-
-
 @dataclass(frozen=True)
 class BoostedTrees:
     """A fitted ensemble that takes rows with ``features``."""
@@ -57,26 +39,21 @@ class BoostedTrees:
     def n_trees(self) -> int:
         return self.model.getNumTrees
 
-    def _applied(self, rows: DataFrame, output: str, name: str) -> DataFrame:
-        """Add just one of the model's outputs, as the array ``name``."""
-        columns = dict.fromkeys(("predictionCol", "rawPredictionCol", "probabilityCol", "leafCol"), "") | {output: name}
-        params = {self.model.getParam(param): column for param, column in columns.items()}
-        return self.model.transform(_with_vector(rows), params).withColumn(name, vector_to_array(name)).drop(_VECTOR)
+    @cached_property
+    def _steps(self) -> StageScores:
+        """Trees are applied to a batch at a time; MLlib would walk all of them for one row, out of the cache."""
+        return partial(margin_steps, *trees_of(self.model))
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of label 1 as ``name``."""
-        return self._applied(rows.drop(name), "probabilityCol", name).withColumn(name, F.col(name)[1])
+        steps = self._steps
+        return rows.drop(name).withColumn(name, scores_column(lambda batch: sigmoid(2 * sum(steps(batch)))[:, None])[0])
 
     def stage_aucs(self, rows: DataFrame) -> list[float | None]:
         """The exact AUC of the first tree, the first two and so on, from one evaluation of every tree per row."""
-        # A tree's description lists its leaves in the order in which the model numbers them.
-        values = [re.findall(r"Predict: (\S+)", tree) for tree in self.model.toDebugString.split("  Tree ")[1:]]
-        sizes = [len(leaves) for leaves in values]
-        steps = np.concatenate(values).astype(float) * np.repeat(self.model.treeWeights, sizes)
-        firsts = np.cumsum([0, *sizes[:-1]])
-        scores = scores_column(lambda leaves: sigmoid(2 * steps[firsts + leaves.astype(int)].cumsum(axis=1)), "leaves")
-        by_stage = scores_by_stage(self._applied(rows, "leafCol", "leaves"), scores)
-        return [auc for _, auc in sorted(binary_metrics(by_stage, ["stage"]).select("stage", "auc").collect())]
+        steps = self._steps
+        measures = stage_measures(rows, lambda batch: (sigmoid(2 * margin) for margin in accumulate(steps(batch))))
+        return [stage["auc"] for stage in measures]
 
     def first(self, trees: int) -> "BoostedTrees":
         """The ensemble as it stood after ``trees`` trees. PySpark lacks the constructor that Scala has for this."""
@@ -87,18 +64,19 @@ class BoostedTrees:
 
 
 def boost(train: DataFrame, settings: BoostingSettings) -> BoostedTrees:
-    """Fit all ``settings.trees`` trees, each on the residuals of all those before it."""
-    booster = GBTClassifier(
-        featuresCol=_VECTOR,
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        maxBins=settings.bins,
-        seed=SEED,
-    )
-    return BoostedTrees(booster.fit(_with_vector(train.select("label", "features"))))
+    """Fit all ``settings.trees`` trees, the leaves of each to the residuals of all those before it."""
+    params = {
+        "featuresCol": _VECTOR,
+        "maxIter": settings.trees,
+        "maxDepth": settings.depth,
+        "stepSize": float(settings.learning_rate),
+        "subsamplingRate": float(settings.row_share),
+        "featureSubsetStrategy": str(float(settings.feature_share)),
+        "maxBins": settings.bins,
+        "seed": SEED,
+    }
+    trees, thresholds = grow(train.selectExpr("label", f"{_FINITE} AS features"), settings)
+    return BoostedTrees(as_mllib_model(train.sparkSession, trees, thresholds, params))
 
 
 def fit_trees(data: TrainingSet, settings: BoostingSettings) -> BoostedTrees:

@@ -29,7 +29,7 @@ from helixrisk.sources.tables import Inputs
 from helixrisk.staging import staged
 from tests.support import NEW_YEAR, assert_same_rows, deliver, only, rows, sample_dir, sql_rows, table_rows, tuples
 
-# The released settings with fewer trees; MLlib takes several Spark jobs for each.
+# The released settings with fewer trees.
 BRIEF = training.TrainingOptions(tree_a=replace(TREE_A, trees=20), tree_b=replace(TREE_B, trees=20))
 TOKEN = training.TrainingOptions(
     tree_a=replace(TREE_A, trees=2), tree_b=replace(TREE_B, trees=2), net=NetworkSettings(max_epochs=2)
