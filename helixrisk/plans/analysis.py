@@ -25,7 +25,7 @@ from helixrisk.operators.uploads import Analyses, StoredSelections
 from helixrisk.plans import prepared
 from helixrisk.plans.quarantine import RELEASE_INPUTS, with_quarantine
 from helixrisk.plans.training import scored_rows
-from helixrisk.sources.published import publish, publish_by_key
+from helixrisk.sources.published import publish, publish_by_key, publish_copies_by_key
 from helixrisk.sources.tables import Inputs
 from helixrisk.staging import staged, together
 
@@ -148,17 +148,16 @@ def run_analyses(inputs: Inputs, payload: DataFrame, out: str | None = None) ->
 def process_uploads(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Analyse every upload by its route and publish the register of outcomes.
 
-    Genome findings are written whole as CSV and as nested JSON records, retrievable by upload, and ``detected_signals``
-    lists each genome's genes, variants and alleles. For the other uploads the register names a ``scope``, and
-    ``stored_selections`` lists the release rows of each scope.
+    Genome findings are written whole as CSV and as nested JSON records, both gzipped and retrievable by upload, and
+    ``detected_signals`` lists each genome's genes, variants and alleles. For the other uploads the register names a
+    ``scope``, and ``stored_selections`` lists the release rows of each scope.
     """
     analyses = run_analyses(inputs, summarise(prepared.payload(inputs, weights)), out)
-    flat = describe_findings(analyses.matches, analyses.payload)
-    nested = describe_findings(analyses.matches, nested_records(analyses.payload))
+    links, flat = staged(analyses.matches.select("upload_id", "row_id", "variant_hit")), analyses.payload
     return together(
         inputs.spark,
         lambda: publish(analyses.register(), f"{out}/register"),
         lambda: publish(analyses.stored.members(), f"{out}/stored_selections"),
-        lambda: publish_by_key(flat, f"{out}/findings_csv", ["upload_id"], "csv"),
-        lambda: publish_by_key(nested, f"{out}/records", ["upload_id"], "json"),
+        lambda: publish_copies_by_key(links, flat, "row_id", f"{out}/findings_csv", ["upload_id"], "csv"),
+        lambda: publish_copies_by_key(links, nested_records(flat), "row_id", f"{out}/records", ["upload_id"], "json"),
     )[0]
