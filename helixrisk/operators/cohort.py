@@ -20,38 +20,87 @@ from helixrisk.staging import checkpointed, staged
 SKETCH_BITS = 14
 # The search for frequent rs ids takes so many counters that an average one reaches this share of the threshold.
 COUNTER_LOAD = 1 / 64
+# A task counts about so many matches between a genome and an evidence row.
+MATCHES_PER_TASK = 500_000
 
 _CURATED_KINDS = ("variant", "allele")
 
 
-def evidence_matches(lines: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Per genome and pair: how many evidence rows match by variant, by allele or either, and the strongest of them.
-
-    Evidence rows that would match alike are merged before the join, so a variant with a million rows joins as one.
-    """
-    alike = ["row_id", "variant_haplotypes", "alleles"]
+def _evidence_groups(evidence: DataFrame) -> DataFrame:
+    """Evidence rows that match alike as one ``entry`` with its ``place`` by strength in the pair, and the pair's gene."""
     # Plain genotypes can never equal a star allele and need not be told apart.
     star_allele = F.when(F.col("alleles").contains("*"), token_key("alleles")).otherwise("")
-    groups = staged(
+    in_pair = Window.partitionBy("row_id").orderBy("best")
+    return (
         evidence.withColumns({"variant_haplotypes": token_key("variant_haplotypes"), "alleles": star_allele})
-        .groupBy(alike)
+        .groupBy("row_id", "variant_haplotypes", "alleles")
         .agg(
             F.count("*").alias("n"),
             F.min(F.struct((0 - evidence_score()).alias("weakness"), "evidence_no")).alias("best"),
+            F.min(F.hash(F.upper("gene"))).alias("gene"),
         )
+        .select(
+            "variant_haplotypes",
+            "alleles",
+            F.first("gene").over(in_pair).alias("gene"),
+            F.struct("row_id", F.row_number().over(in_pair).alias("place"), "n", "best.evidence_no").alias("entry"),
+        )
+    )
+
+
+def _tile_grids(held: DataFrame, curated: DataFrame, tile_size: float) -> DataFrame:
+    """Per gene its ``matches``, and the ``parts`` of pairs and ``slices`` of genomes that tile them with least copying."""
+    holders = held.groupBy(TOKEN_KEY).agg(F.count("*").alias("holders"))
+    sizes = (
+        skew_safe_join(curated.groupBy("gene", *TOKEN_KEY).agg(F.count("*").alias("entries")), holders, TOKEN_KEY)
+        .groupBy("gene")
+        .agg(F.expr("sum(entries * holders) AS matches"), F.expr("sum(entries) / sum(holders) AS shape"))
+    )
+    tiles = F.ceil(F.col("matches") / tile_size)
+    parts = F.least(F.ceil(F.sqrt(tiles * F.col("shape"))), tiles)
+    return sizes.select("gene", "matches", parts.alias("parts"), F.ceil(tiles / parts).alias("slices"))
+
+
+def evidence_matches(lines: DataFrame, evidence: DataFrame, per_task: int = MATCHES_PER_TASK) -> DataFrame:
+    """Per genome and pair: how many evidence rows match by variant, by allele or either, and the strongest of them.
+
+    A token's matches are its genomes times its evidence, so they are never shuffled. Each gene's pairs and genomes are
+    cut into tiles; a tile receives the two lists of each of its tokens, and multiplies and counts them on the spot.
+    """
+    curated = curated_tokens(staged(_evidence_groups(evidence)), or_empty)
+    held = staged(TokenSieve.of(curated).sift(line_tokens(lines, _CURATED_KINDS)))
+    grids = staged(_tile_grids(held, curated, per_task / 2))
+    (matches,) = grids.agg(F.zeroifnull(F.sum("matches"))).first()
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, matches // per_task)
+    # Genes with several tiles are at most a few for each task.
+    entries = staged(
+        curated.join(F.broadcast(grids.where("parts * slices > 1")), "gene", "left")
+        .fillna(1, ["parts", "slices"])
+        .groupBy("gene", F.pmod(F.xxhash64("entry.row_id"), "parts").alias("part"), "slices", *TOKEN_KEY)
+        .agg(F.collect_list("entry").alias("entries"))
+    )
+    holders = (
+        skew_safe_join(held, entries.drop("entries"), TOKEN_KEY)
+        .groupBy("gene", "part", F.pmod(F.xxhash64("upload_id"), "slices").alias("slice"), *TOKEN_KEY)
+        .agg(F.collect_list(F.struct("upload_id")).alias("holders"))
     )
-    kind, curated = F.col("kind"), curated_tokens(groups, or_empty)
+    kind = F.col("kind")
     return (
-        skew_safe_join(TokenSieve.of(curated).sift(line_tokens(lines, _CURATED_KINDS)), curated, TOKEN_KEY)
-        .groupBy("upload_id", *alike, "n", "best")
+        skew_safe_join(holders, entries, ["gene", "part", *TOKEN_KEY])
+        .select(F.hash("gene", "part", "slice").alias("tile"), "kind", "holders", "entries")
+        .repartition(tasks, "tile")
+        .select("tile", "kind", "entries", F.inline("holders"))
+        .select("tile", "kind", "upload_id", F.inline("entries"))
+        .groupBy("tile", "upload_id", "row_id", "place", "n", "evidence_no")
         .agg(F.bool_or(kind == "variant").alias("by_variant"), F.bool_or(kind == "allele").alias("by_allele"))
-        .groupBy("upload_id", "row_id")
+        .groupBy("tile", "upload_id", "row_id")
         .agg(
             F.sum(F.col("n") * F.col("by_variant").cast("int")).alias("n_by_variant"),
             F.sum(F.col("n") * F.col("by_allele").cast("int")).alias("n_by_allele"),
             F.sum("n").alias("n_evidence"),
-            F.min("best")["evidence_no"].alias("best_evidence_no"),
+            F.min_by("evidence_no", "place").alias("best_evidence_no"),
         )
+        .drop("tile")
     )
 
 
