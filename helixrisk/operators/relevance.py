@@ -24,6 +24,7 @@ from helixrisk.functions.expressions import literal
 from helixrisk.functions.text import clean_or_null
 from helixrisk.functions.wording import percent
 from helixrisk.operators.bounded_search import TERM_KEY, Waves, search_lists
+from helixrisk.operators.findings import TokenSieve
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.operators.ranking import top_per_key
 from helixrisk.operators.substrings import Dictionary
@@ -47,6 +48,8 @@ TOP_RECORDS = 2
 SMALL_ANALYSIS = 32
 # A message is long if it would have more cells than this.
 MAX_CELLS = 512
+# Enough for some ten million asked cells; with more the sieve lets more through, but stays correct.
+CELL_SIEVE_WORDS = 1 << 20
 
 _FIELDS = (*TRAIT_POINTS, "pmid")
 # Every question mentions the empty term of this field and every record holds it, so unmatched records compete too.
@@ -166,26 +169,38 @@ def _with_first_alike(questions: DataFrame) -> DataFrame:
 
 
 def _cells(questions: DataFrame) -> DataFrame:
-    """Each question's cells: ``uses`` tells which fields a cell fixes, and ``cell`` joins their terms into one key."""
+    """Each question's cells: ``uses`` has a bit for each field that a cell fixes, and ``cell`` joins their terms."""
     for field in _FIELDS:
         questions = questions.selectExpr("*", f"explode(array_append(named_{field}, '')) AS {field}")
-    uses = F.transform(F.array(*_FIELDS), lambda term: term != "")
+    uses = reduce(add, ((F.col(field) != "").cast("int") * (1 << at) for at, field in enumerate(_FIELDS))).cast("byte")
     return questions.select(
         "question_id", "scope", uses.alias("uses"), F.concat_ws(_CELL_SEPARATOR, *_FIELDS).alias("cell")
     )
 
 
-def _leaders(cells: DataFrame, members: DataFrame, records: DataFrame) -> DataFrame:
-    """The best records per scope, cell and decision, for those combinations of fields that a scope is asked about."""
-    shapes = cells.select("scope", "uses").distinct()
+def _placed(cells: DataFrame, members: DataFrame, records: DataFrame) -> DataFrame:
+    """Each scope's records in those of their cells that a question may have.
+
+    A record has a cell for every combination of fields that its scope is asked about, but few of these are asked. So
+    they are made only after the joins, and sieved before they are shuffled.
+    """
+    token = F.xxhash64("scope", "cell").alias("token")
+    shapes = cells.groupBy("scope").agg(F.collect_set("uses").alias("shapes"))
     # A record that lacks a trait which the combination uses gets a null cell, which matches no question's.
-    terms = (f"if(uses[{at}], {field}, '')" for at, field in enumerate(_FIELDS))
+    terms = (f"if(getbit(uses, {at}) = 1, {field}, '')" for at, field in enumerate(_FIELDS))
     placed = (
         skew_safe_join(skew_safe_join(members, shapes, ["scope"]), records, ["row_id"])
-        .selectExpr("*", f"explode(if(uses[{_FIELDS.index('pmid')}], pmids, array(''))) AS pmid")
+        .withColumn("uses", F.explode("shapes"))
+        .selectExpr("*", f"explode(if(getbit(uses, {_FIELDS.index('pmid')}) = 1, pmids, array(''))) AS pmid")
         .withColumn("cell", F.expr("concat(" + f", {literal(_CELL_SEPARATOR)}, ".join(terms) + ")"))
+        .select("scope", "cell", "weighted_pred", "prior", "prediction_no", "row_id", token)
     )
-    asked = skew_safe_join(placed, cells.select("scope", "cell").distinct(), ["scope", "cell"], "left_semi")
+    return TokenSieve.of(cells.select(token), CELL_SIEVE_WORDS).narrow(placed).drop("token")
+
+
+def _leaders(cells: DataFrame, members: DataFrame, records: DataFrame) -> DataFrame:
+    """The best records per scope, cell and decision, for all the questions' cells and a few others."""
+    asked = _placed(cells, members, records)
     best = top_per_key(asked, ["scope", "cell", "weighted_pred"], [F.desc("prior"), "prediction_no"], TOP_RECORDS)
     return best.select("scope", "cell", "row_id")
 
