@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from contextlib import suppress
+from math import ceil
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -142,7 +143,9 @@ def split_block_gzip(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> SplitF
     """
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes)))
     splits = files.select("file_id", "uri", starts.alias("start")).withColumn("end", F.col("start") + split_bytes)
-    tasks = max(1, splits.count())
+    # Small splits share a task, since starting one costs more than unpacking a few members.
+    n_splits, cores = splits.count(), files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(n_splits, cores * ceil(n_splits * split_bytes / SPLIT_BYTES / cores)))
     in_file = Window.partitionBy("file_id")
     in_order = in_file.orderBy("start")
     sound = (

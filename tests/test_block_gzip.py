@@ -101,3 +101,9 @@ def test_spark_does_not_unpack_a_split_file_as_well(spark, tmp_path, monkeypatch
     lines = genome_lines(spark, str(tmp_path), 200)
     path.write_bytes(content)
     assert lines.count() == 50
+
+
+def test_small_splits_share_tasks(spark, tmp_path):
+    found = split(spark, tmp_path, [block_gzip(b"line\n" * 300, random.Random(5), 10)], 100)
+    assert found.lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert tuples(found.lines, "line_no", "line") == [(number, b"line") for number in range(1, 301)]
