@@ -1,6 +1,7 @@
 """Genome files line by line: VCF records, and the gene, variant and allele *signals* that they give."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from helixrisk.functions.vcf import (
     whole_field,
 )
 from helixrisk.operators.frames import keep_where, or_zero
+from helixrisk.staging import staged
 
 KINDS = ("gene", "variant", "allele")
 SIGNAL_COLUMNS = ("upload_id", "kind", "token")
@@ -23,6 +25,8 @@ SIGNAL_COLUMNS = ("upload_id", "kind", "token")
 CHROM, POS, ID, REF, ALT, INFO = (f"fields[{at}]" for at in (0, 1, 2, 3, 4, 7))
 SAMPLES = "slice(fields, 10, size(fields))"
 MIN_FIELDS = 8
+# A task removes the repeats among about so many lines, or among their tokens.
+LINES_PER_TASK = 100_000
 
 _IS_HEADER = "startswith(line, '#')"
 _IS_RECORD = f"size(fields) >= {MIN_FIELDS}"
@@ -102,18 +106,45 @@ def line_tokens(lines: DataFrame, kinds: Sequence[str] = KINDS, base_changes: bo
     )
 
 
+@dataclass(frozen=True)
+class _Spread:
+    """A shuffle whose tasks grow in number with the lines. A small genome stays whole; ``large`` ones go in pieces."""
+
+    tasks: int
+    large: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "_Spread":
+        sizes = staged(lines.groupBy("upload_id").count())
+        (n_lines,) = sizes.agg(F.zeroifnull(F.sum("count"))).first()
+        pieces = sizes.select("upload_id", F.ceil(F.col("count") * 8 / LINES_PER_TASK).alias("pieces"))
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        return cls(max(cores, n_lines // LINES_PER_TASK), pieces.where("pieces > 1"))
+
+    def by(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows with their genome's ``piece``, dealt so that those equal in ``column`` share a task."""
+        piece = F.pmod(F.xxhash64(column), F.coalesce("pieces", F.lit(1)))
+        pieced = rows.join(F.broadcast(self.large), "upload_id", "left").select(*rows.columns, piece.alias("piece"))
+        return pieced.repartition(self.tasks, "upload_id", "piece")
+
+    def signals(self, lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+        return self.by(line_tokens(lines, kinds).select(*SIGNAL_COLUMNS), "token").distinct().drop("piece")
+
+
 def signals(lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """Each genome's distinct tokens. The token is part of the shuffle key, so a whole genome spreads over all tasks."""
-    return line_tokens(lines, kinds).select(*SIGNAL_COLUMNS).distinct()
+    """Each genome's distinct tokens. A task holds a bounded share of them, however large a genome or the cohort is."""
+    return _Spread.of(lines).signals(lines, kinds)
 
 
 def signal_counts(lines: DataFrame) -> DataFrame:
     """Per genome: what became of its lines, and how many distinct tokens of each kind they gave."""
+    spread = _Spread.of(lines)
     header, record = F.expr(f"{_IS_HEADER} IS TRUE"), F.expr(f"(NOT {_IS_HEADER} AND {_IS_RECORD}) IS TRUE")
+    judged = _with_fields(lines, trimmed.sql("line")).withColumns({"header": header, "record": record})
     line_counts = (
-        _with_fields(lines, trimmed.sql("line"))
-        .groupBy("upload_id", "line_no")
-        .agg(F.count("*").alias("copies"), F.max(header).alias("header"), F.max(record).alias("record"))
+        spread.by(judged.select("upload_id", "line_no", "header", "record"), "line_no")
+        .groupBy("upload_id", "piece", "line_no")
+        .agg(F.count("*").alias("copies"), F.max("header").alias("header"), F.max("record").alias("record"))
         .groupBy("upload_id")
         .agg(
             F.count("*").alias("n_lines"),
@@ -124,7 +155,7 @@ def signal_counts(lines: DataFrame) -> DataFrame:
         )
     )
     counts = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}s") for kind in KINDS]
-    token_counts = signals(lines).groupBy("upload_id").agg(*counts)
+    token_counts = spread.signals(lines).groupBy("upload_id").agg(*counts)
     return line_counts.join(token_counts, "upload_id", "left").select(
         *line_counts.columns, *(or_zero(f"n_{kind}s") for kind in KINDS)
     )
