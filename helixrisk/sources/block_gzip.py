@@ -145,7 +145,8 @@ def split_block_gzip(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> SplitF
     splits = files.select("file_id", "uri", starts.alias("start")).withColumn("end", F.col("start") + split_bytes)
     # Small splits share a task, since starting one costs more than unpacking a few members.
     n_splits, cores = splits.count(), files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(n_splits, cores * ceil(n_splits * split_bytes / SPLIT_BYTES / cores)))
+    task_bytes = min(max(n_splits * split_bytes / (2 * cores), MAX_MEMBER_BYTES), SPLIT_BYTES)
+    tasks = max(1, ceil(n_splits / max(1, task_bytes // split_bytes)))
     in_file = Window.partitionBy("file_id")
     in_order = in_file.orderBy("start")
     sound = (
