@@ -1,7 +1,7 @@
 """Gradient boosting from histograms, with about one pass over the rows for each tree.
 
-Rows are cached as blocks of bin numbers. In a pass, every task sums its rows' residuals per node, feature and bin, Spark
-adds up these histograms, and the last task picks the splits, which are all that the coordinating process receives.
+Rows are cached as blocks of bin numbers. In a pass, every task sums its rows' residuals per node, feature and bin,
+Spark adds these histograms, and the last task picks the splits, which are all that the coordinating process receives.
 
 A tree needs a pass for each level, so consecutive trees share their passes, each a level behind the one before. A
 tree's last splits and its leaf values come from the residuals of all trees before it. Its upper splits are chosen while

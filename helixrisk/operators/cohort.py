@@ -27,7 +27,7 @@ _CURATED_KINDS = ("variant", "allele")
 
 
 def _evidence_groups(evidence: DataFrame) -> DataFrame:
-    """Evidence rows that match alike as one ``entry`` with its ``place`` by strength in the pair, and the pair's gene."""
+    """Evidence rows that match alike as one ``entry`` with its ``place`` in the pair, and the pair's gene."""
     # Plain genotypes can never equal a star allele and need not be told apart.
     star_allele = F.when(F.col("alleles").contains("*"), token_key("alleles")).otherwise("")
     in_pair = Window.partitionBy("row_id").orderBy("best")
@@ -49,7 +49,7 @@ def _evidence_groups(evidence: DataFrame) -> DataFrame:
 
 
 def _tile_grids(held: DataFrame, curated: DataFrame, tile_size: float) -> DataFrame:
-    """Per gene its ``matches``, and the ``parts`` of pairs and ``slices`` of genomes that tile them with least copying."""
+    """Per gene its ``matches``, and the ``parts`` of pairs and ``slices`` of genomes that tile them most cheaply."""
     holders = held.groupBy(TOKEN_KEY).agg(F.count("*").alias("holders"))
     sizes = (
         skew_safe_join(curated.groupBy("gene", *TOKEN_KEY).agg(F.count("*").alias("entries")), holders, TOKEN_KEY)
