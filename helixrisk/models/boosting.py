@@ -29,6 +29,8 @@ from helixrisk.operators.frames import even_chunks
 from helixrisk.staging import shared_folder
 
 BLOCK_ROWS = 1 << 16
+# Starting a task costs more than summing so many blocks, so a pass is not spread more thinly.
+BLOCKS_PER_TASK = 3
 MAX_LAG = 0.25
 # The cached margins are brought up to date after so many trees, and their lineage is cut after so many.
 TREES_PER_REFRESH = 12
@@ -250,6 +252,12 @@ def _grow_across_tasks(blocks: RDD, grower: _Grower) -> list[Tree]:
             cached.unpersist()
 
 
+def pass_tasks(n_rows: int, cores: int) -> int:
+    """How many tasks share a pass over ``n_rows``."""
+    blocks = ceil(n_rows / BLOCK_ROWS)
+    return min(blocks, max(2, ceil(blocks / BLOCKS_PER_TASK)), cores * ceil(n_rows / MAX_SHARD_ROWS / cores))
+
+
 def grow(train: DataFrame, settings: BoostingSettings) -> tuple[list[Tree], list[np.ndarray]]:
     """The trees for rows with ``label`` and finite ``features``, and per feature the values that its cuts stand for."""
     n_rows = train.count()
@@ -258,8 +266,7 @@ def grow(train: DataFrame, settings: BoostingSettings) -> tuple[list[Tree], list
     rows = train.select("label", "features", F.hash(F.lit(SEED), F.monotonically_increasing_id()).alias("key"))
     thresholds = _thresholds(rows, n_rows, settings.bins)
     grower = _Grower(settings, np.cumsum([0, *(len(borders) + 1 for borders in thresholds)]).tolist())
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = min(ceil(n_rows / BLOCK_ROWS), cores * ceil(n_rows / MAX_SHARD_ROWS / cores))
+    tasks = pass_tasks(n_rows, train.sparkSession.sparkContext.defaultParallelism)
     blocks = _binned(rows.coalesce(tasks), thresholds)
     if n_rows <= BLOCK_ROWS:
         return blocks.flatMap(partial(_grow_in_place, grower=grower)).collect(), thresholds

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixrisk.models import diagnostics
+from helixrisk.models.boosting import pass_tasks
 from helixrisk.models.folder import LOOKUP, ModelFolder, Scorer
 from helixrisk.models.network import NetworkSettings, fit_network
 from helixrisk.models.training_set import TrainingSet
@@ -77,6 +78,14 @@ def _prepare(inputs: Inputs, folder: ModelFolder, options: TrainingOptions) -> t
     )[0]
 
 
+def _cores_for_trees(n_train: int, cores: int, names: Sequence[str]) -> int:
+    """The cores that the network leaves free, or each of the trees' short passes would wait for one of its epochs.
+
+    Passes that fill the cluster themselves gain nothing by that.
+    """
+    return cores // 3 if set(names) - {"net"} and pass_tasks(n_train, cores) < cores else 0
+
+
 def train_models(
     inputs: Inputs, models: str, names: Sequence[str] = MODELS, options: TrainingOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
@@ -86,10 +95,11 @@ def train_models(
     """
     spark, folder, stamp = inputs.spark, ModelFolder(inputs.spark, models), _training_stamp(inputs, options)
     data, schema = _prepare(inputs, folder, options)
+    spare_cores = _cores_for_trees(data.n_train, spark.sparkContext.defaultParallelism, names)
 
     def train(name: str) -> DataFrame:
         if name == "net":
-            classifier, curve = fit_network(data, options.net)
+            classifier, curve = fit_network(data, options.net, spare_cores)
             details = {"curve": curve}
         else:
             classifier = fit_trees(data, getattr(options, name))
