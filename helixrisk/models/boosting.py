@@ -11,7 +11,7 @@ from a row's key, so the trees do not depend on the number of tasks.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
@@ -40,6 +40,8 @@ TREES_PER_CHECKPOINT = 6 * TREES_PER_REFRESH
 _COUNT_BITS = 17
 _FIXED_POINT = 1 << 24
 
+Sides = Callable[[int, int], np.ndarray]
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -63,6 +65,11 @@ class Split(NamedTuple):
     gain: float = 0.0
 
 
+def _sides(bins: np.ndarray) -> Sides:
+    """For a feature and a cut, the rows that go right as packed bits. Trees share most cuts, so each is made once."""
+    return cache(lambda feature, cut: np.packbits(bins[feature] > cut))
+
+
 @dataclass(frozen=True)
 class Tree:
     """Per level each node's split, or None if all its rows go left, and the last level's means and row counts."""
@@ -73,15 +80,20 @@ class Tree:
     values: np.ndarray | None = None
     counts: np.ndarray | None = None
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf of every row; ``bins`` has one line per feature."""
-        nodes = np.zeros(bins.shape[1], np.min_scalar_type(1 << len(self.levels)))
+    def leaves(self, bins: np.ndarray, sides: Sides | None = None) -> np.ndarray:
+        """The leaf of every row; ``bins`` has one line per feature. Each node's rows are held as packed bits."""
+        n_rows, sides = bins.shape[1], sides or _sides(bins)
+        nodes = np.zeros(n_rows, np.min_scalar_type(1 << len(self.levels)))
+        members = np.full((1, ceil(n_rows / 8)), 0xFF, np.uint8)
         for level in self.levels:
-            right = np.zeros(len(nodes), bool)
+            right = np.zeros_like(members)
             for node, split in enumerate(level):
                 if split:
-                    right |= (nodes == node) & (bins[split.feature] > split.cut)
-            nodes += nodes + right.view(np.uint8)
+                    right[node] = sides(split.feature, split.cut)
+            right &= members
+            nodes += nodes + np.unpackbits(np.bitwise_or.reduce(right), count=n_rows)
+            if level is not self.levels[-1]:
+                members = np.hstack([members ^ right, right]).reshape(2 * len(level), members.shape[1])
         return nodes
 
 
@@ -94,8 +106,9 @@ class _Block:
     signs: np.ndarray
     margins: np.ndarray
 
-    def after(self, trees: Sequence[Tree]) -> "_Block":
-        steps = ((tree.weight * tree.values).astype(np.float32).take(tree.leaves(self.bins)) for tree in trees)
+    def after(self, trees: Sequence[Tree], sides: Sides | None = None) -> "_Block":
+        sides = sides or _sides(self.bins)
+        steps = ((tree.weight * tree.values).astype(np.float32).take(tree.leaves(self.bins, sides)) for tree in trees)
         return replace(self, margins=sum(steps, self.margins))
 
 
@@ -128,7 +141,8 @@ def bin_numbers(matrix: np.ndarray, thresholds: Sequence[np.ndarray]) -> np.ndar
 def margin_steps(trees: Sequence[Tree], thresholds: Sequence[np.ndarray], matrix: np.ndarray) -> Iterator[np.ndarray]:
     """What each tree adds to the margins of feature rows."""
     bins = bin_numbers(matrix, thresholds)
-    return ((tree.weight * tree.values).take(tree.leaves(bins)) for tree in trees)
+    sides = _sides(bins)
+    return ((tree.weight * tree.values).take(tree.leaves(bins, sides)) for tree in trees)
 
 
 def _binned(rows: DataFrame, thresholds: Sequence[np.ndarray]) -> RDD:

@@ -42,3 +42,20 @@ def test_batches_score_as_mllib_scores_the_same_model(spark):
     both = trees.model.transform(scored).select("score", vector_to_array("probability")[1])
     ours, theirs = np.array(tuples(both)).T
     assert ours == pytest.approx(theirs, abs=1e-12)
+
+
+def test_a_cut_that_many_trees_share_is_compared_once_per_batch(monkeypatch):
+    class Counted(np.ndarray):
+        comparisons = 0
+
+        def __gt__(self, cut):
+            Counted.comparisons += 1
+            return np.asarray(self) > cut
+
+    levels = ([boosting.Split(0, 1)], [None, boosting.Split(1, 0)])
+    trees = [boosting.Tree(number, 1.0, levels, np.arange(4.0)) for number in range(50)]
+    matrix = np.array([[at % 4, at % 3] for at in range(21)], np.uint8)
+    monkeypatch.setattr(boosting, "bin_numbers", lambda rows, _: rows.T.view(Counted))
+    margins = sum(boosting.margin_steps(trees, [], matrix))
+    assert margins.tolist() == [50 * (2 + (at % 3 > 0)) if at % 4 > 1 else 0 for at in range(21)]
+    assert Counted.comparisons == 2
