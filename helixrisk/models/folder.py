@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from helixrisk.operators.features import CATEGORIES_SCHEMA, FeatureSchema, Field
 from helixrisk.operators.lookups import LOOKUP_SCHEMA
 from helixrisk.sources import filesystem
 from helixrisk.sources.published import current_version, new_version, publish, read_published, required_version
+from helixrisk.staging import together
 
 LOOKUP, SCHEMA = "entity_lookup", "feature_schema"
 
@@ -108,4 +110,5 @@ class ModelFolder:
         stale = [name for name in MODELS if not self.fits_schema(name)]
         if stale:
             raise InvalidInputError(f"{', '.join(stale)} in {self.path} were trained on another feature schema")
-        return Scorer(self.load_lookup(), self.load_schema(), {name: self.load_classifier(name) for name in MODELS})
+        classifiers = together(self.spark, *(partial(self.load_classifier, name) for name in MODELS))
+        return Scorer(self.load_lookup(), self.load_schema(), dict(zip(MODELS, classifiers, strict=True)))

@@ -163,11 +163,11 @@ def _local_steps(
     return np.rint(state * (seen / rows * _FIXED_POINT)).astype(np.int64)
 
 
-def _turns(data: TrainingSet, blocks: RDD, settings: NetworkSettings) -> list[RDD]:
+def _turns(data: TrainingSet, blocks: RDD, settings: NetworkSettings, tasks: int) -> list[RDD]:
     """For each average of an epoch, every shard's list of the blocks that are due. A task takes several shards."""
     turns = ceil(data.n_train / blocks.getNumPartitions() / (settings.steps_per_average * settings.batch_size))
     due = (blocks.filter(lambda block, turn=turn: block.place % turns == turn) for turn in range(turns))
-    return [part.glom().coalesce(blocks.context.defaultParallelism) for part in due]
+    return [part.glom().coalesce(tasks) for part in due]
 
 
 def _epochs(data: TrainingSet, turns: Sequence[RDD], settings: NetworkSettings) -> Iterator[Network]:
@@ -211,14 +211,18 @@ def _epoch_losses(blocks: Iterable[Block], networks: Sequence[Network]) -> np.nd
     return losses
 
 
-def fit_network(data: TrainingSet, settings: NetworkSettings) -> tuple[Network, list[dict]]:
-    """Train with early stopping; return the best epoch's network and one record per epoch (:data:`CURVE_SCHEMA`)."""
+def fit_network(data: TrainingSet, settings: NetworkSettings, spare_cores: int = 0) -> tuple[Network, list[dict]]:
+    """Train with early stopping; return the best epoch's network and one record per epoch (:data:`CURVE_SCHEMA`).
+
+    Its passes leave ``spare_cores`` to other jobs, which changes no weight.
+    """
+    tasks = max(1, data.rows.sparkSession.sparkContext.defaultParallelism - spare_cores)
     with ExitStack() as held:
         blocks = held.enter_context(cached(blocks_of(data.train, settings.steps_per_average * settings.batch_size)))
-        turns = [held.enter_context(cached(due)) for due in _turns(data, blocks, settings)]
+        turns = [held.enter_context(cached(due)) for due in _turns(data, blocks, settings, tasks)]
         epochs = _epochs(data, turns, settings)
         networks, measures, best = stop_early(epochs, _epoch_scores, data.validation, settings.patience)
-        losses = (summed(blocks, partial(_epoch_losses, networks=networks)) / data.n_train).tolist()
+        losses = (summed(blocks.coalesce(tasks), partial(_epoch_losses, networks=networks)) / data.n_train).tolist()
     curve = [
         {"epoch": at + 1, "train_loss": losses[at], **measure, "is_best": at == best}
         for at, measure in enumerate(measures)

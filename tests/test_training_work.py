@@ -1,8 +1,11 @@
 """How much work training and loading the models ask of the cluster, and how they share it."""
 
+from threading import Barrier
+
 import pytest
 
 from helixrisk.models.boosting import pass_tasks
+from helixrisk.models.folder import ModelFolder
 from helixrisk.models.network import NetworkSettings, fit_network
 from helixrisk.models.training_set import TrainingSet
 from helixrisk.operators.ensemble import MODELS
@@ -21,3 +24,16 @@ def test_the_network_spares_cores_only_for_short_tree_passes_and_keeps_its_weigh
     data = TrainingSet.of(noisy_examples(spark, 18_000), 5)
     wide, narrow = (fit_network(data, NetworkSettings(max_epochs=1), spare)[0] for spare in (0, 3))
     assert wide.weights.tolist() == narrow.weights.tolist()
+
+
+def test_the_classifiers_are_loaded_side_by_side(spark, out, monkeypatch):
+    all_loading = Barrier(len(MODELS), timeout=30)
+
+    def load(_: ModelFolder, name: str) -> str:
+        all_loading.wait()
+        return name
+
+    monkeypatch.setattr(ModelFolder, "load_classifier", load)
+    for method in ("has", "fits_schema", "load_lookup", "load_schema"):
+        monkeypatch.setattr(ModelFolder, method, lambda *_: True)
+    assert ModelFolder(spark, out).load_scorer().classifiers == {name: name for name in MODELS}
