@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError
+from helixrisk.models.cross_sums import Coded, cross_sums
 from helixrisk.models.training_set import MAX_SHARD_ROWS, as_matrix, summed
 from helixrisk.operators.examples import SEED
 from helixrisk.operators.frames import even_chunks
@@ -173,25 +174,30 @@ class _Grower:
     def histograms(self, blocks: Iterable[_Block], growing: Sequence[Tree], fresh: Sequence[Tree] = ()) -> np.ndarray:
         """Row counts and residual sums by bin and by leaf of the ``growing`` trees, after the ``fresh`` trees."""
         widths = [1 << len(tree.levels) for tree in growing]
-        total = np.zeros((2, self.starts[-1], sum(widths)), np.int64)
+        factors = [np.random.default_rng([SEED, tree.number]).integers(1 << 32, dtype=np.uint32) for tree in growing]
+        total = np.zeros((2, sum(widths), self.starts[-1]), np.int64)
         for block in blocks:
+            sides = _sides(block.bins)
+            margins = block.after(fresh, sides).margins
             # The first tree is fitted to the labels, all others to the negative gradient of the logistic loss.
-            residuals = 2 * (block.signs - np.tanh(block.after(fresh).margins)) if growing[0].number else block.signs
-            words = (np.rint(residuals * np.float32(_FIXED_POINT)).astype(np.int64) << _COUNT_BITS) + 1
-            packed = np.hstack([self._histogram(block, tree, words) for tree in growing])
+            residuals = 2 * (block.signs - np.tanh(margins)) if growing[0].number else block.signs
+            words = np.rint(residuals * np.float32(_FIXED_POINT)).astype(np.int64)
+            words <<= _COUNT_BITS
+            words += 1
+            leaves = list(map(partial(self._drawn_leaves, block, sides), growing, factors))
+            sums = cross_sums(leaves, list(map(Coded, block.bins, np.diff(self.starts).tolist())), words)
+            packed = np.vstack([part[-width:] for part, width in zip(sums, widths, strict=True)])
             total[0] += packed & ((1 << _COUNT_BITS) - 1)
             total[1] += packed >> _COUNT_BITS
-        return total
-
-    def _histogram(self, block: _Block, tree: Tree, words: np.ndarray) -> np.ndarray:
-        if self.settings.row_share < 1:
-            factor = np.random.default_rng([SEED, tree.number]).integers(1 << 32, dtype=np.uint32) | 1
-            words = words * (block.keys * factor < int(self.settings.row_share * (1 << 32)))
-        sums = np.zeros(self.starts[-1] << len(tree.levels), np.int64)
-        lines = tree.leaves(block.bins).astype(np.min_scalar_type(len(sums))) * self.starts[-1]
-        for start, bins in zip(self.starts[:-1], block.bins, strict=True):
-            np.add.at(sums[start:], (lines + bins).astype(np.intp), words)
-        return sums.reshape(-1, self.starts[-1]).T
+        return total.transpose(0, 2, 1)
+
+    def _drawn_leaves(self, block: _Block, sides: Sides, tree: Tree, factor: np.uint32) -> Coded:
+        """Each row's leaf. If rows are drawn, the others share one more leaf, which comes first."""
+        leaves, width = tree.leaves(block.bins, sides), 1 << len(tree.levels)
+        if self.settings.row_share >= 1:
+            return Coded(leaves, width)
+        drawn = block.keys * (factor | 1) < int(self.settings.row_share * (1 << 32))
+        return Coded((leaves + 1) * drawn.view(np.uint8), width + 1)
 
     def deepened(self, histograms: np.ndarray, growing: Sequence[Tree]) -> list[Tree]:
         """The ``growing`` trees with one more level each."""

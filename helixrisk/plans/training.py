@@ -66,7 +66,8 @@ def _prepare(inputs: Inputs, folder: ModelFolder, options: TrainingOptions) -> t
 
     def training_set() -> tuple[TrainingSet, FeatureSchema]:
         schema = folder.load_schema(partial(infer_schema, examples, options.exclude, options.with_row_id))
-        encoded = labelled_examples(encode(examples, schema)).select("example_no", "label", "features")
+        # The split reads its rows twice, first for its ranges, and would parse every feature both times.
+        encoded = staged(labelled_examples(encode(examples, schema)).select("example_no", "label", "features"))
         return TrainingSet.of(stratified_split(encoded, options.validation_share), len(schema.fields)), schema
 
     return together(
