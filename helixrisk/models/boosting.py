@@ -278,15 +278,20 @@ def pass_tasks(n_rows: int, cores: int) -> int:
     return min(blocks, max(2, ceil(blocks / BLOCKS_PER_TASK)), cores * ceil(n_rows / MAX_SHARD_ROWS / cores))
 
 
-def grow(train: DataFrame, settings: BoostingSettings) -> tuple[list[Tree], list[np.ndarray]]:
-    """The trees for rows with ``label`` and finite ``features``, and per feature the values that its cuts stand for."""
-    n_rows = train.count()
+def grow(
+    train: DataFrame, settings: BoostingSettings, n_rows: int | None = None, fits: int = 1
+) -> tuple[list[Tree], list[np.ndarray]]:
+    """The trees for rows with ``label`` and finite ``features``, and per feature the values that its cuts stand for.
+
+    Giving ``n_rows`` saves counting them. ``fits`` says how many run side by side, each on its share of the cores.
+    """
+    n_rows = train.count() if n_rows is None else n_rows
     if not n_rows:
         raise InvalidInputError("Training needs examples")
     rows = train.select("label", "features", F.hash(F.lit(SEED), F.monotonically_increasing_id()).alias("key"))
     thresholds = _thresholds(rows, n_rows, settings.bins)
     grower = _Grower(settings, np.cumsum([0, *(len(borders) + 1 for borders in thresholds)]).tolist())
-    tasks = pass_tasks(n_rows, train.sparkSession.sparkContext.defaultParallelism)
+    tasks = pass_tasks(n_rows, ceil(train.sparkSession.sparkContext.defaultParallelism / fits))
     blocks = _binned(rows.coalesce(tasks), thresholds)
     if n_rows <= BLOCK_ROWS:
         return blocks.flatMap(partial(_grow_in_place, grower=grower)).collect(), thresholds

@@ -11,7 +11,7 @@ from helixrisk.models.training_set import sharded
 from helixrisk.models.trees import BoostingSettings, boost
 from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, Weights, decision, weighted_score
 from helixrisk.operators.payload import PAIR_KEY
-from helixrisk.staging import checkpointed, together
+from helixrisk.staging import checkpointed, staged, together
 
 FOLDS = 5
 # Five fits that only estimate quality: fewer and bolder trees than the released models have.
@@ -23,18 +23,20 @@ def out_of_fold_scores(encoded: DataFrame, settings: BoostingSettings = FOLD_TRE
     # A derived id starts with two hex digits; a curator's own id is hashed first.
     digits = F.coalesce(F.regexp_substr("row_id", F.lit("^[0-9a-fA-F]{2}")), F.substring(F.sha1("row_id"), 1, 2))
     fold = F.conv(digits, 16, 10).cast("int") % FOLDS
-    folded = checkpointed(encoded.select("example_no", "row_id", fold.alias("fold"), "label", "features"))
+    folded = staged(encoded.select("example_no", "row_id", fold.alias("fold"), "label", "features"), by=["fold"])
     sizes = dict(folded.groupBy("fold").count().collect())
     if len(sizes) < 2:
         raise InvalidInputError("Holding out pairs needs labelled examples in at least two folds")
-    rows = sharded(folded, sum(sizes.values()))
+    n_rows = sum(sizes.values())
+    rows = sharded(folded.drop("row_id"), n_rows)
 
     def score_fold(number: int) -> DataFrame:
         held_out = F.col("fold") == number
-        return boost(rows.where(~held_out), settings).with_probability(rows.where(held_out), "probability")
+        trees = boost(rows.where(~held_out), settings, n_rows - sizes[number], len(sizes))
+        return trees.with_probability(folded.where(held_out), "probability")
 
     parts = together(rows.sparkSession, *(lambda number=number: score_fold(number) for number in sorted(sizes)))
-    return reduce(DataFrame.unionByName, parts).drop("features")
+    return reduce(DataFrame.unionByName, parts).select("example_no", "row_id", "fold", "label", "probability")
 
 
 def feature_importance(examples: DataFrame, scorer: Scorer, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:

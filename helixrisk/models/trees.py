@@ -63,8 +63,8 @@ class BoostedTrees:
         return BoostedTrees(GBTClassificationModel(cut).setFeaturesCol(_VECTOR))
 
 
-def boost(train: DataFrame, settings: BoostingSettings) -> BoostedTrees:
-    """Fit all ``settings.trees`` trees, the leaves of each to the residuals of all those before it."""
+def boost(train: DataFrame, settings: BoostingSettings, n_rows: int | None = None, fits: int = 1) -> BoostedTrees:
+    """Fit all ``settings.trees`` trees, the leaves of each to the residuals of all those before it; see :func:`grow`."""
     params = {
         "featuresCol": _VECTOR,
         "maxIter": settings.trees,
@@ -75,7 +75,7 @@ def boost(train: DataFrame, settings: BoostingSettings) -> BoostedTrees:
         "maxBins": settings.bins,
         "seed": SEED,
     }
-    trees, thresholds = grow(train.selectExpr("label", f"{_FINITE} AS features"), settings)
+    trees, thresholds = grow(train.selectExpr("label", f"{_FINITE} AS features"), settings, n_rows, fits)
     return BoostedTrees(as_mllib_model(train.sparkSession, trees, thresholds, params))
 
 
@@ -84,6 +84,6 @@ def fit_trees(data: TrainingSet, settings: BoostingSettings) -> BoostedTrees:
 
     Validation rows that lack a class give no AUC, and then all trees stay.
     """
-    trees = boost(data.train, settings)
+    trees = boost(data.train, settings, data.n_train)
     aucs = trees.stage_aucs(data.validation) if settings.keep_best_stage else []
     return trees.first(int(np.argmax(aucs)) + 1) if aucs and None not in aucs else trees

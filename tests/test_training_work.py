@@ -1,16 +1,18 @@
 """How much work training and loading the models ask of the cluster, and how they share it."""
 
+import re
 from threading import Barrier
 
 import pytest
 
-from helixrisk.models.boosting import pass_tasks
+from helixrisk.models.boosting import BoostingSettings, pass_tasks
+from helixrisk.models.diagnostics import out_of_fold_scores
 from helixrisk.models.folder import ModelFolder
 from helixrisk.models.network import NetworkSettings, fit_network
 from helixrisk.models.training_set import TrainingSet
 from helixrisk.operators.ensemble import MODELS
 from helixrisk.plans import training
-from tests.support import noisy_examples
+from tests.support import noisy_examples, tuples
 
 
 @pytest.mark.parametrize(("n_rows", "tasks"), [(100, 1), (70_000, 2), (700_000, 4), (3_000_000, 12), (20_000_000, 24)])
@@ -37,3 +39,12 @@ def test_the_classifiers_are_loaded_side_by_side(spark, out, monkeypatch):
     for method in ("has", "fits_schema", "load_lookup", "load_schema"):
         monkeypatch.setattr(ModelFolder, method, lambda *_: True)
     assert ModelFolder(spark, out).load_scorer().classifiers == {name: name for name in MODELS}
+
+
+def test_scoring_a_fold_reads_only_that_folds_rows(spark):
+    examples = noisy_examples(spark)
+    scores = out_of_fold_scores(examples, BoostingSettings(2, 2))
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"PartitionFilters: \[[^]]*fold#\d+ = (\d)", plan) == ["0", "1"]
+    assert scores.columns == ["example_no", "row_id", "fold", "label", "probability"]
+    assert tuples(scores, "example_no", "row_id", "label") == tuples(examples, "example_no", "row_id", "label")
