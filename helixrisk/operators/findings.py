@@ -140,7 +140,8 @@ class Genomes:
         by_token, hit_key = curated_tokens(offers, or_empty), [*wanted, *TOKEN_KEY]
         # A plain genotype can never equal a star allele.
         gene_tokens = by_token.where("kind = 'variant' OR contains(token, '*')").select(hit_key).distinct()
-        held = skew_safe_join(self.genes, gene_tokens, wanted).join(self.signals, list(SIGNAL_COLUMNS), "left_semi")
+        carried = self.signals.where("kind != 'gene'")
+        held = skew_safe_join(self.genes, gene_tokens, wanted).join(carried, list(SIGNAL_COLUMNS), "left_semi")
         kept = ("upload_id", "row_id", "gene")
         hits = staged(skew_safe_join(held, by_token, hit_key).selectExpr(*kept, "true AS variant_hit").distinct())
         without_hits = skew_safe_join(self.genes, hits.select("upload_id").distinct(), ["upload_id"], "left_anti")

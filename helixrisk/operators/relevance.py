@@ -13,6 +13,7 @@ it, so neither the analysis nor the matching records may be enumerated per quest
 4. An analysis of a few records is simply scored whole.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add, mul
@@ -182,20 +183,31 @@ def _placed(cells: DataFrame, members: DataFrame, records: DataFrame) -> DataFra
     """Each scope's records in those of their cells that a question may have.
 
     A record has a cell for every combination of fields that its scope is asked about, but few of these are asked. So
-    they are made only after the joins, and sieved before they are shuffled.
+    they are made only after the joins, and sieved before they are shuffled. The sieve goes by the hashes of the terms,
+    which a record's cells share, so a cell is only spelt out once it has passed.
     """
-    token = F.xxhash64("scope", "cell").alias("token")
+    places = list(enumerate(_FIELDS))
+    asked_terms = (f"xxhash64(split_part(cell, {literal(_CELL_SEPARATOR)}, {at + 1}))" for at, _ in places)
+    sieve = TokenSieve.of(cells.select(_cell_token("xxhash64(scope)", asked_terms)), CELL_SIEVE_WORDS)
     shapes = cells.groupBy("scope").agg(F.collect_set("uses").alias("shapes"))
-    # A record that lacks a trait which the combination uses gets a null cell, which matches no question's.
-    terms = (f"if(getbit(uses, {at}) = 1, {field}, '')" for at, field in enumerate(_FIELDS))
+    hashes = {f"{name}_hash": F.xxhash64(name) for name in TRAIT_POINTS}
     placed = (
         skew_safe_join(skew_safe_join(members, shapes, ["scope"]), records, ["row_id"])
+        .withColumns({"scope_hash": F.xxhash64("scope"), **hashes})
         .withColumn("uses", F.explode("shapes"))
         .selectExpr("*", f"explode(if(getbit(uses, {_FIELDS.index('pmid')}) = 1, pmids, array(''))) AS pmid")
-        .withColumn("cell", F.expr("concat(" + f", {literal(_CELL_SEPARATOR)}, ".join(terms) + ")"))
-        .select("scope", "cell", "weighted_pred", "prior", "prediction_no", "row_id", token)
+        .select("*", _cell_token("scope_hash", [*hashes, "xxhash64(pmid)"]))
     )
-    return TokenSieve.of(cells.select(token), CELL_SIEVE_WORDS).narrow(placed).drop("token")
+    # A record that lacks a trait which the combination uses gets a null cell, which matches no question's.
+    terms = (f"if(getbit(uses, {at}) = 1, {field}, '')" for at, field in places)
+    cell = F.expr("concat(" + f", {literal(_CELL_SEPARATOR)}, ".join(terms) + ") AS cell")
+    return sieve.narrow(placed).select("scope", cell, "weighted_pred", "prior", "prediction_no", "row_id")
+
+
+def _cell_token(scope_hash: str, term_hashes: Iterable[str]) -> Column:
+    """A cell's ``token``, from the hashes of its scope and of the terms that it ``uses``."""
+    used = " ^ ".join(f"if(getbit(uses, {at}) = 1, shiftleft({term}, {at}), 0L)" for at, term in enumerate(term_hashes))
+    return F.expr(f"~{scope_hash} ^ {used} AS token")
 
 
 def _leaders(cells: DataFrame, members: DataFrame, records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helixrisk.operators.findings import TokenSieve
 from helixrisk.operators.joins import skew_safe_join
 from helixrisk.staging import staged
 
@@ -32,16 +33,21 @@ class Dictionary:
         anchor = F.left("term", F.when(length >= ANCHOR_LENGTH, ANCHOR_LENGTH).otherwise(1))
         return cls(stored, staged(stored.select(anchor.alias("anchor"), length.alias("length")).distinct()))
 
+    def _positions(self, texts: DataFrame, key: str, text: str) -> DataFrame:
+        """The ``window`` and ``anchor`` of the places where a term may start. The rest never reach a shuffle."""
+        windows = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{HEAD_LENGTH}}}))."), 1)
+        starts = f"stack(2, left(window, 1), left(window, {ANCHOR_LENGTH})) AS token"
+        places = texts.select(key, F.explode(windows).alias("window")).selectExpr("*", starts)
+        sieve = TokenSieve.of(self.anchors.selectExpr("anchor AS token"))
+        return sieve.narrow(places).withColumnRenamed("token", "anchor")
+
     def with_matches(self, texts: DataFrame, key: str, text: str) -> DataFrame:
         """Add ``matches`` to rows with a unique ``key``: the entries whose term occurs anywhere in ``text``.
 
         Only the terms whose head was found are compared with the text in full.
         """
-        windows = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{HEAD_LENGTH}}}))."), 1)
-        starts = F.array_distinct(F.array(F.substring("window", 1, 1), F.substring("window", 1, ANCHOR_LENGTH)))
-        positions = texts.select(key, F.explode(windows).alias("window")).withColumn("anchor", F.explode(starts))
         heads = (
-            skew_safe_join(positions, self.anchors, ["anchor"])
+            skew_safe_join(self._positions(texts, key, text), self.anchors, ["anchor"])
             .where(F.col("length") <= F.length("window"))
             .select(key, F.left("window", F.col("length")).alias("head"))
         )

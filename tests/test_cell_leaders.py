@@ -1,6 +1,7 @@
 """Placing records in the cells that questions ask about."""
 
 from helixrisk.operators import relevance
+from helixrisk.operators.substrings import Dictionary
 from tests.support import tuples
 
 
@@ -17,3 +18,23 @@ def test_cells_that_nobody_asks_about_are_dropped_without_a_shuffle(spark, confi
     assert above_first_shuffle.count("Generate") == 2
     assert set(tuples(placed, "cell")) <= set(tuples(cells, "cell"))
     assert placed.count() == sum(2 ** sum(number % (97 + at) == 5 for at in range(5)) for number in range(2_000))
+
+
+def test_a_cell_is_spelt_out_only_after_the_sieve(spark):
+    traits = [f"string(id) AS {name}" for name in relevance.TRAIT_POINTS]
+    records = spark.range(9).selectExpr(
+        "string(id) row_id", "id prediction_no", "1 weighted_pred", "0.1D prior", "array('1', '5') pmids", *traits
+    )
+    named = [f"array('5') AS named_{name}" for name in (*relevance.TRAIT_POINTS, "pmid")]
+    cells = relevance._cells(spark.range(1).selectExpr("id AS question_id", "'all' AS scope", *named))
+    placed = relevance._placed(cells, records.selectExpr("'all' AS scope", "row_id"), records)
+    assert "concat(" in placed._jdf.queryExecution().executedPlan().toString().partition("Join")[0]
+    assert tuples(placed.where("row_id = '5'"), "cell") == tuples(cells, "cell")
+
+
+def test_places_where_no_term_starts_are_dropped_before_the_join(spark):
+    dictionary = Dictionary.build(spark.createDataFrame([("warfarin",), ("no",), ("x",)], "term string"))
+    texts = spark.createDataFrame([(1, "tell me about " * 50 + "warfarin x")], "id int, message string")
+    assert tuples(dictionary._positions(texts, "id", "message").distinct(), "anchor") == [("n",), ("warf",), ("x",)]
+    matches = dictionary.with_matches(texts, "id", "message").first().matches
+    assert sorted(match.term for match in matches) == ["warfarin", "x"]
