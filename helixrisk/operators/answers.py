@@ -29,6 +29,12 @@ def route_questions(questions: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def questioned_uploads(uploads: DataFrame, questions: DataFrame) -> DataFrame:
+    """The uploads that some question is about. No answer depends on any other."""
+    requests = uploads.select("upload_id", "file_name", "drug_query")
+    return requests.join(questions.select("upload_id").distinct(), "upload_id", "left_semi")
+
+
 def answerable(routed: DataFrame) -> DataFrame:
     """The routed questions that are answered from records."""
     return routed.where(F.col("status") == "answered")

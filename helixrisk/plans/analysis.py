@@ -40,11 +40,23 @@ def _requested_signals(lines: DataFrame, requests: DataFrame) -> DataFrame:
     return skew_safe_join(signals(lines), ids, ["upload_id"], "left_semi")
 
 
-def profile_genomes(inputs: Inputs, out: str | None = None) -> Genomes:
-    """Read the uploaded genome files once. With ``out``, all their genes, variants and alleles are published."""
+def _requested_lines(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """The lines of the requested genomes, or all lines if picking them out would take a shuffle."""
+    ids = requests.select("upload_id")
+    if ids.count() > MAX_BROADCAST_UPLOADS:
+        return lines
+    return lines.join(ids.hint("broadcast"), "upload_id", "left_semi")
+
+
+def profile_genomes(inputs: Inputs, out: str | None = None, uploads: DataFrame | None = None) -> Genomes:
+    """Read the genome files of ``uploads``, by default of all, once.
+
+    With ``out``, all their genes, variants and alleles are published.
+    """
     lines, evidence = inputs.read("vcf_lines"), prepared.evidence(inputs)
-    requests = genome_requests(inputs.read("uploads"))
+    requests = genome_requests(inputs.read("uploads") if uploads is None else uploads)
     if out is None:
+        lines = lines if uploads is None else _requested_lines(lines, requests)
         catalogue, tokens = TokenCatalogue.of(evidence), line_tokens(lines)
     else:
         catalogue, tokens = together(
@@ -136,11 +148,15 @@ def reanalyse_genomes(payload: DataFrame, inputs: Inputs, out: str, weights: Wei
     return publish(finding_changes(old, new), f"{out}/finding_changes")
 
 
-def run_analyses(inputs: Inputs, payload: DataFrame, out: str | None = None) -> Analyses:
-    """Store ``payload`` and settle the records of every upload against it. The two routes run side by side."""
-    uploads = inputs.read("uploads")
+def run_analyses(
+    inputs: Inputs, payload: DataFrame, out: str | None = None, uploads: DataFrame | None = None
+) -> Analyses:
+    """Store ``payload`` and settle the records of ``uploads``, by default of all. The two routes run side by side."""
+    requests = inputs.read("uploads") if uploads is None else uploads
     genomes, stored = together(
-        inputs.spark, partial(profile_genomes, inputs, out), lambda: StoredSelections.resolve(uploads, staged(payload))
+        inputs.spark,
+        partial(profile_genomes, inputs, out, uploads),
+        lambda: StoredSelections.resolve(requests, staged(payload)),
     )
     return Analyses(stored.payload, genomes, genomes.match(stored.payload), stored)
 

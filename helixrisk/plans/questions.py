@@ -6,7 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from helixrisk.functions.identifiers import DEFAULT_LINK_BASE
-from helixrisk.operators.answers import answerable, compose_replies, reply_citations, route_questions
+from helixrisk.operators.answers import (
+    answerable,
+    compose_replies,
+    questioned_uploads,
+    reply_citations,
+    route_questions,
+)
 from helixrisk.operators.ensemble import DEFAULT_WEIGHTS, Weights
 from helixrisk.operators.literature import listed_publications
 from helixrisk.operators.relevance import RecordIndex
@@ -28,8 +34,12 @@ class AnswerDesk:
     index: RecordIndex
 
     @classmethod
-    def open(cls, inputs: Inputs, weights: Weights = DEFAULT_WEIGHTS) -> "AnswerDesk":
-        analyses = run_analyses(inputs, prepared.cited_payload(inputs, weights))
+    def open(
+        cls, inputs: Inputs, weights: Weights = DEFAULT_WEIGHTS, questions: DataFrame | None = None
+    ) -> "AnswerDesk":
+        """Analyse every upload or, if all the ``questions`` are known beforehand, every one that they are about."""
+        uploads = None if questions is None else staged(questioned_uploads(inputs.read("uploads"), questions))
+        analyses = run_analyses(inputs, prepared.cited_payload(inputs, weights), uploads=uploads)
         payload = analyses.payload
         register, members, index = together(
             inputs.spark,
@@ -56,9 +66,11 @@ def answer_questions(
     inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHTS, link_base: str = DEFAULT_LINK_BASE
 ) -> DataFrame:
     """Answer every question once, publish the answers and their citations, and set aside those that have no answer."""
-    spark = inputs.spark
-    desk, metadata = together(spark, partial(AnswerDesk.open, inputs, weights), partial(_landed_metadata, inputs))
-    routed, top = desk.rank(inputs.read("questions"))
+    spark, questions = inputs.spark, inputs.read("questions")
+    desk, metadata = together(
+        spark, partial(AnswerDesk.open, inputs, weights, questions), partial(_landed_metadata, inputs)
+    )
+    routed, top = desk.rank(questions)
     unanswered = routed.where("status IN ('invalid', 'not_found')").selectExpr(
         "question_id", "upload_id", "message", "status AS reason"
     )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from helixrisk.operators.answers import answerable, route_questions
+from helixrisk.operators.answers import answerable, questioned_uploads, route_questions
 from helixrisk.operators.relevance import MAX_CELLS
 from helixrisk.operators.uploads import REGISTER_COLUMNS
 from helixrisk.plans import analysis
@@ -101,3 +101,13 @@ def test_genome_analysis_records_signals_and_why_nothing_was_found(spark, inputs
     outcomes = read_published(spark, f"{out}/outcomes")
     assert_same_rows(rows(outcomes), only(genomes, outcomes.columns))
     assert_detected_variants(spark, data_dir, out)
+
+
+def test_known_questions_have_only_their_own_genomes_parsed(inputs, data_dir):
+    genomes = (upload for upload in brute_force.analyses(data_dir).values() if upload["route"] == "vcf")
+    genome = max(genomes, key=lambda upload: upload["n_records"])
+    questions = inputs.spark.createDataFrame([(genome["upload_id"],)] * 2 + [(None,)], "upload_id bigint")
+    desk = AnswerDesk.open(inputs, questions=questions)
+    assert_same_rows(rows(desk.register.select(*REGISTER_COLUMNS)), only([genome], REGISTER_COLUMNS))
+    parsed = analysis.profile_genomes(inputs, uploads=questioned_uploads(inputs.read("uploads"), questions)).signals
+    assert tuples(parsed.select("upload_id").distinct()) == [(genome["upload_id"],)]
