@@ -1,7 +1,8 @@
 """Gradient boosting from histograms, with about one pass over the rows for each tree.
 
-Rows are cached as blocks of bin numbers. In a pass, every task sums its rows' residuals per node, feature and bin,
-Spark adds these histograms, and the last task picks the splits, which are all that the coordinating process receives.
+Rows are cached as blocks of bin numbers. In a pass, every task sums its rows' residuals per node, feature and bin.
+The coordinating process adds these histograms and picks the splits, so a pass is one stage without a shuffle. If they
+could exceed :data:`MAX_GATHERED_BYTES` together, tasks do that too. Their size does not depend on the number of rows.
 
 A tree needs a pass for each level, so consecutive trees share their passes, each a level behind the one before. A
 tree's last splits and its leaf values come from the residuals of all trees before it. Its upper splits are chosen while
@@ -18,13 +19,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from helixrisk.errors import InvalidInputError
 from helixrisk.models.cross_sums import Coded, cross_sums
-from helixrisk.models.training_set import MAX_SHARD_ROWS, as_matrix, summed
+from helixrisk.models.training_set import MAX_SHARD_ROWS, as_matrix, summed, task_parts
 from helixrisk.operators.examples import SEED
 from helixrisk.operators.frames import even_chunks
 from helixrisk.staging import shared_folder
@@ -33,6 +34,7 @@ BLOCK_ROWS = 1 << 16
 # Starting a task costs more than summing so many blocks, so a pass is not spread more thinly.
 BLOCKS_PER_TASK = 3
 MAX_LAG = 0.25
+MAX_GATHERED_BYTES = 16 << 20
 # The cached margins are brought up to date after so many trees, and their lineage is cut after so many.
 TREES_PER_REFRESH = 12
 TREES_PER_CHECKPOINT = 6 * TREES_PER_REFRESH
@@ -42,6 +44,8 @@ _COUNT_BITS = 17
 _FIXED_POINT = 1 << 24
 
 Sides = Callable[[int, int], np.ndarray]
+# Deepens the growing trees, given the finished ones that the blocks' margins do not hold yet.
+type Pass = Callable[[RDD, list[Tree], list[Tree]], list[Tree]]
 
 
 @dataclass(frozen=True)
@@ -171,6 +175,11 @@ class _Grower:
     settings: BoostingSettings
     starts: list[int]
 
+    @property
+    def histogram_bytes(self) -> int:
+        """The most that a task's histograms take: two 64-bit numbers per bin and node of a whole tree."""
+        return 16 * self.starts[-1] << self.settings.depth
+
     def histograms(self, blocks: Iterable[_Block], growing: Sequence[Tree], fresh: Sequence[Tree] = ()) -> np.ndarray:
         """Row counts and residual sums by bin and by leaf of the ``growing`` trees, after the ``fresh`` trees."""
         widths = [1 << len(tree.levels) for tree in growing]
@@ -249,8 +258,58 @@ def _grow_in_place(block: _Block, grower: _Grower) -> list[Tree]:
     return _in_passes(grower.settings, one_pass)
 
 
+def _plain(trees: Sequence[Tree]) -> list[tuple]:
+    """Trees as built-in values, which are sent to tasks without the code of their classes."""
+    return [
+        (tree.number, tree.weight, [[split and split[:2] for split in level] for level in tree.levels], tree.values)
+        for tree in trees
+    ]
+
+
+def _restored(plain: Sequence[tuple]) -> list[Tree]:
+    return [
+        Tree(number, weight, tuple([split and Split(*split) for split in level] for level in levels), values)
+        for number, weight, levels, values in plain
+    ]
+
+
+def _filled_cells(grower: _Grower, blocks: Iterable[_Block], *trees: Sequence[tuple]) -> tuple[np.ndarray, ...]:
+    """The cells of a task's histograms that have rows, as packed bits, then their counts and their sums."""
+    counts, sums = (part.T.ravel() for part in grower.histograms(blocks, *map(_restored, trees)))
+    cells = np.flatnonzero(filled := counts > 0)
+    return np.packbits(filled), counts[cells].astype(np.min_scalar_type(counts.max())), sums[cells]
+
+
+def _gathering_pass(grower: _Grower) -> Pass:
+    """A pass of one stage. Its code is the same each time and is pickled only once."""
+    code = cloudpickle.dumps(partial(_filled_cells, grower))
+
+    def deepen(blocks: RDD, growing: list[Tree], fresh: list[Tree]) -> list[Tree]:
+        trees = _plain(growing), _plain(fresh)
+        total = np.zeros((2, sum(1 << len(tree.levels) for tree in growing), grower.starts[-1]), np.int64)
+        for filled, *parts in task_parts(blocks, lambda held: cloudpickle.loads(code)(held, *trees)).collect():
+            cells = np.flatnonzero(np.unpackbits(filled).view(bool))
+            for whole, part in zip(total.reshape(2, -1), parts, strict=True):
+                whole[cells] += part
+        return grower.deepened(total.transpose(0, 2, 1), growing)
+
+    return deepen
+
+
+def _shuffling_pass(grower: _Grower) -> Pass:
+    """A pass in which tasks also add the histograms and pick the splits."""
+
+    def deepen(blocks: RDD, growing: list[Tree], fresh: list[Tree]) -> list[Tree]:
+        count = partial(grower.histograms, growing=growing, fresh=fresh)
+        return summed(blocks, count, partial(grower.deepened, growing=growing))
+
+    return deepen
+
+
 def _grow_across_tasks(blocks: RDD, grower: _Grower) -> list[Tree]:
     held, applied = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], 0
+    fits = blocks.getNumPartitions() * grower.histogram_bytes <= MAX_GATHERED_BYTES
+    deepen = _gathering_pass(grower) if fits else _shuffling_pass(grower)
 
     def one_pass(done: list[Tree], growing: list[Tree]) -> list[Tree]:
         nonlocal applied
@@ -259,8 +318,7 @@ def _grow_across_tasks(blocks: RDD, grower: _Grower) -> list[Tree]:
             applied = len(done)
             if applied % TREES_PER_CHECKPOINT == 0:
                 held[-1].checkpoint()
-        count = partial(grower.histograms, growing=growing, fresh=done[applied:])
-        deeper = summed(held[-1], count, partial(grower.deepened, growing=growing))
+        deeper = deepen(held[-1], growing, done[applied:])
         if len(held) > 1:
             held.pop(0).unpersist()
         return deeper

@@ -39,6 +39,9 @@ CURVE_SCHEMA = "epoch int, train_loss double, auc double, accuracy double, log_l
 _FIXED_POINT = 1 << 44
 # The activations of so many rows stay in a core's cache.
 _SCORED_AT_ONCE = 512
+_DRAWN_AT_ONCE = 12_288
+
+Layers = list[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class NetworkSettings:
     steps_per_average: int = 256
 
 
-def _layers(flat: np.ndarray, sizes: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+def _layers(flat: np.ndarray, sizes: Sequence[int]) -> Layers:
     """Views of one flat parameter vector as each layer's matrix and bias."""
     layers, start = [], 0
     for inputs, outputs in pairwise(sizes):
@@ -109,24 +112,55 @@ class Network:
         return rows.withColumn(name, scores_column(lambda matrix: self.probabilities(matrix)[:, None])[0])
 
 
+class _Draws:
+    """The 32-bit words from which a generator would make its next floats, taken from it in bulk."""
+
+    def __init__(self, random: np.random.Generator) -> None:
+        self.source, state = random.bit_generator, random.bit_generator.state
+        self.words = np.array([state["uinteger"]] * state["has_uint32"], np.uint32)
+
+    def at_least(self, rate: float, size: int) -> np.ndarray:
+        """Whether each of the next ``size`` floats, which are their words' upper 24 bits, reaches ``rate``."""
+        if len(self.words) < size:
+            fresh = self.source.random_raw(max(size, _DRAWN_AT_ONCE)).astype("<u8", copy=False).view("<u4")
+            self.words = np.concatenate([self.words, fresh])
+        drawn, self.words = self.words[:size], self.words[size:]
+        return drawn >= ceil(np.float32(rate * (1 << 24))) << 8
+
+
+def _back_propagate(
+    layers: Layers, slopes: Layers, inputs: np.ndarray, labels: np.ndarray, dropout: Sequence[float], draws: _Draws
+) -> None:
+    """Write the gradient of a mini-batch's mean logistic loss into ``slopes``."""
+    activations, gates = [inputs], []
+    for (matrix, bias), rate in zip(layers[:-1], dropout, strict=True):
+        sums = activations[-1] @ matrix
+        sums += bias
+        kept = sums > 0
+        if rate:
+            kept &= draws.at_least(rate, sums.size).reshape(sums.shape)
+        gate = kept.view(np.uint8).astype(np.float32)
+        gate *= 1 / (1 - rate)
+        sums *= gate
+        gates.append(gate)
+        activations.append(sums)
+    error = (sigmoid(activations[-1] @ layers[-1][0] + layers[-1][1]) - labels[:, None]) / len(labels)
+
+    for (matrix, _), (matrix_slope, bias_slope) in zip(layers[::-1], slopes[::-1], strict=True):
+        np.matmul(activations.pop().T, error, out=matrix_slope)
+        np.add.reduce(error, out=bias_slope)
+        if gates:
+            error = error @ matrix.T
+            error *= gates.pop()
+
+
 def loss_gradient(
     network: Network, inputs: np.ndarray, labels: np.ndarray, dropout: Sequence[float], random: np.random.Generator
 ) -> np.ndarray:
     """The gradient of a mini-batch's mean logistic loss, laid out like the weights."""
-    layers = _layers(network.weights, network.sizes)
-    activations, gates = [inputs], [1.0]
-    for (matrix, bias), rate in zip(layers[:-1], dropout, strict=True):
-        sums = activations[-1] @ matrix + bias
-        kept = (sums > 0) & (random.random(sums.shape, np.float32) >= rate) if rate else sums > 0
-        gates.append(kept * np.float32(1 / (1 - rate)))
-        activations.append(sums * gates[-1])
-    error = (sigmoid(activations[-1] @ layers[-1][0] + layers[-1][1]) - labels[:, None]) / len(labels)
-
     gradient = np.empty_like(network.weights)
-    steps = zip(layers, _layers(gradient, network.sizes), activations, gates, strict=True)
-    for (matrix, _), (matrix_slope, bias_slope), activation, gate in reversed(list(steps)):
-        matrix_slope[:], bias_slope[:] = activation.T @ error, error.sum(axis=0)
-        error = error @ matrix.T * gate
+    layers, slopes = (_layers(flat, network.sizes) for flat in (network.weights, gradient))
+    _back_propagate(layers, slopes, inputs, labels, dropout, _Draws(random))
     return gradient
 
 
@@ -140,24 +174,36 @@ class _Adam:
     is_new: bool = False
 
 
+def _approach(mean: np.ndarray, target: np.ndarray, share: float, scratch: np.ndarray) -> None:
+    """Move a running ``mean`` by a ``share`` of its distance to ``target``."""
+    np.subtract(target, mean, out=scratch)
+    scratch *= share
+    mean += scratch
+
+
 def _local_steps(
     shard: Iterable[Block], start: _Adam, settings: NetworkSettings, epoch: int, rows: float
 ) -> np.ndarray:
     """A shard's share of ``rows``, then that share of its weights, drift and scale after a pass over its blocks."""
     local = replace(start.network, weights=start.network.weights.astype(np.float32))
     weights, drift, energy = local.weights, start.drift.astype(np.float32), start.scale.astype(np.float32) ** 2
+    slope, change = np.empty_like(weights), np.empty_like(weights)
+    layers, slopes = _layers(weights, local.sizes), _layers(slope, local.sizes)
     step = seen = 0
     for block in shard:
         random = np.random.default_rng([SEED, epoch, block.key])
-        inputs, order = local.scaled(block.features), random.permutation(len(block.labels))
+        order = random.permutation(len(block.labels))
+        inputs, labels, draws = local.scaled(block.features)[order], block.labels[order], _Draws(random)
         for first in range(0, len(order), settings.batch_size):
-            batch, step = order[first : first + settings.batch_size], step + 1
-            slope = loss_gradient(local, inputs[batch], block.labels[batch], settings.dropout, random)
-            slope += settings.weight_decay * weights
+            batch, step = slice(first, first + settings.batch_size), step + 1
+            _back_propagate(layers, slopes, inputs[batch], labels[batch], settings.dropout, draws)
+            slope += np.multiply(weights, settings.weight_decay, out=change)
             # Moments that start from zero move faster at first, which is Adam's bias correction.
-            drift += 0.1 / (1 - start.is_new * 0.9**step) * (slope - drift)
-            energy += 0.001 / (1 - start.is_new * 0.999**step) * (slope**2 - energy)
-            weights -= settings.learning_rate * drift / (np.sqrt(energy) + 1e-8)
+            _approach(drift, slope, 0.1 / (1 - start.is_new * 0.9**step), change)
+            _approach(energy, np.square(slope, out=slope), 0.001 / (1 - start.is_new * 0.999**step), change)
+            np.multiply(drift, settings.learning_rate, out=change)
+            change /= np.add(np.sqrt(energy, out=slope), 1e-8, out=slope)
+            weights -= change
         seen += len(order)
     state = np.concatenate([[1], weights, drift, np.sqrt(energy)], dtype=np.float64)
     return np.rint(state * (seen / rows * _FIXED_POINT)).astype(np.int64)

@@ -4,10 +4,11 @@ A fit takes hundreds of passes that each reduce train rows to one array of fixed
 cached as numpy blocks and the arrays added up in a tree, which spares every pass query planning and row conversion.
 """
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -30,6 +31,9 @@ PREFERRED_SHARDS = 64
 FAN_IN = 16
 LARGEST_FLOAT = float(np.finfo(np.float32).max)
 
+# A worker that tracks more objects than this between tasks has loaded modules; a pass itself brings far fewer.
+_MAX_WALKED_OBJECTS = 30_000
+
 
 def sharded(rows: DataFrame, n_rows: int) -> DataFrame:
     """The rows dealt out and ordered by a seeded hash, so that a fit depends neither on storage nor on the cluster."""
@@ -95,6 +99,22 @@ def blocks_of(rows: DataFrame, block_rows: int) -> RDD:
     return rows.mapInArrow(pack, "place bigint, key bigint, features binary, labels binary").rdd.map(unpack)
 
 
+def _task_part[Part](held: Iterable, per_task: Callable[[Iterable], Part]) -> list[Part]:
+    """Workers collect garbage after every task, and walking all their modules takes longer than a short pass.
+
+    So those are exempted from the walks. A frozen object is still freed with its last reference.
+    """
+    if len(gc.get_objects()) > _MAX_WALKED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+    return [per_task(held)]
+
+
+def task_parts[Part](blocks: RDD, per_task: Callable[[Iterable], Part]) -> RDD:
+    """For each task the one value that ``per_task`` makes from its blocks."""
+    return blocks.mapPartitions(partial(_task_part, per_task=per_task))
+
+
 def summed[Result](
     blocks: RDD, per_task: Callable[[Iterable], np.ndarray], finish: Callable[[np.ndarray], Result] = np.asarray
 ) -> Result:
@@ -102,7 +122,7 @@ def summed[Result](
 
     Tasks do all the adding and the finishing, so the coordinating process receives one result however many there are.
     """
-    sums = blocks.mapPartitions(lambda held: [per_task(held)])
+    sums = task_parts(blocks, per_task)
     while (tasks := sums.getNumPartitions()) > 1:
         keyed = sums.mapPartitionsWithIndex(lambda task, parts: ((task // FAN_IN, part) for part in parts))
         gathered = keyed.partitionBy(ceil(tasks / FAN_IN), int).values()

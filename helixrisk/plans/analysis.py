@@ -112,13 +112,24 @@ def analyse_carriers(inputs: Inputs, out: str, weights: Weights = DEFAULT_WEIGHT
 
 def analyse_genomes_live(inputs: Inputs, models: str, out: str, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Analyse all uploaded genome files, scoring with the saved models only the feature rows that some genome keeps."""
+    return _analyse_live(inputs, models, out, weights, partial(profile_genomes, inputs))
+
+
+def analyse_profiles_live(
+    genomes: Genomes, inputs: Inputs, models: str, out: str, weights: Weights = DEFAULT_WEIGHTS
+) -> DataFrame:
+    """As :func:`analyse_genomes_live`, for genome files that were read beforehand, say while the models were trained."""
+    return _analyse_live(inputs, models, out, weights, lambda: genomes)
+
+
+def _analyse_live(inputs: Inputs, models: str, out: str, weights: Weights, profile: Callable[[], Genomes]) -> DataFrame:
     scorer = ModelFolder(inputs.spark, models).load_scorer()
     examples = prepared.examples(inputs, scorer.lookup)
     names = first_per_key(examples, ["row_id"], ["example_no"]).select(*PAIR_KEY)
     pairs = with_evidence(names, prepared.evidence(inputs)).select(*PAIR_KEY, *EVIDENCE_DETAILS)
 
     def work() -> DataFrame:
-        genomes, candidates = together(inputs.spark, partial(profile_genomes, inputs), partial(staged, pairs))
+        genomes, candidates = together(inputs.spark, profile, partial(staged, pairs))
         matches = genomes.match(candidates)
         needed = skew_safe_join(examples, staged(matches.select("row_id").distinct()), ["row_id"], "left_semi")
         best = best_predictions(with_ensemble(scored_rows(needed, scorer), weights))

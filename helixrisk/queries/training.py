@@ -4,6 +4,7 @@ The training queries always fit anew and save into one model folder per applicat
 use saved models load them from there, and first train whichever is missing or older than the data.
 """
 
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from helixrisk.operators.payload import PAIR_KEY
 from helixrisk.plans import analysis, prepared, training
 from helixrisk.queries.workspace import new_run
 from helixrisk.sources.tables import Inputs
-from helixrisk.staging import shared_folder
+from helixrisk.staging import shared_folder, together
 
 # A model folder takes one writer at a time, but queries may be started from several threads.
 _TRAINING = Lock()
@@ -33,12 +34,16 @@ def _train(inputs: Inputs, name: str) -> DataFrame:
     return scored.select("example_no", "label", "split", probability, predicted)
 
 
-def _run_with_saved_models(spark: SparkSession, data_dir: str) -> tuple[Inputs, str, str]:
-    inputs, out = new_run(spark, data_dir)
+def _saved_models(inputs: Inputs) -> str:
     models = _model_folder(inputs)
     with _TRAINING:
         training.ensure_models(inputs, models)
-    return inputs, models, out
+    return models
+
+
+def _run_with_saved_models(spark: SparkSession, data_dir: str) -> tuple[Inputs, str, str]:
+    inputs, out = new_run(spark, data_dir)
+    return inputs, _saved_models(inputs), out
 
 
 def train_tree_model_a(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +76,9 @@ def score_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vcf_analysis_live_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every genome's findings, scored with the saved models at analysis time."""
-    return analysis.analyse_genomes_live(*_run_with_saved_models(spark, data_dir)).select(
+    inputs, out = new_run(spark, data_dir)
+    models, genomes = together(spark, partial(_saved_models, inputs), partial(analysis.profile_genomes, inputs))
+    return analysis.analyse_profiles_live(genomes, inputs, models, out).select(
         "upload_id", *PAIR_KEY, "variant_hit", "example_no", *PROBABILITIES, "weighted_prob", "weighted_pred", "summary"
     )
 
