@@ -50,19 +50,18 @@ def feature_importance(examples: DataFrame, scorer: Scorer, weights: Weights = D
     medians = [F.percentile_approx(F.col("features")[at], 0.5) for at in range(len(names))]
     n_rows, typical = scored.agg(F.count("*"), F.array(medians)).first()
 
-    replacement = F.lit(typical).cast("array<float>")[F.col("hidden")]
-    masked = (
-        sharded(scored, n_rows * len(names))
-        .select("*", F.posexplode(F.lit(names)).alias("hidden", "feature"))
-        .withColumn(
-            "features",
-            F.transform("features", lambda value, at: F.when(at == F.col("hidden"), replacement).otherwise(value)),
-        )
-    )
-    actual, without = F.col("actual"), F.col("without")
+    hidden, actual, without = F.col("hidden"), F.col("actual"), F.col("without")
+    replacement = F.lit(typical).cast("array<float>")[hidden]
+    cases = sharded(scored, n_rows * len(names)).select("*", F.posexplode(F.lit(names)).alias("hidden", "feature"))
+    # A value that is the median already leaves its row, and so its score, as it is.
+    is_typical = F.col("features")[hidden].eqNullSafe(replacement)
+    values = (F.when(hidden == at, replacement).otherwise(F.col("features")[at]) for at in range(len(names)))
+    masked = cases.where(~is_typical).withColumn("features", F.array(*values))
+    kept = (*PAIR_KEY, "feature", actual)
     effects = (
         scorer.score_encoded(masked)
-        .withColumn("without", ensemble)
+        .select(*kept, ensemble.alias("without"))
+        .union(cases.where(is_typical).select(*kept, actual))
         .groupingSets([[*PAIR_KEY, "feature"], ["feature"]], *PAIR_KEY, "feature")
         .agg(
             F.count("*").alias("n_examples"),
