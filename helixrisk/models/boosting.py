@@ -1,8 +1,8 @@
 """Gradient boosting from histograms, with about one pass over the rows for each tree.
 
 Rows are cached as blocks of bin numbers. In a pass, every task sums its rows' residuals per node, feature and bin.
-The coordinating process adds these histograms and picks the splits, so a pass is one stage without a shuffle. If they
-could exceed :data:`MAX_GATHERED_BYTES` together, tasks do that too. Their size does not depend on the number of rows.
+Spark adds these histograms, and the last task picks the splits. Only in a small fit, whose passes are shorter than a
+second stage would be, does the coordinating process do that. A histogram's size does not depend on the number of rows.
 
 A tree needs a pass for each level, so consecutive trees share their passes, each a level behind the one before. A
 tree's last splits and its leaf values come from the residuals of all trees before it. Its upper splits are chosen while
@@ -34,6 +34,8 @@ BLOCK_ROWS = 1 << 16
 # Starting a task costs more than summing so many blocks, so a pass is not spread more thinly.
 BLOCKS_PER_TASK = 3
 MAX_LAG = 0.25
+# Histograms are gathered in every pass, so they may come from only so many tasks and take only so much room.
+MAX_GATHERED_TASKS = 2
 MAX_GATHERED_BYTES = 16 << 20
 # The cached margins are brought up to date after so many trees, and their lineage is cut after so many.
 TREES_PER_REFRESH = 12
@@ -308,8 +310,9 @@ def _shuffling_pass(grower: _Grower) -> Pass:
 
 def _grow_across_tasks(blocks: RDD, grower: _Grower) -> list[Tree]:
     held, applied = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], 0
-    fits = blocks.getNumPartitions() * grower.histogram_bytes <= MAX_GATHERED_BYTES
-    deepen = _gathering_pass(grower) if fits else _shuffling_pass(grower)
+    tasks = blocks.getNumPartitions()
+    is_small = tasks <= MAX_GATHERED_TASKS and tasks * grower.histogram_bytes <= MAX_GATHERED_BYTES
+    deepen = _gathering_pass(grower) if is_small else _shuffling_pass(grower)
 
     def one_pass(done: list[Tree], growing: list[Tree]) -> list[Tree]:
         nonlocal applied

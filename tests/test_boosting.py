@@ -59,3 +59,11 @@ def test_a_cut_that_many_trees_share_is_compared_once_per_batch(monkeypatch):
     margins = sum(boosting.margin_steps(trees, [], matrix))
     assert margins.tolist() == [50 * (2 + (at % 3 > 0)) if at % 4 > 1 else 0 for at in range(21)]
     assert Counted.comparisons == 2
+
+
+def test_histograms_of_many_tasks_are_added_in_tasks_and_give_the_same_trees(spark, monkeypatch):
+    examples, settings = noisy_examples(spark), replace(TREE_B, trees=3)
+    whole = boost(examples, settings)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(boosting, "_gathering_pass", lambda _: pytest.fail("Histograms left the executors"))
+    assert boost(examples, settings).model.toDebugString == whole.model.toDebugString
