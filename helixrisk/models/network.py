@@ -4,8 +4,8 @@ Every shard runs Adam over the next block of its rows, starting from the shared
 the results. Shards and blocks follow from the number of rows alone, and the average is summed in fixed point, so the
 same rows give the same network on any cluster.
 
-Only weights reach the coordinating process, never rows. MLlib's perceptron is not used because it has neither ReLU
-units nor a way to stop on validation AUC and keep the best epoch.
+Only an epoch's last average reaches the coordinating process, never rows. MLlib's perceptron is not used because it
+has neither ReLU units nor a way to stop on validation AUC and keep the best epoch.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -30,6 +30,7 @@ from helixrisk.models.training_set import (
     scores_column,
     sigmoid,
     summed,
+    summed_in_turns,
 )
 from helixrisk.operators.examples import SEED
 from helixrisk.sources import filesystem
@@ -173,6 +174,14 @@ class _Adam:
     scale: np.ndarray
     is_new: bool = False
 
+    @classmethod
+    def of(cls, initial: Network, total: np.ndarray | None) -> "_Adam":
+        """The average that a ``total`` of the shards' shares stands for; without one, the start of training."""
+        if total is None:
+            return cls(initial, *np.zeros((2, len(initial.weights))), is_new=True)
+        weights, drift, scale = np.split(total[1:] / total[0], 3)
+        return cls(replace(initial, weights=weights), drift, scale)
+
 
 def _approach(mean: np.ndarray, target: np.ndarray, share: float, scratch: np.ndarray) -> None:
     """Move a running ``mean`` by a ``share`` of its distance to ``target``."""
@@ -182,9 +191,10 @@ def _approach(mean: np.ndarray, target: np.ndarray, share: float, scratch: np.nd
 
 
 def _local_steps(
-    shard: Iterable[Block], start: _Adam, settings: NetworkSettings, epoch: int, rows: float
+    shard: list[Block], total: np.ndarray | None, initial: Network, settings: NetworkSettings, epoch: int, rows: float
 ) -> np.ndarray:
     """A shard's share of ``rows``, then that share of its weights, drift and scale after a pass over its blocks."""
+    start = _Adam.of(initial, total)
     local = replace(start.network, weights=start.network.weights.astype(np.float32))
     weights, drift, energy = local.weights, start.drift.astype(np.float32), start.scale.astype(np.float32) ** 2
     slope, change = np.empty_like(weights), np.empty_like(weights)
@@ -213,19 +223,15 @@ def _turns(data: TrainingSet, blocks: RDD, settings: NetworkSettings, tasks: int
     """For each average of an epoch, every shard's list of the blocks that are due. A task takes several shards."""
     turns = ceil(data.n_train / blocks.getNumPartitions() / (settings.steps_per_average * settings.batch_size))
     due = (blocks.filter(lambda block, turn=turn: block.place % turns == turn) for turn in range(turns))
-    return [part.glom().coalesce(tasks) for part in due]
+    return [part.glom().coalesce(tasks).filter(len) for part in due]
 
 
 def _epochs(data: TrainingSet, turns: Sequence[RDD], settings: NetworkSettings) -> Iterator[Network]:
-    network = _initial_network(data, settings)
-    adam = _Adam(network, *np.zeros((2, len(network.weights))), is_new=True)
+    initial, total = _initial_network(data, settings), None
+    steps = partial(_local_steps, initial=initial, settings=settings, rows=data.n_train / len(turns))
     for epoch in range(1, settings.max_epochs + 1):
-        for due in turns:
-            steps = partial(_local_steps, start=adam, settings=settings, epoch=epoch, rows=data.n_train / len(turns))
-            total = summed(due, lambda shards, steps=steps: sum(map(steps, shards)))
-            weights, drift, scale = np.split(total[1:] / total[0], 3)
-            adam = _Adam(replace(network, weights=weights), drift, scale)
-        yield adam.network
+        total = summed_in_turns(turns, partial(steps, epoch=epoch), total)
+        yield _Adam.of(initial, total).network
 
 
 def _initial_network(data: TrainingSet, settings: NetworkSettings) -> Network:

@@ -5,7 +5,7 @@ cached as numpy blocks and the arrays added up in a tree, which spares every pas
 """
 
 import gc
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -115,6 +115,15 @@ def task_parts[Part](blocks: RDD, per_task: Callable[[Iterable], Part]) -> RDD:
     return blocks.mapPartitions(partial(_task_part, per_task=per_task))
 
 
+def _total(blocks: RDD, per_task: Callable[[Iterable], np.ndarray]) -> RDD:
+    sums = task_parts(blocks, per_task)
+    while (tasks := sums.getNumPartitions()) > 1:
+        keyed = sums.mapPartitionsWithIndex(lambda task, parts: ((task // FAN_IN, part) for part in parts))
+        gathered = keyed.partitionBy(ceil(tasks / FAN_IN), int).values()
+        sums = gathered.mapPartitions(lambda parts: [reduce(np.add, parts)])
+    return sums
+
+
 def summed[Result](
     blocks: RDD, per_task: Callable[[Iterable], np.ndarray], finish: Callable[[np.ndarray], Result] = np.asarray
 ) -> Result:
@@ -122,12 +131,19 @@ def summed[Result](
 
     Tasks do all the adding and the finishing, so the coordinating process receives one result however many there are.
     """
-    sums = task_parts(blocks, per_task)
-    while (tasks := sums.getNumPartitions()) > 1:
-        keyed = sums.mapPartitionsWithIndex(lambda task, parts: ((task // FAN_IN, part) for part in parts))
-        gathered = keyed.partitionBy(ceil(tasks / FAN_IN), int).values()
-        sums = gathered.mapPartitions(lambda parts: [reduce(np.add, parts)])
-    return sums.map(finish).collect()[0]
+    return _total(blocks, per_task).map(finish).collect()[0]
+
+
+def summed_in_turns(turns: Sequence[RDD], share: Callable[..., np.ndarray], start: np.ndarray | None) -> np.ndarray:
+    """The last of several passes, each of which sums every element's ``share``, given the sum before it or ``start``.
+
+    A sum goes to the next pass's tasks by a shuffle, so all passes are one job that hands back one array.
+    """
+    total = _total(turns[0], lambda held: sum(share(element, start) for element in held))
+    for elements in turns[1:]:
+        pairs = elements.cartesian(total.keyBy(lambda _: 0).partitionBy(1, int))
+        total = _total(pairs, lambda held: sum(share(element, previous) for element, (_, previous) in held))
+    return total.collect()[0]
 
 
 @dataclass(frozen=True)
