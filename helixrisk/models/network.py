@@ -257,9 +257,11 @@ def _epoch_scores(networks: Sequence[Network]) -> StageScores:
 
 
 def _epoch_losses(blocks: Iterable[Block], networks: Sequence[Network]) -> np.ndarray:
+    """Each network's summed loss. No rows are ranked by it, so it is computed in 32 bits, like the training steps."""
+    epoch_scores = _epoch_scores([replace(network, weights=network.weights.astype(np.float32)) for network in networks])
     losses = np.zeros(len(networks))
     for block in blocks:
-        losses += [total_loss(scores, block.labels) for scores in _epoch_scores(networks)(block.features)]
+        losses += [total_loss(scores, block.labels) for scores in epoch_scores(block.features)]
     return losses
 
 
