@@ -31,11 +31,15 @@ def question_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_questions(inputs.read("questions"), register).select("question_id", "upload_id", "status", "n_records")
 
 
+def _ranked(inputs: Inputs) -> tuple[questions.AnswerDesk, DataFrame]:
+    asked = inputs.read("questions")
+    desk = questions.AnswerDesk.open(inputs, questions=asked)
+    return desk, desk.rank(asked)[1]
+
+
 def question_top_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two records of its analysis that are most relevant to each question."""
-    inputs = Inputs(spark, data_dir)
-    desk = questions.AnswerDesk.open(inputs)
-    _, top = desk.rank(inputs.read("questions"))
+    desk, top = _ranked(Inputs(spark, data_dir))
     return skew_safe_join(top, desk.payload, ["row_id"]).select("question_id", "rank", *PAIR_KEY, "score")
 
 
@@ -47,6 +51,5 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publications that each chat answer cites."""
     inputs = Inputs(spark, data_dir)
-    desk = questions.AnswerDesk.open(inputs)
-    _, top = desk.rank(inputs.read("questions"))
+    desk, top = _ranked(inputs)
     return reply_citations(top, desk.payload, prepared.metadata(inputs))
